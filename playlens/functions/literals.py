@@ -1,8 +1,9 @@
 """Python literals and lax JSON as typed columns.
 
-``from_json`` cannot do this work: it knows neither ``None`` nor Python's escapes, it turns a value of the wrong
-type into text, it rewrites ``4.50`` as ``4.5``, and it overlooks junk after the closing brace. So the standard
-library decodes each text, in Arrow batches, and the value is fitted to the declared type.
+``from_json`` alone cannot do this work: it knows neither ``None`` nor all of Python's escapes, it turns a value
+of the wrong type into text, it rewrites ``4.50`` as ``4.5``, and it overlooks junk after the closing brace. It
+gets the texts that are proven to have none of these traps. The standard library decodes the others, in Arrow
+batches, and their values are fitted to the declared type.
 """
 
 from __future__ import annotations
@@ -21,6 +22,15 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, String
 
 _UNREADABLE = (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError)
 
+# Python spellings, and how JSON spells the same.
+_AS_JSON = {"': None": "': null", "': True": "': true", "': False": "': false", r"\x": r"\u00"}
+
+# Strings and integers that both languages read alike, and in which those spellings cannot occur by accident.
+_QUOTE = "'(?!: [NTF])"
+_ESCAPE = rf"""\\(?:[nrt"]|{_QUOTE}|\\(?!x)|x[0-9a-f]{{2}}|u(?!d)[0-9a-f]{{4}})"""
+_STRING = rf"""{_QUOTE}(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^"'\\\x00-\x1f]++|{_QUOTE}|{_ESCAPE})*+["]"""
+_INTEGER = "0|-?[1-9][0-9]{0,17}"
+
 
 def from_python_literal(text: Column, data_type: DataType | str) -> Column:
     """The value of a Python literal, which is never run as code.
@@ -28,12 +38,17 @@ def from_python_literal(text: Column, data_type: DataType | str) -> Column:
     Unreadable text is null, and so is every part that is missing or not of its declared type. A list is null
     as a whole if an element has the wrong type; only a list of strings may hold ``None``.
     """
-    return _decode(text, data_type, ast.literal_eval)
+    data_type = _as_type(data_type)
+    plain = text.rlike(rf"\A{_plain_form(data_type)}\z")
+    as_json = F.when(plain, text)
+    for python_spelling, json_spelling in _AS_JSON.items():
+        as_json = F.replace(as_json, F.lit(python_spelling), F.lit(json_spelling))
+    return F.coalesce(F.from_json(as_json, data_type), _decode(F.when(~plain, text), data_type, ast.literal_eval))
 
 
 def from_json_object(text: Column, data_type: DataType | str) -> Column:
     """One JSON object, fitted like a literal. ``NaN`` is a missing value; a number is its text as written."""
-    return _decode(text, data_type, _load_json_object)
+    return _decode(text, _as_type(data_type), _load_json_object)
 
 
 def to_list_literal(values: Column) -> Column:
@@ -52,8 +67,23 @@ def to_list_literal(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(values, literal), ", "), F.lit("]"))
 
 
-def _decode(text: Column, data_type: DataType | str, load: Callable[[str], Any]) -> Column:
-    data_type = DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+def _as_type(data_type: DataType | str) -> DataType:
+    return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+
+
+def _plain_form(data_type: DataType) -> str:
+    """A pattern for values of exactly this type, laid out as ``repr`` writes them. It never backtracks."""
+    if isinstance(data_type, StructType):
+        declared = [f"'{field.name}': (?:None|{_plain_form(field.dataType)})" for field in data_type]
+        ignored = rf"'(?!(?:{'|'.join(data_type.names)})')\w++': (?:None|True|False|{_INTEGER}|{_STRING})"
+        return rf"\{{(?:(?:{'|'.join([*declared, ignored])})(?:, (?!\}})|(?=\}})))*+\}}"
+    if isinstance(data_type, ArrayType):
+        return rf"\[(?:{_plain_form(data_type.elementType)}(?:, (?!\])|(?=\])))*+\]"
+    scalars = {StringType: _STRING, LongType: _INTEGER, BooleanType: "True|False"}
+    return f"(?:{scalars[type(data_type)]})"
+
+
+def _decode(text: Column, data_type: DataType, load: Callable[[str], Any]) -> Column:
     fit, arrow_type = _fitter(data_type), to_arrow_type(data_type)
 
     def decode_one(source: str | None) -> Any:

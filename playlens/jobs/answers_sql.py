@@ -1,6 +1,6 @@
 """DuckDB SQL for the genre and year questions, and for the interactions."""
 
-from playlens.jobs.common_sql import LABELS, digits_as_id, strip
+from playlens.jobs.common_sql import KNOWN_PRICE, LABELS, digits_as_id, strip
 from playlens.jobs.pages_sql import ORPHAN_ITEMS, PAGE_FIELDS_AND_PRICES
 
 GENRE_PLAYTIME = f"""
@@ -93,7 +93,7 @@ WITH described AS (
     SELECT item_id, title, genres, tags, price, developer
     FROM ({ORPHAN_ITEMS}) JOIN ({PAGE_FIELDS_AND_PRICES}) USING (url)
 )
-SELECT review_id, user_id, title, item_id, coalesce(nullif(price, 'NaN'::DOUBLE), 0) AS price, developer,
+SELECT review_id, user_id, title, item_id, coalesce({KNOWN_PRICE}, 0) AS price, developer,
     {LABELS} AS labels, sentiment_analysis
 FROM reviews JOIN described USING (item_id)
 WHERE title IS NOT NULL AND developer IS NOT NULL AND labels IS NOT NULL

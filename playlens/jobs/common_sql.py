@@ -7,6 +7,9 @@ SPACE = r"\s\x0b\pZ\x1c-\x1f\x{85}"
 LABELS = """CASE WHEN genres IS NOT NULL OR tags IS NOT NULL
     THEN list_sort(list_distinct(list_concat(coalesce(genres, []), coalesce(tags, [])))) END"""
 
+# The price, with null for NaN.
+KNOWN_PRICE = "CASE WHEN NOT isnan(price) THEN price END"
+
 
 def strip(text: str) -> str:
     """``text`` without white space at either end."""

@@ -1,13 +1,13 @@
 """DuckDB SQL for the exploratory report."""
 
 from playlens.jobs.answers_sql import INTERACTIONS
-from playlens.jobs.common_sql import LABELS, tokens, top
+from playlens.jobs.common_sql import KNOWN_PRICE, LABELS, tokens, top
 from playlens.schemas import TABLES
 
 
 def _profile(table: str, declaration: str) -> str:
     column, data_type = declaration.split()
-    value = f"nullif({column}, 'NaN'::DOUBLE)" if data_type == "double" else column
+    value = KNOWN_PRICE if column == "price" else column
     return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{data_type}' AS data_type,
         count(*) AS n_rows, count({value}) AS n_non_null FROM {table}"""
 
@@ -16,8 +16,7 @@ def _is_topical(word: str) -> str:
     return rf"regexp_matches({word}, '\pL') AND {word} NOT IN (SELECT token FROM stop_words)"
 
 
-_KNOWN_PRICE = "nullif(price, 'NaN'::DOUBLE) AS price"
-_GAME_LABELS = f"SELECT id, unnest({LABELS}) AS label, {_KNOWN_PRICE} FROM games"
+_GAME_LABELS = f"SELECT id, unnest({LABELS}) AS label, {KNOWN_PRICE} AS price FROM games"
 
 _ADJACENT_WORDS = f"""
 SELECT review_id, user_id, item_id, len(words)::INT AS n_tokens, unnest(words[:-2]) AS word1, unnest(words[2:]) AS word2
@@ -35,12 +34,12 @@ SELECT count(price) AS n, avg(price) AS mean, stddev_samp(price) AS std, min(pri
     quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS q50, quantile_cont(price, 0.75) AS q75,
     max(price) AS max_price,
     CASE WHEN count(price) < 3 THEN NULL WHEN min(price) = max(price) THEN 0 ELSE skewness(price) END AS skew
-FROM (SELECT {_KNOWN_PRICE} FROM games)
+FROM (SELECT {KNOWN_PRICE} AS price FROM games)
 """
 
 PRICE_BY_GENRE = f"""
 SELECT genre, median(price) AS median_price, count(price) AS total_games
-FROM (SELECT unnest(genres) AS genre, {_KNOWN_PRICE} FROM games) WHERE genre IS NOT NULL GROUP BY genre
+FROM (SELECT unnest(genres) AS genre, {KNOWN_PRICE} AS price FROM games) WHERE genre IS NOT NULL GROUP BY genre
 """
 
 PRICE_BY_LABEL = f"""

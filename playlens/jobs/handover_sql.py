@@ -1,13 +1,15 @@
 """DuckDB SQL for what comes back from CSV: every value as it was, but an empty text or NaN as null."""
 
+from playlens.jobs.common_sql import KNOWN_PRICE
+
 REVIEWS_AFTER_CSV = """
 SELECT review_id, nullif(user_id, '') AS user_id, posted, item_id, recommend, nullif(review, '') AS review,
     sentiment_analysis
 FROM reviews
 """
 
-GAMES_AFTER_CSV = """
-SELECT id, nullif(title, '') AS title, nullif(url, '') AS url, genres, tags, nullif(price, 'NaN'::DOUBLE) AS price,
+GAMES_AFTER_CSV = f"""
+SELECT id, nullif(title, '') AS title, nullif(url, '') AS url, genres, tags, {KNOWN_PRICE} AS price,
     nullif(developer, '') AS developer, release_date
 FROM games
 """

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.concurrency import map_together
 from playlens.functions.numbers import is_finite
 from playlens.jobs import inputs
 from playlens.models import embeddings
-from playlens.models.embeddings import SEED, Embeddings, Training
+from playlens.models.embeddings import Embeddings
 from playlens.operators.cooccurrence import top_partners
 from playlens.operators.dense_search import top_dot_products
+from playlens.operators.factorization import Training
 from playlens.operators.joins import union_all
 from playlens.operators.sampling import sample_exactly
 from playlens.plans import answers, collaborative, libraries
@@ -23,6 +23,7 @@ from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 
 SAMPLE_PAIRS = 40_000
+SAMPLE_SEED = 42
 
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +34,14 @@ def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store dense numbers for the recommender's users and games, and encode every review with them."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    pairs = _stored_pairs(data)
-    users, items = map_together(
-        spark, lambda kind: out.write(f"{kind}_vocabulary", embeddings.vocabulary(pairs, kind)), ("user", "item")
-    )
-    reviews = data.read("reviews").select("review_id", "user_id", "item_id")
-    encoded = embeddings.encode(embeddings.encode(reviews, "user", users), "item", items)
+    vocabularies = embeddings.store_vocabularies(_stored_pairs(data), out)
+    encoded = embeddings.encode(data.read("reviews").select("review_id", "user_id", "item_id"), vocabularies)
     return encoded.select("review_id", "user_index", "item_index")
 
 
-def training_sample(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_PAIRS, seed: int = SEED) -> DataFrame:
+def training_sample(
+    spark: SparkSession, data_dir: str, *, size: int = SAMPLE_PAIRS, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """A repeatable uniform sample of the positive pairs, for a quick training run."""
     pairs = _stored_pairs(Tables(spark, data_dir)).select("review_id", "user_id", "item_id")
     return sample_exactly(pairs, "review_id", size, seed)
@@ -70,9 +69,7 @@ def retrieval_index(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def recommend_for_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every known user in the request log, five games liked by that user or by the most similar users."""
     data = Tables(spark, data_dir)
-    model, titles = _train(data, Tables.for_output(spark, out_dir))
-    asking = _user_requests(data).select(F.col("argument").alias("user_id"))
-    return collaborative.with_titles(collaborative.liked_by_similar_users(model, asking), titles)
+    return collaborative.recommend_to_askers(_user_requests(data), *_train(data, Tables.for_output(spark, out_dir)))
 
 
 def answer_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

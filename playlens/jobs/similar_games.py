@@ -36,9 +36,9 @@ def recommend_similar_items(spark: SparkSession, data_dir: str, out_dir: str | N
     return _store(Tables(spark, data_dir), out_dir)[1]
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five most similar games for every reviewed game, at a cost linear in the catalog's size."""
-    return _index(Tables(spark, data_dir)).neighbors(exact=False).drop("title")
+def approx_similar_items(spark: SparkSession, data_dir: str, *, recall: float = 0.95) -> DataFrame:
+    """Nearly the five most similar games for every reviewed game, for catalogs too large for an exact search."""
+    return _index(Tables(spark, data_dir)).neighbors(recall=recall).drop("title")
 
 
 def similar_items_for_unreviewed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,45 +1,26 @@
-"""Vectors for users and games whose dot product is high where the user likes the game.
-
-They are learned from positive pairs alone by alternating least squares for implicit feedback (Hu, Koren and
-Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008).
-"""
+"""Vectors for users and games whose dot product is high where the user likes the game."""
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
+from playlens.operators.factorization import Training, factorize
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
-from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 
-SEED = 42
-
-_PAIRS_PER_BLOCK = 2_000_000
-_FEWEST_BLOCKS = 4
-
-
-class Training(NamedTuple):
-    """Settings of a training run. ``confidence`` is how much more a liked pair weighs than an absent one."""
-
-    dimensions: int = 16
-    iterations: int = 8
-    confidence: float = 20.0
-    regularization: float = 0.3
-    seed: int = SEED
+KINDS = ("user", "item")
 
 
 class Embeddings(NamedTuple):
     """A stored model.
 
-    ``users`` is ``(user_id, user_index, n_pairs, features)`` and ``items`` is alike. ``index`` is the retrieval
-    index ``(user_id, item_id, features)``: every training pair's game with the vector of the user who liked it.
+    ``users`` is ``(user_id, n_pairs, features)`` and ``items`` is alike. ``index`` is the retrieval index
+    ``(user_id, item_id, features)``: every training pair's game with the vector of the user who liked it.
     """
 
     users: DataFrame
@@ -51,50 +32,38 @@ class Embeddings(NamedTuple):
         """The model that ``train`` stored under ``path``."""
         folder = Tables(spark, path)
         index = folder.read("retrieval_index") if folder.has("retrieval_index") else None
-        return cls(folder.read("users"), folder.read("items"), index)
+        return cls(folder.read("user_vectors"), folder.read("item_vectors"), index)
+
+
+def store_vocabularies(pairs: DataFrame, folder: Tables) -> dict[str, DataFrame]:
+    """Store the distinct users and the distinct items of ``pairs``, each sorted and numbered from 1."""
 
+    def store(kind: str) -> DataFrame:
+        counts = pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
+        return folder.write(f"{kind}_vocabulary", number_rows(counts, [f"{kind}_id"], f"{kind}_index"))
 
-def vocabulary(pairs: DataFrame, kind: str) -> DataFrame:
-    """The distinct users or items of ``pairs``, sorted and numbered from 1, with their number of pairs."""
-    counts = pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
-    return number_rows(counts, [f"{kind}_id"], f"{kind}_index")
+    return dict(zip(KINDS, map_together(folder.spark, store, KINDS)))
 
 
-def encode(rows: DataFrame, kind: str, numbered: DataFrame) -> DataFrame:
-    """Add the number that each row's user or item has in a vocabulary; 0 stands for all others."""
-    index = f"{kind}_index"
-    return lookup_join(rows, numbered.select(f"{kind}_id", index), f"{kind}_id", "left").fillna({index: 0})
+def encode(rows: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
+    """Add ``user_index`` and ``item_index``; 0 stands for everything outside a vocabulary."""
+    for kind, vocabulary in vocabularies.items():
+        numbers = vocabulary.select(f"{kind}_id", f"{kind}_index")
+        rows = lookup_join(rows, numbers, f"{kind}_id", "left").fillna({f"{kind}_index": 0})
+    return rows
 
 
 def train(pairs: DataFrame, path: str, training: Training = Training(), with_index: bool = True) -> Embeddings:
-    """Learn from all ``(user_id, item_id)`` rows, store the model under ``path``, and return it as loaded again."""
-    spark, folder = pairs.sparkSession, Tables(pairs.sparkSession, path)
-    pairs = pairs.select("user_id", "item_id")
-    users, items = map_together(spark, lambda kind: materialize(vocabulary(pairs, kind)), ("user", "item"))
-    liked = encode(encode(pairs, "user", users), "item", items).select("user_index", "item_index").distinct()
-    user_vectors, item_vectors = _factorize(liked, pairs.count(), training)
-    users = folder.write("users", users.join(user_vectors.toDF("user_index", "features"), "user_index"))
-    items = folder.write("items", items.join(item_vectors.toDF("item_index", "features"), "item_index"))
-    index = lookup_join(pairs, users.select("user_id", "features"), "user_id") if with_index else None
-    return Embeddings(users, items, index and folder.write("retrieval_index", index))
-
-
-def _factorize(liked: DataFrame, n_pairs: int, training: Training) -> tuple[DataFrame, DataFrame]:
-    if not n_pairs:
-        nothing = liked.select("user_index", F.array().cast("array<float>"))
-        return nothing, nothing
-    blocks = max(_FEWEST_BLOCKS, math.ceil(n_pairs / _PAIRS_PER_BLOCK))
-    model = ALS(
-        userCol="user_index",
-        itemCol="item_index",
-        implicitPrefs=True,
-        rank=training.dimensions,
-        maxIter=training.iterations,
-        alpha=training.confidence,
-        regParam=training.regularization,
-        seed=training.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(liked.withColumn("rating", F.lit(1.0)))
-    return model.userFactors, model.itemFactors
+    """Learn from all ``(user_id, item_id)`` rows, store the model under ``path``, and return it as read back."""
+    folder, pairs = Tables(pairs.sparkSession, path), pairs.select("user_id", "item_id")
+    vocabularies = store_vocabularies(pairs, folder)
+    vectors = factorize(encode(pairs, vocabularies).select("user_index", "item_index").toDF(*KINDS).distinct(), training)
+
+    def store(kind: str) -> DataFrame:
+        named = vocabularies[kind].join(vectors[kind], F.col(f"{kind}_index") == F.col(kind))
+        return folder.write(f"{kind}_vectors", named.select(f"{kind}_id", "n_pairs", "features"))
+
+    users, items = map_together(folder.spark, store, KINDS)
+    if not with_index:
+        return Embeddings(users, items, None)
+    return Embeddings(users, items, folder.write("retrieval_index", lookup_join(pairs, users.drop("n_pairs"), "user_id")))

@@ -35,12 +35,12 @@ def game_split() -> Column:
     return F.when(is_finite(F.col("price")), priced).otherwise("unpriced")
 
 
-def train(games: DataFrame, path: str) -> PipelineModel:
-    """Learn from priced games, store the model, and return it as loaded again."""
+def train(games: DataFrame, path: str) -> PipelineModel | None:
+    """Learn from priced games, store the model, and return it as loaded again. No games give no model."""
     examples = _with_inputs(games).withColumn("label", F.log1p(F.greatest("price", F.lit(0.0))))
     n_games = games.count()
     if not n_games:
-        raise ValueError("There are no priced games to learn from")
+        return None
     carried = examples.select(F.explode("traits").alias("trait"))
     traits = [row.trait for row in largest_groups(carried, ["trait"], F.count("*").alias("n"), MAX_TRAITS).collect()]
     stages = [
@@ -52,8 +52,10 @@ def train(games: DataFrame, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def predict(model: PipelineModel, games: DataFrame) -> DataFrame:
-    """Add ``predicted_price`` in whole cents, which is finite and not negative whatever a game lacks."""
+def predict(model: PipelineModel | None, games: DataFrame) -> DataFrame:
+    """Add ``predicted_price`` in whole cents: finite and not negative whatever a game lacks, 0 without a model."""
+    if model is None:
+        return games.withColumn("predicted_price", F.lit(0.0))
     price = F.expm1(_clamp(F.col("prediction"), 0.0, _MAX_LOG_PRICE))
     return model.transform(_with_inputs(games)).select(*games.columns, F.round(price, 2).alias("predicted_price"))
 

@@ -1,6 +1,7 @@
 """Naive Bayes classifiers for review texts: sentiment from words, and language from letter sequences.
 
-Training only counts, so it takes a fixed number of scans and does not depend on the order of the rows.
+Training only counts, so it takes a fixed number of scans and does not depend on the order of the rows. Without
+any examples there is no model, and every text is neutral and of no language.
 """
 
 from __future__ import annotations
@@ -30,27 +31,27 @@ def review_split() -> Column:
     return F.when(is_labelled(F.col("sentiment_analysis")), labelled).otherwise("unlabelled")
 
 
-def train_sentiment(examples: DataFrame, path: str) -> PipelineModel:
+def train_sentiment(examples: DataFrame, path: str) -> PipelineModel | None:
     """Learn ``sentiment_analysis`` from ``review``, store the model, and return it as loaded again."""
     return _train(examples.select(F.col("sentiment_analysis").cast("string").alias("class"), _words()), path)
 
 
-def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+def predict_sentiment(model: PipelineModel | None, reviews: DataFrame) -> DataFrame:
     """Add ``predicted``. A review with nothing to read is neutral."""
     readable = ~F.col("review").isin("", EMPTY_REVIEW)
-    predicted = F.when(readable, F.col("predicted_class").cast("int")).otherwise(NEUTRAL)
-    return model.transform(reviews.select("*", _words())).select(*reviews.columns, predicted.alias("predicted"))
+    predicted = F.coalesce(F.when(readable, F.col("predicted_class").cast("int")), F.lit(NEUTRAL))
+    return _predict(model, reviews.select("*", _words())).select(*reviews.columns, predicted.alias("predicted"))
 
 
-def train_language(examples: DataFrame, path: str) -> PipelineModel:
+def train_language(examples: DataFrame, path: str) -> PipelineModel | None:
     """Learn ``lang`` from ``review``, store the model, and return it as loaded again."""
     return _train(examples.select(F.col("lang").alias("class"), _letter_triples()), path)
 
 
-def predict_language(model: PipelineModel, texts: DataFrame) -> DataFrame:
+def predict_language(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
     """``(review_id, lang)``. A text without letters has no language."""
     lang = F.when(has_letter(F.col("review")), F.col("predicted_class"))
-    return model.transform(texts.select("*", _letter_triples())).select("review_id", lang.alias("lang"))
+    return _predict(model, texts.select("*", _letter_triples())).select("review_id", lang.alias("lang"))
 
 
 def _words() -> Column:
@@ -63,10 +64,10 @@ def _letter_triples() -> Column:
     return F.array_append(triples, _EVERY_TEXT).alias("terms")
 
 
-def _train(examples: DataFrame, path: str) -> PipelineModel:
+def _train(examples: DataFrame, path: str) -> PipelineModel | None:
     classes = sorted(examples.agg(F.collect_set("class")).first()[0])
     if not classes:
-        raise ValueError("There are no labelled texts to learn from")
+        return None
     stages = [
         StringIndexerModel.from_labels(classes, inputCol="class", outputCol="label"),
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES),
@@ -76,3 +77,7 @@ def _train(examples: DataFrame, path: str) -> PipelineModel:
     fitted = Pipeline(stages=stages).fit(examples)
     PipelineModel(fitted.stages[1:]).write().overwrite().save(path)
     return PipelineModel.load(path)
+
+
+def _predict(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
+    return model.transform(texts) if model else texts.withColumn("predicted_class", F.lit(None).cast("string"))

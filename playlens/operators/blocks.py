@@ -12,8 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How many scores a task holds at a time.
-_SCORES_AT_A_TIME = 2**21
+# The most queries, and the most scores, that a task works on at a time.
+_QUERIES_AT_A_TIME = 192
+_SCORES_AT_A_TIME = 2**22
+
+_GROUPS_PER_PLACE = 4
 
 # Terms in more than this share of a block's entries are multiplied as a dense matrix.
 _DENSE_SHARE = 0.04
@@ -36,7 +39,7 @@ class Block:
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``(query, rank, entry, score)``, ordered by the score at ``decimals`` places and then by entry."""
-        step = max(1, _SCORES_AT_A_TIME // len(self.ids))
+        step = min(_QUERIES_AT_A_TIME, max(1, _SCORES_AT_A_TIME // len(self.ids)))
         for start in range(0, queries.num_rows, step):
             yield self._search_strip(queries.slice(start, step))
 
@@ -49,8 +52,8 @@ class Block:
     def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         wanted = queries["wanted"].to_numpy()
         scores = self._multiply(queries["vector"])
-        cutoff = np.maximum(self._last_place(scores, wanted), queries["bar"].to_numpy())
-        rows, columns = np.nonzero(scores >= cutoff[:, None])
+        cutoff = np.maximum(self._below_last_place(scores, wanted), queries["bar"].to_numpy())
+        rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(self.ids))
         found, ids = self._final_scores(queries["vector"], scores, rows, columns), self.ids[columns]
 
         order = np.lexsort((ids, -(found if self.decimals is None else found.round(self.decimals)), rows))
@@ -64,15 +67,17 @@ class Block:
             {"query": queries["query"].take(rows[order]), "rank": rank, "entry": ids[order], "score": found[order]}
         )
 
-    def _last_place(self, scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Per query, a score a little below that of its last place, so that nothing tied with it is lost."""
+    def _below_last_place(self, scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Per query, a score safely below that of its last place, found without sorting all its scores.
+
+        The ids are cut into groups. If n groups each have an entry above some score, so have n different ids.
+        """
         n_ids = len(self.first_of_id)
         if wanted.min() >= n_ids:
             return np.full(len(scores), -np.inf)
-        if n_ids < len(self.ids):
-            scores = np.maximum.reduceat(scores, self.first_of_id, axis=1)
         places = np.minimum(wanted, n_ids)
-        best = np.sort(np.partition(scores, -places.max(), axis=1)[:, -places.max() :], axis=1)
+        groups = self.first_of_id[:: max(1, n_ids // (_GROUPS_PER_PLACE * places.max()))]
+        best = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
         rounding = 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
         return best[np.arange(len(best)), -places] - 1e-9 * np.abs(best).max(axis=1) - rounding
 
@@ -82,14 +87,15 @@ class DenseBlock(Block):
 
     def __init__(self, entries: pa.Table, decimals: int | None):
         super().__init__(entries, decimals)
-        self.matrix = self._as_matrix(self.vectors)
+        self.by_dimension = self._as_matrix(self.vectors).T.copy()
 
     def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
-        return self._as_matrix(vectors) @ self.matrix.T
+        return self._as_matrix(vectors) @ self.by_dimension
 
     def _final_scores(self, vectors: pa.ListArray, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray):
         """A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie exactly."""
-        return sum(ours[rows] * theirs[columns] for ours, theirs in zip(self._as_matrix(vectors).T, self.matrix.T))
+        dimensions = zip(self._as_matrix(vectors).T, self.by_dimension)
+        return sum(ours[rows] * theirs[columns] for ours, theirs in dimensions)
 
     @staticmethod
     def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -108,13 +114,13 @@ class SparseBlock(Block):
         self.n_common = int((self.n_postings > _DENSE_SHARE * len(self.ids)).sum())
 
         owners, terms, weights = self._cells(self.vectors)
-        self.common = self._common_part(len(self.ids), owners, terms, weights)
+        self.common = self._common_part(len(self.ids), owners, terms, weights).T.copy()
         by_term = np.argsort(terms, kind="stable")
         self.posting_owners, self.posting_weights = owners[by_term], weights[by_term]
 
     def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
         owners, terms, weights = self._cells(vectors)
-        scores = self._common_part(len(vectors), owners, terms, weights) @ self.common.T
+        scores = self._common_part(len(vectors), owners, terms, weights) @ self.common
         matches = np.where(terms < self.n_common, 0, self.n_postings[terms])
         postings = concatenated_ranges(self.first_posting[terms], matches)
         cells = np.repeat(owners, matches) * len(self.ids) + self.posting_owners[postings]

@@ -15,6 +15,9 @@ from playlens.operators.sizing import fits_broadcast, shuffle_tasks
 # The most keys that are salted. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# The pieces of a hot key are hashed to tasks. They are kept small, so that it matters little when two collide.
+_PIECES_PER_TASK = 8
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to ``lookup``, which has few rows per key.
@@ -50,10 +53,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """``(_hash, _salts)`` for at most ``MAX_HOT_KEYS`` keys that deserve more than one task."""
+    """``(_hash, _salts)`` for at most ``MAX_HOT_KEYS`` keys that need more than one piece."""
     counts = facts.groupBy(key_hash.alias("_hash")).count()
     largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    rows_per_task = sum(rows for _, rows in largest) / shuffle_tasks(facts)
-    salts = {key: math.ceil(rows / rows_per_task) for key, rows in largest if rows > rows_per_task}
+    piece = sum(rows for _, rows in largest) / (_PIECES_PER_TASK * shuffle_tasks(facts))
+    salts = {key: math.ceil(rows / max(piece, 1)) for key, rows in largest if rows > max(piece, 1)}
     table = pa.table({"_hash": pa.array(salts.keys(), pa.int64()), "_salts": pa.array(salts.values(), pa.int32())})
     return facts.sparkSession.createDataFrame(table)

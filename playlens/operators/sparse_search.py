@@ -7,7 +7,8 @@ searched in tiles under a bound that loses no pair:
 Take the rarest term that two vectors share. Their score is at most the product of their lengths from that term
 on. So a query visits only its rarer terms, and under each only the entries whose remaining length can still
 reach its bar (after Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds",
-2014). For a top-k search, the bar comes from a first pass among each query's neighbours in a few sort orders.
+2014). For a top-k search, the bar comes from a cheap first pass: the vectors are sorted in a few random orders
+that keep similar ones close, and each is compared with its stretch of every order.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import euclidean_length
 from playlens.functions.text import digest
 from playlens.operators.blocks import SparseBlock
-from playlens.operators.joins import lookup_join
+from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.numbering import number_rows
 from playlens.operators.ranking import top_n_per_group
+from playlens.operators.sampling import sample_exactly
 from playlens.operators.tiles import best_of, search_broadcast, search_buckets, search_tiles
 from playlens.sources.scratch import materialize
 
@@ -36,8 +38,10 @@ _MARGIN = 2 * 10.0**-DECIMALS
 _ANY_SCORE = sys.float_info.min
 _ALL_ENTRIES = 2**31 - 1
 _MAX_BANDS = 16
-_SORT_ORDERS = 4
-_SORT_DEPTH = 4
+_ORDERS_PER_PASS = 6
+_SORT_DEPTH = 6
+_MAX_PASSES = 8
+_RECALL_SAMPLE = 1000
 
 _make_block = partial(SparseBlock, decimals=DECIMALS)
 
@@ -50,12 +54,13 @@ class Limits(NamedTuple):
 
 
 def most_similar(
-    queries: DataFrame, entries: DataFrame, k: int, *, exact: bool = True, limits: Limits = Limits()
+    queries: DataFrame, entries: DataFrame, k: int, *, recall: float = 1.0, limits: Limits = Limits()
 ) -> DataFrame:
     """``(query, rank, entry, score)``: for each ``(query, vector)``, the ``k`` best of the ``(entry, vector)``.
 
-    Only scores above 0 count, and ties go to the smaller entry, which is a number. Without ``exact``, a large
-    index gets only the first pass, whose cost is linear; the scores are still true ones.
+    Only scores above 0 count, and ties go to the smaller entry, which is a number. With a ``recall`` below 1, a
+    large index gets only cheap passes, each linear in its size, until a sample of the queries has that share of
+    its exact result. If they do not get there, the search is finished exactly. Scores are always true ones.
     """
     n_entries, n_elements = _size(entries)
     asking = queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(_ANY_SCORE).alias("bar"))
@@ -66,12 +71,27 @@ def most_similar(
     content = digest("vector").alias("content")
     asking = materialize(asking.withColumn("query", content).dropDuplicates(["query"]))
     entries = materialize(top_n_per_group(entries, [content], ["entry"], k).select("entry", "vector"))
-    hits = best_of(_search_sorted_neighbors(asking, entries, limits.block_rows), k, DECIMALS)
-    if exact:
-        last_places = hits.where(F.col("rank") == k).select("query", "score")
-        barred = asking.join(last_places, "query", "left").withColumn("bar", F.greatest("bar", F.col("score") - _MARGIN))
-        hits = best_of(_search_above_bars(materialize(barred), entries, n_entries, limits.block_rows), k, DECIMALS)
-    by_content = materialize(hits.withColumnRenamed("query", "content"))
+
+    def cheap_pass(number: int, *earlier: DataFrame) -> DataFrame:
+        found = _search_sorted_neighbors(asking, entries, number, limits.block_rows)
+        return materialize(best_of(union_all([found, *earlier]), k, DECIMALS))
+
+    def finish_exactly(some: DataFrame, so_far: DataFrame) -> DataFrame:
+        last_places = so_far.where(F.col("rank") == k).select("query", "score")
+        barred = some.join(last_places, "query", "left").withColumn("bar", F.greatest("bar", F.col("score") - _MARGIN))
+        found = _search_above_bars(materialize(barred), entries, n_entries, limits.block_rows)
+        return materialize(best_of(found, k, DECIMALS))
+
+    def reach_recall(hits: DataFrame) -> DataFrame:
+        exact_sample = finish_exactly(sample_exactly(asking, "query", _RECALL_SAMPLE, seed=0), hits)
+        for number in range(1, _MAX_PASSES):
+            if _recall(hits, exact_sample) >= recall:
+                return hits
+            hits = cheap_pass(number, hits)
+        return finish_exactly(asking, hits)
+
+    best = reach_recall(cheap_pass(0)) if recall < 1 else finish_exactly(asking, cheap_pass(0))
+    by_content = best.withColumnRenamed("query", "content")
     return lookup_join(queries.select("query", content), by_content, "content").drop("content")
 
 
@@ -96,19 +116,33 @@ def _size(entries: DataFrame) -> tuple[int, int]:
     return n_entries, n_elements or 0
 
 
-def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
-    """File every vector under each of its heaviest terms, sort by its other heavy terms, and search in stretches."""
+def _recall(hits: DataFrame, exact: DataFrame) -> float:
+    """The share of the places in ``exact`` that ``hits`` fills with an entry good enough to be there."""
+    needed = exact.groupBy("query").agg((F.min("score") - _MARGIN).alias("needed"))
+    n_places = exact.count()
+    return hits.join(needed, "query").where(F.col("score") >= F.col("needed")).count() / n_places if n_places else 1.0
+
+
+def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, number: int, block_rows: int) -> DataFrame:
+    """One cheap pass: sort the vectors by weighted min-hashes of their common terms, and search in stretches.
+
+    In each order every term draws a number, the same for all vectors, and a vector's key lists its terms by that
+    number over their squared weight. The first pass also files each vector under each of its rare terms.
+    """
+
+    def sort_key(order: Column) -> Column:
+        def turn(element: Column) -> Column:
+            draw = -F.log(F.xxhash64(order, element["term"]) / 2.0**64 + 0.5)
+            return F.struct(draw / element["weight"] ** 2, element["term"].alias("term"))
 
-    def by_weight(elements: Column) -> Column:
-        weighed = F.transform(elements, lambda element: F.struct(element["weight"], element["term"]))
-        return F.sort_array(weighed, asc=False)["term"]
+        terms = F.sort_array(F.transform(F.filter("vector", lambda element: ~_is_rare(element, block_rows)), turn))
+        return F.concat_ws(" ", order, F.slice(terms["term"], 1, _SORT_DEPTH))
 
-    # Sorting by a rare term would scatter vectors that agree in everything else.
-    common = by_weight(F.filter("vector", lambda element: ~_is_rare(element["df"], block_rows)))
-    both = asking.unionByName(entries, allowMissingColumns=True)
-    filed = both.withColumn("lead", F.explode(F.slice(by_weight(F.col("vector")), 1, _SORT_ORDERS)))
-    keyed = filed.withColumn("key", F.concat_ws(" ", "lead", F.slice(F.array_remove(common, F.col("lead")), 1, _SORT_DEPTH)))
-    placed = number_rows(keyed, ["key", F.xxhash64("vector"), "entry"], "place")
+    keys = F.transform(F.lit([number * _ORDERS_PER_PASS + order for order in range(_ORDERS_PER_PASS)]), sort_key)
+    if number == 0:
+        keys = F.concat(keys, F.filter("vector", lambda element: _is_rare(element, block_rows))["term"])
+    filed = asking.unionByName(entries, allowMissingColumns=True).withColumn("key", F.explode(keys))
+    placed = number_rows(filed, ["key", F.xxhash64("vector"), "entry"], "place")
     placed = placed.withColumn("stretch", F.floor((F.col("place") - 1) / (2 * block_rows)))
     return search_tiles(placed.dropna(subset="query"), placed.dropna(subset="entry"), ["stretch"], _make_block)
 
@@ -121,7 +155,7 @@ def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, bl
     """
     bands = F.least(F.ceil(F.col("element.df") / block_rows), F.lit(_MAX_BANDS))
     shared_bucket = F.pmod(F.xxhash64("element.term"), F.lit(math.ceil(4 * n_entries / block_rows)))
-    bucket = F.when(_is_rare(F.col("element.df"), block_rows), shared_bucket).otherwise(F.xxhash64("element.term", "band"))
+    bucket = F.when(_is_rare(F.col("element"), block_rows), shared_bucket).otherwise(F.xxhash64("element.term", "band"))
 
     def band(length: Column) -> Column:
         return F.least(F.floor(length * bands), bands - 1)
@@ -139,5 +173,5 @@ def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, bl
     )
 
 
-def _is_rare(df: Column, block_rows: int) -> Column:
-    return df * 8 <= block_rows
+def _is_rare(element: Column, block_rows: int) -> Column:
+    return element["df"] * 8 <= block_rows

@@ -40,9 +40,10 @@ def best_scoring_items(model: Embeddings, k: int, known: DataFrame | None = None
     return _as_recommendations(top_dot_products(_queries(model.users), _entries(model.items), k, exclude=exclude))
 
 
-def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
-    """Name the recommended games from ``(item_id, title)``."""
-    return lookup_join(recommendations, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
+def recommend_to_askers(requests: DataFrame, model: Embeddings, titles: DataFrame) -> DataFrame:
+    """Similar-user recommendations, named from ``(item_id, title)``, for the users whom the requests name."""
+    recommended = materialize(liked_by_similar_users(model, requests.select(F.col("argument").alias("user_id"))))
+    return lookup_join(recommended, titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
 
 
 def respond_with_recommendations(requests: DataFrame, titled: DataFrame) -> DataFrame:

@@ -64,14 +64,14 @@ class ContentIndex:
         order = corpus.select("item_id", "first_review_id")
         self.vectors = materialize(term_weights(corpus, stop_words).join(order, "item_id"))
 
-    def neighbors(self, k: int = NEIGHBORS, exact: bool = True) -> DataFrame:
-        """Every item's ``k`` most similar other items. Ties keep corpus order."""
-        others = self._search(self.vectors, k + 1, exact).where(F.col("item_id") != F.col("neighbor_id"))
+    def neighbors(self, k: int = NEIGHBORS, recall: float = 1.0) -> DataFrame:
+        """Every item's ``k`` most similar other items, or about that ``recall`` of them. Ties keep corpus order."""
+        others = self._search(self.vectors, k + 1, recall).where(F.col("item_id") != F.col("neighbor_id"))
         return top_n_per_group(others, ["item_id"], ["rank"], k)
 
     def neighbors_of(self, documents: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         """The ``k`` most similar items for each of some documents outside the corpus."""
-        return self._search(materialize(term_weights(self.corpus, self.stop_words, documents)), k, exact=True)
+        return self._search(materialize(term_weights(self.corpus, self.stop_words, documents)), k, recall=1.0)
 
     def pairs(self, threshold: float = NEAR_DUPLICATE) -> DataFrame:
         """Every pair of items whose score reaches the threshold, once."""
@@ -92,10 +92,10 @@ class ContentIndex:
         sized = lookup_join(members, sizes, "group_id", "left").fillna({"group_size": 1})
         return sized.select("item_id", "group_id", "group_size")
 
-    def _search(self, vectors: DataFrame, k: int, exact: bool) -> DataFrame:
+    def _search(self, vectors: DataFrame, k: int, recall: float) -> DataFrame:
         entry = F.col("first_review_id").alias("entry")
         queries = vectors.select(F.col("item_id").alias("query"), "vector")
-        hits = most_similar(queries, self.vectors.select(entry, "vector"), k, exact=exact, limits=self.limits)
+        hits = most_similar(queries, self.vectors.select(entry, "vector"), k, recall=recall, limits=self.limits)
         names = self.corpus.select(entry, F.col("item_id").alias("neighbor_id"), strip(F.col("title")).alias("title"))
         named = lookup_join(hits, names, "entry")
         return named.select(F.col("query").alias("item_id"), "rank", "neighbor_id", "title", "score")

@@ -23,3 +23,10 @@ TABLES = {
     "stop_words": "token string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+
+# CSV carries no types, so those of the columns that cleaning and labelling add are declared as well.
+CSV_TABLES = TABLES | {
+    "reviews": f"line_no bigint, position int, {TABLES['reviews']}",
+    "user_items": f"line_no bigint, position int, {TABLES['user_items']}",
+    "review_sentiment": TABLES["reviews"],
+}

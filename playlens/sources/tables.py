@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from playlens import schemas
 from playlens.sources import files, scratch
@@ -51,7 +51,7 @@ class Tables:
         if path.endswith(".parquet"):
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         if path.endswith(".csv"):
-            types = _declared_types(name)
+            types = _types(schemas.CSV_TABLES.get(name))
             fields = [StructField(column, types.get(column, StringType())) for column in read_header(self.spark, path)]
             return read_csv(self.spark, path, StructType(fields))
         return read_lines(self.spark, path)
@@ -74,7 +74,7 @@ class Tables:
 
     def check(self, name: str, *columns: str) -> None:
         """Raise unless the stored table has these columns, by default all, with their declared types."""
-        path, declared = self._locate(name), _declared_types(name)
+        path, declared = self._locate(name), _types(schemas.TABLES[name])
         found = dict((self.spark.read.parquet(path) if path.endswith(".parquet") else self.read(name)).dtypes)
         problems = [
             f"{column} should be {declared[column].simpleString()} but is {found.get(column, 'missing')}"
@@ -101,6 +101,5 @@ def _file_names(name: str) -> list[str]:
     return [name + suffix for suffix in (_DUMP_SUFFIXES if is_dump else _TABLE_SUFFIXES)]
 
 
-def _declared_types(name: str) -> dict:
-    fields = StructType.fromDDL(schemas.TABLES[name]) if name in schemas.TABLES else []
-    return {field.name: field.dataType for field in fields}
+def _types(schema: str | None) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
