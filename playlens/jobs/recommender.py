@@ -78,11 +78,13 @@ def answer_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return collaborative.respond_with_recommendations(_user_requests(Tables(spark, data_dir)), recommended)
 
 
-def recommend_for_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store five similar-user recommendations for every known user. Pruning makes exact retrieval affordable."""
+def recommend_for_all_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = 0.95
+) -> DataFrame:
+    """Store five similar-user recommendations for every known user, allowing a small loss in a large index."""
     out = Tables.for_output(spark, out_dir)
     model, _ = _train(Tables(spark, data_dir), out)
-    return out.write("recommendations", collaborative.liked_by_similar_users(model))
+    return out.write("recommendations", collaborative.liked_by_similar_users(model, recall=recall))
 
 
 def topk_accuracy(

@@ -40,7 +40,7 @@ def translate_reviews_with_model(
     texts = language.review_texts(data.read("reviews"))
     certain = language.detect_language(texts, data.read("glossary")).where(2 * F.col("hits") > F.col("n_tokens"))
     examples = texts.join(materialize(certain.select("review_id", "lang")), "review_id")
-    detector = text_classifier.train_language(examples, out.path("language_detector"))
+    detector = out.write("language_detector", text_classifier.train_language(examples))
     languages = materialize(text_classifier.predict_language(detector, texts))
     return out.write("translated_reviews", language.translate(texts, languages, translator).drop("n_replaced"))
 
@@ -105,11 +105,11 @@ def translation_gain_by_language(spark: SparkSession, data_dir: str) -> DataFram
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn sentiment from four fifths of the labelled reviews, store the model, and label all reviews with it."""
-    reviews = spread(Tables(spark, data_dir).read("reviews").select("review_id", "review", "sentiment_analysis"))
-    reviews = reviews.withColumn("split", text_classifier.review_split())
-    path = Tables.for_output(spark, out_dir).path("sentiment_classifier")
-    model = text_classifier.train_sentiment(reviews.where(F.col("split") == "train"), path)
-    return text_classifier.predict_sentiment(model, reviews).select("review_id", "split", "predicted")
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    reviews = spread(data.read("reviews").select("review_id", "review", "sentiment_analysis"), "review_id")
+    split = text_classifier.review_split()
+    model = out.write("sentiment_classifier", text_classifier.train_sentiment(reviews.where(split == "train")))
+    return text_classifier.predict_sentiment(model, reviews.select("review_id", split.alias("split"), "review"))
 
 
 def _lexicon(data: Tables) -> SentimentModel:

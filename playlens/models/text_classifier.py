@@ -1,29 +1,27 @@
 """Naive Bayes classifiers for review texts: sentiment from words, and language from letter sequences.
 
-Training only counts, so it takes a fixed number of scans and does not depend on the order of the rows. Without
-any examples there is no model, and every text is neutral and of no language.
+A model is a table of ``(term, class, count)``. Training is one aggregation and predicting one join, so the
+vocabulary can have any size. Without any training examples, every text is neutral and of no language.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.sentiment import NEUTRAL, is_labelled
 from playlens.functions.text import EMPTY_REVIEW, has_letter, tokens
+from playlens.operators.joins import lookup_join
 
 # One review in this many is kept from the sentiment classifier's training, to test it.
 TEST_EVERY = 5
 
-# The model that every task receives has at most this many features per class.
-MAX_FEATURES = 2**18
-
-# A feature of every text, so that even training texts without any word give a model.
+# A term that every text has once. Its counts are the sizes of the classes.
 _EVERY_TEXT = "<text>"
 
+# Log-likelihoods are whole multiples of this, so that their sum does not depend on the order of adding.
+_RESOLUTION = 1e-6
+
 
 def review_split() -> Column:
     """Whether a review is for training, for testing, or has no label to learn from."""
@@ -31,53 +29,55 @@ def review_split() -> Column:
     return F.when(is_labelled(F.col("sentiment_analysis")), labelled).otherwise("unlabelled")
 
 
-def train_sentiment(examples: DataFrame, path: str) -> PipelineModel | None:
-    """Learn ``sentiment_analysis`` from ``review``, store the model, and return it as loaded again."""
-    return _train(examples.select(F.col("sentiment_analysis").cast("string").alias("class"), _words()), path)
+def train_sentiment(examples: DataFrame) -> DataFrame:
+    """The model that tells ``sentiment_analysis`` from ``review``."""
+    return _count_terms(examples, _words(), "sentiment_analysis")
 
 
-def predict_sentiment(model: PipelineModel | None, reviews: DataFrame) -> DataFrame:
-    """Add ``predicted``. A review with nothing to read is neutral."""
-    readable = ~F.col("review").isin("", EMPTY_REVIEW)
-    predicted = F.coalesce(F.when(readable, F.col("predicted_class").cast("int")), F.lit(NEUTRAL))
-    return _predict(model, reviews.select("*", _words())).select(*reviews.columns, predicted.alias("predicted"))
+def predict_sentiment(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """``texts`` with ``predicted`` in place of ``review``. A review with nothing to read is neutral."""
+    return _likeliest_class(model, texts, _words(), "predicted").fillna({"predicted": NEUTRAL})
 
 
-def train_language(examples: DataFrame, path: str) -> PipelineModel | None:
-    """Learn ``lang`` from ``review``, store the model, and return it as loaded again."""
-    return _train(examples.select(F.col("lang").alias("class"), _letter_triples()), path)
+def train_language(examples: DataFrame) -> DataFrame:
+    """The model that tells ``lang`` from ``review``."""
+    return _count_terms(examples, _letter_triples(), "lang")
 
 
-def predict_language(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
-    """``(review_id, lang)``. A text without letters has no language."""
-    lang = F.when(has_letter(F.col("review")), F.col("predicted_class"))
-    return _predict(model, texts.select("*", _letter_triples())).select("review_id", lang.alias("lang"))
+def predict_language(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """``texts`` with ``lang`` in place of ``review``. A text without letters has no language."""
+    return _likeliest_class(model, texts, _letter_triples(), "lang")
 
 
 def _words() -> Column:
-    return F.array_append(tokens(F.col("review")), _EVERY_TEXT).alias("terms")
+    review = F.col("review")
+    return F.when(~review.isin("", EMPTY_REVIEW), F.array_append(tokens(review), _EVERY_TEXT))
 
 
 def _letter_triples() -> Column:
-    padded = F.concat_ws("", F.lit(" "), F.lower("review"), F.lit(" "))
-    triples = F.regexp_extract_all(F.regexp_replace(padded, r"\P{L}+", " "), F.lit("(?=(...))."), 1)
-    return F.array_append(triples, _EVERY_TEXT).alias("terms")
-
-
-def _train(examples: DataFrame, path: str) -> PipelineModel | None:
-    classes = sorted(examples.agg(F.collect_set("class")).first()[0])
-    if not classes:
-        return None
-    stages = [
-        StringIndexerModel.from_labels(classes, inputCol="class", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes),
-    ]
-    fitted = Pipeline(stages=stages).fit(examples)
-    PipelineModel(fitted.stages[1:]).write().overwrite().save(path)
-    return PipelineModel.load(path)
-
-
-def _predict(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
-    return model.transform(texts) if model else texts.withColumn("predicted_class", F.lit(None).cast("string"))
+    letters = F.regexp_replace(F.concat(F.lit(" "), F.lower("review"), F.lit(" ")), r"\P{L}+", " ")
+    triples = F.regexp_extract_all(letters, F.lit(r"(?=(.\S.))."), 1)
+    return F.when(has_letter(F.col("review")), F.array_append(triples, _EVERY_TEXT))
+
+
+def _count_terms(examples: DataFrame, terms: Column, label: str) -> DataFrame:
+    return examples.select(F.explode(terms).alias("term"), F.col(label).alias("class")).groupBy("term", "class").count()
+
+
+def _likeliest_class(model: DataFrame, texts: DataFrame, terms: Column, into: str) -> DataFrame:
+    keys = [name for name in texts.columns if name != "review"]
+    class_totals = sorted(model.groupBy("class").agg(F.sum("count")).collect())
+    if not class_totals:
+        return texts.select(*keys, F.lit(None).cast(model.schema["class"].dataType).alias(into))
+    n_terms = model.select("term").distinct().count()
+
+    def log_likelihood(label, total: int) -> Column:
+        seen = 1 + F.sum(F.when(F.col("class") == label, F.col("count")).otherwise(0))
+        chance = F.when(F.col("term") == _EVERY_TEXT, seen).otherwise(seen / (total + n_terms))
+        return (F.log(chance) / _RESOLUTION).cast("bigint")
+
+    weights = model.groupBy("term").agg(F.array(*[log_likelihood(*row) for row in class_totals]).alias("weights"))
+    weighed = lookup_join(texts.select(*keys, F.explode_outer(terms).alias("term")), weights, "term", "left")
+    scores = F.array(*[F.sum(F.col("weights")[place]) for place in range(len(class_totals))])
+    winner = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return weighed.groupBy(*keys).agg(F.get(F.lit([label for label, _ in class_totals]), winner).alias(into))

@@ -1,123 +1,94 @@
 """What a task does with one bounded block of index entries: multiply, and keep only the best scores.
 
 Entries are ``(entry, vector)``. Queries are ``(query, vector, wanted, bar)``: a query gets its ``wanted`` best
-entries among those that score at least ``bar``. The scores of all other pairs never leave the task.
+entries among those that score at least ``bar``. Scores are compared at ``decimals`` places, or exactly, and ties
+go to the smaller entry. The scores of all other pairs never leave the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most queries, and the most scores, that a task works on at a time.
-_QUERIES_AT_A_TIME = 192
-_SCORES_AT_A_TIME = 2**22
-
-_GROUPS_PER_PLACE = 4
+# These bound the matrix of scores that a task holds at a time.
+_QUERIES_AT_A_TIME = 256
+_DENSE_ENTRIES_AT_A_TIME = 2048
+_SPARSE_SCORES_AT_A_TIME = 2**22
 
 # Terms in more than this share of a block's entries are multiplied as a dense matrix.
 _DENSE_SHARE = 0.04
 
+_GROUPS_PER_PLACE = 4
+
 
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers ``start, ..., start + length - 1`` of every range, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-class Block:
-    """Entries in the order of their ids. An id that comes with several vectors scores with its best one."""
-
-    def __init__(self, entries: pa.Table, decimals: int | None):
-        entries = entries.sort_by("entry")
-        self.decimals = decimals
-        self.ids = entries["entry"].to_numpy()
-        self.vectors = entries["vector"].combine_chunks()
-        self.first_of_id = np.unique(self.ids, return_index=True)[1]
-
-    def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """``(query, rank, entry, score)``, ordered by the score at ``decimals`` places and then by entry."""
-        step = min(_QUERIES_AT_A_TIME, max(1, _SCORES_AT_A_TIME // len(self.ids)))
-        for start in range(0, queries.num_rows, step):
-            yield self._search_strip(queries.slice(start, step))
-
-    def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
-        raise NotImplementedError
-
-    def _final_scores(self, vectors: pa.ListArray, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray):
-        return scores[rows, columns]
-
-    def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        wanted = queries["wanted"].to_numpy()
-        scores = self._multiply(queries["vector"])
-        cutoff = np.maximum(self._below_last_place(scores, wanted), queries["bar"].to_numpy())
-        rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(self.ids))
-        found, ids = self._final_scores(queries["vector"], scores, rows, columns), self.ids[columns]
-
-        order = np.lexsort((ids, -(found if self.decimals is None else found.round(self.decimals)), rows))
-        if len(self.first_of_id) < len(self.ids):
-            pairs = rows * len(self.ids) + np.searchsorted(self.ids, ids)
-            order = order[np.sort(np.unique(pairs[order], return_index=True)[1])]
-        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) + 1
-        placed = rank <= wanted[rows[order]]
-        order, rank = order[placed], rank[placed].astype(np.int32)
-        return pa.record_batch(
-            {"query": queries["query"].take(rows[order]), "rank": rank, "entry": ids[order], "score": found[order]}
-        )
-
-    def _below_last_place(self, scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Per query, a score safely below that of its last place, found without sorting all its scores.
-
-        The ids are cut into groups. If n groups each have an entry above some score, so have n different ids.
-        """
-        n_ids = len(self.first_of_id)
-        if wanted.min() >= n_ids:
-            return np.full(len(scores), -np.inf)
-        places = np.minimum(wanted, n_ids)
-        groups = self.first_of_id[:: max(1, n_ids // (_GROUPS_PER_PLACE * places.max()))]
-        best = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
-        rounding = 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
-        return best[np.arange(len(best)), -places] - 1e-9 * np.abs(best).max(axis=1) - rounding
+def tie_margin(magnitude, decimals: int | None):
+    """How far below a score of that magnitude another may be computed, and yet tie with it."""
+    return 1e-9 * magnitude + (0.0 if decimals is None else 2 * 10.0**-decimals)
 
 
-class DenseBlock(Block):
-    """Vectors are numeric arrays of one length."""
+class DenseBlock:
+    """Vectors are numeric arrays of one size. An entry that comes with several vectors scores with its best."""
 
     def __init__(self, entries: pa.Table, decimals: int | None):
-        super().__init__(entries, decimals)
-        self.by_dimension = self._as_matrix(self.vectors).T.copy()
-
-    def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
-        return self._as_matrix(vectors) @ self.by_dimension
-
-    def _final_scores(self, vectors: pa.ListArray, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray):
-        """A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie exactly."""
-        dimensions = zip(self._as_matrix(vectors).T, self.by_dimension)
-        return sum(ours[rows] * theirs[columns] for ours, theirs in dimensions)
-
-    @staticmethod
-    def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-        return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
+        self.decimals = decimals
+        ids, vectors = entries["entry"].to_numpy(), _as_matrix(entries["vector"].combine_chunks())
+        lengths = np.linalg.norm(vectors, axis=1)
+        self.longest_first = []
+        for part in np.array_split(np.argsort(-lengths), 1 + len(ids) // _DENSE_ENTRIES_AT_A_TIME):
+            by_id = part[np.argsort(ids[part])]
+            self.longest_first.append((lengths[part[0]], ids[by_id], vectors[by_id].T.copy()))
 
-class SparseBlock(Block):
+    def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``(query, rank, entry, score)``. A query stops at the entries too short to reach its last place."""
+        for strip in _strips(queries, _QUERIES_AT_A_TIME):
+            vectors, wanted = _as_matrix(strip["vector"]), strip["wanted"].to_numpy()
+            lengths, bars, best = np.linalg.norm(vectors, axis=1), strip["bar"].to_numpy().copy(), _NO_HITS
+            for longest, ids, by_dimension in self.longest_first:
+                asking = np.flatnonzero(lengths * longest >= bars)
+                if not len(asking):
+                    break
+                scores = vectors[asking] @ by_dimension
+                rows, columns = _contenders(scores, ids, wanted[asking], bars[asking], self.decimals)
+                # A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie.
+                exact = sum(ours[rows] * theirs[columns] for ours, theirs in zip(vectors[asking].T, by_dimension))
+                best = best.plus(_Hits(asking[rows], ids[columns], exact)).best(wanted, self.decimals)
+                last = best.take(best.ranks() == wanted[best.rows])
+                bars[last.rows] = last.scores - tie_margin(np.abs(last.scores), self.decimals)
+            yield best.as_batch(strip)
+
+
+class SparseBlock:
     """Vectors are arrays of structs with a ``term`` and a ``weight``."""
 
     def __init__(self, entries: pa.Table, decimals: int | None):
-        super().__init__(entries, decimals)
-        counts = pc.value_counts(self.vectors.flatten().field("term")).sort("descending", by="counts")
-        self.terms = counts.field("values")
-        self.n_postings = counts.field("counts").to_numpy()
+        entries = entries.sort_by("entry")
+        self.decimals, self.ids, vectors = decimals, entries["entry"].to_numpy(), entries["vector"].combine_chunks()
+        counts = pc.value_counts(vectors.flatten().field("term")).sort("descending", by="counts")
+        self.terms, self.n_postings = counts.field("values"), counts.field("counts").to_numpy()
         self.first_posting = np.cumsum(self.n_postings) - self.n_postings
         self.n_common = int((self.n_postings > _DENSE_SHARE * len(self.ids)).sum())
 
-        owners, terms, weights = self._cells(self.vectors)
+        owners, terms, weights = self._cells(vectors)
         self.common = self._common_part(len(self.ids), owners, terms, weights).T.copy()
         by_term = np.argsort(terms, kind="stable")
         self.posting_owners, self.posting_weights = owners[by_term], weights[by_term]
 
+    def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``(query, rank, entry, score)``."""
+        for strip in _strips(queries, min(_QUERIES_AT_A_TIME, 1 + _SPARSE_SCORES_AT_A_TIME // len(self.ids))):
+            scores, wanted = self._multiply(strip["vector"]), strip["wanted"].to_numpy()
+            rows, columns = _contenders(scores, self.ids, wanted, strip["bar"].to_numpy(), self.decimals)
+            yield _Hits(rows, self.ids[columns], scores[rows, columns]).best(wanted, self.decimals).as_batch(strip)
+
     def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
         owners, terms, weights = self._cells(vectors)
         scores = self._common_part(len(vectors), owners, terms, weights) @ self.common
@@ -139,3 +110,62 @@ class SparseBlock(Block):
         matrix, common = np.zeros((n_rows, self.n_common)), terms < self.n_common
         matrix[owners[common], terms[common]] = weights[common]
         return matrix
+
+
+class _Hits(NamedTuple):
+    """Per hit, the query's row in its strip, the entry's id, and their score."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def plus(self, other: _Hits) -> _Hits:
+        return _Hits(*map(np.concatenate, zip(self, other)))
+
+    def take(self, chosen: np.ndarray) -> _Hits:
+        return _Hits(*(values[chosen] for values in self))
+
+    def best(self, wanted: np.ndarray, decimals: int | None) -> _Hits:
+        """Each query's best hits, one per entry, in the order of query and rank."""
+        hits = self.take(np.lexsort((-self.scores, self.ids, self.rows)))
+        hits = hits.take(_differs_from_previous(hits.rows) | _differs_from_previous(hits.ids))
+        hits = hits.take(np.lexsort((-(hits.scores if decimals is None else hits.scores.round(decimals)), hits.rows)))
+        return hits.take(hits.ranks() <= wanted[hits.rows])
+
+    def ranks(self) -> np.ndarray:
+        return (np.arange(len(self.rows)) - np.searchsorted(self.rows, self.rows) + 1).astype(np.int32)
+
+    def as_batch(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [queries["query"].take(self.rows), self.ranks(), self.ids, self.scores]
+        return pa.record_batch(columns, names=["query", "rank", "entry", "score"])
+
+
+_NO_HITS = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
+def _contenders(
+    scores: np.ndarray, ids: np.ndarray, wanted: np.ndarray, bars: np.ndarray, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the few scores that can win a place, found without sorting the others.
+
+    The sorted ids are cut into groups. If n groups each have a score above some value, so have n different ids.
+    """
+    first_of_id = np.flatnonzero(_differs_from_previous(ids))
+    if wanted.min() < len(first_of_id):
+        places = np.minimum(wanted, len(first_of_id))
+        groups = first_of_id[:: max(1, len(first_of_id) // (_GROUPS_PER_PLACE * places.max()))]
+        best = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
+        bars = np.maximum(bars, best[np.arange(len(best)), -places] - tie_margin(np.abs(best).max(axis=1), decimals))
+    return np.divmod(np.flatnonzero(scores >= bars[:, None]), len(ids))
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+
+
+def _strips(queries: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    return (queries.slice(start, size) for start in range(0, queries.num_rows, size))
+
+
+def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

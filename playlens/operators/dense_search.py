@@ -1,9 +1,9 @@
-"""Exact top-k by dot product over dense vectors.
+"""Top-k by dot product over dense vectors.
 
-A score is at most the product of the two lengths. So every query first meets the longest entries, which sets a
-bar, and then only the entries that are long enough to reach it (after Teflioudi, Gemulla and Mykytiuk, "LEMP:
-Fast Retrieval of Large Entries in a Matrix Product", 2015). Learned vectors differ widely in length, and most
-queries end after the first step. Vectors of one length cannot be pruned, and are compared tile by tile.
+A score is at most the product of the two lengths. So every query first meets a bounded number of the longest
+entries, which sets a bar, and then only the entries that are long enough to reach it (after Teflioudi, Gemulla
+and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Learned vectors differ widely in
+length, and most queries end early. Vectors of one length cannot be pruned, and are compared tile by tile.
 """
 
 from __future__ import annotations
@@ -11,21 +11,27 @@ from __future__ import annotations
 import math
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length
-from playlens.operators.blocks import DenseBlock
+from playlens.operators import tiles
+from playlens.operators.blocks import DenseBlock, tie_margin
 from playlens.operators.ranking import top_n_per_group
-from playlens.operators.tiles import best_of, search_broadcast, search_buckets
+from playlens.operators.sampling import sample_exactly
+from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
-BLOCK_ROWS = 8192
-
 # The shorter entries are searched in bands, each this much shorter than the one before; the last holds the rest.
 _BAND_RATIO = 1.15
 _LAST_BAND = 40
 
+# An approximate search groups the entries around at most this many directions, which are broadcast.
+_MAX_DIRECTIONS = 2**15
+
 
 def top_dot_products(
     queries: DataFrame,
@@ -34,45 +40,58 @@ def top_dot_products(
     *,
     exclude: DataFrame | None = None,
     decimals: int | None = None,
-    block_rows: int = BLOCK_ROWS,
+    recall: float = 1.0,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """``(query, rank, entry, score)``: for each ``(query, vector)``, the ``k`` best of the ``(entry, vector)``.
 
-    An entry id is a number; with several vectors it scores with the best. Scores are compared at ``decimals``
-    places, or exactly, and ties go to the smaller entry. The distinct ``(query, entry)`` of ``exclude`` are
-    passed over.
+    An entry is a number; with several vectors it scores with the best. Scores are compared at ``decimals`` places,
+    or exactly, and ties go to the smaller entry. The distinct ``(query, entry)`` of ``exclude`` are passed over.
+
+    With a ``recall`` below 1, the shorter entries of a large index are grouped by direction, and a query visits
+    only as many nearby groups as a sample of the queries needs to get that share of its exact result.
     """
     make_block = partial(DenseBlock, decimals=decimals)
-    asking = _asking(queries, k, exclude)
-    entries = entries.select("entry", "vector", euclidean_length(F.col("vector")).alias("length"))
-    longest = entries.orderBy(F.desc("length"), "entry").limit(block_rows).toArrow()
+    asking, entries = _asking(queries, k, exclude), entries.select("entry", "vector")
+    if exclude is None:
+        # Of many entries with one vector, only the first ``k`` can ever be chosen.
+        entries = materialize(top_n_per_group(entries.distinct(), ["vector"], ["entry"], k).drop("rank"))
 
     def best_allowed(hits: DataFrame) -> DataFrame:
-        return best_of(hits if exclude is None else hits.join(exclude, ["query", "entry"], "left_anti"), k, decimals)
-
-    hits = search_broadcast(asking, longest, make_block)
-    if exclude is not None:
-        hits = best_allowed(hits)
-    if longest.num_rows < block_rows:
-        return hits
-
-    hits, limit = materialize(hits), longest["length"][-1].as_py()
-    unsettled = materialize(_with_needed_length(asking, hits, k, decimals).where(F.col("needed") <= limit))
-    shortest_needed = unsettled.agg(F.min("needed")).first()[0]
-    if shortest_needed is None:
-        return hits
-
-    rest = entries.where(F.col("length").between(shortest_needed, limit)).distinct()
-    if exclude is None:
-        # Of many entries with one vector, only the first can ever be chosen.
-        rest = top_n_per_group(rest, ["vector"], ["entry"], k)
-    more = search_buckets(
-        unsettled.withColumn("bucket", F.explode(F.sequence(F.lit(0), _band(F.col("needed"), limit)))),
-        materialize(rest.withColumn("bucket", _band(F.col("length"), limit))),
-        make_block,
-        block_rows,
-    )
-    return best_allowed(hits.unionByName(more))
+        allowed = hits if exclude is None else hits.join(exclude, ["query", "entry"], "left_anti")
+        return tiles.best_of(allowed, k, decimals)
+
+    def search_block(block: pa.Table) -> DataFrame:
+        hits = tiles.search_broadcast(asking, block, make_block)
+        return hits if exclude is None else best_allowed(hits)
+
+    n_entries, n_elements = tiles.index_size(entries)
+    if n_elements <= limits.broadcast_elements:
+        return search_block(entries.toArrow())
+
+    entries = entries.withColumn("length", euclidean_length(F.col("vector")))
+    longest = _longest(entries, n_entries, share=limits.broadcast_elements / n_elements)
+    first, limit = materialize(search_block(longest)), longest["length"][-1].as_py()
+    asking = materialize(_with_needed_length(asking, first, k, decimals))
+    shortest_needed = asking.agg(F.min("needed")).first()[0]
+    if shortest_needed is None or shortest_needed > limit:
+        return first
+    rest = materialize(entries.where(F.col("length").between(shortest_needed, limit)))
+
+    def finish(some: DataFrame, visited: Column, filed_under: Column) -> DataFrame:
+        visits = some.where(F.col("needed") <= limit).withColumn("bucket", F.explode(visited))
+        more = tiles.search_buckets(visits, rest.withColumn("bucket", filed_under), make_block, limits.block_rows)
+        return best_allowed(first.join(some, "query", "left_semi").unionByName(more))
+
+    by_length = F.sequence(F.lit(0), _band(F.col("needed"), limit)), _band(F.col("length"), limit)
+    if recall < 1:
+        sample, directions = tiles.recall_sample(asking), _draw_directions(rest)
+        exact_sample = materialize(finish(sample, *by_length))
+        for power in range(1, int(math.log2(len(directions.value)))):
+            by_direction = _nearest(directions, 2**power), _nearest(directions, 1)[0]
+            if tiles.measured_recall(finish(sample, *by_direction), exact_sample) >= recall:
+                return finish(asking, *by_direction)
+    return finish(asking, *by_length)
 
 
 def _asking(queries: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
@@ -84,14 +103,38 @@ def _asking(queries: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
     return queries.select("query", "vector", wanted.alias("wanted"), F.lit(-math.inf).alias("bar"))
 
 
+def _longest(entries: DataFrame, n_entries: int, share: float) -> pa.Table:
+    """At most that share of the entries, longest first. A sketch keeps the short ones out of the final sort."""
+    (shortest,) = entries.approxQuantile("length", [1 - share], share / 4)
+    candidates = entries.where(F.col("length") >= shortest)
+    return candidates.orderBy(F.desc("length"), "entry").limit(max(1, int(n_entries * share))).toArrow()
+
+
 def _with_needed_length(asking: DataFrame, hits: DataFrame, k: int, decimals: int | None) -> DataFrame:
-    """Raise each bar to just under the query's ``k``-th score, and add the length ``needed`` to reach it."""
-    margin = F.abs("score") * 1e-9 + (0.0 if decimals is None else 2 * 10.0**-decimals)
-    last_places = hits.where(F.col("rank") == k).select("query", (F.col("score") - margin).alias("last_place"))
-    barred = asking.join(last_places, "query", "left").withColumn("bar", F.coalesce("last_place", "bar"))
     needed = F.when(F.col("bar") > 0, F.try_divide("bar", euclidean_length(F.col("vector"))))
-    return barred.withColumn("needed", F.coalesce(needed, F.lit(0.0)))
+    return tiles.with_raised_bars(asking, hits, k, decimals).withColumn("needed", F.coalesce(needed, F.lit(0.0)))
 
 
 def _band(length: Column, limit: float) -> Column:
     return F.least(F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(limit), length))), F.lit(_LAST_BAND))
+
+
+def _draw_directions(entries: DataFrame) -> Broadcast:
+    """The directions of a sample of the entries, about as many as there are entries per direction."""
+    size = min(_MAX_DIRECTIONS, math.isqrt(entries.count()))
+    drawn = sample_exactly(entries.withColumn("key", F.xxhash64("entry", "vector")), "key", size, seed=0)
+    directions = [np.divide(row.vector, row.length or 1) for row in drawn.orderBy("key").limit(size).collect()]
+    return entries.sparkSession.sparkContext.broadcast(np.array(directions))
+
+
+def _nearest(directions: Broadcast, count: int) -> Column:
+    """The numbers of the ``count`` directions closest to a row's vector."""
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        strips = np.array_split(matrix, 1 + len(matrix) // 128)
+        numbers = [np.argpartition(strip @ directions.value.T, -count, axis=1)[:, -count:].ravel() for strip in strips]
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, np.concatenate(numbers))
+
+    return nearest("vector")

@@ -16,43 +16,33 @@ from __future__ import annotations
 import math
 import sys
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length
 from playlens.functions.text import digest
-from playlens.operators.blocks import SparseBlock
+from playlens.operators import tiles
+from playlens.operators.blocks import SparseBlock, tie_margin
 from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.numbering import number_rows
 from playlens.operators.ranking import top_n_per_group
-from playlens.operators.sampling import sample_exactly
-from playlens.operators.tiles import best_of, search_broadcast, search_buckets, search_tiles
+from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
 # Scores are compared at this many decimals, so that the order of summing breaks no tie.
 DECIMALS = 9
 
-_MARGIN = 2 * 10.0**-DECIMALS
 _ANY_SCORE = sys.float_info.min
 _ALL_ENTRIES = 2**31 - 1
 _MAX_BANDS = 16
 _ORDERS_PER_PASS = 6
 _SORT_DEPTH = 6
 _MAX_PASSES = 8
-_RECALL_SAMPLE = 1000
 
 _make_block = partial(SparseBlock, decimals=DECIMALS)
 
 
-class Limits(NamedTuple):
-    """The most vector elements that are broadcast, and the rows on each side of a tile beyond that."""
-
-    broadcast_elements: int = 2**20
-    block_rows: int = 2048
-
-
 def most_similar(
     queries: DataFrame, entries: DataFrame, k: int, *, recall: float = 1.0, limits: Limits = Limits()
 ) -> DataFrame:
@@ -62,10 +52,10 @@ def most_similar(
     large index gets only cheap passes, each linear in its size, until a sample of the queries has that share of
     its exact result. If they do not get there, the search is finished exactly. Scores are always true ones.
     """
-    n_entries, n_elements = _size(entries)
+    n_entries, n_elements = tiles.index_size(entries)
     asking = queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(_ANY_SCORE).alias("bar"))
     if n_elements <= limits.broadcast_elements:
-        return search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
+        return tiles.search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
 
     # Copies of one vector ask once, and only the first ``k`` of them can be found.
     content = digest("vector").alias("content")
@@ -74,18 +64,17 @@ def most_similar(
 
     def cheap_pass(number: int, *earlier: DataFrame) -> DataFrame:
         found = _search_sorted_neighbors(asking, entries, number, limits.block_rows)
-        return materialize(best_of(union_all([found, *earlier]), k, DECIMALS))
+        return materialize(tiles.best_of(union_all([found, *earlier]), k, DECIMALS))
 
     def finish_exactly(some: DataFrame, so_far: DataFrame) -> DataFrame:
-        last_places = so_far.where(F.col("rank") == k).select("query", "score")
-        barred = some.join(last_places, "query", "left").withColumn("bar", F.greatest("bar", F.col("score") - _MARGIN))
-        found = _search_above_bars(materialize(barred), entries, n_entries, limits.block_rows)
-        return materialize(best_of(found, k, DECIMALS))
+        barred = materialize(tiles.with_raised_bars(some, so_far, k, DECIMALS))
+        found = _search_above_bars(barred, entries, n_entries, limits.block_rows)
+        return materialize(tiles.best_of(found, k, DECIMALS))
 
     def reach_recall(hits: DataFrame) -> DataFrame:
-        exact_sample = finish_exactly(sample_exactly(asking, "query", _RECALL_SAMPLE, seed=0), hits)
+        exact_sample = finish_exactly(tiles.recall_sample(asking), hits)
         for number in range(1, _MAX_PASSES):
-            if _recall(hits, exact_sample) >= recall:
+            if tiles.measured_recall(hits, exact_sample) >= recall:
                 return hits
             hits = cheap_pass(number, hits)
         return finish_exactly(asking, hits)
@@ -101,28 +90,16 @@ def at_least_as_similar(
     """Every ``(query, entry, score)`` that reaches a threshold above 0. A pair may come more than once."""
     if threshold <= 0:
         raise ValueError("The threshold must be above 0, or every pair would reach it")
-    n_entries, n_elements = _size(entries)
-    bar = F.lit(max(threshold - _MARGIN, _ANY_SCORE))
+    n_entries, n_elements = tiles.index_size(entries)
+    bar = F.lit(max(threshold - tie_margin(1, DECIMALS), _ANY_SCORE))
     asking = queries.select("query", "vector", F.lit(_ALL_ENTRIES).alias("wanted"), bar.alias("bar"))
     if n_elements <= limits.broadcast_elements:
-        hits = search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
+        hits = tiles.search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
     else:
         hits = _search_above_bars(asking, entries.select("entry", "vector"), n_entries, limits.block_rows)
     return hits.where(F.round("score", DECIMALS) >= threshold).drop("rank")
 
 
-def _size(entries: DataFrame) -> tuple[int, int]:
-    n_entries, n_elements = entries.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    return n_entries, n_elements or 0
-
-
-def _recall(hits: DataFrame, exact: DataFrame) -> float:
-    """The share of the places in ``exact`` that ``hits`` fills with an entry good enough to be there."""
-    needed = exact.groupBy("query").agg((F.min("score") - _MARGIN).alias("needed"))
-    n_places = exact.count()
-    return hits.join(needed, "query").where(F.col("score") >= F.col("needed")).count() / n_places if n_places else 1.0
-
-
 def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, number: int, block_rows: int) -> DataFrame:
     """One cheap pass: sort the vectors by weighted min-hashes of their common terms, and search in stretches.
 
@@ -144,7 +121,7 @@ def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, number: int,
     filed = asking.unionByName(entries, allowMissingColumns=True).withColumn("key", F.explode(keys))
     placed = number_rows(filed, ["key", F.xxhash64("vector"), "entry"], "place")
     placed = placed.withColumn("stretch", F.floor((F.col("place") - 1) / (2 * block_rows)))
-    return search_tiles(placed.dropna(subset="query"), placed.dropna(subset="entry"), ["stretch"], _make_block)
+    return tiles.search_tiles(placed.dropna(subset="query"), placed.dropna(subset="entry"), ["stretch"], _make_block)
 
 
 def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, block_rows: int) -> DataFrame:
@@ -168,7 +145,7 @@ def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, bl
     postings = by_term(entries).withColumn("band", band(F.col("remaining")))
     visits = by_term(asking).where(F.col("remaining") >= F.col("bar"))
     visits = visits.withColumn("band", F.explode(F.sequence(band(F.col("bar") / F.col("remaining")), bands - 1)))
-    return search_buckets(
+    return tiles.search_buckets(
         visits.withColumn("bucket", bucket), postings.withColumn("bucket", bucket), _make_block, block_rows
     )
 

@@ -6,6 +6,7 @@ The columns of queries and entries are described in ``blocks``. All results are
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from playlens.operators.blocks import Block
+from playlens.operators.blocks import DenseBlock, SparseBlock, tie_margin
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import top_n_per_group
+from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import spread
 from playlens.sources.scratch import materialize
 
-BlockMaker = Callable[[pa.Table], Block]
+BlockMaker = Callable[[pa.Table], DenseBlock | SparseBlock]
+
+# An approximate search is checked against the exact result of this many queries.
+RECALL_SAMPLE = 1000
+
+
+class Limits(NamedTuple):
+    """The most vector elements that are broadcast, and the rows on each side of a tile beyond that."""
+
+    broadcast_elements: int = 2**20
+    block_rows: int = 2048
+
+
+def index_size(entries: DataFrame) -> tuple[int, int]:
+    """The number of entries, and of the elements in all their vectors."""
+    n_entries, n_elements = entries.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    return n_entries, n_elements or 0
 
 
 def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMaker) -> DataFrame:
@@ -86,6 +104,25 @@ def best_of(hits: DataFrame, k: int, decimals: int | None) -> DataFrame:
     return top_n_per_group(scores, ["query"], [score.desc(), "entry"], k).select("query", "rank", "entry", "score")
 
 
+def with_raised_bars(queries: DataFrame, best: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """Raise the bar of every query that has ``k`` hits so far to just under the last of them."""
+    just_under = F.col("score") - tie_margin(F.abs("score"), decimals)
+    placed = queries.join(best.where(F.col("rank") == k).select("query", "score"), "query", "left")
+    return placed.withColumn("bar", F.greatest("bar", just_under)).drop("score")
+
+
+def recall_sample(queries: DataFrame) -> DataFrame:
+    """The queries on which an approximate search is measured."""
+    return materialize(sample_exactly(queries, "query", RECALL_SAMPLE, seed=0))
+
+
+def measured_recall(best: DataFrame, exact: DataFrame) -> float:
+    """The share of the places in ``exact`` that ``best`` fills with a score good enough to be there."""
+    last_places = exact.groupBy("query").agg(F.min(F.col("score") - tie_margin(F.abs("score"), None)).alias("last"))
+    n_places = exact.count()
+    return best.join(last_places, "query").where(F.col("score") >= F.col("last")).count() / n_places if n_places else 1
+
+
 def _hit_schema(queries: DataFrame) -> StructType:
     types = {"query": queries.schema["query"].dataType, "rank": IntegerType(), "entry": LongType(), "score": DoubleType()}
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -21,7 +21,9 @@ HOLDOUT_DEPTH = 10
 HOLDOUT_MIN_ITEMS = 3
 
 
-def liked_by_similar_users(model: Embeddings, asking: DataFrame | None = None, k: int = RECOMMENDATIONS) -> DataFrame:
+def liked_by_similar_users(
+    model: Embeddings, asking: DataFrame | None = None, k: int = RECOMMENDATIONS, recall: float = 1.0
+) -> DataFrame:
     """For the known users among ``asking``, or for all, the ``k`` games liked by the users most like them.
 
     A game scores the best dot product between the user and anyone who liked it, the user included.
@@ -29,9 +31,7 @@ def liked_by_similar_users(model: Embeddings, asking: DataFrame | None = None, k
     users = model.users
     if asking is not None:
         users = users.join(asking.select("user_id").distinct(), "user_id", "left_semi")
-    # All games of one user tie, and ties go to the smaller id, so only the first ``k`` of each can be chosen.
-    index = top_n_per_group(_entries(model.index).distinct(), ["vector"], ["entry"], k)
-    return _as_recommendations(top_dot_products(_queries(users), index, k))
+    return _as_recommendations(top_dot_products(_queries(users), _entries(model.index), k, recall=recall))
 
 
 def best_scoring_items(model: Embeddings, k: int, known: DataFrame | None = None) -> DataFrame:

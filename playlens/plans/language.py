@@ -68,7 +68,7 @@ def translate(texts: DataFrame, languages: DataFrame, translator: Translator) ->
     Only reviews detected as another language than English reach the translator. All others, and those it
     fails on, keep their text.
     """
-    detected = texts.join(languages.select("review_id", "lang"), "review_id", "left")
+    detected = texts.join(languages.select("review_id", "lang"), "review_id")
     results = translator(detected.where(F.col("lang") != ENGLISH).select("review_id", "lang", "review"))
     replaced = F.col("n_replaced") if "n_replaced" in results.columns else F.lit(0)
     results = results.select("review_id", "text", replaced.alias("n_replaced"))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from playlens.operators.dense_search import top_dot_products
-from playlens.operators.sparse_search import Limits, at_least_as_similar, most_similar
+from playlens.operators.sparse_search import at_least_as_similar, most_similar
+from playlens.operators.tiles import Limits
 from tests.support import assert_same_rows, records
 
 IN_TILES = Limits(broadcast_elements=0, block_rows=40)
@@ -55,29 +56,47 @@ def sparse_tables(spark, weights):
     return table, table.withColumnRenamed("query", "entry")
 
 
-@pytest.mark.parametrize("block_rows", [3, 32, 8192])
-def test_dot_products_equal_brute_force(spark, dense, block_rows):
+@pytest.mark.parametrize("limits", [Limits(3 * 6, 3), Limits(32 * 6, 32), Limits()])
+def test_dot_products_equal_brute_force(spark, dense, limits):
     queries, entries = (dense_table(spark, name, range(240), dense) for name in ("query", "entry"))
-    found = top_dot_products(queries, entries, 5, decimals=9, block_rows=block_rows)
+    found = top_dot_products(queries, entries, 5, decimals=9, limits=limits)
     assert_same_rows(found, best(dense @ dense.T, range(240), 5))
 
 
-@pytest.mark.parametrize("block_rows", [32, 8192])
-def test_an_entry_with_several_vectors_scores_with_its_best(spark, dense, block_rows):
+@pytest.mark.parametrize("limits", [Limits(32 * 6, 32), Limits()])
+def test_an_entry_with_several_vectors_scores_with_its_best(spark, dense, limits):
     ids = [0 if number % 2 else number % 23 for number in range(240)]
     queries, entries = dense_table(spark, "query", range(240), dense), dense_table(spark, "entry", ids, dense)
-    assert_same_rows(top_dot_products(queries, entries, 5, block_rows=block_rows), best(dense @ dense.T, ids, 5))
+    assert_same_rows(top_dot_products(queries, entries, 5, limits=limits), best(dense @ dense.T, ids, 5))
 
 
-@pytest.mark.parametrize("block_rows", [32, 8192])
-def test_excluded_entries_are_passed_over(spark, dense, block_rows):
+@pytest.mark.parametrize("limits", [Limits(32 * 6, 32), Limits()])
+def test_excluded_entries_are_passed_over(spark, dense, limits):
     excluded = {(query, query) for query in range(240)} | {(0, entry) for entry in range(238)}
     queries, entries = (dense_table(spark, name, range(240), dense) for name in ("query", "entry"))
     exclude = spark.createDataFrame(sorted(excluded), "query bigint, entry bigint")
-    found = top_dot_products(queries, entries, 5, exclude=exclude, block_rows=block_rows)
+    found = top_dot_products(queries, entries, 5, exclude=exclude, limits=limits)
     assert_same_rows(found, best(dense @ dense.T, range(240), 5, lambda *hit: hit[:2] not in excluded))
 
 
+def test_stopping_early_in_a_large_block_loses_nothing(spark, dense):
+    rng = np.random.default_rng(6)
+    many = (rng.normal(size=(7000, 6)) * rng.uniform(0.7, 1, size=(7000, 1))).astype(np.float32)
+    many[:, 0] = -np.abs(many[:, 0]) - 1
+    ids, asking = rng.integers(0, 3000, 7000).tolist(), np.vstack([dense[:40], np.eye(6)])
+    found = top_dot_products(dense_table(spark, "query", range(46), asking), dense_table(spark, "entry", ids, many), 20)
+    assert_same_rows(found, best(asking @ many.T, ids, 20))
+
+
+def test_approximate_dot_products_reach_their_recall(spark):
+    vectors = np.random.default_rng(7).normal(size=(900, 6)).astype(np.float32).astype(np.float64)
+    queries, entries = (dense_table(spark, name, range(900), vectors) for name in ("query", "entry"))
+    found = records(top_dot_products(queries, entries, 5, recall=0.9, limits=Limits(10 * 6, 200)))
+    exact = {(hit["query"], hit["entry"]) for hit in best(vectors @ vectors.T, range(900), 5)}
+    assert len(found) == len(exact)
+    assert 0.9 <= np.mean([(hit["query"], hit["entry"]) in exact for hit in found]) < 1
+
+
 @pytest.mark.parametrize("limits", [Limits(), IN_TILES])
 def test_most_similar_equals_brute_force(spark, sparse, limits):
     found = most_similar(*sparse_tables(spark, sparse), 5, limits=limits)
