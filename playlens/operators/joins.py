@@ -41,8 +41,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     # Equal keys hash alike only if their types agree.
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     salts = F.coalesce("_salts", F.lit(1))
-    # The source partition separates even identical rows and, unlike a random number, survives a task's retry.
-    split = salted(facts, F.spark_partition_id() % salts)
+    # Unlike a random number, this salt is the same when a task is retried. A row's leading columns, usually its
+    # ids, tell it from its neighbours, and its source partition separates even identical rows.
+    leading = [name for name in facts.columns if name not in keys][:2]
+    split = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *leading), salts).cast("int"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 

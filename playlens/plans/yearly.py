@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.sentiment import is_labelled, sentiment_name
 from playlens.functions.text import strip
-from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import top_n_per_group
-from playlens.sources.scratch import materialize
 
 TOP_GAMES = 3
 
@@ -37,7 +35,9 @@ def top_games_by_year(
     ranked = rank_votes(vote_counts(reviews.where(F.col("recommend") == recommend)), n)
     titled = ranked.join(games.select(F.col("id").alias("item_id"), "title"), "item_id", "left")
     if user_items is not None:
-        titled = _with_library_names(materialize(titled), user_items)
+        spellings = user_items.select(F.col("id").alias("item_id"), "item_name").distinct()
+        names = spellings.groupBy("item_id").agg(F.min("item_name").alias("item_name"))
+        titled = titled.join(names, "item_id", "left").withColumn("title", F.coalesce("title", "item_name"))
     return titled.select("year", "position", "item_id", strip(F.col("title")).alias("title"), "n_reviews")
 
 
@@ -52,10 +52,3 @@ def sentiment_by_year(reviews: DataFrame) -> DataFrame:
     """Reviews per posting year and named label."""
     name = sentiment_name(F.col("sentiment_analysis")).alias("sentiment")
     return sentiment_counts(reviews).select("year", "sentiment_analysis", name, "n_reviews")
-
-
-def _with_library_names(titled: DataFrame, user_items: DataFrame) -> DataFrame:
-    untitled = titled.where(F.col("title").isNull()).select("item_id")
-    entries = lookup_join(user_items.select(F.col("id").alias("item_id"), "item_name"), untitled, "item_id", "left_semi")
-    names = entries.groupBy("item_id").agg(F.min("item_name").alias("item_name"))
-    return titled.join(names, "item_id", "left").withColumn("title", F.coalesce("title", "item_name"))
