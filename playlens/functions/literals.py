@@ -39,16 +39,17 @@ def from_python_literal(text: Column, data_type: DataType | str) -> Column:
     as a whole if an element has the wrong type; only a list of strings may hold ``None``.
     """
     data_type = _as_type(data_type)
-    plain = text.rlike(rf"\A{_plain_form(data_type)}\z")
-    as_json = F.when(plain, text)
+    unusual = F.when(~text.rlike(rf"\A{_plain_form(data_type)}\z"), text)
+    as_json = text
     for python_spelling, json_spelling in _AS_JSON.items():
         as_json = F.replace(as_json, F.lit(python_spelling), F.lit(json_spelling))
-    return F.coalesce(F.from_json(as_json, data_type), _decode(F.when(~plain, text), data_type, ast.literal_eval))
+    plain = F.struct(F.from_json(as_json, data_type).alias("value"))
+    return F.coalesce(_decode(unusual, data_type, ast.literal_eval), plain)["value"]
 
 
 def from_json_object(text: Column, data_type: DataType | str) -> Column:
     """One JSON object, fitted like a literal. ``NaN`` is a missing value; a number is its text as written."""
-    return _decode(text, _as_type(data_type), _load_json_object)
+    return _decode(text, _as_type(data_type), _load_json_object)["value"]
 
 
 def to_list_literal(values: Column) -> Column:
@@ -84,15 +85,17 @@ def _plain_form(data_type: DataType) -> str:
 
 
 def _decode(text: Column, data_type: DataType, load: Callable[[str], Any]) -> Column:
-    fit, arrow_type = _fitter(data_type), to_arrow_type(data_type)
+    """A struct whose ``value`` is what ``load`` makes of the text. The struct is null only if the text is."""
+    fit, result = _fitter(data_type), StructType().add("value", data_type)
+    arrow_type = to_arrow_type(result)
 
-    def decode_one(source: str | None) -> Any:
+    def decode_one(source: str | None) -> dict | None:
         try:
-            return fit(load(source)) if source else None
+            return None if source is None else {"value": fit(load(source))}
         except _UNREADABLE:
-            return None
+            return {"value": None}
 
-    @F.arrow_udf(data_type)
+    @F.arrow_udf(result)
     def decode(texts: pa.Array) -> pa.Array:
         with warnings.catch_warnings():
             # An unknown escape such as \d is legal, but would put a warning per line in the executor's log.

@@ -11,7 +11,6 @@ from playlens.concurrency import map_together
 from playlens.jobs import inputs
 from playlens.operators.joins import union_all
 from playlens.plans import exploration, interactions, libraries, playtime, words
-from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 
 PREVIEW_ROWS = 5
@@ -95,13 +94,13 @@ def top_titles_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent review words with their weights in a word cloud."""
     data = Tables(spark, data_dir)
-    return words.word_frequencies(data.read("reviews"), data.read("stop_words"))
+    return words.word_frequencies(data.read("reviews"), inputs.stop_words(data))
 
 
 def bigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent pairs of adjacent review words, marking doubled words."""
     data = Tables(spark, data_dir)
-    return words.bigram_frequencies(data.read("reviews"), data.read("stop_words"))
+    return words.bigram_frequencies(data.read("reviews"), inputs.stop_words(data))
 
 
 def doubled_word_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

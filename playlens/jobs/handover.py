@@ -9,10 +9,15 @@ from playlens.sources.tables import Tables
 
 def reviews_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the reviews to ``reviews.csv`` and return what is read back: multi-line text, ids and types intact."""
-    reviews = Tables(spark, data_dir).read("reviews").drop("loaded_at")
-    return Tables.for_output(spark, out_dir).write_csv("reviews", reviews)
+    return _round_trip(Tables(spark, data_dir), Tables.for_output(spark, out_dir), "reviews", "loaded_at")
 
 
 def games_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog to ``games.csv`` with its lists as text, and return it with the lists restored."""
-    return Tables.for_output(spark, out_dir).write_csv("games", Tables(spark, data_dir).read("games"))
+    return _round_trip(Tables(spark, data_dir), Tables.for_output(spark, out_dir), "games")
+
+
+def _round_trip(data: Tables, out: Tables, name: str, *left_out: str) -> DataFrame:
+    if data.locate(name) == out.path(f"{name}.csv"):
+        raise ValueError(f"{data.locate(name)} would be overwritten while it is read; choose another output folder")
+    return out.write_csv(name, data.read(name).drop(*left_out))

@@ -1,7 +1,13 @@
-"""Derived inputs that several jobs start from."""
+"""Derived inputs that several jobs start from.
+
+The recommenders start from the table ``interactions`` if the input folder has one, such as the output of
+``rebuild_from_dumps``. Otherwise they derive the part of it that they need.
+"""
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
 from playlens.plans import interactions
@@ -20,4 +26,21 @@ def titled_reviews(data: Tables) -> DataFrame:
 
 def positive_pairs(data: Tables) -> DataFrame:
     """The positive reviews that the recommenders learn from."""
-    return interactions.positive_pairs(data.read("reviews"), described_games(data))
+    if data.has("interactions"):
+        return interactions.positive_pairs(data.read("interactions"))
+    liked = data.read("reviews").where(interactions.is_liked())
+    return interactions.positive_pairs(interactions.interactions(liked, described_games(data)))
+
+
+def first_interactions(data: Tables) -> DataFrame:
+    """Interactions that include the first of every reviewed game."""
+    if data.has("interactions"):
+        return data.read("interactions")
+    return interactions.first_interactions(data.read("reviews"), described_games(data))
+
+
+def stop_words(data: Tables) -> DataFrame:
+    """The table of stop words, or without one Spark's English list."""
+    if data.has("stop_words"):
+        return data.read("stop_words")
+    return data.spark.createDataFrame(pa.table({"token": StopWordsRemover.loadDefaultStopWords("english")}))

@@ -72,7 +72,7 @@ def refresh_sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str |
             changes = joined.withColumn("n_reviews", after).select(changes.columns)
         merged = [*merged, load_year]
         table.upsert(changes, _LATEST_COUNT, loads=merged)
-    return table.read_history() if merged else spark.createDataFrame([], _COUNT_CHANGES)
+    return table.read_all_writes() if merged else spark.createDataFrame([], _COUNT_CHANGES)
 
 
 def _own_table(data: Tables, out: Tables, name: str) -> VersionedTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.jobs import inputs
-from playlens.plans import answers, content, interactions, neighbors
+from playlens.plans import answers, content, neighbors
 from playlens.plans.content import NEAR_DUPLICATE, ContentIndex
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
@@ -20,14 +20,14 @@ def store_similar_items(rows: DataFrame, stop_words: DataFrame, out: Tables) ->
 
 def item_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one text document per reviewed title, made of its labels and developer."""
-    corpus = content.item_corpus(_first_interactions(Tables(spark, data_dir)))
+    corpus = content.item_corpus(inputs.first_interactions(Tables(spark, data_dir)))
     return Tables.for_output(spark, out_dir).write("item_corpus", corpus)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every game's document, weighed by TF-IDF and scaled to length 1."""
     data = Tables(spark, data_dir)
-    vectors = content.term_weights(_corpus(data), data.read("stop_words"))
+    vectors = content.term_weights(_corpus(data), inputs.stop_words(data))
     return vectors.select("item_id", F.inline_outer("vector")).select("item_id", "term", "tf", "df", "weight")
 
 
@@ -79,18 +79,14 @@ def answer_item_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return neighbors.respond_with_similar_items(requests, *_store(data, out_dir))
 
 
-def _first_interactions(data: Tables) -> DataFrame:
-    return interactions.first_interactions(data.read("reviews"), inputs.described_games(data))
-
-
 def _corpus(data: Tables) -> DataFrame:
-    return materialize(content.item_corpus(_first_interactions(data)))
+    return materialize(content.item_corpus(inputs.first_interactions(data)))
 
 
 def _index(data: Tables) -> ContentIndex:
-    return ContentIndex(_corpus(data), data.read("stop_words"))
+    return ContentIndex(_corpus(data), inputs.stop_words(data))
 
 
 def _store(data: Tables, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     out = Tables.for_output(data.spark, out_dir)
-    return store_similar_items(_first_interactions(data), data.read("stop_words"), out)
+    return store_similar_items(inputs.first_interactions(data), inputs.stop_words(data), out)

@@ -36,8 +36,8 @@ def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
     members = materialize(members)
     items = materialize(_deal_into_blocks(members, block_items))
     lists = lookup_join(members, items, "item").groupBy("group", "block")
-    lists = lists.agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    meetings = lists.join(lists.toDF("group", "other_block", "other_slots"), "group")
+    lists = materialize(lists.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+    meetings = lookup_join(lists, lists.toDF("group", "other_block", "other_slots"), "group")
     within_block = (F.col("block") == F.col("other_block")) & (F.size("slots") > 1)
     # Equal meetings are counted first: those of two very popular items would otherwise all reach one task.
     weighed = meetings.where((F.col("block") < F.col("other_block")) | within_block)
@@ -50,9 +50,10 @@ def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
             _count_pairs(shared, batch)
         if block == other_block:
             np.fill_diagonal(shared, 0)
-        else:
-            yield _best_per_row(shared.T, other_block, block, k)
-        yield _best_per_row(shared, block, other_block, k)
+        rows, columns = np.divmod(np.flatnonzero(shared > 0), block_items)
+        yield _best_per_row(shared, rows, columns, (block, other_block), k)
+        if block != other_block:
+            yield _best_per_row(shared.T, columns, rows, (other_block, block), k)
 
     candidates = materialize(weighed.groupBy("block", "other_block").applyInArrow(best_in_tile, _CANDIDATES))
     partners = items.select("item", "block", "slot").toDF("partner", "partner_block", "partner_slot")
@@ -86,20 +87,16 @@ def _count_pairs(shared: np.ndarray, meetings: pa.RecordBatch) -> None:
         np.add.at(shared.reshape(-1), cells, np.repeat(weights[meeting], n_others[meeting]))
 
 
-def _best_per_row(shared: np.ndarray, block: int, partner_block: int, k: int) -> pa.RecordBatch:
-    rows = np.flatnonzero(shared.any(axis=1))
-    k = min(k, len(shared))
-    # Slots are in item order, so subtracting the slot sends ties to the smaller item.
-    merit = shared[rows] * len(shared) - np.arange(len(shared))
-    rows, columns = np.repeat(rows, k), np.argpartition(merit, -k, axis=1)[:, -k:].ravel()
-    met = shared[rows, columns] > 0
-    rows, columns = rows[met], columns[met]
-    return pa.record_batch(
-        {
-            "block": np.full(len(rows), block),
-            "slot": rows,
-            "partner_block": np.full(len(rows), partner_block),
-            "partner_slot": columns,
-            "n_shared": shared[rows, columns],
-        }
-    )
+def _best_per_row(
+    shared: np.ndarray, rows: np.ndarray, columns: np.ndarray, blocks: tuple[int, int], k: int
+) -> pa.RecordBatch:
+    """Each row's ``k`` greatest among the given cells. Slots are in item order, so ties go to the smaller item."""
+    counts, size = shared[rows, columns], len(shared)
+    most = counts.max(initial=0)
+    # One number per cell sorts by row, falling count and column, much faster than three separate keys.
+    ordered = np.sort((rows * most + most - counts) * size + columns)
+    rows, columns = ordered // max(1, most * size), ordered % size
+    best = np.arange(len(rows)) - np.searchsorted(rows, np.arange(size))[rows] < k
+    rows, columns = rows[best], columns[best]
+    values = [np.full(len(rows), blocks[0]), rows, np.full(len(rows), blocks[1]), columns, shared[rows, columns]]
+    return pa.record_batch(values, names=["block", "slot", "partner_block", "partner_slot", "n_shared"])

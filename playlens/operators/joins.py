@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.sizing import fits_broadcast, shuffle_tasks
+from playlens.sources.scratch import materialize
 
 # The most keys that are salted. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -29,6 +30,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join cannot do a '{how}' join")
     keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(lookup):
+        # The estimate for a derived table can be far too high. Storing it costs less than shuffling the facts.
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 

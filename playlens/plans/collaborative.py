@@ -49,7 +49,7 @@ def recommend_to_askers(requests: DataFrame, model: Embeddings, titles: DataFram
 def respond_with_recommendations(requests: DataFrame, titled: DataFrame) -> DataFrame:
     """Give each request the titles recommended to the user whom its argument names exactly."""
     lists = titled.groupBy(F.col("user_id").alias("argument")).agg(in_rank_order("title").alias("titles"))
-    return lookup_join(requests, materialize(lists), "argument", "left").select(
+    return lookup_join(requests, lists, "argument", "left").select(
         "request_id",
         F.col("argument").alias("user_id"),
         F.col("titles").isNotNull().alias("found"),

@@ -14,7 +14,6 @@ from playlens.operators.joins import lookup_join
 from playlens.operators.quantiles import exact_quantiles
 from playlens.operators.ranking import largest_groups, top_n_per_group
 from playlens.plans.libraries import is_engaged
-from playlens.sources.scratch import materialize
 
 # A label is significant if strictly more than this share of all games carry it.
 SIGNIFICANT_SHARE = 0.01
@@ -84,7 +83,7 @@ def label_share(games: DataFrame, threshold: float = SIGNIFICANT_SHARE) -> DataF
 
 def keep_significant_labels(games: DataFrame, threshold: float = SIGNIFICANT_SHARE) -> DataFrame:
     """Every game's sorted labels, and the same list without the rare ones."""
-    common = materialize(label_share(games, threshold).where("significant").select("label", "significant"))
+    common = label_share(games, threshold).where("significant").select("label", "significant")
     carried = lookup_join(games.select("id", F.explode_outer(_labels()).alias("label")), common, "label", "left")
     return carried.groupBy("id").agg(
         F.sort_array(F.collect_list("label")).alias("labels"),

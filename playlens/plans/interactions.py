@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import merge_labels
@@ -49,13 +49,15 @@ def first_interactions(reviews: DataFrame, described: DataFrame) -> DataFrame:
     return reviews.groupBy("item_id").agg(F.min("review_id").alias("review_id")).join(described, "item_id")
 
 
-def positive_pairs(reviews: DataFrame, described: DataFrame) -> DataFrame:
-    """The positive reviews of described games by known users. ``candidate`` spells out title and labels."""
-    liked = reviews.where((F.col("sentiment_analysis") == POSITIVE) & F.col("user_id").isNotNull())
+def is_liked() -> Column:
+    """Whether a review is positive and by a known user. Its vote plays no part."""
+    return (F.col("sentiment_analysis") == POSITIVE) & F.col("user_id").isNotNull()
+
+
+def positive_pairs(rows: DataFrame) -> DataFrame:
+    """The interactions in which a user liked a game. ``candidate`` spells out the game's title and labels."""
     candidate = F.concat("title", F.lit(", "), F.array_join("labels", ", "))
-    names = described.select("item_id", "title", candidate.alias("candidate"))
-    pairs = lookup_join(liked.select("review_id", "user_id", "item_id"), names, "item_id")
-    return pairs.select("review_id", "user_id", "item_id", "title", "candidate")
+    return rows.where(is_liked()).select("review_id", "user_id", "item_id", "title", candidate.alias("candidate"))
 
 
 def reviews_with_titles(reviews: DataFrame, described: DataFrame) -> DataFrame:

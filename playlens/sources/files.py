@@ -13,6 +13,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -53,13 +59,19 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder that lasts until the application ends."""
-    path = join(parent, f"playlens-temporary-{uuid.uuid4().hex}")
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"playlens-temporary-{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:

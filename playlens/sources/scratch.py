@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.sources import files
 
+_made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -36,6 +41,21 @@ def materialize(df: DataFrame) -> DataFrame:
     they need, and it tells the planner the true size of the result.
     """
     spark = df.sparkSession
-    path = files.join(files.create_temporary_folder(spark, shared_folder(spark)), "rows")
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    path = files.join(folder.path, "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the tables that were materialized inside the block when it ends, as an endless job has to."""
+    made: list[files.TemporaryFolder] = []
+    outside = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outside)
+        for folder in made:
+            folder.remove()

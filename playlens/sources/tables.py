@@ -24,7 +24,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root)
+        self.root = files.qualified(spark, str(root))
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> Tables:
@@ -43,9 +43,16 @@ class Tables:
         """Whether there is a table of that name."""
         return self._find(name) is not None
 
+    def locate(self, name: str) -> str:
+        """Where the table of that name lies."""
+        path = self._find(name)
+        if path is None:
+            raise FileNotFoundError(f"'{name}' is missing from {self.root}: expected {' or '.join(_file_names(name))}")
+        return path
+
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema if it has one."""
-        path, schema = self._locate(name), schemas.TABLES.get(name)
+        path, schema = self.locate(name), schemas.TABLES.get(name)
         if path == self.path(name):
             return self.versioned(name).read()
         if path.endswith(".parquet"):
@@ -70,11 +77,11 @@ class Tables:
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of these tables does."""
-        return files.fingerprint(self.spark, [self._locate(name) for name in names])
+        return files.fingerprint(self.spark, [self.locate(name) for name in names])
 
     def check(self, name: str, *columns: str) -> None:
         """Raise unless the stored table has these columns, by default all, with their declared types."""
-        path, declared = self._locate(name), _types(schemas.TABLES[name])
+        path, declared = self.locate(name), _types(schemas.TABLES[name])
         found = dict((self.spark.read.parquet(path) if path.endswith(".parquet") else self.read(name)).dtypes)
         problems = [
             f"{column} should be {declared[column].simpleString()} but is {found.get(column, 'missing')}"
@@ -84,12 +91,6 @@ class Tables:
         if problems:
             raise ValueError(f"Table '{name}' in {self.root}: {'; '.join(problems)}")
 
-    def _locate(self, name: str) -> str:
-        path = self._find(name)
-        if path is None:
-            raise FileNotFoundError(f"'{name}' is missing from {self.root}: expected {' or '.join(_file_names(name))}")
-        return path
-
     def _find(self, name: str) -> str | None:
         if self.versioned(name).exists():
             return self.path(name)

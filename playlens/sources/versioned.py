@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,12 +19,12 @@ from playlens.operators.ranking import keep_first, keep_last
 from playlens.sources import files
 from playlens.sources.csv_files import read_csv, write_csv
 
-# Upserts are folded into one folder when a table has this many, which bounds the merging left to readers.
-MAX_UPSERT_PARTS = 32
+# This many folders of one generation are merged into one of the next. A table that is added to all the time
+# thus keeps few folders, and each of its rows is rewritten only a few times.
+PARTS_PER_MERGE = 32
 
 
-@dataclass(frozen=True)
-class UpsertRule:
+class UpsertRule(NamedTuple):
     """Which row survives among those equal in ``key``: the first in ``order``, or with ``latest`` the last."""
 
     key: Sequence[str]
@@ -33,16 +32,18 @@ class UpsertRule:
     latest: bool
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The surviving rows."""
         return (keep_last if self.latest else keep_first)(rows, self.key, self.order)
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Commit(NamedTuple):
+    """``parts`` maps the table's folders, oldest first, to their generation."""
+
     version: int
-    parts: list[str]
+    parts: dict[str, int]
     file_format: str
     schema: dict
-    upsert_rule: dict | None
+    upsert_rule: Sequence | None
     notes: dict[str, Any]
 
 
@@ -63,6 +64,11 @@ class VersionedTable:
         commit = self._latest()
         return commit.notes if commit else {}
 
+    def is_built_from(self, inputs: str) -> bool:
+        """Whether the latest write has this table's file format and noted this fingerprint of its inputs."""
+        commit = self._latest()
+        return commit is not None and (commit.file_format, commit.notes.get("inputs")) == (self.file_format, inputs)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [files.join(self.root, part) for part in self._current().parts]
@@ -70,66 +76,70 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         commit = self._current()
-        rows = self._scan(commit, commit.parts)
-        if commit.upsert_rule and len(commit.parts) > 1:
-            return UpsertRule(**commit.upsert_rule).apply(rows)
-        return rows
+        return self._merged(commit, list(commit.parts))
 
     def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest write stored."""
+        """Only the rows that the latest write was given."""
         commit = self._current()
-        return self._scan(commit, commit.parts[-1:])
+        return self._scan(commit, list(commit.parts)[-1:])
 
-    def read_history(self) -> DataFrame:
-        """Every distinct row that the table has ever held, superseded ones included."""
+    def read_all_writes(self) -> DataFrame:
+        """The rows that any write was ever given, superseded ones included."""
         current = self._current()
-        earlier = [self._load(self._commit_path(f"{version:08d}")) for version in range(1, current.version)]
-        return self._scan(current, [commit.parts[-1] for commit in (*earlier, current)]).distinct()
+        commits = [self._load(self._commit_path(f"{version:08d}")) for version in range(1, current.version + 1)]
+        return self._scan(current, [list(commit.parts)[-1] for commit in commits])
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, self._latest(), [], None, notes)
+        return self._commit(rows, notes, keep_earlier=False)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows`` without rewriting earlier ones, and return the added rows as stored."""
-        latest = self._latest()
-        return self._write(rows, latest, latest.parts if latest else [], None, notes)
+        """Add ``rows``, and return them as stored."""
+        return self._commit(rows, notes, keep_earlier=True)
 
     def upsert(self, rows: DataFrame, rule: UpsertRule, **notes: Any) -> None:
-        """Merge in ``rows``, which hold each key once, at a cost that usually depends on them alone."""
-        latest = self._latest()
-        kept = latest.parts if latest else []
-        if len(kept) >= MAX_UPSERT_PARTS:
-            rows, kept = rule.apply(self._scan(latest, kept).unionByName(rows)), []
-        self._write(rows, latest, kept, asdict(rule), notes)
+        """Merge in ``rows``, which hold each key once. Only they are written; readers apply the rule."""
+        self._commit(rows, notes, keep_earlier=True, rule=rule)
 
     def refresh(self, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace the table with ``build()``, unless it was already built from inputs with this fingerprint."""
         return self.read() if self.is_built_from(inputs) else self.replace(build(), inputs=inputs)
 
-    def is_built_from(self, inputs: str) -> bool:
-        """Whether the latest write has this table's file format and noted this fingerprint of its inputs."""
-        commit = self._latest()
-        return commit is not None and (commit.file_format, commit.notes.get("inputs")) == (self.file_format, inputs)
-
-    def _write(
-        self, rows: DataFrame, latest: _Commit | None, kept: list[str], rule: dict | None, notes: dict[str, Any]
+    def _commit(
+        self, rows: DataFrame, notes: dict[str, Any], keep_earlier: bool, rule: UpsertRule | None = None
     ) -> DataFrame:
-        if kept and StructType.fromJson(latest.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"The rows added to {self.root} do not have the table's columns and types")
-        version = latest.version + 1 if latest else 1
-        part = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        latest, kept = self._latest(), {}
+        if latest and keep_earlier:
+            if StructType.fromJson(latest.schema).simpleString() != rows.schema.simpleString():
+                raise ValueError(f"The rows added to {self.root} do not have the table's columns and types")
+            kept = self._with_small_parts_merged(latest)
+        part, version = self._write_part(rows), latest.version + 1 if latest else 1
+        commit = _Commit(version, kept | {part: 0}, self.file_format, rows.schema.jsonValue(), rule, notes)
+        files.create(self.spark, self._commit_path(f"{version:08d}"), json.dumps(commit._asdict()).encode())
+        return self._scan(commit, [part])
+
+    def _with_small_parts_merged(self, commit: _Commit) -> dict[str, int]:
+        parts, generation = commit.parts, 0
+        while len(peers := [part for part in parts if parts[part] == generation]) >= PARTS_PER_MERGE:
+            generation += 1
+            merged = self._write_part(self._merged(commit, peers))
+            parts = {part: parts[part] for part in parts if part not in peers} | {merged: generation}
+        return parts
+
+    def _write_part(self, rows: DataFrame) -> str:
+        part = f"rows-{uuid.uuid4().hex}"
         if self.file_format == "csv":
             write_csv(rows, files.join(self.root, part), mode="errorifexists")
         else:
             rows.write.parquet(files.join(self.root, part))
-        commit = _Commit(version, [*kept, part], self.file_format, rows.schema.jsonValue(), rule, notes)
-        files.create(self.spark, self._commit_path(f"{version:08d}"), json.dumps(asdict(commit)).encode())
-        return self._scan(commit, [part])
+        return part
+
+    def _merged(self, commit: _Commit, parts: list[str]) -> DataFrame:
+        rows = self._scan(commit, parts)
+        return UpsertRule(*commit.upsert_rule).apply(rows) if commit.upsert_rule and len(parts) > 1 else rows
 
     def _scan(self, commit: _Commit, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [files.join(self.root, part) for part in parts]
+        schema, paths = StructType.fromJson(commit.schema), [files.join(self.root, part) for part in parts]
         if commit.file_format == "csv":
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -8,14 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlens import schemas
 from playlens.operators.sizing import estimated_bytes
+from playlens.sources import scratch
 from playlens.sources.tables import Tables
 from playlens.sources.versioned import VersionedTable
 
 REPLAY_BATCHES = 3
 _REPLAY_FILE_BYTES = 128 * 1024**2
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,14 @@ class Arrivals:
     """Where new files land, and how they are taken in.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps watching the folder. Without one it takes in the
-    files that are there and stops; its next run goes on with those that have arrived since.
+    files that are there and stops; its next run goes on with those that have arrived since. A stream's
+    state is split into ``state_partitions``, by default as many as a shuffle has, and keeps that number for good.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def replay(data: Tables, out: Tables, name: str, batches: int = REPLAY_BATCHES) -> Arrivals:
@@ -38,7 +43,9 @@ def replay(data: Tables, out: Tables, name: str, batches: int = REPLAY_BATCHES)
         rows = data.read(name)
         files_per_batch = max(1, math.ceil(estimated_bytes(rows) / _REPLAY_FILE_BYTES / batches))
         copy.replace(rows.repartition(batches * files_per_batch), files_per_batch=files_per_batch)
-    return Arrivals(copy.folders()[0], copy.notes()["files_per_batch"])
+    files_per_batch = copy.notes()["files_per_batch"]
+    state_partitions = max(files_per_batch, data.spark.sparkContext.defaultParallelism)
+    return Arrivals(copy.folders()[0], files_per_batch, state_partitions=state_partitions)
 
 
 class Stream:
@@ -56,14 +63,30 @@ class Stream:
         After a stop Spark offers the unfinished batch again, under the same id. ``store`` notes the id with
         every write and asks ``is_behind`` before it, so no table takes a batch twice.
         """
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch.short_lived():
+                store(batch, batch_id)
+
         interval = self.arrivals.interval
-        writer = result.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).foreachBatch(store)
-        query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer = result.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        query = self._start(writer.foreachBatch(store_and_tidy))
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the session gets its own back at once."""
+        settings = self.rows.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.arrivals.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)
+
 
 def is_behind(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch."""

@@ -6,8 +6,18 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-
-from playlens.jobs import answers_sql, ingest, ingest_sql, sentiment_sql
+from pyspark.ml.feature import StopWordsRemover
+
+from playlens.jobs import (
+    answers_sql,
+    ingest,
+    ingest_sql,
+    recommender,
+    recommender_sql,
+    sentiment_sql,
+    similar_games,
+    similar_games_sql,
+)
 from playlens.jobs.answers import build_answer_tables
 from playlens.jobs.rebuild import rebuild_from_dumps
 from playlens.sources.tables import Tables
@@ -141,3 +151,7 @@ def test_a_stopped_rebuild_ends_with_the_answers_of_the_cleaned_dumps(spark, odd
     assert_matches_sql(rebuild_from_dumps(spark, odd_dir, out_dir), cleaned, answers_sql.ALL_ANSWERS)
     assert_matches_sql(Tables(spark, out_dir).read("interactions"), cleaned, answers_sql.INTERACTIONS)
     assert [versions(out_dir, name) for name in (*ingest.DATASETS, "review_sentiment")] == [1, 1, 1, 1]
+
+    assert_matches_sql(recommender.positive_pairs(spark, out_dir), cleaned, recommender_sql.POSITIVE_PAIRS)
+    write_table(cleaned, "stop_words", [{"token": word} for word in StopWordsRemover.loadDefaultStopWords("english")])
+    assert_matches_sql(similar_games.recommend_similar_items(spark, out_dir), cleaned, similar_games_sql.SIMILAR_ITEMS)

@@ -61,7 +61,7 @@ def test_only_unknown_reviews_are_appended_and_only_once(spark, odd_dir, out_dir
 
 
 def test_sentiment_counts_go_on_after_a_stop_and_take_no_load_twice(spark, odd_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 3)
     with stopping_before_commit(monkeypatch, "sentiment_counts", 3), pytest.raises(Stopped):
         loads.refresh_sentiment_counts(spark, odd_dir, out_dir)
     for _ in range(2):

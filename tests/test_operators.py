@@ -39,9 +39,15 @@ def test_salted_join_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert largest_share(lookup_join(skewed, lookup, "key", "left")) < 0.25
 
 
+def test_salted_join_spreads_a_hot_key_that_lies_in_one_file(spark, as_if_large):
+    facts = spark.range(0, 9000, numPartitions=1).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
+    assert largest_share(lookup_join(facts, spark.range(500).toDF("key"), "key", "left")) < 0.25
+
+
 def test_only_a_small_lookup_is_broadcast(spark, skewed):
-    assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, spark.range(100).toDF("key"), "key", "left"))
-    assert "SortMergeJoin" in physical_plan(lookup_join(skewed, spark.range(10**9).toDF("key"), "key", "left"))
+    large = spark.range(4_000_000).select(F.xxhash64("id").alias("key"))
+    for lookup, shuffled in ((spark.range(100).toDF("key"), False), (large.where("key % 1000 = 0"), False), (large, True)):
+        assert ("SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, "key", "left"))) == shuffled
 
 
 def test_only_small_inputs_are_spread(spark):

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from playlens.sources import scratch, versioned
+from playlens.jobs.handover import games_csv_round_trip
+from playlens.sources import files, scratch, versioned
 from playlens.sources.tables import Tables
 from playlens.sources.text_lines import read_lines
 from playlens.sources.versioned import UpsertRule
@@ -37,13 +38,15 @@ def test_csv_keeps_awkward_text(spark, folder):
     assert set(tuples(folder.write_csv("texts", df))) == {*rows, (None, -1, None), (None, None, None)}
 
 
-def test_csv_is_readable_by_other_tools_and_overwritten_by_a_rerun(spark, folder):
+def test_csv_is_readable_by_other_tools_and_overwritten_by_a_rerun(spark, folder, out_dir):
     df = spark.createDataFrame([('say "hi"', ["A", "it's", None]), ("b", None)], "title string, tags array<string>")
     for _ in range(2):
         folder.write_csv("games", df.coalesce(1))
-    (part,) = Path(folder.path("games.csv")).glob("*.csv")
+    (part,) = Path(out_dir, "games.csv").glob("*.csv")
     lines = part.read_text().splitlines()
     assert list(csv.reader(lines)) == [["title", "tags"], ['say "hi"', """['A', "it's", None]"""], ["b", ""]]
+    with pytest.raises(ValueError, match="overwritten while it is read"):
+        games_csv_round_trip(spark, out_dir, f"{out_dir}/.")
     assert tuples(folder.read("games")) == tuples(df)
 
 
@@ -59,8 +62,8 @@ def test_wrong_and_missing_columns_are_named(spark, folder):
     folder.check("user_items", "item_name")
 
 
-def test_a_version_shadows_the_plain_table_and_leaves_readers_alone(spark, folder):
-    write_table(folder.root, "stop_words", [{"token": "plain"}])
+def test_a_version_shadows_the_plain_table_and_leaves_readers_alone(spark, folder, out_dir):
+    write_table(out_dir, "stop_words", [{"token": "plain"}])
     table = folder.versioned("stop_words")
     first = table.replace(folder.read("stop_words").selectExpr("upper(token) AS token"))
     table.append(spark.createDataFrame([("more",)], "token string"))
@@ -87,9 +90,9 @@ def test_rows_of_another_shape_cannot_be_appended(spark, folder):
 
 
 def test_upserts_keep_the_winner_through_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 2)
     table, rule = folder.versioned("latest"), UpsertRule(["key"], ["time"], latest=True)
-    for rows in ([("a", 5), ("b", 1)], [("a", 2)], [("b", 3), (None, 1)], [("b", 2), (None, 4)]):
+    for rows in ([("a", 5), ("b", 1)], [("a", 2)], [("b", 3), (None, 1)], [("b", 2), (None, 4)], [("a", 1)]):
         table.upsert(spark.createDataFrame(rows, "key string, time int").coalesce(1), rule)
     assert tuples(table.read()) == [(None, 4), ("a", 5), ("b", 3)]
     assert len(table.folders()) <= 2
@@ -100,6 +103,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_short_lived_results_are_removed_early(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived():
+        passing = scratch.materialize(spark.range(3))
+    assert [files.exists(spark, df.inputFiles()[0]) for df in (lasting, passing)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
