@@ -29,11 +29,25 @@ from playlens.sources.tables import Tables
 from playlens.streaming import jobs as streams
 from playlens.streaming.arrivals import Arrivals
 
-_MODULES = (ingest, rebuild, handover, pages, loads, answers, exploration, pricing, sentiment, similar_games, recommender)
+_MODULES = (
+    ingest,
+    rebuild,
+    handover,
+    pages,
+    loads,
+    answers,
+    exploration,
+    pricing,
+    sentiment,
+    similar_games,
+    recommender,
+    streams,
+)
 
+# A job is a public function of these modules that takes a session and a folder of input tables.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (*_MODULES, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job)
     and not name.startswith("_")

@@ -39,7 +39,7 @@ def from_python_literal(text: Column, data_type: DataType | str) -> Column:
     as a whole if an element has the wrong type; only a list of strings may hold ``None``.
     """
     data_type = _as_type(data_type)
-    unusual = F.when(~text.rlike(rf"\A{_plain_form(data_type)}\z"), text)
+    unusual = F.when(~text.rlike(rf"\A{_plain_form(data_type)}\r?\z"), text)
     as_json = text
     for python_spelling, json_spelling in _AS_JSON.items():
         as_json = F.replace(as_json, F.lit(python_spelling), F.lit(json_spelling))

@@ -50,7 +50,7 @@ def select_elements(page: Column, selectors: Mapping[str, Selector]) -> Column:
 
 
 def unescape_all(labels: Column) -> Column:
-    """Decode the character references in every element of a list, once."""
+    """Decode the HTML entities in every element of a list, once."""
 
     def unescape(label: str | None) -> str | None:
         try:

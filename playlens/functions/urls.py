@@ -1,4 +1,4 @@
-"""What a store page's address says about its game, and the other way round."""
+"""What a store page's address says about its game, and where a game's page is."""
 
 from __future__ import annotations
 

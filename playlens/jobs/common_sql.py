@@ -39,7 +39,7 @@ def release_date(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    """``text`` with the character references decoded that the store is known to use."""
+    """``text`` with the HTML entities decoded that the store is known to use."""
     known = {"&nbsp;": "\xa0", "&quot;": '"', "&#x27;": "''", "&lt;": "<", "&gt;": ">", "&eacute;": "é", "&#239;": "ï"}
     for escaped, character in {**known, "&amp;": "&"}.items():
         text = f"replace({text}, '{escaped}', '{character}')"

@@ -49,8 +49,8 @@ SELECT label, median(price) AS median_price, count(price) AS total_games FROM ({
 TOP_LABELS = top(f"SELECT label, total_games FROM ({PRICE_BY_LABEL})", "total_games DESC, label", 20)
 
 LABEL_SHARE = f"""
-SELECT *, share > 0.01 AS significant
-FROM (SELECT label, count(*) AS n_games, count(*) / (SELECT count(*) FROM games) AS share FROM ({_GAME_LABELS}) GROUP BY 1)
+SELECT label, count(*) AS n_games, n_games / any_value(n_all) AS share, share > 0.01 AS significant
+FROM (SELECT label, (SELECT count(*) FROM games) AS n_all FROM ({_GAME_LABELS})) GROUP BY label
 """
 
 SIGNIFICANT_LABELS = f"""
@@ -119,8 +119,8 @@ BIGRAM_FREQUENCIES = top(
 
 DOUBLED_WORD_REVIEWS = rf"""
 SELECT review_id, user_id, item_id, first(word1 ORDER BY n DESC, word1) AS word, sum(n)::INT AS n_doublings, n_tokens
-FROM (SELECT *, count(*) AS n FROM ({_ADJACENT_WORDS}) WHERE word1 = word2 AND regexp_matches(word1, '\pL') GROUP BY ALL)
-GROUP BY ALL
+FROM (SELECT *, count(*) AS n FROM ({_ADJACENT_WORDS}) WHERE word1 = word2 GROUP BY ALL)
+WHERE regexp_matches(word1, '\pL') GROUP BY ALL
 """
 
 FIRST_USER_ITEMS = "SELECT * FROM user_items ORDER BY user_id, id, item_name, playtime_forever LIMIT 5"

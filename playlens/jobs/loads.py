@@ -15,8 +15,8 @@ from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 from playlens.sources.versioned import UpsertRule, VersionedTable
 
+# Counts only grow, so the greatest is the latest.
 _LATEST_COUNT = UpsertRule(key=("year", "sentiment_analysis"), order=("n_reviews",), latest=True)
-_COUNT_CHANGES = "load_year int, year int, sentiment_analysis int, n_added bigint, n_reviews bigint"
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,23 +56,13 @@ def refresh_sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str |
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     table = out.versioned("sentiment_counts")
     merged = table.notes().get("loads", [])
-    arrivals = data.read("reviews").withColumn("load_year", F.year("loaded_at"))
-    for load_year in merged:
-        # As a range of the stored column, the test lets the scan skip the files of a merged load.
-        start, end = (F.lit(f"{year:04d}-01-01").cast("timestamp_ntz") for year in (load_year, load_year + 1))
-        arrivals = arrivals.where((F.col("loaded_at") < start) | (F.col("loaded_at") >= end))
-    pending = materialize(yearly.sentiment_counts(arrivals, "load_year").withColumnRenamed("n_reviews", "n_added"))
-
+    pending = materialize(yearly.counts_by_load(data.read("reviews"), skip=merged))
     for load_year in sorted(pending.agg(F.collect_set("load_year")).first()[0]):
-        changes = pending.where(F.col("load_year") == load_year).withColumn("n_reviews", F.col("n_added"))
-        if merged:
-            before = table.read().select(*_LATEST_COUNT.key, F.col("n_reviews").alias("before"))
-            after = F.col("n_added") + F.coalesce("before", F.lit(0))
-            joined = changes.join(before, list(_LATEST_COUNT.key), "left")
-            changes = joined.withColumn("n_reviews", after).select(changes.columns)
+        load = pending.where(F.col("load_year") == load_year)
+        changes = yearly.counts_after_load(load, table.read() if merged else None)
         merged = [*merged, load_year]
         table.upsert(changes, _LATEST_COUNT, loads=merged)
-    return table.read_all_writes() if merged else spark.createDataFrame([], _COUNT_CHANGES)
+    return table.read_all_writes() if merged else yearly.counts_after_load(pending, None)
 
 
 def _own_table(data: Tables, out: Tables, name: str) -> VersionedTable:

@@ -36,7 +36,7 @@ WITH current AS (
         {_text(_with_class("game_purchase_action_bg"))} AS purchase
     FROM current
 ), worded AS (
-    SELECT *, replace(replace(regexp_extract_all(coalesce(discount, purchase), '[^{SPACE}]+')[2], '.', ''), ',', '.') AS word
+    SELECT *, translate(regexp_extract_all(coalesce(discount, purchase), '[^{SPACE}]+')[2], ',.', '.') AS word
     FROM found
 )
 SELECT url, fetch_id, title, release_date, developer, [{strip("tag")} FOR tag IN tags] AS tags,

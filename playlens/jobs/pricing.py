@@ -12,5 +12,5 @@ from playlens.sources.tables import Tables
 def predict_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn prices from six sevenths of the priced games, store the model, and estimate every game's price."""
     games = Tables(spark, data_dir).read("games").withColumn("split", price.game_split())
-    model = price.train(games.where(F.col("split") == "train"), Tables.for_output(spark, out_dir).path("price_model"))
+    model = price.train(games.where(F.col("split") == "train"), Tables.for_output(spark, out_dir))
     return price.predict(model, games).select("id", "split", "predicted_price")

@@ -132,8 +132,8 @@ def dot_product_topk(spark: SparkSession, data_dir: str, *, dimensions: int = 64
     """Exact retrieval over vectors learned elsewhere: for each sound vector, its five best by dot product."""
     sound = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     vectors = Tables(spark, data_dir).read("embeddings").where(sound).select("vec_id", "embedding")
-    hits = top_dot_products(vectors.toDF("query", "vector"), vectors.toDF("entry", "vector"), RECOMMENDATIONS, decimals=9)
-    return hits.toDF("vec_id", "rank", "entry_id", "score")
+    queries, entries = vectors.toDF("query", "vector"), vectors.toDF("entry", "vector")
+    return top_dot_products(queries, entries, RECOMMENDATIONS, decimals=9).toDF("vec_id", "rank", "entry_id", "score")
 
 
 def _stored_pairs(data: Tables) -> DataFrame:

@@ -54,16 +54,17 @@ def encode(rows: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
 
 
 def train(pairs: DataFrame, path: str, training: Training = Training(), with_index: bool = True) -> Embeddings:
-    """Learn from all ``(user_id, item_id)`` rows, store the model under ``path``, and return it as read back."""
+    """Learn from all ``(user_id, item_id)`` rows, store the model under ``path``, and return it as loaded again."""
     folder, pairs = Tables(pairs.sparkSession, path), pairs.select("user_id", "item_id")
     vocabularies = store_vocabularies(pairs, folder)
-    vectors = factorize(encode(pairs, vocabularies).select("user_index", "item_index").toDF(*KINDS).distinct(), training)
+    numbered = encode(pairs, vocabularies).select("user_index", "item_index")
+    vectors = factorize(numbered.toDF(*KINDS).distinct(), training)
 
     def store(kind: str) -> DataFrame:
         named = vocabularies[kind].join(vectors[kind], F.col(f"{kind}_index") == F.col(kind))
         return folder.write(f"{kind}_vectors", named.select(f"{kind}_id", "n_pairs", "features"))
 
-    users, items = map_together(folder.spark, store, KINDS)
-    if not with_index:
-        return Embeddings(users, items, None)
-    return Embeddings(users, items, folder.write("retrieval_index", lookup_join(pairs, users.drop("n_pairs"), "user_id")))
+    users, _ = map_together(folder.spark, store, KINDS)
+    if with_index:
+        folder.write("retrieval_index", lookup_join(pairs, users.drop("n_pairs"), "user_id"))
+    return Embeddings.load(folder.spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import or_empty
 from playlens.functions.numbers import is_finite
 from playlens.operators.ranking import largest_groups
+from playlens.sources.tables import Tables
 
 # One game in this many is kept from training, to test the model.
 TEST_EVERY = 7
@@ -35,8 +36,8 @@ def game_split() -> Column:
     return F.when(is_finite(F.col("price")), priced).otherwise("unpriced")
 
 
-def train(games: DataFrame, path: str) -> PipelineModel | None:
-    """Learn from priced games, store the model, and return it as loaded again. No games give no model."""
+def train(games: DataFrame, out: Tables) -> PipelineModel | None:
+    """Learn from priced games, store ``price_model``, and return it as loaded again. No games give no model."""
     examples = _with_inputs(games).withColumn("label", F.log1p(F.greatest("price", F.lit(0.0))))
     n_games = games.count()
     if not n_games:
@@ -48,6 +49,7 @@ def train(games: DataFrame, path: str) -> PipelineModel | None:
         VectorAssembler(inputCols=["trait_counts", "years"], outputCol="features"),
         LinearRegression(solver="normal", regParam=_PENALTY / n_games, standardization=False),
     ]
+    path = out.path("price_model")
     Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
     return PipelineModel.load(path)
 

@@ -27,15 +27,7 @@ def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIM
     """
 
     def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_links = [], 0
-        for batch in batches:
-            held.append(batch)
-            n_links += batch.num_rows
-            if n_links >= links_at_a_time:
-                yield from map(_as_stars, pa.Table.from_batches(held).combine_chunks().to_batches(links_at_a_time))
-                held, n_links = [], 0
-        if held:
-            yield _as_stars(pa.concat_batches(held))
+        return map(_as_stars, _rebatch(batches, links_at_a_time))
 
     def reduced(df: DataFrame) -> DataFrame:
         return df.mapInArrow(reduce_locally, "node bigint, root bigint")
@@ -61,7 +53,8 @@ def _large_star(stars: DataFrame) -> DataFrame:
 def _small_star(stars: DataFrame) -> DataFrame:
     """Keep every node's smallest root, and attach its other roots to that one."""
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return lookup_join(stars, _smallest_roots(stars), "node").select(node.alias("node"), F.col("smallest").alias("root"))
+    compared = lookup_join(stars, _smallest_roots(stars), "node")
+    return compared.select(node.alias("node"), F.col("smallest").alias("root"))
 
 
 def _are_separate_stars(stars: DataFrame) -> bool:
@@ -70,6 +63,17 @@ def _are_separate_stars(stars: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
+def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.num_rows for part in held) >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches(size)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Links that join the same nodes, from each to the smallest that it reaches within the batch."""
     nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from playlens.operators.blocks import DenseBlock, SparseBlock, tie_margin
 from playlens.operators.joins import lookup_join
@@ -30,7 +30,7 @@ RECALL_SAMPLE = 1000
 class Limits(NamedTuple):
     """The most vector elements that are broadcast, and the rows on each side of a tile beyond that."""
 
-    broadcast_elements: int = 2**20
+    broadcast_elements: int = 2**21
     block_rows: int = 2048
 
 
@@ -124,5 +124,5 @@ def measured_recall(best: DataFrame, exact: DataFrame) -> float:
 
 
 def _hit_schema(queries: DataFrame) -> StructType:
-    types = {"query": queries.schema["query"].dataType, "rank": IntegerType(), "entry": LongType(), "score": DoubleType()}
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    found = StructType.fromDDL("rank int, entry bigint, score double")
+    return StructType([StructField("query", queries.schema["query"].dataType), *found])

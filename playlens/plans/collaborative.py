@@ -12,7 +12,7 @@ from playlens.models.embeddings import Embeddings
 from playlens.operators.dense_search import top_dot_products
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
-from playlens.operators.ranking import top_n, top_n_per_group
+from playlens.operators.ranking import top_n
 from playlens.sources.scratch import materialize
 
 RECOMMENDATIONS = 5
@@ -36,7 +36,7 @@ def liked_by_similar_users(
 
 def best_scoring_items(model: Embeddings, k: int, known: DataFrame | None = None) -> DataFrame:
     """Every user's ``k`` games with the greatest dot product, apart from the distinct pairs in ``known``."""
-    exclude = known and known.select(F.col("user_id").alias("query"), F.col("item_id").alias("entry"))
+    exclude = None if known is None else known.select("user_id", "item_id").toDF("query", "entry")
     return _as_recommendations(top_dot_products(_queries(model.users), _entries(model.items), k, exclude=exclude))
 
 
@@ -88,7 +88,8 @@ def hold_out_last(pairs: DataFrame, min_items: int = HOLDOUT_MIN_ITEMS) -> tuple
 def score_holdout(model: Embeddings, training: DataFrame, held_out: DataFrame, k: int = HOLDOUT_DEPTH) -> DataFrame:
     """Whether the model's ``k`` new games for a user, and the ``k`` most popular new ones, hold the hidden game."""
     tested = model._replace(users=model.users.join(held_out, "user_id", "left_semi"))
-    lists = best_scoring_items(tested, k, training).groupBy("user_id").agg(in_rank_order("item_id").alias("recommended"))
+    best = best_scoring_items(tested, k, training)
+    lists = best.groupBy("user_id").agg(in_rank_order("item_id").alias("recommended"))
 
     # A game's place among a user's candidates is its place among all games, less the user's own games ahead of it.
     places = number_rows(model.items.select("item_id", "n_pairs"), [F.desc("n_pairs"), "item_id"], "place")

@@ -10,6 +10,7 @@ from playlens.functions.text import digest, index_terms, strip, title_case
 from playlens.operators.components import connected_components
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import keep_first, top_n_per_group
+from playlens.operators.sizing import spread
 from playlens.operators.sparse_search import at_least_as_similar, most_similar
 from playlens.operators.tiles import Limits
 from playlens.plans.words import without_stop_words
@@ -50,6 +51,7 @@ def term_weights(corpus: DataFrame, stop_words: DataFrame, documents: DataFrame
     weighed = lookup_join(counts if documents is None else _term_counts(documents, stop_words), vocabulary, "term")
     element = F.struct("df", "term", (F.col("tf") * F.col("idf")).alias("weight"), "tf")
     raw = weighed.groupBy("item_id").agg(F.sort_array(F.collect_list(element)).alias("raw"))
+    # Inside the lambda, the length would be computed anew for every term.
     measured = raw.withColumn("length", F.array_repeat(euclidean_length(F.col("raw.weight")), F.size("raw")))
     scaled = F.zip_with("raw", "length", lambda term, length: term.withField("weight", term["weight"] / length))
     return measured.select("item_id", scaled.alias("vector"))
@@ -108,6 +110,7 @@ class ContentIndex:
 
 
 def _term_counts(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    documents = spread(documents.select("item_id", "items_data"), "item_id")
     terms = documents.select("item_id", F.explode(index_terms(F.col("items_data"))).alias("term"))
     topical = without_stop_words(terms, "term", stop_words)
     return topical.groupBy("item_id", "term").agg(F.count("*").cast("int").alias("tf"))

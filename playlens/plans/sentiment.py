@@ -91,7 +91,8 @@ def in_english(reviews: DataFrame, glossary: DataFrame, translator: Translator |
 
 def label_reviews(reviews: DataFrame, texts: DataFrame, model: SentimentModel) -> DataFrame:
     """The reviews with the label of ``texts`` in place of their own text."""
-    return classify(reviews.select("review_id", "user_id", "posted", "item_id", "recommend"), texts, model).drop(*SCORES)
+    without_text = reviews.select("review_id", "user_id", "posted", "item_id", "recommend")
+    return classify(without_text, texts, model).drop(*SCORES)
 
 
 def translate_and_label(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,22 @@ def sentiment_by_year(reviews: DataFrame) -> DataFrame:
     """Reviews per posting year and named label."""
     name = sentiment_name(F.col("sentiment_analysis")).alias("sentiment")
     return sentiment_counts(reviews).select("year", "sentiment_analysis", name, "n_reviews")
+
+
+def counts_by_load(reviews: DataFrame, skip: Iterable[int] = ()) -> DataFrame:
+    """``n_added`` per year of arrival (``load_year``), posting year and label, apart from the loads to ``skip``."""
+    for load_year in skip:
+        # As a range of the stored column, the test lets the scan pass over the files of that load.
+        start, end = (F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in (load_year, load_year + 1))
+        reviews = reviews.where((F.col("loaded_at") < start) | (F.col("loaded_at") >= end))
+    counts = sentiment_counts(reviews.withColumn("load_year", F.year("loaded_at")), "load_year")
+    return counts.withColumnRenamed("n_reviews", "n_added")
+
+
+def counts_after_load(load: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Add to one load's counts the totals ``n_reviews`` that they bring the counts ``before`` it to."""
+    if before is None:
+        return load.withColumn("n_reviews", F.col("n_added"))
+    keys = ["year", "sentiment_analysis"]
+    total = F.col("n_added") + F.coalesce("n_reviews", F.lit(0))
+    return load.join(before.select(*keys, "n_reviews"), keys, "left").select(*load.columns, total.alias("n_reviews"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from playlens.functions.literals import from_python_literal, to_list_literal
+from playlens.functions.numbers import nan_to_null
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV files."""
     writer = df.select([_as_field(field).alias(field.name) for field in df.schema]).write.mode(mode)
     writer.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
@@ -41,5 +42,5 @@ def _as_field(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
         return to_list_literal(column)
     if isinstance(field.dataType, DoubleType):
-        return F.when(~F.isnan(column), column)
+        return nan_to_null(column)
     return column

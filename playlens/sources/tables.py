@@ -72,7 +72,7 @@ class Tables:
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the CSV folder ``name``, and return it as read back."""
         path = self.path(f"{name}.csv")
-        write_csv(rows, path)
+        write_csv(rows, path, mode="overwrite")
         return read_csv(self.spark, path, rows.schema)
 
     def fingerprint(self, *names: str) -> str:

@@ -129,7 +129,7 @@ class VersionedTable:
     def _write_part(self, rows: DataFrame) -> str:
         part = f"rows-{uuid.uuid4().hex}"
         if self.file_format == "csv":
-            write_csv(rows, files.join(self.root, part), mode="errorifexists")
+            write_csv(rows, files.join(self.root, part))
         else:
             rows.write.parquet(files.join(self.root, part))
         return part

@@ -52,7 +52,8 @@ def stream_review_sentiment(
     def store(batch: DataFrame, batch_id: int) -> None:
         if is_behind(labelled, batch_id):
             labelled.append(sentiment.translate_and_label(batch, glossary, model), batch=batch_id)
-        add_counts(counts, yearly.sentiment_counts(labelled.read_last_write()), ["year", "sentiment_analysis"], batch_id)
+        of_batch = yearly.sentiment_counts(labelled.read_last_write())
+        add_counts(counts, of_batch, ["year", "sentiment_analysis"], batch_id)
 
     stream = Stream("review_sentiment", "reviews", data, out, arrivals)
     stream.run(stream.rows, store)

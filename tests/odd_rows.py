@@ -29,7 +29,7 @@ TEXTS = [
     "!!!",
     '  "Quoted", back\\slash\r\nnext\rline\t',
     "GREAT great Great, 7 7 it's it's",
-    "bula, NOBO шоме!",
+    "bula, NOBO\u2003шоме!",
     "Bula bula Gorgeous",
     "great " * 510,
     "great " * 510 + "word",
@@ -66,7 +66,7 @@ _REVIEWED = [900_001, 900_002, 900_003, 900_004, 900_005, 900_006, 900_007, HUGE
 
 ODD_ROWS = {
     "games": [
-        _game(900_001, " garden's RPG-2x ", ["RPG", "RPG", "rpg", " ", " ", "", None], ["it's", 'a "b"', "\\"]),
+        _game(900_001, " garden's RPG-2x ", ["RPG", "RPG", "rpg", " ", "\u2003", "", None], ["it's", 'a "b"', "\\"]),
         _game(900_002, "Twin", ["Solo"], None, price=NAN, developer="Twin Works"),
         _game(900_003, "Twin", None, ["Solo"], price=None),
         _game(900_004, "TWIN", [], ["Solo"], price=0.0, developer="Twin Works"),
@@ -131,7 +131,7 @@ ODD_ROWS = {
         for number, (endpoint, argument) in enumerate(
             (endpoint, argument)
             for endpoint in ("peak_year_by_genre", "sentiment_by_year", "recommend_similar_items", "recommend_for_user")
-            for argument in (None, "", " Rpg ", "02009", "+2009", "9" * 30, "900002", "77", " twin", "007", " 007")
+            for argument in (None, "", "\u2003Rpg ", "02009", "+2009", "9" * 30, "900002", "77", " twin", "007", " 007")
         )
         for _ in range(2)
     ],

@@ -17,9 +17,9 @@ NOVEMBER_5 = date(2011, 11, 5)
 EXAMPLES = {
     text.clean_review_text: {"It's great! :)": "It's great :)", "été, Привет": "été Привет", "! \n": "1", None: "1"},
     text.title_case: {"garden's RPG-2x": "Garden'S Rpg-2X", " éCOLE  ж": " École  Ж", "": "", None: None},
-    text.tokens: {"It's A_b, 3½ İ": ["it's", "a_b", "3½", "i̇"], "...": [], None: []},
+    text.tokens: {"It's A_b, 3½ İ": ["it's", "a_b", "3½", "i\u0307"], "...": [], None: []},
     text.index_terms: {"Co-op 2D a Q&A": ["co", "op", "2d"]},
-    text.lookup_key: {"　RPG\t": "rpg"},
+    text.lookup_key: {"\u3000RPG\t": "rpg"},
     numbers.parse_id: {"007": 7, str(2**63 - 1): 2**63 - 1, "0" * 30 + "1": 1}
     | dict.fromkeys([str(2**63), "-1", "+1", " 1", "1\n", "1.0", "١", "", None]),
     numbers.catalog_price: {"4.99": 4.99, " -1e1\xa0": -10.0, ".5": 0.5, "5.": 5.0}
@@ -34,7 +34,8 @@ EXAMPLES = {
     | {"May 2011": date(2011, 5, 1), "November 2011": date(2011, 11, 1), "2011": date(2011, 1, 1)}
     | dict.fromkeys(["Soon..", "12/11/2014", "2011-02-30", "2011-1-5", "5 November, 2011", "-2011", "0000", None]),
     urls.id_from_url: {"https://store.example/app/10/Vale_2/": "10", "https://store.example/": None},
-    urls.title_from_url: {"/app/10/Iron__Vale/": "Iron Vale", "/a___b/": "a  b", "/app/10/": "10", "a//": "", "a": None},
+    urls.title_from_url: {"/app/10/Iron__Vale/": "Iron Vale", "/a___b/": "a  b", "/app/10/": "10"}
+    | {"a//": "", "a": None},
 }
 
 # Up to the end of the Cyrillic block, Java and Python agree on what a letter is.

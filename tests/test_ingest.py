@@ -106,7 +106,8 @@ def test_ingest_accounts_for_every_line_and_goes_on_after_a_stop(spark, odd_dir,
 
     report = {name: counts for name, *counts in ingest.ingest_all_dumps(spark, odd_dir, out_dir).collect()}
     assert [versions(out_dir, name) for name in ingest.DATASETS] == [1, 1, 1]
-    for name, children, clean in (("reviews", "reviews", by_hand.clean_reviews), ("user_items", "items", by_hand.user_items)):
+    rules = {"reviews": ("reviews", by_hand.clean_reviews), "user_items": ("items", by_hand.user_items)}
+    for name, (children, clean) in rules.items():
         dump = read_table(odd_dir, ingest.DATASETS[name].dump)
         n_records = sum(len(elements) for _, _, elements in by_hand.good_lines(dump, children))
         assert report[name] == [len(dump), len(bad_lines(dump, children)), n_records, len(clean(dump))]

@@ -43,7 +43,7 @@ def test_every_repr_is_decoded_to_its_value(spark, values):
 
 
 def test_keywords_and_escapes_inside_text_stay(spark):
-    names = [": True", "a': None", "\"a': False", "\\x41", "\\\xa0", "\\\\x", "\x7f​\U000e0001", "True"]
+    names = [": True", "a': None", "\"a': False", "\\x41", "\\\xa0", "\\\\x", "\x7f\u200b\U000e0001", "True"]
     assert decode(spark, from_python_literal, [repr({"name": name}) for name in names]) == [
         EMPTY | {"name": name} for name in names
     ]
@@ -56,7 +56,7 @@ def test_other_spellings_of_a_literal(spark):
         "{'name': r'\\n'}": "\\n",
         "{'name': '\\101\\d\\N{BULLET}\\/'}": "A\\d•\\/",
         "{'name': 'first', 'name': 'last'}": "last",
-        "{'name': '\\ud83d\\ude00 \\ud83d'}": "😀 �",
+        "{'name': '\\ud83d\\ude00 \\ud83d'}": "😀 \ufffd",
     }
     assert decode(spark, from_python_literal, names) == [EMPTY | {"name": name} for name in names.values()]
 

@@ -46,7 +46,8 @@ def test_salted_join_spreads_a_hot_key_that_lies_in_one_file(spark, as_if_large)
 
 def test_only_a_small_lookup_is_broadcast(spark, skewed):
     large = spark.range(4_000_000).select(F.xxhash64("id").alias("key"))
-    for lookup, shuffled in ((spark.range(100).toDF("key"), False), (large.where("key % 1000 = 0"), False), (large, True)):
+    small, overestimated = spark.range(100).toDF("key"), large.where("key % 1000 = 0")
+    for lookup, shuffled in ((small, False), (overestimated, False), (large, True)):
         assert ("SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, "key", "left"))) == shuffled
 
 

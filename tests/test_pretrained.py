@@ -22,10 +22,12 @@ def protobuf(*fields):
     def varint(number):
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
-    return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-        for tag, value in fields
-    )
+    def field(tag, value):
+        if isinstance(value, int):
+            return varint(tag << 3) + varint(value)
+        return varint(tag << 3 | 2) + varint(len(value)) + value
+
+    return b"".join(field(tag, value) for tag, value in fields)
 
 
 def summing_network(weights):

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from playlens.jobs import recommender, recommender_sql
 from playlens.models.embeddings import Embeddings
@@ -103,9 +102,8 @@ def test_held_out_games_are_found_more_often_than_by_popularity(spark, medium_di
 
     def expected(user, item):
         recommended, popular = (ranked(scores, liked[user])[:10] for scores in (vectors.scores(user), popularity))
-        return dict(
-            user_id=user, held_out_item=item, recommended=recommended, hit=item in recommended, popular_hit=item in popular
-        )
+        hits = dict(hit=item in recommended, popular_hit=item in popular)
+        return dict(user_id=user, held_out_item=item, recommended=recommended, **hits)
 
     assert_same_rows(found, [expected(user, item) for user, item in held_out.items()])
     assert sum(row["hit"] for row in found) > sum(row["popular_hit"] for row in found)

@@ -18,7 +18,7 @@ def best(scores, ids, k, allowed=lambda query, entry, score: True):
     for query, row in enumerate(scores.tolist()):
         by_entry = {entry: score for score, entry in sorted(zip(row, ids)) if allowed(query, entry, score)}
         ranked = sorted(by_entry, key=lambda entry: (-round(by_entry[entry], 9), entry))[:k]
-        rows += [dict(query=query, rank=rank, entry=entry, score=by_entry[entry]) for rank, entry in enumerate(ranked, 1)]
+        rows += [dict(query=query, rank=rank, entry=won, score=by_entry[won]) for rank, won in enumerate(ranked, 1)]
     return rows
 
 

@@ -49,7 +49,7 @@ def test_another_tokenizer_and_chunk_length(spark, few_reviews):
 
 
 def test_another_model(spark, few_reviews):
-    gloomy = SentimentModel(lambda chunks: chunks.withColumns({"neg": F.lit(1.0), "neu": F.lit(0.0), "pos": F.lit(0.0)}))
+    gloomy = SentimentModel(lambda chunks: chunks.selectExpr("*", "1D AS neg", "0D AS neu", "0D AS pos"))
     labelled = sentiment.label_review_sentiment(spark, few_reviews, model=gloomy)
     assert [row[-1] for row in tuples(labelled)] == [0, 0, 0, 1]
 
@@ -92,7 +92,8 @@ def test_letter_statistics_find_the_language(spark, medium_dir):
     translator = language.glossary_translator(Tables(spark, medium_dir).read("glossary"))
     rows = records(sentiment.translate_reviews_with_model(spark, medium_dir, translator=translator))
     by_words = {row["review_id"]: row for row in run_sql(medium_dir, sentiment_sql.LANGUAGES).to_pylist()}
-    agree = [row["lang"] == by_words[row["review_id"]]["lang"] for row in rows if by_words[row["review_id"]]["hits"] > 3]
+    clear = [row for row in rows if by_words[row["review_id"]]["hits"] > 3]
+    agree = [row["lang"] == by_words[row["review_id"]]["lang"] for row in clear]
     assert len(rows) == len(by_words)
     assert sum(agree) > 0.97 * len(agree)
     assert all(row["translated"] == (row["lang"] not in ("en", None)) for row in rows)

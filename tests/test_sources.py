@@ -32,7 +32,7 @@ def test_lines_keep_file_order_across_splits_and_compression(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text(spark, folder):
-    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', '\\"', "a\\", "#a", "\0", "﻿a", "NA", "null", "a,b", "😀"]
+    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', '\\"', "a\\", "#a", "\0", "\ufeffa", "NA", "null", "a,b", "😀"]
     rows = [(text, number, date(1500 + 40 * number, 1, 1)) for number, text in enumerate([*texts, "x" * 2_000_000])]
     df = spark.createDataFrame([*rows, ("", -1, None), (None, None, None)], "text string, number int, day date")
     assert set(tuples(folder.write_csv("texts", df))) == {*rows, (None, -1, None), (None, None, None)}

@@ -19,7 +19,8 @@ def run_with_a_stop(spark, odd_dir, tmp_path, out_dir, monkeypatch):
         rows, arrivals = read_table(odd_dir, source), Arrivals(str(tmp_path / "arrivals"), files_per_batch=1)
         for number in (2, 1):
             write_table(arrivals.folder, source, rows[number::3], f"{number}.parquet")
-        with stopping_before_commit(monkeypatch, last_table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with stopping_before_commit(monkeypatch, last_table, 2), stopped:
             job(spark, odd_dir, out_dir, arrivals=arrivals)
         write_table(arrivals.folder, source, rows[::3], "0.parquet")
         return job(spark, odd_dir, out_dir, arrivals=arrivals)
