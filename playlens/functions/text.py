@@ -10,9 +10,6 @@ WORD = r"\p{L}\p{N}_"
 SPACE = r"\s\p{Z}\x1c-\x1f\x85"
 CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
-# The characters of SPACE, spelt out; the ideographic space U+3000 is the last of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
 TOKEN = rf"[{WORD}']+"
 
 # The text that stands for a review with nothing to read. It is neutral without asking any model.
@@ -21,7 +18,7 @@ EMPTY_REVIEW = "1"
 
 def strip(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A[{SPACE}]++|(?<![{SPACE}])[{SPACE}]++\z", "")
 
 
 def lookup_key(text: Column) -> Column:

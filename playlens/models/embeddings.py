@@ -1,20 +1,30 @@
-"""Vectors for users and games whose dot product is high where the user likes the game."""
+"""Vectors for users and games whose dot product is high where the user likes the game.
+
+All numbers of a vector but the last are learned. The last pair adds a game's share of all users to its score,
+in proportion to the length of the user's vector. Without it, a game that nearly everybody likes is hardly ever
+recommended to those who do not know it yet.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
+from playlens.functions.arrays import euclidean_length
 from playlens.operators.factorization import Training, factorize
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
+from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 
 KINDS = ("user", "item")
 
+# A user's last number is kept this small, so that it hardly affects how alike two users are.
+_POPULARITY_SCALE = 0.25
+
 
 class Embeddings(NamedTuple):
     """A stored model.
@@ -58,7 +68,9 @@ def train(pairs: DataFrame, path: str, training: Training = Training(), with_ind
     folder, pairs = Tables(pairs.sparkSession, path), pairs.select("user_id", "item_id")
     vocabularies = store_vocabularies(pairs, folder)
     numbered = encode(pairs, vocabularies).select("user_index", "item_index")
-    vectors = factorize(numbered.toDF(*KINDS).distinct(), training)
+    liked = materialize(numbered.toDF(*KINDS).distinct())
+    learned = factorize(liked, training._replace(dimensions=training.dimensions - 1))
+    vectors = _with_popularity(learned, liked, n_users=vocabularies["user"].count())
 
     def store(kind: str) -> DataFrame:
         named = vocabularies[kind].join(vectors[kind], F.col(f"{kind}_index") == F.col(kind))
@@ -68,3 +80,14 @@ def train(pairs: DataFrame, path: str, training: Training = Training(), with_ind
     if with_index:
         folder.write("retrieval_index", lookup_join(pairs, users.drop("n_pairs"), "user_id"))
     return Embeddings.load(folder.spark, path)
+
+
+def _with_popularity(learned: dict[str, DataFrame], liked: DataFrame, n_users: int) -> dict[str, DataFrame]:
+    def extended(vectors: DataFrame, last: Column) -> DataFrame:
+        return vectors.withColumn("features", F.array_append("features", last.cast("float")))
+
+    counted = learned["item"].join(liked.groupBy("item").count(), "item")
+    return {
+        "user": extended(learned["user"], _POPULARITY_SCALE * euclidean_length(F.col("features"))),
+        "item": extended(counted, F.col("count") / (n_users * _POPULARITY_SCALE)),
+    }

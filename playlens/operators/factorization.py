@@ -38,8 +38,7 @@ class Training(NamedTuple):
 
 
 def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, DataFrame]:
-    """From distinct ``(user, item)`` of positive 32-bit numbers, ``(user, features)`` and ``(item, features)``."""
-    pairs = materialize(pairs)
+    """``(user, features)`` and ``(item, features)`` from a stored table of distinct, positive 32-bit pairs."""
     n_pairs = pairs.count()
     if not n_pairs:
         return {side: pairs.select(side, F.array().cast("array<float>").alias("features")) for side in _OTHER_SIDE}

@@ -13,6 +13,7 @@ from tests import by_hand
 from tests.support import evaluate
 
 NOVEMBER_5 = date(2011, 11, 5)
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
 EXAMPLES = {
     text.clean_review_text: {"It's great! :)": "It's great :)", "été, Привет": "été Привет", "! \n": "1", None: "1"},
@@ -39,7 +40,7 @@ EXAMPLES = {
 }
 
 # Up to the end of the Cyrillic block, Java and Python agree on what a letter is.
-texts = st.lists(st.text(st.characters(max_codepoint=0x4FF) | st.sampled_from(text.WHITE_SPACE + "😀")), min_size=40)
+texts = st.lists(st.text(st.characters(max_codepoint=0x4FF) | st.sampled_from(WHITE_SPACE + "😀")), min_size=40)
 
 
 @pytest.mark.parametrize("function", EXAMPLES, ids=lambda function: function.__name__)

@@ -6,7 +6,7 @@ import numpy as np
 
 from playlens.jobs import recommender, recommender_sql
 from playlens.models.embeddings import Embeddings
-from tests.support import assert_same_rows, read_table, records, run_sql, tuples
+from tests.support import assert_same_rows, read_table, records, run_sql, tuples, write_table
 
 
 class StoredVectors:
@@ -109,6 +109,15 @@ def test_held_out_games_are_found_more_often_than_by_popularity(spark, medium_di
     assert sum(row["hit"] for row in found) > sum(row["popular_hit"] for row in found)
 
 
+def test_a_game_with_a_third_of_all_reviews_does_not_let_popularity_win(spark, medium_dir, tmp_path):
+    for name in ("games", "store_pages"):
+        write_table(tmp_path, name, read_table(medium_dir, name))
+    ((hot, _),) = Counter(pair["item_id"] for pair in positive_pairs(medium_dir)).most_common(1)
+    reviews = [row if row["review_id"] % 3 else row | {"item_id": hot} for row in read_table(medium_dir, "reviews")]
+    found = records(recommender.evaluate_recommender_holdout(spark, write_table(tmp_path, "reviews", reviews)))
+    assert sum(row["hit"] for row in found) > sum(row["popular_hit"] for row in found)
+
+
 def test_playtime_recommendations_are_the_best_games_not_owned(spark, odd_dir, out_dir):
     found = records(recommender.train_playtime_recommender(spark, odd_dir, out_dir))
     vectors, owned, engaged = StoredVectors(spark, f"{out_dir}/playtime_model"), defaultdict(set), set()
