@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -57,19 +58,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    given = parser.parse_args(arguments)
-    if given.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
-    elif given.command == "ask":
-        response = questions.ask(build_session(), given.tables, given.question, given.argument)
-        print(json.dumps(response.first().asDict(recursive=True), ensure_ascii=False))
-    else:
-        _run(given, parser)
-
-
-def _run(given: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    given = _parser().parse_args(arguments)
+    try:
+        {"list": _list, "run": _run, "ask": _ask}[given.command](given)
+    except FileNotFoundError as error:
+        sys.exit(f"playlens: {error}")
+
+
+def _list(given: argparse.Namespace) -> None:
+    purposes = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in JOBS.items()}
+    sys.stdout.write("".join(f"{name:30} {purpose}\n" for name, purpose in purposes.items()))
+
+
+def _run(given: argparse.Namespace) -> None:
     job, options = JOBS[given.job], dict(given.set)
     signature = inspect.signature(job)
     stores_its_result = "out_dir" in signature.parameters
@@ -80,7 +81,7 @@ def _run(given: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     try:
         signature.bind(None, given.data, **options)
     except TypeError as error:
-        parser.error(f"{given.job}: {error}")
+        sys.exit(f"playlens: {given.job}: {error}")
 
     spark = build_session()
     result = job(spark, given.data, **options)
@@ -89,6 +90,11 @@ def _run(given: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     result.show(given.show, truncate=60)
 
 
+def _ask(given: argparse.Namespace) -> None:
+    response = questions.ask(build_session(), given.tables, given.question, given.argument)
+    print(json.dumps(response.first().asDict(recursive=True), ensure_ascii=False))
+
+
 def _option(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:

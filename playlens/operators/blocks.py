@@ -48,28 +48,34 @@ class DenseBlock:
             self.longest_first.append((lengths[part[0]], ids[by_id], vectors[by_id].T.copy()))
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """``(query, rank, entry, score)``. A query stops at the entries too short to reach its last place."""
-        for strip in _strips(queries, _QUERIES_AT_A_TIME):
-            vectors, wanted = _as_matrix(strip["vector"]), strip["wanted"].to_numpy()
-            lengths, bars, best = np.linalg.norm(vectors, axis=1), strip["bar"].to_numpy().copy(), _NO_HITS
-            for longest, ids, by_dimension in self.longest_first:
-                asking = np.flatnonzero(lengths * longest >= bars)
-                if not len(asking):
-                    break
-                scores = vectors[asking] @ by_dimension
-                rows, columns = _contenders(scores, ids, wanted[asking], bars[asking], self.decimals)
-                # A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie.
-                exact = sum(ours[rows] * theirs[columns] for ours, theirs in zip(vectors[asking].T, by_dimension))
-                best = best.plus(_Hits(asking[rows], ids[columns], exact)).best(wanted, self.decimals)
-                last = best.take(best.ranks() == wanted[best.rows])
-                bars[last.rows] = last.scores - tie_margin(np.abs(last.scores), self.decimals)
-            yield best.as_batch(strip)
+        """``(query, rank, entry, score)``."""
+        return map(self._search_strip, _strips(queries, _QUERIES_AT_A_TIME))
+
+    def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """Go through the parts. A query stops at the entries that are too short to reach its last place."""
+        vectors, wanted = _as_matrix(queries["vector"]), queries["wanted"].to_numpy()
+        lengths, bars = np.linalg.norm(vectors, axis=1), queries["bar"].to_numpy().copy()
+        best = _NO_HITS
+        for longest, ids, by_dimension in self.longest_first:
+            asking = np.flatnonzero(lengths * longest >= bars)
+            if not len(asking):
+                break
+            scores = vectors[asking] @ by_dimension
+            # Everything ties for a zero vector, so only the smallest ids need to contend.
+            scores[lengths[asking] == 0] = np.arange(len(ids), 0, -1)
+            rows, columns = _contenders(scores, ids, wanted[asking], bars[asking], self.decimals)
+            # A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie.
+            exact = sum(ours[rows] * theirs[columns] for ours, theirs in zip(vectors[asking].T, by_dimension))
+            best = best.plus(_Hits(asking[rows], ids[columns], exact)).best(wanted, self.decimals)
+            last = best.take(best.ranks() == wanted[best.rows])
+            bars[last.rows] = last.scores - tie_margin(np.abs(last.scores), self.decimals)
+        return best.as_batch(queries)
 
 
 class SparseBlock:
     """Vectors are arrays of structs with a ``term`` and a ``weight``."""
 
-    def __init__(self, entries: pa.Table, decimals: int | None):
+    def __init__(self, entries: pa.Table, decimals: int):
         entries = entries.sort_by("entry")
         self.decimals, self.ids, vectors = decimals, entries["entry"].to_numpy(), entries["vector"].combine_chunks()
         counts = pc.value_counts(vectors.flatten().field("term")).sort("descending", by="counts")
@@ -84,10 +90,18 @@ class SparseBlock:
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``(query, rank, entry, score)``."""
-        for strip in _strips(queries, min(_QUERIES_AT_A_TIME, 1 + _SPARSE_SCORES_AT_A_TIME // len(self.ids))):
-            scores, wanted = self._multiply(strip["vector"]), strip["wanted"].to_numpy()
-            rows, columns = _contenders(scores, self.ids, wanted, strip["bar"].to_numpy(), self.decimals)
-            yield _Hits(rows, self.ids[columns], scores[rows, columns]).best(wanted, self.decimals).as_batch(strip)
+        size = min(_QUERIES_AT_A_TIME, 1 + _SPARSE_SCORES_AT_A_TIME // len(self.ids))
+        return map(self._search_strip, _strips(queries, size))
+
+    def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        scores, wanted = self._multiply(queries["vector"]), queries["wanted"].to_numpy()
+        rows, columns = _contenders(scores, self.ids, wanted, queries["bar"].to_numpy(), self.decimals)
+        hits = _Hits(rows, self.ids[columns], scores[rows, columns])
+        # Thousands of entries can tie. Only the first of such a run can win a place, so the rest is not sorted.
+        starts_run = _differs_from_previous(rows) | _differs_from_previous(hits.scores.round(self.decimals))
+        position = np.arange(len(rows))
+        early = position - np.maximum.accumulate(position * starts_run) < wanted[rows]
+        return hits.take(early).best(wanted, self.decimals).as_batch(queries)
 
     def _multiply(self, vectors: pa.ListArray) -> np.ndarray:
         owners, terms, weights = self._cells(vectors)

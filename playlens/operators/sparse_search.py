@@ -54,13 +54,15 @@ def most_similar(
     """
     n_entries, n_elements = tiles.index_size(entries)
     asking = queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(_ANY_SCORE).alias("bar"))
+    # Of many entries with one vector, only the first ``k`` can ever be chosen.
+    entries = top_n_per_group(entries, ["vector"], ["entry"], k).select("entry", "vector")
     if n_elements <= limits.broadcast_elements:
-        return tiles.search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
+        return tiles.search_broadcast(asking, entries.toArrow(), _make_block)
 
-    # Copies of one vector ask once, and only the first ``k`` of them can be found.
+    # Queries with one vector ask once.
     content = digest("vector").alias("content")
     asking = materialize(asking.withColumn("query", content).dropDuplicates(["query"]))
-    entries = materialize(top_n_per_group(entries, [content], ["entry"], k).select("entry", "vector"))
+    entries = materialize(entries)
 
     def cheap_pass(number: int, *earlier: DataFrame) -> DataFrame:
         found = _search_sorted_neighbors(asking, entries, number, limits.block_rows)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlens import schemas
 from playlens.operators.sizing import estimated_bytes
-from playlens.sources import scratch
+from playlens.sources import files, scratch
 from playlens.sources.tables import Tables
 from playlens.sources.versioned import VersionedTable
 
@@ -76,6 +76,10 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
+        spark = result.sparkSession
+        if not files.last_match(spark, files.join(self.checkpoint, "offsets", "[0-9]*")):
+            # Nothing has ever arrived. An empty batch gives readers empty tables instead of none.
+            store_and_tidy(spark.createDataFrame([], result.schema), -1)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the session gets its own back at once."""
@@ -90,7 +94,7 @@ class Stream:
 
 def is_behind(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch."""
-    return table.notes().get("batch", -1) < batch_id
+    return table.notes().get("batch", -math.inf) < batch_id
 
 
 def add_counts(table: VersionedTable, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -41,10 +41,14 @@ def test_a_report_is_stored_on_request_and_takes_options(spark, odd_dir, out_dir
     assert_matches_sql(Tables(spark, out_dir).read("engaged_plays"), odd_dir, expected)
 
 
-def test_an_unknown_option_is_refused(odd_dir, capsys):
-    with pytest.raises(SystemExit):
+def test_an_unknown_option_is_refused(odd_dir):
+    with pytest.raises(SystemExit, match="colour"):
         main(["run", "top_labels", "--data", odd_dir, "--set", "colour=red"])
-    assert "colour" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_reported(spark, tmp_path):
+    with pytest.raises(SystemExit, match="'games' is missing"):
+        main(["run", "top_labels", "--data", str(tmp_path)])
 
 
 def test_genre_questions(ask):

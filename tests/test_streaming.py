@@ -13,14 +13,16 @@ from tests.support import assert_matches_sql, assert_same_rows, read_table, stop
 
 @pytest.fixture
 def run_with_a_stop(spark, odd_dir, tmp_path, out_dir, monkeypatch):
-    """Deliver two files, stop the job in the second batch, deliver a third, and run the job again."""
+    """Run the job on no files, then on two with a stop in the second batch, and then with a third."""
 
     def run(job, source, last_table):
         rows, arrivals = read_table(odd_dir, source), Arrivals(str(tmp_path / "arrivals"), files_per_batch=1)
+        (tmp_path / "arrivals").mkdir()
+        assert job(spark, odd_dir, out_dir, arrivals=arrivals).isEmpty()
         for number in (2, 1):
             write_table(arrivals.folder, source, rows[number::3], f"{number}.parquet")
         stopped = pytest.raises(StreamingQueryException, match="Stopped")
-        with stopping_before_commit(monkeypatch, last_table, 2), stopped:
+        with stopping_before_commit(monkeypatch, last_table, 3), stopped:
             job(spark, odd_dir, out_dir, arrivals=arrivals)
         write_table(arrivals.folder, source, rows[::3], "0.parquet")
         return job(spark, odd_dir, out_dir, arrivals=arrivals)
