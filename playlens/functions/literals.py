@@ -1,35 +1,63 @@
 """Python literals and lax JSON as typed columns.
 
 ``from_json`` alone cannot do this work: it knows neither ``None`` nor all of Python's escapes, it turns a value
-of the wrong type into text, it rewrites ``4.50`` as ``4.5``, and it overlooks junk after the closing brace. It
-gets the texts that are proven to have none of these traps. The standard library decodes the others, in Arrow
-batches, and their values are fitted to the declared type.
+of the wrong type into text, it rewrites ``4.50`` as ``4.5``, and it overlooks junk after the closing brace. So a
+pattern picks out the plain texts, which have none of these traps and are nearly all, and those stay in the JVM.
+The standard library decodes the others, in Arrow batches.
 """
 
 from __future__ import annotations
 
 import ast
-import json
-import warnings
 from collections.abc import Callable
-from typing import Any
+from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
-_UNREADABLE = (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError)
+from playlens.functions.decoding import decode_in_python, load_json_object
 
-# Python spellings, and how JSON spells the same.
-_AS_JSON = {"': None": "': null", "': True": "': true", "': False": "': false", r"\x": r"\u00"}
 
-# Strings and integers that both languages read alike, and in which those spellings cannot occur by accident.
+class _Notation(NamedTuple):
+    """Patterns for the plain values of a notation, the spellings to replace to make them JSON, and its decoder."""
+
+    key: str
+    missing: str
+    string: str
+    scalars: dict[type, str]
+    as_json: dict[str, str]
+    load: Callable[[str], Any]
+
+
+# A plain string has only escapes that mean the same in JSON, and never holds a spelling that is to be replaced.
 _QUOTE = "'(?!: [NTF])"
-_ESCAPE = rf"""\\(?:[nrt"]|{_QUOTE}|\\(?!x)|x[0-9a-f]{{2}}|u(?!d)[0-9a-f]{{4}})"""
-_STRING = rf"""{_QUOTE}(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^"'\\\x00-\x1f]++|{_QUOTE}|{_ESCAPE})*+["]"""
+_PYTHON_ESCAPE = rf"""\\(?:[nrt"]|{_QUOTE}|\\(?!x)|x[0-9a-f]{{2}}|u(?!d)[0-9a-f]{{4}})"""
+_SINGLE_QUOTED = rf"{_QUOTE}(?:[^'\\\x00-\x1f]++|{_PYTHON_ESCAPE})*+'"
+_DOUBLE_QUOTED = rf'"(?:[^"\'\\\x00-\x1f]++|{_QUOTE}|{_PYTHON_ESCAPE})*+"'
+_PYTHON_STRING = f"{_SINGLE_QUOTED}|{_DOUBLE_QUOTED}"
+_JSON_STRING = r'"(?!: N|NaN")(?:[^"\\\x00-\x1f]++|\\(?:[nrt/\\]|"(?!: N)|u(?!d|00[0-7])[0-9a-f]{4}))*+"'
+
+# Integers that fit 64 bits, and amounts that from_json gives back as they were written.
 _INTEGER = "0|-?[1-9][0-9]{0,17}"
+_AMOUNT = r"(?:0|[1-9][0-9]{0,4})\.(?:[0-9]?[1-9]|0)"
+
+_PYTHON = _Notation(
+    key="'{}': ",
+    missing="None",
+    string=_PYTHON_STRING,
+    scalars={StringType: _PYTHON_STRING, LongType: _INTEGER, BooleanType: "True|False"},
+    as_json={"': None": "': null", "': True": "': true", "': False": "': false", r"\x": r"\u00"},
+    load=ast.literal_eval,
+)
+_JSON = _Notation(
+    key='"{}": ?',
+    missing="null|(?<= )NaN",
+    string=_JSON_STRING,
+    scalars={StringType: f"{_JSON_STRING}|{_AMOUNT}|{_INTEGER}", BooleanType: "true|false"},
+    as_json={'": NaN': '": null'},
+    load=load_json_object,
+)
 
 
 def from_python_literal(text: Column, data_type: DataType | str) -> Column:
@@ -38,18 +66,12 @@ def from_python_literal(text: Column, data_type: DataType | str) -> Column:
     Unreadable text is null, and so is every part that is missing or not of its declared type. A list is null
     as a whole if an element has the wrong type; only a list of strings may hold ``None``.
     """
-    data_type = _as_type(data_type)
-    unusual = F.when(~text.rlike(rf"\A{_plain_form(data_type)}\r?\z"), text)
-    as_json = text
-    for python_spelling, json_spelling in _AS_JSON.items():
-        as_json = F.replace(as_json, F.lit(python_spelling), F.lit(json_spelling))
-    plain = F.struct(F.from_json(as_json, data_type).alias("value"))
-    return F.coalesce(_decode(unusual, data_type, ast.literal_eval), plain)["value"]
+    return _decode(text, data_type, _PYTHON)
 
 
 def from_json_object(text: Column, data_type: DataType | str) -> Column:
-    """One JSON object, fitted like a literal. ``NaN`` is a missing value; a number is its text as written."""
-    return _decode(text, _as_type(data_type), _load_json_object)["value"]
+    """One JSON object of texts, flags and lists. ``NaN`` is a missing value; a number is its text as written."""
+    return _decode(text, data_type, _JSON)
 
 
 def to_list_literal(values: Column) -> Column:
@@ -68,80 +90,28 @@ def to_list_literal(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(values, literal), ", "), F.lit("]"))
 
 
-def _as_type(data_type: DataType | str) -> DataType:
-    return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
-
-
-def _plain_form(data_type: DataType) -> str:
-    """A pattern for values of exactly this type, laid out as ``repr`` writes them. It never backtracks."""
-    if isinstance(data_type, StructType):
-        declared = [f"'{field.name}': (?:None|{_plain_form(field.dataType)})" for field in data_type]
-        ignored = rf"'(?!(?:{'|'.join(data_type.names)})')\w++': (?:None|True|False|{_INTEGER}|{_STRING})"
-        return rf"\{{(?:(?:{'|'.join([*declared, ignored])})(?:, (?!\}})|(?=\}})))*+\}}"
-    if isinstance(data_type, ArrayType):
-        return rf"\[(?:{_plain_form(data_type.elementType)}(?:, (?!\])|(?=\])))*+\]"
-    scalars = {StringType: _STRING, LongType: _INTEGER, BooleanType: "True|False"}
-    return f"(?:{scalars[type(data_type)]})"
-
-
-def _decode(text: Column, data_type: DataType, load: Callable[[str], Any]) -> Column:
-    """A struct whose ``value`` is what ``load`` makes of the text. The struct is null only if the text is."""
-    fit, result = _fitter(data_type), StructType().add("value", data_type)
-    arrow_type = to_arrow_type(result)
+def _decode(text: Column, data_type: DataType | str, notation: _Notation) -> Column:
+    data_type = DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+    unusual = F.when(~text.rlike(rf"\A(?:{_plain_form(data_type, notation)})\r?\z"), text)
+    for spelling, in_json in notation.as_json.items():
+        text = F.replace(text, F.lit(spelling), F.lit(in_json))
+    plain = F.struct(F.from_json(text, data_type).alias("value"))
+    return F.coalesce(decode_in_python(unusual, data_type, notation.load), plain)["value"]
 
-    def decode_one(source: str | None) -> dict | None:
-        try:
-            return None if source is None else {"value": fit(load(source))}
-        except _UNREADABLE:
-            return {"value": None}
 
-    @F.arrow_udf(result)
-    def decode(texts: pa.Array) -> pa.Array:
-        with warnings.catch_warnings():
-            # An unknown escape such as \d is legal, but would put a warning per line in the executor's log.
-            warnings.simplefilter("ignore")
-            return pa.array([decode_one(source) for source in texts.to_pylist()], arrow_type)
-
-    # Otherwise the optimizer copies the call into every filter on its result, and decodes each text again.
-    return decode.asNondeterministic()(text)
-
-
-def _fitter(data_type: DataType) -> Callable[[Any], Any]:
-    """A function that keeps the parts of a decoded value that are of ``data_type``."""
+def _plain_form(data_type: DataType, notation: _Notation) -> str:
+    """A pattern for plain values of exactly this type. Its loops never backtrack, so any length is safe."""
     if isinstance(data_type, StructType):
-        fields = [(field.name, _fitter(field.dataType)) for field in data_type]
-        return lambda value: {name: fit(value.get(name)) for name, fit in fields} if type(value) is dict else None
+        values = {field.name: _plain_form(field.dataType, notation) for field in data_type}
+        any_other_name = rf"(?!(?:{'|'.join(values)})\b)\w++"
+        values[any_other_name] = "|".join(notation.scalars.values())
+        members = [f"{notation.key.format(name)}(?:{notation.missing}|{value})" for name, value in values.items()]
+        return _listed(r"\{", "|".join(members), r"\}")
     if isinstance(data_type, ArrayType):
-        fit = _fitter(data_type.elementType)
-        allowed = {dict} if isinstance(data_type.elementType, StructType) else {str, type(None)}
-        return lambda value: (
-            list(map(fit, value)) if type(value) is list and allowed.issuperset(map(type, value)) else None
-        )
-    if isinstance(data_type, StringType):
-        return lambda value: _valid_text(value) if type(value) is str else None
-    if isinstance(data_type, LongType):
-        return lambda value: value if type(value) is int and -(2**63) <= value < 2**63 else None
-    if isinstance(data_type, BooleanType):
-        return lambda value: value if type(value) is bool else None
-    raise TypeError(f"Values cannot be decoded as {data_type.simpleString()}")
-
-
-def _valid_text(value: str) -> str:
-    """Escapes can spell UTF-16 surrogates, which UTF-8 cannot hold: join pairs and replace lone ones."""
-    return value if value.isascii() else value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
-
-class _Number(str):
-    """The text of a JSON number."""
-
-
-def _load_json_object(source: str) -> dict | None:
-    record = json.loads(source, parse_int=_Number, parse_float=_Number, parse_constant=_only_nan)
-    if type(record) is not dict:
-        return None
-    return {name: str(value) if type(value) is _Number else value for name, value in record.items() if value != "NaN"}
+        of_records = isinstance(data_type.elementType, StructType)
+        return _listed(r"\[", _plain_form(data_type.elementType, notation) if of_records else notation.string, r"\]")
+    return notation.scalars[type(data_type)]
 
 
-def _only_nan(constant: str) -> None:
-    if constant != "NaN":
-        raise ValueError(f"{constant} is not JSON")
+def _listed(opening: str, element: str, closing: str) -> str:
+    return f"{opening}(?:(?:{element})(?:, ?+(?!{closing})|(?={closing})))*+{closing}"

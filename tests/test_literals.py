@@ -1,5 +1,7 @@
 """Decoding Python literals and JSON. The broken and hostile texts are made up for these tests."""
 
+import json
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ EMPTY = dict(name=None, flag=None, count=None, parts=None)
 
 # Pieces that mean something to one of the two languages.
 tricky_text = st.lists(
-    st.sampled_from(["'", '"', "\\", ": ", "None", "True", "False", "x41", "u0041", "\xa0", "\n", "\0", "😀", "}", ", "])
+    st.sampled_from(["None", "True", "False", "NaN"])
+    | st.sampled_from(["'", '"', "\\", ": ", "x41", "u0041", "\xa0", "\n", "\0", "😀", "}", ", "])
     | st.characters(codec="utf-8"),
     max_size=6,
 ).map("".join)
@@ -84,6 +87,21 @@ def test_very_long_lists_and_texts_are_read_whole(spark):
     assert decode(spark, from_python_literal, [repr(value), repr(value)[:-1]]) == [value, None]
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.fixed_dictionaries({"title": tricky_text, "tags": st.lists(tricky_text, max_size=2)}), min_size=20))
+def test_every_json_object_is_decoded_to_its_value(spark, values):
+    layouts = [{}, {"ensure_ascii": False}, {"separators": ",:"}, {"indent": 1}]
+    sources = [json.dumps(value, **layout) for layout in layouts for value in values]
+    expected = [value | {"title": None} if value["title"] == "NaN" else value for value in values] * len(layouts)
+    assert decode(spark, from_json_object, sources, "title string, tags array<string>") == expected
+
+
+def test_no_amount_of_cents_is_respelt(spark):
+    amounts = spark.range(200_000).select(F.expr("format_string('%d.%02d', id div 100, id % 100)").alias("amount"))
+    record = from_json_object(F.format_string('{"price": %s}', "amount"), "price string")
+    assert amounts.withColumn("price", record["price"]).where("price IS DISTINCT FROM amount").isEmpty()
+
+
 def test_json_numbers_keep_their_spelling_and_nan_is_missing(spark):
     prices = {"4.50": "4.50", "1e3": "1e3", '"\\u00e9"': "é", "NaN": None, '"NaN"': None, "true": None, "[1]": None}
     decoded = decode(spark, from_json_object, [f'{{"price": {price}}}' for price in prices], "price string")

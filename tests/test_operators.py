@@ -44,6 +44,17 @@ def test_salted_join_spreads_a_hot_key_that_lies_in_one_file(spark, as_if_large)
     assert largest_share(lookup_join(facts, spark.range(500).toDF("key"), "key", "left")) < 0.25
 
 
+def test_results_survive_the_loss_of_shuffle_output(spark, as_if_large, skewed):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    this_executor = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId()
+    numbered = number_rows(spark.range(500).toDF("key"), ["key"], "number")
+    joined = lookup_join(skewed.repartition(5), numbered, "key", "left")
+    before = tuples(joined)
+    for shuffle in sorted(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))[-3:]:
+        tracker.unregisterMapOutput(shuffle, 0, this_executor)
+    assert tuples(joined) == before
+
+
 def test_only_a_small_lookup_is_broadcast(spark, skewed):
     large = spark.range(4_000_000).select(F.xxhash64("id").alias("key"))
     small, overestimated = spark.range(100).toDF("key"), large.where("key % 1000 = 0")
