@@ -2,49 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.concurrency import map_together
 from playlens.jobs.ingest import DATASETS, load_dump
 from playlens.plans import answers, interactions, reviews, sentiment
 from playlens.plans.answers import ANSWERS
+from playlens.plans.language import Translator
+from playlens.plans.sentiment import SentimentModel
 from playlens.sources.tables import Tables
 
 
-def rebuild_from_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_from_dumps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    translator: Translator | None = None,
+    model: SentimentModel | None = None,
+) -> DataFrame:
     """Clean the dumps, label the reviews, store the answers and interactions, and return the answers.
 
-    Every stage is a versioned Parquet table that notes which input files it was built from. Started again, the
-    job rebuilds only the stages that are missing or whose inputs have changed.
+    Every table is versioned, and notes which input files it was built from. Started again, the job builds only
+    the tables that are missing or whose input files have changed. Another translator or model therefore needs
+    another ``out_dir``.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     inputs = {name: dataset.fingerprint(data) for name, dataset in DATASETS.items()}
-    inputs["review_sentiment"] = f"{inputs['reviews']} {data.fingerprint('glossary', 'sentiment_lexicon')}"
-    all_inputs = " ".join(inputs.values())
+    word_tables = ["glossary"] if model else ["glossary", "sentiment_lexicon"]
+    inputs["review_sentiment"] = f"{inputs['reviews']} {data.fingerprint(*word_tables)}"
+    derived = [*ANSWERS, "interactions"]
+    inputs |= dict.fromkeys(derived, " ".join(inputs.values()))
+
+    def run_stage(tables: Iterable[str], build: Callable[[str], DataFrame]) -> None:
+        stale = [name for name in tables if not out.versioned(name).is_built_from(inputs[name])]
+        map_together(spark, lambda name: out.versioned(name).replace(build(name), inputs=inputs[name]), stale)
+
+    run_stage(DATASETS, lambda name: _cleaned(name, data, out))
+    run_stage(["review_sentiment"], lambda _: _labelled(data, out, translator, model))
+    run_stage(derived, lambda name: _derived(name, data, out))
+    return answers.in_one_shape({name: out.read(name) for name in ANSWERS})
 
-    def clean(name: str) -> DataFrame:
-        rows = DATASETS[name].build(load_dump(data, out, DATASETS[name].dump), data)
-        return reviews.with_review_ids(rows) if name == "reviews" else rows
 
-    def label() -> DataFrame:
-        model = sentiment.lexicon_model(data.read("sentiment_lexicon"))
-        return sentiment.translate_and_label(out.read("reviews"), data.read("glossary"), model)
+def _cleaned(name: str, data: Tables, out: Tables) -> DataFrame:
+    dataset = DATASETS[name]
+    rows = dataset.build(load_dump(data, out, dataset.dump), data)
+    return reviews.with_review_ids(rows) if name == "reviews" else rows
 
-    def prepare(name: str) -> DataFrame:
-        cleaned = out.versioned(name).refresh(inputs[name], lambda: clean(name))
-        if name == "reviews":
-            return out.versioned("review_sentiment").refresh(inputs["review_sentiment"], label)
-        return cleaned
 
-    prepared = dict(zip(DATASETS, map_together(spark, prepare, DATASETS)))
+def _labelled(data: Tables, out: Tables, translator: Translator | None, model: SentimentModel | None) -> DataFrame:
+    model = model or sentiment.lexicon_model(data.read("sentiment_lexicon"))
+    return sentiment.translate_and_label(out.read("reviews"), data.read("glossary"), model, translator)
 
-    def derive(name: str) -> DataFrame:
-        if name in ANSWERS:
-            return ANSWERS[name].build(prepared.get)
-        described = interactions.describe_games(prepared["reviews"], prepared["games"], data.read("store_pages"))
-        return interactions.interactions(prepared["reviews"], described)
 
-    def store(name: str) -> DataFrame:
-        return out.versioned(name).refresh(all_inputs, lambda: derive(name))
+def _derived(name: str, data: Tables, out: Tables) -> DataFrame:
+    def read(table: str) -> DataFrame:
+        return out.read("review_sentiment" if table == "reviews" else table)
 
-    return answers.in_one_shape(dict(zip(ANSWERS, map_together(spark, store, [*ANSWERS, "interactions"]))))
+    if name in ANSWERS:
+        return ANSWERS[name].build(read)
+    described = interactions.describe_games(read("reviews"), read("games"), data.read("store_pages"))
+    return interactions.interactions(read("reviews"), described)

@@ -48,10 +48,18 @@ def training_sample(
 
 
 def train_embeddings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training: Training = Training()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    training: Training = Training(),
+    quick: bool = False,
 ) -> DataFrame:
-    """Train and store the recommender, and return the vector of every user and game."""
-    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training)
+    """Train and store the recommender, and return the vector of every user and game.
+
+    It learns from all positive pairs, or in a ``quick`` run only from those of ``training_sample``.
+    """
+    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training, quick)
     return union_all(
         vectors.select(
             F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id"), "n_pairs", "features"
@@ -144,8 +152,12 @@ def _user_requests(data: Tables) -> DataFrame:
     return answers.requests_for(data.read("api_requests"), ["recommend_for_user"])
 
 
-def _train(data: Tables, out: Tables, training: Training = Training()) -> tuple[Embeddings, DataFrame]:
+def _train(
+    data: Tables, out: Tables, training: Training = Training(), quick: bool = False
+) -> tuple[Embeddings, DataFrame]:
     """The stored model, and the stored ``item_titles`` that name its games."""
     pairs = _stored_pairs(data)
+    if quick:
+        pairs = sample_exactly(pairs, "review_id", SAMPLE_PAIRS, SAMPLE_SEED)
     titles = out.write("item_titles", pairs.select("item_id", "title").distinct())
     return embeddings.train(pairs, out.root, training), titles

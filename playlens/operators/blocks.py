@@ -22,6 +22,7 @@ _SPARSE_SCORES_AT_A_TIME = 2**22
 # Terms in more than this share of a block's entries are multiplied as a dense matrix.
 _DENSE_SHARE = 0.04
 
+# More groups give a tighter estimate of a query's last place, and so fewer contenders to sort.
 _GROUPS_PER_PLACE = 4
 
 

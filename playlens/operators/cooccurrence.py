@@ -35,13 +35,6 @@ def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
     """
     members = materialize(members)
     items = materialize(_deal_into_blocks(members, block_items))
-    lists = lookup_join(members, items, "item").groupBy("group", "block")
-    lists = materialize(lists.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
-    meetings = lookup_join(lists, lists.toDF("group", "other_block", "other_slots"), "group")
-    within_block = (F.col("block") == F.col("other_block")) & (F.size("slots") > 1)
-    # Equal meetings are counted first: those of two very popular items would otherwise all reach one task.
-    weighed = meetings.where((F.col("block") < F.col("other_block")) | within_block)
-    weighed = weighed.groupBy("block", "other_block", "slots", "other_slots").count()
 
     def best_in_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block = (scalar.as_py() for scalar in key)
@@ -55,7 +48,8 @@ def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
         if block != other_block:
             yield _best_per_row(shared.T, columns, rows, (other_block, block), k)
 
-    candidates = materialize(weighed.groupBy("block", "other_block").applyInArrow(best_in_tile, _CANDIDATES))
+    tiles = _meetings(members, items).groupBy("block", "other_block")
+    candidates = materialize(tiles.applyInArrow(best_in_tile, _CANDIDATES))
     partners = items.select("item", "block", "slot").toDF("partner", "partner_block", "partner_slot")
     named = lookup_join(candidates, partners, ["partner_block", "partner_slot"])
     best = top_n_per_group(named, ["block", "slot"], [F.desc("n_shared"), "partner"], k)
@@ -74,7 +68,21 @@ def _deal_into_blocks(members: DataFrame, block_items: int) -> DataFrame:
     return dealt.select("item", "n_groups", "block", slot.alias("slot"))
 
 
+def _meetings(members: DataFrame, items: DataFrame) -> DataFrame:
+    """``(block, other_block, slots, other_slots, count)``: how many groups have just these items in two blocks.
+
+    Equal meetings are counted here, because those of two very popular items would otherwise all reach one task.
+    """
+    by_block = lookup_join(members, items, "item").groupBy("group", "block")
+    lists = materialize(by_block.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+    both = lookup_join(lists, lists.toDF("group", "other_block", "other_slots"), "group")
+    within_block = (F.col("block") == F.col("other_block")) & (F.size("slots") > 1)
+    meetings = both.where((F.col("block") < F.col("other_block")) | within_block)
+    return meetings.groupBy("block", "other_block", "slots", "other_slots").count()
+
+
 def _count_pairs(shared: np.ndarray, meetings: pa.RecordBatch) -> None:
+    """Add each meeting's count to the cells where its two lists cross."""
     slots, others = (meetings[name].flatten().to_numpy() for name in ("slots", "other_slots"))
     n_others = meetings["other_slots"].value_lengths().to_numpy()
     first_other, weights = np.cumsum(n_others) - n_others, meetings["count"].to_numpy()

@@ -9,7 +9,9 @@ length, and most queries end early. Vectors of one length cannot be pruned, and
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,47 +53,71 @@ def top_dot_products(
     With a ``recall`` below 1, the shorter entries of a large index are grouped by direction, and a query visits
     only as many nearby groups as a sample of the queries needs to get that share of its exact result.
     """
-    make_block = partial(DenseBlock, decimals=decimals)
-    asking, entries = _asking(queries, k, exclude), entries.select("entry", "vector")
+    entries = entries.select("entry", "vector")
     if exclude is None:
         # Of many entries with one vector, only the first ``k`` can ever be chosen.
         entries = materialize(top_n_per_group(entries.distinct(), ["vector"], ["entry"], k).drop("rank"))
-
-    def best_allowed(hits: DataFrame) -> DataFrame:
-        allowed = hits if exclude is None else hits.join(exclude, ["query", "entry"], "left_anti")
-        return tiles.best_of(allowed, k, decimals)
-
-    def search_block(block: pa.Table) -> DataFrame:
-        hits = tiles.search_broadcast(asking, block, make_block)
-        return hits if exclude is None else best_allowed(hits)
-
+    search, asking = _Search(k, decimals, exclude, limits.block_rows), _asking(queries, k, exclude)
     n_entries, n_elements = tiles.index_size(entries)
     if n_elements <= limits.broadcast_elements:
-        return search_block(entries.toArrow())
+        return search.in_block(asking, entries.toArrow())
 
     entries = entries.withColumn("length", euclidean_length(F.col("vector")))
     longest = _longest(entries, n_entries, share=limits.broadcast_elements / n_elements)
-    first, limit = materialize(search_block(longest)), longest["length"][-1].as_py()
-    asking = materialize(_with_needed_length(asking, first, k, decimals))
+    searched_down_to = longest["length"][-1].as_py()
+    so_far = materialize(search.in_block(asking, longest))
+    asking = materialize(_with_needed_length(asking, so_far, k, decimals))
     shortest_needed = asking.agg(F.min("needed")).first()[0]
-    if shortest_needed is None or shortest_needed > limit:
-        return first
-    rest = materialize(entries.where(F.col("length").between(shortest_needed, limit)))
+    if shortest_needed is None or shortest_needed > searched_down_to:
+        return so_far
+    shorter = materialize(entries.where(F.col("length").between(shortest_needed, searched_down_to)))
 
-    def finish(some: DataFrame, visited: Column, filed_under: Column) -> DataFrame:
-        visits = some.where(F.col("needed") <= limit).withColumn("bucket", F.explode(visited))
-        more = tiles.search_buckets(visits, rest.withColumn("bucket", filed_under), make_block, limits.block_rows)
-        return best_allowed(first.join(some, "query", "left_semi").unionByName(more))
+    def finish(some: DataFrame, buckets: _Buckets) -> DataFrame:
+        unsettled = some.where(F.col("needed") <= searched_down_to)
+        return search.in_buckets(unsettled, shorter, buckets, so_far.join(some, "query", "left_semi"))
 
-    by_length = F.sequence(F.lit(0), _band(F.col("needed"), limit)), _band(F.col("length"), limit)
+    exact = _length_bands(searched_down_to)
     if recall < 1:
-        sample, directions = tiles.recall_sample(asking), _draw_directions(rest)
-        exact_sample = materialize(finish(sample, *by_length))
-        for power in range(1, int(math.log2(len(directions.value)))):
-            by_direction = _nearest(directions, 2**power), _nearest(directions, 1)[0]
-            if tiles.measured_recall(finish(sample, *by_direction), exact_sample) >= recall:
-                return finish(asking, *by_direction)
-    return finish(asking, *by_length)
+        sample = tiles.recall_sample(asking)
+        exact_sample = materialize(finish(sample, exact))
+        for buckets in _ever_wider_directions(shorter):
+            if tiles.measured_recall(finish(sample, buckets), exact_sample) >= recall:
+                return finish(asking, buckets)
+    return finish(asking, exact)
+
+
+class _Buckets(NamedTuple):
+    """The bucket that an entry is filed under, and the list of buckets that a query visits."""
+
+    filed_under: Column
+    visited: Column
+
+
+class _Search(NamedTuple):
+    """The two ways of searching, each giving every query's ``k`` best entries that it does not exclude."""
+
+    k: int
+    decimals: int | None
+    exclude: DataFrame | None
+    block_rows: int
+
+    def in_block(self, asking: DataFrame, block: pa.Table) -> DataFrame:
+        hits = tiles.search_broadcast(asking, block, partial(DenseBlock, decimals=self.decimals))
+        return hits if self.exclude is None else self._best_allowed(hits)
+
+    def in_buckets(self, asking: DataFrame, entries: DataFrame, buckets: _Buckets, so_far: DataFrame) -> DataFrame:
+        hits = tiles.search_buckets(
+            asking.withColumn("bucket", F.explode(buckets.visited)),
+            entries.withColumn("bucket", buckets.filed_under),
+            partial(DenseBlock, decimals=self.decimals),
+            self.block_rows,
+        )
+        return self._best_allowed(so_far.unionByName(hits))
+
+    def _best_allowed(self, hits: DataFrame) -> DataFrame:
+        if self.exclude is not None:
+            hits = hits.join(self.exclude, ["query", "entry"], "left_anti")
+        return tiles.best_of(hits, self.k, self.decimals)
 
 
 def _asking(queries: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
@@ -115,16 +141,23 @@ def _with_needed_length(asking: DataFrame, hits: DataFrame, k: int, decimals: in
     return tiles.with_raised_bars(asking, hits, k, decimals).withColumn("needed", F.coalesce(needed, F.lit(0.0)))
 
 
-def _band(length: Column, limit: float) -> Column:
-    return F.least(F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(limit), length))), F.lit(_LAST_BAND))
+def _length_bands(longest: float) -> _Buckets:
+    """A query visits every band down to the length that it needs, so it misses nothing."""
+
+    def band(length: str) -> Column:
+        return F.least(F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(longest), length))), F.lit(_LAST_BAND))
+
+    return _Buckets(band("length"), F.sequence(F.lit(0), band("needed")))
 
 
-def _draw_directions(entries: DataFrame) -> Broadcast:
-    """The directions of a sample of the entries, about as many as there are entries per direction."""
+def _ever_wider_directions(entries: DataFrame) -> Iterator[_Buckets]:
+    """Entries are filed under the nearest of some sampled directions; a query visits its 2, 4, 8, ... nearest."""
     size = min(_MAX_DIRECTIONS, math.isqrt(entries.count()))
     drawn = sample_exactly(entries.withColumn("key", F.xxhash64("entry", "vector")), "key", size, seed=0)
-    directions = [np.divide(row.vector, row.length or 1) for row in drawn.orderBy("key").limit(size).collect()]
-    return entries.sparkSession.sparkContext.broadcast(np.array(directions))
+    unit_vectors = [np.divide(row.vector, row.length or 1) for row in drawn.orderBy("key").collect()]
+    directions = entries.sparkSession.sparkContext.broadcast(np.array(unit_vectors))
+    for power in range(1, int(math.log2(size))):
+        yield _Buckets(_nearest(directions, 1)[0], _nearest(directions, 2**power))
 
 
 def _nearest(directions: Broadcast, count: int) -> Column:

@@ -33,11 +33,19 @@ from playlens.sources.scratch import materialize
 # Scores are compared at this many decimals, so that the order of summing breaks no tie.
 DECIMALS = 9
 
+# The bar and the number of wanted entries of a query that sets none.
 _ANY_SCORE = sys.float_info.min
 _ALL_ENTRIES = 2**31 - 1
+
+# A term is rare if its entries fill at most this share of a block. A common term has up to this many bands.
+_RARE_SHARE = 1 / 8
 _MAX_BANDS = 16
+
+# A cheap pass sorts the vectors in this many orders, each by this many terms.
 _ORDERS_PER_PASS = 6
 _SORT_DEPTH = 6
+
+# An approximate search that needs more passes than this is finished exactly.
 _MAX_PASSES = 8
 
 _make_block = partial(SparseBlock, decimals=DECIMALS)
@@ -153,4 +161,4 @@ def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, bl
 
 
 def _is_rare(element: Column, block_rows: int) -> Column:
-    return element["df"] * 8 <= block_rows
+    return element["df"] <= _RARE_SHARE * block_rows

@@ -42,14 +42,17 @@ def index_size(entries: DataFrame) -> tuple[int, int]:
 
 def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMaker) -> DataFrame:
     """Search one block, whose size the caller has bounded, wherever the queries lie."""
-    shared = queries.sparkSession.sparkContext.broadcast(entries)
+    spark, schema = queries.sparkSession, _hit_schema(queries)
+    if not entries.num_rows:
+        return spark.createDataFrame([], schema)
+    shared = spark.sparkContext.broadcast(entries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = make_block(shared.value) if shared.value.num_rows else None
+        block = make_block(shared.value)
         for batch in batches:
-            yield from block.search(batch) if block else ()
+            yield from block.search(batch)
 
-    return spread(queries.select("query", "vector", "wanted", "bar")).mapInArrow(search, _hit_schema(queries))
+    return spread(queries.select("query", "vector", "wanted", "bar")).mapInArrow(search, schema)
 
 
 def search_tiles(queries: DataFrame, entries: DataFrame, tile: Sequence[str], make_block: BlockMaker) -> DataFrame:

@@ -139,3 +139,9 @@ def test_the_training_sample_is_drawn_from_the_positive_pairs(spark, odd_dir):
     assert tuples(recommender.training_sample(spark, odd_dir)) == pairs
     sample = tuples(recommender.training_sample(spark, odd_dir, size=50))
     assert len(sample) == len(set(sample) & set(pairs)) == 50
+
+
+def test_a_quick_run_learns_from_the_sample_only(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recommender, "SAMPLE_PAIRS", 50)
+    vectors = recommender.train_embeddings(spark, odd_dir, quick=True)
+    assert tuples(vectors.groupBy("kind").sum("n_pairs")) == [("item", 50), ("user", 50)]
