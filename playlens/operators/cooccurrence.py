@@ -38,12 +38,14 @@ def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
 
     def best_in_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block = (scalar.as_py() for scalar in key)
-        shared = np.zeros((block_items, block_items), np.int64)
+        shared, used = np.zeros((block_items, block_items), np.int64), np.empty(0, np.int64)
         for batch in batches:
             _count_pairs(shared, batch)
+            used = np.union1d(used, batch["slots"].flatten().unique())
         if block == other_block:
             np.fill_diagonal(shared, 0)
-        rows, columns = np.divmod(np.flatnonzero(shared > 0), block_items)
+        among_used, columns = np.divmod(np.flatnonzero(shared[used] > 0), block_items)
+        rows = used[among_used]
         yield _best_per_row(shared, rows, columns, (block, other_block), k)
         if block != other_block:
             yield _best_per_row(shared.T, columns, rows, (other_block, block), k)

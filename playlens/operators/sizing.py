@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # The stored bytes that make a task of parsing or tokenizing worth starting.
 _BYTES_PER_BUSY_TASK = 96 * 1024
 
+# Beyond this size an input has enough file splits of its own.
+_MAX_SPREAD_BYTES = 1024**3
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size estimate: the file size of a stored table, and far too high after a join."""
@@ -26,12 +29,11 @@ def shuffle_tasks(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to the cores before work that costs far more than reading it.
 
-    Spark sizes tasks by bytes, so a few megabytes of text would be parsed on one core. An input that gives
-    every core a full file split is returned as it is: large tables are never shuffled for this.
+    Spark sizes tasks by bytes, so a few megabytes of text would be parsed on one core. A large input is
+    returned as it is.
     """
-    spark = df.sparkSession
-    size, cores = estimated_bytes(df), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    if tasks < 2 or size >= cores * spark._jconf.filesMaxPartitionBytes():
+    size = estimated_bytes(df)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
+    if tasks < 2 or size > _MAX_SPREAD_BYTES:
         return df
     return df.repartition(tasks, *keys)
