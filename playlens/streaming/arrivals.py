@@ -20,6 +20,13 @@ REPLAY_BATCHES = 3
 _REPLAY_FILE_BYTES = 128 * 1024**2
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SOURCE_OPTIONS = {
+    # By default Spark silently passes over a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+    # This also frees a stream's progress from one base folder, so that live files can follow a replay.
+    "recursiveFileLookup": True,
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -54,14 +61,14 @@ class Stream:
     def __init__(self, name: str, source: str, data: Tables, out: Tables, arrivals: Arrivals | None):
         self.arrivals = arrivals or replay(data, out, source)
         self.checkpoint = out.path("progress", name)
-        reader = data.spark.readStream.schema(schemas.TABLES[source])
+        reader = data.spark.readStream.schema(schemas.TABLES[source]).options(**_SOURCE_OPTIONS)
         self.rows = reader.option("maxFilesPerTrigger", self.arrivals.files_per_batch).parquet(self.arrivals.folder)
 
     def run(self, result: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Call ``store(batch, batch_id)`` for every batch of ``result``, which is derived from ``rows``.
 
-        After a stop Spark offers the unfinished batch again, under the same id. ``store`` notes the id with
-        every write and asks ``is_behind`` before it, so no table takes a batch twice.
+        After a stop Spark offers the unfinished batch again, under the same id. A write that adds to a table
+        must therefore note the id, and be skipped unless the table ``is_behind``.
         """
 
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,7 @@
 """Streams fed out of order, stopped in the middle of a batch, and started again."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,3 +67,13 @@ def test_copies_of_a_request_in_different_batches_count_once(spark, run_with_a_s
     assert_matches_sql(traffic, odd_dir, jobs_sql.HOURLY_TRAFFIC)
     answered = Tables(spark, out_dir).read("answered_requests").drop("requested_at", "argument")
     assert_matches_sql(answered, odd_dir, answers_sql.ANSWERED_REQUESTS)
+
+
+def test_live_files_follow_a_replay_however_old_they_are(spark, odd_dir, tmp_path, out_dir):
+    reviews = read_table(odd_dir, "reviews")
+    history = write_table(tmp_path / "history", "reviews", reviews[::2])
+    jobs.stream_top_games_by_year(spark, history, out_dir)
+    inbox = write_table(tmp_path / "inbox", "reviews", reviews[1::2])
+    os.utime(f"{inbox}/reviews.parquet", (1e9, 1e9))
+    ranking = jobs.stream_top_games_by_year(spark, history, out_dir, arrivals=Arrivals(inbox))
+    assert_matches_sql(ranking, odd_dir, answers_sql.TOP_GAMES_BY_YEAR)
