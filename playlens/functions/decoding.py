@@ -36,7 +36,7 @@ def decode_in_python(text: Column, data_type: DataType, load: Callable[[str], An
             return pa.array([decode_one(source) for source in texts.to_pylist()], arrow_type)
 
     # Otherwise the optimizer copies the call into every filter on its result, and decodes each text again.
-    return decode.asNondeterministic()(text)
+    return decode.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def load_json_object(source: str) -> dict | None:

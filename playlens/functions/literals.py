@@ -95,7 +95,7 @@ def _decode(text: Column, data_type: DataType | str, notation: _Notation) -> Col
     unusual = F.when(~text.rlike(rf"\A(?:{_plain_form(data_type, notation)})\r?\z"), text)
     for spelling, in_json in notation.as_json.items():
         text = F.replace(text, F.lit(spelling), F.lit(in_json))
-    plain = F.struct(F.from_json(text, data_type).alias("value"))
+    plain = F.struct(F.from_json(text, data_type, {"maxStringLen": str(2**31 - 1)}).alias("value"))
     return F.coalesce(decode_in_python(unusual, data_type, notation.load), plain)["value"]
 
 

@@ -46,7 +46,7 @@ def select_elements(page: Column, selectors: Mapping[str, Selector]) -> Column:
         return pa.array([_ElementFinder(selectors).read(source.as_py() or "") for source in pages], result)
 
     # Otherwise the optimizer copies the call into every filter on its result, and parses each page again.
-    return select.asNondeterministic()(page)
+    return select.asNondeterministic()(F.make_valid_utf8(page))
 
 
 def unescape_all(labels: Column) -> Column:

@@ -12,8 +12,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` for UTF-8 text files, plain or gzipped.
 
     Lines are numbered from 1 in file order, through the files in the order of their names, however Spark
-    splits and packs them into tasks. Only a line feed ends a line.
+    splits and packs them into tasks. Only a line feed ends a line. Bytes that are not UTF-8 become U+FFFD.
     """
     lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
-    located = lines.select("line", F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    located = lines.select(F.make_valid_utf8("line").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
     return number_runs(located, ["file_path", "file_block_start"], "line_no").select("line_no", "line")

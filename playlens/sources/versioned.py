@@ -106,8 +106,9 @@ class VersionedTable:
     ) -> DataFrame:
         latest, kept = self._latest(), {}
         if latest and keep_earlier:
-            if StructType.fromJson(latest.schema).simpleString() != rows.schema.simpleString():
-                raise ValueError(f"The rows added to {self.root} do not have the table's columns and types")
+            stored = latest.file_format, StructType.fromJson(latest.schema).simpleString()
+            if stored != (self.file_format, rows.schema.simpleString()):
+                raise ValueError(f"Rows added to {self.root} must have its file format, columns and types: {stored}")
             kept = self._with_small_parts_merged(latest)
         part, version = self._write_part(rows), latest.version + 1 if latest else 1
         commit = _Commit(version, kept | {part: 0}, self.file_format, rows.schema.jsonValue(), rule, notes)

@@ -73,6 +73,14 @@ def test_dumps_are_read_from_text_and_gzip_files(spark, odd_dir, tmp_path, out_d
     assert {row.issue for row in Tables(spark, out_dir).read("quarantine/game_dump").collect()} == {"bad_line", "no_id"}
 
 
+def test_a_line_cut_off_inside_a_character_is_quarantined(spark, tmp_path, out_dir):
+    # A made-up line, and a copy of it that is deliberately broken.
+    whole = "{'user_id': 'a', 'reviews': [{'review': 'é'}]}".encode()
+    (tmp_path / "review_dump.txt").write_bytes(whole[:-5] + b"\n" + whole)
+    assert tuples(ingest.clean_reviews(spark, str(tmp_path), out_dir).select("line_no", "review")) == [(2, "é")]
+    assert [row["line"][-1] for row in records(Tables(spark, out_dir).read("quarantine/review_dump"))] == ["\ufffd"]
+
+
 def test_validate_dumps(spark, odd_dir, out_dir):
     issues = records(ingest.validate_dumps(spark, odd_dir, out_dir))
     expected = Counter()

@@ -87,6 +87,12 @@ def test_very_long_lists_and_texts_are_read_whole(spark):
     assert decode(spark, from_python_literal, [repr(value), repr(value)[:-1]]) == [value, None]
 
 
+def test_no_string_is_too_long(spark):
+    source = F.concat(F.lit("{'name': '"), F.repeat(F.col("id").cast("string"), 20_100_000), F.lit("'}"))
+    decoded = spark.range(1, numPartitions=1).select(from_python_literal(source, "name string").alias("record"))
+    assert decoded.select(F.length("record.name")).first()[0] == 20_100_000
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.fixed_dictionaries({"title": tricky_text, "tags": st.lists(tricky_text, max_size=2)}), min_size=20))
 def test_every_json_object_is_decoded_to_its_value(spark, values):

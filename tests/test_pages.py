@@ -1,7 +1,7 @@
 """Reading store pages. The pages, malformed ones included, are made up for these tests."""
 
-from playlens.functions.markup import unescape_all
-from playlens.plans.pages import page_attributes
+from playlens.functions.markup import select_elements, unescape_all
+from playlens.plans.pages import SELECTORS, page_attributes
 from playlens.schemas import TABLES
 from tests.odd_rows import MOMENT, PAGE
 from tests.support import evaluate
@@ -43,6 +43,13 @@ def test_cut_off_pages_give_what_is_there(spark):
     assert read(spark, titles, "title") == titles
 
 
+def test_a_page_cut_off_inside_a_character_is_read(spark):
+    def title(page):
+        return select_elements(page.cast("string"), SELECTORS)["title"]["text"]
+
+    assert evaluate(spark, title, [f"{TITLE}Café".encode()[:-1]], "binary") == ["Caf\ufffd"]
+
+
 def test_tags_and_genres(spark):
     tags = {f"{TAGS}</div><a>no</a>": [], f"{TAGS}<a>\xa0a<a><i>b</i></a> no <div><a></a></div></div>": ["a", "b", ""]}
     assert read(spark, tags, "tags") == tags
