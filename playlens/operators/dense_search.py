@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import euclidean_length
 from playlens.operators import tiles
 from playlens.operators.blocks import DenseBlock
-from playlens.operators.ranking import top_n_per_group
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
@@ -55,8 +54,7 @@ def top_dot_products(
     """
     entries = entries.select("entry", "vector")
     if exclude is None:
-        # Of many entries with one vector, only the first ``k`` can ever be chosen.
-        entries = materialize(top_n_per_group(entries.distinct(), ["vector"], ["entry"], k).drop("rank"))
+        entries = materialize(tiles.first_copies(entries.distinct(), k))
     search, asking = _Search(k, decimals, exclude, limits.block_rows), _asking(queries, k, exclude)
     n_entries, n_elements = tiles.index_size(entries)
     if n_elements <= limits.broadcast_elements:

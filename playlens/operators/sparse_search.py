@@ -26,7 +26,6 @@ from playlens.operators import tiles
 from playlens.operators.blocks import SparseBlock, tie_margin
 from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.numbering import number_rows
-from playlens.operators.ranking import top_n_per_group
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
@@ -62,8 +61,7 @@ def most_similar(
     """
     n_entries, n_elements = tiles.index_size(entries)
     asking = queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(_ANY_SCORE).alias("bar"))
-    # Of many entries with one vector, only the first ``k`` can ever be chosen.
-    entries = top_n_per_group(entries, ["vector"], ["entry"], k).select("entry", "vector")
+    entries = tiles.first_copies(entries, k)
     if n_elements <= limits.broadcast_elements:
         return tiles.search_broadcast(asking, entries.toArrow(), _make_block)
 

@@ -40,6 +40,13 @@ def index_size(entries: DataFrame) -> tuple[int, int]:
     return n_entries, n_elements or 0
 
 
+def first_copies(entries: DataFrame, k: int) -> DataFrame:
+    """Of distinct entries with one and the same vector, only the first ``k``: the others can never be chosen."""
+    # With the hash in front, sorting rarely has to compare whole vectors.
+    hashed = entries.withColumn("hash", F.xxhash64("vector"))
+    return top_n_per_group(hashed, ["hash", "vector"], ["entry"], k).select("entry", "vector")
+
+
 def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMaker) -> DataFrame:
     """Search one block, whose size the caller has bounded, wherever the queries lie."""
     spark, schema = queries.sparkSession, _hit_schema(queries)
