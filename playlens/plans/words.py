@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import adjacent_pairs
-from playlens.functions.text import has_letter, tokens
+from playlens.functions.text import has_letter, tokens, tokens_as_typed
 from playlens.operators.joins import lookup_join
-from playlens.operators.ranking import top_n
+from playlens.operators.ranking import largest_groups
 from playlens.operators.sizing import spread
 
 CLOUD_WORDS = 200
@@ -21,8 +21,10 @@ def without_stop_words(df: DataFrame, column: str, stop_words: DataFrame) -> Dat
 
 def word_frequencies(reviews: DataFrame, stop_words: DataFrame, n: int = CLOUD_WORDS) -> DataFrame:
     """The ``n`` most frequent words, each weighed against the most frequent."""
-    words = spread(reviews.select("review")).select(F.explode(tokens(F.col("review"))).alias("word"))
-    ranked = _most_frequent(words, stop_words, n)
+    typed = spread(reviews.select("review")).select(F.explode(tokens_as_typed(F.col("review"))).alias("typed"))
+    # Mentioning the count keeps the optimizer from moving the work on each spelling down to each occurrence.
+    word = F.when(F.col("count") > 0, F.lower("typed")).alias("word")
+    ranked = _most_frequent(typed.groupBy("typed").count().select(word, "count"), ["word"], stop_words, n)
     return ranked.withColumn("weight", F.col("n") / F.first("n").over(Window.orderBy("rank")))
 
 
@@ -30,7 +32,8 @@ def bigram_frequencies(reviews: DataFrame, stop_words: DataFrame, n: int = CLOUD
     """The ``n`` most frequent pairs of adjacent words, marking a word that follows itself."""
     tokenized = spread(reviews.select("review")).select(tokens(F.col("review")).alias("tokens"))
     pairs = tokenized.select(F.inline(adjacent_pairs(F.col("tokens"))).alias("word1", "word2"))
-    return _most_frequent(pairs, stop_words, n).withColumn("doubled", F.col("word1") == F.col("word2"))
+    ranked = _most_frequent(pairs.withColumn("count", F.lit(1)), ["word1", "word2"], stop_words, n)
+    return ranked.withColumn("doubled", F.col("word1") == F.col("word2"))
 
 
 def doubled_word_reviews(reviews: DataFrame) -> DataFrame:
@@ -50,9 +53,8 @@ def doubled_word_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(occurrences: DataFrame, stop_words: DataFrame, n: int) -> DataFrame:
-    """Rank the distinct rows of ``occurrences`` in which every column is a word that carries a topic."""
-    columns = occurrences.columns
+def _most_frequent(counted: DataFrame, columns: list[str], stop_words: DataFrame, n: int) -> DataFrame:
+    """Rank the values of ``columns`` by their summed ``count``, where each is a word that carries a topic."""
     for column in columns:
-        occurrences = without_stop_words(occurrences, column, stop_words).where(has_letter(F.col(column)))
-    return top_n(occurrences.groupBy(*columns).agg(F.count("*").alias("n")), [F.desc("n"), *columns], n)
+        counted = without_stop_words(counted, column, stop_words).where(has_letter(F.col(column)))
+    return largest_groups(counted, columns, F.sum("count").alias("n"), n)

@@ -110,6 +110,15 @@ def test_only_short_lived_results_are_removed_early(spark):
     assert [files.exists(spark, df.inputFiles()[0]) for df in (lasting, passing)] == [True, False]
 
 
+def test_one_machine_gets_a_folder_of_its_own_only_if_none_is_named():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    named = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"}))
+    own = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert (named, chosen) == ("hdfs:///x", [named, own])
+    assert Path(own).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
