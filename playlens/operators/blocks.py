@@ -67,10 +67,13 @@ class DenseBlock:
             rows, columns = _contenders(scores, ids, wanted[asking], bars[asking], self.decimals)
             # A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie.
             exact = sum(ours[rows] * theirs[columns] for ours, theirs in zip(vectors[asking].T, by_dimension))
-            best = best.plus(_Hits(asking[rows], ids[columns], exact)).best(wanted, self.decimals)
-            last = best.take(best.ranks() == wanted[best.rows])
+            new = _Hits(asking[rows], ids[columns], exact)
+            challenged = np.isin(best.rows, new.rows)
+            merged = best.take(challenged).plus(new).best(wanted, self.decimals)
+            best = best.take(~challenged).plus(merged)
+            last = merged.take(merged.ranks() == wanted[merged.rows])
             bars[last.rows] = last.scores - tie_margin(np.abs(last.scores), self.decimals)
-        return best.as_batch(queries)
+        return best.take(np.argsort(best.rows, kind="stable")).as_batch(queries)
 
 
 class SparseBlock:
