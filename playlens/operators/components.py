@@ -32,14 +32,28 @@ def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIM
     def reduced(df: DataFrame) -> DataFrame:
         return df.mapInArrow(reduce_locally, "node bigint, root bigint")
 
-    stars = reduced(links.select([F.col(name).cast("bigint") for name in links.columns]))
+    stars = materialize(reduced(links.select([F.col(name).cast("bigint") for name in links.columns])))
+    # The more links a task sees together, the fewer passes are needed, so every task gets a full batch.
+    tasks = stars.count() // links_at_a_time + 1
     while True:
-        stars = materialize(reduced(stars.distinct()))
+        stars = materialize(reduced(stars.distinct().coalesce(tasks)))
         if _are_separate_stars(stars):
             return stars
         stars = _small_star(materialize(_large_star(stars)))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: every node's smallest relative, given those known so far and further links."""
+    root, left, right = root.copy(), root[left], root[right]
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _smallest_roots(stars: DataFrame) -> DataFrame:
     return stars.groupBy("node").agg(F.min("root").alias("smallest"))
 
@@ -77,12 +91,6 @@ def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Links that join the same nodes, from each to the smallest that it reaches within the batch."""
     nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
-    root, (left, right) = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
+    root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
     attached = nodes[root] != nodes
     return pa.record_batch({"node": nodes[attached], "root": nodes[root][attached]})

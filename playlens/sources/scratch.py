@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write")
         folder = tempfile.mkdtemp(prefix="playlens-")
     if not in_use:
@@ -40,22 +41,29 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint it lets later steps read only the columns
     they need, and it tells the planner the true size of the result.
     """
-    spark = df.sparkSession
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    _made_in_scope.get([]).append(folder)
-    path = files.join(folder.path, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _made_in_scope.get([]))
 
 
 @contextmanager
-def short_lived() -> Iterator[None]:
-    """Remove the tables that were materialized inside the block when it ends, as an endless job has to."""
-    made: list[files.TemporaryFolder] = []
-    outside = _made_in_scope.set(made)
+def short_lived() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that were materialized inside the block when it ends.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
+    outer, made = _made_in_scope.get([]), []
+    token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda result: _store(result, outer)
     finally:
-        _made_in_scope.reset(outside)
+        _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _store(df: DataFrame, scope: list[files.TemporaryFolder]) -> DataFrame:
+    spark = df.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    scope.append(folder)
+    path = files.join(folder.path, "rows")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
