@@ -64,7 +64,7 @@ def _deal_into_blocks(members: DataFrame, block_items: int) -> DataFrame:
     least_room = max(1, math.ceil(members.count() / fewest_blocks / block_items))
     sizes = members.groupBy("item").agg(F.count("*").alias("n_groups"))
     sizes = sizes.withColumn("room", F.greatest("n_groups", F.lit(least_room)))
-    block = F.floor((F.col("running") - F.col("room")) / (least_room * block_items))
+    block = F.floor((F.col("running_room") - F.col("room")) / (least_room * block_items))
     dealt = running_total(sizes, [], [F.desc("n_groups"), "item"], "room").withColumn("block", block)
     slot = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
     return dealt.select("item", "n_groups", "block", slot.alias("slot"))

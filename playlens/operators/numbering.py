@@ -38,25 +38,21 @@ def number_runs(df: DataFrame, run: Sequence[str], into: str) -> DataFrame:
     return marked.join(F.broadcast(shifts), list(run)).select(*df.columns, number.alias(into))
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to and including each row of its group, and the group's ``total``.
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *amounts: str) -> DataFrame:
+    """For each amount, add ``running_<amount>``, its sum up to and including each row, and ``total_<amount>``.
 
-    Keys must not be null. Without keys the whole table is one group.
+    Both are per group. Keys must not be null, and without keys the whole table is one group.
     """
     ranged = df.repartitionByRange(*keys, *order)
     ranged = materialize(ranged.withColumns({"_table": F.lit(0), "_range": F.spark_partition_id()}))
     group = ["_table", *keys]
     ranges_of_group = Window.partitionBy(*group)
-    offsets = (
-        ranged.groupBy(*group, "_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *group,
-            "_range",
-            (F.sum("_weight").over(ranges_of_group.orderBy("_range")) - F.col("_weight")).alias("_before"),
-            F.sum("_weight").over(ranges_of_group).alias("total"),
-        )
-    )
+    earlier_ranges = ranges_of_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_before") + F.sum(weight).over(so_far)
-    return ranged.join(offsets, [*group, "_range"]).select(*df.columns, running.alias("running"), "total")
+    offsets = ranged.groupBy(*group, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
+    added = []
+    for name in amounts:
+        before = F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0))
+        offsets = offsets.withColumns({f"_before_{name}": before, f"total_{name}": F.sum(name).over(ranges_of_group)})
+        added += [(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}"), f"total_{name}"]
+    return ranged.join(offsets.drop(*amounts), [*group, "_range"]).select(*df.columns, *added)

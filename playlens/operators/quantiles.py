@@ -21,9 +21,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: M
     positioned = running_total(counts, keys, [value], "count")
 
     def quantile(fraction: float) -> Column:
-        position = (F.col("total") - 1) * fraction
-        below = F.min(F.when(F.col("running") > F.floor(position), F.col(value)))
-        above = F.min(F.when(F.col("running") > F.ceil(position), F.col(value)))
+        position = (F.col("total_count") - 1) * fraction
+        below = F.min(F.when(F.col("running_count") > F.floor(position), F.col(value)))
+        above = F.min(F.when(F.col("running_count") > F.ceil(position), F.col(value)))
         part = F.max(position - F.floor(position))
         return F.when(below == above, below).otherwise(below * (1 - part) + above * part)
 
