@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.operators.sizing import fits_broadcast, shuffle_tasks
+from playlens.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_tasks
 from playlens.sources.scratch import materialize
 
 # The most keys that are salted. Any other key holds under a thousandth of the rows.
@@ -30,7 +30,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join cannot do a '{how}' join")
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
+    if estimated_bytes(lookup) > broadcast_limit(lookup) and not _is_stored(lookup):
         # The estimate for a derived table can be far too high. Storing it costs less than shuffling the facts.
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
@@ -50,7 +50,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     leading = [name for name in facts.columns if name not in keys][:2]
     split = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *leading), salts).cast("int"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, the planner would go by the compressed size and might broadcast after all.
+    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,6 +59,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def _is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is a table as it was read."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """``(_hash, _salts)`` for at most ``MAX_HOT_KEYS`` keys that need more than one piece."""
     counts = facts.groupBy(key_hash.alias("_hash")).count()

@@ -1,8 +1,13 @@
-"""Decisions that depend on how large a DataFrame is, taken from the planner's statistics without a scan."""
+"""Decisions that depend on how large a DataFrame is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# What Spark's rows spend on a value of fixed width, or on pointing to one of another kind.
+_SLOT_BYTES = 8
 
 # The stored bytes that make a task of parsing or tokenizing worth starting.
 _BYTES_PER_BUSY_TASK = 96 * 1024
@@ -16,9 +21,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take, by a scan. Repetitive data can be a hundred times its files."""
+    return df.agg(F.sum(_bytes_of(F.struct("*"), df.schema))).first()[0] or 0
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the decoded rows are within the broadcast limit. Only a table that looks small is scanned."""
+    return estimated_bytes(df) <= broadcast_limit(df) and decoded_bytes(df.coalesce(1)) <= broadcast_limit(df)
 
 
 def shuffle_tasks(df: DataFrame) -> int:
@@ -37,3 +52,19 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if tasks < 2 or size > _MAX_SPREAD_BYTES:
         return df
     return df.repartition(tasks, *keys)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, element))
+        case MapType(keyType=keys, valueType=values):
+            content = _bytes_of(F.map_keys(value), ArrayType(keys)) + _bytes_of(F.map_values(value), ArrayType(values))
+        case _:
+            return slot
+    return slot + F.coalesce(content, F.lit(0))

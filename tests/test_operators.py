@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlens.operators import prefilter
 from playlens.operators.components import connected_components
 from playlens.operators.cooccurrence import top_partners
 from playlens.operators.factorization import Training, factorize
@@ -16,7 +17,8 @@ from playlens.operators.numbering import number_rows, running_total
 from playlens.operators.quantiles import exact_quantiles
 from playlens.operators.ranking import keep_first, keep_last, largest_groups, top_n_per_group
 from playlens.operators.sampling import sample_exactly
-from playlens.operators.sizing import spread
+from playlens.operators.sizing import decoded_bytes, estimated_bytes, spread
+from playlens.sources.scratch import materialize
 from tests.support import largest_share, physical_plan, tuples
 
 
@@ -62,6 +64,24 @@ def test_only_a_small_lookup_is_broadcast(spark, skewed):
         assert ("SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, "key", "left"))) == shuffled
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed):
+    labels = F.array_repeat(F.struct(F.lit("label " * 200).alias("name")), 5).alias("labels")
+    lookup = materialize(spark.range(5000).select(F.col("id").alias("key"), labels))
+    assert estimated_bytes(lookup) < 10**6 < 30 * 10**6 < decoded_bytes(lookup)
+    assert "SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("slot_bits", [1, 20], ids=["full_filter", "sparse_filter"])
+def test_prefiltered_joins_equal_plain_ones(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(prefilter, "SLOT_BITS", slot_bits)
+    wide = spark.range(900, numPartitions=2).selectExpr("nullif(id % 700, 5) AS key", "id AS payload")
+    narrow = spark.range(0, 1000, 5, numPartitions=1).selectExpr("nullif(id, 10) AS key", "-id AS finding")
+    for join, how in ((prefilter.inner_join, "inner"), (prefilter.left_join, "left"), (prefilter.anti_join, "anti")):
+        assert tuples(join(wide, narrow, ["key"])) == tuples(wide.join(narrow, "key", how))
+    passed = prefilter.possible_matches(wide, narrow, ["key"]).count()
+    assert passed < 200 if slot_bits == 20 else passed > 800
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10**6)))
     assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
