@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.functions.arrays import once
 from playlens.llm import spans
 from playlens.llm.reply_trees import best_branches
 
@@ -68,7 +69,7 @@ class ChatTemplate:
         def text_of(data: Column, span: Column) -> Column:
             return self.unescape(F.substr(data, span["start"] + 1, span["stop"] - span["start"]).cast("string"))
 
-        return spans.once(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda s: text_of(data, s)))
+        return once(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda s: text_of(data, s)))
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:

@@ -14,8 +14,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm import prefilter, spans
+from playlens.functions.arrays import once
+from playlens.llm import spans
 from playlens.llm.rows import DOCUMENT_KEY, or_empty, pack_documents, unpack
+from playlens.operators import prefilter
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
@@ -136,4 +138,4 @@ def _overlap_around_hit(overlap: Overlap) -> Column:
         return F.when(F.size(shifts) > 0, F.array(spans.span(first + shifts[0], first + F.array_max(shifts) + width)))
 
     differs = F.zip_with("around", "expected", lambda word, expected: (word != expected).cast("int"))
-    return spans.once(spans.once(differs, good_shifts), covering)
+    return once(once(differs, good_shifts), covering)

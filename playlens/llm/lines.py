@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm import prefilter, spans
+from playlens.functions.arrays import once
+from playlens.llm import spans
 from playlens.llm.rows import DOCUMENT_KEY, identified, pack_documents, unpack
 from playlens.llm.words import BLANKS
+from playlens.operators import prefilter
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
@@ -72,7 +74,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         return F.transform(F.slice(lines, window, F.size(lines)), at)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS_IN_A_LINE)))
-    return texts.select(*DOCUMENT_KEY, F.inline(spans.once(F.array_compact(F.transform(trimmed, hashed)), windows_of)))
+    return texts.select(*DOCUMENT_KEY, F.inline(once(F.array_compact(F.transform(trimmed, hashed)), windows_of)))
 
 
 def _later_spans(windows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlens.functions.arrays import once
+
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -47,8 +47,3 @@ def outside(items: Column, spans: Column) -> Column:
         return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(array, start + 1, stop - start)))
 
     return once(items, gaps)
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
