@@ -59,6 +59,12 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that the caller has just made itself."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that lasts until it is removed or the application ends."""
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from playlens import schemas
 from playlens.sources import files, scratch
 from playlens.sources.csv_files import read_csv, read_header, write_csv
+from playlens.sources.releases import Draft, Release
 from playlens.sources.text_lines import read_lines
 from playlens.sources.versioned import VersionedTable
 
@@ -18,13 +22,15 @@ _DUMP_SUFFIXES = (".parquet", ".txt", ".json", ".json.gz")
 class Tables:
     """The tables under ``root``. One job's output folder can be the next job's input folder.
 
-    A table called ``name`` is a versioned table ``name/``, or a file or folder ``name.parquet`` or ``name.csv``.
-    A dump is a table of numbered lines, or text in ``name.txt``, ``name.json`` or ``name.json.gz``.
+    A table called ``name`` is part of the folder's release, a versioned table ``name/``, or a file or folder
+    ``name.parquet`` or ``name.csv``. A dump is a table of numbered lines, or text in ``name.txt``, ``name.json`` or
+    ``name.json.gz``. One object reads one release throughout, until it publishes the next itself.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, str(root))
+        self.release = Release(spark, self.root)
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> Tables:
@@ -37,8 +43,17 @@ class Tables:
 
     def versioned(self, name: str, file_format: str = "parquet") -> VersionedTable:
         """The versioned table of that name, which need not exist yet."""
+        self._check_is_not_released(name)
         return VersionedTable(self.spark, self.path(name), file_format)
 
+    @contextmanager
+    def publishing(self, inputs: str | None = None) -> Iterator[Draft]:
+        """A draft whose tables become visible together if the block ends well."""
+        draft = Draft(self.release, inputs)
+        yield draft
+        draft.publish()
+        self.release = Release(self.spark, self.root)
+
     def has(self, name: str) -> bool:
         """Whether there is a table of that name."""
         return self._find(name) is not None
@@ -52,9 +67,9 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema if it has one."""
+        if table := self._committed(name):
+            return table.read()
         path, schema = self.locate(name), schemas.TABLES.get(name)
-        if path == self.path(name):
-            return self.versioned(name).read()
         if path.endswith(".parquet"):
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         if path.endswith(".csv"):
@@ -65,19 +80,22 @@ class Tables:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the Parquet table ``name``, and return it as read back."""
+        self._check_is_not_released(name)
         path = self.path(f"{name}.parquet")
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the CSV folder ``name``, and return it as read back."""
+        self._check_is_not_released(name)
         path = self.path(f"{name}.csv")
         write_csv(rows, path, mode="overwrite")
         return read_csv(self.spark, path, rows.schema)
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of these tables does."""
-        return files.fingerprint(self.spark, [self.locate(name) for name in names])
+        places = [table.folders() if (table := self._committed(name)) else [self.locate(name)] for name in names]
+        return files.fingerprint(self.spark, [path for paths in places for path in paths])
 
     def check(self, name: str, *columns: str) -> None:
         """Raise unless the stored table has these columns, by default all, with their declared types."""
@@ -91,9 +109,18 @@ class Tables:
         if problems:
             raise ValueError(f"Table '{name}' in {self.root}: {'; '.join(problems)}")
 
+    def _check_is_not_released(self, name: str) -> None:
+        if name in self.release.versions:
+            raise ValueError(f"'{name}' is part of the release in {self.root}, and cannot be written on its own")
+
+    def _committed(self, name: str) -> VersionedTable | None:
+        if name in self.release.versions:
+            return self.release.table(name)
+        return table if (table := self.versioned(name)).exists() else None
+
     def _find(self, name: str) -> str | None:
-        if self.versioned(name).exists():
-            return self.path(name)
+        if table := self._committed(name):
+            return table.root
         return next((path for path in map(self.path, _file_names(name)) if files.exists(self.spark, path)), None)
 
 

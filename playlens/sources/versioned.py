@@ -23,6 +23,9 @@ from playlens.sources.csv_files import read_csv, write_csv
 # thus keeps few folders, and each of its rows is rewritten only a few times.
 PARTS_PER_MERGE = 32
 
+# How many versions stay readable when a table discards old ones, so that readers can finish.
+KEPT_VERSIONS = 10
+
 
 class UpsertRule(NamedTuple):
     """Which row survives among those equal in ``key``: the first in ``order``, or with ``latest`` the last."""
@@ -48,12 +51,17 @@ class _Commit(NamedTuple):
 
 
 class VersionedTable:
-    """A table under ``root``. The ``notes`` of a write are committed with its rows, to record progress."""
+    """A table under ``root``. The ``notes`` of a write are committed with its rows, to record progress.
+
+    With a ``version``, the object shows the table as it was after that write, and cannot write.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", version: int | None = None):
         self.spark = spark
         self.root = root
         self.file_format = file_format
+        self.version = version
+        self._own_parts: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -64,6 +72,10 @@ class VersionedTable:
         commit = self._latest()
         return commit.notes if commit else {}
 
+    def current_version(self) -> int:
+        """The number of the latest write, counted from 1."""
+        return self._current().version
+
     def is_built_from(self, inputs: str) -> bool:
         """Whether the latest write has this table's file format and noted this fingerprint of its inputs."""
         commit = self._latest()
@@ -83,33 +95,50 @@ class VersionedTable:
         commit = self._current()
         return self._scan(commit, list(commit.parts)[-1:])
 
-    def read_all_writes(self) -> DataFrame:
-        """The rows that any write was ever given, superseded ones included."""
-        current = self._current()
-        commits = [self._load(self._commit_path(f"{version:08d}")) for version in range(1, current.version + 1)]
-        return self._scan(current, [list(commit.parts)[-1] for commit in commits])
-
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, notes, keep_earlier=False)
+        return self._commit(rows, notes, base=None)
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        return self._commit(rows, notes, keep_earlier=True)
+    def append(self, rows: DataFrame, onto: int | None = None, merge_parts: bool = True, **notes: Any) -> DataFrame:
+        """Add ``rows`` to the current rows, or to those of the version ``onto``, and return them as stored.
+
+        Without ``merge_parts``, earlier rows are sure to stay in their files.
+        """
+        base = self._load(self._commit_path(f"{onto:08d}")) if onto else self._latest()
+        return self._commit(rows, notes, base, merge_parts=merge_parts)
 
     def upsert(self, rows: DataFrame, rule: UpsertRule, **notes: Any) -> None:
         """Merge in ``rows``, which hold each key once. Only they are written; readers apply the rule."""
-        self._commit(rows, notes, keep_earlier=True, rule=rule)
+        self._commit(rows, notes, self._latest(), rule)
+
+    def discard_superseded(self, keep_versions: int = KEPT_VERSIONS) -> None:
+        """Remove the folders that this object wrote and that none of the last versions needs.
+
+        A job that writes again and again thus takes bounded space. What earlier runs wrote is never touched.
+        """
+        last = self.current_version()
+        recent = range(max(last - keep_versions, 0) + 1, last + 1)
+        needed = {part for version in recent for part in self._load(self._commit_path(f"{version:08d}")).parts}
+        for part in self._own_parts - needed:
+            files.remove_own(self.spark, files.join(self.root, part))
+        self._own_parts &= needed
 
     def _commit(
-        self, rows: DataFrame, notes: dict[str, Any], keep_earlier: bool, rule: UpsertRule | None = None
+        self,
+        rows: DataFrame,
+        notes: dict[str, Any],
+        base: _Commit | None,
+        rule: UpsertRule | None = None,
+        merge_parts: bool = True,
     ) -> DataFrame:
+        if self.version:
+            raise ValueError(f"Version {self.version} of {self.root} can only be read")
         latest, kept = self._latest(), {}
-        if latest and keep_earlier:
-            stored = latest.file_format, StructType.fromJson(latest.schema).simpleString()
+        if base:
+            stored = base.file_format, StructType.fromJson(base.schema).simpleString()
             if stored != (self.file_format, rows.schema.simpleString()):
                 raise ValueError(f"Rows added to {self.root} must have its file format, columns and types: {stored}")
-            kept = self._with_small_parts_merged(latest)
+            kept = self._with_small_parts_merged(base) if merge_parts else base.parts
         part, version = self._write_part(rows), latest.version + 1 if latest else 1
         commit = _Commit(version, kept | {part: 0}, self.file_format, rows.schema.jsonValue(), rule, notes)
         files.create(self.spark, self._commit_path(f"{version:08d}"), json.dumps(commit._asdict()).encode())
@@ -129,6 +158,7 @@ class VersionedTable:
             write_csv(rows, files.join(self.root, part))
         else:
             rows.write.parquet(files.join(self.root, part))
+        self._own_parts.add(part)
         return part
 
     def _merged(self, commit: _Commit, parts: list[str]) -> DataFrame:
@@ -148,7 +178,7 @@ class VersionedTable:
         return commit
 
     def _latest(self) -> _Commit | None:
-        path = files.last_match(self.spark, self._commit_path("*"))
+        path = files.last_match(self.spark, self._commit_path(f"{self.version:08d}" if self.version else "*"))
         return self._load(path) if path else None
 
     def _load(self, path: str) -> _Commit:

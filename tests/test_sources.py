@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from playlens.jobs.answers import build_answer_tables
 from playlens.jobs.handover import games_csv_round_trip
 from playlens.sources import files, scratch, versioned
 from playlens.sources.tables import Tables
@@ -98,6 +99,46 @@ def test_upserts_keep_the_winner_through_compaction(spark, folder, monkeypatch):
     assert len(table.folders()) <= 2
 
 
+def test_a_table_discards_only_the_old_versions_that_it_wrote_itself(spark, folder):
+    of_an_earlier_run = folder.versioned("numbers").replace(spark.range(1))
+    table = folder.versioned("numbers")
+    written = [table.replace(spark.range(1)) for _ in range(3)]
+    table.discard_superseded(keep_versions=2)
+    assert [files.exists(spark, df.inputFiles()[0]) for df in (of_an_earlier_run, *written)] == [True, False, True, True]
+
+
+def test_released_tables_change_together_and_a_stopped_draft_is_taken_up_or_passed_over(spark, folder, out_dir):
+    def numbers(*values):
+        return lambda: spark.range(*values)
+
+    def stop_after_appending(inputs, rows):
+        with pytest.raises(Stopped), folder.publishing(inputs) as draft:
+            draft.append("log", rows)
+            raise Stopped
+
+    with folder.publishing() as draft:
+        draft.replace("log", numbers(1))
+        draft.replace("total", numbers(1))
+    reader = Tables(spark, out_dir)
+    stop_after_appending("given up", numbers(7, 8))
+    stop_after_appending("taken up", numbers(1, 2))
+    assert tuples(Tables(spark, out_dir).read("log")) == [(0,)]
+    with folder.publishing("taken up") as draft:
+        draft.append("log", pytest.fail)
+        draft.replace("total", numbers(1, 2))
+    assert [tuples(folder.read(name)) for name in ("log", "total")] == [[(0,), (1,)], [(1,)]]
+    assert [tuples(reader.read(name)) for name in ("log", "total")] == [[(0,)], [(0,)]]
+    with pytest.raises(ValueError, match="part of the release"):
+        folder.write("log", spark.range(1))
+
+
+def test_a_job_that_stores_its_result_leaves_no_temporary_tables(spark, small_dir, out_dir):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("playlens-temporary-*"))
+    assert not build_answer_tables(spark, small_dir, out_dir).isEmpty()
+    assert set(shared.rglob("playlens-temporary-*")) == before
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
@@ -105,9 +146,10 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_only_short_lived_results_are_removed_early(spark):
     lasting = scratch.materialize(spark.range(3))
-    with scratch.short_lived():
+    with scratch.short_lived() as keep:
         passing = scratch.materialize(spark.range(3))
-    assert [files.exists(spark, df.inputFiles()[0]) for df in (lasting, passing)] == [True, False]
+        kept = keep(passing)
+    assert [files.exists(spark, df.inputFiles()[0]) for df in (lasting, passing, kept)] == [True, False, True]
 
 
 def test_one_machine_gets_a_folder_of_its_own_only_if_none_is_named():
@@ -119,7 +161,8 @@ def test_one_machine_gets_a_folder_of_its_own_only_if_none_is_named():
     assert Path(own).is_dir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
