@@ -3,6 +3,8 @@
 Entries are ``(entry, vector)``. Queries are ``(query, vector, wanted, bar)``: a query gets its ``wanted`` best
 entries among those that score at least ``bar``. Scores are compared at ``decimals`` places, or exactly, and ties
 go to the smaller entry. The scores of all other pairs never leave the task.
+
+A dense query may also have a list of ``excluded`` entries, and a sparse one a number that entries must be ``below``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 
 # These bound the matrix of scores that a task holds at a time.
 _QUERIES_AT_A_TIME = 256
-_DENSE_ENTRIES_AT_A_TIME = 2048
+_DENSE_VECTORS_AT_A_TIME = 1024
 _SPARSE_SCORES_AT_A_TIME = 2**22
 
 # Terms in more than this share of a block's entries are multiplied as a dense matrix.
@@ -37,16 +39,20 @@ def tie_margin(magnitude, decimals: int | None):
 
 
 class DenseBlock:
-    """Vectors are numeric arrays of one size. An entry that comes with several vectors scores with its best."""
+    """Vectors are numeric arrays of one size, and ``entry`` is the list of all entries that have the vector.
+
+    Each vector is multiplied once. An entry that comes with several vectors scores with its best.
+    """
 
     def __init__(self, entries: pa.Table, decimals: int | None):
         self.decimals = decimals
-        ids, vectors = entries["entry"].to_numpy(), _as_matrix(entries["vector"].combine_chunks())
+        lists, vectors = entries["entry"].combine_chunks(), as_matrix(entries["vector"].combine_chunks())
         lengths = np.linalg.norm(vectors, axis=1)
         self.longest_first = []
-        for part in np.array_split(np.argsort(-lengths), 1 + len(ids) // _DENSE_ENTRIES_AT_A_TIME):
-            by_id = part[np.argsort(ids[part])]
-            self.longest_first.append((lengths[part[0]], ids[by_id], vectors[by_id].T.copy()))
+        for part in np.array_split(np.argsort(-lengths), 1 + len(vectors) // _DENSE_VECTORS_AT_A_TIME):
+            owners, ids = _elements(lists.take(part))
+            by_id = np.argsort(ids)
+            self.longest_first.append((lengths[part[0]], ids[by_id], owners[by_id], vectors[part].T.copy()))
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``(query, rank, entry, score)``."""
@@ -54,19 +60,22 @@ class DenseBlock:
 
     def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """Go through the parts. A query stops at the entries that are too short to reach its last place."""
-        vectors, wanted = _as_matrix(queries["vector"]), queries["wanted"].to_numpy()
+        vectors, wanted = as_matrix(queries["vector"]), queries["wanted"].to_numpy()
         lengths, bars = np.linalg.norm(vectors, axis=1), queries["bar"].to_numpy().copy()
         best = _NO_HITS
-        for longest, ids, by_dimension in self.longest_first:
+        for longest, ids, owners, by_dimension in self.longest_first:
             asking = np.flatnonzero(lengths * longest >= bars)
             if not len(asking):
                 break
-            scores = vectors[asking] @ by_dimension
+            scores = (vectors[asking] @ by_dimension).take(owners, axis=1)
             # Everything ties for a zero vector, so only the smallest ids need to contend.
             scores[lengths[asking] == 0] = np.arange(len(ids), 0, -1)
+            if "excluded" in queries.column_names:
+                _rule_out(scores, ids, queries["excluded"].take(asking))
             rows, columns = _contenders(scores, ids, wanted[asking], bars[asking], self.decimals)
             # A matrix product's last bits depend on its shape. Summed in a fixed order, equal vectors tie.
-            exact = sum(ours[rows] * theirs[columns] for ours, theirs in zip(vectors[asking].T, by_dimension))
+            chosen = owners[columns]
+            exact = sum(ours[rows] * theirs[chosen] for ours, theirs in zip(vectors[asking].T, by_dimension))
             new = _Hits(asking[rows], ids[columns], exact)
             challenged = np.isin(best.rows, new.rows)
             merged = best.take(challenged).plus(new).best(wanted, self.decimals)
@@ -77,10 +86,10 @@ class DenseBlock:
 
 
 class SparseBlock:
-    """Vectors are arrays of structs with a ``term`` and a ``weight``."""
+    """Vectors are arrays of structs with a ``term`` and a ``weight``. An entry that comes twice counts once."""
 
     def __init__(self, entries: pa.Table, decimals: int):
-        entries = entries.sort_by("entry")
+        entries = entries.take(np.unique(entries["entry"].to_numpy(), return_index=True)[1])
         self.decimals, self.ids, vectors = decimals, entries["entry"].to_numpy(), entries["vector"].combine_chunks()
         counts = pc.value_counts(vectors.flatten().field("term")).sort("descending", by="counts")
         self.terms, self.n_postings = counts.field("values"), counts.field("counts").to_numpy()
@@ -99,6 +108,8 @@ class SparseBlock:
 
     def _search_strip(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         scores, wanted = self._multiply(queries["vector"]), queries["wanted"].to_numpy()
+        if "below" in queries.column_names:
+            scores[self.ids >= queries["below"].to_numpy()[:, None]] = -np.inf
         rows, columns = _contenders(scores, self.ids, wanted, queries["bar"].to_numpy(), self.decimals)
         hits = _Hits(rows, self.ids[columns], scores[rows, columns])
         # Thousands of entries can tie. Only the first of such a run can win a place, so the rest is not sorted.
@@ -173,8 +184,22 @@ def _contenders(
         places = np.minimum(wanted, len(first_of_id))
         groups = first_of_id[:: max(1, len(first_of_id) // (_GROUPS_PER_PLACE * places.max()))]
         best = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
-        bars = np.maximum(bars, best[np.arange(len(best)), -places] - tie_margin(np.abs(best).max(axis=1), decimals))
-    return np.divmod(np.flatnonzero(scores >= bars[:, None]), len(ids))
+        magnitude = np.abs(np.nan_to_num(best, neginf=0)).max(axis=1)
+        bars = np.maximum(bars, best[np.arange(len(best)), -places] - tie_margin(magnitude, decimals))
+    return np.divmod(np.flatnonzero(scores >= np.nan_to_num(bars)[:, None]), len(ids))
+
+
+def _rule_out(scores: np.ndarray, ids: np.ndarray, excluded: pa.ListArray) -> None:
+    """Give each row's excluded ids a score that is below every bar."""
+    rows, unwanted = _elements(excluded)
+    first = np.searchsorted(ids, unwanted)
+    counts = np.searchsorted(ids, unwanted, side="right") - first
+    scores[np.repeat(rows, counts), concatenated_ranges(first, counts)] = -np.inf
+
+
+def _elements(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element. A null list has none."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy()
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
@@ -185,5 +210,6 @@ def _strips(queries: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     return (queries.slice(start, size) for start in range(0, queries.num_rows, size))
 
 
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Equally long lists as rows of doubles."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

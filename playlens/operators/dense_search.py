@@ -4,6 +4,9 @@ A score is at most the product of the two lengths. So every query first meets a
 entries, which sets a bar, and then only the entries that are long enough to reach it (after Teflioudi, Gemulla
 and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Learned vectors differ widely in
 length, and most queries end early. Vectors of one length cannot be pruned, and are compared tile by tile.
+
+The approximate search uses that queries which point the same way want the same entries. A sample of the queries is
+searched exactly, for a shortlist each, and every query is compared only with the shortlists of the nearest ones.
 """
 
 from __future__ import annotations
@@ -11,17 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length
 from playlens.operators import tiles
-from playlens.operators.blocks import DenseBlock
+from playlens.operators.blocks import DenseBlock, as_matrix
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
@@ -30,8 +31,13 @@ from playlens.sources.scratch import materialize
 _BAND_RATIO = 1.15
 _LAST_BAND = 40
 
-# An approximate search groups the entries around at most this many directions, which are broadcast.
+# The approximate search broadcasts at most this many sampled queries, and every query visits a few of them.
 _MAX_DIRECTIONS = 2**15
+_DIRECTIONS_PER_QUERY = 3
+
+# Shortlists start with this many vectors, and grow by this factor until the recall is reached.
+FIRST_SHORTLIST = 64
+_SHORTLIST_GROWTH = 4
 
 
 def top_dot_products(
@@ -41,90 +47,84 @@ def top_dot_products(
     *,
     exclude: DataFrame | None = None,
     decimals: int | None = None,
-    recall: float = 1.0,
     limits: Limits = Limits(),
 ) -> DataFrame:
     """``(query, rank, entry, score)``: for each ``(query, vector)``, the ``k`` best of the ``(entry, vector)``.
 
     An entry is a number; with several vectors it scores with the best. Scores are compared at ``decimals`` places,
-    or exactly, and ties go to the smaller entry. The distinct ``(query, entry)`` of ``exclude`` are passed over.
-
-    With a ``recall`` below 1, the shorter entries of a large index are grouped by direction, and a query visits
-    only as many nearby groups as a sample of the queries needs to get that share of its exact result.
+    or exactly, and ties go to the smaller entry. The ``(query, entry)`` of ``exclude`` are passed over.
     """
-    entries = entries.select("entry", "vector")
-    if exclude is None:
-        entries = materialize(tiles.first_copies(entries.distinct(), k))
-    search, asking = _Search(k, decimals, exclude, limits.block_rows), _asking(queries, k, exclude)
+    entries = _by_vector(entries, k) if exclude is None else entries.select(F.array("entry").alias("entry"), "vector")
+    asking, make_block = _asking(queries, k), partial(DenseBlock, decimals=decimals)
+
+    def search_block(block: pa.Table) -> DataFrame:
+        if exclude is None:
+            return tiles.search_broadcast(asking, block, make_block)
+        present = queries.sparkSession.createDataFrame(block.select(["entry"]))
+        return tiles.search_broadcast(tiles.with_exclusions(asking, present, exclude), block, make_block)
+
     n_entries, n_elements = tiles.index_size(entries)
     if n_elements <= limits.broadcast_elements:
-        return search.in_block(asking, entries.toArrow())
+        return search_block(entries.toArrow())
 
     entries = entries.withColumn("length", euclidean_length(F.col("vector")))
     longest = _longest(entries, n_entries, share=limits.broadcast_elements / n_elements)
     searched_down_to = longest["length"][-1].as_py()
-    so_far = materialize(search.in_block(asking, longest))
-    asking = materialize(_with_needed_length(asking, so_far, k, decimals))
-    shortest_needed = asking.agg(F.min("needed")).first()[0]
-    if shortest_needed is None or shortest_needed > searched_down_to:
+    so_far = materialize(search_block(longest))
+    unsettled = materialize(_with_needed_length(asking, so_far, k, decimals).where(F.col("needed") <= searched_down_to))
+    shortest_needed = unsettled.agg(F.min("needed")).first()[0]
+    if shortest_needed is None:
         return so_far
     shorter = materialize(entries.where(F.col("length").between(shortest_needed, searched_down_to)))
+    # A query visits every band down to the length that it needs, so it misses nothing.
+    visits = unsettled.withColumn("bucket", F.explode(F.sequence(F.lit(0), _band("needed", searched_down_to))))
+    banded = shorter.withColumn("bucket", _band("length", searched_down_to))
+    hits = tiles.search_buckets(visits, banded, make_block, limits.block_rows, exclude)
+    return tiles.best_of(so_far.unionByName(hits), k, decimals)
 
-    def finish(some: DataFrame, buckets: _Buckets) -> DataFrame:
-        unsettled = some.where(F.col("needed") <= searched_down_to)
-        return search.in_buckets(unsettled, shorter, buckets, so_far.join(some, "query", "left_semi"))
-
-    exact = _length_bands(searched_down_to)
-    if recall < 1:
-        sample = tiles.recall_sample(asking)
-        exact_sample = materialize(finish(sample, exact))
-        for buckets in _ever_wider_directions(shorter):
-            if tiles.measured_recall(finish(sample, buckets), exact_sample) >= recall:
-                return finish(asking, buckets)
-    return finish(asking, exact)
-
-
-class _Buckets(NamedTuple):
-    """The bucket that an entry is filed under, and the list of buckets that a query visits."""
-
-    filed_under: Column
-    visited: Column
-
-
-class _Search(NamedTuple):
-    """The two ways of searching, each giving every query's ``k`` best entries that it does not exclude."""
-
-    k: int
-    decimals: int | None
-    exclude: DataFrame | None
-    block_rows: int
-
-    def in_block(self, asking: DataFrame, block: pa.Table) -> DataFrame:
-        hits = tiles.search_broadcast(asking, block, partial(DenseBlock, decimals=self.decimals))
-        return hits if self.exclude is None else self._best_allowed(hits)
-
-    def in_buckets(self, asking: DataFrame, entries: DataFrame, buckets: _Buckets, so_far: DataFrame) -> DataFrame:
-        hits = tiles.search_buckets(
-            asking.withColumn("bucket", F.explode(buckets.visited)),
-            entries.withColumn("bucket", buckets.filed_under),
-            partial(DenseBlock, decimals=self.decimals),
-            self.block_rows,
-        )
-        return self._best_allowed(so_far.unionByName(hits))
-
-    def _best_allowed(self, hits: DataFrame) -> DataFrame:
-        if self.exclude is not None:
-            hits = hits.join(self.exclude, ["query", "entry"], "left_anti")
-        return tiles.best_of(hits, self.k, self.decimals)
 
+def approximate_top_dot_products(
+    queries: DataFrame, entries: DataFrame, k: int, recall: float, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Like ``top_dot_products``, with shortlists just long enough for a sample of the queries to reach ``recall``.
 
-def _asking(queries: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
-    """A query asks for one more entry for each that it excludes, so no list of exclusions has to be gathered."""
-    wanted = F.lit(k)
-    if exclude is not None:
-        queries = materialize(queries.join(exclude.groupBy("query").count(), "query", "left"))
-        wanted += F.coalesce("count", F.lit(0))
-    return queries.select("query", "vector", wanted.alias("wanted"), F.lit(-math.inf).alias("bar"))
+    Every query gets ``k`` entries if there are that many. A score is the product with one of the entry's vectors.
+    """
+    vectors = materialize(_by_vector(entries, k).withColumn("number", F.xxhash64("vector")))
+    asking = materialize(_asking(queries, k))
+    exact_sample = materialize(top_dot_products(tiles.recall_sample(asking), entries, k, limits=limits))
+    if exact_sample.isEmpty():
+        return exact_sample
+
+    drawn = sample_exactly(asking, "query", min(_MAX_DIRECTIONS, math.isqrt(asking.count())), seed=1)
+    drawn = drawn.toArrow().sort_by("query")["vector"].combine_chunks()
+    leaders = queries.sparkSession.createDataFrame(pa.table({"query": np.arange(len(drawn)), "vector": drawn}))
+    visits = materialize(asking.withColumn("bucket", F.explode(_nearest(asking, as_matrix(drawn)))))
+    # These vectors are on every shortlist, so that each has enough different entries.
+    covering = vectors.select(F.explode("entry").alias("entry"), "number").groupBy("entry").agg(F.min("number"))
+    covering = F.explode(F.lit([number for _, number in covering.orderBy("entry").limit(k).collect()]))
+    numbered = vectors.select(F.col("number").alias("entry"), "vector")
+
+    length, n_vectors = FIRST_SHORTLIST, vectors.count()
+    while True:
+        listed = top_dot_products(leaders, numbered, length, limits=limits).select("query", "entry")
+        listed = listed.union(leaders.select("query", covering)).toDF("bucket", "number")
+        shortlists = materialize(listed.join(vectors, "number"))
+        hits = tiles.search_buckets(visits, shortlists, partial(DenseBlock, decimals=None), limits.block_rows)
+        best = materialize(tiles.best_of(hits, k, None))
+        if length >= n_vectors or tiles.measured_recall(best, exact_sample) >= recall:
+            return best
+        length *= _SHORTLIST_GROWTH
+
+
+def _by_vector(entries: DataFrame, k: int) -> DataFrame:
+    """Each distinct vector once, with the list of its first ``k`` entries."""
+    first = tiles.first_copies(entries.select("entry", "vector").distinct(), k)
+    return materialize(first.groupBy("hash", "vector").agg(F.collect_list("entry").alias("entry")).drop("hash"))
+
+
+def _asking(queries: DataFrame, k: int) -> DataFrame:
+    return queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(-math.inf).alias("bar"))
 
 
 def _longest(entries: DataFrame, n_entries: int, share: float) -> pa.Table:
@@ -139,32 +139,19 @@ def _with_needed_length(asking: DataFrame, hits: DataFrame, k: int, decimals: in
     return tiles.with_raised_bars(asking, hits, k, decimals).withColumn("needed", F.coalesce(needed, F.lit(0.0)))
 
 
-def _length_bands(longest: float) -> _Buckets:
-    """A query visits every band down to the length that it needs, so it misses nothing."""
-
-    def band(length: str) -> Column:
-        return F.least(F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(longest), length))), F.lit(_LAST_BAND))
-
-    return _Buckets(band("length"), F.sequence(F.lit(0), band("needed")))
-
-
-def _ever_wider_directions(entries: DataFrame) -> Iterator[_Buckets]:
-    """Entries are filed under the nearest of some sampled directions; a query visits its 2, 4, 8, ... nearest."""
-    size = min(_MAX_DIRECTIONS, math.isqrt(entries.count()))
-    drawn = sample_exactly(entries.withColumn("key", F.xxhash64("entry", "vector")), "key", size, seed=0)
-    unit_vectors = [np.divide(row.vector, row.length or 1) for row in drawn.orderBy("key").collect()]
-    directions = entries.sparkSession.sparkContext.broadcast(np.array(unit_vectors))
-    for power in range(1, int(math.log2(size))):
-        yield _Buckets(_nearest(directions, 1)[0], _nearest(directions, 2**power))
+def _band(length: str, longest: float) -> Column:
+    return F.least(F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(longest), length))), F.lit(_LAST_BAND))
 
 
-def _nearest(directions: Broadcast, count: int) -> Column:
-    """The numbers of the ``count`` directions closest to a row's vector."""
+def _nearest(asking: DataFrame, leaders: np.ndarray) -> Column:
+    """The numbers of the few leaders whose direction is closest to that of a row's vector."""
+    lengths = np.linalg.norm(leaders, axis=1, keepdims=True)
+    directions = asking.sparkSession.sparkContext.broadcast(leaders / np.where(lengths > 0, lengths, 1))
+    count = min(_DIRECTIONS_PER_QUERY, len(leaders))
 
     @F.arrow_udf("array<bigint>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        strips = np.array_split(matrix, 1 + len(matrix) // 128)
+        strips = np.array_split(as_matrix(vectors), 1 + len(vectors) // 128)
         numbers = [np.argpartition(strip @ directions.value.T, -count, axis=1)[:, -count:].ravel() for strip in strips]
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, np.concatenate(numbers))
 

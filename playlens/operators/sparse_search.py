@@ -8,13 +8,16 @@ Take the rarest term that two vectors share. Their score is at most the product
 on. So a query visits only its rarer terms, and under each only the entries whose remaining length can still
 reach its bar (after Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds",
 2014). For a top-k search, the bar comes from a cheap first pass: the vectors are sorted in a few random orders
-that keep similar ones close, and each is compared with its stretch of every order.
+that keep similar ones close, and each is compared with its stretch of every order. The approximate search consists
+of such passes alone.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,7 @@ from playlens.functions.arrays import euclidean_length
 from playlens.functions.text import digest
 from playlens.operators import tiles
 from playlens.operators.blocks import SparseBlock, tie_margin
-from playlens.operators.joins import lookup_join, union_all
+from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
@@ -44,63 +47,56 @@ _MAX_BANDS = 16
 _ORDERS_PER_PASS = 6
 _SORT_DEPTH = 6
 
-# An approximate search that needs more passes than this is finished exactly.
-_MAX_PASSES = 8
+# The approximate search starts with stretches of this many rows, and each further pass multiplies them by this.
+FIRST_STRETCH = 256
+_STRETCH_GROWTH = 4
 
 _make_block = partial(SparseBlock, decimals=DECIMALS)
 
 
-def most_similar(
-    queries: DataFrame, entries: DataFrame, k: int, *, recall: float = 1.0, limits: Limits = Limits()
-) -> DataFrame:
+def most_similar(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limits = Limits()) -> DataFrame:
     """``(query, rank, entry, score)``: for each ``(query, vector)``, the ``k`` best of the ``(entry, vector)``.
 
-    Only scores above 0 count, and ties go to the smaller entry, which is a number. With a ``recall`` below 1, a
-    large index gets only cheap passes, each linear in its size, until a sample of the queries has that share of
-    its exact result. If they do not get there, the search is finished exactly. Scores are always true ones.
+    Only scores above 0 count, and ties go to the smaller entry, which is a number.
     """
     n_entries, n_elements = tiles.index_size(entries)
-    asking = queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(_ANY_SCORE).alias("bar"))
-    entries = tiles.first_copies(entries, k)
+    entries = tiles.first_copies(entries, k).drop("hash")
     if n_elements <= limits.broadcast_elements:
-        return tiles.search_broadcast(asking, entries.toArrow(), _make_block)
-
-    # Queries with one vector ask once.
-    content = digest("vector").alias("content")
-    asking = materialize(asking.withColumn("query", content).dropDuplicates(["query"]))
-    entries = materialize(entries)
+        return tiles.search_broadcast(_asking(queries, k, _ANY_SCORE), entries.toArrow(), _make_block)
+    asking, entries = _asking_by_content(queries, k), materialize(entries)
+    so_far = tiles.best_of(_search_sorted_neighbors(asking, entries, 0, limits.block_rows, limits), k, DECIMALS)
+    barred = materialize(tiles.with_raised_bars(asking, so_far, k, DECIMALS))
+    best = tiles.best_of(_search_above_bars(barred, entries, n_entries, limits.block_rows), k, DECIMALS)
+    return _for_every_query(queries, materialize(best))
 
-    def cheap_pass(number: int, *earlier: DataFrame) -> DataFrame:
-        found = _search_sorted_neighbors(asking, entries, number, limits.block_rows)
-        return materialize(tiles.best_of(union_all([found, *earlier]), k, DECIMALS))
 
-    def finish_exactly(some: DataFrame, so_far: DataFrame) -> DataFrame:
-        barred = materialize(tiles.with_raised_bars(some, so_far, k, DECIMALS))
-        found = _search_above_bars(barred, entries, n_entries, limits.block_rows)
-        return materialize(tiles.best_of(found, k, DECIMALS))
-
-    def reach_recall(hits: DataFrame) -> DataFrame:
-        exact_sample = finish_exactly(tiles.recall_sample(asking), hits)
-        for number in range(1, _MAX_PASSES):
-            if tiles.measured_recall(hits, exact_sample) >= recall:
-                return hits
-            hits = cheap_pass(number, hits)
-        return finish_exactly(asking, hits)
+def approximately_most_similar(
+    queries: DataFrame, entries: DataFrame, k: int, recall: float, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Like ``most_similar``, by passes over ever longer stretches until a sample of the queries reaches ``recall``.
 
-    best = reach_recall(cheap_pass(0)) if recall < 1 else finish_exactly(asking, cheap_pass(0))
-    by_content = best.withColumnRenamed("query", "content")
-    return lookup_join(queries.select("query", content), by_content, "content").drop("content")
+    A pass is linear in the size of the index, and scores are always true ones.
+    """
+    asking, entries = _asking_by_content(queries, k), materialize(tiles.first_copies(entries, k).drop("hash"))
+    exact_sample = materialize(most_similar(tiles.recall_sample(asking), entries, k, limits=limits))
+    best = exact_sample.limit(0)
+    # At the latest, a stretch that holds everything finds everything.
+    for number in itertools.count():
+        found = _search_sorted_neighbors(asking, entries, number, FIRST_STRETCH * _STRETCH_GROWTH**number, limits)
+        best = materialize(tiles.best_of(found.unionByName(best), k, DECIMALS))
+        if tiles.measured_recall(best, exact_sample, DECIMALS) >= min(recall, 1):
+            return _for_every_query(queries, best)
 
 
 def at_least_as_similar(
     queries: DataFrame, entries: DataFrame, threshold: float, *, limits: Limits = Limits()
 ) -> DataFrame:
-    """Every ``(query, entry, score)`` that reaches a threshold above 0. A pair may come more than once."""
+    """Every ``(query, entry, score)`` with ``entry < query`` that reaches a threshold above 0, at least once."""
     if threshold <= 0:
         raise ValueError("The threshold must be above 0, or every pair would reach it")
     n_entries, n_elements = tiles.index_size(entries)
-    bar = F.lit(max(threshold - tie_margin(1, DECIMALS), _ANY_SCORE))
-    asking = queries.select("query", "vector", F.lit(_ALL_ENTRIES).alias("wanted"), bar.alias("bar"))
+    bar = max(threshold - tie_margin(1, DECIMALS), _ANY_SCORE)
+    asking = _asking(queries, _ALL_ENTRIES, bar).withColumn("below", F.col("query"))
     if n_elements <= limits.broadcast_elements:
         hits = tiles.search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
     else:
@@ -108,11 +104,27 @@ def at_least_as_similar(
     return hits.where(F.round("score", DECIMALS) >= threshold).drop("rank")
 
 
-def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, number: int, block_rows: int) -> DataFrame:
+def _asking(queries: DataFrame, wanted: int, bar: float) -> DataFrame:
+    return queries.select("query", "vector", F.lit(wanted).alias("wanted"), F.lit(bar).alias("bar"))
+
+
+def _asking_by_content(queries: DataFrame, k: int) -> DataFrame:
+    """Queries with one vector ask once, under its digest."""
+    return materialize(_asking(queries, k, _ANY_SCORE).withColumn("query", digest("vector")).dropDuplicates(["query"]))
+
+
+def _for_every_query(queries: DataFrame, by_content: DataFrame) -> DataFrame:
+    contents = queries.select("query", digest("vector").alias("content"))
+    return lookup_join(contents, by_content.withColumnRenamed("query", "content"), "content").drop("content")
+
+
+def _search_sorted_neighbors(
+    asking: DataFrame, entries: DataFrame, number: int, stretch_rows: int, limits: Limits
+) -> DataFrame:
     """One cheap pass: sort the vectors by weighted min-hashes of their common terms, and search in stretches.
 
     In each order every term draws a number, the same for all vectors, and a vector's key lists its terms by that
-    number over their squared weight. The first pass also files each vector under each of its rare terms.
+    number over their squared weight. Each vector is also filed under each of its rare terms.
     """
 
     def sort_key(order: Column) -> Column:
@@ -120,16 +132,16 @@ def _search_sorted_neighbors(asking: DataFrame, entries: DataFrame, number: int,
             draw = -F.log(F.xxhash64(order, element["term"]) / 2.0**64 + 0.5)
             return F.struct(draw / element["weight"] ** 2, element["term"].alias("term"))
 
-        terms = F.sort_array(F.transform(F.filter("vector", lambda element: ~_is_rare(element, block_rows)), turn))
-        return F.concat_ws(" ", order, F.slice(terms["term"], 1, _SORT_DEPTH))
+        terms = F.sort_array(F.transform(F.filter("vector", lambda element: ~_is_rare(element, stretch_rows)), turn))
+        return F.concat_ws(" ", order, F.slice(terms["term"], 1, _SORT_DEPTH).cast("array<string>"))
 
     keys = F.transform(F.lit([number * _ORDERS_PER_PASS + order for order in range(_ORDERS_PER_PASS)]), sort_key)
-    if number == 0:
-        keys = F.concat(keys, F.filter("vector", lambda element: _is_rare(element, block_rows))["term"])
-    filed = asking.unionByName(entries, allowMissingColumns=True).withColumn("key", F.explode(keys))
+    rare_terms = F.filter("vector", lambda element: _is_rare(element, stretch_rows))["term"].cast("array<string>")
+    filed = asking.unionByName(entries, allowMissingColumns=True).withColumn("key", F.explode(F.concat(keys, rare_terms)))
     placed = number_rows(filed, ["key", F.xxhash64("vector"), "entry"], "place")
-    placed = placed.withColumn("stretch", F.floor((F.col("place") - 1) / (2 * block_rows)))
-    return tiles.search_tiles(placed.dropna(subset="query"), placed.dropna(subset="entry"), ["stretch"], _make_block)
+    placed = placed.withColumn("bucket", F.floor((F.col("place") - 1) / stretch_rows))
+    sides = placed.dropna(subset="query"), placed.dropna(subset="entry")
+    return tiles.search_buckets(*sides, _make_block, limits.block_rows)
 
 
 def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, block_rows: int) -> DataFrame:
@@ -138,24 +150,24 @@ def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, bl
     A common term's entries are split into bands by their remaining length. Rare terms share their buckets,
     because a tile for a handful of rows would cost more than it saves.
     """
-    bands = F.least(F.ceil(F.col("element.df") / block_rows), F.lit(_MAX_BANDS))
-    shared_bucket = F.pmod(F.xxhash64("element.term"), F.lit(math.ceil(4 * n_entries / block_rows)))
-    bucket = F.when(_is_rare(F.col("element"), block_rows), shared_bucket).otherwise(F.xxhash64("element.term", "band"))
-
-    def band(length: Column) -> Column:
-        return F.least(F.floor(length * bands), bands - 1)
-
-    def by_term(side: DataFrame) -> DataFrame:
-        from_here_on = F.slice("vector.weight", F.col("index") + 1, F.size("vector"))
-        terms = side.select("*", F.posexplode("vector").alias("index", "element"))
-        return terms.withColumn("remaining", euclidean_length(from_here_on))
-
-    postings = by_term(entries).withColumn("band", band(F.col("remaining")))
-    visits = by_term(asking).where(F.col("remaining") >= F.col("bar"))
-    visits = visits.withColumn("band", F.explode(F.sequence(band(F.col("bar") / F.col("remaining")), bands - 1)))
-    return tiles.search_buckets(
-        visits.withColumn("bucket", bucket), postings.withColumn("bucket", bucket), _make_block, block_rows
-    )
+    shared_buckets = math.ceil(4 * n_entries / block_rows)
+
+    def in_buckets(side: DataFrame, lengths: Callable[[Column], tuple[Column, Column]]) -> DataFrame:
+        """One row per vector and bucket. A term's remaining length gives the range of lengths that it goes to."""
+
+        def buckets_of(element: Column, index: Column) -> Column:
+            least, most = lengths(euclidean_length(F.slice("vector.weight", index + 1, F.size("vector"))))
+            bands = F.least(F.ceil(element["df"] / block_rows), F.lit(_MAX_BANDS))
+            first, last = (F.least(F.floor(length * bands), bands - 1) for length in (least, most))
+            banded = F.transform(F.sequence(first, last), lambda band: F.xxhash64(element["term"], band))
+            shared = F.array(F.pmod(F.xxhash64(element["term"]), F.lit(shared_buckets)))
+            return F.when(least > most, F.array()).when(_is_rare(element, block_rows), shared).otherwise(banded)
+
+        return side.withColumn("bucket", F.explode(F.array_distinct(F.flatten(F.transform("vector", buckets_of)))))
+
+    postings = in_buckets(entries, lambda remaining: (remaining, remaining))
+    visits = in_buckets(asking, lambda remaining: (F.col("bar") / remaining, F.lit(1.0)))
+    return tiles.search_buckets(visits, postings, _make_block, block_rows)
 
 
 def _is_rare(element: Column, block_rows: int) -> Column:

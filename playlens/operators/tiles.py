@@ -26,6 +26,8 @@ BlockMaker = Callable[[pa.Table], DenseBlock | SparseBlock]
 # An approximate search is checked against the exact result of this many queries.
 RECALL_SAMPLE = 1000
 
+_QUERY_COLUMNS = ("query", "vector", "wanted", "bar", "excluded", "below")
+
 
 class Limits(NamedTuple):
     """The most vector elements that are broadcast, and the rows on each side of a tile beyond that."""
@@ -44,7 +46,7 @@ def first_copies(entries: DataFrame, k: int) -> DataFrame:
     """Of distinct entries with one and the same vector, only the first ``k``: the others can never be chosen."""
     # With the hash in front, sorting rarely has to compare whole vectors.
     hashed = entries.withColumn("hash", F.xxhash64("vector"))
-    return top_n_per_group(hashed, ["hash", "vector"], ["entry"], k).select("entry", "vector")
+    return top_n_per_group(hashed, ["hash", "vector"], ["entry"], k).select("entry", "hash", "vector")
 
 
 def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMaker) -> DataFrame:
@@ -59,7 +61,7 @@ def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMak
         for batch in batches:
             yield from block.search(batch)
 
-    return spread(queries.select("query", "vector", "wanted", "bar")).mapInArrow(search, schema)
+    return spread(queries.select(_query_columns(queries))).mapInArrow(search, schema)
 
 
 def search_tiles(queries: DataFrame, entries: DataFrame, tile: Sequence[str], make_block: BlockMaker) -> DataFrame:
@@ -74,12 +76,14 @@ def search_tiles(queries: DataFrame, entries: DataFrame, tile: Sequence[str], ma
         return pa.Table.from_batches([hits for batch in asking.to_batches() for hits in block.search(batch)])
 
     # Under new names, because Spark cannot tell apart the keys of two sides that come from one table.
-    asking = queries.select(F.struct(*tile).alias("query_tile"), "query", "vector", "wanted", "bar")
+    asking = queries.select(F.struct(*tile).alias("query_tile"), *_query_columns(queries))
     indexed = entries.select(F.struct(*tile).alias("entry_tile"), "entry", F.col("vector").alias("vector"))
     return asking.groupBy("query_tile").cogroup(indexed.groupBy("entry_tile")).applyInArrow(search, schema)
 
 
-def search_buckets(queries: DataFrame, entries: DataFrame, make_block: BlockMaker, block_rows: int) -> DataFrame:
+def search_buckets(
+    queries: DataFrame, entries: DataFrame, make_block: BlockMaker, block_rows: int, exclude: DataFrame | None = None
+) -> DataFrame:
     """Search all entries that have the same ``bucket`` as the query, however many there are.
 
     Both sides of a bucket are hashed into as many blocks of about ``block_rows`` as they need. Every query block
@@ -99,12 +103,18 @@ def search_buckets(queries: DataFrame, entries: DataFrame, make_block: BlockMake
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         )
 
-    return search_tiles(
-        placed(queries, "query", "entry", F.xxhash64("query")),
-        placed(entries, "entry", "query", F.xxhash64("entry", "vector")),
-        ["bucket", "query_block", "entry_block"],
-        make_block,
-    )
+    asking = placed(queries, "query", "entry", F.xxhash64("query"))
+    indexed = placed(entries, "entry", "query", F.xxhash64("entry", "vector"))
+    if exclude is not None:
+        asking = with_exclusions(asking, indexed.where(F.col("query_block") == 0), exclude, ["bucket", "entry_block"])
+    return search_tiles(asking, indexed, ["bucket", "query_block", "entry_block"], make_block)
+
+
+def with_exclusions(queries: DataFrame, entries: DataFrame, exclude: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """Give dense queries the list of their ``(query, entry)`` in ``exclude``. It is never longer than their block."""
+    present = entries.select(*block, F.explode("entry").alias("entry")).distinct()
+    lists = lookup_join(exclude, present, "entry").groupBy("query", *block).agg(F.collect_set("entry").alias("excluded"))
+    return materialize(queries.join(lists, ["query", *block], "left"))
 
 
 def best_of(hits: DataFrame, k: int, decimals: int | None) -> DataFrame:
@@ -126,13 +136,18 @@ def recall_sample(queries: DataFrame) -> DataFrame:
     return materialize(sample_exactly(queries, "query", RECALL_SAMPLE, seed=0))
 
 
-def measured_recall(best: DataFrame, exact: DataFrame) -> float:
+def measured_recall(best: DataFrame, exact: DataFrame, decimals: int | None = None) -> float:
     """The share of the places in ``exact`` that ``best`` fills with a score good enough to be there."""
-    last_places = exact.groupBy("query").agg(F.min(F.col("score") - tie_margin(F.abs("score"), None)).alias("last"))
+    just_under = F.col("score") - tie_margin(F.abs("score"), decimals)
+    last_places = exact.groupBy("query").agg(F.min(just_under).alias("last"))
     n_places = exact.count()
     return best.join(last_places, "query").where(F.col("score") >= F.col("last")).count() / n_places if n_places else 1
 
 
+def _query_columns(queries: DataFrame) -> list[str]:
+    return [name for name in _QUERY_COLUMNS if name in queries.columns]
+
+
 def _hit_schema(queries: DataFrame) -> StructType:
     found = StructType.fromDDL("rank int, entry bigint, score double")
     return StructType([StructField("query", queries.schema["query"].dataType), *found])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.arrays import in_rank_order, or_empty
 from playlens.models.embeddings import Embeddings
-from playlens.operators.dense_search import top_dot_products
+from playlens.operators.dense_search import approximate_top_dot_products, top_dot_products
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
 from playlens.operators.ranking import top_n
@@ -21,17 +21,18 @@ HOLDOUT_DEPTH = 10
 HOLDOUT_MIN_ITEMS = 3
 
 
-def liked_by_similar_users(
-    model: Embeddings, asking: DataFrame | None = None, k: int = RECOMMENDATIONS, recall: float = 1.0
-) -> DataFrame:
-    """For the known users among ``asking``, or for all, the ``k`` games liked by the users most like them.
+def liked_by_similar_users(model: Embeddings, asking: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """For the known users among ``asking``, the ``k`` games liked by the users most like them.
 
     A game scores the best dot product between the user and anyone who liked it, the user included.
     """
-    users = model.users
-    if asking is not None:
-        users = users.join(asking.select("user_id").distinct(), "user_id", "left_semi")
-    return _as_recommendations(top_dot_products(_queries(users), _entries(model.index), k, recall=recall))
+    users = model.users.join(asking.select("user_id").distinct(), "user_id", "left_semi")
+    return _as_recommendations(top_dot_products(_queries(users), _entries(model.index), k))
+
+
+def approximately_liked_by_similar_users(model: Embeddings, recall: float, k: int = RECOMMENDATIONS) -> DataFrame:
+    """For all users, about that share of ``liked_by_similar_users``, and slightly worse games for the rest."""
+    return _as_recommendations(approximate_top_dot_products(_queries(model.users), _entries(model.index), k, recall))
 
 
 def best_scoring_items(model: Embeddings, k: int, known: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length, merge_labels
@@ -11,7 +11,7 @@ from playlens.operators.components import connected_components
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import keep_first, top_n_per_group
 from playlens.operators.sizing import spread
-from playlens.operators.sparse_search import at_least_as_similar, most_similar
+from playlens.operators.sparse_search import approximately_most_similar, at_least_as_similar, most_similar
 from playlens.operators.tiles import Limits
 from playlens.plans.words import without_stop_words
 from playlens.sources.scratch import materialize
@@ -33,6 +33,14 @@ def item_corpus(interactions: DataFrame) -> DataFrame:
     )
 
 
+def with_only_labels(interactions: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The first interaction of every game, with only those of its labels that are a ``label`` of ``allowed``."""
+    games = keep_first(interactions, ["item_id"], ["review_id"])
+    carried = lookup_join(games.select("item_id", F.explode("labels").alias("label")), allowed.select("label"), "label")
+    kept = carried.groupBy("item_id").agg(F.sort_array(F.collect_list("label")).alias("labels"))
+    return games.drop("labels").join(kept, "item_id", "left")
+
+
 def unreviewed_documents(games: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(item_id, items_data)`` for the catalogued games that nobody has reviewed."""
     document = F.concat_ws(" ", merge_labels(F.col("genres"), F.col("tags")), "developer")
@@ -65,21 +73,29 @@ class ContentIndex:
         self.stop_words = stop_words
         self.limits = limits
         order = corpus.select("item_id", "first_review_id")
-        self.vectors = materialize(term_weights(corpus, stop_words).join(order, "item_id"))
+        self.vectors = materialize(_compact(term_weights(corpus, stop_words)).join(order, "item_id"))
+        self._entries = self.vectors.select(F.col("first_review_id").alias("entry"), "vector")
 
-    def neighbors(self, k: int = NEIGHBORS, recall: float = 1.0) -> DataFrame:
-        """Every item's ``k`` most similar other items, or about that ``recall`` of them. Ties keep corpus order."""
-        others = self._search(self.vectors, k + 1, recall).where(F.col("item_id") != F.col("neighbor_id"))
-        return top_n_per_group(others, ["item_id"], ["rank"], k)
+    def neighbors(self, k: int = NEIGHBORS) -> DataFrame:
+        """Every item's ``k`` most similar other items. Ties keep corpus order."""
+        return self._others(most_similar(_queries(self.vectors), self._entries, k + 1, limits=self.limits), k)
+
+    def approximate_neighbors(self, recall: float, k: int = NEIGHBORS) -> DataFrame:
+        """About that share of ``neighbors``, and slightly less similar items for the rest."""
+        # Every item finds itself, which must not count towards the recall.
+        with_itself = (recall * k + 1) / (k + 1)
+        hits = approximately_most_similar(_queries(self.vectors), self._entries, k + 1, with_itself, limits=self.limits)
+        return self._others(hits, k)
 
     def neighbors_of(self, documents: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         """The ``k`` most similar items for each of some documents outside the corpus."""
-        return self._search(materialize(term_weights(self.corpus, self.stop_words, documents)), k, recall=1.0)
+        vectors = materialize(_compact(term_weights(self.corpus, self.stop_words, documents)))
+        return self._named(most_similar(_queries(vectors), self._entries, k, limits=self.limits))
 
     def pairs(self, threshold: float = NEAR_DUPLICATE) -> DataFrame:
         """Every pair of items whose score reaches the threshold, once."""
-        ordered = self._matches(self.vectors, threshold).where(F.col("query") < F.col("entry"))
-        pairs = ordered.groupBy(F.col("query").alias("item_a"), F.col("entry").alias("item_b"))
+        matches = self._matches(self.vectors, threshold)
+        pairs = matches.groupBy(F.col("entry").alias("item_a"), F.col("query").alias("item_b"))
         return pairs.agg(F.max("score").alias("score"))
 
     def groups(self, threshold: float = NEAR_DUPLICATE) -> DataFrame:
@@ -95,18 +111,32 @@ class ContentIndex:
         sized = lookup_join(members, sizes, "group_id", "left").fillna({"group_size": 1})
         return sized.select("item_id", "group_id", "group_size")
 
-    def _search(self, vectors: DataFrame, k: int, recall: float) -> DataFrame:
-        entry = F.col("first_review_id").alias("entry")
-        queries = vectors.select(F.col("item_id").alias("query"), "vector")
-        hits = most_similar(queries, self.vectors.select(entry, "vector"), k, recall=recall, limits=self.limits)
-        names = self.corpus.select(entry, F.col("item_id").alias("neighbor_id"), strip(F.col("title")).alias("title"))
-        named = lookup_join(hits, names, "entry")
+    def _others(self, hits: DataFrame, k: int) -> DataFrame:
+        others = self._named(hits).where(F.col("item_id") != F.col("neighbor_id"))
+        return top_n_per_group(others, ["item_id"], ["rank"], k)
+
+    def _named(self, hits: DataFrame) -> DataFrame:
+        names = self.corpus.select("first_review_id", "item_id", strip(F.col("title")))
+        named = lookup_join(hits, names.toDF("entry", "neighbor_id", "title"), "entry")
         return named.select(F.col("query").alias("item_id"), "rank", "neighbor_id", "title", "score")
 
     def _matches(self, entries: DataFrame, threshold: float) -> DataFrame:
-        queries = self.vectors.select(F.col("item_id").alias("query"), "vector")
         entries = entries.select(F.col("item_id").alias("entry"), "vector")
-        return at_least_as_similar(queries, entries, threshold, limits=self.limits)
+        return at_least_as_similar(_queries(self.vectors), entries, threshold, limits=self.limits)
+
+
+def _queries(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("item_id").alias("query"), "vector")
+
+
+def _compact(vectors: DataFrame) -> DataFrame:
+    """Only what a search needs of each element, with a 64-bit hash in place of the term."""
+
+    def compact(element: Column) -> Column:
+        term = F.xxhash64(element["term"]).alias("term")
+        return F.struct(element["df"].alias("df"), term, element["weight"].alias("weight"))
+
+    return vectors.withColumn("vector", F.transform("vector", compact))
 
 
 def _term_counts(documents: DataFrame, stop_words: DataFrame) -> DataFrame:

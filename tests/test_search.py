@@ -5,10 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playlens.operators.dense_search import top_dot_products
-from playlens.operators.sparse_search import at_least_as_similar, most_similar
+from playlens.jobs import similar_games, similar_games_sql
+from playlens.operators import dense_search, sparse_search
+from playlens.operators.dense_search import approximate_top_dot_products, top_dot_products
+from playlens.operators.sparse_search import approximately_most_similar, at_least_as_similar, most_similar
 from playlens.operators.tiles import Limits
-from tests.support import assert_same_rows, records
+from tests.support import assert_matches_sql, assert_same_rows, records, write_table
 
 IN_TILES = Limits(broadcast_elements=0, block_rows=40)
 
@@ -88,10 +90,11 @@ def test_stopping_early_in_a_large_block_loses_nothing(spark, dense):
     assert_same_rows(found, best(asking @ many.T, ids, 20))
 
 
-def test_approximate_dot_products_reach_their_recall(spark):
+def test_approximate_dot_products_reach_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(dense_search, "FIRST_SHORTLIST", 16)
     vectors = np.random.default_rng(7).normal(size=(900, 6)).astype(np.float32).astype(np.float64)
     queries, entries = (dense_table(spark, name, range(900), vectors) for name in ("query", "entry"))
-    found = records(top_dot_products(queries, entries, 5, recall=0.9, limits=Limits(10 * 6, 200)))
+    found = records(approximate_top_dot_products(queries, entries, 5, 0.9, limits=Limits(10 * 6, 200)))
     exact = {(hit["query"], hit["entry"]) for hit in best(vectors @ vectors.T, range(900), 5)}
     assert len(found) == len(exact)
     assert 0.9 <= np.mean([(hit["query"], hit["entry"]) in exact for hit in found]) < 1
@@ -107,16 +110,31 @@ def test_most_similar_equals_brute_force(spark, sparse, limits):
 @pytest.mark.parametrize("threshold", [0.6, 1.0])
 def test_no_pair_above_a_threshold_is_missed(spark, sparse, limits, threshold):
     found = at_least_as_similar(*sparse_tables(spark, sparse), threshold, limits=limits)
-    expected = set(map(tuple, np.argwhere((sparse @ sparse.T).round(9) >= threshold).tolist()))
+    expected = set(map(tuple, np.argwhere(np.tril(sparse @ sparse.T, -1).round(9) >= threshold).tolist()))
     assert {(hit["query"], hit["entry"]) for hit in records(found)} == expected
 
 
-def test_approximate_search_reaches_its_recall_with_true_scores(spark, sparse):
+def test_approximate_search_reaches_its_recall_with_true_scores(spark, sparse, monkeypatch):
+    monkeypatch.setattr(sparse_search, "FIRST_STRETCH", 16)
     distinct = np.unique(sparse, axis=0)
     scores = distinct @ distinct.T
     exact = best(scores, range(len(distinct)), 5, lambda query, entry, score: score > 0)
     last_place = {hit["query"]: hit["score"] for hit in exact}
-    found = records(most_similar(*sparse_tables(spark, distinct), 5, recall=0.95, limits=Limits(0, 8)))
+    found = records(approximately_most_similar(*sparse_tables(spark, distinct), 5, 0.95, limits=IN_TILES))
     assert all(hit["score"] == pytest.approx(scores[hit["query"], hit["entry"]]) for hit in found)
     assert max(Counter(hit["query"] for hit in found).values()) == 5
     assert sum(hit["score"] >= last_place[hit["query"]] - 1e-6 for hit in found) >= 0.95 * len(exact)
+
+
+def test_families_of_equal_games_keep_all_their_neighbours_in_tiles(spark, tmp_path):
+    def game(number):
+        tags = [f"rare{number // 7}x{place}" for place in range(6)]
+        return dict(id=number, title=f"Game {number}", genres=["Action"], tags=tags, developer="Studio")
+
+    write_table(tmp_path, "stop_words", [])
+    write_table(tmp_path, "games", map(game, range(70)))
+    write_table(tmp_path, "reviews", [dict(review_id=number, item_id=number) for number in range(70)])
+    folder, limits = write_table(tmp_path, "store_pages", []), Limits(broadcast_elements=0)
+    similar = similar_games.recommend_similar_items(spark, folder, limits=limits)
+    assert_matches_sql(similar, folder, similar_games_sql.SIMILAR_ITEMS)
+    assert_matches_sql(similar_games.cosine_pairs(spark, folder, limits=limits), folder, similar_games_sql.COSINE_PAIRS)
