@@ -1,8 +1,9 @@
 """For every item, the items that share the most groups with it.
 
-Emitting the pairs of each group would make a group of n items cost n squared rows. Instead the items are dealt
-into blocks, each group becomes one short list per block, and a task counts the pairs of two blocks in a matrix
-of fixed size while their lists stream past. Only each item's best partners leave that task.
+Emitting the pairs of each group would make a group of n items cost n squared rows. Instead the items are hashed
+into blocks, each group becomes one list per block, and a task counts the pairs between two blocks while their lists
+stream past. Only each item's best partners leave that task. The number of blocks follows the number of pairs, not of
+items, and a task holds counts only for pairs that occur, so a long tail of rare items costs nothing extra.
 """
 
 from __future__ import annotations
@@ -12,101 +13,74 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.blocks import concatenated_ranges
 from playlens.operators.joins import lookup_join
-from playlens.operators.numbering import running_total
 from playlens.operators.ranking import top_n_per_group
 from playlens.operators.sizing import shuffle_tasks
 from playlens.sources.scratch import materialize
 
-BLOCK_ITEMS = 1024
+PAIRS_PER_TILE = 2**21
 
-_ELEMENTS_AT_A_TIME = 4096
-_CANDIDATES = "block bigint, slot bigint, partner_block bigint, partner_slot bigint, n_shared bigint"
+_PAIRS_AT_A_TIME = 2**20
 
 
-def top_partners(members: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def top_partners(members: DataFrame, k: int, pairs_per_tile: int = PAIRS_PER_TILE) -> DataFrame:
     """``(item, rank, partner, n_shared, n_groups)`` from distinct ``(group, item)``; ties go to the smaller partner.
 
     The counts are exact, and groups of any size count in full.
     """
     members = materialize(members)
-    items = materialize(_deal_into_blocks(members, block_items))
+    n_pairs = members.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    blocks = math.ceil(math.sqrt(max(n_pairs / pairs_per_tile, 2 * shuffle_tasks(members))))
 
     def best_in_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, other_block = (scalar.as_py() for scalar in key)
-        shared, used = np.zeros((block_items, block_items), np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            _count_pairs(shared, batch)
-            used = np.union1d(used, batch["slots"].flatten().unique())
-        if block == other_block:
-            np.fill_diagonal(shared, 0)
-        among_used, columns = np.divmod(np.flatnonzero(shared[used] > 0), block_items)
-        rows = used[among_used]
-        yield _best_per_row(shared, rows, columns, (block, other_block), k)
-        if block != other_block:
-            yield _best_per_row(shared.T, columns, rows, (other_block, block), k)
-
-    tiles = _meetings(members, items).groupBy("block", "other_block")
-    candidates = materialize(tiles.applyInArrow(best_in_tile, _CANDIDATES))
-    partners = items.select("item", "block", "slot").toDF("partner", "partner_block", "partner_slot")
-    named = lookup_join(candidates, partners, ["partner_block", "partner_slot"])
-    best = top_n_per_group(named, ["block", "slot"], [F.desc("n_shared"), "partner"], k)
-    return best.join(items, ["block", "slot"]).select("item", "rank", "partner", "n_shared", "n_groups")
-
-
-def _deal_into_blocks(members: DataFrame, block_items: int) -> DataFrame:
-    """``(item, n_groups, block, slot)``. A block is bounded in items and in members, so a hot item has its own."""
-    fewest_blocks = math.ceil(math.sqrt(4 * shuffle_tasks(members)))
-    least_room = max(1, math.ceil(members.count() / fewest_blocks / block_items))
+        counted = []
+        for pairs in (pairs for batch in batches for pairs in _pairs(batch)):
+            summed = pa.concat_tables([*counted, pairs]).group_by(["item", "partner"], use_threads=False)
+            counted = [summed.aggregate([("n_shared", "sum")]).rename_columns(pairs.column_names)]
+        items, partners, counts = (column.to_numpy() for column in counted[0].columns)
+        yield _best_per_item(items, partners, counts, k)
+        if key[0] != key[1]:
+            yield _best_per_item(partners, items, counts, k)
+
+    tiles = _meetings(members, blocks).groupBy("block", "other_block")
+    candidates = tiles.applyInArrow(best_in_tile, "item bigint, partner bigint, n_shared bigint")
+    best = top_n_per_group(candidates, ["item"], [F.desc("n_shared"), "partner"], k)
     sizes = members.groupBy("item").agg(F.count("*").alias("n_groups"))
-    sizes = sizes.withColumn("room", F.greatest("n_groups", F.lit(least_room)))
-    block = F.floor((F.col("running_room") - F.col("room")) / (least_room * block_items))
-    dealt = running_total(sizes, [], [F.desc("n_groups"), "item"], "room").withColumn("block", block)
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
-    return dealt.select("item", "n_groups", "block", slot.alias("slot"))
+    return best.join(sizes, "item").select("item", "rank", "partner", "n_shared", "n_groups")
 
 
-def _meetings(members: DataFrame, items: DataFrame) -> DataFrame:
-    """``(block, other_block, slots, other_slots, count)``: how many groups have just these items in two blocks.
+def _meetings(members: DataFrame, blocks: int) -> DataFrame:
+    """``(block, other_block, items, other_items, count)``: how many groups have just these items in two blocks.
 
     Equal meetings are counted here, because those of two very popular items would otherwise all reach one task.
     """
-    by_block = lookup_join(members, items, "item").groupBy("group", "block")
-    lists = materialize(by_block.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
-    both = lookup_join(lists, lists.toDF("group", "other_block", "other_slots"), "group")
-    within_block = (F.col("block") == F.col("other_block")) & (F.size("slots") > 1)
+    by_block = members.groupBy("group", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+    lists = materialize(by_block.agg(F.sort_array(F.collect_list("item")).alias("items")))
+    both = lookup_join(lists, lists.toDF("group", "other_block", "other_items"), "group")
+    within_block = (F.col("block") == F.col("other_block")) & (F.size("items") > 1)
     meetings = both.where((F.col("block") < F.col("other_block")) | within_block)
-    return meetings.groupBy("block", "other_block", "slots", "other_slots").count()
-
-
-def _count_pairs(shared: np.ndarray, meetings: pa.RecordBatch) -> None:
-    """Add each meeting's count to the cells where its two lists cross."""
-    slots, others = (meetings[name].flatten().to_numpy() for name in ("slots", "other_slots"))
-    n_others = meetings["other_slots"].value_lengths().to_numpy()
-    first_other, weights = np.cumsum(n_others) - n_others, meetings["count"].to_numpy()
-    meeting_of_slot = np.repeat(np.arange(meetings.num_rows), meetings["slots"].value_lengths().to_numpy())
-    for start in range(0, len(slots), _ELEMENTS_AT_A_TIME):
-        part = slice(start, start + _ELEMENTS_AT_A_TIME)
-        meeting = meeting_of_slot[part]
-        columns = others[concatenated_ranges(first_other[meeting], n_others[meeting])]
-        cells = np.repeat(slots[part] * len(shared), n_others[meeting]) + columns
-        np.add.at(shared.reshape(-1), cells, np.repeat(weights[meeting], n_others[meeting]))
-
-
-def _best_per_row(
-    shared: np.ndarray, rows: np.ndarray, columns: np.ndarray, blocks: tuple[int, int], k: int
-) -> pa.RecordBatch:
-    """Each row's ``k`` greatest among the given cells. Slots are in item order, so ties go to the smaller item."""
-    counts, size = shared[rows, columns], len(shared)
-    most = counts.max(initial=0)
-    # One number per cell sorts by row, falling count and column, much faster than three separate keys.
-    ordered = np.sort((rows * most + most - counts) * size + columns)
-    rows, columns = ordered // max(1, most * size), ordered % size
-    best = np.arange(len(rows)) - np.searchsorted(rows, np.arange(size))[rows] < k
-    rows, columns = rows[best], columns[best]
-    values = [np.full(len(rows), blocks[0]), rows, np.full(len(rows), blocks[1]), columns, shared[rows, columns]]
-    return pa.record_batch(values, names=["block", "slot", "partner_block", "partner_slot", "n_shared"])
+    return meetings.groupBy("block", "other_block", "items", "other_items").count()
+
+
+def _pairs(meetings: pa.RecordBatch) -> Iterator[pa.Table]:
+    """The pairs where each meeting's two lists cross, with its count, a bounded number at a time."""
+    items, others = (meetings[name].flatten().to_numpy() for name in ("items", "other_items"))
+    n_others, weights = meetings["other_items"].value_lengths().to_numpy(), meetings["count"].to_numpy()
+    first_other = np.cumsum(n_others) - n_others
+    meeting_of_item = np.repeat(np.arange(meetings.num_rows), meetings["items"].value_lengths().to_numpy())
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_others[meeting_of_item]) // _PAIRS_AT_A_TIME)) + 1
+    for own, meeting in zip(np.split(items, cuts), np.split(meeting_of_item, cuts)):
+        partners = others[concatenated_ranges(first_other[meeting], n_others[meeting])]
+        own, counts = (np.repeat(values, n_others[meeting]) for values in (own, weights[meeting]))
+        yield pa.table({"item": own, "partner": partners, "n_shared": counts})
+
+
+def _best_per_item(items: np.ndarray, partners: np.ndarray, counts: np.ndarray, k: int) -> pa.RecordBatch:
+    order = np.lexsort((partners, -counts, items))
+    order = order[items[order] != partners[order]]
+    best = order[np.arange(len(order)) - np.searchsorted(items[order], items[order]) < k]
+    return pa.record_batch({"item": items[best], "partner": partners[best], "n_shared": counts[best]})

@@ -1,28 +1,29 @@
 """Matrix factorization from positive pairs, for users and items with any number of pairs.
 
-The work is done by Spark's alternating least squares for implicit feedback (Hu, Koren and Volinsky,
-"Collaborative Filtering for Implicit Feedback Datasets", 2008), which holds all pairs of one user or item in one
-task. So one with too many takes part as several pieces. Afterwards its single vector is solved from all of its
-pairs, with sums that every task contributes to.
+This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, "Collaborative Filtering for
+Implicit Feedback Datasets", 2008). A vector depends on its pairs only through the summed outer products of their
+other sides. So a key with many pairs is dealt out in pieces, whose sums are added in every step. The start is drawn
+from the ids, and the vectors do not depend on how the work is divided.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.operators.blocks import as_matrix
 from playlens.operators.joins import lookup_join
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import materialize, short_lived
 
-_FEWEST_BLOCKS = 4
 _OTHER_SIDE = {"item": "user", "user": "item"}
 
 
@@ -30,7 +31,7 @@ class Training(NamedTuple):
     """Settings of a training run. ``confidence`` is how much more a positive pair weighs than an absent one."""
 
     dimensions: int = 16
-    iterations: int = 8
+    iterations: int = 5
     confidence: float = 20.0
     regularization: float = 0.3
     seed: int = 42
@@ -38,67 +39,112 @@ class Training(NamedTuple):
 
 
 def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, DataFrame]:
-    """``(user, features)`` and ``(item, features)`` from a stored table of distinct, positive 32-bit pairs."""
-    n_pairs = pairs.count()
-    if not n_pairs:
-        return {side: pairs.select(side, F.array().cast("array<float>").alias("features")) for side in _OTHER_SIDE}
-
-    hot = {}
-    if n_pairs > training.pairs_per_task:
-        pieces = F.ceil(F.count("*") / training.pairs_per_task).alias("pieces")
-        hot = {side: materialize(pairs.groupBy(side).agg(pieces).where(F.col("pieces") > 1)) for side in _OTHER_SIDE}
-        hot = {side: keys for side, keys in hot.items() if not keys.isEmpty()}
-
-    in_pieces = pairs
-    for side, keys in hot.items():
-        in_pieces = _split(in_pieces, side, keys)
-    vectors = _alternate(in_pieces, n_pairs, training)
-    for side, keys in hot.items():
-        whole = _solve(lookup_join(pairs, keys, side, "left_semi"), side, vectors[_OTHER_SIDE[side]], training)
-        vectors[side] = materialize(vectors[side].join(keys, side, "left_anti").unionByName(whole))
-    return vectors
-
-
-def _split(pairs: DataFrame, side: str, hot: DataFrame) -> DataFrame:
-    """Deal the pairs of each hot key out to pieces. The first piece keeps the key; the others get negative ones."""
-    piece = F.pmod(F.xxhash64(_OTHER_SIDE[side]), F.col("pieces"))
-    key = F.when(piece > 0, -1 - F.pmod(F.xxhash64(side, piece), F.lit(2**31 - 1))).otherwise(F.col(side))
-    return lookup_join(pairs, hot, side, "left").withColumn(side, key).drop("pieces")
-
-
-def _alternate(pairs: DataFrame, n_pairs: int, training: Training) -> dict[str, DataFrame]:
-    blocks = max(_FEWEST_BLOCKS, math.ceil(n_pairs / training.pairs_per_task))
-    model = ALS(
-        implicitPrefs=True,
-        rank=training.dimensions,
-        maxIter=training.iterations,
-        alpha=training.confidence,
-        regParam=training.regularization,
-        seed=training.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(pairs.withColumn("rating", F.lit(1.0)))
-    factors = {"user": model.userFactors, "item": model.itemFactors}
-    return {side: vectors.where(F.col("id") > 0).toDF(side, "features") for side, vectors in factors.items()}
-
-
-def _solve(pairs: DataFrame, side: str, fixed: DataFrame, training: Training) -> DataFrame:
-    """The least-squares vector of every ``side`` key in ``pairs``, given the ``fixed`` vectors of the other side."""
-    size = training.dimensions
-    # With a 1 appended, the summed outer products also hold the vectors' sum and their number.
-    extended = F.array_append(F.col("features").cast("array<double>"), 1.0)
-    products = F.flatten(F.transform(extended, lambda x: F.transform(extended, lambda y: x * y)))
-    moments = vector_to_array(Summarizer.sum(array_to_vector(products))).alias("moments")
-    of_all = np.reshape(fixed.agg(moments).first()[0], (size + 1, size + 1))[:size, :size]
-
-    @F.arrow_udf("array<float>")
-    def least_squares(sums: pa.Array) -> pa.Array:
-        own = sums.flatten().to_numpy().reshape(-1, size + 1, size + 1)
-        penalty = training.regularization * own[:, size:, size:] * np.eye(size)
-        system = of_all + training.confidence * own[:, :size, :size] + penalty
-        solved = np.linalg.solve(system, (1 + training.confidence) * own[:, :size, size:])
-        return pa.array(solved[:, :, 0].tolist(), pa.list_(pa.float32()))
-
-    sums = pairs.join(fixed, _OTHER_SIDE[side]).groupBy(side).agg(moments)
-    return sums.select(side, least_squares("moments").alias("features"))
+    """``(user, features)`` and ``(item, features)`` from a stored table of distinct pairs of 64-bit ids."""
+    draws = [F.xxhash64(F.lit(training.seed), F.lit(place), "user") / 2.0**63 for place in range(training.dimensions)]
+    with short_lived() as keep:
+        solver = _Solver(pairs, training)
+        vectors = {"user": materialize(pairs.select("user").distinct().withColumn("features", F.array(*draws)))}
+        for side in ["item", "user"] * training.iterations:
+            vectors[side] = solver.solve(side, vectors[_OTHER_SIDE[side]])
+        return {side: keep(rows) for side, rows in vectors.items()}
+
+
+def solve_users(pairs: DataFrame, items: DataFrame, training: Training = Training()) -> DataFrame:
+    """``(user, features)`` for the users of a stored table of distinct pairs, given the vectors of all items."""
+    return _Solver(pairs, training).solve("user", items)
+
+
+class _Solver:
+    """Solves either side of some pairs. ``hot`` has the keys that take more than one piece, if there are any."""
+
+    def __init__(self, pairs: DataFrame, training: Training):
+        self.training, self.hot = training, {}
+        for side in _OTHER_SIDE:
+            pieces = F.ceil(F.count("*") / training.pairs_per_task).alias(f"{side}_pieces")
+            hot = pairs.groupBy(side).agg(pieces).where(F.col(f"{side}_pieces") > 1)
+            if not hot.isEmpty():
+                self.hot[side] = materialize(hot)
+        self.pairs = self._with_pieces(self._with_pieces(pairs, "user"), "item")
+
+    def solve(self, side: str, fixed: DataFrame) -> DataFrame:
+        """The stored least-squares vectors of one side, given the ``fixed`` vectors of the other."""
+        other, size = _OTHER_SIDE[side], self.training.dimensions
+        least_squares = partial(_least_squares, _gram_matrix(fixed, size), self.training)
+
+        def solve_whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, is_whole, moments in _moments_per_key(batches):
+                for whole, numbers in ((True, least_squares(moments[is_whole])), (False, moments[~is_whole])):
+                    chosen = is_whole == whole
+                    yield pa.record_batch({side: keys[chosen], "whole": is_whole[chosen], "numbers": _as_lists(numbers)})
+
+        @F.arrow_udf("array<double>")
+        def solve_summed(moments: pa.Array) -> pa.Array:
+            return _as_lists(least_squares(as_matrix(moments).reshape(-1, size + 1, size + 1)))
+
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1))
+        offered = self._with_pieces(fixed, other).select(other, every_piece.alias("other_piece"), "features")
+        gathered = (
+            self.pairs.withColumn("other_piece", F.pmod(F.xxhash64(side), f"{other}_pieces"))
+            .join(offered, [other, "other_piece"])
+            .repartition(side, F.pmod(F.xxhash64(other), f"{side}_pieces"))
+            .sortWithinPartitions(side, other)
+            .select(side, (F.col(f"{side}_pieces") == 1).alias("whole"), "features")
+        )
+        stored = materialize(gathered.mapInArrow(solve_whole_keys, f"{side} bigint, whole boolean, numbers array<double>"))
+        solved = stored.where("whole").drop("whole")
+        if side in self.hot:
+            summed = stored.where("NOT whole").groupBy(side).agg(_summed("numbers"))
+            solved = solved.union(materialize(summed.withColumn("numbers", solve_summed("numbers"))))
+        return solved.select(side, F.col("numbers").cast("array<float>").alias("features"))
+
+    def _with_pieces(self, rows: DataFrame, side: str) -> DataFrame:
+        if side not in self.hot:
+            return rows.withColumn(f"{side}_pieces", F.lit(1))
+        return materialize(lookup_join(rows, self.hot[side], side, "left").fillna({f"{side}_pieces": 1}))
+
+
+def _moments_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From sorted rows of ``(key, whole, features)``: the same per key, with the summed outer products.
+
+    With a 1 appended to every vector, these also hold the vectors' sum and their number.
+    """
+    held = None
+    for batch in batches:
+        keys, starts = np.unique(batch[0].to_numpy(), return_index=True)
+        extended = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
+        moments = np.stack([own.T @ own for own in np.split(extended, starts[1:])])
+        if held and held[0][-1] == keys[0]:
+            moments[0] += held[2][-1]
+            held = tuple(column[:-1] for column in held)
+        if held:
+            yield held
+        held = keys, batch["whole"].to_numpy(zero_copy_only=False)[starts], moments
+    if held:
+        yield held
+
+
+def _least_squares(gram: np.ndarray, training: Training, moments: np.ndarray) -> np.ndarray:
+    penalty = training.regularization * moments[:, -1:, -1:] * np.eye(len(gram))
+    system = gram + training.confidence * moments[:, :-1, :-1] + penalty
+    return np.linalg.solve(system, (1 + training.confidence) * moments[:, :-1, -1:])[:, :, 0]
+
+
+def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+    """The summed outer products of all vectors."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["features"])
+            yield pa.record_batch({"numbers": _as_lists((matrix.T @ matrix)[None])})
+
+    shares = vectors.select("features").mapInArrow(share, "numbers array<double>")
+    total = shares.groupBy(F.lit("all")).agg(_summed("numbers")).collect()
+    return np.reshape(total[0].numbers, (size, size)) if total else np.zeros((size, size))
+
+
+def _summed(lists: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(lists)))).alias(lists)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(rows.ravel(), math.prod(rows.shape[1:])).cast(pa.list_(pa.float64()))

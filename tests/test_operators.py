@@ -19,7 +19,7 @@ from playlens.operators.ranking import keep_first, keep_last, largest_groups, to
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import decoded_bytes, estimated_bytes, spread
 from playlens.sources.scratch import materialize
-from tests.support import largest_share, physical_plan, tuples
+from tests.support import largest_share, physical_plan, settings, tuples
 
 
 @pytest.fixture
@@ -147,8 +147,8 @@ def test_components_follow_long_chains_and_hubs(spark, as_if_large):
     assert tuples(found) == [*expected, (2**62, -5)]
 
 
-@pytest.mark.parametrize("block_items", [3, 1024])
-def test_partners_equal_brute_force_with_a_giant_group_and_hot_items(spark, block_items):
+@pytest.mark.parametrize("pairs_per_tile", [20, 2**21])
+def test_partners_equal_brute_force_with_a_giant_group_and_hot_items(spark, pairs_per_tile):
     rng = random.Random(2)
     groups = [{0, 1, *rng.sample(range(40), rng.randint(0, 4))} for _ in range(200)] + [set(range(60)), {99}]
     shared = Counter(pair for items in groups for pair in permutations(items, 2))
@@ -158,19 +158,29 @@ def test_partners_equal_brute_force_with_a_giant_group_and_hot_items(spark, bloc
         for rank, (count, partner) in enumerate(sorted((-n, b) for (a, b), n in shared.items() if a == item)[:5], 1)
     ]
     members = [(group, item) for group, items in enumerate(groups) for item in items]
-    assert tuples(top_partners(spark.createDataFrame(members, "group int, item bigint"), 5, block_items)) == expected
+    table = spark.createDataFrame(members, "group int, item bigint")
+    assert tuples(top_partners(table, 5, pairs_per_tile)) == expected
 
 
-def test_a_hot_item_is_trained_in_pieces_and_solved_whole(spark):
+def test_vectors_solve_their_equations_however_hot_keys_are_split(spark):
     rng = random.Random(3)
-    pairs = {(user, 2 + user % 4 * 10 + rng.randrange(10)) for user in range(1, 301) for _ in range(3)}
-    pairs |= {(user, 1) for user in range(1, 321)}
-    training = Training(pairs_per_task=100)
-    vectors = factorize(spark.createDataFrame(sorted(pairs), "user bigint, item bigint"), training)
-    users, items = (np.array([features for _, features in tuples(vectors[side])]) for side in ("user", "item"))
+    pairs = {(user, 1 + user % 4 * 10 + rng.randrange(10)) for user in range(300) for _ in range(3)}
+    pairs |= {(user, 0) for user in range(320)} | {(0, item) for item in range(41)}
+    table, training = spark.createDataFrame(sorted(pairs), "user bigint, item bigint"), Training(iterations=2)
+
+    def trained(pairs_per_task):
+        vectors = factorize(materialize(table.coalesce(2)), training._replace(pairs_per_task=pairs_per_task))
+        return [np.array([features for _, features in tuples(vectors[side])]) for side in ("user", "item")]
+
+    users, items = trained(10**6)
+    many_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with settings(spark, many_pieces):
+        assert np.vstack(trained(25)) == pytest.approx(np.vstack([users, items]), abs=1e-5)
     assert (users.shape, items.shape) == ((320, 16), (41, 16))
-
-    system = (1 + training.confidence) * users.T @ users + training.regularization * len(users) * np.eye(16)
-    assert items[0] == pytest.approx(np.linalg.solve(system, (1 + training.confidence) * users.sum(axis=0)), abs=1e-4)
+    system = (1 + training.confidence) * items.T @ items + training.regularization * len(items) * np.eye(16)
+    assert users[0] == pytest.approx(np.linalg.solve(system, (1 + training.confidence) * items.sum(axis=0)), abs=1e-4)
     scores = users @ items.T
-    assert np.mean([(scores[user - 1] < scores[user - 1, item - 1]).mean() for user, item in pairs]) > 0.9
+    assert np.mean([(scores[user] < scores[user, item]).mean() for user, item in pairs]) > 0.9
