@@ -10,13 +10,21 @@ import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
+from playlens.functions.urls import PAGE_PREFIX
+from playlens.models import pretrained
 from playlens.plans import interactions
+from playlens.plans.language import Glossary
+from playlens.plans.sentiment import SentimentModel, lexicon_model
+from playlens.sources import files
 from playlens.sources.tables import Tables
 
 
-def described_games(data: Tables) -> DataFrame:
+def described_games(
+    data: Tables, page_prefix: str = PAGE_PREFIX, price_divisor: float = PAGE_PRICE_DIVISOR
+) -> DataFrame:
     """Every game that the catalog, or failing that its store page, describes."""
-    return interactions.describe_games(data.read("reviews"), data.read("games"), data.read("store_pages"))
+    return interactions.describe_games(*map(data.read, ("reviews", "games", "store_pages")), page_prefix, price_divisor)
 
 
 def titled_reviews(data: Tables) -> DataFrame:
@@ -44,3 +52,27 @@ def stop_words(data: Tables) -> DataFrame:
     if data.has("stop_words"):
         return data.read("stop_words")
     return data.spark.createDataFrame(pa.table({"token": StopWordsRemover.loadDefaultStopWords("english")}))
+
+
+def interactions_fingerprint(data: Tables) -> str:
+    """A digest of the files that the recommenders' input comes from."""
+    return data.fingerprint(*(["interactions"] if data.has("interactions") else ["reviews", "games", "store_pages"]))
+
+
+def glossary(data: Tables) -> Glossary:
+    """The known words of each language."""
+    return Glossary(data.read("glossary"))
+
+
+def sentiment_model(data: Tables, model_path: str | None = None) -> SentimentModel:
+    """The pretrained model under ``model_path``, or without one the opinion lexicon."""
+    if model_path:
+        return pretrained.load_sentiment_model(data.spark, model_path)
+    return lexicon_model(data.read("sentiment_lexicon"))
+
+
+def labelling_fingerprint(data: Tables, model_path: str | None = None) -> str:
+    """A digest of the files of ``glossary`` and ``sentiment_model``."""
+    if model_path:
+        return f"{data.fingerprint('glossary')} {files.fingerprint(data.spark, [model_path])}"
+    return data.fingerprint("glossary", "sentiment_lexicon")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.sentiment import is_labelled
 from playlens.functions.text import tokens
+from playlens.jobs import inputs
 from playlens.models import pretrained, text_classifier
 from playlens.operators.sizing import spread
 from playlens.plans import language, sentiment
@@ -19,13 +21,13 @@ from playlens.sources.tables import Tables
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every review, from the glossary words that it uses."""
     data = Tables(spark, data_dir)
-    return language.detect_language(language.review_texts(data.read("reviews")), data.read("glossary"))
+    return language.detect_language(language.review_texts(data.read("reviews")), inputs.glossary(data))
 
 
 def translate_reviews(spark: SparkSession, data_dir: str, *, translator: Translator | None = None) -> DataFrame:
     """Every review in English, by default word by word. A failed translation keeps the original text."""
     data = Tables(spark, data_dir)
-    return sentiment.in_english(data.read("reviews"), data.read("glossary"), translator).drop("translated")
+    return sentiment.in_english(data.read("reviews"), inputs.glossary(data), translator).drop("translated")
 
 
 def translate_reviews_with_model(
@@ -33,16 +35,27 @@ def translate_reviews_with_model(
 ) -> DataFrame:
     """Detect languages statistically, translate with an outside ``translator``, and store ``translated_reviews``.
 
-    The detector learns letter sequences from the reviews that consist mostly of one language's glossary words,
-    so it also recognises reviews without any. ``service_translator`` wraps a service with a rate limit.
+    The detector is that of ``train_language_detector``. One that is stored in ``out_dir`` is used as it is, and then
+    only the reviews are read. ``service_translator`` wraps a service with a rate limit.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     texts = language.review_texts(data.read("reviews"))
-    certain = language.detect_language(texts, data.read("glossary")).where(2 * F.col("hits") > F.col("n_tokens"))
-    examples = texts.join(materialize(certain.select("review_id", "lang")), "review_id")
-    detector = out.write("language_detector", text_classifier.train_language(examples))
-    languages = materialize(text_classifier.predict_language(detector, texts))
-    return out.write("translated_reviews", language.translate(texts, languages, translator).drop("n_replaced"))
+    if not out.has("language_detector"):
+        _store_language_detector(_with_language_labels(texts, data), out)
+    languages = materialize(text_classifier.predict_language(out.read("language_detector"), texts))
+    translated = language.translate(texts.join(languages, "review_id"), translator)
+    return out.write("translated_reviews", translated.drop("n_replaced"))
+
+
+def train_language_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn languages from the reviews that the glossary identifies clearly, and detect that of every review.
+
+    The stored ``language_detector`` counts letter sequences, so it needs no glossary and also recognises reviews
+    without any known word. A fifth of the clear reviews is kept from training, to test it.
+    """
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    labelled = _with_language_labels(language.review_texts(data.read("reviews")), data)
+    return text_classifier.predict_language(_store_language_detector(labelled, out), labelled, "predicted")
 
 
 def chunk_reviews(
@@ -58,7 +71,7 @@ def classify_sentiment(spark: SparkSession, data_dir: str, *, model: SentimentMo
     """Scores and a label for every review as it stands, by default from the opinion lexicon."""
     data = Tables(spark, data_dir)
     reviews = data.read("reviews")
-    return sentiment.classify(reviews.select("review_id"), language.review_texts(reviews), model or _lexicon(data))
+    return sentiment.classify(reviews.select("review_id"), language.review_texts(reviews), model or inputs.sentiment_model(data))
 
 
 def pool_chunk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +87,19 @@ def label_review_sentiment(
     reviews_dir: str | None = None,
     translator: Translator | None = None,
     model: SentimentModel | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Translate and label every review, and write the reviews without their text to ``review_sentiment.csv``.
 
     The reviews are a table or CSV in ``data_dir``, or in ``reviews_dir``, such as the output of ``clean_reviews``.
+    They are scored by ``model``, by the pretrained model under ``model_path``, or else with the opinion lexicon.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     reviews = Tables(spark, reviews_dir or data_dir).read("reviews")
     if "review_id" not in reviews.columns:
         reviews = with_review_ids(reviews)
-    labelled = sentiment.translate_and_label(reviews, data.read("glossary"), model or _lexicon(data), translator)
-    return _write_labels(labelled, out)
+    model = model or inputs.sentiment_model(data, model_path)
+    return _write_labels(sentiment.translate_and_label(reviews, inputs.glossary(data), model, translator), out)
 
 
 def label_reviews_pretrained(
@@ -100,20 +115,25 @@ def label_reviews_pretrained(
 def translation_gain_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how much translating first improves agreement with the stored labels."""
     data = Tables(spark, data_dir)
-    return sentiment.translation_gain(data.read("reviews"), data.read("glossary"), _lexicon(data))
+    return sentiment.translation_gain(data.read("reviews"), inputs.glossary(data), inputs.sentiment_model(data))
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn sentiment from four fifths of the labelled reviews, store the model, and label all reviews with it."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     reviews = spread(data.read("reviews").select("review_id", "review", "sentiment_analysis"), "review_id")
-    split = text_classifier.review_split()
+    split = text_classifier.review_split(is_labelled(F.col("sentiment_analysis")))
     model = out.write("sentiment_classifier", text_classifier.train_sentiment(reviews.where(split == "train")))
     return text_classifier.predict_sentiment(model, reviews.select("review_id", split.alias("split"), "review"))
 
 
-def _lexicon(data: Tables) -> SentimentModel:
-    return sentiment.lexicon_model(data.read("sentiment_lexicon"))
+def _with_language_labels(texts: DataFrame, data: Tables) -> DataFrame:
+    labelled = texts.withColumn("label", inputs.glossary(data).clear_language(F.col("review")))
+    return labelled.withColumn("split", text_classifier.review_split(F.col("label").isNotNull()))
+
+
+def _store_language_detector(labelled: DataFrame, out: Tables) -> DataFrame:
+    return out.write("language_detector", text_classifier.train_language(labelled.where(F.col("split") == "train")))
 
 
 def _write_labels(labelled: DataFrame, out: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ packages ``onnxruntime`` and ``tokenizers``.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,16 @@ MAX_FILE_BYTES = 2**31 - 1
 _CHUNKS_PER_CALL = 32
 
 
-def load_sentiment_model(spark: SparkSession, path: str, chunk_length: int = CHUNK_TOKENS) -> SentimentModel:
-    """The model under ``path``. It cuts whole texts into chunks of its own subwords; nothing is truncated."""
+def load_sentiment_model(
+    spark: SparkSession, path: str, chunk_length: int = CHUNK_TOKENS, class_names: Sequence[str] | None = None
+) -> SentimentModel:
+    """The model under ``path``. It cuts whole texts into chunks of its own subwords; nothing is truncated.
+
+    ``class_names`` are what ``id2label`` calls the negative, the neutral and the positive class, if not just that.
+    Without ``id2label``, the outputs are taken to be in this order.
+    """
     vocabulary, weights = (_broadcast_file(spark, files.join(path, name)) for name in ("tokenizer.json", "model.onnx"))
-    class_columns = _class_columns(spark, files.join(path, "config.json"))
+    class_columns = _class_columns(spark, files.join(path, "config.json"), class_names)
 
     @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -110,8 +116,14 @@ def _broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(files.read_bytes(spark, path, MAX_FILE_BYTES))
 
 
-def _class_columns(spark: SparkSession, config_path: str) -> list[int]:
+def _class_columns(spark: SparkSession, config_path: str, class_names: Sequence[str] | None) -> list[int]:
     """Which of the network's outputs is the negative, the neutral and the positive class."""
     config = json.loads(files.read_bytes(spark, config_path)) if files.exists(spark, config_path) else {}
     outputs = {name.lower(): int(output) for output, name in config.get("id2label", {}).items()}
-    return [outputs.get(name.lower(), code) for code, name in zip(CODES, NAMES)]
+    if not outputs and not class_names:
+        return list(CODES)
+    for names in [class_names] if class_names else [NAMES, SCORES]:
+        columns = [outputs[name.lower()] for name in names if name.lower() in outputs]
+        if sorted(columns) == list(CODES):
+            return columns
+    raise ValueError(f"The classes {list(outputs)} in {config_path} are not {NAMES}; pass their class_names in that order")

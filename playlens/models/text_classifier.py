@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.sentiment import NEUTRAL, is_labelled
+from playlens.functions.sentiment import NEUTRAL
 from playlens.functions.text import EMPTY_REVIEW, has_letter, tokens
 from playlens.operators.joins import lookup_join
 
-# One review in this many is kept from the sentiment classifier's training, to test it.
+# One review in this many is kept from a classifier's training, to test it.
 TEST_EVERY = 5
 
 # A term that every text has once. Its counts are the sizes of the classes.
@@ -23,10 +23,10 @@ _EVERY_TEXT = "<text>"
 _RESOLUTION = 1e-6
 
 
-def review_split() -> Column:
+def review_split(has_label: Column) -> Column:
     """Whether a review is for training, for testing, or has no label to learn from."""
     labelled = F.when(F.col("review_id") % TEST_EVERY == 0, "test").otherwise("train")
-    return F.when(is_labelled(F.col("sentiment_analysis")), labelled).otherwise("unlabelled")
+    return F.when(has_label, labelled).otherwise("unlabelled")
 
 
 def train_sentiment(examples: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def predict_sentiment(model: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def train_language(examples: DataFrame) -> DataFrame:
-    """The model that tells ``lang`` from ``review``."""
-    return _count_terms(examples, _letter_triples(), "lang")
+    """The model that tells the language in ``label`` from ``review``."""
+    return _count_terms(examples, _letter_triples(), "label")
 
 
-def predict_language(model: DataFrame, texts: DataFrame) -> DataFrame:
-    """``texts`` with ``lang`` in place of ``review``. A text without letters has no language."""
-    return _likeliest_class(model, texts, _letter_triples(), "lang")
+def predict_language(model: DataFrame, texts: DataFrame, into: str = "lang") -> DataFrame:
+    """``texts`` with their language in place of ``review``. A text without letters has no language."""
+    return _likeliest_class(model, texts, _letter_triples(), into)
 
 
 def _words() -> Column:

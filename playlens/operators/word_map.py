@@ -1,0 +1,34 @@
+"""Looking words up inside a column expression, so that a text need not be exploded, joined and put together again."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_WORDS = 200_000
+
+_WORDS_PER_BUCKET = 4
+
+
+class WordMap:
+    """A table of distinct words and their values, as a constant of the plan. Its size is checked.
+
+    Spark searches a map entry by entry, so the words are hashed into many small ones.
+    """
+
+    def __init__(self, words: DataFrame, key: Column, value: Column):
+        entries = words.select(key.alias("key"), value.alias("value")).dropna()
+        rows = entries.select(F.hash("key"), F.to_json(F.create_map("key", "value"))).limit(MAX_WORDS + 1).collect()
+        if len(rows) > MAX_WORDS:
+            raise ValueError(f"A word list can have at most {MAX_WORDS} words; use a model for a larger vocabulary")
+        buckets = [[] for _ in range(len(rows) // _WORDS_PER_BUCKET + 1)]
+        for hashed, entry in sorted(rows):
+            buckets[hashed % len(buckets)].append(entry[1:-1])
+        listing = ",".join("{" + ",".join(bucket) + "}" for bucket in buckets)
+        value_type = entries.schema["value"].dataType.simpleString()
+        self._buckets = F.from_json(F.lit(f"[{listing}]"), f"array<map<string, {value_type}>>")
+        self._count = F.lit(len(buckets))
+
+    def get(self, word: Column) -> Column:
+        """The word's value, or null."""
+        return F.try_element_at(F.get(self._buckets, F.pmod(F.hash(word), self._count)), word)

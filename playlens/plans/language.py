@@ -1,79 +1,122 @@
-"""Which language a review is in, and its text in English."""
+"""Which language a review is in, and its text in English. With the glossary, no text leaves the task that reads it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.text import token_gaps, tokens_as_typed
-from playlens.operators.joins import lookup_join
+from playlens.functions.arrays import once
+from playlens.functions.text import token_gaps, tokens, tokens_as_typed
 from playlens.operators.sizing import spread
+from playlens.operators.word_map import WordMap
 
 ENGLISH = "en"
 
+# A review is clearly in a language that has this many hits, and this many times those of any other.
+CLEAR_HITS = 3
+CLEAR_LEAD = 2
+
 # Takes (review_id, lang, review) and returns (review_id, text), optionally with n_replaced. A review that it
 # leaves out, or gives a null text, counts as a failed translation.
 Translator = Callable[[DataFrame], DataFrame]
 
 
-def review_texts(reviews: DataFrame) -> DataFrame:
-    """``(review_id, review)``, laid out for tokenizing."""
-    return spread(reviews.select("review_id", "review"), "review_id")
+class Glossary:
+    """Column expressions that use a table of ``(token, lang, english)``."""
 
+    def __init__(self, words: DataFrame):
+        self.words = words
 
-def detect_language(texts: DataFrame, glossary: DataFrame) -> DataFrame:
-    """``(review_id, lang, hits, n_tokens)``: the language whose words a review uses most, null if it uses none.
+    def ranked_languages(self, review: Column) -> Column:
+        """``(n_tokens, ranking)``, which lists ``(hits, lang)`` by falling hits, then by code. No hits, no entry."""
 
-    Tokens are counted in the task that reads their review, so only a few counts per review are shuffled.
-    """
-    typed = texts.select("review_id", F.explode_outer(tokens_as_typed(F.col("review"))).alias("typed"))
-    languages = glossary.groupBy("token").agg(F.collect_set("lang").alias("languages"))
-    matched = lookup_join(typed.select("review_id", F.lower("typed").alias("token")), languages, "token", "left")
-    # A token of several languages is a hit for each, and is counted as a token only with the first.
-    counts = (
-        matched.select("review_id", "token", F.posexplode_outer("languages").alias("nth", "lang"))
-        .groupBy("review_id", "lang")
-        .agg(F.count("lang").alias("hits"), (F.count("token") - F.count_if(F.col("nth") > 0)).alias("n_tokens"))
-    )
-    return counts.groupBy("review_id").agg(
-        F.min_by("lang", F.struct(-F.col("hits"), "lang")).alias("lang"),
-        F.max("hits").cast("int").alias("hits"),
-        F.sum("n_tokens").cast("int").alias("n_tokens"),
-    )
+        def ranking(found: Column) -> Column:
+            def tally(lang: Column) -> Column:
+                return F.struct((F.size(F.array_remove(found, lang)) - F.size(found)).alias("behind"), lang.alias("lang"))
+
+            tallies = F.sort_array(F.transform(F.array_distinct(found), tally))
+            return F.transform(tallies, lambda one: F.struct((-one["behind"]).alias("hits"), one["lang"].alias("lang")))
+
+        def counted(all_tokens: Column) -> Column:
+            found = F.flatten(F.array_compact(F.transform(all_tokens, self._languages.get)))
+            return F.struct(F.size(all_tokens).alias("n_tokens"), once(found, ranking).alias("ranking"))
+
+        return once(tokens(review), counted)
+
+    def language(self, review: Column) -> Column:
+        """The language whose words a review uses most; null if it uses none."""
+        return F.get(self.ranked_languages(review)["ranking"], 0)["lang"]
+
+    def clear_language(self, review: Column) -> Column:
+        """The language of a review if there can be little doubt of it, else null."""
+
+        def leader(ranking: Column) -> Column:
+            first, second = F.get(ranking, 0), F.get(ranking, 1)
+            return F.when(first["hits"] >= F.greatest(CLEAR_LEAD * second["hits"], F.lit(CLEAR_HITS)), first["lang"])
 
+        return once(self.ranked_languages(review)["ranking"], leader)
 
-def glossary_translator(glossary: DataFrame) -> Translator:
-    """Translates word by word, leaving unknown words and everything between words as it is."""
-    words = glossary.where(F.col("english").isNotNull()).select("lang", "token", "english")
+    def translation(self, review: Column, lang: Column) -> Column:
+        """``(text, n_replaced)``, word by word. Unknown words and everything between words stay as they are."""
 
-    def translate_words(foreign: DataFrame) -> DataFrame:
-        review = F.col("review")
-        pieces = F.arrays_zip(token_gaps(review).alias("gap"), tokens_as_typed(review).alias("typed"))
-        rows = foreign.select("review_id", "lang", F.posexplode(pieces).alias("place", "piece"))
-        matched = lookup_join(rows.withColumn("token", F.lower("piece.typed")), words, ["lang", "token"], "left")
-        written = F.concat("piece.gap", F.coalesce("english", "piece.typed", F.lit("")))
-        in_order = F.sort_array(F.collect_list(F.struct("place", written.alias("written"))))
-        return matched.groupBy("review_id").agg(
-            F.array_join(in_order["written"], "").alias("text"), F.count("english").cast("int").alias("n_replaced")
-        )
+        def looked_up(typed: Column) -> Column:
+            english = once(F.concat_ws(" ", lang, F.lower(typed)), self._english.get)
+            return F.struct(typed.alias("typed"), english.alias("english"))
 
-    return translate_words
+        def rewritten(words: Column) -> Column:
+            def piece(gap: Column, word: Column) -> Column:
+                return F.concat(gap, F.coalesce(word["english"], word["typed"], F.lit("")))
+
+            text = F.array_join(F.zip_with(token_gaps(review), words, piece), "")
+            return F.struct(text.alias("text"), F.size(F.array_compact(words["english"])).alias("n_replaced"))
+
+        return once(F.transform(tokens_as_typed(review), looked_up), rewritten)
+
+    @cached_property
+    def _languages(self) -> WordMap:
+        listed = self.words.groupBy("token").agg(F.collect_set("lang").alias("languages"))
+        return WordMap(listed, F.col("token"), F.col("languages"))
+
+    @cached_property
+    def _english(self) -> WordMap:
+        return WordMap(self.words, F.concat_ws(" ", "lang", "token"), F.col("english"))
+
+
+def review_texts(reviews: DataFrame) -> DataFrame:
+    """``(review_id, review)``, laid out for tokenizing."""
+    return spread(reviews.select("review_id", "review"), "review_id")
+
+
+def detect_language(texts: DataFrame, glossary: Glossary) -> DataFrame:
+    """``(review_id, lang, hits, n_tokens)``. A token of several languages is a hit for each."""
+    counted = texts.select("review_id", F.inline(F.array(glossary.ranked_languages(F.col("review")))))
+    first = F.get("ranking", 0)
+    return counted.select(
+        "review_id", first["lang"].alias("lang"), F.coalesce(first["hits"], F.lit(0)).alias("hits"), "n_tokens"
+    )
 
 
-def translate(texts: DataFrame, languages: DataFrame, translator: Translator) -> DataFrame:
-    """``(review_id, lang, text, n_replaced, translated)`` for every review.
+def translate(detected: DataFrame, translator: Glossary | Translator) -> DataFrame:
+    """``(review_id, lang, text, n_replaced, translated)`` for every row of ``(review_id, lang, review)``.
 
     Only reviews detected as another language than English reach the translator. All others, and those it
     fails on, keep their text.
     """
-    detected = texts.join(languages.select("review_id", "lang"), "review_id")
-    results = translator(detected.where(F.col("lang") != ENGLISH).select("review_id", "lang", "review"))
-    replaced = F.col("n_replaced") if "n_replaced" in results.columns else F.lit(0)
-    results = results.select("review_id", "text", replaced.alias("n_replaced"))
+    is_foreign = F.coalesce(F.col("lang") != ENGLISH, F.lit(False))
+    if isinstance(translator, Glossary):
+        translation = F.when(is_foreign, F.array(translator.translation(F.col("review"), F.col("lang"))))
+        attempted = detected.select("*", F.inline_outer(translation))
+    else:
+        foreign = detected.where(is_foreign).select("review_id", "lang", "review")
+        results = translator(foreign)
+        replaced = F.col("n_replaced") if "n_replaced" in results.columns else F.lit(0)
+        attempted = foreign.join(results.select("review_id", "text", replaced.alias("n_replaced")), "review_id", "left")
+        attempted = attempted.unionByName(detected.where(~is_foreign), allowMissingColumns=True)
     translated = F.col("text").isNotNull()
-    return detected.join(results, "review_id", "left").select(
+    return attempted.select(
         "review_id",
         "lang",
         F.coalesce("text", "review").alias("text"),

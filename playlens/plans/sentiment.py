@@ -8,14 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import cut
+from playlens.functions.arrays import cut, once
 from playlens.functions.numbers import nan_to_null
 from playlens.functions.sentiment import NEUTRAL, SCORES, is_labelled, label_from_scores
 from playlens.functions.text import EMPTY_REVIEW, tokens
-from playlens.operators.joins import lookup_join
+from playlens.operators.word_map import WordMap
 from playlens.plans import language
-from playlens.plans.language import Translator
-from playlens.sources.scratch import materialize
+from playlens.plans.language import Glossary, Translator
 
 # The tokens that fit a 512-token model beside its two markers.
 CHUNK_TOKENS = 510
@@ -40,13 +39,17 @@ class SentimentModel(NamedTuple):
 
 def lexicon_model(lexicon: DataFrame) -> SentimentModel:
     """Scores a chunk by the shares of its opinion words' weights. A chunk without any fails."""
+    weights = WordMap(lexicon, F.col("token"), F.struct(*SCORES))
+
+    def summed(found: Column) -> Column:
+        start = F.lit(0).cast("bigint")
+        return F.array(F.struct(*[F.aggregate(found[name], start, lambda a, b: a + b).alias(name) for name in SCORES]))
 
     def score(chunks: DataFrame) -> DataFrame:
-        words = chunks.select("review_id", "chunk", F.explode_outer("tokens").alias("token"))
-        weighed = lookup_join(words, lexicon, "token", "left")
-        total = sum(F.sum(name) for name in SCORES)
-        shares = [F.when(total > 0, F.sum(name) / total).alias(name) for name in SCORES]
-        return weighed.groupBy("review_id", "chunk").agg(*shares)
+        sums = F.inline(once(F.array_compact(F.transform("tokens", weights.get)), summed))
+        total = sum(map(F.col, SCORES))
+        shares = [F.when(total > 0, F.col(name) / total).alias(name) for name in SCORES]
+        return chunks.select("review_id", "chunk", sums).select("review_id", "chunk", *shares)
 
     return SentimentModel(score)
 
@@ -82,11 +85,10 @@ def classify(reviews: DataFrame, texts: DataFrame, model: SentimentModel) -> Dat
     return reviews.join(labels, "review_id", "left").fillna({"sentiment_analysis": NEUTRAL})
 
 
-def in_english(reviews: DataFrame, glossary: DataFrame, translator: Translator | None = None) -> DataFrame:
+def in_english(reviews: DataFrame, glossary: Glossary, translator: Translator | None = None) -> DataFrame:
     """Detect every review's language with the glossary and translate it, by default with the glossary too."""
-    texts = language.review_texts(reviews)
-    languages = materialize(language.detect_language(texts, glossary).select("review_id", "lang"))
-    return language.translate(texts, languages, translator or language.glossary_translator(glossary))
+    detected = language.review_texts(reviews).withColumn("lang", glossary.language(F.col("review")))
+    return language.translate(detected, translator or glossary)
 
 
 def label_reviews(reviews: DataFrame, texts: DataFrame, model: SentimentModel) -> DataFrame:
@@ -96,14 +98,14 @@ def label_reviews(reviews: DataFrame, texts: DataFrame, model: SentimentModel) -
 
 
 def translate_and_label(
-    reviews: DataFrame, glossary: DataFrame, model: SentimentModel, translator: Translator | None = None
+    reviews: DataFrame, glossary: Glossary, model: SentimentModel, translator: Translator | None = None
 ) -> DataFrame:
     """The reviews with the label of their English text in place of the text."""
     english = in_english(reviews, glossary, translator).select("review_id", F.col("text").alias("review"))
     return label_reviews(reviews, english, model)
 
 
-def translation_gain(reviews: DataFrame, glossary: DataFrame, model: SentimentModel) -> DataFrame:
+def translation_gain(reviews: DataFrame, glossary: Glossary, model: SentimentModel) -> DataFrame:
     """Per detected language, how many stored labels the model reproduces without and with translating."""
     labelled = reviews.where(is_labelled(F.col("sentiment_analysis")))
     english = in_english(labelled, glossary)

@@ -1,8 +1,10 @@
 """Swapping translators, tokenizers and models, and the trained text classifiers."""
 
+import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from playlens.jobs import ingest, sentiment, sentiment_sql
 from playlens.jobs.handover import reviews_csv_round_trip
 from playlens.models.translation_service import service_translator
+from playlens.operators import word_map
 from playlens.plans import language
 from playlens.plans.sentiment import SentimentModel
 from playlens.sources.tables import Tables
@@ -80,7 +83,7 @@ def test_a_service_gets_each_text_once_within_its_rate_and_failures_keep_the_tex
     reviews = ["uno", "uno", "dos", "tres", "nada", "hangs", "unknown"]
     texts = spark.createDataFrame(list(enumerate(reviews)), "review_id bigint, review string")
     translator = service_translator(lambda: client, requests_per_second=4, connections=2, timeout_seconds=0.3)
-    translated = language.translate(texts, texts.withColumn("lang", F.lit("es")), translator)
+    translated = language.translate(texts.withColumn("lang", F.lit("es")), translator)
     for _ in range(2):
         assert [row[2] for row in tuples(translated)] == ["one", "one", "two", "three", "nada", "hangs", "unknown"]
     moments = sorted(map(float, calls.read_text().split()))
@@ -89,7 +92,9 @@ def test_a_service_gets_each_text_once_within_its_rate_and_failures_keep_the_tex
 
 
 def test_letter_statistics_find_the_language(spark, medium_dir):
-    translator = language.glossary_translator(Tables(spark, medium_dir).read("glossary"))
+    def translator(foreign):
+        return foreign.select("review_id", F.upper("review").alias("text"))
+
     rows = records(sentiment.translate_reviews_with_model(spark, medium_dir, translator=translator))
     by_words = {row["review_id"]: row for row in run_sql(medium_dir, sentiment_sql.LANGUAGES).to_pylist()}
     clear = [row for row in rows if by_words[row["review_id"]]["hits"] > 3]
@@ -99,6 +104,33 @@ def test_letter_statistics_find_the_language(spark, medium_dir):
     assert all(row["translated"] == (row["lang"] not in ("en", None)) for row in rows)
 
 
+def test_the_language_detector_is_right_on_reviews_that_it_did_not_learn_from(spark, medium_dir, out_dir):
+    languages = defaultdict(list)
+    for word in read_table(medium_dir, "glossary"):
+        languages[word["token"]].append(word["lang"])
+    texts = {row["review_id"]: row["review"] or "" for row in read_table(medium_dir, "reviews")}
+    found, right = records(sentiment.train_language_detector(spark, medium_dir, out_dir)), defaultdict(list)
+    assert sorted(row["review_id"] for row in found) == sorted(texts)
+    for row in found:
+        text = texts[row["review_id"]]
+        hits = Counter(lang for token in re.findall(r"[\w']+", text) for lang in languages[token.lower()])
+        (leader, most), (_, second) = [*hits.most_common(), (None, 0), (None, 0)][:2]
+        label = leader if most >= max(3, 2 * second) else None
+        split = "unlabelled" if label is None else "train" if row["review_id"] % 5 else "test"
+        assert (row["label"], row["split"]) == (label, split)
+        assert (row["predicted"] is None) == (not any(map(str.isalpha, text)))
+        if most > second:
+            right[split].append(row["predicted"] == leader)
+    assert mean(right["test"]) >= 0.95
+    assert mean(right["unlabelled"]) >= 0.8
+
+
+def test_a_word_list_of_unchecked_size_is_refused(spark, few_reviews, monkeypatch):
+    monkeypatch.setattr(word_map, "MAX_WORDS", 2)
+    with pytest.raises(ValueError, match="at most 2 words"):
+        sentiment.detect_language(spark, few_reviews)
+
+
 def test_the_sentiment_classifier_beats_the_commonest_label_without_seeing_test_labels(spark, medium_dir, tmp_path):
     reviews = {row["review_id"]: row for row in read_table(medium_dir, "reviews")}
     found = tuples(sentiment.train_sentiment_classifier(spark, medium_dir))
