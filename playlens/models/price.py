@@ -1,82 +1,99 @@
-"""A game's price from its genres, tags, developer and age: ridge regression on the logarithm of the price.
+"""A game's price from its genres, tags, age and developer.
 
-Prices are skewed, so the logarithm keeps a few costly games from pulling every estimate up.
+Prices are skewed, so their logarithm is estimated, which keeps a few costly games from pulling every estimate up.
+All labels and the age enter a ridge regression as sparse features. Developers grow in number with the catalog, so
+theirs is a table: how far each one's prices lie from the regression, shrunk for those with few games.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import or_empty
 from playlens.functions.numbers import is_finite
-from playlens.operators.ranking import largest_groups
+from playlens.operators.joins import lookup_join
 from playlens.sources.tables import Tables
 
 # One game in this many is kept from training, to test the model.
 TEST_EVERY = 7
 
-# The model knows this many of the commonest traits, few enough to be solved exactly from a single scan.
-MAX_TRAITS = 512
+# Labels are hashed to this many features, which bounds the model without dropping any.
+_HASHED_FEATURES = 2**20
 
-# Genres count several times, so that the penalty shrinks them less than the many tags and developers.
+# Genres count several times, so that the penalty shrinks them less than the many tags.
 _GENRE_WEIGHT = 3
 _PENALTY = 15.0
 _BASE_YEAR = 2010
-_MAX_AGE = 30
+
+# A developer is taken to have this many further games that are priced as the regression expects.
+_PRIOR_GAMES = 10
+
+# Above this, a price would not be a finite number.
 _MAX_LOG_PRICE = 700.0
 
 
+class PriceModel(NamedTuple):
+    """The regression, and the table of ``(developer, offset)``."""
+
+    regression: PipelineModel
+    developers: DataFrame
+
+
 def game_split() -> Column:
     """Whether a game is for training, for testing, or has no price to learn from."""
     priced = F.when(F.col("id") % TEST_EVERY == 0, "test").otherwise("train")
     return F.when(is_finite(F.col("price")), priced).otherwise("unpriced")
 
 
-def train(games: DataFrame, out: Tables) -> PipelineModel | None:
-    """Learn from priced games, store ``price_model``, and return it as loaded again. No games give no model."""
-    examples = _with_inputs(games).withColumn("label", F.log1p(F.greatest("price", F.lit(0.0))))
+def train(games: DataFrame, out: Tables) -> PriceModel | None:
+    """Learn from priced games, store the model, and return it as loaded again. No games give no model."""
     n_games = games.count()
     if not n_games:
         return None
-    carried = examples.select(F.explode("traits").alias("trait"))
-    traits = [row.trait for row in largest_groups(carried, ["trait"], F.count("*").alias("n"), MAX_TRAITS).collect()]
+    examples = _with_inputs(games).withColumn("label", F.log1p(F.greatest("price", F.lit(0.0))))
     stages = [
-        CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="trait_counts"),
+        CountVectorizer(vocabSize=_HASHED_FEATURES, inputCol="traits", outputCol="trait_counts"),
         VectorAssembler(inputCols=["trait_counts", "years"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=_PENALTY / n_games, standardization=False),
+        LinearRegression(regParam=_PENALTY / n_games, standardization=False),
     ]
     path = out.path("price_model")
     Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    regression = PipelineModel.load(path)
+    offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_GAMES)
+    developers = regression.transform(examples).dropna(subset="developer").groupBy("developer")
+    return PriceModel(regression, out.write("developer_price_offsets", developers.agg(offset.alias("offset"))))
 
 
-def predict(model: PipelineModel | None, games: DataFrame) -> DataFrame:
+def predict(model: PriceModel | None, games: DataFrame) -> DataFrame:
     """Add ``predicted_price`` in whole cents: finite and not negative whatever a game lacks, 0 without a model."""
     if model is None:
         return games.withColumn("predicted_price", F.lit(0.0))
-    price = F.expm1(_clamp(F.col("prediction"), 0.0, _MAX_LOG_PRICE))
-    return model.transform(_with_inputs(games)).select(*games.columns, F.round(price, 2).alias("predicted_price"))
+    regressed = model.regression.transform(_with_inputs(games)).select(*games.columns, "prediction")
+    log_price = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
+    price = F.round(F.expm1(F.least(F.greatest(log_price, F.lit(0.0)), F.lit(_MAX_LOG_PRICE))), 2)
+    with_offsets = lookup_join(regressed, model.developers, "developer", "left")
+    return with_offsets.select(*games.columns, price.alias("predicted_price"))
 
 
 def _with_inputs(games: DataFrame) -> DataFrame:
     def traits(kind: str, values: Column) -> Column:
-        named = F.transform(or_empty(values), lambda value: F.concat_ws(":", F.lit(kind), value))
-        return F.array_distinct(named)
+        def feature(value: Column) -> Column:
+            return F.pmod(F.xxhash64(F.lit(kind), value), F.lit(_HASHED_FEATURES)).cast("string")
+
+        return F.array_distinct(F.transform(or_empty(values), feature))
 
     genres = F.concat(traits("genre", F.col("genres")), traits("main genre", F.array(F.get("genres", 0))))
     all_traits = F.concat(
         F.flatten(F.array_repeat(genres, _GENRE_WEIGHT)),
         traits("tag", F.col("tags")),
-        traits("developer", F.array("developer")),
         traits("dated", F.array(F.col("release_date").isNotNull().cast("string"))),
     )
-    years = _clamp(F.coalesce(F.year("release_date") - _BASE_YEAR, F.lit(0)), -_MAX_AGE, _MAX_AGE)
-    return games.withColumns({"traits": all_traits, "years": years})
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    # Nearly linear for a decade or two and logarithmic beyond, so that a mistyped year has little leverage.
+    decades = F.asinh(F.coalesce(F.year("release_date") - _BASE_YEAR, F.lit(0)) / 10)
+    return games.withColumns({"traits": all_traits, "years": 10 * decades})

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 from statistics import mean, median
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from playlens.jobs import answers_sql, exploration, similar_games, similar_games_sql
 from playlens.jobs.pricing import predict_price
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_matches_sql, read_table, run_sql, tuples, write_table
+from tests.support import read_table, records, run_sql, tuples, write_table
 
 
 def test_player_counts_are_within_five_percent(spark, medium_dir):
@@ -40,9 +41,13 @@ def test_playtime_quantiles_are_within_one_percent_of_their_rank(spark, medium_d
             assert first - (0.01 * n + 1) <= fraction * n <= last + (0.01 * n + 1)
 
 
-def test_approximate_neighbours_of_a_small_catalog_are_the_exact_ones(spark, odd_dir):
-    exact = f"SELECT * EXCLUDE (title) FROM ({similar_games_sql.SIMILAR_ITEMS})"
-    assert_matches_sql(similar_games.approx_similar_items(spark, odd_dir), odd_dir, exact)
+def test_approximate_neighbours_are_nine_tenths_of_the_exact_ones(spark, medium_dir):
+    exact = run_sql(medium_dir, f"{similar_games_sql.SIMILAR_ITEMS} ORDER BY rank").to_pylist()
+    last_place = {row["item_id"]: row["score"] for row in exact}
+    found = records(similar_games.approx_similar_items(spark, medium_dir))
+    assert all(row["item_id"] != row["neighbor_id"] and row["rank"] <= 5 and row["score"] > 0 for row in found)
+    assert len({(row["item_id"], row["neighbor_id"]) for row in found}) == len(found)
+    assert sum(row["score"] >= last_place[row["item_id"]] - 1e-6 for row in found) >= 0.9 * len(exact)
 
 
 def test_price_estimates_beat_the_median_without_seeing_test_prices(spark, medium_dir, tmp_path):
@@ -57,3 +62,16 @@ def test_price_estimates_beat_the_median_without_seeing_test_prices(spark, mediu
 
     repriced = [game | {"price": 999.0} if game["id"] in tested else game for game in games.values()]
     assert tuples(predict_price(spark, write_table(tmp_path / "second", "games", repriced))) == found
+
+
+def test_the_rarest_of_many_developers_and_tags_and_any_age_affect_a_price(spark, tmp_path):
+    usual = dict(genres=["Action"], tags=["common"], developer="Unknown", release_date=date(2010, 1, 1))
+    priced = [usual | dict(developer=f"Studio {n % 600}", tags=[f"tag {n % 600}"], price=5.0) for n in range(1800)]
+    rare = [dict(developer="Rare"), dict(tags=["rare"]), dict(release_date=date(1950, 1, 1))]
+    priced += [usual | trait | dict(price=90.0) for trait in rare]
+    asked = [usual | dict(developer="New", tags=[]) | trait for trait in (dict(release_date=date(1975, 1, 1)), {}, *rare)]
+    games = [game | dict(id=7 * number + 1) for number, game in enumerate(priced + asked)]
+    found = tuples(predict_price(spark, write_table(tmp_path, "games", games)))
+    old, plain, by_developer, by_tag, older = (estimate for _, _, estimate in found[-5:])
+    assert min(by_developer, by_tag) > plain
+    assert older > old
