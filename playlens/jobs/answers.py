@@ -5,15 +5,22 @@ Answers are versioned tables, so readers keep the earlier answer until a new one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.concurrency import map_together
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
+from playlens.functions.urls import PAGE_PREFIX
 from playlens.jobs import inputs
 from playlens.plans import answers, interactions, playtime, yearly
 from playlens.plans.answers import ANSWERS
+from playlens.sources.releases import Draft
+from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
 
 
+@short_lived()
 def genre_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the facts behind the genre questions: one row per owned game and genre, with year and playtime."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
@@ -62,18 +69,39 @@ def sentiment_by_year(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _store_answer(Tables(spark, data_dir), Tables.for_output(spark, out_dir), "sentiment_by_year")
 
 
-def build_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@short_lived()
+def build_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    page_prefix: str = PAGE_PREFIX,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
+) -> DataFrame:
     """Store the recommenders' input: every review with its game's title, price, developer and labels."""
-    return _store_interactions(Tables(spark, data_dir), Tables.for_output(spark, out_dir))
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    rows = interactions.interactions(data.read("reviews"), inputs.described_games(data, page_prefix, price_divisor))
+    return out.versioned("interactions").replace(rows)
 
 
-def build_answer_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_answer_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    page_prefix: str = PAGE_PREFIX,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
+) -> DataFrame:
     """Check the inputs, store the five answers and the interactions, and return the answers in one shape."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     for name in ("games", "user_items", "store_pages"):
         data.check(name)
     data.check("reviews", "review_id", "user_id", "posted", "item_id", "recommend", "sentiment_analysis")
-    stored, _ = map_together(spark, lambda store: store(data, out), (store_answers, _store_interactions))
+    parts = [
+        lambda: store_answers(data, out),
+        lambda: build_interactions(spark, data_dir, out.root, page_prefix=page_prefix, price_divisor=price_divisor),
+    ]
+    stored, _ = map_together(spark, lambda store: store(), parts)
     return stored
 
 
@@ -90,10 +118,15 @@ def store_answers(data: Tables, out: Tables) -> DataFrame:
     return answers.in_one_shape(dict(zip(ANSWERS, tables)))
 
 
-def _store_answer(data: Tables, out: Tables, name: str) -> DataFrame:
-    return out.versioned(name).replace(ANSWERS[name].build(data.read))
+def stage_answers(draft: Draft, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Put all five answers in a draft, and return them as read back, in one shape."""
 
+    def stage(name: str) -> DataFrame:
+        return draft.replace(name, lambda: ANSWERS[name].build(read))
 
-def _store_interactions(data: Tables, out: Tables) -> DataFrame:
-    rows = interactions.interactions(data.read("reviews"), inputs.described_games(data))
-    return out.versioned("interactions").replace(rows)
+    return answers.in_one_shape(dict(zip(ANSWERS, map_together(draft.release.spark, stage, ANSWERS))))
+
+
+@short_lived()
+def _store_answer(data: Tables, out: Tables, name: str) -> DataFrame:
+    return out.versioned(name).replace(ANSWERS[name].build(data.read))

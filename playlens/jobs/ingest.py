@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
 from playlens.functions.dates import DUMP_YEAR
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.operators.joins import union_all
 from playlens.plans import catalog, dumps, libraries, reviews
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
 
@@ -24,17 +25,19 @@ class Dump(NamedTuple):
 
 
 class Dataset(NamedTuple):
-    """A clean dataset: ``clean`` takes the parsed ``dump``, followed by the tables ``lookups``."""
+    """A clean dataset: ``clean`` takes the parsed ``dump``, and if it ``reads_pages`` those and their price divisor."""
 
     dump: str
     clean: Callable[..., DataFrame]
-    lookups: tuple[str, ...] = ()
+    reads_pages: bool = False
 
-    def fingerprint(self, data: Tables) -> str:
-        return data.fingerprint(self.dump, *self.lookups)
+    def fingerprint(self, data: Tables, price_divisor: float) -> str:
+        if self.reads_pages:
+            return f"{data.fingerprint(self.dump, 'store_pages')} {price_divisor}"
+        return data.fingerprint(self.dump)
 
-    def build(self, parsed: DataFrame, data: Tables) -> DataFrame:
-        return self.clean(parsed, *map(data.read, self.lookups))
+    def build(self, parsed: DataFrame, data: Tables, price_divisor: float) -> DataFrame:
+        return self.clean(parsed, data.read("store_pages"), price_divisor) if self.reads_pages else self.clean(parsed)
 
 
 DUMPS = {
@@ -46,7 +49,7 @@ DUMPS = {
 DATASETS = {
     "reviews": Dataset("review_dump", reviews.clean_reviews),
     "user_items": Dataset("library_dump", libraries.clean_user_items),
-    "games": Dataset("game_dump", catalog.clean_games, ("store_pages",)),
+    "games": Dataset("game_dump", catalog.clean_games, reads_pages=True),
 }
 
 
@@ -120,6 +123,7 @@ def clean_games(
     out_dir: str | None = None,
     *,
     pages_dir: str | None = None,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
     extra_date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the catalog dump into one typed row per game, and write them to ``games.csv``.
@@ -128,26 +132,31 @@ def clean_games(
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     store_pages = Tables(spark, pages_dir or data_dir).read("store_pages")
-    rows = materialize(catalog.clean_games(load_dump(data, out, "game_dump"), store_pages, extra_date_forms))
+    with short_lived() as keep:
+        parsed = load_dump(data, out, "game_dump")
+        rows = keep(catalog.clean_games(parsed, store_pages, price_divisor, extra_date_forms))
     out.write_csv("games", rows)
     return rows
 
 
-def ingest_all_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@short_lived()
+def ingest_all_dumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, price_divisor: float = PAGE_PRICE_DIVISOR
+) -> DataFrame:
     """Clean all three dumps into versioned CSV datasets, and account for every line.
 
     A dataset appears only when it is complete. Started again on the same inputs, the job skips finished ones.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     # Taken first, so that a missing dump stops the job before anything is written.
-    fingerprints = {name: dataset.fingerprint(data) for name, dataset in DATASETS.items()}
+    fingerprints = {name: dataset.fingerprint(data, price_divisor) for name, dataset in DATASETS.items()}
 
     def ingest(name: str) -> DataFrame:
         dataset, table = DATASETS[name], out.versioned(name, "csv")
         if not table.is_built_from(fingerprints[name]):
             parsed = load_dump(data, out, dataset.dump)
             counts = dumps.line_counts(parsed).first().asDict()
-            table.replace(dataset.build(parsed, data), inputs=fingerprints[name], counts=counts)
+            table.replace(dataset.build(parsed, data, price_divisor), inputs=fingerprints[name], counts=counts)
         read = [F.lit(count).cast("bigint").alias(column) for column, count in table.notes()["counts"].items()]
         return table.read().agg(F.lit(name).alias("dataset"), *read, F.count("*").alias("rows_written"))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
+from playlens.functions.urls import PAGE_PREFIX
 from playlens.plans import catalog, pages
+from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
 
 
@@ -14,9 +17,9 @@ def extract_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.select("url", "fetch_id", "title", "release_date", "developer", "tags", "genres")
 
 
-def extract_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_page_prices(spark: SparkSession, data_dir: str, *, price_divisor: float = PAGE_PRICE_DIVISOR) -> DataFrame:
     """The undiscounted price on the current store page of every URL."""
-    attributes = pages.page_attributes(Tables(spark, data_dir).read("store_pages"))
+    attributes = pages.page_attributes(Tables(spark, data_dir).read("store_pages"), price_divisor=price_divisor)
     return attributes.select("url", "fetch_id", "discounted", "price")
 
 
@@ -25,19 +28,23 @@ def incomplete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("games").where(catalog.has_gap())
 
 
-def backfill_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@short_lived()
+def backfill_from_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, price_divisor: float = PAGE_PRICE_DIVISOR
+) -> DataFrame:
     """Fill the stored catalog's nulls from store pages, never changing a value, and write ``backfilled_games``."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    return out.write("backfilled_games", catalog.backfill(data.read("games"), data.read("store_pages")))
+    return out.write("backfilled_games", catalog.backfill(data.read("games"), data.read("store_pages"), price_divisor))
 
 
-def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_items(spark: SparkSession, data_dir: str, *, page_prefix: str = PAGE_PREFIX) -> DataFrame:
     """The reviewed games that the catalog lacks, with the page that could describe each."""
     data = Tables(spark, data_dir)
-    return catalog.orphans_with_pages(data.read("reviews"), data.read("games"), data.read("store_pages"))
+    return catalog.orphans_with_pages(data.read("reviews"), data.read("games"), data.read("store_pages"), page_prefix)
 
 
-def page_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_fetch_worklist(spark: SparkSession, data_dir: str, *, page_prefix: str = PAGE_PREFIX) -> DataFrame:
     """The pages that a crawler should fetch next, for incomplete and uncatalogued games."""
     data = Tables(spark, data_dir)
-    return pages.unfetched(catalog.wanted_pages(data.read("games"), data.read("reviews")), data.read("store_pages"))
+    wanted = catalog.wanted_pages(data.read("games"), data.read("reviews"), page_prefix)
+    return pages.unfetched(wanted, data.read("store_pages"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.dates import parse_release_date
 from playlens.functions.markup import unescape_all
-from playlens.functions.numbers import catalog_price
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR, catalog_price
 from playlens.functions.text import blank_to_null
 from playlens.functions.urls import PAGE_PREFIX, item_url, title_from_url
 from playlens.operators.joins import lookup_join
@@ -52,9 +52,14 @@ def first_listings(parsed: DataFrame) -> DataFrame:
     )
 
 
-def clean_games(parsed: DataFrame, store_pages: DataFrame, extra_date_forms: Sequence[str] = ()) -> DataFrame:
+def clean_games(
+    parsed: DataFrame,
+    store_pages: DataFrame,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
+    extra_date_forms: Sequence[str] = (),
+) -> DataFrame:
     """One typed row per delivered game. Only incomplete listings take values from their store page."""
-    listings = _with_page(first_listings(parsed), store_pages)
+    listings = _with_page(first_listings(parsed), store_pages, price_divisor)
     announced = F.col("incomplete") & F.col("release_date").startswith("Soon")
     date_text = F.when(announced, F.col("page.release_date")).otherwise(F.coalesce("release_date", "page.release_date"))
     price_on_page = F.when(F.col("price").isNull(), F.col("page.price"))
@@ -82,7 +87,7 @@ def date_readings(parsed: DataFrame, extra_forms: Sequence[str] = ()) -> DataFra
     return _count_texts(parsed, "release_date", "date_text").select("date_text", date.alias("release_date"), "n_lines")
 
 
-def backfill(games: DataFrame, store_pages: DataFrame) -> DataFrame:
+def backfill(games: DataFrame, store_pages: DataFrame, price_divisor: float = PAGE_PRICE_DIVISOR) -> DataFrame:
     """Fill the nulls of a stored catalog from store pages; ``filled`` names the columns that gained a value."""
     offered = {
         "developer": blank_to_null(F.col("page.developer")),
@@ -95,7 +100,7 @@ def backfill(games: DataFrame, store_pages: DataFrame) -> DataFrame:
     typed = F.struct(*[value.alias(name) for name, value in offered.items()])
     gained = [F.when(F.col(name).isNull() & F.col(f"page.{name}").isNotNull(), name) for name in offered]
     values = [F.coalesce(name, f"page.{name}").alias(name) if name in offered else name for name in ATTRIBUTES]
-    paged = _with_page(games, store_pages).withColumn("page", typed)
+    paged = _with_page(games, store_pages, price_divisor).withColumn("page", typed)
     return paged.select("id", *values, F.array_compact(F.array(*gained)).alias("filled"))
 
 
@@ -122,24 +127,26 @@ def orphans(reviews: DataFrame, games: DataFrame, page_prefix: str = PAGE_PREFIX
     return unknown.withColumn("url", item_url(F.col("item_id"), page_prefix))
 
 
-def orphans_with_pages(reviews: DataFrame, games: DataFrame, store_pages: DataFrame) -> DataFrame:
+def orphans_with_pages(
+    reviews: DataFrame, games: DataFrame, store_pages: DataFrame, page_prefix: str = PAGE_PREFIX
+) -> DataFrame:
     """The orphans, and whether a page that could describe each has been fetched."""
     fetched = pages.successful_fetches(store_pages).select("url", F.lit(True).alias("has_page")).distinct()
-    flagged = orphans(reviews, games).join(fetched, "url", "left").fillna({"has_page": False})
+    flagged = orphans(reviews, games, page_prefix).join(fetched, "url", "left").fillna({"has_page": False})
     return flagged.select("item_id", "n_reviews", "url", "has_page")
 
 
-def wanted_pages(games: DataFrame, reviews: DataFrame) -> DataFrame:
+def wanted_pages(games: DataFrame, reviews: DataFrame, page_prefix: str = PAGE_PREFIX) -> DataFrame:
     """``(url, reason)`` for the pages of orphans and of catalogued games with gaps."""
     incomplete = games.where(has_gap()).select("url", F.lit(False).alias("orphan")).dropna()
-    orphaned = orphans(reviews, games).select("url", F.lit(True).alias("orphan"))
+    orphaned = orphans(reviews, games, page_prefix).select("url", F.lit(True).alias("orphan"))
     reason = F.when(F.bool_or("orphan"), "orphan").otherwise("incomplete")
     return incomplete.unionByName(orphaned).groupBy("url").agg(reason.alias("reason"))
 
 
-def _with_page(games: DataFrame, store_pages: DataFrame) -> DataFrame:
+def _with_page(games: DataFrame, store_pages: DataFrame, price_divisor: float) -> DataFrame:
     """Add the struct ``page``. Only the pages of games with a gap are parsed."""
-    attributes = pages.page_attributes(store_pages, wanted=games.where(has_gap()))
+    attributes = pages.page_attributes(store_pages, games.where(has_gap()), price_divisor)
     return lookup_join(games, attributes.select("url", F.struct(*ATTRIBUTES).alias("page")), "url", "left")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import merge_labels
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.functions.sentiment import POSITIVE
 from playlens.functions.urls import PAGE_PREFIX
 from playlens.operators.joins import lookup_join
@@ -15,7 +16,11 @@ _DESCRIPTION = ("title", "genres", "tags", "price", "developer")
 
 
 def describe_games(
-    reviews: DataFrame, games: DataFrame, store_pages: DataFrame, page_prefix: str = PAGE_PREFIX
+    reviews: DataFrame,
+    games: DataFrame,
+    store_pages: DataFrame,
+    page_prefix: str = PAGE_PREFIX,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
 ) -> DataFrame:
     """``(item_id, title, price, developer, labels)`` for every game with a title, a developer and labels.
 
@@ -24,7 +29,7 @@ def describe_games(
     id_in_url = F.substr("url", F.lit(len(page_prefix) + 1)).try_cast("bigint")
     # An orphan's address ends with its id. Saying so at the scan keeps all other pages out of the shuffle.
     candidates = store_pages.where(F.col("url").startswith(page_prefix) & id_in_url.isNotNull())
-    recovered = pages.page_attributes(candidates, wanted=catalog.orphans(reviews, games, page_prefix))
+    recovered = pages.page_attributes(candidates, catalog.orphans(reviews, games, page_prefix), price_divisor)
     known = games.select(F.col("id").alias("item_id"), *_DESCRIPTION)
     labels = merge_labels(F.col("genres"), F.col("tags"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.functions.markup import Selector, select_elements
 from playlens.functions.numbers import PAGE_PRICE_DIVISOR, page_price
 from playlens.functions.text import strip
+from playlens.operators import prefilter
 from playlens.operators.ranking import keep_last
 from playlens.operators.sizing import spread
 
@@ -34,9 +35,16 @@ def successful_fetches(store_pages: DataFrame) -> DataFrame:
     return store_pages.where(F.col("status") == HTTP_OK)
 
 
-def current_pages(store_pages: DataFrame) -> DataFrame:
-    """The latest successful fetch of every URL."""
-    return keep_last(successful_fetches(store_pages).drop("status"), ["url"], FETCH_ORDER)
+def current_pages(store_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The latest successful fetch of every URL, or of those in ``wanted``.
+
+    Wanted fetches are chosen without reading any HTML, and that of the others is not shuffled.
+    """
+    fetches = successful_fetches(store_pages).drop("status")
+    if wanted is None:
+        return keep_last(fetches, ["url"], FETCH_ORDER)
+    latest = keep_last(fetches.drop("html"), ["url"], FETCH_ORDER).join(wanted.select("url").distinct(), "url")
+    return prefilter.inner_join(fetches, latest.select("fetch_id"), ["fetch_id"])
 
 
 def page_attributes(
@@ -46,9 +54,7 @@ def page_attributes(
 
     Parsing is the costly step, so it comes last: older fetches, and URLs outside ``wanted``, are never parsed.
     """
-    pages = current_pages(store_pages)
-    if wanted is not None:
-        pages = pages.join(wanted.select("url").distinct(), "url", "left_semi")
+    pages = current_pages(store_pages, wanted)
     found = spread(pages).select("url", *FETCH_ORDER, select_elements(F.col("html"), SELECTORS).alias("page"))
 
     genres = F.col("page.genres.links")

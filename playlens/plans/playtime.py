@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from playlens.functions.text import strip
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import keep_first
-from playlens.operators.sizing import fits_broadcast
 from playlens.plans.libraries import is_engaged
 from playlens.sources.scratch import materialize
 
-# How many of the heaviest players are tried first as a genre's top user. The result does not depend on it.
-SHORTLIST_USERS = 5000
-
 # Sketches with 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -50,20 +46,14 @@ def peak_year_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
     return keep_first(totals, ["genre"], [-F.col("playtime"), "year"])
 
 
-def top_user_by_genre(user_items: DataFrame, games: DataFrame, shortlist: int = SHORTLIST_USERS) -> DataFrame:
+def top_user_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
     """Per genre, the user with the most playtime, and that user's playtime per release year.
 
-    The winners are found without the years, which would multiply the shuffled rows. Another scan then reads the
-    years of the winners only.
+    Ties go to the smaller user id. The winners are found without the years, which would multiply the shuffled rows.
+    Another scan then reads the years of the winners only.
     """
-    listings = _dated_genres(games).select("id", F.explode("genres").alias("genre"))
-    if fits_broadcast(user_items):
-        winners = _top_users(user_items, listings)
-    else:
-        settled = materialize(_unbeatable_users(user_items, listings, shortlist))
-        still_open = lookup_join(listings, settled, "genre", "left_anti")
-        winners = settled.unionByName(_top_users(user_items, still_open))
-    winners = materialize(winners)
+    totals = genre_playtime(user_items, games).groupBy("genre", "user_id").agg(_total("playtime"))
+    winners = materialize(keep_first(totals, ["genre"], [-F.col("playtime"), "user_id"]))
     their_items = lookup_join(user_items, winners.select("user_id"), "user_id", "left_semi")
     return playtime_by_user_genre(their_items, games).join(winners, ["genre", "user_id"], "left_semi")
 
@@ -94,27 +84,6 @@ def approx_playtime_quantiles(user_items: DataFrame) -> DataFrame:
     return played.groupBy("id").agg(F.count("*").alias("n"), *named)
 
 
-def _top_users(user_items: DataFrame, listings: DataFrame) -> DataFrame:
-    """``(genre, user_id, playtime)`` of the top user in every genre of ``(id, genre)``; ties go to the smaller id."""
-    totals = lookup_join(_complete(user_items), listings, "id").groupBy("genre", "user_id").agg(_total("playtime"))
-    return keep_first(totals, ["genre"], [-F.col("playtime"), "user_id"])
-
-
-def _unbeatable_users(user_items: DataFrame, listings: DataFrame, shortlist: int) -> DataFrame:
-    """The top users of those genres that the users with the most playtime overall are enough to settle.
-
-    Totals of all users in all genres are a shuffle as large as the table. But nobody outside the shortlist has
-    more in any genre than the last on it has overall, so a leader above that has won. This leaves small genres.
-    """
-    overall = _complete(user_items).groupBy("user_id").agg(F.sum(F.abs("playtime")).alias("overall"))
-    heavy = materialize(overall.orderBy(F.desc("overall"), "user_id").limit(shortlist))
-    leaders = _top_users(lookup_join(user_items, heavy, "user_id", "left_semi"), listings)
-    # A game that lists a genre twice gives it its playtime twice.
-    repeats = listings.groupBy("genre", "id").count().groupBy("genre").agg(F.max("count").alias("repeats"))
-    out_of_reach = F.col("playtime") > F.col("repeats") * heavy.agg(F.min("overall")).scalar()
-    return leaders.join(repeats, "genre").where(out_of_reach).drop("repeats")
-
-
 def _complete(user_items: DataFrame) -> DataFrame:
     rows = user_items.dropna(subset=["id", "item_name", "playtime_forever", "user_id"])
     return rows.select("user_id", "id", F.col("playtime_forever").alias("playtime"))

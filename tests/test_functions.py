@@ -61,6 +61,11 @@ def test_title_case_agrees_with_python(spark, values):
     assert evaluate(spark, text.title_case, values) == [value.title() for value in values]
 
 
+def test_title_case_is_not_always_upper_case(spark):
+    titles = {"garden's RPG-2x": "Garden'S Rpg-2X", "ßeta": "Sseta", "ǆungla": "ǅungla"}
+    assert evaluate(spark, text.title_case, titles) == list(titles.values())
+
+
 def test_only_short_blanks_become_null(spark):
     results = evaluate(spark, lambda value: text.blank_to_null(value, 2), ["", " ", "  ", "   ", "\t"])
     assert results == [None, None, None, "   ", "\t"]

@@ -1,10 +1,11 @@
 """Reading store pages. The pages, malformed ones included, are made up for these tests."""
 
+from playlens.cli import JOBS
 from playlens.functions.markup import select_elements, unescape_all
 from playlens.plans.pages import SELECTORS, page_attributes
 from playlens.schemas import TABLES
 from tests.odd_rows import MOMENT, PAGE
-from tests.support import evaluate
+from tests.support import evaluate, write_table
 
 TITLE = '<div id="appHubAppName">'
 TAGS = '<div class="glance_tags popular_tags">'
@@ -78,3 +79,17 @@ def test_labels_are_unescaped_once(spark):
     lists = [["Art &amp; Design", "&amp;amp;", "Na&#239;ve", "", None], ["plain"], [], None]
     decoded = [["Art & Design", "&amp;", "Naïve", "", None], ["plain"], [], None]
     assert evaluate(spark, unescape_all, lists, "array<string>") == decoded
+
+
+def test_jobs_can_be_pointed_at_another_store(spark, tmp_path):
+    # A made-up page of a game that the catalog lacks.
+    html = """<div id="appHubAppName">Far</div><div id="developers_list"><a>Studio</a></div>
+    <div class="glance_tags popular_tags"><a>Indie</a></div><div class="discount_original_price">EUR 12,50</div>"""
+    prefix = "https://shop.example/g/"
+    write_table(tmp_path, "store_pages", [dict(fetch_id=1, url=f"{prefix}5", status=200, html=html)])
+    write_table(tmp_path, "reviews", [dict(review_id=1, item_id=5), dict(review_id=2, item_id=6)])
+    folder = write_table(tmp_path, "games", [])
+    described = JOBS["build_interactions"](spark, folder, page_prefix=prefix, price_divisor=1)
+    assert described.select("title", "price").collect() == [("Far", 12.5)]
+    assert JOBS["extract_page_prices"](spark, folder, price_divisor=10).first().price == 1.25
+    assert [row.url for row in JOBS["page_fetch_worklist"](spark, folder, page_prefix=prefix).collect()] == [f"{prefix}6"]

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from playlens.cli import JOBS
-from playlens.plans import playtime, yearly
+from playlens.jobs import inputs
+from playlens.plans import language, pages, playtime, sentiment, yearly
+from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 from tests.support import physical_plan
 
@@ -24,6 +26,11 @@ def scanned_columns(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
 
+def shuffled_columns(df):
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -64,5 +71,35 @@ def test_library_rows_are_summed_before_any_shuffle(read, as_if_large):
 
 @pytest.mark.parametrize("job", ["reviews_with_titles", "playtime_by_user_genre", "game_scorecard"])
 def test_no_large_table_is_broadcast(plan_of, as_if_large, job):
-    broadcast_sources = re.findall(r"BroadcastExchange.*?(\w*Scan)", plan_of(job), re.DOTALL)
-    assert set(broadcast_sources) <= {"LocalTableScan"}
+    # Lists of hot keys are local tables, and Bloom filters are made by bit_or. Both have a fixed bound.
+    broadcast_sources = re.findall(r"BroadcastExchange.*?(\w*Scan|bit_or)", plan_of(job), re.DOTALL)
+    assert set(broadcast_sources) <= {"LocalTableScan", "bit_or"}
+
+
+def test_translating_and_labelling_reads_each_text_once_and_shuffles_none(spark, small_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(language, "spread", lambda df, *keys: df)
+    data = Tables(spark, small_dir)
+    labelled = sentiment.translate_and_label(data.read("reviews"), inputs.glossary(data), inputs.sentiment_model(data))
+    assert sum("review" in columns for columns in scanned_columns(physical_plan(labelled))) == 1
+    assert not any(columns & {"review", "text", "tokens"} for columns in shuffled_columns(labelled))
+
+
+def test_wanted_pages_are_chosen_before_any_html_is_shuffled(read, as_if_large):
+    chosen = pages.current_pages(read("store_pages"), wanted=read("games"))
+    assert sum("html" in columns for columns in scanned_columns(physical_plan(chosen))) == 1
+    assert sum("html" in columns for columns in shuffled_columns(chosen)) == 1
+    above_html_scan = physical_plan(chosen).partition("FileScan")[0]
+    assert above_html_scan.rindex("_word") > above_html_scan.rindex("Exchange hashpartitioning")
+
+
+def test_only_the_library_names_of_ranked_games_are_aggregated(read):
+    plan = physical_plan(yearly.top_games_by_year(read("reviews"), read("games"), False, read("user_items")))
+    assert plan.index("LeftSemi") > plan.rindex("Aggregate")
+
+
+def test_top_users_take_two_scans_of_the_libraries(read, monkeypatch):
+    monkeypatch.setattr(playtime, "lookup_join", lambda facts, lookup, on, how="inner": facts.join(lookup, on, how))
+    plans = []
+    monkeypatch.setattr(playtime, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    plans.append(physical_plan(playtime.top_user_by_genre(read("user_items"), read("games"))))
+    assert sum("playtime_forever" in columns for columns in scanned_columns("".join(plans))) == 2
