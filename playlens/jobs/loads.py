@@ -9,26 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.jobs.ingest import load_dump
 from playlens.plans import catalog, libraries, reviews, yearly
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
-from playlens.sources.versioned import UpsertRule, VersionedTable
+from playlens.sources.versioned import VersionedTable
 
-# Counts only grow, so the greatest is the latest.
-_LATEST_COUNT = UpsertRule(key=("year", "sentiment_analysis"), order=("n_reviews",), latest=True)
 
-
-def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, price_divisor: float = PAGE_PRICE_DIVISOR
+) -> DataFrame:
     """Merge the catalog dump into ``games`` by id, and return the catalog with what happened to each game."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     table = _own_table(data, out, "games")
-    delivered = catalog.clean_games(load_dump(data, out, "game_dump"), data.read("store_pages"))
-    merged = materialize(catalog.merge_catalogs(table.read(), delivered))
+    with short_lived() as keep:
+        delivered = catalog.clean_games(load_dump(data, out, "game_dump"), data.read("store_pages"), price_divisor)
+        merged = keep(catalog.merge_catalogs(table.read(), delivered))
     table.replace(merged.drop("action"))
     return merged
 
 
+@short_lived()
 def replace_user_libraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each delivered user's rows in ``user_items`` by their newest library, and return the table."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
@@ -47,22 +49,33 @@ def append_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
     return added.select("line_no", "position", "review_id", "user_id", "posted", "item_id", "recommend", "review")
 
 
+@short_lived()
 def refresh_sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each yearly load of reviews into ``sentiment_counts``, and return what every load changed.
 
-    A load is the reviews that arrived in one year; late ones correct earlier posting years. Loads that are
-    merged already are skipped, and all others are counted in a single scan.
+    A load is the reviews that arrived in one year; late ones correct earlier posting years. Each merge notes the
+    last arrival that it has seen, and only reviews beyond it are read, so a load can still grow. Should the number
+    of rows show that others have appeared or gone, all are counted anew. ``sentiment_by_year`` gets the totals.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    table = out.versioned("sentiment_counts")
-    merged = table.notes().get("loads", [])
-    pending = materialize(yearly.counts_by_load(data.read("reviews"), skip=merged))
-    for load_year in sorted(pending.agg(F.collect_set("load_year")).first()[0]):
-        load = pending.where(F.col("load_year") == load_year)
-        changes = yearly.counts_after_load(load, table.read() if merged else None)
-        merged = [*merged, load_year]
-        table.upsert(changes, _LATEST_COUNT, loads=merged)
-    return table.read_all_writes() if merged else yearly.counts_after_load(pending, None)
+    table, stored = out.versioned("sentiment_counts"), data.read("reviews")
+    ledger, n_merged = None, 0
+    if seen := table.notes().get("last_arrival"):
+        pending = materialize(yearly.counts_by_load(stored.where(F.col("loaded_at") > F.to_timestamp_ntz(F.lit(seen)))))
+        if table.notes()["n_rows"] + (pending.agg(F.sum("n_rows")).first()[0] or 0) == stored.count():
+            ledger, n_merged = table.read(), table.notes()["n_rows"]
+    if ledger is None:
+        pending = materialize(yearly.counts_by_load(stored))
+
+    loads = pending.groupBy("load_year").agg(F.sum("n_rows"), F.max("last_arrival")).orderBy("load_year")
+    for load_year, n_rows, last_arrival in loads.collect():
+        n_merged += n_rows
+        merged = yearly.ledger_with(pending.where(F.col("load_year") == load_year), ledger)
+        ledger = table.replace(merged, n_rows=n_merged, last_arrival=last_arrival)
+    if ledger is None:
+        ledger = table.replace(yearly.ledger_with(pending, None))
+    out.versioned("sentiment_by_year").replace(yearly.ledger_totals(ledger))
+    return ledger
 
 
 def _own_table(data: Tables, out: Tables, name: str) -> VersionedTable:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.concurrency import map_together
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
+from playlens.functions.urls import PAGE_PREFIX
+from playlens.jobs import inputs
 from playlens.jobs.ingest import DATASETS, load_dump
 from playlens.plans import answers, interactions, reviews, sentiment
 from playlens.plans.answers import ANSWERS
 from playlens.plans.language import Translator
 from playlens.plans.sentiment import SentimentModel
+from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
 
 
+@short_lived()
 def rebuild_from_dumps(
     spark: SparkSession,
     data_dir: str,
@@ -22,46 +28,47 @@ def rebuild_from_dumps(
     *,
     translator: Translator | None = None,
     model: SentimentModel | None = None,
+    model_path: str | None = None,
+    page_prefix: str = PAGE_PREFIX,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
 ) -> DataFrame:
     """Clean the dumps, label the reviews, store the answers and interactions, and return the answers.
 
-    Every table is versioned, and notes which input files it was built from. Started again, the job builds only
-    the tables that are missing or whose input files have changed. Another translator or model therefore needs
-    another ``out_dir``.
+    Every table is versioned, and notes which files and settings it was built from. Started again, the job builds only
+    the tables that are missing or whose inputs have changed, the files under ``model_path`` included. Nothing tells
+    whether a ``translator`` or ``model`` object has changed, so with one the reviews are always labelled anew.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    inputs = {name: dataset.fingerprint(data) for name, dataset in DATASETS.items()}
-    word_tables = ["glossary"] if model else ["glossary", "sentiment_lexicon"]
-    inputs["review_sentiment"] = f"{inputs['reviews']} {data.fingerprint(*word_tables)}"
-    derived = [*ANSWERS, "interactions"]
-    inputs |= dict.fromkeys(derived, " ".join(inputs.values()))
+    sources = {name: dataset.fingerprint(data, price_divisor) for name, dataset in DATASETS.items()}
+    labelling = uuid.uuid4().hex if translator or model else inputs.labelling_fingerprint(data, model_path)
+    sources["review_sentiment"] = f"{sources['reviews']} {labelling}"
+    derived_tables = [*ANSWERS, "interactions"]
+    sources |= dict.fromkeys(derived_tables, " ".join([*sources.values(), page_prefix]))
 
     def run_stage(tables: Iterable[str], build: Callable[[str], DataFrame]) -> None:
-        stale = [name for name in tables if not out.versioned(name).is_built_from(inputs[name])]
-        map_together(spark, lambda name: out.versioned(name).replace(build(name), inputs=inputs[name]), stale)
-
-    run_stage(DATASETS, lambda name: _cleaned(name, data, out))
-    run_stage(["review_sentiment"], lambda _: _labelled(data, out, translator, model))
-    run_stage(derived, lambda name: _derived(name, data, out))
+        stale = [name for name in tables if not out.versioned(name).is_built_from(sources[name])]
+        map_together(spark, lambda name: out.versioned(name).replace(build(name), inputs=sources[name]), stale)
+
+    def cleaned(name: str) -> DataFrame:
+        dataset = DATASETS[name]
+        rows = dataset.build(load_dump(data, out, dataset.dump), data, price_divisor)
+        return reviews.with_review_ids(rows) if name == "reviews" else rows
+
+    def labelled(name: str) -> DataFrame:
+        scorer = model or inputs.sentiment_model(data, model_path)
+        return sentiment.translate_and_label(out.read("reviews"), inputs.glossary(data), scorer, translator)
+
+    def read(name: str) -> DataFrame:
+        return out.read("review_sentiment" if name == "reviews" else name)
+
+    def derived(name: str) -> DataFrame:
+        if name in ANSWERS:
+            return ANSWERS[name].build(read)
+        pages = data.read("store_pages")
+        described = interactions.describe_games(read("reviews"), read("games"), pages, page_prefix, price_divisor)
+        return interactions.interactions(read("reviews"), described)
+
+    run_stage(DATASETS, cleaned)
+    run_stage(["review_sentiment"], labelled)
+    run_stage(derived_tables, derived)
     return answers.in_one_shape({name: out.read(name) for name in ANSWERS})
-
-
-def _cleaned(name: str, data: Tables, out: Tables) -> DataFrame:
-    dataset = DATASETS[name]
-    rows = dataset.build(load_dump(data, out, dataset.dump), data)
-    return reviews.with_review_ids(rows) if name == "reviews" else rows
-
-
-def _labelled(data: Tables, out: Tables, translator: Translator | None, model: SentimentModel | None) -> DataFrame:
-    model = model or sentiment.lexicon_model(data.read("sentiment_lexicon"))
-    return sentiment.translate_and_label(out.read("reviews"), data.read("glossary"), model, translator)
-
-
-def _derived(name: str, data: Tables, out: Tables) -> DataFrame:
-    def read(table: str) -> DataFrame:
-        return out.read("review_sentiment" if table == "reviews" else table)
-
-    if name in ANSWERS:
-        return ANSWERS[name].build(read)
-    described = interactions.describe_games(read("reviews"), read("games"), data.read("store_pages"))
-    return interactions.interactions(read("reviews"), described)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.sentiment import is_labelled, sentiment_name
 from playlens.functions.text import strip
-from playlens.operators.ranking import top_n_per_group
+from playlens.operators.joins import lookup_join
+from playlens.operators.ranking import keep_last, top_n_per_group
+from playlens.sources.scratch import materialize
 
 TOP_GAMES = 3
 
@@ -37,39 +37,56 @@ def top_games_by_year(
     ranked = rank_votes(vote_counts(reviews.where(F.col("recommend") == recommend)), n)
     titled = ranked.join(games.select(F.col("id").alias("item_id"), "title"), "item_id", "left")
     if user_items is not None:
-        spellings = user_items.select(F.col("id").alias("item_id"), "item_name").distinct()
+        titled = materialize(titled)
+        untitled = titled.where(F.col("title").isNull()).select("item_id")
+        spellings = user_items.select(F.col("id").alias("item_id"), "item_name")
+        spellings = lookup_join(spellings, untitled, "item_id", "left_semi").distinct()
         names = spellings.groupBy("item_id").agg(F.min("item_name").alias("item_name"))
         titled = titled.join(names, "item_id", "left").withColumn("title", F.coalesce("title", "item_name"))
     return titled.select("year", "position", "item_id", strip(F.col("title")).alias("title"), "n_reviews")
 
 
-def sentiment_counts(reviews: DataFrame, *keys: str) -> DataFrame:
-    """Dated, labelled reviews per posting year and label, and per further ``keys``."""
-    counted = reviews.where(F.col("posted").isNotNull() & is_labelled(F.col("sentiment_analysis")))
-    groups = counted.groupBy(*keys, F.year("posted").alias("year"), "sentiment_analysis")
+def sentiment_counts(reviews: DataFrame) -> DataFrame:
+    """Dated, labelled reviews per posting year and label."""
+    groups = reviews.where(_is_counted()).groupBy(F.year("posted").alias("year"), "sentiment_analysis")
     return groups.agg(F.count("*").alias("n_reviews"))
 
 
 def sentiment_by_year(reviews: DataFrame) -> DataFrame:
     """Reviews per posting year and named label."""
+    return _with_names(sentiment_counts(reviews))
+
+
+def counts_by_load(reviews: DataFrame) -> DataFrame:
+    """Counts per year of arrival (``load_year``), posting year and label.
+
+    ``n_added`` are the dated, labelled reviews and ``n_rows`` all of them; ``last_arrival`` is a time as text.
+    """
+    groups = reviews.groupBy(F.year("loaded_at").alias("load_year"), F.year("posted").alias("year"), "sentiment_analysis")
+    return groups.agg(
+        F.count_if(_is_counted()).alias("n_added"),
+        F.count("*").alias("n_rows"),
+        F.max("loaded_at").cast("string").alias("last_arrival"),
+    )
+
+
+def ledger_with(added: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Merge counts by load into a ledger of what each load added and the total ``n_reviews`` after it."""
+    keys = ["load_year", "year", "sentiment_analysis"]
+    entries = added if ledger is None else added.unionByName(ledger, allowMissingColumns=True)
+    merged = entries.where(F.col("n_added") > 0).groupBy(*keys).agg(F.sum("n_added").alias("n_added"))
+    return merged.withColumn("n_reviews", F.sum("n_added").over(Window.partitionBy(*keys[1:]).orderBy("load_year")))
+
+
+def ledger_totals(ledger: DataFrame) -> DataFrame:
+    """What ``sentiment_by_year`` gives for the reviews in a ledger."""
+    return _with_names(keep_last(ledger, ["year", "sentiment_analysis"], ["load_year"]))
+
+
+def _is_counted() -> Column:
+    return F.col("posted").isNotNull() & is_labelled(F.col("sentiment_analysis"))
+
+
+def _with_names(counts: DataFrame) -> DataFrame:
     name = sentiment_name(F.col("sentiment_analysis")).alias("sentiment")
-    return sentiment_counts(reviews).select("year", "sentiment_analysis", name, "n_reviews")
-
-
-def counts_by_load(reviews: DataFrame, skip: Iterable[int] = ()) -> DataFrame:
-    """``n_added`` per year of arrival (``load_year``), posting year and label, apart from the loads to ``skip``."""
-    for load_year in skip:
-        # As a range of the stored column, the test lets the scan pass over the files of that load.
-        start, end = (F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in (load_year, load_year + 1))
-        reviews = reviews.where((F.col("loaded_at") < start) | (F.col("loaded_at") >= end))
-    counts = sentiment_counts(reviews.withColumn("load_year", F.year("loaded_at")), "load_year")
-    return counts.withColumnRenamed("n_reviews", "n_added")
-
-
-def counts_after_load(load: DataFrame, before: DataFrame | None) -> DataFrame:
-    """Add to one load's counts the totals ``n_reviews`` that they bring the counts ``before`` it to."""
-    if before is None:
-        return load.withColumn("n_reviews", F.col("n_added"))
-    keys = ["year", "sentiment_analysis"]
-    total = F.col("n_added") + F.coalesce("n_reviews", F.lit(0))
-    return load.join(before.select(*keys, "n_reviews"), keys, "left").select(*load.columns, total.alias("n_reviews"))
+    return counts.select("year", "sentiment_analysis", name, "n_reviews")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,14 @@ from playlens.sources.versioned import VersionedTable
 
 REPLAY_BATCHES = 3
 _REPLAY_FILE_BYTES = 128 * 1024**2
-_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State that grows without end is kept on the executors' disks, and only its changes are saved after each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _SOURCE_OPTIONS = {
     # By default Spark silently passes over a file that is a week older than the newest it has seen.
@@ -44,15 +51,22 @@ class Arrivals:
 
 
 def replay(data: Tables, out: Tables, name: str, batches: int = REPLAY_BATCHES) -> Arrivals:
-    """Offer a stored table as arrivals, to fill a stream's tables from history in resumable steps."""
-    copy = out.versioned(f"replay/{name}")
-    if not copy.exists():
-        rows = data.read(name)
-        files_per_batch = max(1, math.ceil(estimated_bytes(rows) / _REPLAY_FILE_BYTES / batches))
-        copy.replace(rows.repartition(batches * files_per_batch), files_per_batch=files_per_batch)
-    files_per_batch = copy.notes()["files_per_batch"]
+    """Offer a stored table as arrivals, to fill a stream's tables from history in resumable steps.
+
+    Rows that the table has gained since an earlier replay arrive as further files.
+    """
+    copy, source = out.versioned(f"replay/{name}"), data.fingerprint(name)
+    rows = data.read(name)
+    files_per_batch = max(1, math.ceil(estimated_bytes(rows) / _REPLAY_FILE_BYTES / batches))
+    if not copy.is_built_from(source):
+        if copy.exists():
+            if not copy.read().exceptAll(rows).isEmpty():
+                raise ValueError(f"'{name}' has lost or changed rows that were replayed into {out.root} already")
+            rows = rows.exceptAll(copy.read())
+        copy.append(rows.repartition(batches * files_per_batch), merge_parts=False, inputs=source)
+    parts = ",".join(folder.rpartition("/")[2] for folder in copy.folders())
     state_partitions = max(files_per_batch, data.spark.sparkContext.defaultParallelism)
-    return Arrivals(copy.folders()[0], files_per_batch, state_partitions=state_partitions)
+    return Arrivals(files.join(copy.root, f"{{{parts}}}"), files_per_batch, state_partitions=state_partitions)
 
 
 class Stream:
@@ -64,21 +78,31 @@ class Stream:
         reader = data.spark.readStream.schema(schemas.TABLES[source]).options(**_SOURCE_OPTIONS)
         self.rows = reader.option("maxFilesPerTrigger", self.arrivals.files_per_batch).parquet(self.arrivals.folder)
 
-    def run(self, result: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def run(
+        self,
+        result: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        tables: Sequence[VersionedTable],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
         """Call ``store(batch, batch_id)`` for every batch of ``result``, which is derived from ``rows``.
 
         After a stop Spark offers the unfinished batch again, under the same id. A write that adds to a table
-        must therefore note the id, and be skipped unless the table ``is_behind``.
+        must therefore note the id, and be skipped unless the table ``is_behind``. The ``tables`` that are written
+        discard their old versions as the stream goes on.
         """
 
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch.short_lived():
                 store(batch, batch_id)
+            for table in tables:
+                table.discard_superseded()
 
         interval = self.arrivals.interval
         writer = result.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        query = self._start(writer.foreachBatch(store_and_tidy))
+        query = self._start(writer.foreachBatch(store_and_tidy), dict(settings or {}))
         try:
             query.awaitTermination()
         finally:
@@ -88,15 +112,22 @@ class Stream:
             # Nothing has ever arrived. An empty batch gives readers empty tables instead of none.
             store_and_tidy(spark.createDataFrame([], result.schema), -1)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the session gets its own back at once."""
-        settings = self.rows.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.arrivals.state_partitions or usual)
+        if self.arrivals.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.arrivals.state_partitions)
+        session = self.rows.sparkSession.conf
+        usual = {key: session.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                session.set(key, value)
             return writer.start()
         finally:
-            settings.set(_PARTITIONS, usual)
+            for key, value in usual.items():
+                if value is None:
+                    session.unset(key)
+                else:
+                    session.set(key, value)
 
 
 def is_behind(table: VersionedTable, batch_id: int) -> bool:

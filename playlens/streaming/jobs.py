@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.functions.text import digest
+from playlens.jobs import inputs
 from playlens.jobs.answers import store_answers
 from playlens.plans import answers, dumps, pages, playtime, reviews, sentiment, yearly
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 from playlens.sources.versioned import UpsertRule
-from playlens.streaming.arrivals import Arrivals, Stream, add_counts, is_behind
+from playlens.streaming.arrivals import STATE_ON_DISK, Arrivals, Stream, add_counts, is_behind
 
 _FIRST_DELIVERY = UpsertRule(key=("identity",), order=reviews.DUMP_ORDER, latest=False)
 _NEWEST_PAGE = UpsertRule(key=("url",), order=pages.FETCH_ORDER, latest=True)
@@ -37,17 +39,22 @@ def stream_clean_reviews(
             table.upsert(reviews.with_clean_values(delivered), _FIRST_DELIVERY, batch=batch_id)
 
     stream = Stream("clean_reviews", "review_dump", data, out, arrivals)
-    stream.run(stream.rows, store)
+    stream.run(stream.rows, store, [table, quarantine])
     return table.read().select(*reviews.CLEAN_COLUMNS)
 
 
 def stream_review_sentiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, arrivals: Arrivals | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    arrivals: Arrivals | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Translate and label arriving reviews into ``labelled_reviews``, and keep ``yearly_sentiment`` current."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     labelled, counts = out.versioned("labelled_reviews"), out.versioned("yearly_sentiment")
-    glossary, model = data.read("glossary"), sentiment.lexicon_model(data.read("sentiment_lexicon"))
+    glossary, model = inputs.glossary(data), inputs.sentiment_model(data, model_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if is_behind(labelled, batch_id):
@@ -56,7 +63,7 @@ def stream_review_sentiment(
         add_counts(counts, of_batch, ["year", "sentiment_analysis"], batch_id)
 
     stream = Stream("review_sentiment", "reviews", data, out, arrivals)
-    stream.run(stream.rows, store)
+    stream.run(stream.rows, store, [labelled, counts])
     return counts.read()
 
 
@@ -78,27 +85,33 @@ def stream_top_games_by_year(
         ranking.replace(yearly.rank_votes(counts), batch=batch_id)
 
     stream = Stream("top_games_by_year", "reviews", data, out, arrivals)
-    stream.run(yearly.vote_counts(stream.rows), store, mode="update")
+    stream.run(yearly.vote_counts(stream.rows), store, [ranking], mode="update")
     return ranking.read()
 
 
 def stream_genre_playtime(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, arrivals: Arrivals | None = None
 ) -> DataFrame:
-    """Keep ``genre_totals``, the playtime per genre and release year, current. The state is one row per game."""
+    """Keep ``genre_totals``, the playtime per genre and release year, current. It is the only state."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     totals, games = out.versioned("genre_totals"), data.read("games")
 
-    def store(by_game: DataFrame, batch_id: int) -> None:
-        totals.replace(playtime.playtime_by_genre_year(materialize(by_game), games), batch=batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        added = playtime.playtime_by_genre_year(playtime.playtime_by_game(batch), games)
+        add_counts(totals, added, ["genre", "year"], batch_id)
 
     stream = Stream("genre_playtime", "user_items", data, out, arrivals)
-    stream.run(playtime.playtime_by_game(stream.rows), store, mode="complete")
+    stream.run(stream.rows, store, [totals])
     return totals.read()
 
 
 def stream_page_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, arrivals: Arrivals | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    arrivals: Arrivals | None = None,
+    price_divisor: float = PAGE_PRICE_DIVISOR,
 ) -> DataFrame:
     """Keep ``page_attributes`` at the newest successful fetch of every URL, in whatever order fetches arrive."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
@@ -106,10 +119,10 @@ def stream_page_updates(
 
     def store(fetches: DataFrame, batch_id: int) -> None:
         if is_behind(table, batch_id):
-            table.upsert(pages.page_attributes(fetches), _NEWEST_PAGE, batch=batch_id)
+            table.upsert(pages.page_attributes(fetches, price_divisor=price_divisor), _NEWEST_PAGE, batch=batch_id)
 
     stream = Stream("page_updates", "store_pages", data, out, arrivals)
-    stream.run(stream.rows, store)
+    stream.run(stream.rows, store, [table])
     return table.read().select("url", "fetch_id", "title", "release_date", "developer", "tags", "genres", "price")
 
 
@@ -130,5 +143,5 @@ def stream_answer_requests(
         add_counts(traffic, hours, ["request_date", "request_hour", "endpoint"], batch_id)
 
     stream = Stream("answer_requests", "api_requests", data, out, arrivals)
-    stream.run(answers.requests_for(stream.rows, answers.ANSWERS), store)
+    stream.run(answers.requests_for(stream.rows, answers.ANSWERS), store, [answered, traffic], settings=STATE_ON_DISK)
     return traffic.read()

@@ -81,3 +81,21 @@ def user_items(dump: list[dict]) -> list[dict]:
         for line_no, user, items in good_lines(dump, "items")
         for position, item in enumerate(items, 1)
     ]
+
+
+def replaced_libraries(stored, dump):
+    last_line = {user: line_no for line_no, user, _ in good_lines(dump, "items") if user is not None}
+    return [row for row in stored if row["user_id"] not in last_line] + [
+        {name: row[name] for name in ("id", "item_name", "playtime_forever", "user_id")}
+        for row in user_items(dump)
+        if row["line_no"] == last_line.get(row["user_id"])
+    ]
+
+
+def new_reviews(stored, dump):
+    def identity(row):
+        return row["user_id"], row["item_id"], row["review"]
+
+    known, last_id = set(map(identity, stored)), max(row["review_id"] for row in stored)
+    new = [row for row in distinct_reviews(dump) if identity(row) not in known]
+    return [row | {"review_id": number} for number, row in enumerate(new, last_id + 1)]

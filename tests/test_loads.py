@@ -1,9 +1,10 @@
 """Incremental loads: right the first time, harmless the second, and safe to stop."""
 
+from datetime import datetime
+
 import pytest
 
 from playlens.jobs import answers_sql, loads, loads_sql
-from playlens.sources import versioned
 from playlens.sources.tables import Tables
 from tests import by_hand
 from tests.support import (
@@ -14,6 +15,7 @@ from tests.support import (
     records,
     stopping_before_commit,
     versions,
+    write_table,
 )
 
 
@@ -29,26 +31,16 @@ def test_a_stopped_catalog_merge_changes_nothing_and_a_second_neither(spark, odd
 
 
 def test_each_delivered_library_replaces_the_stored_one(spark, odd_dir, out_dir):
-    dump = read_table(odd_dir, "library_dump")
-    last_line = {user: line_no for line_no, user, _ in by_hand.good_lines(dump, "items") if user is not None}
-    expected = [row for row in read_table(odd_dir, "user_items") if row["user_id"] not in last_line] + [
-        {name: row[name] for name in ("id", "item_name", "playtime_forever", "user_id")}
-        for row in by_hand.user_items(dump)
-        if row["line_no"] == last_line.get(row["user_id"])
-    ]
+    expected = by_hand.replaced_libraries(read_table(odd_dir, "user_items"), read_table(odd_dir, "library_dump"))
     assert "7" not in {row["user_id"] for row in expected}
     for _ in range(2):
         assert_same_rows(loads.replace_user_libraries(spark, odd_dir, out_dir), expected)
 
 
 def test_only_unknown_reviews_are_appended_and_only_once(spark, odd_dir, out_dir, monkeypatch):
-    def identity(row):
-        return row["user_id"], row["item_id"], row["review"]
-
     stored = read_table(odd_dir, "reviews")
-    known, last_id = set(map(identity, stored)), max(row["review_id"] for row in stored)
-    new = [row for row in by_hand.distinct_reviews(read_table(odd_dir, "review_dump")) if identity(row) not in known]
-    expected = [row | {"review_id": number} for number, row in enumerate(new, last_id + 1)]
+    last_id = max(row["review_id"] for row in stored)
+    expected = by_hand.new_reviews(stored, read_table(odd_dir, "review_dump"))
 
     with stopping_before_commit(monkeypatch, "reviews", 2), pytest.raises(Stopped):
         loads.append_new_reviews(spark, odd_dir, out_dir)
@@ -61,12 +53,22 @@ def test_only_unknown_reviews_are_appended_and_only_once(spark, odd_dir, out_dir
 
 
 def test_sentiment_counts_go_on_after_a_stop_and_take_no_load_twice(spark, odd_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 3)
     with stopping_before_commit(monkeypatch, "sentiment_counts", 3), pytest.raises(Stopped):
         loads.refresh_sentiment_counts(spark, odd_dir, out_dir)
     for _ in range(2):
         changes = loads.refresh_sentiment_counts(spark, odd_dir, out_dir)
         assert_matches_sql(changes, odd_dir, loads_sql.SENTIMENT_COUNT_CHANGES)
     assert versions(out_dir, "sentiment_counts") == changes.select("load_year").distinct().count()
-    counts = Tables(spark, out_dir).read("sentiment_counts").drop("load_year", "n_added")
-    assert_matches_sql(counts, odd_dir, f"SELECT * EXCLUDE (sentiment) FROM ({answers_sql.SENTIMENT_BY_YEAR})")
+    assert_matches_sql(Tables(spark, out_dir).read("sentiment_by_year"), odd_dir, answers_sql.SENTIMENT_BY_YEAR)
+
+
+def test_sentiment_counts_take_in_rows_that_join_a_merged_load(spark, odd_dir, tmp_path, out_dir):
+    reviews = [row for row in read_table(odd_dir, "reviews") if row["loaded_at"].year in (2014, 2015)]
+    backdated = min(reviews, key=lambda row: (row["sentiment_analysis"] is None or not row["posted"], row["loaded_at"]))
+    in_time = [row for row in reviews if row is not backdated]
+    first_half = [row for row in in_time if row["loaded_at"] < datetime(2015, 7, 1)]
+    for arrived, merges in ((first_half, 2), (in_time, 3), (reviews, 5)):
+        folder = write_table(tmp_path / "data", "reviews", arrived)
+        changes = loads.refresh_sentiment_counts(spark, folder, out_dir)
+        assert_matches_sql(changes, folder, loads_sql.SENTIMENT_COUNT_CHANGES)
+        assert versions(out_dir, "sentiment_counts") == merges

@@ -2,13 +2,15 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from playlens.jobs.sentiment import classify_sentiment, label_reviews_pretrained
+from playlens.jobs.rebuild import rebuild_from_dumps
+from playlens.jobs.sentiment import classify_sentiment, label_review_sentiment, label_reviews_pretrained
 from playlens.models.pretrained import load_sentiment_model
-from tests.support import tuples, write_table
+from tests.support import tuples, versions, write_table
 
 tokenizers = pytest.importorskip("tokenizers")
 pytest.importorskip("onnxruntime")
@@ -54,10 +56,14 @@ def model_path(tmp_path):
     tokenizer.enable_truncation(512)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(summing_network(list(WEIGHTS.values())))
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": {0: "positive", 1: "neutral", 2: "negative"}}))
+    name_classes(tmp_path, "positive", "neutral", "negative")
     return str(tmp_path)
 
 
+def name_classes(model_path, *names):
+    Path(model_path, "config.json").write_text(json.dumps({"id2label": dict(enumerate(names))}))
+
+
 def reviews_dir(folder, texts):
     rows = [dict(review_id=number, review=text, loaded_at=datetime(2016, 1, 1)) for number, text in enumerate(texts)]
     return write_table(folder / "data", "reviews", rows)
@@ -81,3 +87,30 @@ def test_a_chunk_that_the_network_fails_on_does_not_take_others_with_it(spark, m
 def test_a_missing_model_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tokenizer.json"):
         load_sentiment_model(spark, str(tmp_path))
+
+
+def test_classes_are_found_by_name_and_never_guessed(spark, model_path, tmp_path):
+    def label_of_praise(**options):
+        model = load_sentiment_model(spark, model_path, **options)
+        return classify_sentiment(spark, reviews_dir(tmp_path, ["good"]), model=model).first().sentiment_analysis
+
+    name_classes(model_path, "POS", "NEU", "NEG")
+    assert label_of_praise() == 2
+    name_classes(model_path, "positive", "mixed", "negative")
+    with pytest.raises(ValueError, match="class_names"):
+        label_of_praise()
+    assert label_of_praise(class_names=["negative", "mixed", "positive"]) == 2
+
+
+def test_jobs_take_a_model_path_and_a_rebuild_notices_another_model(spark, model_path, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rebuild")
+    data, out = reviews_dir(folder, ["good"]), str(folder / "out")
+    for name in ("library_dump", "game_dump", "store_pages", "glossary"):
+        write_table(data, name, [])
+    line = "{'user_id': 'a', 'reviews': [{'posted': 'Posted May 1, 2014.', 'review': 'good'}]}"
+    write_table(data, "review_dump", [dict(line_no=1, line=line)])
+    assert label_review_sentiment(spark, data, model_path=model_path).first().sentiment_analysis == 2
+    assert rebuild_from_dumps(spark, data, out, model_path=model_path).first().name == "Positive"
+    name_classes(model_path, "neg", "neu", "pos")
+    assert rebuild_from_dumps(spark, data, out, model_path=model_path).first().name == "Negative"
+    assert (versions(out, "reviews"), versions(out, "review_sentiment")) == (1, 2)

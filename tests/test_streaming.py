@@ -1,6 +1,7 @@
 """Streams fed out of order, stopped in the middle of a batch, and started again."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,6 +68,8 @@ def test_copies_of_a_request_in_different_batches_count_once(spark, run_with_a_s
     assert_matches_sql(traffic, odd_dir, jobs_sql.HOURLY_TRAFFIC)
     answered = Tables(spark, out_dir).read("answered_requests").drop("requested_at", "argument")
     assert_matches_sql(answered, odd_dir, answers_sql.ANSWERED_REQUESTS)
+    assert list(Path(out_dir, "progress", "answer_requests", "state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_live_files_follow_a_replay_however_old_they_are(spark, odd_dir, tmp_path, out_dir):
@@ -77,3 +80,13 @@ def test_live_files_follow_a_replay_however_old_they_are(spark, odd_dir, tmp_pat
     os.utime(f"{inbox}/reviews.parquet", (1e9, 1e9))
     ranking = jobs.stream_top_games_by_year(spark, history, out_dir, arrivals=Arrivals(inbox))
     assert_matches_sql(ranking, odd_dir, answers_sql.TOP_GAMES_BY_YEAR)
+
+
+def test_a_second_replay_brings_the_rows_that_the_table_has_gained(spark, odd_dir, tmp_path, out_dir):
+    rows = read_table(odd_dir, "user_items")
+    write_table(tmp_path / "data", "games", read_table(odd_dir, "games"))
+    for stored in (rows[::2], rows + rows[:50]):
+        folder = write_table(tmp_path / "data", "user_items", stored)
+        assert_matches_sql(jobs.stream_genre_playtime(spark, folder, out_dir), folder, answers_sql.PLAYTIME_BY_GENRE_YEAR)
+    with pytest.raises(ValueError, match="lost or changed rows"):
+        jobs.stream_genre_playtime(spark, write_table(folder, "user_items", rows), out_dir)
