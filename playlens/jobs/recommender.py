@@ -1,6 +1,7 @@
 """The collaborative recommender: its training data, training, retrieval and evaluation.
 
-Jobs that train a model store it in ``out_dir``, from where ``Embeddings.load`` reads it without training again.
+Jobs that train a model publish all its tables at once in ``out_dir``, from where ``Embeddings.load`` reads it. A
+model that is there already, from the same input files and settings, is not trained again.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from playlens.models.embeddings import Embeddings
 from playlens.operators.cooccurrence import top_partners
 from playlens.operators.dense_search import top_dot_products
 from playlens.operators.factorization import Training
-from playlens.operators.joins import union_all
+from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.sampling import sample_exactly
 from playlens.plans import answers, collaborative, libraries
 from playlens.plans.collaborative import RECOMMENDATIONS
-from playlens.sources.scratch import materialize
+from playlens.sources.releases import Draft
+from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
 SAMPLE_PAIRS = 40_000
 SAMPLE_SEED = 42
 
+LAST_TRAINING = "2016-10-01 00:00:00"
+
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and game pairs to learn from: every positive review of a game that can be described."""
@@ -34,7 +38,7 @@ def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store dense numbers for the recommender's users and games, and encode every review with them."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    vocabularies = embeddings.store_vocabularies(_stored_pairs(data), out)
+    vocabularies = embeddings.store_vocabularies(_stored_pairs(data), out.write)
     encoded = embeddings.encode(data.read("reviews").select("review_id", "user_id", "item_id"), vocabularies)
     return encoded.select("review_id", "user_index", "item_index")
 
@@ -42,30 +46,61 @@ def build_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def training_sample(
     spark: SparkSession, data_dir: str, *, size: int = SAMPLE_PAIRS, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """A repeatable uniform sample of the positive pairs, for a quick training run."""
+    """A repeatable uniform sample of the positive pairs, for experiments."""
     pairs = _stored_pairs(Tables(spark, data_dir)).select("review_id", "user_id", "item_id")
     return sample_exactly(pairs, "review_id", size, seed)
 
 
 def train_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training: Training = Training()
+) -> DataFrame:
+    """Train the recommender on all positive pairs, store it, and return the vector of every user and game."""
+    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training)
+    return union_all(
+        vectors.select(
+            F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id"), "n_pairs", "features"
+        )
+        for kind, vectors in (("user", model.users), ("item", model.items))
+    )
+
+
+def fold_in_new_reviews(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    since: str = LAST_TRAINING,
     training: Training = Training(),
-    quick: bool = False,
 ) -> DataFrame:
-    """Train and store the recommender, and return the vector of every user and game.
+    """Give the users with positive reviews that arrived ``since`` the last training current vectors.
 
-    It learns from all positive pairs, or in a ``quick`` run only from those of ``training_sample``.
+    The base model is trained on the earlier reviews, unless ``out_dir`` has it already. Each of those users is then
+    solved alone against its games, which stay as they are, and the updated model is published. A user who likes no
+    known game gets no vector.
     """
-    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training, quick)
-    return union_all(
-        vectors.select(
-            F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id"), "n_pairs", "features"
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    is_later = (F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(since))).alias("is_later")
+    with short_lived() as keep:
+        pairs = inputs.positive_pairs(data).drop("candidate")
+        pairs = materialize(pairs.join(data.read("reviews").select("review_id", is_later), "review_id"))
+        old = pairs.where(~F.col("is_later"))
+        content = old.agg(F.count("*"), F.bit_xor(F.xxhash64(*old.columns))).first()
+        if not out.release.is_built_from(base := f"{tuple(content)} {training}", "item_vectors"):
+            with out.publishing(base) as draft:
+                _stage_trained(old, draft, training)
+
+        active = pairs.where("is_later").select("user_id").distinct()
+        theirs = materialize(lookup_join(pairs, active, "user_id", "left_semi"))
+        with out.publishing() as draft:
+            vectors = embeddings.fold_in(theirs, draft, training)
+        known_games = out.read("item_vocabulary").select("item_id", "item_index")
+        liked = theirs.groupBy("user_id", "item_id").agg(F.bool_and("is_later").alias("is_later"))
+        counts = lookup_join(liked, known_games, "item_id", "left").groupBy("user_id").agg(
+            F.bool_and("is_later").alias("is_new"),
+            F.count("item_index").alias("n_known"),
+            F.count_if(F.col("item_index").isNull()).alias("n_unknown"),
         )
-        for kind, vectors in (("user", model.users), ("item", model.items))
-    )
+        return keep(counts.join(vectors.select("user_id", "features"), "user_id", "left"))
 
 
 def retrieval_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,13 +121,14 @@ def answer_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return collaborative.respond_with_recommendations(_user_requests(Tables(spark, data_dir)), recommended)
 
 
+@short_lived()
 def recommend_for_all_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = 0.95
 ) -> DataFrame:
-    """Store five similar-user recommendations for every known user, allowing a small loss in a large index."""
+    """Store five similar-user recommendations for every known user, of which about ``recall`` are the best."""
     out = Tables.for_output(spark, out_dir)
     model, _ = _train(Tables(spark, data_dir), out)
-    return out.write("recommendations", collaborative.liked_by_similar_users(model, recall=recall))
+    return out.write("recommendations", collaborative.approximately_liked_by_similar_users(model, recall))
 
 
 def topk_accuracy(
@@ -110,7 +146,7 @@ def evaluate_recommender_holdout(
     """Hide each active user's last liked game, train without it, and see whether it is recommended."""
     pairs, held_out = collaborative.hold_out_last(inputs.positive_pairs(Tables(spark, data_dir)))
     path = Tables.for_output(spark, out_dir).path("holdout_model")
-    return collaborative.score_holdout(embeddings.train(pairs, path, training, with_index=False), pairs, held_out)
+    return collaborative.score_holdout(_train_without_index(pairs, path, training), pairs, held_out)
 
 
 def train_playtime_recommender(
@@ -119,7 +155,7 @@ def train_playtime_recommender(
     """Learn from long playtimes instead of reviews, and suggest five games that each player does not own."""
     user_items = Tables(spark, data_dir).read("user_items")
     path = Tables.for_output(spark, out_dir).path("playtime_model")
-    model = embeddings.train(materialize(libraries.engaged_pairs(user_items)), path, training, with_index=False)
+    model = _train_without_index(materialize(libraries.engaged_pairs(user_items)), path, training)
     owned = materialize(libraries.owned_pairs(user_items))
     return collaborative.best_scoring_items(model, RECOMMENDATIONS, owned).withColumnRenamed("item_id", "id")
 
@@ -144,6 +180,11 @@ def dot_product_topk(spark: SparkSession, data_dir: str, *, dimensions: int = 64
     return top_dot_products(queries, entries, RECOMMENDATIONS, decimals=9).toDF("vec_id", "rank", "entry_id", "score")
 
 
+def stage_model(data: Tables, draft: Draft, training: Training = Training()) -> None:
+    """Train the recommender on all positive pairs, and put it in a draft with the titles of its games."""
+    _stage_trained(_stored_pairs(data), draft, training)
+
+
 def _stored_pairs(data: Tables) -> DataFrame:
     return materialize(inputs.positive_pairs(data).drop("candidate"))
 
@@ -152,12 +193,24 @@ def _user_requests(data: Tables) -> DataFrame:
     return answers.requests_for(data.read("api_requests"), ["recommend_for_user"])
 
 
-def _train(
-    data: Tables, out: Tables, training: Training = Training(), quick: bool = False
-) -> tuple[Embeddings, DataFrame]:
+def _stage_trained(pairs: DataFrame, draft: Draft, training: Training) -> None:
+    draft.replace("item_titles", pairs.select("item_id", "title").distinct)
+    embeddings.train(pairs, draft, training)
+
+
+@short_lived()
+def _train(data: Tables, out: Tables, training: Training = Training()) -> tuple[Embeddings, DataFrame]:
     """The stored model, and the stored ``item_titles`` that name its games."""
-    pairs = _stored_pairs(data)
-    if quick:
-        pairs = sample_exactly(pairs, "review_id", SAMPLE_PAIRS, SAMPLE_SEED)
-    titles = out.write("item_titles", pairs.select("item_id", "title").distinct())
-    return embeddings.train(pairs, out.root, training), titles
+    fingerprint = f"{inputs.interactions_fingerprint(data)} {training}"
+    if not out.release.is_built_from(fingerprint, "user_vectors", "item_vectors"):
+        with out.publishing(fingerprint) as draft:
+            stage_model(data, draft, training)
+    return Embeddings.read(out), out.read("item_titles")
+
+
+@short_lived()
+def _train_without_index(pairs: DataFrame, path: str, training: Training) -> Embeddings:
+    folder = Tables(pairs.sparkSession, path)
+    with folder.publishing() as draft:
+        embeddings.train(pairs, draft, training, with_index=False)
+    return Embeddings.read(folder)

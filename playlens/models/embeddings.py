@@ -7,6 +7,7 @@ recommended to those who do not know it yet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
 from playlens.functions.arrays import euclidean_length
-from playlens.operators.factorization import Training, factorize
+from playlens.operators.factorization import Training, factorize, solve_users
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
+from playlens.sources.releases import Draft
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
 
@@ -40,19 +42,22 @@ class Embeddings(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Embeddings:
         """The model that ``train`` stored under ``path``."""
-        folder = Tables(spark, path)
+        return cls.read(Tables(spark, path))
+
+    @classmethod
+    def read(cls, folder: Tables) -> Embeddings:
+        """The model in the release of ``folder``."""
         index = folder.read("retrieval_index") if folder.has("retrieval_index") else None
         return cls(folder.read("user_vectors"), folder.read("item_vectors"), index)
 
 
-def store_vocabularies(pairs: DataFrame, folder: Tables) -> dict[str, DataFrame]:
+def store_vocabularies(pairs: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """Store the distinct users and the distinct items of ``pairs``, each sorted and numbered from 1."""
 
     def store(kind: str) -> DataFrame:
-        counts = pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
-        return folder.write(f"{kind}_vocabulary", number_rows(counts, [f"{kind}_id"], f"{kind}_index"))
+        return write(f"{kind}_vocabulary", number_rows(_pair_counts(pairs, kind), [f"{kind}_id"], f"{kind}_index"))
 
-    return dict(zip(KINDS, map_together(folder.spark, store, KINDS)))
+    return dict(zip(KINDS, map_together(pairs.sparkSession, store, KINDS)))
 
 
 def encode(rows: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
@@ -63,31 +68,77 @@ def encode(rows: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
     return rows
 
 
-def train(pairs: DataFrame, path: str, training: Training = Training(), with_index: bool = True) -> Embeddings:
-    """Learn from all ``(user_id, item_id)`` rows, store the model under ``path``, and return it as loaded again."""
-    folder, pairs = Tables(pairs.sparkSession, path), pairs.select("user_id", "item_id")
-    vocabularies = store_vocabularies(pairs, folder)
-    numbered = encode(pairs, vocabularies).select("user_index", "item_index")
-    liked = materialize(numbered.toDF(*KINDS).distinct())
-    learned = factorize(liked, training._replace(dimensions=training.dimensions - 1))
-    vectors = _with_popularity(learned, liked, n_users=vocabularies["user"].count())
+def train(pairs: DataFrame, draft: Draft, training: Training = Training(), with_index: bool = True) -> None:
+    """Learn from a stored table of ``(user_id, item_id)``, and put all tables of the model in the draft."""
+    pairs = pairs.select("user_id", "item_id")
+    vocabularies = store_vocabularies(pairs, lambda name, rows: draft.replace(name, lambda: rows))
+    liked = _numbered(pairs, vocabularies)
+    learned = factorize(liked, _of_learned_part(training))
+    popularity = F.col("count") / (vocabularies["user"].count() * _POPULARITY_SCALE)
+    vectors = {
+        "user": _user_vectors(learned["user"]),
+        "item": _extended(learned["item"].join(liked.groupBy("item").count(), "item"), popularity),
+    }
 
     def store(kind: str) -> DataFrame:
-        named = vocabularies[kind].join(vectors[kind], F.col(f"{kind}_index") == F.col(kind))
-        return folder.write(f"{kind}_vectors", named.select(f"{kind}_id", "n_pairs", "features"))
+        return draft.replace(f"{kind}_vectors", lambda: _named(vectors[kind], vocabularies[kind], kind))
 
-    users, _ = map_together(folder.spark, store, KINDS)
+    users, _ = map_together(pairs.sparkSession, store, KINDS)
     if with_index:
-        folder.write("retrieval_index", lookup_join(pairs, users.drop("n_pairs"), "user_id"))
-    return Embeddings.load(folder.spark, path)
+        draft.replace("retrieval_index", lambda: _index(pairs, users))
 
 
-def _with_popularity(learned: dict[str, DataFrame], liked: DataFrame, n_users: int) -> dict[str, DataFrame]:
-    def extended(vectors: DataFrame, last: Column) -> DataFrame:
-        return vectors.withColumn("features", F.array_append("features", last.cast("float")))
+def fold_in(pairs: DataFrame, draft: Draft, training: Training = Training()) -> DataFrame:
+    """Solve the users of a stored table of ``(user_id, item_id)`` against the draft's games, which stay as they are.
 
-    counted = learned["item"].join(liked.groupBy("item").count(), "item")
-    return {
-        "user": extended(learned["user"], _POPULARITY_SCALE * euclidean_length(F.col("features"))),
-        "item": extended(counted, F.col("count") / (n_users * _POPULARITY_SCALE)),
-    }
+    ``pairs`` must hold all pairs of its users; those with unknown games are passed over. The users' rows in the
+    vocabulary, the vectors and the index are replaced, and newcomers are numbered after all known users.
+    Returns the new vectors.
+    """
+    games, known = draft.read("item_vocabulary"), draft.read("user_vocabulary")
+    pairs = materialize(lookup_join(pairs.select("user_id", "item_id"), games.select("item_id"), "item_id", "left_semi"))
+    counts = materialize(_pair_counts(pairs, "user").join(known.drop("n_pairs"), "user_id", "left"))
+    newcomers = number_rows(counts.where(F.col("user_index").isNull()).drop("user_index"), ["user_id"], "user_index")
+    vocabulary = counts.dropna().union(newcomers.withColumn("user_index", F.col("user_index") + known.count()))
+
+    learned = F.slice("features", 1, training.dimensions - 1).alias("features")
+    items = draft.read("item_vectors").join(games, "item_id").select(F.col("item_index").alias("item"), learned)
+    solved = solve_users(_numbered(pairs, {"user": vocabulary, "item": games}), items, _of_learned_part(training))
+    users = materialize(_named(_user_vectors(solved), vocabulary, "user"))
+
+    def swap_in(name: str, rows: DataFrame) -> None:
+        others = lookup_join(draft.read(name), counts.select("user_id"), "user_id", "left_anti")
+        draft.replace(name, lambda: others.unionByName(rows))
+
+    swap_in("user_vocabulary", vocabulary)
+    swap_in("user_vectors", users)
+    swap_in("retrieval_index", _index(pairs, users))
+    return users
+
+
+def _pair_counts(pairs: DataFrame, kind: str) -> DataFrame:
+    return pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
+
+
+def _numbered(pairs: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
+    return materialize(encode(pairs, vocabularies).select("user_index", "item_index").toDF(*KINDS).distinct())
+
+
+def _named(vectors: DataFrame, vocabulary: DataFrame, kind: str) -> DataFrame:
+    return vocabulary.join(vectors, F.col(f"{kind}_index") == F.col(kind)).select(f"{kind}_id", "n_pairs", "features")
+
+
+def _index(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup_join(pairs, users.drop("n_pairs"), "user_id")
+
+
+def _of_learned_part(training: Training) -> Training:
+    return training._replace(dimensions=training.dimensions - 1)
+
+
+def _user_vectors(learned: DataFrame) -> DataFrame:
+    return _extended(learned, _POPULARITY_SCALE * euclidean_length(F.col("features")))
+
+
+def _extended(vectors: DataFrame, last: Column) -> DataFrame:
+    return vectors.withColumn("features", F.array_append("features", last.cast("float")))

@@ -1,12 +1,25 @@
 """The collaborative recommender: its quality, and that every result follows from the stored vectors."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
+import pytest
 
 from playlens.jobs import recommender, recommender_sql
 from playlens.models.embeddings import Embeddings
-from tests.support import assert_same_rows, read_table, records, run_sql, tuples, write_table
+from playlens.operators.factorization import Training
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    read_table,
+    records,
+    run_sql,
+    stopping_before_commit,
+    tuples,
+    versions,
+    write_table,
+)
 
 
 class StoredVectors:
@@ -70,16 +83,59 @@ def test_known_users_get_the_games_of_the_most_similar_users(spark, odd_dir, out
     expected = by_similar_users(vectors, pairs, vectors.users.keys() & asked.values())
     expected = [row | {"title": titles[row["item_id"]]} for row in expected]
     assert_same_rows(found, expected)
-    assert tuples(recommender.answer_user_requests(spark, odd_dir)) == [
+    assert tuples(recommender.answer_user_requests(spark, odd_dir, out_dir)) == [
         (request, user, user in vectors.users, [row["title"] for row in expected if row["user_id"] == user])
         for request, user in sorted(asked.items())
     ]
 
 
-def test_all_users_get_exact_recommendations(spark, odd_dir, out_dir):
-    found = records(recommender.recommend_for_all_users(spark, odd_dir, out_dir))
+def test_nine_tenths_of_the_recommendations_for_all_users_are_the_best(spark, medium_dir, out_dir):
+    found = records(recommender.recommend_for_all_users(spark, medium_dir, out_dir))
     vectors = StoredVectors(spark, out_dir)
-    assert_same_rows(found, by_similar_users(vectors, positive_pairs(odd_dir), vectors.users))
+    exact = list(by_similar_users(vectors, positive_pairs(medium_dir), vectors.users))
+    last_place = {row["user_id"]: row["score"] for row in exact}
+    assert len({(row["user_id"], row["item_id"]) for row in found}) == len(found) == len(exact)
+    assert np.mean([row["score"] >= last_place[row["user_id"]] - 1e-6 for row in found]) >= 0.9
+
+
+def test_a_stopped_retraining_leaves_the_old_model_and_unchanged_inputs_need_none(spark, small_dir, out_dir, monkeypatch):
+    def train(seed):
+        return tuples(recommender.train_embeddings(spark, small_dir, out_dir, training=Training(iterations=1, seed=seed)))
+
+    first = train(1)
+    index = tuples(Embeddings.load(spark, out_dir).index)
+    with stopping_before_commit(monkeypatch, "retrieval_index", 2), pytest.raises(Stopped):
+        train(2)
+    assert (train(1), tuples(Embeddings.load(spark, out_dir).index)) == (first, index)
+    assert versions(out_dir, "release") == 1
+    assert train(2) != first
+
+
+def test_later_reviewers_are_folded_in_and_nothing_else_changes(spark, medium_dir, out_dir, monkeypatch):
+    arrival = {row["review_id"]: row["loaded_at"] for row in read_table(medium_dir, "reviews")}
+    old, later = Counter(), Counter()
+    for pair in positive_pairs(medium_dir):
+        (old if arrival[pair["review_id"]] < datetime(2016, 10, 1) else later)[pair["user_id"], pair["item_id"]] += 1
+    with stopping_before_commit(monkeypatch, "release", 2), pytest.raises(Stopped):
+        recommender.fold_in_new_reviews(spark, medium_dir, out_dir)
+    base = StoredVectors(spark, out_dir)
+    assert (base.users.keys(), base.items.keys()) == tuple(map(set, zip(*old)))
+
+    found = records(recommender.fold_in_new_reviews(spark, medium_dir, out_dir))
+    updated, active = StoredVectors(spark, out_dir), {user for user, _ in later}
+    usable = Counter({pair: count for pair, count in (old + later).items() if pair[1] in base.items})
+    n_known, n_all = (Counter(user for user, _ in pairs) for pairs in (usable, old + later))
+
+    def expected(user):
+        features = updated.users[user].tolist() if n_known[user] else None
+        counts = dict(n_known=n_known[user], n_unknown=n_all[user] - n_known[user])
+        return dict(user_id=user, is_new=user not in base.users, **counts, features=features)
+
+    assert_same_rows(found, map(expected, active))
+    assert all((updated.items[item] == vector).all() for item, vector in base.items.items())
+    assert all((updated.users[user] == base.users[user]).all() for user in base.users.keys() - active)
+    assert Counter(tuples(Embeddings.load(spark, out_dir).index.select("user_id", "item_id"))) == usable
+    assert_fits(updated, usable.keys() - old.keys())
 
 
 def test_accuracy_follows_from_the_stored_vectors(spark, odd_dir, out_dir):
@@ -139,9 +195,3 @@ def test_the_training_sample_is_drawn_from_the_positive_pairs(spark, odd_dir):
     assert tuples(recommender.training_sample(spark, odd_dir)) == pairs
     sample = tuples(recommender.training_sample(spark, odd_dir, size=50))
     assert len(sample) == len(set(sample) & set(pairs)) == 50
-
-
-def test_a_quick_run_learns_from_the_sample_only(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(recommender, "SAMPLE_PAIRS", 50)
-    vectors = recommender.train_embeddings(spark, odd_dir, quick=True)
-    assert tuples(vectors.groupBy("kind").sum("n_pairs")) == [("item", 50), ("user", 50)]
