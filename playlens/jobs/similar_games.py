@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.concurrency import map_together
 from playlens.jobs import inputs
-from playlens.plans import answers, content, neighbors
+from playlens.operators.joins import union_all
+from playlens.operators.tiles import Limits
+from playlens.plans import answers, content, exploration, neighbors
 from playlens.plans.content import NEAR_DUPLICATE, ContentIndex
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
 
-def store_similar_items(rows: DataFrame, stop_words: DataFrame, out: Tables) -> tuple[DataFrame, DataFrame]:
-    """From interactions to the tables ``item_corpus`` and ``similar_items``, both returned as loaded again."""
-    corpus = out.write("item_corpus", content.item_corpus(rows))
-    return corpus, out.write("similar_items", ContentIndex(corpus, stop_words).neighbors())
-
-
 def item_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one text document per reviewed title, made of its labels and developer."""
     corpus = content.item_corpus(inputs.first_interactions(Tables(spark, data_dir)))
@@ -31,14 +28,17 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("item_id", F.inline_outer("vector")).select("item_id", "term", "tf", "df", "weight")
 
 
-def recommend_similar_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_similar_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, limits: Limits = Limits()
+) -> DataFrame:
     """Store the five most similar reviewed games for every reviewed game. The result is exact."""
-    return _store(Tables(spark, data_dir), out_dir)[1]
+    return _store(Tables(spark, data_dir), out_dir, limits)[1]
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str, *, recall: float = 0.95) -> DataFrame:
     """Nearly the five most similar games for every reviewed game, for catalogs too large for an exact search."""
-    return _index(Tables(spark, data_dir)).neighbors(recall=recall).drop("title")
+    with short_lived() as keep:
+        return keep(_index(Tables(spark, data_dir)).approximate_neighbors(recall).drop("title"))
 
 
 def similar_items_for_unreviewed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +48,18 @@ def similar_items_for_unreviewed(spark: SparkSession, data_dir: str) -> DataFram
     return found.select(F.col("item_id").alias("id"), "rank", "neighbor_id", "score")
 
 
+@short_lived()
 def cosine_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = NEAR_DUPLICATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = NEAR_DUPLICATE,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Store all pairs of reviewed games with nearly the same description, such as sequels and add-ons."""
-    return Tables.for_output(spark, out_dir).write("cosine_pairs", _index(Tables(spark, data_dir)).pairs(threshold))
+    pairs = _index(Tables(spark, data_dir), limits).pairs(threshold)
+    return Tables.for_output(spark, out_dir).write("cosine_pairs", pairs)
 
 
 def similar_item_groups(spark: SparkSession, data_dir: str, *, threshold: float = NEAR_DUPLICATE) -> DataFrame:
@@ -79,14 +86,42 @@ def answer_item_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return neighbors.respond_with_similar_items(requests, *_store(data, out_dir))
 
 
+def evaluate_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the list of a liked game names the game that the user likes next, for three ways of making lists.
+
+    They are the similar games by all labels, those by the significant labels only, and the most liked games.
+    """
+    data = Tables(spark, data_dir)
+    with short_lived() as keep:
+        described = materialize(inputs.first_interactions(data))
+        significant = exploration.label_share(data.read("games")).where("significant")
+        corpora = {
+            "all_labels": materialize(content.item_corpus(described)),
+            "significant_labels": materialize(content.item_corpus(content.with_only_labels(described, significant))),
+        }
+
+        def similar(corpus: DataFrame) -> DataFrame:
+            return materialize(ContentIndex(corpus, inputs.stop_words(data)).neighbors())
+
+        likes = materialize(neighbors.likes(inputs.positive_pairs(data), corpora["all_labels"]))
+        lists = dict(zip(corpora, map_together(spark, similar, corpora.values())))
+        lists["popular"] = neighbors.most_liked_lists(likes, corpora["all_labels"])
+        steps = materialize(neighbors.steps_between(likes))
+        scores = [neighbors.hit_rate(steps, rows).select(F.lit(name).alias("method"), "*") for name, rows in lists.items()]
+        return keep(union_all(scores))
+
+
 def _corpus(data: Tables) -> DataFrame:
     return materialize(content.item_corpus(inputs.first_interactions(data)))
 
 
-def _index(data: Tables) -> ContentIndex:
-    return ContentIndex(_corpus(data), inputs.stop_words(data))
+def _index(data: Tables, limits: Limits = Limits()) -> ContentIndex:
+    return ContentIndex(_corpus(data), inputs.stop_words(data), limits)
 
 
-def _store(data: Tables, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+@short_lived()
+def _store(data: Tables, out_dir: str | None, limits: Limits = Limits()) -> tuple[DataFrame, DataFrame]:
+    """Store the tables ``item_corpus`` and ``similar_items``, and return both as loaded again."""
     out = Tables.for_output(data.spark, out_dir)
-    return store_similar_items(inputs.first_interactions(data), inputs.stop_words(data), out)
+    corpus = out.write("item_corpus", content.item_corpus(inputs.first_interactions(data)))
+    return corpus, out.write("similar_items", ContentIndex(corpus, inputs.stop_words(data), limits).neighbors())

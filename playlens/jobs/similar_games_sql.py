@@ -2,6 +2,7 @@
 
 from playlens.jobs.answers_sql import INTERACTIONS
 from playlens.jobs.common_sql import LABELS, digits_as_id, strip
+from playlens.jobs.exploration_sql import LABEL_SHARE
 from playlens.jobs.recommender_sql import POSITIVE_PAIRS
 
 
@@ -18,6 +19,16 @@ def _weights(documents: str) -> str:
     FROM ({_term_counts(documents)}) JOIN vocabulary USING (term)"""
 
 
+def _weighed(corpus: str) -> str:
+    return f"""
+    corpus AS MATERIALIZED ({corpus}),
+    vocabulary AS (
+        SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM corpus)) / (1 + count(*))) + 1 AS idf
+        FROM ({_term_counts("corpus")}) GROUP BY term
+    ),
+    weights AS MATERIALIZED ({_weights("corpus")})"""
+
+
 def _scores(weights: str) -> str:
     return f"""
     SELECT a.item_id, b.item_id AS neighbor_id, sum(a.weight * b.weight) AS score
@@ -42,14 +53,7 @@ SELECT item_id, review_id AS first_review_id,
 FROM ({INTERACTIONS}) i QUALIFY row_number() OVER (PARTITION BY i.title ORDER BY review_id) = 1
 """
 
-_WEIGHED_CORPUS = f"""
-corpus AS MATERIALIZED ({ITEM_CORPUS}),
-vocabulary AS (
-    SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM corpus)) / (1 + count(*))) + 1 AS idf
-    FROM ({_term_counts("corpus")}) GROUP BY term
-),
-weights AS MATERIALIZED ({_weights("corpus")})
-"""
+_WEIGHED_CORPUS = _weighed(ITEM_CORPUS)
 
 _WITH_NEIGHBORS = f"{_WEIGHED_CORPUS}, neighbors AS MATERIALIZED ({_best_five('weights')})"
 
@@ -132,3 +136,39 @@ SELECT request_id,
 FROM resolved LEFT JOIN (SELECT item_id AS listed, list(title ORDER BY rank) AS titles FROM neighbors GROUP BY 1)
     ON listed = coalesce(by_id, by_title)
 """
+
+_SIGNIFICANT_CORPUS = f"""
+SELECT item_id, review_id AS first_review_id, title,
+    array_to_string(list_append(coalesce(list_intersect(labels, allowed), []), developer), ' ') AS items_data
+FROM ({INTERACTIONS}), (SELECT list(label) AS allowed FROM ({LABEL_SHARE}) WHERE significant)
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY review_id) = 1
+"""
+
+NEXT_LIKE_HIT_RATES = f"""
+WITH listed_games AS MATERIALIZED (SELECT item_id FROM ({ITEM_CORPUS})),
+likes AS MATERIALIZED (
+    SELECT user_id, item_id, min(review_id) AS liked_at
+    FROM ({POSITIVE_PAIRS}) JOIN listed_games USING (item_id) GROUP BY ALL
+),
+steps AS (
+    SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY liked_at) AS neighbor_id
+    FROM likes QUALIFY neighbor_id IS NOT NULL
+),
+lists AS MATERIALIZED (
+    SELECT 'all_labels' AS kind, item_id, neighbor_id FROM ({SIMILAR_ITEMS})
+    UNION ALL
+    SELECT 'significant_labels', item_id, neighbor_id
+    FROM (WITH {_weighed(_SIGNIFICANT_CORPUS)} {_best_five("weights")})
+    UNION ALL
+    SELECT 'popular', item_id, liked
+    FROM listed_games JOIN (SELECT item_id AS liked, count(*) AS n FROM likes GROUP BY 1) ON item_id <> liked
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY n DESC, liked) <= 5
+)
+SELECT method, n_steps, n_hits, n_hits / nullif(n_steps, 0) AS hit_rate, n_listed
+FROM (
+    SELECT method, (SELECT count(*) FROM steps) AS n_steps,
+        (SELECT count(*) FROM steps JOIN lists USING (item_id, neighbor_id) WHERE kind = method) AS n_hits,
+        (SELECT count(DISTINCT neighbor_id) FROM lists WHERE kind = method) AS n_listed
+    FROM (VALUES ('all_labels'), ('significant_labels'), ('popular')) methods(method)
+)
+"""

@@ -9,7 +9,8 @@ from playlens.functions.arrays import in_rank_order, or_empty
 from playlens.functions.numbers import parse_id
 from playlens.functions.text import lookup_key, strip
 from playlens.operators.joins import lookup_join
-from playlens.operators.ranking import keep_first, top_n_per_group
+from playlens.operators.numbering import number_rows
+from playlens.operators.ranking import keep_first, largest_groups, top_n_per_group
 from playlens.operators.sparse_search import DECIMALS
 from playlens.sources.scratch import materialize
 
@@ -79,3 +80,37 @@ def exposure(corpus: DataFrame, neighbors: DataFrame, steps: int = EXPOSURE_STEP
             (for_free + FOLLOW_CHANCE * F.sum(F.col("share") * F.col("exposure"))).alias("exposure"),
         )
     return visitors
+
+
+def likes(pairs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, item_id)`` of the corpus's games, with their first review as ``liked_at``."""
+    distinct = pairs.groupBy("user_id", "item_id").agg(F.min("review_id").alias("liked_at"))
+    return lookup_join(distinct, corpus.select("item_id"), "item_id", "left_semi")
+
+
+def steps_between(liked: DataFrame) -> DataFrame:
+    """``(item_id, neighbor_id, count)``: how many users liked one game right after the other.
+
+    Likes are numbered over ranges and joined to their successors, so no user's history lies in one task.
+    """
+    numbered = materialize(number_rows(liked, ["user_id", "liked_at"], "place").drop("liked_at"))
+    following = numbered.select("user_id", (F.col("place") - 1).alias("place"), F.col("item_id").alias("neighbor_id"))
+    return numbered.join(following, ["user_id", "place"]).groupBy("item_id", "neighbor_id").count()
+
+
+def most_liked_lists(liked: DataFrame, corpus: DataFrame, k: int = 5) -> DataFrame:
+    """For every game of the corpus, the ``k`` other games with the most likes."""
+    favourites = largest_groups(liked, ["item_id"], F.count("*").alias("n_likes"), k + 1).collect()
+    in_order = F.lit([row.item_id for row in sorted(favourites)]).cast("array<bigint>")
+    others = F.slice(F.array_remove(in_order, F.col("item_id")), 1, k)
+    return corpus.select("item_id", F.explode(others).alias("neighbor_id"))
+
+
+def hit_rate(steps: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row: how many steps there are, how many of them the lists foresee, and how many games they name."""
+    listed = lists.select("item_id", "neighbor_id", F.lit(True).alias("hit"))
+    n_steps, n_hits = (F.coalesce(F.sum(some), F.lit(0)) for some in ("count", F.when(F.col("hit"), F.col("count"))))
+    totals = steps.join(listed, ["item_id", "neighbor_id"], "left").agg(
+        n_steps.alias("n_steps"), n_hits.alias("n_hits"), F.try_divide(n_hits, n_steps).alias("hit_rate")
+    )
+    return totals.withColumn("n_listed", lists.agg(F.count_distinct("neighbor_id")).scalar())

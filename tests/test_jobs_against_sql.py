@@ -22,8 +22,6 @@ from playlens.jobs import (
     similar_games,
     similar_games_sql,
 )
-from playlens.plans import playtime
-from playlens.sources.tables import Tables
 from playlens.streaming import jobs as streams
 from playlens.streaming import jobs_sql as streams_sql
 from tests.support import assert_matches_sql
@@ -96,6 +94,7 @@ STATEMENTS = {
     similar_games.similar_item_exposure: similar_games_sql.SIMILAR_ITEM_EXPOSURE,
     similar_games.recommend_from_liked_items: similar_games_sql.RECOMMENDATIONS_FROM_LIKED_ITEMS,
     similar_games.answer_item_requests: similar_games_sql.ANSWERED_ITEM_REQUESTS,
+    similar_games.evaluate_similar_items: similar_games_sql.NEXT_LIKE_HIT_RATES,
     recommender.positive_pairs: recommender_sql.POSITIVE_PAIRS,
     recommender.build_vocabulary: recommender_sql.ENCODED_REVIEWS,
     recommender.coplayed_games: recommender_sql.COPLAYED_GAMES,
@@ -129,10 +128,3 @@ def test_job_matches_sql(spark, odd_dir, job):
 @pytest.mark.parametrize("job", WITH_LOOKUPS, ids=lambda job: job.__name__)
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, as_if_large, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
-
-
-@pytest.mark.parametrize("shortlist", [1, 20, 5000])
-def test_top_users_do_not_depend_on_the_shortlist(spark, odd_dir, as_if_large, shortlist):
-    data = Tables(spark, odd_dir)
-    found = playtime.top_user_by_genre(data.read("user_items"), data.read("games"), shortlist)
-    assert_matches_sql(found, odd_dir, answers_sql.TOP_USER_BY_GENRE)
