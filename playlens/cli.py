@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from playlens import questions
 from playlens.jobs import (
     answers,
+    deliveries,
     exploration,
     handover,
     ingest,
@@ -23,6 +24,7 @@ from playlens.jobs import (
     rebuild,
     recommender,
     sentiment,
+    serving,
     similar_games,
 )
 from playlens.session import build_session
@@ -36,12 +38,14 @@ _MODULES = (
     handover,
     pages,
     loads,
+    deliveries,
     answers,
     exploration,
     pricing,
     sentiment,
     similar_games,
     recommender,
+    serving,
     streams,
 )
 

@@ -81,6 +81,20 @@ def in_one_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(reshape(name, table) for name, table in tables.items())
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every row of two sets of answers in one shape, side by side, with the ``change`` between them."""
+    key, value = ["answer", "subject", "entry"], F.struct("name", "amount")
+    both = old.select(*key, value.alias("old")).join(new.select(*key, value.alias("new")), key, "full")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("changed")
+    )
+    before = [F.col(f"old.{name}").alias(f"old_{name}") for name in ("name", "amount")]
+    return both.select(*key, *before, "new.name", "new.amount", change.alias("change"))
+
+
 def requests_for(log: DataFrame, endpoints: Iterable[str]) -> DataFrame:
     """The requests to these endpoints, each once however often it was logged. ``log`` may be a stream."""
     return log.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["request_id"])

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.arrays import or_empty
 from playlens.models.embeddings import Embeddings
 from playlens.plans import answers, collaborative, neighbors
 from playlens.sources.tables import Tables
 
 QUESTIONS = (*answers.ANSWERS, "recommend_for_user", "recommend_similar_items")
 
+RELEASED_TABLES = (
+    *answers.ANSWERS,
+    *("item_corpus", "similar_items"),
+    *("user_vectors", "item_vectors", "retrieval_index", "item_titles"),
+)
+
 
 def ask(spark: SparkSession, tables_dir: str, question: str, argument: str | int) -> DataFrame:
     """The one-row response to a question about a genre, a year, a user, or a game given by id or title."""
@@ -24,13 +31,49 @@ def ask_many(tables_dir: str, question: str, requests: DataFrame) -> DataFrame:
     ``tables_dir`` is the output folder of ``build_answer_tables``, ``train_embeddings`` or
     ``recommend_similar_items``, according to the question; one folder can serve all three.
     """
-    stored = Tables(requests.sparkSession, tables_dir)
+    return _respond(Tables(requests.sparkSession, tables_dir), question, requests)
+
+
+def answer_log(release_dir: str, log: DataFrame) -> DataFrame:
+    """``(request_id, endpoint, found, subject, entries, user_titles)`` for every distinct request of a mixed log.
+
+    All responses come from the one release that is current in ``release_dir``. Similar games are entries with their
+    position, and a request to an unknown endpoint is not found.
+    """
+    stored = Tables(log.sparkSession, release_dir)
+    if missing := [name for name in RELEASED_TABLES if name not in stored.release.versions]:
+        raise FileNotFoundError(f"{stored.root} holds no complete release: it lacks {', '.join(missing)}")
+    log = log.select("request_id", "endpoint", "argument")
+
+    def respond(question: str) -> DataFrame:
+        return _respond(stored, question, answers.requests_for(log, [question])).withColumn("endpoint", F.lit(question))
+
+    def entry(title: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("entry"), title.alias("name"), F.lit(None).cast("bigint").alias("amount"))
+
+    for_items = respond("recommend_similar_items").withColumns(
+        {
+            "found": F.col("item_id").isNotNull(),
+            "subject": F.col("item_id").cast("string"),
+            "entries": F.transform("titles", entry),
+        }
+    )
+    for_users = respond("recommend_for_user").withColumnsRenamed({"user_id": "subject", "titles": "user_titles"})
+    others = log.where(~F.coalesce("endpoint", F.lit("")).isin("recommend_similar_items", "recommend_for_user"))
+    prepared = answers.responses(answers.in_one_shape({name: stored.read(name) for name in answers.ANSWERS}))
+    responses = answers.respond(others.dropDuplicates(["request_id"]), prepared)
+    for more in (for_items, for_users):
+        responses = responses.unionByName(more, allowMissingColumns=True)
+    lists = [or_empty(F.col(name)).alias(name) for name in ("entries", "user_titles")]
+    return responses.select("request_id", "endpoint", "found", "subject", *lists)
+
+
+def _respond(stored: Tables, question: str, requests: DataFrame) -> DataFrame:
     if question in answers.ANSWERS:
         prepared = answers.responses(answers.in_one_shape({question: stored.read(question)}))
         return answers.respond(requests.withColumn("endpoint", F.lit(question)), prepared)
     if question == "recommend_for_user":
-        model = Embeddings.load(stored.spark, tables_dir)
-        titled = collaborative.recommend_to_askers(requests, model, stored.read("item_titles"))
+        titled = collaborative.recommend_to_askers(requests, Embeddings.read(stored), stored.read("item_titles"))
         return collaborative.respond_with_recommendations(requests, titled)
     if question == "recommend_similar_items":
         return neighbors.respond_with_similar_items(requests, stored.read("item_corpus"), stored.read("similar_items"))
