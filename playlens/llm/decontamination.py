@@ -87,11 +87,9 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tupl
         test_seeds = materialize(test_seeds.agg(F.min("item_id").alias("item_id")))
         seeds = _seeds(packed.drop("row"), overlap).drop("width")
         hits = lookup_join(materialize(prefilter.possible_matches(seeds, test_seeds, ["seed"])), test_seeds, "seed")
-        overlaps = hits.select(*DOCUMENT_KEY, "item_id", F.inline(_overlap_around_hit(overlap)))
-        word = F.explode(F.sequence("start", F.col("stop") - 1)).alias("word")
-        leaked = spans.merged(F.collect_set(spans.span(F.col("word"), F.col("word") + 1)))
-        leaks = overlaps.select(*DOCUMENT_KEY, "item_id", word).groupBy(*DOCUMENT_KEY)
-        return packed, keep(leaks.agg(F.min("item_id").alias("item_id"), leaked.alias("leaks")))
+        overlaps = hits.select(*DOCUMENT_KEY, "item_id", F.explode(_overlap_around_hit(overlap)).alias("leak"))
+        findings = [F.min("item_id").alias("item_id"), spans.merged(F.collect_set("leak")).alias("leaks")]
+        return packed, keep(overlaps.groupBy(*DOCUMENT_KEY).agg(*findings))
 
 
 def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:

@@ -7,8 +7,8 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, regexp_extract_all(translate(text, {_A_TO_Z}), {_WORD}) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),

@@ -32,8 +32,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     parent = F.col("parent_id").cast(messages.select("message_id").schema[0].dataType)
     cleaned = messages.select(*_MESSAGE, parent, or_empty("role").alias("role"), or_empty("text").alias("text"), score)
+    nodes = materialize(keep_last(cleaned.dropna(subset=_MESSAGE), _MESSAGE, ["score", "parent_id", "role", "text"]))
     with short_lived() as keep:
-        nodes = materialize(keep_last(cleaned.dropna(subset=_MESSAGE), _MESSAGE, ["score", "parent_id", "role", "text"]))
         *shorter, whole = _double_until_roots(nodes)
         parents = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         leaves = whole.where(F.col("ancestor").isNull()).join(parents, _MESSAGE, "left_anti")
@@ -44,7 +44,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         turns = top_n_per_group(leaves, ["conv_id"], order, branches, "branch")
         for pointers in reversed(shorter):
             turns = _with_ancestors(turns, pointers)
-        return keep(turns.join(nodes, _MESSAGE).select("conv_id", "branch", "branch_score", "turn", "role", "text"))
+        return keep(turns).join(nodes, _MESSAGE).select("conv_id", "branch", "branch_score", "turn", "role", "text")
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:

@@ -21,7 +21,11 @@ def or_no_spans(name: str) -> Column:
 
 
 def merged(spans: Column) -> Column:
-    """The stretches that ``spans`` cover, in order. No span may end before one that starts earlier."""
+    """The stretches that ``spans`` cover, in order."""
+
+    def in_order(given: Column) -> Column:
+        # Pairing the n-th start with the n-th stop covers the same positions, and leaves no span inside another.
+        return F.zip_with(F.sort_array(given["start"]), F.sort_array(given["stop"]), span)
 
     def stretches(ordered: Column) -> Column:
         def gap_after(place: Column) -> Column:
@@ -31,7 +35,7 @@ def merged(spans: Column) -> Column:
         lasts = F.filter(ordered, lambda _, place: gap_after(place))
         return F.zip_with(firsts, lasts, lambda first, last: span(first["start"], last["stop"]))
 
-    return once(F.sort_array(spans), stretches)
+    return once(once(spans, in_order), stretches)
 
 
 def covered(spans: Column) -> Column:

@@ -29,7 +29,7 @@ def test_slices_are_bounded_but_cut_no_text():
 
 
 def test_spans_are_merged_where_they_overlap_or_touch(spark):
-    lists = [[], [(4, 7), (0, 3), (1, 4), (1, 4), (8, 11)]]
+    lists = [[], [(4, 7), (0, 3), (1, 4), (1, 4), (8, 11)], [(0, 9), (1, 2), (4, 5), (10, 11)]]
     merged = evaluate(spark, spans.merged, lists, spans.SPANS)
     expected = [as_spans(place for span in listed for place in range(*span)) for listed in lists]
     assert [[span.asDict() for span in listed] for listed in merged] == expected

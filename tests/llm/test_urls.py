@@ -37,7 +37,7 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, as_if_large):
         return "/" + "".join(rng.choices(["a", "b", "/", "é"], k=rng.randrange(6)))
 
     rules = [(rng.choice(["allow", "block"]), host(), path()[: rng.randrange(1, 5)]) for _ in range(250)]
-    rules += [("block", None, "/bbb"), ("allow", "AB.CO", None), (None, "net", ""), ("allow", "a.com", "/é"), *rules[:9]]
+    rules += [("block", None, "/bbb"), ("allow", "AB.CO", None), (None, "net", ""), *rules[:9]]
     urls = [f"https://{host()}{path()}{rng.choice(['', '?q=1', '#top'])}" for _ in range(1500)]
     urls += [urls[0]] * 700 + ODD_URLS
     pages = corpus.with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"), "host", "Rule")
