@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import decontamination, embeddings, jaccard, lines, mixing, quality, substrings, tokens, urls
+from playlens.llm import chat, decontamination, embeddings, jaccard, lines, mixing, quality, substrings, tokens, urls
+from playlens.llm.reply_trees import as_reply_chains
 from playlens.llm.rows import or_empty
 from playlens.llm.words import BLANKS
 from playlens.sources import files
@@ -40,6 +41,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation as training text with its loss mask."""
+    return chat.format_reply_trees(as_reply_chains(Tables(spark, data_dir).read("conversations")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that lie in 13 words of an earlier document, and give a digest of those that stay."""
     cut = substrings.remove_repeated_passages(_texts(spark, data_dir), window=13)

@@ -1,5 +1,6 @@
 """The reports and the pipeline on the sample tables."""
 
+import os
 import re
 import zlib
 from pathlib import Path
@@ -7,11 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from playlens.llm import jobs, jobs_sql
+from playlens.llm.__main__ import main
 from tests.llm.corpus import words_of
-from tests.support import assert_matches_sql, physical_plan, read_table, records
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, read_table, records
 
 STATEMENTS = {
     jobs.shingle_components: jobs_sql.SHINGLE_COMPONENTS,
@@ -31,6 +34,17 @@ def test_report_matches_sql(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), medium_dir, STATEMENTS[job])
 
 
+def test_the_command_line_stores_a_report(spark, small_dir, out_dir):
+    main(["token_counts", "--data", small_dir, "--out", out_dir])
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)))
+
+    def expected(row):
+        count = len(tokenizer.encode(row["text"], add_special_tokens=False))
+        return dict(doc_id=row["doc_id"], n_bytes=len(row["text"].encode()), n_tokens=count, over_limit=count > 512)
+
+    assert_same_rows(read_table(out_dir, "token_counts"), map(expected, read_table(small_dir, "documents")))
+
+
 def test_quality_is_right_on_held_out_labels(spark, medium_dir):
     found = {row["doc_id"]: row for row in records(jobs.quality_scores(spark, medium_dir))}
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in found.items())
