@@ -71,7 +71,8 @@ def classify_sentiment(spark: SparkSession, data_dir: str, *, model: SentimentMo
     """Scores and a label for every review as it stands, by default from the opinion lexicon."""
     data = Tables(spark, data_dir)
     reviews = data.read("reviews")
-    return sentiment.classify(reviews.select("review_id"), language.review_texts(reviews), model or inputs.sentiment_model(data))
+    model = model or inputs.sentiment_model(data)
+    return sentiment.classify(reviews.select("review_id"), language.review_texts(reviews), model)
 
 
 def pool_chunk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

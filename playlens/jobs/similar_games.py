@@ -107,8 +107,8 @@ def evaluate_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
         lists = dict(zip(corpora, map_together(spark, similar, corpora.values())))
         lists["popular"] = neighbors.most_liked_lists(likes, corpora["all_labels"])
         steps = materialize(neighbors.steps_between(likes))
-        scores = [neighbors.hit_rate(steps, rows).select(F.lit(name).alias("method"), "*") for name, rows in lists.items()]
-        return keep(union_all(scores))
+        rates = {method: neighbors.hit_rate(steps, rows) for method, rows in lists.items()}
+        return keep(union_all(rate.select(F.lit(method).alias("method"), "*") for method, rate in rates.items()))
 
 
 def _corpus(data: Tables) -> DataFrame:

@@ -96,7 +96,7 @@ def fold_in(pairs: DataFrame, draft: Draft, training: Training = Training()) ->
     Returns the new vectors.
     """
     games, known = draft.read("item_vocabulary"), draft.read("user_vocabulary")
-    pairs = materialize(lookup_join(pairs.select("user_id", "item_id"), games.select("item_id"), "item_id", "left_semi"))
+    pairs = materialize(lookup_join(pairs.select("user_id", "item_id"), games, "item_id", "left_semi"))
     counts = materialize(_pair_counts(pairs, "user").join(known.drop("n_pairs"), "user_id", "left"))
     newcomers = number_rows(counts.where(F.col("user_index").isNull()).drop("user_index"), ["user_id"], "user_index")
     vocabulary = counts.dropna().union(newcomers.withColumn("user_index", F.col("user_index") + known.count()))

@@ -126,4 +126,4 @@ def _class_columns(spark: SparkSession, config_path: str, class_names: Sequence[
         columns = [outputs[name.lower()] for name in names if name.lower() in outputs]
         if sorted(columns) == list(CODES):
             return columns
-    raise ValueError(f"The classes {list(outputs)} in {config_path} are not {NAMES}; pass their class_names in that order")
+    raise ValueError(f"The classes {list(outputs)} in {config_path} are not {NAMES}: pass class_names")

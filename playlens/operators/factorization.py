@@ -73,9 +73,8 @@ class _Solver:
 
         def solve_whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, is_whole, moments in _moments_per_key(batches):
-                for whole, numbers in ((True, least_squares(moments[is_whole])), (False, moments[~is_whole])):
-                    chosen = is_whole == whole
-                    yield pa.record_batch({side: keys[chosen], "whole": is_whole[chosen], "numbers": _as_lists(numbers)})
+                for rows, numbers in ((is_whole, least_squares(moments[is_whole])), (~is_whole, moments[~is_whole])):
+                    yield pa.record_batch({side: keys[rows], "whole": is_whole[rows], "numbers": _as_lists(numbers)})
 
         @F.arrow_udf("array<double>")
         def solve_summed(moments: pa.Array) -> pa.Array:
@@ -90,7 +89,8 @@ class _Solver:
             .sortWithinPartitions(side, other)
             .select(side, (F.col(f"{side}_pieces") == 1).alias("whole"), "features")
         )
-        stored = materialize(gathered.mapInArrow(solve_whole_keys, f"{side} bigint, whole boolean, numbers array<double>"))
+        schema = f"{side} bigint, whole boolean, numbers array<double>"
+        stored = materialize(gathered.mapInArrow(solve_whole_keys, schema))
         solved = stored.where("whole").drop("whole")
         if side in self.hot:
             summed = stored.where("NOT whole").groupBy(side).agg(_summed("numbers"))

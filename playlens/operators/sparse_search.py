@@ -137,7 +137,8 @@ def _search_sorted_neighbors(
 
     keys = F.transform(F.lit([number * _ORDERS_PER_PASS + order for order in range(_ORDERS_PER_PASS)]), sort_key)
     rare_terms = F.filter("vector", lambda element: _is_rare(element, stretch_rows))["term"].cast("array<string>")
-    filed = asking.unionByName(entries, allowMissingColumns=True).withColumn("key", F.explode(F.concat(keys, rare_terms)))
+    both = asking.unionByName(entries, allowMissingColumns=True)
+    filed = both.withColumn("key", F.explode(F.concat(keys, rare_terms)))
     placed = number_rows(filed, ["key", F.xxhash64("vector"), "entry"], "place")
     placed = placed.withColumn("bucket", F.floor((F.col("place") - 1) / stretch_rows))
     sides = placed.dropna(subset="query"), placed.dropna(subset="entry")

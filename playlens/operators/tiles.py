@@ -113,7 +113,8 @@ def search_buckets(
 def with_exclusions(queries: DataFrame, entries: DataFrame, exclude: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Give dense queries the list of their ``(query, entry)`` in ``exclude``. It is never longer than their block."""
     present = entries.select(*block, F.explode("entry").alias("entry")).distinct()
-    lists = lookup_join(exclude, present, "entry").groupBy("query", *block).agg(F.collect_set("entry").alias("excluded"))
+    per_block = lookup_join(exclude, present, "entry").groupBy("query", *block)
+    lists = per_block.agg(F.collect_set("entry").alias("excluded"))
     return materialize(queries.join(lists, ["query", *block], "left"))
 
 

@@ -31,14 +31,14 @@ class Glossary:
         self.words = words
 
     def ranked_languages(self, review: Column) -> Column:
-        """``(n_tokens, ranking)``, which lists ``(hits, lang)`` by falling hits, then by code. No hits, no entry."""
+        """``(n_tokens, ranking)``, which has the ``hits`` of each ``lang`` with any, most first, then by code."""
 
         def ranking(found: Column) -> Column:
             def tally(lang: Column) -> Column:
-                return F.struct((F.size(F.array_remove(found, lang)) - F.size(found)).alias("behind"), lang.alias("lang"))
+                hits = F.size(found) - F.size(F.array_remove(found, lang))
+                return F.struct((-hits).alias("order"), lang.alias("lang"), hits.alias("hits"))
 
-            tallies = F.sort_array(F.transform(F.array_distinct(found), tally))
-            return F.transform(tallies, lambda one: F.struct((-one["behind"]).alias("hits"), one["lang"].alias("lang")))
+            return F.sort_array(F.transform(F.array_distinct(found), tally))
 
         def counted(all_tokens: Column) -> Column:
             found = F.flatten(F.array_compact(F.transform(all_tokens, self._languages.get)))

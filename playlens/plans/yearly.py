@@ -62,8 +62,8 @@ def counts_by_load(reviews: DataFrame) -> DataFrame:
 
     ``n_added`` are the dated, labelled reviews and ``n_rows`` all of them; ``last_arrival`` is a time as text.
     """
-    groups = reviews.groupBy(F.year("loaded_at").alias("load_year"), F.year("posted").alias("year"), "sentiment_analysis")
-    return groups.agg(
+    years = [F.year("loaded_at").alias("load_year"), F.year("posted").alias("year")]
+    return reviews.groupBy(*years, "sentiment_analysis").agg(
         F.count_if(_is_counted()).alias("n_added"),
         F.count("*").alias("n_rows"),
         F.max("loaded_at").cast("string").alias("last_arrival"),

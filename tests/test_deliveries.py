@@ -69,7 +69,7 @@ def test_a_release_answers_all_seven_questions_after_its_sources_have_gone(spark
     found = records(serving.serve_request_log(spark, odd_dir, out_dir, training=training))
     log = read_table(odd_dir, "api_requests")
     nothing = dict(found=False, subject=None, entries=[], user_titles=[])
-    expected = {row["request_id"]: dict(request_id=row["request_id"], endpoint=row["endpoint"], **nothing) for row in log}
+    expected = {row["request_id"]: {key: row[key] for key in ("request_id", "endpoint")} | nothing for row in log}
     for row in run_sql(odd_dir, answers_sql.ANSWERED_REQUESTS).to_pylist():
         expected[row["request_id"]] |= row
     for row in run_sql(odd_dir, similar_games_sql.ANSWERED_ITEM_REQUESTS).to_pylist():

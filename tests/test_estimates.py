@@ -69,7 +69,8 @@ def test_the_rarest_of_many_developers_and_tags_and_any_age_affect_a_price(spark
     priced = [usual | dict(developer=f"Studio {n % 600}", tags=[f"tag {n % 600}"], price=5.0) for n in range(1800)]
     rare = [dict(developer="Rare"), dict(tags=["rare"]), dict(release_date=date(1950, 1, 1))]
     priced += [usual | trait | dict(price=90.0) for trait in rare]
-    asked = [usual | dict(developer="New", tags=[]) | trait for trait in (dict(release_date=date(1975, 1, 1)), {}, *rare)]
+    unseen = usual | dict(developer="New", tags=[])
+    asked = [unseen | trait for trait in (dict(release_date=date(1975, 1, 1)), {}, *rare)]
     games = [game | dict(id=7 * number + 1) for number, game in enumerate(priced + asked)]
     found = tuples(predict_price(spark, write_table(tmp_path, "games", games)))
     old, plain, by_developer, by_tag, older = (estimate for _, _, estimate in found[-5:])

@@ -92,4 +92,5 @@ def test_jobs_can_be_pointed_at_another_store(spark, tmp_path):
     described = JOBS["build_interactions"](spark, folder, page_prefix=prefix, price_divisor=1)
     assert described.select("title", "price").collect() == [("Far", 12.5)]
     assert JOBS["extract_page_prices"](spark, folder, price_divisor=10).first().price == 1.25
-    assert [row.url for row in JOBS["page_fetch_worklist"](spark, folder, page_prefix=prefix).collect()] == [f"{prefix}6"]
+    worklist = JOBS["page_fetch_worklist"](spark, folder, page_prefix=prefix)
+    assert [row.url for row in worklist.collect()] == [f"{prefix}6"]

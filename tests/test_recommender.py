@@ -98,9 +98,10 @@ def test_nine_tenths_of_the_recommendations_for_all_users_are_the_best(spark, me
     assert np.mean([row["score"] >= last_place[row["user_id"]] - 1e-6 for row in found]) >= 0.9
 
 
-def test_a_stopped_retraining_leaves_the_old_model_and_unchanged_inputs_need_none(spark, small_dir, out_dir, monkeypatch):
+def test_a_stopped_retraining_leaves_the_old_model_which_is_reused(spark, small_dir, out_dir, monkeypatch):
     def train(seed):
-        return tuples(recommender.train_embeddings(spark, small_dir, out_dir, training=Training(iterations=1, seed=seed)))
+        training = Training(iterations=1, seed=seed)
+        return tuples(recommender.train_embeddings(spark, small_dir, out_dir, training=training))
 
     first = train(1)
     index = tuples(Embeddings.load(spark, out_dir).index)

@@ -100,11 +100,11 @@ def test_upserts_keep_the_winner_through_compaction(spark, folder, monkeypatch):
 
 
 def test_a_table_discards_only_the_old_versions_that_it_wrote_itself(spark, folder):
-    of_an_earlier_run = folder.versioned("numbers").replace(spark.range(1))
+    earlier_run = folder.versioned("numbers").replace(spark.range(1))
     table = folder.versioned("numbers")
     written = [table.replace(spark.range(1)) for _ in range(3)]
     table.discard_superseded(keep_versions=2)
-    assert [files.exists(spark, df.inputFiles()[0]) for df in (of_an_earlier_run, *written)] == [True, False, True, True]
+    assert [files.exists(spark, df.inputFiles()[0]) for df in (earlier_run, *written)] == [True, False, True, True]
 
 
 def test_released_tables_change_together_and_a_stopped_draft_is_taken_up_or_passed_over(spark, folder, out_dir):

@@ -87,6 +87,7 @@ def test_a_second_replay_brings_the_rows_that_the_table_has_gained(spark, odd_di
     write_table(tmp_path / "data", "games", read_table(odd_dir, "games"))
     for stored in (rows[::2], rows + rows[:50]):
         folder = write_table(tmp_path / "data", "user_items", stored)
-        assert_matches_sql(jobs.stream_genre_playtime(spark, folder, out_dir), folder, answers_sql.PLAYTIME_BY_GENRE_YEAR)
+        totals = jobs.stream_genre_playtime(spark, folder, out_dir)
+        assert_matches_sql(totals, folder, answers_sql.PLAYTIME_BY_GENRE_YEAR)
     with pytest.raises(ValueError, match="lost or changed rows"):
         jobs.stream_genre_playtime(spark, write_table(folder, "user_items", rows), out_dir)
