@@ -6,11 +6,13 @@ prune in so many dimensions, so the groups also decide which documents share a t
 
 1. Documents with equal sets are represented by the first of them.
 2. Similar sets differ in at most ``d`` shingles, so among any ``d + 1`` groups of one of them, the other has one
-   with the same content. A document joins the *cell* of each of its ``d + 1`` rarest group contents. Two similar
-   documents are sure to meet in one, boilerplate is passed over, and most documents join no cell at all.
-3. Each cell is one tile with one tree. A cell too large for that is first searched in random overlapping tiles,
-   which connects a family of near copies at linear cost. Whatever then lies outside its largest family is searched
-   against the whole cell, tile by tile, so no link is lost.
+   with the same content. For each of its ``d + 1`` rarest group contents, a document joins the *cell* of the first
+   document that has it. Two similar documents are sure to meet in one, boilerplate is passed over, and most
+   documents join no cell at all.
+3. Each document is searched for in the first of its cells, which is one tile with one tree, or if crowded several
+   that overlap at random. This connects a family of near copies at linear cost.
+4. In every cell that is not settled by then, whatever lies outside the largest family is searched against the whole
+   cell, tile by tile, so no link is lost.
 
 The number of groups follows the size of the sets, in levels. A pair is found at the level of its larger set.
 """
@@ -36,7 +38,7 @@ from playlens.operators.components import connected_components
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
-TILE_DOCUMENTS = 2048
+TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 2**20
 
 _CELL = ["level", "cell"]
@@ -94,19 +96,16 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _cell_members(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """``(doc_id, level, cell, holders)``, where a cell has at most ``holders`` members.
-
-    A cell is named after the documents that hold its content, so the many groups in which the same few documents
-    agree make one cell.
-    """
+    """``(doc_id, level, cell, is_home)``, where a document is at home in the first of its cells of a level."""
     fields = {"level": "tinyint", "spare": "int"}
     shared = materialize(repeated_records(texts, partial(_group_contents, similarity), fields, buckets))
-    first, last, holders = F.min("doc_id"), F.max("doc_id"), F.count("*")
-    cell = F.when(first < last, F.xxhash64(first, last, holders, F.bit_xor(F.xxhash64("doc_id"))))
-    cells = shared.groupBy("key").agg(cell.alias("cell"), holders.alias("holders")).dropna()
-    commonest_first = Window.partitionBy("doc_id", "level").orderBy(F.desc("holders"), F.desc("cell"))
-    ranked = lookup_join(shared, cells, "key").withColumn("place", F.row_number().over(commonest_first))
-    return ranked.where(F.col("place") > F.col("spare")).select("doc_id", *_CELL, "holders").distinct()
+    cell = F.when(F.min("doc_id") < F.max("doc_id"), F.min("doc_id"))
+    contents = shared.groupBy("key").agg(cell.alias("cell"), F.count("*").alias("holders")).dropna()
+    of_document = Window.partitionBy("doc_id", "level")
+    commonest_first = F.row_number().over(of_document.orderBy(F.desc("holders"), F.desc("cell")))
+    ranked = lookup_join(shared, contents, "key").withColumn("place", commonest_first)
+    members = ranked.where(F.col("place") > F.col("spare")).select("doc_id", *_CELL).distinct()
+    return members.withColumn("is_home", F.col("cell") == F.min("cell").over(of_document))
 
 
 def _group_contents(similarity: Similarity, batch: pa.RecordBatch) -> Records:
@@ -147,23 +146,21 @@ class _CellSearch:
 
     def links(self, members: DataFrame) -> DataFrame:
         """Pairs of ids that connect whatever the similar pairs within cells connect."""
-        fits = F.col("holders") <= self.capacity
-        crowded = members.where(~fits)
-        whole = members.where(fits).select("doc_id", *_CELL, F.array(_seat(F.lit(0), True, True)).alias("seats"))
-        links = self._search(whole.union(self._overlapping_tiles(crowded)).withColumn("label", F.col("doc_id")))
-        if crowded.isEmpty():
-            return links
-        families = connected_components(links)
-        labelled = crowded.join(families, F.col("doc_id") == F.col("node"), "left")
+        cells = members.groupBy(*_CELL).agg(F.count("*").alias("size"), F.count_if("is_home").alias("at_home"))
+        members = materialize(lookup_join(members, cells.where(F.col("size") > 1), _CELL))
+        families = connected_components(self._search(self._home_tiles(members)))
+        unsettled = members.where(F.col("size") > F.least("at_home", self.capacity))
+        labelled = unsettled.join(families, F.col("doc_id") == F.col("node"), "left")
         labelled = materialize(labelled.select("doc_id", *_CELL, F.coalesce("root", "doc_id").alias("label")))
         return families.union(self._search(self._outsiders_against_all(labelled)))
 
-    def _overlapping_tiles(self, crowded: DataFrame) -> DataFrame:
-        """Seats in two random tiles of each document's smallest crowded cell."""
-        smallest = crowded.groupBy("doc_id", "level").agg(F.min(F.struct("holders", "cell")).alias("smallest"))
-        tiles = F.ceil(2 * F.col("smallest.holders") / self.capacity)
-        seats = [_seat(F.pmod(F.xxhash64("doc_id", F.lit(draw)), tiles), True, True) for draw in range(2)]
-        return smallest.select("doc_id", "level", "smallest.cell", F.array_distinct(F.array(*seats)).alias("seats"))
+    def _home_tiles(self, members: DataFrame) -> DataFrame:
+        """A seat in the one tile of each document's home, or in two random tiles of a crowded one."""
+        at_home = F.col("at_home")
+        tiles = F.when(at_home <= self.capacity, 1).otherwise(F.ceil(2 * at_home / self.capacity))
+        seats = F.array(*[_seat(F.pmod(F.xxhash64("doc_id", F.lit(draw)), tiles), True, True) for draw in range(2)])
+        with_company = members.where(F.col("is_home") & (at_home > 1)).withColumn("label", F.col("doc_id"))
+        return with_company.select("doc_id", *_CELL, F.array_distinct(seats).alias("seats"), "label")
 
     def _outsiders_against_all(self, labelled: DataFrame) -> DataFrame:
         """Seats in a grid of tiles, with the members outside the largest family as rows and all as columns."""
@@ -191,7 +188,7 @@ class _CellSearch:
             columns = (tile[name].to_numpy() for name in ("label", "asks", "indexed"))
             return pa.table(list(link_similar(sets, tile["level"][0].as_py(), similarity, *columns)), ["node", "root"])
 
-        return tiles.applyInArrow(link, "node bigint, root bigint")
+        return materialize(tiles.applyInArrow(link, "node bigint, root bigint"))
 
 
 def _seat(tile: Column, asks: bool, indexed: bool) -> Column:

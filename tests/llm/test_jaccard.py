@@ -25,7 +25,8 @@ def by_all_pairs(rows, size, threshold):
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
     least = Fraction(str(threshold))
-    links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if (n := len(x & y)) >= least * (len(x) + len(y) - n)]
+    pairs = combinations(linkable, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if (shared := len(x & y)) >= least * (len(x) + len(y) - shared)]
     component = smallest_reachable({doc_id for doc_id, _ in rows} - {None}, links)
     return [dict(doc_id=doc_id, n_shingles=len(own), component_id=component.get(doc_id)) for doc_id, own in sets]
 
@@ -50,7 +51,7 @@ def rows():
     return [*numbered, *numbered[130:140], *shared_id, (None, texts[100])]
 
 
-@pytest.mark.parametrize(("size", "threshold", "tile"), [(3, 0.9, 12), (5, 0.8, 2048), (1, 0.5, 40)])
+@pytest.mark.parametrize(("size", "threshold", "tile"), [(3, 0.9, 12), (5, 0.8, 1024), (1, 0.5, 40)])
 def test_components_equal_those_of_all_pairs(spark, rows, size, threshold, tile):
     found = jaccard_components(documents(spark, rows), size, threshold, tile_documents=tile)
     assert_same_rows(found, by_all_pairs(rows, size, threshold))
