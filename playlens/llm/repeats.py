@@ -2,7 +2,8 @@
 
 A shuffle row per key would weigh several times the corpus. Tasks therefore sort their records into buckets by key
 and ship each bucket's share as one binary value, byte planes first, which the shuffle compresses well. The number
-of buckets follows the size of the corpus, so a bucket always fits in a task.
+of buckets follows the size of the corpus, so a bucket always fits in a task. To keep these parcels large, a task
+sends to at most ``MAX_FANOUT`` addresses: records first go to a range of buckets, and are sorted further there.
 
 A key that repeats within a task's own chunk is decided there. Its bucket gets only the witnesses that other tasks'
 records need, and the decided records travel spread by document, so no key is ever hot.
@@ -10,10 +11,13 @@ records need, and the decided records travel spread by document, so no key is ev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from playlens.operators.sizing import shuffle_tasks
 
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 RECORDS_PER_CHUNK = 2**19
+MAX_FANOUT = 2**15
+
+# Decided records have negative addresses.
+_PARCELS = "address bigint, records binary"
 
 _NUMPY_TYPES = {"tinyint": np.int8, "int": np.int32, "bigint": np.int64}
 
@@ -75,22 +83,37 @@ def _later(records: Records) -> tuple[np.ndarray, np.ndarray]:
 
 def _sift(texts: DataFrame, extract: Extractor, fields: Mapping[str, str], buckets: int, rule: _Rule) -> DataFrame:
     layout = {name: np.dtype(_NUMPY_TYPES[kind]) for name, kind in fields.items()}
+    hops = max(math.ceil(math.log(buckets, MAX_FANOUT)), 1)
+    first_range, *narrower_ranges = (math.ceil(buckets ** (1 / hops)) ** hop for hop in reversed(range(hops)))
+
+    def send(records: Records, range_size: int) -> pa.RecordBatch:
+        address, (_, decided) = (records["key"] >> 32) // range_size, rule(records)
+        address[decided] = -1 - mix(records["doc_id"][decided].view(np.uint64)).view(np.int64) % buckets
+        return _encode(records, address)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _chunks(map(extract, sliced(batches)), layout):
             bucket = (records["key"] >> 32) % buckets
-            records["key"] = (bucket << 32) | (records["key"] & 0xFFFFFFFF)
-            _, decided = rule(records)
-            bucket[decided] = -1 - mix(records["doc_id"][decided].view(np.uint64)).view(np.int64) % buckets
-            yield _encode(records, bucket)
+            yield send(records | {"key": (bucket << 32) | (records["key"] & 0xFFFFFFFF)}, first_range)
+
+    def relay(range_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcels in batches:
+            is_decided = pc.less(parcels["address"], 0)
+            yield parcels.filter(is_decided)
+            if is_decided.false_count:
+                yield send(_decode(parcels["records"].filter(pc.invert(is_decided)), layout), range_size)
 
     def gather(parcels: pa.Table) -> pa.Table:
         records = _decode(parcels["records"], layout)
-        wanted = slice(None) if parcels["bucket"][0].as_py() < 0 else rule(records)[0]
+        wanted = slice(None) if parcels["address"][0].as_py() < 0 else rule(records)[0]
         return pa.table({name: values[wanted] for name, values in records.items()})
 
+    parcels = texts.mapInArrow(scatter, _PARCELS)
+    for range_size in narrower_ranges:
+        together = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+        parcels = together.mapInArrow(partial(relay, range_size), _PARCELS)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    return texts.mapInArrow(scatter, "bucket bigint, records binary").groupBy("bucket").applyInArrow(gather, schema)
+    return parcels.groupBy("address").applyInArrow(gather, schema)
 
 
 def _chunks(parts: Iterable[Records], layout: Mapping[str, np.dtype]) -> Iterator[Records]:
@@ -108,19 +131,19 @@ def _chunks(parts: Iterable[Records], layout: Mapping[str, np.dtype]) -> Iterato
         yield joined(held)
 
 
-def _encode(records: Records, bucket: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+def _encode(records: Records, address: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(address, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(address[order])), len(order))
     planes = _byte_planes(values[order] for values in records.values())
     data = np.empty(len(order) * len(planes), np.uint8)
     for plane, places in zip(planes, _plane_places(bounds, len(planes))):
         data[places] = plane
     buffers = [None, pa.py_buffer(bounds * len(planes)), pa.py_buffer(data)]
     parcels = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "records": parcels})
+    return pa.record_batch({"address": address[order[bounds[:-1]]], "records": parcels})
 
 
-def _decode(parcels: pa.ChunkedArray, layout: Mapping[str, np.dtype]) -> Records:
+def _decode(parcels: pa.Array | pa.ChunkedArray, layout: Mapping[str, np.dtype]) -> Records:
     data, offsets = text_bytes(parcels)
     width = sum(dtype.itemsize for dtype in layout.values())
     records = {name: np.empty(len(data) // width, dtype) for name, dtype in layout.items()}

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,7 +36,10 @@ def test_spans_are_merged_where_they_overlap_or_touch(spark):
     assert [[span.asDict() for span in listed] for listed in merged] == expected
 
 
-def test_a_key_in_a_third_of_the_records_is_found_and_spread(spark, as_if_large):
+@pytest.mark.parametrize("fanout", [5, 64], ids=["three_hops", "one_hop"])
+def test_a_key_in_a_third_of_the_records_is_found_and_spread(spark, as_if_large, monkeypatch, fanout):
+    monkeypatch.setattr(repeats, "MAX_FANOUT", fanout)
+
     def extract(batch):
         doc_ids = batch["doc_id"].to_numpy()
         keys = mix(np.where(doc_ids % 3 == 0, 0, doc_ids % 5000).view(np.uint64))
