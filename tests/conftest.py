@@ -7,6 +7,15 @@ from playlens.session import build_session
 from tests import odd_rows
 from tests.support import settings
 
+FOR_TINY_TABLES = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.log.level": "ERROR",
+    # No query here runs long enough to repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "2g",
+}
+
 
 def _sample_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -16,10 +25,7 @@ def _sample_tables(size: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "1m", "spark.log.level": "ERROR"},
-    )
+    session = build_session("local[*]", FOR_TINY_TABLES)
     yield session
     session.stop()
 

@@ -112,7 +112,7 @@ def test_a_stopped_retraining_leaves_the_old_model_which_is_reused(spark, small_
     assert train(2) != first
 
 
-def test_later_reviewers_are_folded_in_and_nothing_else_changes(spark, medium_dir, out_dir, monkeypatch):
+def test_later_reviews_are_folded_in_and_nothing_else_changes(spark, medium_dir, out_dir, monkeypatch):
     arrival = {row["review_id"]: row["loaded_at"] for row in read_table(medium_dir, "reviews")}
     old, later = Counter(), Counter()
     for pair in positive_pairs(medium_dir):
