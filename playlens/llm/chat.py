@@ -81,14 +81,15 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     """
     header = F.concat(F.lit(template.role_open), template.escape(F.col("role")), F.lit(template.role_close))
     turns = best_branches(messages, branches).withColumns({"header": header, "text": template.escape(F.col("text"))})
-    branch = ["conv_id", "branch", "branch_score"]
+    branch = ["conv_id", "branch"]
     piece = F.concat("header", "text", F.lit(template.turn_end))
     stop = F.sum(F.octet_length(piece)).over(Window.partitionBy(*branch).orderBy("turn"))
     stop -= len(template.turn_end.encode())
     loss = F.when(F.col("role").isin(*template.trained_roles), spans.span(stop - F.octet_length("text"), stop))
-    pieces = turns.select(*branch, F.struct("turn", piece.alias("piece")).alias("turn"), loss.alias("loss"))
+    pieces = turns.withColumns({"numbered": F.struct("turn", piece.alias("piece")), "loss": loss})
     return pieces.groupBy(*branch).agg(
-        F.array_join(F.sort_array(F.collect_list("turn"))["piece"], "").alias("formatted"),
+        F.first("branch_score").alias("branch_score"),
+        F.array_join(F.sort_array(F.collect_list("numbered"))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list("loss")).alias("loss_spans"),
     )
 

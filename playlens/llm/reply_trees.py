@@ -2,8 +2,8 @@
 
 Every message points to an ancestor, at first its parent. Joining the table with itself doubles the distance and adds
 up the scores on the way, so after ``log2(depth)`` joins each leaf knows the length and score of its whole branch.
-The same pointers, longest first, then list the messages of the chosen branches. Rows keep a fixed size throughout,
-and texts are fetched only at the end.
+The same pointers, longest first, then list the messages of the chosen branches. A message takes part only in as many
+joins as its own depth needs, rows keep a fixed size throughout, and texts are fetched only at the end.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.rows import or_empty
-from playlens.operators.joins import lookup_join
+from playlens.operators import prefilter
+from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.ranking import keep_last, top_n_per_group
 from playlens.sources.scratch import materialize, short_lived
 
 _MESSAGE = ["conv_id", "message_id"]
+_POINTER = ["ancestor", "length", "total"]
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -34,17 +36,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     cleaned = messages.select(*_MESSAGE, parent, or_empty("role").alias("role"), or_empty("text").alias("text"), score)
     nodes = materialize(keep_last(cleaned.dropna(subset=_MESSAGE), _MESSAGE, ["score", "parent_id", "role", "text"]))
     with short_lived() as keep:
-        *shorter, whole = _double_until_roots(nodes)
+        pointers, rooted = _double_until_roots(nodes)
         parents = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-        leaves = whole.where(F.col("ancestor").isNull()).join(parents, _MESSAGE, "left_anti")
-        leaves = leaves.select(
+        leaves = rooted.join(parents, _MESSAGE, "left_anti").select(
             *_MESSAGE, (F.col("total") / F.col("length")).alias("branch_score"), (F.col("length") - 1).alias("turn")
         )
         order = [F.desc("branch_score"), F.desc("turn"), "message_id"]
-        turns = top_n_per_group(leaves, ["conv_id"], order, branches, "branch")
-        for pointers in reversed(shorter):
-            turns = _with_ancestors(turns, pointers)
-        return keep(turns).join(nodes, _MESSAGE).select("conv_id", "branch", "branch_score", "turn", "role", "text")
+        chosen = materialize(top_n_per_group(leaves, ["conv_id"], order, branches, "branch"))
+        turns = keep(_paths_to_roots(chosen, pointers))
+    return turns.join(nodes, _MESSAGE).select("conv_id", "branch", "branch_score", "turn", "role", "text")
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -57,30 +57,47 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
-def _double_until_roots(nodes: DataFrame) -> list[DataFrame]:
-    """Table ``k`` has each message's ``ancestor`` at distance ``2**k``, or null beyond the root.
+def _double_until_roots(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For each ``k`` the messages with an ``ancestor`` at distance ``2**k``, and all messages as they reached a root.
 
-    ``length`` and ``total`` are the number and the summed score of the messages from there down, without the ancestor.
+    ``length`` and ``total`` are the number and the summed score of the messages on the way, without the ancestor.
     """
-    ancestor, length, total = F.col("ancestor"), F.col("length"), F.col("total")
-    first = {"ancestor": F.col("parent_id"), "length": F.lit(1).cast("bigint"), "total": F.col("score")}
-    tables, unfinished = [nodes.withColumns(first).select(*_MESSAGE, *first)], None
+    has_ancestor = F.col("ancestor").isNotNull()
+    first = dict(zip(_POINTER, (F.col("parent_id"), F.lit(1).cast("bigint"), F.col("score"))))
+    table = nodes.withColumns(first).select(*_MESSAGE, *_POINTER)
+    pointers, rooted, unfinished = [], [table.where(~has_ancestor)], None
     # In a tree every doubling brings some message to its root. If none arrives, only loops are left.
-    while (still_unfinished := tables[-1].where(ancestor.isNotNull()).count()) not in (0, unfinished):
-        above = tables[-1].select("conv_id", F.col("message_id").alias("ancestor"), F.struct(*first).alias("above"))
-        doubled = lookup_join(tables[-1], above, ["conv_id", "ancestor"], "left").select(
-            *_MESSAGE,
-            "above.ancestor",
-            (length + F.coalesce("above.length", F.lit(0))).alias("length"),
-            (total + F.coalesce("above.total", F.lit(0.0))).alias("total"),
-        )
-        tables, unfinished = [*tables, materialize(doubled)], still_unfinished
-    return tables
-
-
-def _with_ancestors(turns: DataFrame, pointers: DataFrame) -> DataFrame:
-    """The known turns of the chosen branches, and those that their pointers lead to."""
-    own = F.struct("message_id", "turn")
-    earlier = F.struct(F.col("ancestor").alias("message_id"), (F.col("turn") - F.col("length")).alias("turn"))
-    both = turns.join(pointers, _MESSAGE).select("conv_id", "branch", "branch_score", F.inline(F.array(own, earlier)))
-    return both.where(F.col("turn") >= 0)
+    while (still_unfinished := table.where(has_ancestor).count()) not in (0, unfinished):
+        pointers.append(table.where(has_ancestor))
+        table, unfinished = materialize(_doubled(table)), still_unfinished
+        rooted.append(table.where(~has_ancestor & F.col("moved")).drop("moved"))
+    return pointers, union_all(rooted)
+
+
+def _doubled(table: DataFrame) -> DataFrame:
+    """The messages that have ``moved`` their pointer twice as far, and those at rest that others may still point to."""
+    link, moving = ["conv_id", "ancestor"], table.where(F.col("ancestor").isNotNull())
+    targets = table.select("conv_id", F.col("message_id").alias("ancestor"), F.struct(*_POINTER).alias("above"))
+    targets = materialize(prefilter.possible_matches(targets, moving, link))
+    moved = lookup_join(moving, targets, link, "left").select(
+        *_MESSAGE,
+        "above.ancestor",
+        (F.col("length") + F.coalesce("above.length", F.lit(0))).alias("length"),
+        (F.col("total") + F.coalesce("above.total", F.lit(0.0))).alias("total"),
+        F.lit(True).alias("moved"),
+    )
+    at_rest = targets.where(F.col("above.ancestor").isNull())
+    return moved.union(at_rest.select(*link, "above.*", F.lit(False)))
+
+
+def _paths_to_roots(leaves: DataFrame, pointers: list[DataFrame]) -> DataFrame:
+    """The leaves and all their ancestors, each with its turn. A leaf comes in at the longest pointer that it has."""
+    turn = F.col("turn")
+    own = F.struct("message_id", turn)
+    earlier = F.struct(F.col("ancestor").alias("message_id"), (turn - F.col("length")).alias("turn"))
+    turns = leaves.limit(0)
+    for power in reversed(range(len(pointers))):
+        turns = turns.unionByName(leaves.where(turn.between(2**power, 2 ** (power + 1) - 1)))
+        pointing = turns.join(pointers[power], _MESSAGE, "left")
+        turns = pointing.select("conv_id", "branch", "branch_score", F.inline(F.array(own, earlier))).where(turn >= 0)
+    return turns.unionByName(leaves.where(turn == 0))
