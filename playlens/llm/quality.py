@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playlens.llm.rows import or_empty
 from playlens.llm.text_features import FEATURES, text_features
 from playlens.llm.words import slices
-from playlens.operators.ranking import top_n_per_group
+from playlens.operators.sampling import sample_exactly
 from playlens.sources.scratch import materialize, short_lived
 
 MAX_EXAMPLES_PER_LABEL = 20_000
@@ -69,11 +69,8 @@ def fit_quality_model(
     known = labels.select(doc_id, quality).where(quality.isin(0, 1)).distinct()
     with short_lived():
         described = materialize(docs.select(doc_id, _features().alias("features")).join(known, "doc_id", "left"))
-        draw = [F.xxhash64("doc_id"), "features"]
-        sample = top_n_per_group(described.dropna(), ["quality"], draw, max_examples).toArrow().sort_by("rank")
-        features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-        is_good = sample["quality"].to_numpy() == 1
-        weights = tuple(fit_bradley_terry(_pair_differences(features[is_good], features[~is_good])).tolist())
+        good, bad = (_sampled_features(described.where(quality == label), max_examples) for label in (1, 0))
+        weights = tuple(fit_bradley_terry(_pair_differences(good, bad)).tolist())
         histogram = described.groupBy(_merit(F.col("features"), weights).alias("merit")).agg(
             F.count("*").alias("documents"), F.coalesce(F.sum(2 * quality - 1), F.lit(0)).alias("good_minus_bad")
         )
@@ -100,6 +97,13 @@ def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
         weights = weights - step
 
 
+def _sampled_features(examples: DataFrame, size: int) -> np.ndarray:
+    """At most ``size`` rows, in an order that does not depend on how the table is partitioned."""
+    sample = sample_exactly(examples, "doc_id", size, seed=0).select("features").toArrow()
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    return features[np.lexsort(features.T)]
+
+
 def _pair_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     """Every example of the commoner label meets a few of the other, which take turns."""
     pairs = PAIRS_PER_EXAMPLE * max(len(good), len(bad)) if len(good) and len(bad) else 0
