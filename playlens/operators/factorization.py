@@ -43,15 +43,32 @@ def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, Da
     draws = [F.xxhash64(F.lit(training.seed), F.lit(place), "user") / 2.0**63 for place in range(training.dimensions)]
     with short_lived() as keep:
         solver = _Solver(pairs, training)
-        vectors = {"user": materialize(pairs.select("user").distinct().withColumn("features", F.array(*draws)))}
+        start = materialize(pairs.select("user").distinct().withColumn("features", F.array(*draws)))
+        sides = {"user": _Side.of(start, training.dimensions)}
         for side in ["item", "user"] * training.iterations:
-            vectors[side] = solver.solve(side, vectors[_OTHER_SIDE[side]])
-        return {side: keep(rows) for side, rows in vectors.items()}
+            sides[side] = solver.solve(side, sides[_OTHER_SIDE[side]])
+        return {name: keep(side.vectors) for name, side in sides.items()}
 
 
 def solve_users(pairs: DataFrame, items: DataFrame, training: Training = Training()) -> DataFrame:
     """``(user, features)`` for the users of a stored table of distinct pairs, given the vectors of all items."""
-    return _Solver(pairs, training).solve("user", items)
+    return _Solver(pairs, training).solve("user", _Side.of(items, training.dimensions)).vectors
+
+
+class _Side(NamedTuple):
+    """The vectors of all users or all items, and the sum of their outer products."""
+
+    vectors: DataFrame
+    gram: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, size: int) -> _Side:
+        def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (as_matrix(batch["features"]) for batch in batches)
+            gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+            yield pa.record_batch({"numbers": _as_lists(gram[None])})
+
+        return cls(vectors, _sum_of_shares(vectors.select("features").mapInArrow(share, "numbers array<double>"), size))
 
 
 class _Solver:
@@ -66,22 +83,26 @@ class _Solver:
                 self.hot[side] = materialize(hot)
         self.pairs = self._with_pieces(self._with_pieces(pairs, "user"), "item")
 
-    def solve(self, side: str, fixed: DataFrame) -> DataFrame:
-        """The stored least-squares vectors of one side, given the ``fixed`` vectors of the other."""
+    def solve(self, side: str, fixed: _Side) -> _Side:
+        """The stored least-squares vectors of one side, given the ``fixed`` other side."""
         other, size = _OTHER_SIDE[side], self.training.dimensions
-        least_squares = partial(_least_squares, _gram_matrix(fixed, size), self.training)
+        least_squares = partial(_least_squares, fixed.gram, self.training)
 
         def solve_whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            gram = np.zeros((size, size))
             for keys, is_whole, moments in _moments_per_key(batches):
-                for rows, numbers in ((is_whole, least_squares(moments[is_whole])), (~is_whole, moments[~is_whole])):
-                    yield pa.record_batch({side: keys[rows], "whole": is_whole[rows], "numbers": _as_lists(numbers)})
+                vectors = least_squares(moments[is_whole])
+                gram += vectors.T @ vectors
+                yield _results("vector", keys[is_whole], vectors)
+                yield _results("piece", keys[~is_whole], moments[~is_whole])
+            yield _results("gram", np.zeros(1, np.int64), gram[None])
 
         @F.arrow_udf("array<double>")
         def solve_summed(moments: pa.Array) -> pa.Array:
             return _as_lists(least_squares(as_matrix(moments).reshape(-1, size + 1, size + 1)))
 
         every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1))
-        offered = self._with_pieces(fixed, other).select(other, every_piece.alias("other_piece"), "features")
+        offered = self._with_pieces(fixed.vectors, other).select(other, every_piece.alias("other_piece"), "features")
         gathered = (
             self.pairs.withColumn("other_piece", F.pmod(F.xxhash64(side), f"{other}_pieces"))
             .join(offered, [other, "other_piece"])
@@ -89,13 +110,14 @@ class _Solver:
             .sortWithinPartitions(side, other)
             .select(side, (F.col(f"{side}_pieces") == 1).alias("whole"), "features")
         )
-        schema = f"{side} bigint, whole boolean, numbers array<double>"
-        stored = materialize(gathered.mapInArrow(solve_whole_keys, schema))
-        solved = stored.where("whole").drop("whole")
-        if side in self.hot:
-            summed = stored.where("NOT whole").groupBy(side).agg(_summed("numbers"))
-            solved = solved.union(materialize(summed.withColumn("numbers", solve_summed("numbers"))))
-        return solved.select(side, F.col("numbers").cast("array<float>").alias("features"))
+        stored = materialize(gathered.mapInArrow(solve_whole_keys, "kind string, key bigint, numbers array<double>"))
+        kind, named = F.col("kind"), [F.col("key").alias(side), F.col("numbers").cast("array<float>").alias("features")]
+        whole = _Side(stored.where(kind == "vector").select(named), _sum_of_shares(stored.where(kind == "gram"), size))
+        if side not in self.hot:
+            return whole
+        summed = stored.where(kind == "piece").groupBy("key").agg(_summed("numbers"))
+        split = _Side.of(materialize(summed.withColumn("numbers", solve_summed("numbers")).select(named)), size)
+        return _Side(whole.vectors.union(split.vectors), whole.gram + split.gram)
 
     def _with_pieces(self, rows: DataFrame, side: str) -> DataFrame:
         if side not in self.hot:
@@ -129,17 +151,13 @@ def _least_squares(gram: np.ndarray, training: Training, moments: np.ndarray) ->
     return np.linalg.solve(system, (1 + training.confidence) * moments[:, :-1, -1:])[:, :, 0]
 
 
-def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The summed outer products of all vectors."""
+def _results(kind: str, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "numbers": _as_lists(numbers)})
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch["features"])
-            yield pa.record_batch({"numbers": _as_lists((matrix.T @ matrix)[None])})
 
-    shares = vectors.select("features").mapInArrow(share, "numbers array<double>")
-    total = shares.groupBy(F.lit("all")).agg(_summed("numbers")).collect()
-    return np.reshape(total[0].numbers, (size, size)) if total else np.zeros((size, size))
+def _sum_of_shares(shares: DataFrame, size: int) -> np.ndarray:
+    """The sum of one small matrix per task."""
+    return np.reshape([row.numbers for row in shares.collect()], (-1, size, size)).sum(axis=0)
 
 
 def _summed(lists: str) -> Column:
