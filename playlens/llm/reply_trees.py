@@ -71,7 +71,7 @@ def _double_until_roots(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         pointers.append(table.where(has_ancestor))
         table, unfinished = materialize(_doubled(table)), still_unfinished
         rooted.append(table.where(~has_ancestor & F.col("moved")).drop("moved"))
-    return pointers, union_all(rooted)
+    return pointers, materialize(union_all(rooted))
 
 
 def _doubled(table: DataFrame) -> DataFrame:
