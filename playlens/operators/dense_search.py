@@ -12,7 +12,6 @@ searched exactly, for a shortlist each, and every query is compared only with th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
