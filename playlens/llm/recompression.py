@@ -12,7 +12,7 @@ those words occur again, the same symbol arises.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +23,13 @@ _NO_ANCHOR = np.iinfo(np.uint64).max
 
 
 class Symbols(NamedTuple):
-    """The sequence after some step. A context is the words ``start:stop``; ``signature`` names symbol and context."""
+    """The sequence after some step. A symbol begins at word ``place``, and its context is the words ``start:stop``.
+
+    ``signature`` names the symbol together with its context.
+    """
 
     name: np.ndarray
+    place: np.ndarray
     signature: np.ndarray
     start: np.ndarray
     stop: np.ndarray
@@ -55,10 +59,18 @@ def window_anchors(words: np.ndarray, firsts: np.ndarray, window: int) -> np.nda
     return anchors
 
 
+def symbol_places(words: np.ndarray, rounds: int) -> np.ndarray:
+    """Where the symbols begin after that many rounds. Each round makes them a third longer on average."""
+    places = np.arange(len(words))
+    for symbols in islice(recompress(words), 2 * rounds):
+        places = symbols.place
+    return places
+
+
 def recompress(words: np.ndarray) -> Iterator[Symbols]:
     """The sequence after every step, until one symbol is left."""
     places = np.arange(len(words))
-    symbols = Symbols(words, words, places, places + 1)
+    symbols = Symbols(words, places, words, places, places + 1)
     for round_number in count(1):
         if len(symbols.name) <= 1:
             return
@@ -71,7 +83,7 @@ def _name_runs(symbols: Symbols) -> Symbols:
     length = np.diff(first, append=len(symbols.name))
     name, runs = symbols.name[first], np.flatnonzero(length > 1)
     name[runs] = _combine(name[runs], length[runs].view(np.uint64))
-    return _derive(symbols, name, first - 1, first + length)
+    return _derive(symbols, name, first, first - 1, first + length)
 
 
 def _name_pairs(symbols: Symbols, round_number: int) -> Symbols:
@@ -82,14 +94,14 @@ def _name_pairs(symbols: Symbols, round_number: int) -> Symbols:
     name[pairs] = _combine(name[pairs], symbols.name[first[pairs] + 1])
     # A left symbol has to see the next one to know whether it is paired, and a right symbol the previous one.
     seen_from = first - ~is_left[first]
-    return _derive(symbols, name, seen_from, seen_from + 1)
+    return _derive(symbols, name, first, seen_from, seen_from + 1)
 
 
-def _derive(old: Symbols, name: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray) -> Symbols:
+def _derive(old: Symbols, name: np.ndarray, first: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray) -> Symbols:
     """New symbols, each made by looking at a range of old ones. Looking past an end reaches outside all windows."""
     start, stop = np.append(old.start, -1)[seen_from], np.append(old.stop, old.stop[-1] + 1)[seen_to]
     before, after = old.signature.take(seen_from, mode="clip"), old.signature.take(seen_to, mode="clip")
-    return Symbols(name, _combine(before * MULTIPLIERS[1] + name, after), start, stop)
+    return Symbols(name, old.place[first], _combine(before * MULTIPLIERS[1] + name, after), start, stop)
 
 
 def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.words import mix, owners, ranges, run_starts, sliced, text_bytes
+from playlens.llm.words import as_texts, mix, owners, ranges, run_starts, sliced, text_bytes
 from playlens.operators.sizing import shuffle_tasks
 
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
@@ -110,7 +110,8 @@ def _sift(texts: DataFrame, extract: Extractor, fields: Mapping[str, str], bucke
 
     parcels = texts.mapInArrow(scatter, _PARCELS)
     for range_size in narrower_ranges:
-        together = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+        # In a fixed order, so that a repeated task decides the same records.
+        together = parcels.hint("rebalance", "address").sortWithinPartitions("address", "records")
         parcels = together.mapInArrow(partial(relay, range_size), _PARCELS)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     return parcels.groupBy("address").applyInArrow(gather, schema)
@@ -138,9 +139,7 @@ def _encode(records: Records, address: np.ndarray) -> pa.RecordBatch:
     data = np.empty(len(order) * len(planes), np.uint8)
     for plane, places in zip(planes, _plane_places(bounds, len(planes))):
         data[places] = plane
-    buffers = [None, pa.py_buffer(bounds * len(planes)), pa.py_buffer(data)]
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-    return pa.record_batch({"address": address[order[bounds[:-1]]], "records": parcels})
+    return pa.record_batch({"address": address[order[bounds[:-1]]], "records": as_texts(data, bounds * len(planes))})
 
 
 def _decode(parcels: pa.Array | pa.ChunkedArray, layout: Mapping[str, np.dtype]) -> Records:

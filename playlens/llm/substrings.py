@@ -1,15 +1,18 @@
 """Removing passages that an earlier document already has, found by recompression.
 
-1. Rounds of recompression give every window of words an anchor: a high symbol that its words alone bring about.
-   A few windows in a row share one anchor, and a repeated window has the same anchor everywhere.
-2. Anchors that occur twice in the corpus reveal the stretches that may be repeated.
-3. Only the windows of those stretches are verified, by a fingerprint of all their words.
+1. The first rounds give every window of words an anchor: a symbol that its words alone bring about. A few windows in
+   a row share one anchor, and anchors that occur twice in the corpus reveal the stretches that may be repeated.
+2. Further rounds turn those stretches into high symbols of some dozens of words. Equal passages get equal symbols
+   inside, so a long repeat is verified by a few of them: a symbol that an earlier document has goes as a whole.
+3. The other symbols, which are first occurrences, short repeats and the ends of long ones, are verified window by
+   window.
 
 Documents are never paired, so a passage in a third of the corpus costs no more than its occurrences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,13 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm import spans
-from playlens.llm.recompression import window_anchors
+from playlens.llm.recompression import symbol_places, window_anchors
 from playlens.llm.repeats import Records, bucket_count, later_records, repeated_records
 from playlens.llm.rows import DOCUMENT_KEY, identified, or_empty, pack_documents, unpack
-from playlens.llm.words import Words, owners, ranges, run_starts, sequence_hashes, slices
+from playlens.llm.words import Words, as_texts, owners, ranges, run_starts, sequence_hashes, sliced, slices, text_bytes
 from playlens.operators import prefilter
+from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
+# After this many rounds a symbol has about 40 words.
+ROUNDS = 13
+
+_SYMBOLS = "doc_id bigint, variant int, start int, stop int, text binary"
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out every word that lies in ``window`` consecutive words which a smaller ``doc_id`` also has.
@@ -58,9 +67,23 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     stretches = F.collect_list(spans.span(start, start + F.col("windows")))
     suspects = materialize(shared.groupBy("doc_id").agg(F.sort_array(stretches).alias("stretches")))
     suspect_texts = prefilter.inner_join(texts, suspects, ["doc_id"])
-    later = later_records(suspect_texts, partial(_fingerprints, window), {"variant": "int", "start": "int"}, buckets)
-    windows = F.transform(F.collect_set(start), lambda first: spans.span(first, first + window))
-    return later.groupBy(*DOCUMENT_KEY).agg(spans.merged(windows).alias("removed"))
+    symbols = suspect_texts.mapInArrow(partial(_high_symbols, window), _SYMBOLS)
+    symbols = materialize(symbols.withColumns({"key": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}))
+    whole = materialize(_later_symbols(symbols.drop("text")))
+
+    unsettled = prefilter.anti_join(symbols, whole, [*DOCUMENT_KEY, "start"])
+    windows = later_records(unsettled, partial(_fingerprints, window), {"variant": "int", "start": "int"}, buckets)
+    later = whole.unionByName(windows.withColumn("stop", start + window))
+    removed = spans.merged(F.collect_set(spans.span(start, F.col("stop"))))
+    return later.groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
+
+
+def _later_symbols(symbols: DataFrame) -> DataFrame:
+    """``(doc_id, variant, start, stop)`` of the symbols that a smaller id has too."""
+    name = ["key", "check"]
+    holders = symbols.groupBy(*name).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = lookup_join(symbols, holders.where(F.col("first") < F.col("last")), name)
+    return shared.where(F.col("first") < F.col("doc_id")).select(*DOCUMENT_KEY, "start", "stop")
 
 
 def _anchors(window: int, batch: pa.RecordBatch) -> Records:
@@ -77,18 +100,34 @@ def _anchors(window: int, batch: pa.RecordBatch) -> Records:
     }
 
 
-def _fingerprints(window: int, batch: pa.RecordBatch) -> Records:
-    """One record for each window that begins in a suspect stretch."""
-    words = Words(batch["text"])
-    text, first = words.windows(window)
-    suspect = _words_in(words, batch["stretches"])[first]
-    text, first, hashes = text[suspect], first[suspect], words.hashes()
+def _high_symbols(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per symbol of the suspect stretches. Its ``text`` is the hashed words of the windows that begin in it."""
+    for batch in sliced(batches):
+        words = Words(batch["text"])
+        text, first = words.windows(window)
+        suspect = _words_in(words, batch["stretches"])[first]
+        text, first, hashes = text[suspect], first[suspect], words.hashes()
+        begins = run_starts(text, first - np.arange(len(first)))
+        begins[symbol_places(hashes[first], ROUNDS)] = True
+        lengths = np.diff(np.flatnonzero(begins), append=len(first)) + window - 1
+        text, first = text[begins], first[begins]
+        content = as_texts(hashes[ranges(first, lengths)], 8 * np.cumulative_sum(lengths, include_initial=True))
+        start = (first - words.bounds[text]).astype(np.int32)
+        places = {"start": start, "stop": start + lengths.astype(np.int32)}
+        yield pa.record_batch({name: batch[name].take(text) for name in DOCUMENT_KEY} | places | {"text": content})
+
+
+def _fingerprints(window: int, symbols: pa.RecordBatch) -> Records:
+    """One record for each window that begins in a symbol."""
+    data, offsets = text_bytes(symbols["text"])
+    hashes, counts = data.copy().view(np.uint64), np.diff(offsets) // 8 - window + 1
+    first = ranges(offsets[:-1] // 8, counts)
     return {
         "key": sequence_hashes(hashes, first, window),
         "check": sequence_hashes(hashes, first, window, which=1),
-        "doc_id": batch["doc_id"].to_numpy()[text],
-        "variant": batch["variant"].to_numpy()[text],
-        "start": first - words.bounds[text],
+        "doc_id": np.repeat(symbols["doc_id"].to_numpy(), counts),
+        "variant": np.repeat(symbols["variant"].to_numpy(), counts),
+        "start": ranges(symbols["start"].to_numpy(), counts),
     }
 
 
@@ -101,8 +140,7 @@ def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         stops = np.minimum(np.append(words.starts, len(words.data))[gone + 1], text_ends)
         gone_bytes = ranges(words.starts[gone], stops - words.starts[gone])
         offsets = words.offsets - np.searchsorted(gone_bytes, words.offsets)
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.delete(words.data, gone_bytes))]
-        left.append(pa.Array.from_buffers(pa.string(), len(words.counts), buffers))
+        left.append(as_texts(np.delete(words.data, gone_bytes), offsets).view(pa.string()))
         counts.append(words.counts)
     return pa.StructArray.from_arrays([pa.concat_arrays(left), np.concatenate(counts)], ["text", "n_words"])
 

@@ -69,6 +69,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``text_bytes``, as binary values."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows with about ``size`` bytes of text each. No text is cut."""
     _, offsets = text_bytes(texts)
