@@ -10,7 +10,8 @@ prune in so many dimensions, so the groups also decide which documents share a t
    document that has it. Two similar documents are sure to meet in one, boilerplate is passed over, and most
    documents join no cell at all.
 3. Each document is searched for in the first of its cells, which is one tile with one tree, or if crowded several
-   that overlap at random. This connects a family of near copies at linear cost.
+   that overlap at random and all hold its most typical document. This connects a family of near copies at linear
+   cost, even if they resemble only their original.
 4. In every cell that is not settled by then, whatever lies outside the largest family is searched against the whole
    cell, tile by tile, so no link is lost.
 
@@ -96,15 +97,16 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _cell_members(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """``(doc_id, level, cell, is_home)``, where a document is at home in the first of its cells of a level."""
+    """``(doc_id, level, cell, typicality, is_home)``. A document is at home in the first of its cells of a level."""
     fields = {"level": "tinyint", "spare": "int"}
     shared = materialize(repeated_records(texts, partial(_group_contents, similarity), fields, buckets))
     cell = F.when(F.min("doc_id") < F.max("doc_id"), F.min("doc_id"))
     contents = shared.groupBy("key").agg(cell.alias("cell"), F.count("*").alias("holders")).dropna()
     of_document = Window.partitionBy("doc_id", "level")
     commonest_first = F.row_number().over(of_document.orderBy(F.desc("holders"), F.desc("cell")))
-    ranked = lookup_join(shared, contents, "key").withColumn("place", commonest_first)
-    members = ranked.where(F.col("place") > F.col("spare")).select("doc_id", *_CELL).distinct()
+    typicality = F.sum("holders").over(of_document)
+    ranked = lookup_join(shared, contents, "key").withColumns({"place": commonest_first, "typicality": typicality})
+    members = ranked.where(F.col("place") > F.col("spare")).select("doc_id", *_CELL, "typicality").distinct()
     return members.withColumn("is_home", F.col("cell") == F.min("cell").over(of_document))
 
 
@@ -146,7 +148,11 @@ class _CellSearch:
 
     def links(self, members: DataFrame) -> DataFrame:
         """Pairs of ids that connect whatever the similar pairs within cells connect."""
-        cells = members.groupBy(*_CELL).agg(F.count("*").alias("size"), F.count_if("is_home").alias("at_home"))
+        cells = members.groupBy(*_CELL).agg(
+            F.count("*").alias("size"),
+            F.count_if("is_home").alias("at_home"),
+            F.max_by("doc_id", F.when(F.col("is_home"), F.col("typicality"))).alias("centre"),
+        )
         members = materialize(lookup_join(members, cells.where(F.col("size") > 1), _CELL))
         families = connected_components(self._search(self._home_tiles(members)))
         unsettled = members.where(F.col("size") > F.least("at_home", self.capacity))
@@ -155,12 +161,14 @@ class _CellSearch:
         return families.union(self._search(self._outsiders_against_all(labelled)))
 
     def _home_tiles(self, members: DataFrame) -> DataFrame:
-        """A seat in the one tile of each document's home, or in two random tiles of a crowded one."""
+        """A seat in the one tile of each document's home. In a crowded one, two random seats, or all for its centre."""
         at_home = F.col("at_home")
         tiles = F.when(at_home <= self.capacity, 1).otherwise(F.ceil(2 * at_home / self.capacity))
-        seats = F.array(*[_seat(F.pmod(F.xxhash64("doc_id", F.lit(draw)), tiles), True, True) for draw in range(2)])
-        with_company = members.where(F.col("is_home") & (at_home > 1)).withColumn("label", F.col("doc_id"))
-        return with_company.select("doc_id", *_CELL, F.array_distinct(seats).alias("seats"), "label")
+        drawn = F.array_distinct(F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(draw)), tiles) for draw in range(2)]))
+        chosen = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), tiles - 1)).otherwise(drawn)
+        seats = F.transform(chosen, lambda tile: _seat(tile, True, True))
+        with_company = members.where(F.col("is_home") & (at_home > 1))
+        return with_company.select("doc_id", *_CELL, seats.alias("seats"), F.col("doc_id").alias("label"))
 
     def _outsiders_against_all(self, labelled: DataFrame) -> DataFrame:
         """Seats in a grid of tiles, with the members outside the largest family as rows and all as columns."""

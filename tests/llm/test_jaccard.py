@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playlens.llm import jaccard
 from playlens.llm.count_tree import CountTree
 from playlens.llm.jaccard import drop_near_duplicates, jaccard_components
 from playlens.llm.shingles import ShingleSets, Similarity
@@ -69,6 +70,21 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     corpus.assert_clashing_columns_pass(found)
 
 
+def test_copies_that_resemble_only_their_original_are_linked_at_linear_cost(spark, monkeypatch):
+    rng, seats, search = random.Random(4), [], jaccard._CellSearch._search
+
+    def counting_seats(self, seated):
+        seats.append(seated.selectExpr("explode(seats)").count())
+        return search(self, seated)
+
+    monkeypatch.setattr(jaccard._CellSearch, "_search", counting_seats)
+    original = prose(rng, 140)
+    texts = [" ".join(edited(rng, original, 0 if number == 300 else 2)) for number in range(600)]
+    found = records(jaccard_components(documents(spark, enumerate(texts)), 3, 0.9, tile_documents=20))
+    assert {row["component_id"] for row in found} == {0}
+    assert sum(seats) < 6 * len(texts)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
 
