@@ -5,7 +5,7 @@ They take DataFrames and share these conventions:
 - Documents have an integer ``doc_id`` and a ``text``. A null text is an empty one, and texts are always read whole.
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 - Every input row gives one output row, repeated rows included, unless the operator says otherwise.
-- Other columns pass through. One that has the name of a result column is replaced by it.
+- An operator that adds columns lets all others pass. One that has the name of a result column is replaced by it.
 
 Nothing else in playlens depends on this package.
 """
