@@ -20,14 +20,17 @@ SLOT_BITS = 20
 _BITS_PER_KEY = 3
 
 
-def possible_matches(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every row of ``wide`` whose key is in ``narrow``, and a few others. The key columns must agree in type."""
-    return _marked(wide, narrow, on).where("_possible").drop("_possible")
+def possible_matches(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int = SLOT_BITS) -> DataFrame:
+    """Every row of ``wide`` whose key is in ``narrow``, and a few others. The key columns must agree in type.
+
+    With five keys to each of the filter's ``2 ** slot_bits`` words, about one other row in a hundred passes.
+    """
+    return _marked(wide, narrow, on, slot_bits).where("_possible").drop("_possible")
 
 
 def inner_join(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFrame:
     """``wide.join(narrow, on)``."""
-    return possible_matches(wide, narrow, on).join(narrow, list(on))
+    return possible_matches(wide, narrow, on, SLOT_BITS).join(narrow, list(on))
 
 
 def left_join(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -41,14 +44,14 @@ def anti_join(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _keeping_unmatched(wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    marked = _marked(wide, narrow, on)
+    marked = _marked(wide, narrow, on, SLOT_BITS)
     joined = marked.where("_possible").join(narrow, list(on), how)
     return joined.unionByName(marked.where(~F.col("_possible")), allowMissingColumns=True).drop("_possible")
 
 
-def _marked(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFrame:
+def _marked(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int) -> DataFrame:
     digest = F.xxhash64(*on)
-    slot = F.shiftrightunsigned(digest, 64 - SLOT_BITS)
+    slot = F.shiftrightunsigned(digest, 64 - slot_bits)
     places = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY)]
     flags = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     bits = reduce(lambda left, right: left.bitwiseOR(right), flags)

@@ -78,10 +78,15 @@ def test_prefiltered_joins_equal_plain_ones(spark, monkeypatch, slot_bits):
     narrow = spark.range(0, 1000, 5, numPartitions=1).selectExpr("nullif(id, 10) AS key", "-id AS finding")
     for join, how in ((prefilter.inner_join, "inner"), (prefilter.left_join, "left"), (prefilter.anti_join, "anti")):
         assert tuples(join(wide, narrow, ["key"])) == tuples(wide.join(narrow, "key", how))
-    passed = prefilter.possible_matches(wide, narrow, ["key"]).count()
+    passed = prefilter.possible_matches(wide, narrow, ["key"], slot_bits).count()
     assert passed < 200 if slot_bits == 20 else passed > 800
 
 
+def test_a_filter_with_five_keys_to_a_word_stops_nearly_all_other_rows(spark):
+    strangers, members = spark.range(10**6, 10**6 + 50_000), spark.range(5 * 2**10)
+    assert prefilter.possible_matches(strangers, members, ["id"], slot_bits=10).count() < 0.02 * 50_000
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10**6)))
     assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
