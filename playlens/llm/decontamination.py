@@ -24,6 +24,10 @@ from playlens.sources.scratch import materialize, short_lived
 # Case and punctuation are the first things to change when a question is quoted, so they are ignored.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
+# The filter is asked about every word of the corpus. At this size it still stops 99% of the seeds when the benchmark
+# has ten million words.
+_FILTER_SLOT_BITS = 22
+
 
 def _ones(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
@@ -86,7 +90,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tupl
         test_seeds = test_seeds.groupBy("seed", F.col("around").alias("expected"), "width")
         test_seeds = materialize(test_seeds.agg(F.min("item_id").alias("item_id")))
         seeds = _seeds(packed.drop("row"), overlap).drop("width")
-        hits = lookup_join(materialize(prefilter.possible_matches(seeds, test_seeds, ["seed"])), test_seeds, "seed")
+        seeds = materialize(prefilter.possible_matches(seeds, test_seeds, ["seed"], _FILTER_SLOT_BITS))
+        hits = lookup_join(seeds, test_seeds, "seed")
         overlaps = hits.select(*DOCUMENT_KEY, "item_id", F.explode(_overlap_around_hit(overlap)).alias("leak"))
         findings = [F.min("item_id").alias("item_id"), spans.merged(F.collect_set("leak")).alias("leaks")]
         return packed, keep(overlaps.groupBy(*DOCUMENT_KEY).agg(*findings))
