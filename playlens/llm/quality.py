@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from playlens.llm.rows import or_empty
 from playlens.llm.text_features import FEATURES, text_features
 from playlens.llm.words import slices
+from playlens.operators import prefilter
+from playlens.operators.joins import lookup_join
 from playlens.operators.sampling import sample_exactly
 from playlens.sources.scratch import materialize, short_lived
 
 MAX_EXAMPLES_PER_LABEL = 20_000
 PAIRS_PER_EXAMPLE = 8
+MAX_PAIRS = MAX_EXAMPLES_PER_LABEL * PAIRS_PER_EXAMPLE
 
 # The ridge penalty. It also bounds the weights, and with them the range of merits, to some thousands.
 PENALTY = 1e-4
@@ -63,18 +66,34 @@ def fit_quality_model(
     Labels that are null or name no document are ignored, and repeated ones count once. Without examples of both
     labels there is nothing to learn: every text then gets the same score, and is accepted.
     """
-    if quantile is not None and not 0 <= quantile < 1:
-        raise ValueError("The quantile must be at least 0 and below 1")
+    _check_quantile(quantile)
     doc_id, quality = F.col("doc_id").cast("bigint"), F.col("quality").cast("int")
     known = labels.select(doc_id, quality).where(quality.isin(0, 1)).distinct()
     with short_lived():
-        described = materialize(docs.select(doc_id, _features().alias("features")).join(known, "doc_id", "left"))
-        good, bad = (_sampled_features(described.where(quality == label), max_examples) for label in (1, 0))
-        weights = tuple(fit_bradley_terry(_pair_differences(good, bad)).tolist())
-        histogram = described.groupBy(_merit(F.col("features"), weights).alias("merit")).agg(
-            F.count("*").alias("documents"), F.coalesce(F.sum(2 * quality - 1), F.lit(0)).alias("good_minus_bad")
-        )
-        return QualityModel(weights, *_cut(histogram.toArrow().sort_by("merit"), quantile))
+        described = materialize(_described(docs).join(known, "doc_id", "left"))
+        good, bad = (_sampled_features(described.where(quality == label), "doc_id", max_examples) for label in (1, 0))
+        return _model(described, _pair_differences(good, bad), quantile, 2 * quality - 1)
+
+
+def fit_to_preferences(
+    docs: DataFrame, preferences: DataFrame, quantile: float, max_pairs: int = MAX_PAIRS
+) -> QualityModel:
+    """Learn from ``preferences``, rows of ``(preferred_id, other_id)`` such as raters' choices between two documents.
+
+    The weights come from a repeatable sample of at most ``max_pairs`` rows, and the threshold is set on all documents
+    as in ``fit_quality_model``. Every row counts, so a pair may be judged several times and both ways. Rows that do
+    not name two different documents are ignored; without any others, every text is accepted.
+    """
+    _check_quantile(quantile)
+    sides = {"preferred_id": "preferred", "other_id": "other"}
+    judged = preferences.select([F.col(side).cast("bigint") for side in sides]).where("preferred_id != other_id")
+    with short_lived():
+        described, pairs = materialize(_described(docs)), judged
+        for side, features in sides.items():
+            pairs = lookup_join(pairs, prefilter.possible_matches(described.toDF(side, features), judged, [side]), side)
+        difference = F.zip_with("preferred", "other", lambda preferred, other: preferred - other)
+        examples = materialize(pairs.select(F.xxhash64(*sides).alias("pair"), difference.alias("features")))
+        return _model(described, _sampled_features(examples, "pair", max_pairs), quantile, F.lit(0))
 
 
 def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
@@ -97,9 +116,27 @@ def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
         weights = weights - step
 
 
-def _sampled_features(examples: DataFrame, size: int) -> np.ndarray:
+def _check_quantile(quantile: float | None) -> None:
+    if quantile is not None and not 0 <= quantile < 1:
+        raise ValueError("The quantile must be at least 0 and below 1")
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), _features().alias("features"))
+
+
+def _model(described: DataFrame, differences: np.ndarray, quantile: float | None, sign: Column) -> QualityModel:
+    """Fit the weights, and cut the merits of all documents. ``sign`` is 1 for one known to be good, -1 if bad."""
+    weights = tuple(fit_bradley_terry(differences.astype(np.float64)).tolist())
+    histogram = described.groupBy(_merit(F.col("features"), weights).alias("merit")).agg(
+        F.count("*").alias("documents"), F.coalesce(F.sum(sign), F.lit(0)).alias("good_minus_bad")
+    )
+    return QualityModel(weights, *_cut(histogram.toArrow().sort_by("merit"), quantile))
+
+
+def _sampled_features(examples: DataFrame, key: str, size: int) -> np.ndarray:
     """At most ``size`` rows, in an order that does not depend on how the table is partitioned."""
-    sample = sample_exactly(examples, "doc_id", size, seed=0).select("features").toArrow()
+    sample = sample_exactly(examples, key, size, seed=0).select("features").toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return features[np.lexsort(features.T)]
 
@@ -108,7 +145,7 @@ def _pair_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     """Every example of the commoner label meets a few of the other, which take turns."""
     pairs = PAIRS_PER_EXAMPLE * max(len(good), len(bad)) if len(good) and len(bad) else 0
     opponents = np.random.default_rng(0).permutation(pairs)
-    return (good.take(np.arange(pairs), 0, mode="wrap") - bad.take(opponents, 0, mode="wrap")).astype(np.float64)
+    return good.take(np.arange(pairs), 0, mode="wrap") - bad.take(opponents, 0, mode="wrap")
 
 
 def _cut(histogram: pa.Table, quantile: float | None) -> tuple[float, float]:

@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlens.llm.quality import fit_bradley_terry, fit_quality_model
+from playlens.llm.quality import fit_bradley_terry, fit_quality_model, fit_to_preferences
 from playlens.llm.text_features import FEATURES, text_features
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import records
 
 LABELS = "doc_id bigint, quality int"
+PREFERENCES = "preferred_id bigint, other_id bigint"
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,22 @@ def test_a_given_quantile_is_taken_over_all_documents(spark, rows, labels):
     assert model.accepted(docs).count() == round(len(rows) * (1 - model.quantile))
 
 
+def test_raters_who_sometimes_err_teach_the_ranking_without_any_label(spark, rows):
+    rng = random.Random(3)
+    pairs = [(4 * rng.randrange(50) + rng.randrange(1, 4), 4 * rng.randrange(50)) for _ in range(900)]
+    choices = [pair[::-1] if rng.random() < 0.03 else pair for pair in pairs]
+    preferences = spark.createDataFrame([*choices, *choices[:9], (None, 1), (2, 2), (10**6, 3)], PREFERENCES)
+    docs = corpus.with_clashing_columns(documents(spark, rows), "features", "other_id")
+    model = fit_to_preferences(docs, preferences, quantile=0.25, max_pairs=700)
+    accepted = {row["doc_id"] for row in records(model.accepted(docs))}
+    assert np.mean([(number in accepted) == (number % 4 > 0) for number in range(200, 600)]) > 0.98
+
+
+def test_preferences_that_name_no_two_documents_reject_nothing(spark, rows):
+    docs, preferences = documents(spark, rows[:3]), spark.createDataFrame([(None, 1), (2, 2), (9, 0)], PREFERENCES)
+    assert fit_to_preferences(docs, preferences, quantile=0.5).accepted(docs).count() == 3
+
+
 @pytest.mark.parametrize("count", [0, 3], ids=["empty", "one_label"])
 def test_with_nothing_to_learn_everything_is_accepted(spark, rows, count):
     docs = documents(spark, rows[:count])
