@@ -1,4 +1,4 @@
-"""Counting byte-level BPE tokens without producing them.
+"""Counting the tokens of byte-level BPE and SentencePiece tokenizers without producing them.
 
 Most of a text consists of pre-tokens that are in the vocabulary. Being there does not make a string one token,
 though: the merges may cut it up. So every vocabulary string is encoded once beforehand, the strings proven to come
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from playlens.llm.rows import or_empty
@@ -29,33 +31,32 @@ MAX_TOKENIZER_BYTES = 64 * 2**20
 REMEMBERED_PIECES = 2**18
 _MAX_REMEMBERED_LENGTH = 64
 
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
+
+# A protocol buffer that, appended to a model, empties its character map and turns off its dummy prefix and trimming.
+_NO_NORMALIZING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 
 class Vocabulary(NamedTuple):
-    """The JSON definition of a tokenizer, and its strings that encode alone as one token."""
+    """The content of a tokenizer's file, and its strings that encode alone as one token."""
 
-    definition: str
+    definition: bytes
     whole_tokens: frozenset[str]
 
-    @classmethod
-    def prove(cls, definition: str) -> Vocabulary:
-        """Encode every vocabulary string. Raises for a tokenizer that the shortcut would count wrongly."""
-        _check_is_plain_byte_bpe(json.loads(definition))
-        tokenizer = Tokenizer.from_str(definition)
-        merge, strings = tokenizer.model.tokenize, tokenizer.get_vocab(with_added_tokens=False)
-        return cls(definition, frozenset(string for string in strings if len(merge(string)) == 1))
-
 
-class TokenCounter:
-    """Counts the tokens of batches of texts inside a task."""
+class TokenCounter(ABC):
+    """Counts the tokens of batches of texts inside a task, each distinct piece of a batch once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._whole_tokens = vocabulary.whole_tokens
-        self._pre_tokenize, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._added_token = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._remembered = lru_cache(REMEMBERED_PIECES)(self._count_piece)
 
+    @staticmethod
+    @abstractmethod
+    def prove(definition: bytes) -> Vocabulary:
+        """Encode every vocabulary string. Raises for a tokenizer that the shortcut would count wrongly."""
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         pieces, bounds = _pieces(texts)
@@ -67,6 +68,28 @@ class TokenCounter:
         running = np.cumulative_sum(np.array(per_distinct, np.int64)[coded.indices.to_numpy()], include_initial=True)
         return np.diff(running[bounds])
 
+    @abstractmethod
+    def _count_piece(self, piece: str) -> int:
+        """The number of tokens of a part of a text that no token reaches into or out of."""
+
+
+class ByteBpeCounter(TokenCounter):
+    """For a JSON file of the ``tokenizers`` library."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        tokenizer = Tokenizer.from_buffer(vocabulary.definition)
+        self._pre_tokenize, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
+        self._added_token = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
+
+    @staticmethod
+    def prove(definition: bytes) -> Vocabulary:
+        _check_is_plain_byte_bpe(json.loads(definition))
+        tokenizer = Tokenizer.from_buffer(definition)
+        merge, strings = tokenizer.model.tokenize, tokenizer.get_vocab(with_added_tokens=False)
+        return Vocabulary(definition, frozenset(string for string in strings if len(merge(string)) == 1))
+
     def _count_piece(self, piece: str) -> int:
         between_added = self._added_token.split(piece)
         count = len(between_added) - 1
@@ -76,19 +99,44 @@ class TokenCounter:
         return count
 
 
+class SentencePieceCounter(TokenCounter):
+    """For a SentencePiece model. Texts are normalized whole, and their pieces then stand for pre-tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        self._normalize = SentencePieceProcessor(model_proto=vocabulary.definition).normalize
+        self._merge = SentencePieceProcessor(model_proto=vocabulary.definition + _NO_NORMALIZING).encode
+
+    @staticmethod
+    def prove(definition: bytes) -> Vocabulary:
+        model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZING)
+        strings = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(len(model))]
+        if " " not in strings or any(" " in string.lstrip(" ") for string in strings):
+            raise ValueError("Counting needs a model that knows the space, and has it only at the start of tokens")
+        return Vocabulary(definition, frozenset(string for string in strings if len(model.encode(string)) == 1))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        normalized = [self._normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        return super().count(pa.array(normalized, pa.large_string()))
+
+    def _count_piece(self, piece: str) -> int:
+        return 1 if piece in self._whole_tokens else len(self._merge(piece))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_tokens``: what the ``tokenizers`` library gives for ``text`` with the byte-level BPE file at that path.
+    """Add ``n_tokens``: what the tokenizer's own library gives for ``text``.
 
-    Nothing is added, cut off or padded, and a special token's string inside a text is that one token. A null or
-    empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Nothing is shuffled.
+    A path that ends in ``.model`` names a SentencePiece model, where a special token's string is ordinary text. Any
+    other names a byte-level BPE file of ``tokenizers``, where it is that one token. Nothing is added, cut off or
+    padded. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Nothing is shuffled.
     """
-    spark = docs.sparkSession
-    vocabulary = Vocabulary.prove(files.read_bytes(spark, tokenizer_path, MAX_TOKENIZER_BYTES).decode())
+    spark, kind = docs.sparkSession, SentencePieceCounter if tokenizer_path.endswith(".model") else ByteBpeCounter
+    vocabulary = kind.prove(files.read_bytes(spark, tokenizer_path, MAX_TOKENIZER_BYTES))
     shipped = spark.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(Vocabulary(*shipped.value))
+        counter = kind(Vocabulary(*shipped.value))
         for texts in batches:
             yield pa.array(np.concatenate([counter.count(texts[rows]) for rows in slices(texts)]))
 

@@ -9,31 +9,38 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playlens.llm.tokens import TokenCounter, Vocabulary, count_tokens
+from playlens.llm.tokens import ByteBpeCounter, SentencePieceCounter, count_tokens
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import records
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "the", " the", "'s", "'", "é", "жук", "中文", "😀", "42", "!?"]
-FRAGMENTS += ["<|endoftext|>", "<|endof", "e\u0301"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "e\u0301", "</s>", "<0x41>", "\u2581"]
 
+BYTE_BPE, SENTENCE_PIECE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-@pytest.fixture(scope="module")
-def path():
-    return str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+@pytest.fixture(scope="module", params=[BYTE_BPE, SENTENCE_PIECE])
+def path(request):
+    return str(Path(os.environ["TOKENIZER_DIR"], request.param))
 
 
 @pytest.fixture(scope="module")
 def by_library(path):
+    if path.endswith(SENTENCE_PIECE):
+        model = SentencePieceProcessor(model_file=path)
+        return lambda text: len(model.encode(text or ""))
     tokenizer = Tokenizer.from_file(path)
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 @pytest.fixture(scope="module")
 def counter(path):
-    return TokenCounter(Vocabulary.prove(Path(path).read_text()))
+    kind = SentencePieceCounter if path.endswith(SENTENCE_PIECE) else ByteBpeCounter
+    return kind(kind.prove(Path(path).read_bytes()))
 
 
 @settings(deadline=None, max_examples=500)
@@ -64,12 +71,13 @@ def test_a_vocabulary_string_that_the_merges_cut_up_is_not_taken_as_whole():
     strings = {string: number for number, string in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(strings, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    vocabulary = Vocabulary.prove(tokenizer.to_str())
+    vocabulary = ByteBpeCounter.prove(tokenizer.to_str().encode())
     assert vocabulary.whole_tokens == strings.keys() - {"abc"}
-    assert TokenCounter(vocabulary).count(pa.array(["abc", "ab"])).tolist() == [2, 1]
+    assert ByteBpeCounter(vocabulary).count(pa.array(["abc", "ab"])).tolist() == [2, 1]
 
 
-def test_a_tokenizer_that_changes_the_text_first_is_refused(path):
-    lowering = json.loads(Path(path).read_text()) | {"normalizer": {"type": "Lowercase"}}
+def test_a_tokenizer_that_changes_the_text_first_is_refused():
+    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], BYTE_BPE).read_text())
+    lowering = definition | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="no normalizer"):
-        Vocabulary.prove(json.dumps(lowering))
+        ByteBpeCounter.prove(json.dumps(lowering).encode())
