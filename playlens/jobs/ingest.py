@@ -55,8 +55,8 @@ DATASETS = {
 
 def load_dump(data: Tables, out: Tables, name: str) -> DataFrame:
     """Decode a dump once, put the lines that cannot be used in ``quarantine/<name>``, and return it parsed."""
-    parsed, unusable = dumps.set_aside_unusable(DUMPS[name].parse(data.read(name)))
-    out.write(f"quarantine/{name}", unusable)
+    parsed = data.read_dump(name, lambda lines: dumps.store_decoded(DUMPS[name].parse(lines)))
+    out.write(f"quarantine/{name}", dumps.unusable_lines(parsed))
     return parsed
 
 

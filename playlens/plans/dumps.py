@@ -53,14 +53,14 @@ def parse_game_dump(lines: DataFrame, min_values: int = MIN_GAME_VALUES) -> Data
     return decoded.withColumns({"game_id": game_id, "n_records": record.isNotNull().cast("int"), "rejected": rejected})
 
 
-def set_aside_unusable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed dump, stored so that it is decoded only once, and ``(line_no, line, issue)`` for a quarantine.
+def store_decoded(parsed: DataFrame) -> DataFrame:
+    """Store a parsed dump, so that it is decoded only once. Only its unusable lines keep their raw text."""
+    return materialize(parsed.withColumn("line", F.when(_is_unusable(), F.col("line"))))
 
-    Filler lines are expected and are not set aside. Only the lines set aside keep their raw text.
-    """
-    unusable = F.col("rejected").isin(BAD_LINE, NO_ID)
-    stored = materialize(parsed.withColumn("line", F.when(unusable, F.col("line"))))
-    return stored, stored.where(unusable).select("line_no", "line", F.col("rejected").alias("issue"))
+
+def unusable_lines(parsed: DataFrame) -> DataFrame:
+    """``(line_no, line, issue)`` for a quarantine. Filler lines are expected and are not set aside."""
+    return parsed.where(_is_unusable()).select("line_no", "line", F.col("rejected").alias("issue"))
 
 
 def flatten(parsed: DataFrame, children: str) -> DataFrame:
@@ -109,6 +109,10 @@ def _parse_user_lines(lines: DataFrame, schema: str, children: str) -> DataFrame
     )
 
 
+def _is_unusable() -> Column:
+    return F.col("rejected").isin(BAD_LINE, NO_ID)
+
+
 def _unidentified(elements: Column) -> Column:
     return F.size(F.filter(elements, lambda element: parse_id(element["item_id"]).isNull()))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,8 @@ from playlens.sources.text_lines import read_lines
 from playlens.sources.versioned import VersionedTable
 
 _TABLE_SUFFIXES = (".parquet", ".csv")
-_DUMP_SUFFIXES = (".parquet", ".txt", ".json", ".json.gz")
+_TEXT_SUFFIXES = (".txt", ".json", ".json.gz")
+_DUMP_SUFFIXES = (".parquet", *_TEXT_SUFFIXES)
 
 
 class Tables:
@@ -78,6 +79,11 @@ class Tables:
             return read_csv(self.spark, path, StructType(fields))
         return read_lines(self.spark, path)
 
+    def read_dump(self, name: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A dump as ``store`` decodes and stores it. Text files get their line numbers without a second copy."""
+        path = self.locate(name)
+        return read_lines(self.spark, path, store) if path.endswith(_TEXT_SUFFIXES) else store(self.read(name))
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the Parquet table ``name``, and return it as read back."""
         self._check_is_not_released(name)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.numbering import number_runs
+from playlens.sources.scratch import materialize
+
+_SPLIT = ("file_path", "file_block_start")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """``(line_no, line)`` for UTF-8 text files, plain or gzipped.
 
     Lines are numbered from 1 in file order, through the files in the order of their names, however Spark
     splits and packs them into tasks. Only a line feed ends a line. Bytes that are not UTF-8 become U+FFFD.
+    Before they have their numbers, the lines go through ``store``, whose added columns are kept.
     """
     lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
-    located = lines.select(F.make_valid_utf8("line").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
-    return number_runs(located, ["file_path", "file_block_start"], "line_no").select("line_no", "line")
+    located = lines.select(F.make_valid_utf8("line").alias("line"), *[f"_metadata.{name}" for name in _SPLIT])
+    numbered = number_runs(located, _SPLIT, "line_no", store)
+    return numbered.select("line_no", *numbered.drop("line_no", *_SPLIT).columns)

@@ -31,9 +31,9 @@ def stream_clean_reviews(
     table, quarantine = out.versioned("clean_reviews"), out.versioned("quarantine/arriving_reviews")
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        parsed, unusable = dumps.set_aside_unusable(dumps.parse_review_dump(lines))
+        parsed = dumps.store_decoded(dumps.parse_review_dump(lines))
         if is_behind(quarantine, batch_id):
-            quarantine.append(unusable, batch=batch_id)
+            quarantine.append(dumps.unusable_lines(parsed), batch=batch_id)
         if is_behind(table, batch_id):
             delivered = reviews.distinct_reviews(parsed).withColumn("identity", digest(*reviews.IDENTITY))
             table.upsert(reviews.with_clean_values(delivered), _FIRST_DELIVERY, batch=batch_id)

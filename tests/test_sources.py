@@ -32,6 +32,16 @@ def test_lines_keep_file_order_across_splits_and_compression(spark, tmp_path):
         assert tuples(read_lines(spark, str(tmp_path))) == list(enumerate(sum(parts, []), 1))
 
 
+def test_a_text_dump_is_numbered_from_its_decoded_copy_even_if_that_is_shuffled(spark, tmp_path):
+    (tmp_path / "review_dump.txt").write_text("\n".join("x" * length for length in range(1, 301)))
+
+    def store(lines):
+        return scratch.materialize(lines.repartition(3).selectExpr("*", "length(line) AS length").drop("line"))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
+        assert tuples(Tables(spark, tmp_path).read_dump("review_dump", store)) == [(n, n) for n in range(1, 301)]
+
+
 def test_csv_keeps_awkward_text(spark, folder):
     texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', '\\"', "a\\", "#a", "\0", "\ufeffa", "NA", "null", "a,b", "😀"]
     rows = [(text, number, date(1500 + 40 * number, 1, 1)) for number, text in enumerate([*texts, "x" * 2_000_000])]
