@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.concurrency import map_together
 from playlens.functions.numbers import is_finite
 from playlens.jobs import inputs
 from playlens.models import embeddings
@@ -194,8 +195,11 @@ def _user_requests(data: Tables) -> DataFrame:
 
 
 def _stage_trained(pairs: DataFrame, draft: Draft, training: Training) -> None:
-    draft.replace("item_titles", pairs.select("item_id", "title").distinct)
-    embeddings.train(pairs, draft, training)
+    parts = [
+        lambda: draft.replace("item_titles", pairs.select("item_id", "title").distinct),
+        lambda: embeddings.train(pairs, draft, training),
+    ]
+    map_together(pairs.sparkSession, lambda stage: stage(), parts)
 
 
 @short_lived()

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.concurrency import map_together
 from playlens.operators.blocks import as_matrix
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
@@ -40,14 +41,13 @@ class Training(NamedTuple):
 
 def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, DataFrame]:
     """``(user, features)`` and ``(item, features)`` from a stored table of distinct pairs of 64-bit ids."""
-    draws = [F.xxhash64(F.lit(training.seed), F.lit(place), "user") / 2.0**63 for place in range(training.dimensions)]
+    spark = pairs.sparkSession
     with short_lived() as keep:
-        solver = _Solver(pairs, training)
-        start = materialize(pairs.select("user").distinct().withColumn("features", F.array(*draws)))
-        sides = {"user": _Side.of(start, training.dimensions)}
+        solver, start = map_together(spark, lambda prepare: prepare(pairs, training), [_Solver, _random_users])
+        sides = {"user": start}
         for side in ["item", "user"] * training.iterations:
             sides[side] = solver.solve(side, sides[_OTHER_SIDE[side]])
-        return {name: keep(side.vectors) for name, side in sides.items()}
+        return dict(zip(sides, map_together(spark, lambda side: keep(side.vectors), sides.values())))
 
 
 def solve_users(pairs: DataFrame, items: DataFrame, training: Training = Training()) -> DataFrame:
@@ -125,6 +125,12 @@ class _Solver:
         return materialize(lookup_join(rows, self.hot[side], side, "left").fillna({f"{side}_pieces": 1}))
 
 
+def _random_users(pairs: DataFrame, training: Training) -> _Side:
+    draws = [F.xxhash64(F.lit(training.seed), F.lit(place), "user") / 2.0**63 for place in range(training.dimensions)]
+    users = pairs.select("user").distinct()
+    return _Side.of(materialize(users.withColumn("features", F.array(*draws))), training.dimensions)
+
+
 def _moments_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """From sorted rows of ``(key, whole, features)``: the same per key, with the summed outer products.
 
