@@ -4,12 +4,14 @@ This is alternating least squares for implicit feedback (Hu, Koren and Volinsky,
 Implicit Feedback Datasets", 2008). A vector depends on its pairs only through the summed outer products of their
 other sides. So a key with many pairs is dealt out in pieces, whose sums are added in every step. The start is drawn
 from the ids, and the vectors do not depend on how the work is divided.
+
+Every vector is stored with the ids that it is paired with, so a step is one shuffle and joins no table of pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,7 +27,7 @@ from playlens.operators.blocks import as_matrix
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
-_OTHER_SIDE = {"item": "user", "user": "item"}
+_RESULTS = "kind string, key bigint, numbers array<double>, partners array<bigint>"
 
 
 class Training(NamedTuple):
@@ -41,112 +43,137 @@ class Training(NamedTuple):
 
 def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, DataFrame]:
     """``(user, features)`` and ``(item, features)`` from a stored table of distinct pairs of 64-bit ids."""
-    spark = pairs.sparkSession
-    with short_lived() as keep:
-        solver, start = map_together(spark, lambda prepare: prepare(pairs, training), [_Solver, _random_users])
-        sides = {"user": start}
-        for side in ["item", "user"] * training.iterations:
-            sides[side] = solver.solve(side, sides[_OTHER_SIDE[side]])
-        return dict(zip(sides, map_together(spark, lambda side: keep(side.vectors), sides.values())))
+    if training.iterations < 1:
+        raise ValueError("Training needs at least one iteration")
+    preparations = [partial(_Solver, "item"), partial(_Solver, "user"), _random_users]
+    for_items, for_users, start = map_together(pairs.sparkSession, lambda make: make(pairs, training), preparations)
+
+    def after(iterations: int) -> dict[str, _Side]:
+        with short_lived() as keep:
+            items = for_items.solve(after(iterations - 1)["user"] if iterations > 1 else start, keep)
+            return {"user": for_users.solve(items, keep), "item": items}
+
+    return {name: side.vectors(name) for name, side in after(training.iterations).items()}
 
 
 def solve_users(pairs: DataFrame, items: DataFrame, training: Training = Training()) -> DataFrame:
     """``(user, features)`` for the users of a stored table of distinct pairs, given the vectors of all items."""
-    return _Solver(pairs, training).solve("user", _Side.of(items, training.dimensions)).vectors
+    paired = lookup_join(pairs, items, "item").select("item", "features", F.array("user"))
+    fixed = _Side(paired.toDF("key", "features", "partners"), _gram(items, training.dimensions))
+    return _Solver("user", pairs, training).solve(fixed).vectors("user")
 
 
 class _Side(NamedTuple):
-    """The vectors of all users or all items, and the sum of their outer products."""
+    """All users or all items as rows of ``(key, features, partners)``, and the summed outer products of their vectors.
+
+    The partners of a hot key are dealt out over several rows. ``distinct`` has each solved key once.
+    """
 
-    vectors: DataFrame
+    paired: DataFrame
     gram: np.ndarray
+    distinct: DataFrame | None = None
+
+    def vectors(self, name: str) -> DataFrame:
+        return self.distinct.select(F.col("key").alias(name), "features")
 
-    @classmethod
-    def of(cls, vectors: DataFrame, size: int) -> _Side:
-        def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (as_matrix(batch["features"]) for batch in batches)
-            gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
-            yield pa.record_batch({"numbers": _as_lists(gram[None])})
 
-        return cls(vectors, _sum_of_shares(vectors.select("features").mapInArrow(share, "numbers array<double>"), size))
+class _Sums(NamedTuple):
+    """Per key: whether all its pairs are here, the summed outer products of their other sides, and those ids."""
+
+    keys: np.ndarray
+    is_whole: np.ndarray
+    moments: np.ndarray
+    partners: pa.ListArray
 
 
 class _Solver:
-    """Solves either side of some pairs. ``hot`` has the keys that take more than one piece, if there are any."""
-
-    def __init__(self, pairs: DataFrame, training: Training):
-        self.training, self.hot = training, {}
-        for side in _OTHER_SIDE:
-            pieces = F.ceil(F.count("*") / training.pairs_per_task).alias(f"{side}_pieces")
-            hot = pairs.groupBy(side).agg(pieces).where(F.col(f"{side}_pieces") > 1)
-            if not hot.isEmpty():
-                self.hot[side] = materialize(hot)
-        self.pairs = self._with_pieces(self._with_pieces(pairs, "user"), "item")
-
-    def solve(self, side: str, fixed: _Side) -> _Side:
-        """The stored least-squares vectors of one side, given the ``fixed`` other side."""
-        other, size = _OTHER_SIDE[side], self.training.dimensions
-        least_squares = partial(_least_squares, fixed.gram, self.training)
+    """Solves one side of some pairs. ``hot`` has the keys that take more than one piece, if there are any."""
+
+    def __init__(self, side: str, pairs: DataFrame, training: Training):
+        pieces = F.ceil(F.count("*") / training.pairs_per_task).alias("pieces")
+        hot = pairs.groupBy(F.col(side).alias("key")).agg(pieces).where(F.col("pieces") > 1)
+        self.training, self.hot = training, None if hot.isEmpty() else materialize(hot)
+
+    def solve(self, fixed: _Side, store: Callable[[DataFrame], DataFrame] = materialize) -> _Side:
+        """The stored least-squares vectors, given the ``fixed`` other side."""
+        size, least_squares = self.training.dimensions, partial(_least_squares, fixed.gram, self.training)
 
         def solve_whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram = np.zeros((size, size))
-            for keys, is_whole, moments in _moments_per_key(batches):
+            for keys, is_whole, moments, partners in _sums_per_key(batches):
                 vectors = least_squares(moments[is_whole])
                 gram += vectors.T @ vectors
-                yield _results("vector", keys[is_whole], vectors)
-                yield _results("piece", keys[~is_whole], moments[~is_whole])
-            yield _results("gram", np.zeros(1, np.int64), gram[None])
+                yield _results("vector", keys[is_whole], vectors, partners.filter(is_whole))
+                yield _results("piece", keys[~is_whole], moments[~is_whole], partners.filter(~is_whole))
+            yield _results("gram", np.zeros(1, np.int64), gram[None], pa.nulls(1, pa.list_(pa.int64())))
+
+        stored = store(self._gathered(fixed).mapInArrow(solve_whole_keys, _RESULTS))
+        kind, features = F.col("kind"), F.col("numbers").cast("array<float>").alias("features")
+        whole = stored.where(kind == "vector").select("key", features, "partners")
+        gram = _sum_of_shares(stored.where(kind == "gram").select("numbers"), size)
+        if self.hot is None:
+            return _Side(whole, gram, whole)
 
         @F.arrow_udf("array<double>")
         def solve_summed(moments: pa.Array) -> pa.Array:
             return _as_lists(least_squares(as_matrix(moments).reshape(-1, size + 1, size + 1)))
 
-        every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1))
-        offered = self._with_pieces(fixed.vectors, other).select(other, every_piece.alias("other_piece"), "features")
-        gathered = (
-            self.pairs.withColumn("other_piece", F.pmod(F.xxhash64(side), f"{other}_pieces"))
-            .join(offered, [other, "other_piece"])
-            .repartition(side, F.pmod(F.xxhash64(other), f"{side}_pieces"))
-            .sortWithinPartitions(side, other)
-            .select(side, (F.col(f"{side}_pieces") == 1).alias("whole"), "features")
-        )
-        stored = materialize(gathered.mapInArrow(solve_whole_keys, "kind string, key bigint, numbers array<double>"))
-        kind, named = F.col("kind"), [F.col("key").alias(side), F.col("numbers").cast("array<float>").alias("features")]
-        whole = _Side(stored.where(kind == "vector").select(named), _sum_of_shares(stored.where(kind == "gram"), size))
-        if side not in self.hot:
-            return whole
-        summed = stored.where(kind == "piece").groupBy("key").agg(_summed("numbers"))
-        split = _Side.of(materialize(summed.withColumn("numbers", solve_summed("numbers")).select(named)), size)
-        return _Side(whole.vectors.union(split.vectors), whole.gram + split.gram)
-
-    def _with_pieces(self, rows: DataFrame, side: str) -> DataFrame:
-        if side not in self.hot:
-            return rows.withColumn(f"{side}_pieces", F.lit(1))
-        return materialize(lookup_join(rows, self.hot[side], side, "left").fillna({f"{side}_pieces": 1}))
+        pieces = stored.where(kind == "piece")
+        summed = pieces.groupBy("key").agg(_summed("numbers"))
+        split = store(summed.withColumn("numbers", solve_summed("numbers")).select("key", features))
+        paired = whole.unionByName(lookup_join(pieces.select("key", "partners"), split, "key"))
+        return _Side(paired, gram + _gram(split, size), whole.drop("partners").union(split))
+
+    def _gathered(self, fixed: _Side) -> DataFrame:
+        """``(key, partner, features, whole)`` per pair, with the vector of the partner, in sorted pieces."""
+        offers = fixed.paired.select(F.explode("partners"), "key", "features").toDF("key", "partner", "features")
+        if self.hot is None:
+            dealt = offers.repartition("key").withColumn("whole", F.lit(True))
+        else:
+            marked = lookup_join(offers, self.hot, "key", "left")
+            dealt = marked.repartition("key", F.pmod(F.xxhash64("partner"), "pieces"))
+            dealt = dealt.withColumn("whole", F.col("pieces").isNull()).drop("pieces")
+        return dealt.sortWithinPartitions("key", "partner")
 
 
 def _random_users(pairs: DataFrame, training: Training) -> _Side:
-    draws = [F.xxhash64(F.lit(training.seed), F.lit(place), "user") / 2.0**63 for place in range(training.dimensions)]
-    users = pairs.select("user").distinct()
-    return _Side.of(materialize(users.withColumn("features", F.array(*draws))), training.dimensions)
+    places = F.sequence(F.lit(0), F.lit(training.dimensions - 1))
+    draws = F.transform(places, lambda place: F.xxhash64(F.lit(training.seed), place, "user") / 2.0**63)
+    paired = pairs.select("user", draws, F.array("item")).toDF("key", "features", "partners")
+    return _Side(paired, _gram(pairs.select("user").distinct().withColumn("features", draws), training.dimensions))
+
+
+def _gram(vectors: DataFrame, size: int) -> np.ndarray:
+    """The summed outer products of the column ``features``."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (as_matrix(batch["features"]) for batch in batches)
+        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+        yield pa.record_batch({"numbers": _as_lists(gram[None])})
+
+    return _sum_of_shares(vectors.select("features").mapInArrow(share, "numbers array<double>"), size)
 
 
-def _moments_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """From sorted rows of ``(key, whole, features)``: the same per key, with the summed outer products.
+def _sums_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[_Sums]:
+    """Sum sorted rows of ``(key, partner, features, whole)``. Only whole keys are carried from batch to batch.
 
-    With a 1 appended to every vector, these also hold the vectors' sum and their number.
+    With a 1 appended to every vector, the outer products also hold the vectors' sum and their number.
     """
     held = None
     for batch in batches:
-        keys, starts = np.unique(batch[0].to_numpy(), return_index=True)
+        keys, starts = np.unique(batch["key"].to_numpy(), return_index=True)
+        is_whole = batch["whole"].to_numpy(zero_copy_only=False)[starts]
         extended = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
         moments = np.stack([own.T @ own for own in np.split(extended, starts[1:])])
-        if held and held[0][-1] == keys[0]:
-            moments[0] += held[2][-1]
-            held = tuple(column[:-1] for column in held)
+        partners, offsets = batch["partner"], np.append(starts, batch.num_rows)
+        if held and is_whole[0] and held.keys[-1] == keys[0]:
+            moments[0] += held.moments[-1]
+            offsets[1:] += len(held.partners[-1])
+            partners = pa.concat_arrays([held.partners[-1].values, partners])
+            held = _Sums(*(column[:-1] for column in held))
         if held:
             yield held
-        held = keys, batch["whole"].to_numpy(zero_copy_only=False)[starts], moments
+        held = _Sums(keys, is_whole, moments, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), partners))
     if held:
         yield held
 
@@ -157,8 +184,9 @@ def _least_squares(gram: np.ndarray, training: Training, moments: np.ndarray) ->
     return np.linalg.solve(system, (1 + training.confidence) * moments[:, :-1, -1:])[:, :, 0]
 
 
-def _results(kind: str, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "numbers": _as_lists(numbers)})
+def _results(kind: str, keys: np.ndarray, numbers: np.ndarray, partners: pa.Array) -> pa.RecordBatch:
+    kinds = pa.repeat(kind, len(keys))
+    return pa.record_batch({"kind": kinds, "key": keys, "numbers": _as_lists(numbers), "partners": partners})
 
 
 def _sum_of_shares(shares: DataFrame, size: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from playlens.operators.quantiles import exact_quantiles
 from playlens.operators.ranking import keep_first, keep_last, largest_groups, top_n_per_group
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import decoded_bytes, estimated_bytes, spread
+from playlens.sources import files, scratch
 from playlens.sources.scratch import materialize
 from tests.support import largest_share, physical_plan, settings, tuples
 
@@ -189,3 +190,19 @@ def test_vectors_solve_their_equations_however_hot_keys_are_split(spark):
     assert users[0] == pytest.approx(np.linalg.solve(system, (1 + training.confidence) * items.sum(axis=0)), abs=1e-4)
     scores = users @ items.T
     assert np.mean([(scores[user] < scores[user, item]).mean() for user, item in pairs]) > 0.9
+
+
+def test_a_training_step_is_one_shuffle_and_only_the_last_iteration_stays_stored(spark, monkeypatch):
+    pairs = materialize(spark.range(200, numPartitions=2).selectExpr("id % 50 AS user", "id % 7 AS item"))
+    steps, store = [], scratch._store
+
+    def recording(df, scope):
+        stored = store(df, scope)
+        steps.append((physical_plan(df), stored.inputFiles()[0]))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    vectors = factorize(pairs, Training(iterations=2))
+    assert [(plan.count("hashpartitioning"), "Join" in plan) for plan, _ in steps] == [(1, False)] * 4
+    assert [files.exists(spark, path) for _, path in steps] == [False, False, True, True]
+    assert (vectors["user"].count(), vectors["item"].count()) == (50, 7)
