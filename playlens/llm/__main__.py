@@ -13,6 +13,7 @@ REPORTS = {
         jobs.repeated_lines,
         jobs.repeated_passages,
         jobs.shingle_components,
+        jobs.shingle_links,
         jobs.embedding_duplicates,
         jobs.benchmark_leaks,
         jobs.url_verdicts,

@@ -9,8 +9,9 @@ Similarity Search Using Tree Structure Indexes", 2017).
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from playlens.llm.shingles import ShingleSets, Similarity
+from playlens.llm.shingles import ShingleSets, Similarity, levels
 from playlens.llm.words import owners, ranges
 from playlens.operators.components import merge_roots
 
@@ -88,6 +89,36 @@ def link_similar(
     return names[attached], names[root][attached]
 
 
+def count_similar(
+    sets: ShingleSets,
+    level: int,
+    similarity: Similarity,
+    weights: np.ndarray,
+    asks: np.ndarray,
+    indexed: np.ndarray,
+    earlier_cells: pa.ListArray,
+) -> np.ndarray:
+    """For every set, the summed weights of its partners in the similar pairs of an asking and an indexed set.
+
+    A pair is left to another tile if its larger set is of another level, or if both have one of their
+    ``earlier_cells`` in common. So it counts once, in however many cells it meets.
+    """
+    places = np.arange(len(weights))
+    points = sets.grouped(places, similarity.groups(level))[0].astype(np.int32)
+    entries, own_levels = np.flatnonzero(indexed), levels(sets.sizes)
+    tree, verifier = CountTree(points[entries]), Verifier(sets)
+    cells, holders = earlier_cells.flatten().to_numpy(), owners(earlier_cells.value_lengths().to_numpy())
+    totals = np.zeros(len(weights), np.int64)
+    for one in np.flatnonzero(asks):
+        is_due = (np.maximum(own_levels, own_levels[one]) == level) & ~(asks & (places <= one))
+        is_due[holders[np.isin(cells, earlier_cells[one].values.to_numpy())]] = False
+        if is_due.any() and len(survivors := entries[tree.search(points[one], similarity, is_due[entries])]):
+            partners = survivors[similarity.is_reached(*verifier.compare(one, survivors))]
+            totals[one] += weights[partners].sum()
+            totals[partners] += weights[one]
+    return totals
+
+
 def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Halve the points along their most varied coordinate, again and again, at the borders of nodes."""
     if len(members) <= FANOUT:

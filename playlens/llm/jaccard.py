@@ -16,6 +16,9 @@ prune in so many dimensions, so the groups also decide which documents share a t
    cell, tile by tile, so no link is lost.
 
 The number of groups follows the size of the sets, in levels. A pair is found at the level of its larger set.
+
+Components need only some of the links. To count them all, ``jaccard_join`` then searches the cells of the linked
+documents in full. Its tiles return a number per document, never pairs.
 """
 
 from __future__ import annotations
@@ -29,9 +32,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.count_tree import link_similar
+from playlens.llm.count_tree import count_similar, link_similar
 from playlens.llm.repeats import Records, bucket_count, repeated_records
-from playlens.llm.rows import identified, pack_documents, unpack
+from playlens.llm.rows import DOCUMENT_KEY, identified, pack_documents, unpack
 from playlens.llm.shingles import LEVEL_0_SIZE, ShingleSets, Similarity, levels
 from playlens.llm.words import mix, sliced
 from playlens.operators import prefilter
@@ -43,6 +46,7 @@ TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 2**20
 
 _CELL = ["level", "cell"]
+_DIGEST = ["key", "check"]
 
 
 def jaccard_components(
@@ -57,20 +61,33 @@ def jaccard_components(
     A null or blank text has an empty set and links with nothing. Rows that share an id share a component, which
     has the links of all their texts. A row without an id links with nothing and has no component.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    packed = pack_documents(docs)
+    similarity = _similarity(shingle_words, threshold)
+    with short_lived() as keep:
+        labelled = _labelled_sets(pack_documents(docs), similarity, tile_documents)
+        return keep(labelled.select("doc_id", "n_shingles", "component_id"))
+
+
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_documents: int = TILE_DOCUMENTS
+) -> DataFrame:
+    """The rows of ``jaccard_components`` with ``n_links``, the number of other rows that each links with directly.
+
+    Repeated rows link with each other, and a row without words or id has no links. Equal sets are counted without
+    being compared. Within a family of different near copies, the time grows with the square of their number.
+    """
+    similarity, packed = _similarity(shingle_words, threshold), pack_documents(docs)
+    has_id = F.col("doc_id").isNotNull()
     with short_lived() as keep:
-        described = "doc_id bigint, n_shingles bigint, key bigint, check bigint, variant int"
-        sets = materialize(packed.drop("row").mapInArrow(partial(_describe_sets, shingle_words), described))
-        copies = materialize(_copies(sets))
-        originals = prefilter.anti_join(identified(packed), copies, ["doc_id", "variant"])
-        members = materialize(_cell_members(originals, similarity, bucket_count(packed)))
-        links = _CellSearch(identified(packed), similarity, tile_documents).links(members)
-        roots = connected_components(links.union(copies.select("doc_id", "original")))
-        labelled = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
-        return keep(labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+        labelled = materialize(_labelled_sets(packed, similarity, tile_documents))
+        classes = labelled.where(has_id & (F.col("n_shingles") > 0)).groupBy(*_DIGEST, "component_id")
+        classes = classes.agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("weight"))
+        classes = materialize(classes.withColumn("class_id", F.monotonically_increasing_id()))
+        partners = _count_partners(_linked_texts(identified(packed), classes), similarity, tile_documents)
+        n_links = F.coalesce("partners", F.lit(0)) + F.col("weight") - 1
+        linked = classes.join(partners, "class_id", "left").where(n_links > 0).select(*_DIGEST, n_links.alias("links"))
+        own_links = F.coalesce(F.when(has_id, F.col("links")), F.lit(0)).alias("n_links")
+        counted = lookup_join(labelled, linked, _DIGEST, "left")
+        return keep(counted.select("doc_id", "n_shingles", "component_id", own_links))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,6 +96,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return unpack(prefilter.anti_join(pack_documents(docs), duplicates, ["doc_id"]))
 
 
+def _similarity(shingle_words: int, threshold: float) -> Similarity:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
+    return Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
+
+
+def _labelled_sets(packed: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
+    """``(doc_id, n_shingles, key, check, variant, component_id)`` per row; key and check are its set's digest."""
+    described = "doc_id bigint, n_shingles bigint, key bigint, check bigint, variant int"
+    sets = materialize(packed.drop("row").mapInArrow(partial(_describe_sets, similarity.shingle_words), described))
+    copies = materialize(_copies(sets))
+    originals = prefilter.anti_join(identified(packed), copies, DOCUMENT_KEY)
+    members = materialize(_cell_members(originals, similarity, bucket_count(packed)))
+    links = _CellSearch(identified(packed), similarity, tile_documents).links(members)
+    roots = connected_components(links.union(copies.select("doc_id", "original")))
+    labelled = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
+    return labelled.select(*sets.columns, F.coalesce("root", "doc_id").alias("component_id"))
+
+
 def _describe_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         sets = ShingleSets(batch["text"], shingle_words)
@@ -89,10 +125,9 @@ def _describe_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _copies(sets: DataFrame) -> DataFrame:
     """``(doc_id, variant, original)`` for the documents whose set a smaller id has too."""
-    digest = ["key", "check"]
     filled = sets.where(F.col("n_shingles") > 0)
-    holders = filled.groupBy(*digest).agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    copied = lookup_join(filled, holders.where(F.col("original") < F.col("last")), digest)
+    holders = filled.groupBy(*_DIGEST).agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    copied = lookup_join(filled, holders.where(F.col("original") < F.col("last")), _DIGEST)
     return copied.where(F.col("original") < F.col("doc_id")).select("doc_id", "variant", "original")
 
 
@@ -142,9 +177,7 @@ class _CellSearch:
     """Deals the members of cells out to tiles. In a tile a document asks for partners, is indexed, or both."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity, tile_documents: int):
-        self.texts, self.similarity = texts, similarity
-        fitting = F.ceil(TILE_SHINGLES / (LEVEL_0_SIZE * F.pow(F.lit(2), "level")))
-        self.capacity = F.least(F.greatest(fitting, F.lit(2)), F.lit(tile_documents))
+        self.texts, self.similarity, self.capacity = texts, similarity, _capacity(tile_documents)
 
     def links(self, members: DataFrame) -> DataFrame:
         """Pairs of ids that connect whatever the similar pairs within cells connect."""
@@ -199,5 +232,45 @@ class _CellSearch:
         return materialize(tiles.applyInArrow(link, "node bigint, root bigint"))
 
 
-def _seat(tile: Column, asks: bool, indexed: bool) -> Column:
+def _linked_texts(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(doc_id, weight, text)`` per class of equal sets that is not alone in its component, under the class's id."""
+    shared = classes.groupBy("component_id").count().where(F.col("count") > 1).drop("count")
+    linked = lookup_join(classes, shared, "component_id", "left_semi").select("first.*", "class_id", "weight")
+    chosen = prefilter.inner_join(texts, materialize(linked), DOCUMENT_KEY).dropDuplicates(["class_id"])
+    return materialize(chosen.select(F.col("class_id").alias("doc_id"), "weight", "text"))
+
+
+def _count_partners(texts: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
+    """``(class_id, partners)``. A cell is cut into blocks, and each block meets itself and every later one."""
+    members = materialize(_cell_members(texts, similarity, bucket_count(texts)).select("doc_id", *_CELL))
+    sizes = members.groupBy(*_CELL).count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / _capacity(tile_documents))
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    seats = F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda other: _seat(F.least(own, other) * blocks + F.greatest(own, other), own <= other, own >= other),
+    )
+    before = Window.partitionBy("doc_id", "level").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    seated = lookup_join(members, sizes, _CELL).select(
+        "doc_id", *_CELL, seats.alias("seats"), F.collect_list("cell").over(before).alias("earlier")
+    )
+    tiles = seated.join(texts, "doc_id").select(*_CELL, F.inline("seats"), "earlier", *texts.columns)
+
+    def count(tile: pa.Table) -> pa.Table:
+        sets = ShingleSets(tile["text"], similarity.shingle_words)
+        columns = (tile[name].to_numpy() for name in ("weight", "asks", "indexed"))
+        partners = count_similar(sets, tile["level"][0].as_py(), similarity, *columns, tile["earlier"].combine_chunks())
+        return pa.table({"class_id": tile["doc_id"], "partners": partners}).filter(partners > 0)
+
+    counts = tiles.groupBy(*_CELL, "tile").applyInArrow(count, "class_id bigint, partners bigint")
+    return materialize(counts.groupBy("class_id").agg(F.sum("partners").alias("partners")))
+
+
+def _capacity(tile_documents: int) -> Column:
+    """How many documents of a row's ``level`` make one side of a tile."""
+    fitting = F.ceil(TILE_SHINGLES / (LEVEL_0_SIZE * F.pow(F.lit(2), "level")))
+    return F.least(F.greatest(fitting, F.lit(2)), F.lit(tile_documents))
+
+
+def _seat(tile: Column, asks: Column | bool, indexed: Column | bool) -> Column:
     return F.struct(tile.cast("bigint").alias("tile"), F.lit(asks).alias("asks"), F.lit(indexed).alias("indexed"))

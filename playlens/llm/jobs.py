@@ -35,6 +35,11 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's near duplicates: those with a Jaccard similarity of at least 0.8 on five words."""
+    return jaccard.jaccard_join(_texts(spark, data_dir), shingle_words=5, threshold=0.8)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest of ``URL_RULES`` that fits its URL."""
     pages = Tables(spark, data_dir).read("pages").select("page_id", "url")

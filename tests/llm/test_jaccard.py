@@ -10,7 +10,7 @@ import pytest
 
 from playlens.llm import jaccard
 from playlens.llm.count_tree import CountTree
-from playlens.llm.jaccard import drop_near_duplicates, jaccard_components
+from playlens.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from playlens.llm.shingles import ShingleSets, Similarity
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, words_of
@@ -32,6 +32,16 @@ def by_all_pairs(rows, size, threshold):
     return [dict(doc_id=doc_id, n_shingles=len(own), component_id=component.get(doc_id)) for doc_id, own in sets]
 
 
+def link_counts(rows, size, threshold):
+    sets, least = [shingles(None if doc_id is None else text, size) for doc_id, text in rows], Fraction(str(threshold))
+    counts = [0] * len(rows)
+    for (one, x), (other, y) in combinations(enumerate(sets), 2):
+        if (shared := len(x & y)) and shared >= least * (len(x) + len(y) - shared):
+            counts[one] += 1
+            counts[other] += 1
+    return counts
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Pairs on both sides of every threshold and level border, a chain, a crowd of near copies, and odd rows."""
@@ -58,6 +68,13 @@ def test_components_equal_those_of_all_pairs(spark, rows, size, threshold, tile)
     assert_same_rows(found, by_all_pairs(rows, size, threshold))
 
 
+@pytest.mark.parametrize(("size", "threshold", "tile"), [(5, 0.8, 30), (1, 0.5, 1024)])
+def test_every_link_is_counted_once_in_however_many_cells_its_ends_meet(spark, rows, size, threshold, tile):
+    found = jaccard_join(documents(spark, rows), size, threshold, tile_documents=tile)
+    expected = zip(by_all_pairs(rows, size, threshold), link_counts(rows, size, threshold))
+    assert_same_rows(found, [row | {"n_links": links} for row, links in expected])
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     words = prose(random.Random(2), 14)
     # Eight of ten shingles: exactly at the threshold.
@@ -87,6 +104,7 @@ def test_copies_that_resemble_only_their_original_are_linked_at_linear_cost(spar
 
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
+    assert jaccard_join(documents(spark, [])).isEmpty()
 
 
 def test_the_tree_returns_just_the_points_within_the_bound_and_no_similar_set_is_lost():
