@@ -7,6 +7,7 @@ out whole are counted directly, and only the other pre-tokens go through the mer
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 from abc import ABC, abstractmethod
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from playlens.llm.rows import or_empty
@@ -123,15 +125,48 @@ class SentencePieceCounter(TokenCounter):
         return 1 if piece in self._whole_tokens else len(self._merge(piece))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+class RankFileCounter(TokenCounter):
+    """For a rank file of ``tiktoken``. Its definition is the file, a null byte and the pattern that splits texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        self._merge = _ranked_encoding(vocabulary.definition).encode_ordinary
+
+    @staticmethod
+    def prove(definition: bytes) -> Vocabulary:
+        encoding = _ranked_encoding(definition)
+        strings = [token.decode(errors="replace") for token in encoding.token_byte_values()]
+        if any(re.search(r"\S ", string) for string in strings):
+            raise ValueError("Counting needs a vocabulary in which no token reaches from a word into the next")
+        return Vocabulary(definition, frozenset(text for text in strings if len(encoding.encode_ordinary(text)) == 1))
+
+    def _count_piece(self, piece: str) -> int:
+        return 1 if piece in self._whole_tokens else len(self._merge(piece))
+
+
+def proven_vocabulary(
+    path: str, content: bytes, split_pattern: str | None = None
+) -> tuple[type[TokenCounter], Vocabulary]:
+    """The counter that suits a tokenizer file, and the vocabulary to make one from."""
+    if path.endswith(".tiktoken") != bool(split_pattern):
+        raise ValueError("A .tiktoken file needs a split pattern, and any other file has its own")
+    if split_pattern:
+        return RankFileCounter, RankFileCounter.prove(content + b"\0" + split_pattern.encode())
+    kind = SentencePieceCounter if path.endswith(".model") else ByteBpeCounter
+    return kind, kind.prove(content)
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, split_pattern: str | None = None) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer's own library gives for ``text``.
 
-    A path that ends in ``.model`` names a SentencePiece model, where a special token's string is ordinary text. Any
-    other names a byte-level BPE file of ``tokenizers``, where it is that one token. Nothing is added, cut off or
+    A path that ends in ``.model`` names a SentencePiece model. One that ends in ``.tiktoken`` names a rank file, whose
+    ``split_pattern`` must part a word from the space after it. In both, a special token's string is ordinary text. Any
+    other path names a byte-level BPE file of ``tokenizers``, where it is that one token. Nothing is added, cut off or
     padded. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Nothing is shuffled.
     """
-    spark, kind = docs.sparkSession, SentencePieceCounter if tokenizer_path.endswith(".model") else ByteBpeCounter
-    vocabulary = kind.prove(files.read_bytes(spark, tokenizer_path, MAX_TOKENIZER_BYTES))
+    spark = docs.sparkSession
+    content = files.read_bytes(spark, tokenizer_path, MAX_TOKENIZER_BYTES)
+    kind, vocabulary = proven_vocabulary(tokenizer_path, content, split_pattern)
     shipped = spark.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("bigint")
@@ -159,6 +194,12 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, offsets)
 
 
+def _ranked_encoding(definition: bytes) -> Encoding:
+    listing, _, pattern = definition.partition(b"\0")
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, listing.strip().splitlines())}
+    return Encoding("ranks", pat_str=pattern.decode(), mergeable_ranks=ranks, special_tokens={})
+
+
 def _check_is_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     requirements = {

@@ -1,5 +1,6 @@
 """Token counts against the tokenizer's own library."""
 
+import base64
 import json
 import os
 import random
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playlens.llm.tokens import ByteBpeCounter, SentencePieceCounter, count_tokens
+from playlens.llm.tokens import ByteBpeCounter, count_tokens, proven_vocabulary
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import records
@@ -20,16 +22,29 @@ from tests.support import records
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "the", " the", "'s", "'", "é", "жук", "中文", "😀", "42", "!?"]
 FRAGMENTS += ["<|endoftext|>", "<|endof", "e\u0301", "</s>", "<0x41>", "\u2581"]
 
-BYTE_BPE, SENTENCE_PIECE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_BPE, SENTENCE_PIECE, RANKS = "byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 
+# The pattern that the rank file was made with.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-@pytest.fixture(scope="module", params=[BYTE_BPE, SENTENCE_PIECE])
+
+@pytest.fixture(scope="module", params=[BYTE_BPE, SENTENCE_PIECE, RANKS])
 def path(request):
     return str(Path(os.environ["TOKENIZER_DIR"], request.param))
 
 
 @pytest.fixture(scope="module")
-def by_library(path):
+def pattern(path):
+    return SPLIT_PATTERN if path.endswith(RANKS) else None
+
+
+@pytest.fixture(scope="module")
+def by_library(path, pattern):
+    if pattern:
+        listed = map(str.split, Path(path).read_text().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in listed}
+        encoding = Encoding("expected", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text or ""))
     if path.endswith(SENTENCE_PIECE):
         model = SentencePieceProcessor(model_file=path)
         return lambda text: len(model.encode(text or ""))
@@ -38,9 +53,9 @@ def by_library(path):
 
 
 @pytest.fixture(scope="module")
-def counter(path):
-    kind = SentencePieceCounter if path.endswith(SENTENCE_PIECE) else ByteBpeCounter
-    return kind(kind.prove(Path(path).read_bytes()))
+def counter(path, pattern):
+    kind, vocabulary = proven_vocabulary(path, Path(path).read_bytes(), pattern)
+    return kind(vocabulary)
 
 
 @settings(deadline=None, max_examples=500)
@@ -49,22 +64,22 @@ def test_any_text_is_counted_as_the_library_counts_it(counter, by_library, texts
     assert counter.count(pa.array(texts)).tolist() == list(map(by_library, texts))
 
 
-def test_every_row_gets_its_count(spark, path, by_library):
+def test_every_row_gets_its_count(spark, path, pattern, by_library):
     texts = [*ODD_TEXTS, "a <|endoftext|> b", " ".join(prose(random.Random(1), 150_000)), "twice", "twice"]
     docs = corpus.with_clashing_columns(documents(spark, [(None, text) for text in texts]), "n_tokens")
-    found = records(count_tokens(docs, path))
+    found = records(count_tokens(docs, path, pattern))
     assert [(row["text"], row["n_tokens"]) for row in found] == [(text, by_library(text)) for text in texts]
     corpus.assert_clashing_columns_pass(found)
 
 
-def test_broken_bytes_count_as_replacement_characters(spark, path, by_library):
+def test_broken_bytes_count_as_replacement_characters(spark, path, pattern, by_library):
     # Deliberately not UTF-8.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert count_tokens(broken, path).select("n_tokens").first()[0] == by_library("a\ufffdb")
+    assert count_tokens(broken, path, pattern).select("n_tokens").first()[0] == by_library("a\ufffdb")
 
 
-def test_an_empty_table_stays_empty(spark, path):
-    assert count_tokens(documents(spark, []), path).collect() == []
+def test_an_empty_table_stays_empty(spark, path, pattern):
+    assert count_tokens(documents(spark, []), path, pattern).collect() == []
 
 
 def test_a_vocabulary_string_that_the_merges_cut_up_is_not_taken_as_whole():
@@ -81,3 +96,12 @@ def test_a_tokenizer_that_changes_the_text_first_is_refused():
     lowering = definition | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="no normalizer"):
         ByteBpeCounter.prove(json.dumps(lowering).encode())
+
+
+def test_a_rank_file_is_refused_without_its_pattern_or_with_tokens_across_words():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"a "]
+    content = b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    with pytest.raises(ValueError, match="needs a split pattern"):
+        proven_vocabulary("tiny.tiktoken", content)
+    with pytest.raises(ValueError, match="into the next"):
+        proven_vocabulary("tiny.tiktoken", content, ".+")
