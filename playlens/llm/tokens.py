@@ -23,12 +23,16 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from playlens.llm.byte_level import pre_tokens
 from playlens.llm.rows import or_empty
 from playlens.llm.words import slices, text_bytes
 from playlens.sources import files
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
+# The larger a slice of texts, the more of its pieces are repeats that need no look-up.
+_SLICE_BYTES = 4 * 2**20
+
 # How many distinct pieces a task remembers the count of, and how long they may be.
 REMEMBERED_PIECES = 2**18
 _MAX_REMEMBERED_LENGTH = 64
@@ -81,7 +85,7 @@ class ByteBpeCounter(TokenCounter):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
         tokenizer = Tokenizer.from_buffer(vocabulary.definition)
-        self._pre_tokenize, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._pre_tokenizer, self._merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added_token = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
 
@@ -96,7 +100,7 @@ class ByteBpeCounter(TokenCounter):
         between_added = self._added_token.split(piece)
         count = len(between_added) - 1
         for part in between_added:
-            for pre_token, _ in self._pre_tokenize(part):
+            for pre_token in pre_tokens(part, self._pre_tokenizer):
                 count += 1 if pre_token in self._whole_tokens else len(self._merge(pre_token))
         return count
 
@@ -173,7 +177,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, split_pattern: str | None
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = kind(Vocabulary(*shipped.value))
         for texts in batches:
-            yield pa.array(np.concatenate([counter.count(texts[rows]) for rows in slices(texts)]))
+            yield pa.array(np.concatenate([counter.count(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]))
 
     return docs.withColumn("n_tokens", n_tokens(F.make_valid_utf8(or_empty("text"))))
 

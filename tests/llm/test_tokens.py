@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from playlens.llm.byte_level import SETTLED_CHARACTERS, pre_tokens
 from playlens.llm.tokens import ByteBpeCounter, count_tokens, proven_vocabulary
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -82,6 +83,13 @@ def test_an_empty_table_stays_empty(spark, path, pattern):
     assert count_tokens(documents(spark, []), path, pattern).collect() == []
 
 
+def test_every_character_is_split_and_spelt_as_the_library_does_it():
+    library = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    for character in map(chr, range(SETTLED_CHARACTERS + 10)):
+        text = "a_a 1_1 !_! _ __  _\n_'_ '_e '_l a's _ ".replace("_", character)
+        assert pre_tokens(text, library) == [pre_token for pre_token, _ in library.pre_tokenize_str(text)]
+
+
 def test_a_vocabulary_string_that_the_merges_cut_up_is_not_taken_as_whole():
     strings = {string: number for number, string in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(strings, [("b", "c"), ("a", "b"), ("ab", "c")]))
