@@ -21,3 +21,8 @@ def map_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of independent ``actions``, overlapped as in ``map_together``."""
+    return map_together(spark, lambda action: action(), actions)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.concurrency import map_together
+from playlens.concurrency import map_together, run_together
 from playlens.functions.arrays import euclidean_length
 from playlens.operators.factorization import Training, factorize, solve_users
 from playlens.operators.joins import lookup_join
@@ -71,73 +71,75 @@ def encode(rows: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
 def train(pairs: DataFrame, draft: Draft, training: Training = Training(), with_index: bool = True) -> None:
     """Learn from a stored table of ``(user_id, item_id)``, and put all tables of the model in the draft."""
     pairs = pairs.select("user_id", "item_id")
-    vocabularies = store_vocabularies(pairs, lambda name, rows: draft.replace(name, lambda: rows))
-    liked = _numbered(pairs, vocabularies)
-    learned = factorize(liked, _of_learned_part(training))
-    popularity = F.col("count") / (vocabularies["user"].count() * _POPULARITY_SCALE)
-    vectors = {
-        "user": _user_vectors(learned["user"]),
-        "item": _extended(learned["item"].join(liked.groupBy("item").count(), "item"), popularity),
-    }
+    vocabularies, learned = run_together(
+        pairs.sparkSession,
+        lambda: store_vocabularies(pairs, lambda name, rows: draft.replace(name, lambda: rows)),
+        lambda: factorize(pairs.toDF(*KINDS), of_learned_part(training)),
+    )
 
-    def store(kind: str) -> DataFrame:
-        return draft.replace(f"{kind}_vectors", lambda: _named(vectors[kind], vocabularies[kind], kind))
+    def store_users() -> None:
+        users = draft.replace("user_vectors", lambda: _named(as_users(learned["user"]), vocabularies["user"], "user"))
+        if with_index:
+            draft.replace("retrieval_index", lambda: _index(pairs, users))
+
+    def store_items() -> None:
+        items = as_items(learned["item"], F.col("n_partners") / vocabularies["user"].count())
+        draft.replace("item_vectors", lambda: _named(items, vocabularies["item"], "item"))
 
-    users, _ = map_together(pairs.sparkSession, store, KINDS)
-    if with_index:
-        draft.replace("retrieval_index", lambda: _index(pairs, users))
+    run_together(pairs.sparkSession, store_users, store_items)
 
 
 def fold_in(pairs: DataFrame, draft: Draft, training: Training = Training()) -> DataFrame:
     """Solve the users of a stored table of ``(user_id, item_id)`` against the draft's games, which stay as they are.
 
-    ``pairs`` must hold all pairs of its users; those with unknown games are passed over. The users' rows in the
-    vocabulary, the vectors and the index are replaced, and newcomers are numbered after all known users.
-    Returns the new vectors.
+    ``pairs`` must hold all pairs of its users. Only those with known games shape a vector, but the index lists the
+    others too. The users' rows in the vocabulary, the vectors and the index are replaced, and newcomers are numbered
+    after all known users. Returns the new vectors.
     """
-    games, known = draft.read("item_vocabulary"), draft.read("user_vocabulary")
-    pairs = materialize(lookup_join(pairs.select("user_id", "item_id"), games, "item_id", "left_semi"))
-    counts = materialize(_pair_counts(pairs, "user").join(known.drop("n_pairs"), "user_id", "left"))
+    pairs, games, known = pairs.select("user_id", "item_id"), draft.read("item_vectors"), draft.read("user_vocabulary")
+    usable = materialize(lookup_join(pairs, games.select("item_id"), "item_id", "left_semi").select(pairs.columns))
+    counts = materialize(_pair_counts(usable, "user").join(known.drop("n_pairs"), "user_id", "left"))
     newcomers = number_rows(counts.where(F.col("user_index").isNull()).drop("user_index"), ["user_id"], "user_index")
     vocabulary = counts.dropna().union(newcomers.withColumn("user_index", F.col("user_index") + known.count()))
 
-    learned = F.slice("features", 1, training.dimensions - 1).alias("features")
-    items = draft.read("item_vectors").join(games, "item_id").select(F.col("item_index").alias("item"), learned)
-    solved = solve_users(_numbered(pairs, {"user": vocabulary, "item": games}), items, _of_learned_part(training))
-    users = materialize(_named(_user_vectors(solved), vocabulary, "user"))
+    items = games.select("item_id", F.slice("features", 1, training.dimensions - 1)).toDF("item", "features")
+    solved = solve_users(usable.toDF(*KINDS), items, of_learned_part(training))
+    users = materialize(_named(as_users(solved), counts, "user"))
+    changed = {"user_vocabulary": vocabulary, "user_vectors": users, "retrieval_index": _index(pairs, users)}
 
-    def swap_in(name: str, rows: DataFrame) -> None:
+    def swap_in(name: str) -> None:
         others = lookup_join(draft.read(name), counts.select("user_id"), "user_id", "left_anti")
-        draft.replace(name, lambda: others.unionByName(rows))
+        draft.replace(name, lambda: others.unionByName(changed[name]))
 
-    swap_in("user_vocabulary", vocabulary)
-    swap_in("user_vectors", users)
-    swap_in("retrieval_index", _index(pairs, users))
+    map_together(pairs.sparkSession, swap_in, changed)
     return users
 
 
-def _pair_counts(pairs: DataFrame, kind: str) -> DataFrame:
-    return pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
+def of_learned_part(training: Training) -> Training:
+    """The settings for factorizing all numbers of a vector but the last."""
+    return training._replace(dimensions=training.dimensions - 1)
 
 
-def _numbered(pairs: DataFrame, vocabularies: dict[str, DataFrame]) -> DataFrame:
-    return materialize(encode(pairs, vocabularies).select("user_index", "item_index").toDF(*KINDS).distinct())
+def as_users(learned: DataFrame) -> DataFrame:
+    """Complete the learned ``features`` of users."""
+    return _extended(learned, _POPULARITY_SCALE * euclidean_length(F.col("features")))
 
 
-def _named(vectors: DataFrame, vocabulary: DataFrame, kind: str) -> DataFrame:
-    return vocabulary.join(vectors, F.col(f"{kind}_index") == F.col(kind)).select(f"{kind}_id", "n_pairs", "features")
+def as_items(learned: DataFrame, share_of_users: Column) -> DataFrame:
+    """Complete the learned ``features`` of games, given the share of all users who like each."""
+    return _extended(learned, share_of_users / _POPULARITY_SCALE)
 
 
-def _index(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    return lookup_join(pairs, users.drop("n_pairs"), "user_id")
+def _pair_counts(pairs: DataFrame, kind: str) -> DataFrame:
+    return pairs.groupBy(f"{kind}_id").agg(F.count("*").alias("n_pairs"))
 
 
-def _of_learned_part(training: Training) -> Training:
-    return training._replace(dimensions=training.dimensions - 1)
+def _named(vectors: DataFrame, counts: DataFrame, kind: str) -> DataFrame:
+    return counts.join(vectors, F.col(f"{kind}_id") == vectors[kind]).select(f"{kind}_id", "n_pairs", "features")
 
 
-def _user_vectors(learned: DataFrame) -> DataFrame:
-    return _extended(learned, _POPULARITY_SCALE * euclidean_length(F.col("features")))
+def _index(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup_join(pairs, users.drop("n_pairs"), "user_id")
 
 
 def _extended(vectors: DataFrame, last: Column) -> DataFrame:

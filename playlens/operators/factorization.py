@@ -1,40 +1,46 @@
 """Matrix factorization from positive pairs, for users and items with any number of pairs.
 
 This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, "Collaborative Filtering for
-Implicit Feedback Datasets", 2008). A vector depends on its pairs only through the summed outer products of their
-other sides. So a key with many pairs is dealt out in pieces, whose sums are added in every step. The start is drawn
-from the ids, and the vectors do not depend on how the work is divided.
+Implicit Feedback Datasets", 2008). Users and items are hashed into blocks, and the pairs are turned once into a routing
+table per block. A step is then one shuffle, which ships a vector once to each block that needs it and not once per
+pair. The Gram matrix travels in the same parcels, so nothing goes through the driver.
 
-Every vector is stored with the ids that it is paired with, so a step is one shuffle and joins no table of pairs.
+The start is drawn from the ids, and the vectors do not depend on how the work is divided.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
 from playlens.operators.blocks import as_matrix
+from playlens.operators.factor_blocks import Routes, gram_matrix, pack_parcels, plan_routes, solve_block
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
-_RESULTS = "kind string, key bigint, numbers array<double>, partners array<bigint>"
+# The parcels are stored this often, which bounds both the plan and the work that a lost executor can undo.
+ITERATIONS_PER_STORE = 4
+
+# Few pairs are dealt out to idle cores only while there are this many between any two blocks.
+_MIN_PAIRS_PER_PARCEL = 1024
+
+_PARCELS = "block int, parcel binary"
+_OTHER_SIDE = {"user": "item", "item": "user"}
 
 
 class Training(NamedTuple):
     """Settings of a training run. ``confidence`` is how much more a positive pair weighs than an absent one."""
 
     dimensions: int = 16
-    iterations: int = 5
+    iterations: int = 12
     confidence: float = 20.0
     regularization: float = 0.3
     seed: int = 42
@@ -42,161 +48,142 @@ class Training(NamedTuple):
 
 
 def factorize(pairs: DataFrame, training: Training = Training()) -> dict[str, DataFrame]:
-    """``(user, features)`` and ``(item, features)`` from a stored table of distinct pairs of 64-bit ids."""
+    """``(user, n_partners, features)``, and the same per ``item``, from a stored table of ``(user, item)``.
+
+    Ids are numbers or texts, but not null. A repeated pair counts once. The last step runs when a result is used.
+    """
     if training.iterations < 1:
         raise ValueError("Training needs at least one iteration")
-    preparations = [partial(_Solver, "item"), partial(_Solver, "user"), _random_users]
-    for_items, for_users, start = map_together(pairs.sparkSession, lambda make: make(pairs, training), preparations)
+    users, items = _routed_sides(pairs, pairs.count(), training)
 
-    def after(iterations: int) -> dict[str, _Side]:
+    def parcels_after(iterations: int) -> DataFrame:
         with short_lived() as keep:
-            items = for_items.solve(after(iterations - 1)["user"] if iterations > 1 else start, keep)
-            return {"user": for_users.solve(items, keep), "item": items}
+            earlier = iterations - ITERATIONS_PER_STORE
+            parcels = parcels_after(earlier) if earlier > 0 else users.offer(users.random_vectors())
+            for _ in range(min(iterations, ITERATIONS_PER_STORE)):
+                parcels = users.step(items.step(parcels))
+            return keep(parcels)
 
-    return {name: side.vectors(name) for name, side in after(training.iterations).items()}
+    to_items = parcels_after(training.iterations - 1)
+    return {"user": users.vectors(items.step(to_items)), "item": items.vectors(to_items)}
 
 
-def solve_users(pairs: DataFrame, items: DataFrame, training: Training = Training()) -> DataFrame:
-    """``(user, features)`` for the users of a stored table of distinct pairs, given the vectors of all items."""
-    paired = lookup_join(pairs, items, "item").select("item", "features", F.array("user"))
-    fixed = _Side(paired.toDF("key", "features", "partners"), _gram(items, training.dimensions))
-    return _Solver("user", pairs, training).solve(fixed).vectors("user")
+def solve_users(pairs: DataFrame, item_vectors: DataFrame, training: Training = Training()) -> DataFrame:
+    """``(user, n_partners, features)`` for a stored table of pairs, given the ``(item, features)`` of all items."""
+    users, items = _routed_sides(pairs, pairs.count() + item_vectors.count(), training)
+    return users.vectors(items.offer(item_vectors))
 
 
 class _Side(NamedTuple):
-    """All users or all items as rows of ``(key, features, partners)``, and the summed outer products of their vectors.
-
-    The partners of a hot key are dealt out over several rows. ``distinct`` has each solved key once.
-    """
-
-    paired: DataFrame
-    gram: np.ndarray
-    distinct: DataFrame | None = None
-
-    def vectors(self, name: str) -> DataFrame:
-        return self.distinct.select(F.col("key").alias(name), "features")
-
-
-class _Sums(NamedTuple):
-    """Per key: whether all its pairs are here, the summed outer products of their other sides, and those ids."""
-
-    keys: np.ndarray
-    is_whole: np.ndarray
-    moments: np.ndarray
-    partners: pa.ListArray
-
-
-class _Solver:
-    """Solves one side of some pairs. ``hot`` has the keys that take more than one piece, if there are any."""
-
-    def __init__(self, side: str, pairs: DataFrame, training: Training):
-        pieces = F.ceil(F.count("*") / training.pairs_per_task).alias("pieces")
-        hot = pairs.groupBy(F.col(side).alias("key")).agg(pieces).where(F.col("pieces") > 1)
-        self.training, self.hot = training, None if hot.isEmpty() else materialize(hot)
-
-    def solve(self, fixed: _Side, store: Callable[[DataFrame], DataFrame] = materialize) -> _Side:
-        """The stored least-squares vectors, given the ``fixed`` other side."""
-        size, least_squares = self.training.dimensions, partial(_least_squares, fixed.gram, self.training)
-
-        def solve_whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gram = np.zeros((size, size))
-            for keys, is_whole, moments, partners in _sums_per_key(batches):
-                vectors = least_squares(moments[is_whole])
-                gram += vectors.T @ vectors
-                yield _results("vector", keys[is_whole], vectors, partners.filter(is_whole))
-                yield _results("piece", keys[~is_whole], moments[~is_whole], partners.filter(~is_whole))
-            yield _results("gram", np.zeros(1, np.int64), gram[None], pa.nulls(1, pa.list_(pa.int64())))
-
-        stored = store(self._gathered(fixed).mapInArrow(solve_whole_keys, _RESULTS))
-        kind, features = F.col("kind"), F.col("numbers").cast("array<float>").alias("features")
-        whole = stored.where(kind == "vector").select("key", features, "partners")
-        gram = _sum_of_shares(stored.where(kind == "gram").select("numbers"), size)
-        if self.hot is None:
-            return _Side(whole, gram, whole)
-
-        @F.arrow_udf("array<double>")
-        def solve_summed(moments: pa.Array) -> pa.Array:
-            return _as_lists(least_squares(as_matrix(moments).reshape(-1, size + 1, size + 1)))
-
-        pieces = stored.where(kind == "piece")
-        summed = pieces.groupBy("key").agg(_summed("numbers"))
-        split = store(summed.withColumn("numbers", solve_summed("numbers")).select("key", features))
-        paired = whole.unionByName(lookup_join(pieces.select("key", "partners"), split, "key"))
-        return _Side(paired, gram + _gram(split, size), whole.drop("partners").union(split))
-
-    def _gathered(self, fixed: _Side) -> DataFrame:
-        """``(key, partner, features, whole)`` per pair, with the vector of the partner, in sorted pieces."""
-        offers = fixed.paired.select(F.explode("partners"), "key", "features").toDF("key", "partner", "features")
-        if self.hot is None:
-            dealt = offers.repartition("key").withColumn("whole", F.lit(True))
-        else:
-            marked = lookup_join(offers, self.hot, "key", "left")
-            dealt = marked.repartition("key", F.pmod(F.xxhash64("partner"), "pieces"))
-            dealt = dealt.withColumn("whole", F.col("pieces").isNull()).drop("pieces")
-        return dealt.sortWithinPartitions("key", "partner")
-
-
-def _random_users(pairs: DataFrame, training: Training) -> _Side:
-    places = F.sequence(F.lit(0), F.lit(training.dimensions - 1))
-    draws = F.transform(places, lambda place: F.xxhash64(F.lit(training.seed), place, "user") / 2.0**63)
-    paired = pairs.select("user", draws, F.array("item")).toDF("key", "features", "partners")
-    return _Side(paired, _gram(pairs.select("user").distinct().withColumn("features", draws), training.dimensions))
-
-
-def _gram(vectors: DataFrame, size: int) -> np.ndarray:
-    """The summed outer products of the column ``features``."""
-
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (as_matrix(batch["features"]) for batch in batches)
-        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
-        yield pa.record_batch({"numbers": _as_lists(gram[None])})
-
-    return _sum_of_shares(vectors.select("features").mapInArrow(share, "numbers array<double>"), size)
-
-
-def _sums_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[_Sums]:
-    """Sum sorted rows of ``(key, partner, features, whole)``. Only whole keys are carried from batch to batch.
-
-    With a 1 appended to every vector, the outer products also hold the vectors' sum and their number.
-    """
-    held = None
-    for batch in batches:
-        keys, starts = np.unique(batch["key"].to_numpy(), return_index=True)
-        is_whole = batch["whole"].to_numpy(zero_copy_only=False)[starts]
-        extended = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
-        moments = np.stack([own.T @ own for own in np.split(extended, starts[1:])])
-        partners, offsets = batch["partner"], np.append(starts, batch.num_rows)
-        if held and is_whole[0] and held.keys[-1] == keys[0]:
-            moments[0] += held.moments[-1]
-            offsets[1:] += len(held.partners[-1])
-            partners = pa.concat_arrays([held.partners[-1].values, partners])
-            held = _Sums(*(column[:-1] for column in held))
-        if held:
-            yield held
-        held = _Sums(keys, is_whole, moments, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), partners))
-    if held:
-        yield held
-
-
-def _least_squares(gram: np.ndarray, training: Training, moments: np.ndarray) -> np.ndarray:
-    penalty = training.regularization * moments[:, -1:, -1:] * np.eye(len(gram))
-    system = gram + training.confidence * moments[:, :-1, :-1] + penalty
-    return np.linalg.solve(system, (1 + training.confidence) * moments[:, :-1, -1:])[:, :, 0]
-
-
-def _results(kind: str, keys: np.ndarray, numbers: np.ndarray, partners: pa.Array) -> pa.RecordBatch:
-    kinds = pa.repeat(kind, len(keys))
-    return pa.record_batch({"kind": kinds, "key": keys, "numbers": _as_lists(numbers), "partners": partners})
-
-
-def _sum_of_shares(shares: DataFrame, size: int) -> np.ndarray:
-    """The sum of one small matrix per task."""
-    return np.reshape([row.numbers for row in shares.collect()], (-1, size, size)).sum(axis=0)
-
-
-def _summed(lists: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(lists)))).alias(lists)
-
-
-def _as_lists(rows: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(rows.ravel(), math.prod(rows.shape[1:])).cast(pa.list_(pa.float64()))
+    """All users or all items. ``blocks`` is stored, and has one row of ``(number, keys, routes)`` per block."""
+
+    name: str
+    blocks: DataFrame
+    n_blocks: int
+    training: Training
+
+    def random_vectors(self) -> DataFrame:
+        places = F.sequence(F.lit(0), F.lit(self.training.dimensions - 1))
+        draws = F.transform(places, lambda place: F.xxhash64(F.lit(self.training.seed), place, self.name) / 2.0**63)
+        return self.blocks.select(F.explode("keys").alias(self.name)).withColumn("features", draws)
+
+    def offer(self, vectors: DataFrame) -> DataFrame:
+        """The parcels that carry given vectors to the other side. Those without any pair count in the Gram matrix."""
+        name, n_blocks = self.name, self.n_blocks
+
+        def pack(given: pa.Table, block: pa.Table) -> pa.Table:
+            given = given.sort_by(name)
+            matrix = as_matrix(given["features"].combine_chunks()).astype(np.float32)
+            routes, paired = Routes(), matrix[:0]
+            if block.num_rows:
+                routes, paired = _routes_of(block), matrix[pc.index_in(block["keys"][0].values, given[name]).to_numpy()]
+            return pack_parcels(given["block"][0].as_py(), routes, paired, gram_matrix(matrix), n_blocks)
+
+        placed = vectors.select(_block_of(name, n_blocks).alias("block"), name, "features")
+        return self._per_block(placed, ["keys", "routes"], pack, _PARCELS)
+
+    def step(self, parcels: DataFrame) -> DataFrame:
+        """Solve this side from the other's parcels, and return the parcels that answer them."""
+        n_blocks, weights = self.n_blocks, (self.training.confidence, self.training.regularization)
+
+        def answer(received: pa.Table, block: pa.Table) -> pa.Table:
+            if not block.num_rows:
+                return received.schema.empty_table()
+            routes = _routes_of(block)
+            vectors, _ = solve_block(routes, received["parcel"].to_pylist(), *weights)
+            return pack_parcels(block["number"][0].as_py(), routes, vectors, gram_matrix(vectors), n_blocks)
+
+        return self._per_block(parcels, ["routes"], answer, _PARCELS)
+
+    def vectors(self, parcels: DataFrame) -> DataFrame:
+        """Solve this side from the other's parcels, and return one row per key."""
+        names = [self.name, "n_partners", "features"]
+        size, weights = self.training.dimensions, (self.training.confidence, self.training.regularization)
+
+        def listed(received: pa.Table, block: pa.Table) -> pa.Table:
+            vectors, n_partners = np.empty((0, size), np.float32), np.empty(0, np.int64)
+            if block.num_rows:
+                vectors, n_partners = solve_block(_routes_of(block), received["parcel"].to_pylist(), *weights)
+            features = pa.FixedSizeListArray.from_arrays(vectors.ravel(), size).cast(pa.list_(pa.float32()))
+            return pa.table([block["keys"].combine_chunks().flatten(), n_partners, features], names)
+
+        key_type = self.blocks.schema["keys"].dataType.elementType.simpleString()
+        schema = f"{self.name} {key_type}, n_partners bigint, features array<float>"
+        return self._per_block(parcels, ["keys", "routes"], listed, schema)
+
+    def _per_block(
+        self, rows: DataFrame, columns: list[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        # The aliases let Spark tell this use of the blocks from the earlier ones. All of them share one shuffle.
+        blocks = self.blocks.selectExpr(*[f"{name} AS {name}" for name in ["number", *columns]])
+        return rows.groupBy("block").cogroup(blocks.groupBy("number")).applyInArrow(work, schema)
+
+
+def _routed_sides(pairs: DataFrame, n_rows: int, training: Training) -> list[_Side]:
+    """The users and the items, in enough blocks for that many rows."""
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, -(-n_rows // training.pairs_per_task), min(cores, math.isqrt(n_rows // _MIN_PAIRS_PER_PARCEL)))
+    for name in _OTHER_SIDE:
+        pairs = _with_hot_flag(pairs, name, training.pairs_per_task if n_rows > training.pairs_per_task else None)
+
+    def plan(rows: pa.Table) -> pa.Table:
+        keys, routes = plan_routes(rows, n_blocks)
+        listed = pa.ListArray.from_arrays([0, len(keys)], keys)
+        return pa.table({"number": rows["number"][:1], "keys": listed, "routes": [routes.packed()]})
+
+    def routed(name: str) -> _Side:
+        schema = f"number int, keys array<{pairs.schema[name].dataType.simpleString()}>, routes binary"
+        by_block = _seen_from(name, pairs, n_blocks).repartition(n_blocks, "number").groupBy("number")
+        return _Side(name, materialize(by_block.applyInArrow(plan, schema)), n_blocks, training)
+
+    return map_together(pairs.sparkSession, routed, _OTHER_SIDE)
+
+
+def _with_hot_flag(pairs: DataFrame, name: str, most_pairs: int | None) -> DataFrame:
+    flag = f"{name}_is_hot"
+    if most_pairs is None:
+        return pairs.withColumn(flag, F.lit(False))
+    hot = pairs.groupBy(name).agg((F.count("*") > most_pairs).alias(flag)).where(flag)
+    return lookup_join(pairs, materialize(hot), name, "left").fillna({flag: False})
+
+
+def _seen_from(name: str, pairs: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows from which the blocks of one side plan their routes. A hot key has about one per block."""
+    other = _OTHER_SIDE[name]
+    rows = pairs.select(
+        _block_of(name, n_blocks).alias("number"),
+        F.col(name).alias("key"),
+        F.col(f"{name}_is_hot").alias("is_hot"),
+        F.when(~F.col(f"{name}_is_hot") | F.col(f"{other}_is_hot"), F.col(other)).alias("partner"),
+        _block_of(other, n_blocks).alias("partner_block"),
+        F.col(f"{other}_is_hot").alias("partner_is_hot"),
+    )
+    return rows.where("NOT is_hot").union(rows.where("is_hot").distinct())
+
+
+def _block_of(name: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(n_blocks)).cast("int")
+
+
+def _routes_of(block: pa.Table) -> Routes:
+    return Routes.unpacked(block["routes"][0].as_py())

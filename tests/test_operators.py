@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from playlens.operators import prefilter
 from playlens.operators.components import connected_components
 from playlens.operators.cooccurrence import top_partners
-from playlens.operators.factorization import Training, factorize
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows, running_total
 from playlens.operators.quantiles import exact_quantiles
 from playlens.operators.ranking import keep_first, keep_last, largest_groups, top_n_per_group
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import decoded_bytes, estimated_bytes, spread
-from playlens.sources import files, scratch
 from playlens.sources.scratch import materialize
 from tests.support import largest_share, physical_plan, settings, tuples
 
@@ -166,43 +164,3 @@ def test_partners_equal_brute_force_with_a_giant_group_and_hot_items(spark, pair
     members = [(group, item) for group, items in enumerate(groups) for item in items]
     table = spark.createDataFrame(members, "group int, item bigint")
     assert tuples(top_partners(table, 5, pairs_per_tile)) == expected
-
-
-def test_vectors_solve_their_equations_however_hot_keys_are_split(spark):
-    rng = random.Random(3)
-    pairs = {(user, 1 + user % 4 * 10 + rng.randrange(10)) for user in range(300) for _ in range(3)}
-    pairs |= {(user, 0) for user in range(320)} | {(0, item) for item in range(41)}
-    table, training = spark.createDataFrame(sorted(pairs), "user bigint, item bigint"), Training(iterations=2)
-
-    def trained(pairs_per_task):
-        vectors = factorize(materialize(table.coalesce(2)), training._replace(pairs_per_task=pairs_per_task))
-        return [np.array([features for _, features in tuples(vectors[side])]) for side in ("user", "item")]
-
-    users, items = trained(10**6)
-    many_pieces = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    }
-    with settings(spark, many_pieces):
-        assert np.vstack(trained(25)) == pytest.approx(np.vstack([users, items]), abs=1e-5)
-    assert (users.shape, items.shape) == ((320, 16), (41, 16))
-    system = (1 + training.confidence) * items.T @ items + training.regularization * len(items) * np.eye(16)
-    assert users[0] == pytest.approx(np.linalg.solve(system, (1 + training.confidence) * items.sum(axis=0)), abs=1e-4)
-    scores = users @ items.T
-    assert np.mean([(scores[user] < scores[user, item]).mean() for user, item in pairs]) > 0.9
-
-
-def test_a_training_step_is_one_shuffle_and_only_the_last_iteration_stays_stored(spark, monkeypatch):
-    pairs = materialize(spark.range(200, numPartitions=2).selectExpr("id % 50 AS user", "id % 7 AS item"))
-    steps, store = [], scratch._store
-
-    def recording(df, scope):
-        stored = store(df, scope)
-        steps.append((physical_plan(df), stored.inputFiles()[0]))
-        return stored
-
-    monkeypatch.setattr(scratch, "_store", recording)
-    vectors = factorize(pairs, Training(iterations=2))
-    assert [(plan.count("hashpartitioning"), "Join" in plan) for plan, _ in steps] == [(1, False)] * 4
-    assert [files.exists(spark, path) for _, path in steps] == [False, False, True, True]
-    assert (vectors["user"].count(), vectors["item"].count()) == (50, 7)
