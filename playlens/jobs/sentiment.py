@@ -129,7 +129,8 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _with_language_labels(texts: DataFrame, data: Tables) -> DataFrame:
-    labelled = texts.withColumn("label", inputs.glossary(data).clear_language(F.col("review")))
+    known = inputs.glossary(data).with_senses(texts)
+    labelled = known.withColumn("label", language.clear_language(F.col("senses"))).drop("senses")
     return labelled.withColumn("split", text_classifier.review_split(F.col("label").isNotNull()))
 
 

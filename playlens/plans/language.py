@@ -1,17 +1,16 @@
-"""Which language a review is in, and its text in English. With the glossary, no text leaves the task that reads it."""
+"""Which language a review is in, and its text in English."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import once
 from playlens.functions.text import token_gaps, tokens, tokens_as_typed
+from playlens.operators.dictionary import Dictionary
 from playlens.operators.sizing import spread
-from playlens.operators.word_map import WordMap
 
 ENGLISH = "en"
 
@@ -25,90 +24,83 @@ Translator = Callable[[DataFrame], DataFrame]
 
 
 class Glossary:
-    """Column expressions that use a table of ``(token, lang, english)``."""
+    """A table of ``(token, lang, english)`` of any size."""
 
     def __init__(self, words: DataFrame):
-        self.words = words
+        senses = F.sort_array(F.collect_set(F.struct("lang", "english"))).alias("value")
+        self._dictionary = Dictionary(words.dropna(subset="lang").groupBy(F.col("token").alias("word")).agg(senses))
 
-    def ranked_languages(self, review: Column) -> Column:
-        """``(n_tokens, ranking)``, which has the ``hits`` of each ``lang`` with any, most first, then by code."""
+    def with_senses(self, texts: DataFrame) -> DataFrame:
+        """Add ``senses``: for each token of the ``review``, the list of its ``(lang, english)``, or null."""
+        return self._dictionary.look_up(texts, ["review_id"], tokens(F.col("review")), "senses")
 
-        def ranking(found: Column) -> Column:
-            def tally(lang: Column) -> Column:
-                hits = F.size(found) - F.size(F.array_remove(found, lang))
-                return F.struct((-hits).alias("order"), lang.alias("lang"), hits.alias("hits"))
 
-            return F.sort_array(F.transform(F.array_distinct(found), tally))
+def review_texts(reviews: DataFrame) -> DataFrame:
+    """``(review_id, review)``, laid out for tokenizing."""
+    return spread(reviews.select("review_id", "review"), "review_id")
 
-        def counted(all_tokens: Column) -> Column:
-            found = F.flatten(F.array_compact(F.transform(all_tokens, self._languages.get)))
-            return F.struct(F.size(all_tokens).alias("n_tokens"), once(found, ranking).alias("ranking"))
 
-        return once(tokens(review), counted)
+def ranked_languages(senses: Column) -> Column:
+    """The ``hits`` of each ``lang`` with any, most first, then by code. A token is a hit for each of its languages."""
 
-    def language(self, review: Column) -> Column:
-        """The language whose words a review uses most; null if it uses none."""
-        return F.get(self.ranked_languages(review)["ranking"], 0)["lang"]
+    def ranking(found: Column) -> Column:
+        def tally(lang: Column) -> Column:
+            hits = F.size(found) - F.size(F.array_remove(found, lang))
+            return F.struct((-hits).alias("order"), lang.alias("lang"), hits.alias("hits"))
 
-    def clear_language(self, review: Column) -> Column:
-        """The language of a review if there can be little doubt of it, else null."""
+        return F.sort_array(F.transform(F.array_distinct(found), tally))
 
-        def leader(ranking: Column) -> Column:
-            first, second = F.get(ranking, 0), F.get(ranking, 1)
-            return F.when(first["hits"] >= F.greatest(CLEAR_LEAD * second["hits"], F.lit(CLEAR_HITS)), first["lang"])
+    return once(F.flatten(F.array_compact(senses))["lang"], ranking)
 
-        return once(self.ranked_languages(review)["ranking"], leader)
 
-    def translation(self, review: Column, lang: Column) -> Column:
-        """``(text, n_replaced)``, word by word. Unknown words and everything between words stay as they are."""
+def likeliest_language(senses: Column) -> Column:
+    """The language whose words a review uses most; null if it uses none."""
+    return F.get(ranked_languages(senses), 0)["lang"]
 
-        def looked_up(typed: Column) -> Column:
-            english = once(F.concat_ws(" ", lang, F.lower(typed)), self._english.get)
-            return F.struct(typed.alias("typed"), english.alias("english"))
 
-        def rewritten(words: Column) -> Column:
-            def piece(gap: Column, word: Column) -> Column:
-                return F.concat(gap, F.coalesce(word["english"], word["typed"], F.lit("")))
+def clear_language(senses: Column) -> Column:
+    """The language of a review if there can be little doubt of it, else null."""
 
-            text = F.array_join(F.zip_with(token_gaps(review), words, piece), "")
-            return F.struct(text.alias("text"), F.size(F.array_compact(words["english"])).alias("n_replaced"))
+    def leader(ranking: Column) -> Column:
+        first, second = F.get(ranking, 0), F.get(ranking, 1)
+        return F.when(first["hits"] >= F.greatest(CLEAR_LEAD * second["hits"], F.lit(CLEAR_HITS)), first["lang"])
 
-        return once(F.transform(tokens_as_typed(review), looked_up), rewritten)
+    return once(ranked_languages(senses), leader)
 
-    @cached_property
-    def _languages(self) -> WordMap:
-        listed = self.words.groupBy("token").agg(F.collect_set("lang").alias("languages"))
-        return WordMap(listed, F.col("token"), F.col("languages"))
 
-    @cached_property
-    def _english(self) -> WordMap:
-        return WordMap(self.words, F.concat_ws(" ", "lang", "token"), F.col("english"))
+def word_by_word(review: Column, senses: Column, lang: Column) -> Column:
+    """``(text, n_replaced)``. Unknown words and everything between words stay as they are."""
 
+    def in_english(of_token: Column) -> Column:
+        return F.get(F.filter(of_token, lambda sense: sense["lang"] == lang), 0)["english"]
 
-def review_texts(reviews: DataFrame) -> DataFrame:
-    """``(review_id, review)``, laid out for tokenizing."""
-    return spread(reviews.select("review_id", "review"), "review_id")
+    def rewritten(english: Column) -> Column:
+        words = F.zip_with(english, tokens_as_typed(review), lambda new, typed: F.coalesce(new, typed))
+        text = F.array_join(F.zip_with(token_gaps(review), words, lambda gap, word: F.concat_ws("", gap, word)), "")
+        return F.struct(text.alias("text"), F.size(F.array_compact(english)).alias("n_replaced"))
+
+    return once(F.transform(senses, in_english), rewritten)
 
 
 def detect_language(texts: DataFrame, glossary: Glossary) -> DataFrame:
-    """``(review_id, lang, hits, n_tokens)``. A token of several languages is a hit for each."""
-    counted = texts.select("review_id", F.inline(F.array(glossary.ranked_languages(F.col("review")))))
-    first = F.get("ranking", 0)
-    return counted.select(
-        "review_id", first["lang"].alias("lang"), F.coalesce(first["hits"], F.lit(0)).alias("hits"), "n_tokens"
-    )
+    """``(review_id, lang, hits, n_tokens)``."""
+    senses = F.col("senses")
+    leader = F.inline_outer(F.slice(ranked_languages(senses), 1, 1))
+    ranked = glossary.with_senses(texts).select("review_id", leader, F.size(senses).alias("n_tokens"))
+    return ranked.drop("order").fillna({"hits": 0})
 
 
 def translate(detected: DataFrame, translator: Glossary | Translator) -> DataFrame:
     """``(review_id, lang, text, n_replaced, translated)`` for every row of ``(review_id, lang, review)``.
 
     Only reviews detected as another language than English reach the translator. All others, and those it
-    fails on, keep their text.
+    fails on, keep their text. A glossary uses the rows' ``senses`` if they have been looked up already.
     """
     is_foreign = F.coalesce(F.col("lang") != ENGLISH, F.lit(False))
     if isinstance(translator, Glossary):
-        translation = F.when(is_foreign, F.array(translator.translation(F.col("review"), F.col("lang"))))
-        attempted = detected.select("*", F.inline_outer(translation))
+        known = detected if "senses" in detected.columns else translator.with_senses(detected)
+        translation = F.when(is_foreign, F.array(word_by_word(F.col("review"), F.col("senses"), F.col("lang"))))
+        attempted = known.select("*", F.inline_outer(translation))
     else:
         foreign = detected.where(is_foreign).select("review_id", "lang", "review")
         results = translator(foreign)

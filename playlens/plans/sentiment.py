@@ -12,9 +12,10 @@ from playlens.functions.arrays import cut, once
 from playlens.functions.numbers import nan_to_null
 from playlens.functions.sentiment import NEUTRAL, SCORES, is_labelled, label_from_scores
 from playlens.functions.text import EMPTY_REVIEW, tokens
-from playlens.operators.word_map import WordMap
+from playlens.operators.dictionary import Dictionary
 from playlens.plans import language
 from playlens.plans.language import Glossary, Translator
+from playlens.sources.scratch import materialize
 
 # The tokens that fit a 512-token model beside its two markers.
 CHUNK_TOKENS = 510
@@ -39,17 +40,19 @@ class SentimentModel(NamedTuple):
 
 def lexicon_model(lexicon: DataFrame) -> SentimentModel:
     """Scores a chunk by the shares of its opinion words' weights. A chunk without any fails."""
-    weights = WordMap(lexicon, F.col("token"), F.struct(*SCORES))
+    weights = Dictionary(lexicon.select("token", F.struct(*SCORES)).toDF("word", "value"))
 
     def summed(found: Column) -> Column:
         start = F.lit(0).cast("bigint")
         return F.array(F.struct(*[F.aggregate(found[name], start, lambda a, b: a + b).alias(name) for name in SCORES]))
 
     def score(chunks: DataFrame) -> DataFrame:
-        sums = F.inline(once(F.array_compact(F.transform("tokens", weights.get)), summed))
+        chunks = chunks if weights.fits_the_map() else materialize(chunks)
+        weighed = weights.look_up(chunks, ["review_id", "chunk"], F.col("tokens"), "weights")
+        sums = F.inline(once(F.array_compact("weights"), summed))
         total = sum(map(F.col, SCORES))
         shares = [F.when(total > 0, F.col(name) / total).alias(name) for name in SCORES]
-        return chunks.select("review_id", "chunk", sums).select("review_id", "chunk", *shares)
+        return weighed.select("review_id", "chunk", sums).select("review_id", "chunk", *shares)
 
     return SentimentModel(score)
 
@@ -87,7 +90,8 @@ def classify(reviews: DataFrame, texts: DataFrame, model: SentimentModel) -> Dat
 
 def in_english(reviews: DataFrame, glossary: Glossary, translator: Translator | None = None) -> DataFrame:
     """Detect every review's language with the glossary and translate it, by default with the glossary too."""
-    detected = language.review_texts(reviews).withColumn("lang", glossary.language(F.col("review")))
+    known = glossary.with_senses(language.review_texts(reviews))
+    detected = known.withColumn("lang", language.likeliest_language(F.col("senses")))
     return language.translate(detected, translator or glossary)
 
 

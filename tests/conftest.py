@@ -11,8 +11,8 @@ FOR_TINY_TABLES = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "1m",
     "spark.log.level": "ERROR",
-    # No query here runs long enough to repay the optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # No query here runs long enough to repay the optimizing compiler, or a large young generation.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn200m",
     "spark.driver.memory": "2g",
 }
 

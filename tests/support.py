@@ -102,6 +102,27 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(df: DataFrame) -> list:
+    """The nodes of the plan that ran when ``df`` was collected."""
+
+    def below(step) -> list:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children = step.children()
+        return [step, *[lower for place in range(children.size()) for lower in below(children.apply(place))]]
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(df: DataFrame, column: str) -> int:
+    """How many rows with that column were shuffled when ``df`` was collected."""
+    shuffles = [step for step in executed_steps(df) if step.nodeName() == "Exchange"]
+    carrying = [step for step in shuffles if column in list(step.schema().fieldNames())]
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

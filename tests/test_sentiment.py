@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from playlens.jobs import ingest, sentiment, sentiment_sql
 from playlens.jobs.handover import reviews_csv_round_trip
 from playlens.models.translation_service import service_translator
-from playlens.operators import word_map
 from playlens.plans import language
 from playlens.plans.sentiment import SentimentModel
 from playlens.sources.tables import Tables
@@ -125,12 +124,6 @@ def test_the_language_detector_is_right_on_reviews_that_it_did_not_learn_from(sp
     assert mean(right["unlabelled"]) >= 0.8
 
 
-def test_a_word_list_of_unchecked_size_is_refused(spark, few_reviews, monkeypatch):
-    monkeypatch.setattr(word_map, "MAX_WORDS", 2)
-    with pytest.raises(ValueError, match="at most 2 words"):
-        sentiment.detect_language(spark, few_reviews)
-
-
 def test_the_sentiment_classifier_beats_the_commonest_label_without_seeing_test_labels(spark, medium_dir, tmp_path):
     reviews = {row["review_id"]: row for row in read_table(medium_dir, "reviews")}
     found = tuples(sentiment.train_sentiment_classifier(spark, medium_dir))
