@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOT_BITS = 20
@@ -21,7 +21,7 @@ _BITS_PER_KEY = 3
 
 
 def possible_matches(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int = SLOT_BITS) -> DataFrame:
-    """Every row of ``wide`` whose key is in ``narrow``, and a few others. The key columns must agree in type.
+    """Every row of ``wide`` whose key is in ``narrow``, and a few others.
 
     With five keys to each of the filter's ``2 ** slot_bits`` words, about one other row in a hundred passes.
     """
@@ -50,7 +50,7 @@ def _keeping_unmatched(wide: DataFrame, narrow: DataFrame, on: Sequence[str], ho
 
 
 def _marked(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int) -> DataFrame:
-    digest = F.xxhash64(*on)
+    digest = F.xxhash64(*[_comparable(name, wide, narrow) for name in on])
     slot = F.shiftrightunsigned(digest, 64 - slot_bits)
     places = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY)]
     flags = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
@@ -59,3 +59,10 @@ def _marked(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: in
     probed = wide.join(F.broadcast(words), slot == F.col("_slot"), "left")
     possible = F.coalesce("_word", F.lit(0)).bitwiseAND(bits) == bits
     return probed.select(*wide.columns, possible.alias("_possible"))
+
+
+def _comparable(key: str, wide: DataFrame, narrow: DataFrame) -> Column:
+    """A key in the type in which Spark compares both sides. Equal values of different types do not hash alike."""
+    if wide.schema[key].dataType == narrow.schema[key].dataType:
+        return F.col(key)
+    return F.col(key).cast(wide.select(key).union(narrow.select(key)).schema[0].dataType)

@@ -18,7 +18,7 @@ from playlens.operators.ranking import keep_first, keep_last, largest_groups, to
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import decoded_bytes, estimated_bytes, spread
 from playlens.sources.scratch import materialize
-from tests.support import largest_share, physical_plan, settings, tuples
+from tests.support import largest_share, physical_plan, tuples
 
 
 @pytest.fixture
@@ -81,6 +81,14 @@ def test_prefiltered_joins_equal_plain_ones(spark, monkeypatch, slot_bits):
     assert passed < 200 if slot_bits == 20 else passed > 800
 
 
+@pytest.mark.parametrize("types", [("bigint", "int"), ("smallint", "double"), ("string", "bigint")], ids="_and_".join)
+def test_prefiltered_joins_match_keys_of_different_types(spark, types):
+    wide = spark.range(300, numPartitions=1).selectExpr(f"CAST(id AS {types[0]}) AS key", "id AS payload")
+    narrow = spark.range(100, numPartitions=1).selectExpr(f"CAST(id AS {types[1]}) AS key", "-id AS finding")
+    for join, how in ((prefilter.inner_join, "inner"), (prefilter.left_join, "left"), (prefilter.anti_join, "anti")):
+        assert tuples(join(wide, narrow, ["key"])) == tuples(wide.join(narrow, "key", how))
+
+
 def test_a_filter_with_five_keys_to_a_word_stops_nearly_all_other_rows(spark):
     strangers, members = spark.range(10**6, 10**6 + 50_000), spark.range(5 * 2**10)
     assert prefilter.possible_matches(strangers, members, ["id"], slot_bits=10).count() < 0.02 * 50_000
