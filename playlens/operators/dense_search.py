@@ -3,7 +3,8 @@
 A score is at most the product of the two lengths. So every query first meets a bounded number of the longest
 entries, which sets a bar, and then only the entries that are long enough to reach it (after Teflioudi, Gemulla
 and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Learned vectors differ widely in
-length, and most queries end early. Vectors of one length cannot be pruned, and are compared tile by tile.
+length, and most queries end early. The others raise their bars among the entries that point their own way, and then
+visit only the ``cones`` that can still reach them. That also prunes vectors of one length.
 
 The approximate search uses that queries which point the same way want the same entries. A sample of the queries is
 searched exactly, for a shortlist each, and every query is compared only with the shortlists of the nearest ones.
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import euclidean_length
 from playlens.operators import tiles
 from playlens.operators.blocks import DenseBlock, as_matrix
+from playlens.operators.cones import Cones
 from playlens.operators.sampling import sample_exactly
+from playlens.operators.sizing import spread
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
-# The shorter entries are searched in bands, each this much shorter than the one before; the last holds the rest.
+# The shorter entries are grouped in bands, each this much shorter than the one before; the last holds the rest.
 _BAND_RATIO = 1.15
 _LAST_BAND = 40
 
@@ -74,12 +77,19 @@ def top_dot_products(
     shortest_needed = unsettled.agg(F.min("needed")).first()[0]
     if shortest_needed is None:
         return so_far
-    shorter = materialize(entries.where(F.col("length").between(shortest_needed, searched_down_to)))
-    # A query visits every band down to the length that it needs, so it misses nothing.
-    visits = unsettled.withColumn("bucket", F.explode(F.sequence(F.lit(0), _band("needed", searched_down_to))))
-    banded = shorter.withColumn("bucket", _band("length", searched_down_to))
-    hits = tiles.search_buckets(visits, banded, make_block, limits.block_rows, exclude)
-    return tiles.best_of(so_far.unionByName(hits), k, decimals)
+    shorter = entries.where(F.col("length").between(shortest_needed, searched_down_to))
+    cones = Cones(materialize(shorter.withColumn("band", _band("length", searched_down_to))), limits)
+
+    def improved(best: DataFrame, visitors: DataFrame) -> DataFrame:
+        visits = visitors.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        hits = tiles.search_buckets(visits, cones.entries, make_block, limits.block_rows, exclude)
+        return tiles.best_of(best.unionByName(hits), k, decimals)
+
+    at_home = materialize(unsettled.withColumn("buckets", cones.home_buckets()))
+    so_far = materialize(improved(so_far, at_home))
+    elsewhere = F.array_except(cones.promising_buckets(), "buckets")
+    barred = spread(materialize(tiles.with_raised_bars(at_home, so_far, k, decimals)))
+    return improved(so_far, materialize(barred.withColumn("buckets", elsewhere)))
 
 
 def approximate_top_dot_products(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from playlens.jobs import similar_games, similar_games_sql
-from playlens.operators import dense_search, sparse_search
+from playlens.operators import dense_search, sparse_search, tiles
 from playlens.operators.dense_search import approximate_top_dot_products, top_dot_products
 from playlens.operators.sparse_search import approximately_most_similar, at_least_as_similar, most_similar
 from playlens.operators.tiles import Limits
@@ -81,6 +81,30 @@ def test_excluded_entries_are_passed_over(spark, dense, limits):
     assert_same_rows(found, best(dense @ dense.T, range(240), 5, lambda *hit: hit[:2] not in excluded))
 
 
+def test_clustered_unit_vectors_visit_few_buckets_and_lose_nothing(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(15, 24))[rng.integers(15, size=3000)] + 0.15 * rng.normal(size=(3000, 24))
+    vectors[:20] = rng.normal(size=(20, 24))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+    compared, search = [], tiles.search_buckets
+
+    def counting(visits, entries, *others):
+        compared.append(visits.join(entries.groupBy("bucket").count(), "bucket").groupBy().sum("count").first()[0])
+        return search(visits, entries, *others)
+
+    monkeypatch.setattr(tiles, "search_buckets", counting)
+    queries = dense_table(spark, "query", range(300), vectors[::10])
+    found = top_dot_products(queries, dense_table(spark, "entry", range(3000), vectors), 5, limits=Limits(2000, 64))
+    assert_same_rows(found, best(vectors[::10] @ vectors.T, range(3000), 5))
+    assert sum(compared) < 0.15 * 300 * 3000
+
+
+def test_queries_that_point_away_from_all_entries_get_the_least_bad(spark, dense):
+    entries, asking = np.abs(dense[2:]), -np.abs(dense[:30])
+    tables = dense_table(spark, "query", range(30), asking), dense_table(spark, "entry", range(238), entries)
+    assert_same_rows(top_dot_products(*tables, 5, limits=Limits(60, 16)), best(asking @ entries.T, range(238), 5))
+
+
 def test_stopping_early_in_a_large_block_loses_nothing(spark, dense):
     rng = np.random.default_rng(6)
     many = (rng.normal(size=(7000, 6)) * rng.uniform(0.7, 1, size=(7000, 1))).astype(np.float32)
