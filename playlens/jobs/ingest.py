@@ -12,6 +12,7 @@ from playlens.concurrency import map_together
 from playlens.functions.dates import DUMP_YEAR
 from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.operators.joins import union_all
+from playlens.operators.sizing import spread
 from playlens.plans import catalog, dumps, libraries, reviews
 from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
@@ -62,7 +63,7 @@ def load_dump(data: Tables, out: Tables, name: str) -> DataFrame:
 
 def flatten_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """One untouched row per review in the review dump, to inspect a delivery before cleaning it."""
-    return reviews.flatten_reviews(dumps.parse_review_dump(Tables(spark, data_dir).read("review_dump")))
+    return reviews.flatten_reviews(dumps.parse_review_dump(spread(Tables(spark, data_dir).read("review_dump"))))
 
 
 def scan_game_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,4 +165,4 @@ def ingest_all_dumps(
 
 
 def _parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dumps.parse_game_dump(Tables(spark, data_dir).read("game_dump"))
+    return dumps.parse_game_dump(spread(Tables(spark, data_dir).read("game_dump")))

@@ -6,7 +6,7 @@ added. The ranges are stored first, because Spark samples their borders anew whe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +19,25 @@ from playlens.sources.scratch import materialize
 def number_rows(df: DataFrame, order: Sequence[Column | str], into: str) -> DataFrame:
     """Add the column ``into``, numbering all rows 1, 2, 3, ... in ``order``."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-    return number_runs(ranged, ["_range"], into).drop("_range")
+    return number_runs(materialize(count_steps(ranged)), ["_range"], into).drop("_range")
 
 
-def number_runs(
-    df: DataFrame, run: Sequence[str], into: str, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """Number rows that already lie in order, without shuffling them.
+def count_steps(df: DataFrame) -> DataFrame:
+    """Add ``_step``, which rises by one from row to row of a partition."""
+    return df.withColumn("_step", F.monotonically_increasing_id())
+
+
+def number_runs(marked: DataFrame, run: Sequence[str], into: str) -> DataFrame:
+    """Number stored rows that lay in order when they went through ``count_steps``, without shuffling them.
 
     A run is an unbroken stretch of one partition, such as a file split; the columns ``run`` identify and order
     the runs. One row per run is collected and broadcast, which is no more than Spark itself tracks per task.
-    A caller that has to ``store`` the rows anyway can do so here, and may add or change columns on the way.
     """
-    marked = store(df.withColumn("_step", F.monotonically_increasing_id()))
     runs = marked.groupBy(*run).agg(F.count("*").alias("rows"), F.min("_step").alias("first_step")).toArrow()
     runs = runs.sort_by([(name, "ascending") for name in run])
     rows = runs["rows"].to_numpy()
     shift = np.cumsum(rows) - rows + 1 - runs["first_step"].to_numpy()
-    shifts = df.sparkSession.createDataFrame(runs.select(list(run)).append_column("_shift", pa.array(shift)))
+    shifts = marked.sparkSession.createDataFrame(runs.select(list(run)).append_column("_shift", pa.array(shift)))
     number = F.col("_step") + F.col("_shift")
     return marked.join(F.broadcast(shifts), list(run)).select(*marked.drop("_step").columns, number.alias(into))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -10,10 +12,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 _SLOT_BYTES = 8
 
 # The stored bytes that make a task of parsing or tokenizing worth starting.
-_BYTES_PER_BUSY_TASK = 96 * 1024
+BYTES_PER_BUSY_TASK = 96 * 1024
 
-# Beyond this size an input has enough file splits of its own.
-_MAX_SPREAD_BYTES = 1024**3
+# The names of compressed files that one task has to read from start to end.
+UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|lz4|snappy|deflate)$"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -41,17 +43,23 @@ def shuffle_tasks(df: DataFrame) -> int:
     return df.sparkSession._jconf.defaultNumShufflePartitions()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to the cores before work that costs far more than reading it.
+    """Deal an input with few splits out to the cores, before work that costs far more than reading it.
 
-    Spark sizes tasks by bytes, so a few megabytes of text would be parsed on one core. A large input is
-    returned as it is.
+    Spark sizes tasks by bytes, so a few megabytes of text would be parsed on one core, and so would a compressed
+    file of any size. An input whose splits keep over half of the cores busy is returned as it is.
     """
-    size = estimated_bytes(df)
-    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
-    if tasks < 2 or size > _MAX_SPREAD_BYTES:
-        return df
-    return df.repartition(tasks, *keys)
+    spark, size = df.sparkSession, estimated_bytes(df)
+    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_PER_BUSY_TASK)
+    splits = max(1, size // split_bytes(spark))
+    if splits > 1 and len(paths := df._jdf.inputFiles()) < tasks and any(re.search(UNSPLITTABLE, p) for p in paths):
+        splits = len(paths)
+    return df.repartition(tasks, *keys) if 2 * splits <= tasks else df
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -13,7 +13,6 @@ from playlens.functions.dates import parse_posted
 from playlens.functions.literals import from_json_object, from_python_literal
 from playlens.functions.numbers import parse_id
 from playlens.functions.urls import id_from_url
-from playlens.operators.sizing import spread
 from playlens.sources.scratch import materialize
 
 BAD_LINE, SPARSE, NO_ID = "bad_line", "sparse", "no_id"
@@ -45,7 +44,7 @@ def parse_library_dump(lines: DataFrame) -> DataFrame:
 
 def parse_game_dump(lines: DataFrame, min_values: int = MIN_GAME_VALUES) -> DataFrame:
     """Decode lines that each hold one game as JSON. Adds ``game_id``, from the record or else from its URL."""
-    decoded = spread(lines).withColumn("record", from_json_object(F.col("line"), GAME_LINE))
+    decoded = lines.withColumn("record", from_json_object(F.col("line"), GAME_LINE))
     record = F.col("record")
     values = sum(record[name].isNotNull().cast("int") for name in decoded.schema["record"].dataType.names)
     game_id = parse_id(F.coalesce(record["id"], id_from_url(record["url"])))
@@ -102,7 +101,7 @@ def game_issues(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_user_lines(lines: DataFrame, schema: str, children: str) -> DataFrame:
-    decoded = spread(lines).withColumn("record", from_python_literal(F.col("line"), schema))
+    decoded = lines.withColumn("record", from_python_literal(F.col("line"), schema))
     elements = F.col("record")[children]
     return decoded.withColumns(
         {"n_records": F.coalesce(F.array_size(elements), F.lit(0)), "rejected": F.when(elements.isNull(), BAD_LINE)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +18,28 @@ from playlens.sources.versioned import VersionedTable
 
 
 class Release:
-    """The tables that were last published under ``root`` when this object was made. It never sees later ones."""
+    """The tables that were last published under ``root`` when this object was made, or those of release ``number``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``notes`` is what the jobs have recorded about the tables, such as how a model was trained.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
         self.spark, self.root = spark, root
-        latest = files.last_match(spark, self.manifest_path("*"))
+        latest = files.last_match(spark, self.manifest_path(f"{number:08d}" if number else "*"))
         manifest = json.loads(files.read_bytes(spark, latest)) if latest else {"number": 0, "versions": {}}
         self.number: int = manifest["number"]
         self.versions: dict[str, int] = manifest["versions"]
+        self.notes: dict[str, Any] = manifest.get("notes", {})
 
     def table(self, name: str) -> VersionedTable:
         """A published table, for reading."""
         return VersionedTable(self.spark, self.table_path(name), version=self.versions[name])
 
+    def require(self, *names: str) -> None:
+        """Raise unless all these tables are published."""
+        if missing := sorted(set(names) - self.versions.keys()):
+            raise FileNotFoundError(f"{self.root} holds no complete release: it lacks {', '.join(missing)}")
+
     def is_built_from(self, inputs: str, *names: str) -> bool:
         """Whether all these tables were published by drafts with this fingerprint of their inputs."""
         return all(name in self.versions and self.table(name).is_built_from(inputs) for name in names)
@@ -48,16 +58,17 @@ class Draft:
 
     def __init__(self, release: Release, inputs: str | None = None):
         self.release = release
-        self._notes = {"inputs": inputs or uuid.uuid4().hex, "after": release.number}
+        self.notes = dict(release.notes)
+        self._origin = {"inputs": inputs or uuid.uuid4().hex, "after": release.number}
         self._versions = dict(release.versions)
 
     def replace(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Make the result of ``build`` the whole table, and return it as stored."""
-        return self._stage(name, lambda table: table.replace(build(), **self._notes))
+        return self._stage(name, lambda table: table.replace(build(), **self._origin))
 
     def append(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Add the result of ``build`` to the published table, and return the whole."""
-        return self._stage(name, lambda table: table.append(build(), onto=self.release.versions[name], **self._notes))
+        return self._stage(name, lambda table: table.append(build(), onto=self.release.versions[name], **self._origin))
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be published."""
@@ -66,12 +77,12 @@ class Draft:
     def publish(self) -> None:
         """Make all staged tables visible at once. Fails if another draft has been published meanwhile."""
         number = self.release.number + 1
-        manifest = json.dumps({"number": number, "versions": self._versions})
+        manifest = json.dumps({"number": number, "versions": self._versions, "notes": self.notes})
         files.create(self.release.spark, self.release.manifest_path(f"{number:08d}"), manifest.encode())
 
     def _stage(self, name: str, write: Callable[[VersionedTable], DataFrame]) -> DataFrame:
         table = VersionedTable(self.release.spark, self.release.table_path(name))
-        if table.notes() != self._notes:
+        if table.notes() != self._origin:
             write(table)
         self._versions[name] = table.current_version()
         return self.read(name)

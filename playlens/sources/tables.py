@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from playlens import schemas
+from playlens.operators.sizing import spread
 from playlens.sources import files, scratch
 from playlens.sources.csv_files import read_csv, read_header, write_csv
 from playlens.sources.releases import Draft, Release
@@ -25,13 +26,13 @@ class Tables:
 
     A table called ``name`` is part of the folder's release, a versioned table ``name/``, or a file or folder
     ``name.parquet`` or ``name.csv``. A dump is a table of numbered lines, or text in ``name.txt``, ``name.json`` or
-    ``name.json.gz``. One object reads one release throughout, until it publishes the next itself.
+    ``name.json.gz``. One object reads one release, by default the latest, until it publishes the next itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release_number: int | None = None):
         self.spark = spark
         self.root = files.qualified(spark, str(root))
-        self.release = Release(spark, self.root)
+        self.release = Release(spark, self.root, release_number)
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> Tables:
@@ -80,9 +81,9 @@ class Tables:
         return read_lines(self.spark, path)
 
     def read_dump(self, name: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A dump as ``store`` decodes and stores it. Text files get their line numbers without a second copy."""
+        """A dump as ``store`` decodes and stores it, on all cores. Text gets its line numbers without a second copy."""
         path = self.locate(name)
-        return read_lines(self.spark, path, store) if path.endswith(_TEXT_SUFFIXES) else store(self.read(name))
+        return read_lines(self.spark, path, store) if path.endswith(_TEXT_SUFFIXES) else store(spread(self.read(name)))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the Parquet table ``name``, and return it as read back."""

@@ -1,17 +1,22 @@
-"""Text files as numbered lines."""
+"""Text files as numbered lines, in even shares for the tasks that decode them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.numbering import number_runs
+from playlens.operators.numbering import count_steps, number_runs
+from playlens.operators.sizing import BYTES_PER_BUSY_TASK, UNSPLITTABLE, split_bytes
 from playlens.sources.scratch import materialize
 
 _SPLIT = ("file_path", "file_block_start")
 
+# About how many bytes of text one byte of a compressed file holds.
+_EXPANSION = 6
+
 
 def read_lines(spark: SparkSession, path: str, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """``(line_no, line)`` for UTF-8 text files, plain or gzipped.
@@ -19,8 +24,43 @@ def read_lines(spark: SparkSession, path: str, store: Callable[[DataFrame], Data
     Lines are numbered from 1 in file order, through the files in the order of their names, however Spark
     splits and packs them into tasks. Only a line feed ends a line. Bytes that are not UTF-8 become U+FFFD.
     Before they have their numbers, the lines go through ``store``, whose added columns are kept.
+
+    A file that Spark cannot cut into fair shares, such as a large gzip file, is only unpacked by the task that reads
+    it. Its lines are dealt out before they reach ``store``. The lines of all other files are not shuffled.
     """
-    lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
-    located = lines.select(F.make_valid_utf8("line").alias("line"), *[f"_metadata.{name}" for name in _SPLIT])
-    numbered = number_runs(located, _SPLIT, "line_no", store)
+    text = spark.read.schema("line string").option("lineSep", "\n").text(path)
+    share, tasks = _plan_shares(spark, path)
+
+    def located(lines: DataFrame) -> DataFrame:
+        return count_steps(lines.select(F.make_valid_utf8("line").alias("line"), *map("_metadata.{}".format, _SPLIT)))
+
+    if tasks:
+        is_too_large = _bytes_read_in_one_piece(spark) > 2 * share
+        dealt = located(text.where(is_too_large)).repartition(tasks, "_step").union(located(text.where(~is_too_large)))
+    else:
+        dealt = located(text)
+    numbered = number_runs(store(dealt), _SPLIT, "line_no")
     return numbered.select("line_no", *numbered.drop("line_no", *_SPLIT).columns)
+
+
+def _plan_shares(spark: SparkSession, path: str) -> tuple[float, int]:
+    """The bytes of text that a task should decode, and the tasks for the files whose pieces are far larger."""
+    # One row per file, which is no more than Spark keeps to plan the scan. No content is read.
+    sizes = spark.read.format("binaryFile").load(path).select(_text_bytes(), _bytes_read_in_one_piece(spark)).toArrow()
+    whole, piece = (column.to_numpy() for column in sizes.columns)
+    share = min(split_bytes(spark), max(whole.sum() / spark.sparkContext.defaultParallelism, BYTES_PER_BUSY_TASK))
+    return float(share), math.ceil(whole[piece > 2 * share].sum() / share)
+
+
+def _text_bytes() -> Column:
+    return F.col("_metadata.file_size") * F.when(_is_unsplittable(), _EXPANSION).otherwise(1)
+
+
+def _bytes_read_in_one_piece(spark: SparkSession) -> Column:
+    """Spark gives plain files fair shares by itself, but cuts no piece smaller than the cost of opening a file."""
+    smallest_split = min(spark._jconf.filesOpenCostInBytes(), split_bytes(spark))
+    return F.when(_is_unsplittable(), _text_bytes()).otherwise(F.least(_text_bytes(), F.lit(smallest_split)))
+
+
+def _is_unsplittable() -> Column:
+    return F.col("_metadata.file_name").rlike(UNSPLITTABLE)

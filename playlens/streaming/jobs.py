@@ -13,6 +13,7 @@ from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.functions.text import digest
 from playlens.jobs import inputs
 from playlens.jobs.answers import store_answers
+from playlens.operators.sizing import spread
 from playlens.plans import answers, dumps, pages, playtime, reviews, sentiment, yearly
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
@@ -31,7 +32,7 @@ def stream_clean_reviews(
     table, quarantine = out.versioned("clean_reviews"), out.versioned("quarantine/arriving_reviews")
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        parsed = dumps.store_decoded(dumps.parse_review_dump(lines))
+        parsed = dumps.store_decoded(dumps.parse_review_dump(spread(lines)))
         if is_behind(quarantine, batch_id):
             quarantine.append(dumps.unusable_lines(parsed), batch=batch_id)
         if is_behind(table, batch_id):
