@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from playlens.functions.literals import from_python_literal, to_list_literal
 from playlens.functions.numbers import nan_to_null
+from playlens.operators.sizing import UNSPLITTABLE, estimated_bytes, split_bytes
+from playlens.sources.csv_records import csv_records
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -22,11 +24,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV files whose header matches ``schema``. Text may span lines; an unreadable list is null."""
+    """Read CSV files whose header matches ``schema``. Text may span lines; an unreadable list is null.
+
+    Spark gives such a file to one task, so a plain file that is larger than a split is cut into records first.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     lists = {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
     stored = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
     rows = spark.read.schema(stored).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    if estimated_bytes(rows) > split_bytes(spark):
+        is_plain = ~F.col("_metadata.file_name").rlike(UNSPLITTABLE)
+        is_large = is_plain & (F.col("_metadata.file_size") > split_bytes(spark))
+        text = spark.read.schema("line string").option("lineSep", "\n").text(path)
+        rows = rows.where(~is_large).union(_parsed(csv_records(text.where(is_large)), stored))
     return rows.select(
         [from_python_literal(F.col(name), lists[name]).alias(name) if name in lists else name for name in schema.names]
     )
@@ -37,6 +47,15 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    expected = ",".join(schema.names)
+    is_expected = F.lower(F.replace("record", F.lit('"'))) == expected.lower()
+    complaint = F.concat(F.lit(f"CSV header does not conform to the schema. Expected {expected} but found "), "record")
+    is_row = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(F.raise_error(complaint))
+    fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": _DIALECT["escape"]})
+    return records.where(is_row).select(F.inline(F.array(fields)))
+
+
 def _as_field(field: StructField) -> Column:
     column = F.col(field.name)
     if isinstance(field.dataType, ArrayType):
