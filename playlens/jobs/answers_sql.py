@@ -3,14 +3,20 @@
 from playlens.jobs.common_sql import KNOWN_PRICE, LABELS, digits_as_id, strip
 from playlens.jobs.pages_sql import ORPHAN_ITEMS, PAGE_FIELDS_AND_PRICES
 
-GENRE_PLAYTIME = f"""
+
+def genre_playtime(games: str) -> str:
+    """The playtime facts under the catalog ``games``."""
+    return f"""
 SELECT * FROM (
     SELECT user_id, id, unnest(genres) AS genre, year(release_date)::INT AS year, playtime_forever AS playtime
-    FROM user_items JOIN games USING (id)
+    FROM user_items JOIN {games} USING (id)
     WHERE item_name IS NOT NULL AND playtime_forever IS NOT NULL AND user_id IS NOT NULL AND release_date IS NOT NULL
 ) WHERE {strip("genre")} <> ''
 """
 
+
+GENRE_PLAYTIME = genre_playtime("games")
+
 PLAYTIME_BY_GENRE_YEAR = f"""
 SELECT genre, year, sum(playtime)::BIGINT AS playtime, count(*) AS n_rows FROM ({GENRE_PLAYTIME}) GROUP BY ALL
 """

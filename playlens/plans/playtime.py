@@ -11,6 +11,9 @@ from playlens.operators.ranking import keep_first
 from playlens.plans.libraries import is_engaged
 from playlens.sources.scratch import materialize
 
+# The facts are stored in slices that agree in these columns.
+SLICE = ("genre", "year")
+
 # Sketches with 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -24,6 +27,38 @@ def genre_playtime(user_items: DataFrame, games: DataFrame) -> DataFrame:
     return owned.select("user_id", "id", F.explode("genres").alias("genre"), "year", "playtime")
 
 
+def changed_slices(user_items: DataFrame, old_games: DataFrame, new_games: DataFrame) -> DataFrame:
+    """The ``(genre, year)`` whose facts differ between two catalogs, found without comparing any facts.
+
+    A slice holds the library rows of each game once for each time that the game lists the genre. So it changes
+    just if that number changes for a game that somebody owns.
+    """
+    before, after = (_placements(games).withColumn("n", F.lit(n)) for games, n in ((old_games, -1), (new_games, 1)))
+    moved = before.union(after).groupBy("id", *SLICE).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    return moved.join(_complete(user_items).select("id").distinct(), "id", "left_semi").select(*SLICE).distinct()
+
+
+def facts_of_slices(user_items: DataFrame, games: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows of ``genre_playtime`` that lie in some ``(genre, year)``. Other games' library rows join nothing."""
+    placed = lookup_join(_placements(games), slices, SLICE, "left_semi")
+    return lookup_join(_complete(user_items), placed, "id").select("user_id", "id", *SLICE, "playtime")
+
+
+def slice_changes(old: DataFrame, new: DataFrame, changed: DataFrame) -> DataFrame:
+    """Set the ``n_rows`` and ``playtime`` of every slice before and after side by side, and name its ``change``."""
+    key, totals = list(SLICE), ["n_rows", "playtime"]
+    old_totals = [f"old_{name}" for name in totals]
+    both = old.select(*key, *totals).toDF(*key, *old_totals).join(new.select(*key, *totals), key, "full")
+    change = (
+        F.when(F.col("old_n_rows").isNull(), "added")
+        .when(F.col("n_rows").isNull(), "removed")
+        .when(F.col("is_changed"), "changed")
+        .otherwise("unchanged")
+    )
+    marked = both.join(changed.withColumn("is_changed", F.lit(True)), key, "left")
+    return marked.select(*key, *old_totals, *totals, change.alias("change")).fillna(0)
+
+
 def playtime_by_game(user_items: DataFrame) -> DataFrame:
     """``(id, playtime, n_rows)`` over the complete library rows, which may be a stream."""
     return _complete(user_items).groupBy("id").agg(_total("playtime"), F.count("*").alias("n_rows"))
@@ -95,5 +130,9 @@ def _dated_genres(games: DataFrame) -> DataFrame:
     return dated.select("id", named.alias("genres"), F.year("release_date").alias("year"))
 
 
+def _placements(games: DataFrame) -> DataFrame:
+    return _dated_genres(games).select("id", F.explode("genres").alias("genre"), "year")
+
+
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)
