@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from playlens.concurrency import map_together
 from playlens.jobs import inputs
 from playlens.operators.joins import union_all
+from playlens.operators.numbering import number_rows
 from playlens.plans import exploration, interactions, libraries, playtime, words
+from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
 PREVIEW_ROWS = 5
@@ -103,6 +105,23 @@ def bigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.bigram_frequencies(data.read("reviews"), inputs.stop_words(data))
 
 
+@short_lived()
+def review_collocations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_score: float = words.PHRASE_SCORE
+) -> DataFrame:
+    """Find the reviews' phrases by collocation score, and give each its place in a cloud of phrases and words.
+
+    Stores all ``phrases``, ranked by score, and the 200 weighted terms of the ``word_cloud``.
+    """
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    word_counts, pair_counts = words.count_words_and_pairs(data.read("reviews"), inputs.stop_words(data))
+    found = materialize(words.phrases(word_counts, pair_counts, min_score))
+    ranked = out.write("phrases", number_rows(found, [F.desc("score"), "word1", "word2"], "rank"))
+    places = out.write("word_cloud", words.word_cloud(word_counts, found)).select("term", "rank")
+    in_cloud = F.concat_ws(" ", "word1", "word2") == F.col("term")
+    return ranked.drop("rank").join(F.broadcast(places.toDF("term", "cloud_rank")), in_cloud, "left").drop("term")
+
+
 def doubled_word_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that repeat a word, which a word cloud shows as spam."""
     return words.doubled_word_reviews(Tables(spark, data_dir).read("reviews"))

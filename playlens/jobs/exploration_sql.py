@@ -117,6 +117,41 @@ BIGRAM_FREQUENCIES = top(
     200,
 )
 
+_WITH_PHRASES = f"""
+WITH words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM (SELECT unnest({tokens("review")}) AS word FROM reviews)
+    WHERE {_is_topical("word")} GROUP BY word
+),
+pairs AS (
+    SELECT p.*, one.n::DOUBLE AS a, other.n::DOUBLE AS b, (SELECT sum(n) FROM words)::DOUBLE AS total
+    FROM (SELECT word1, word2, count(*) AS n FROM ({_ADJACENT_WORDS}) GROUP BY ALL) p
+    JOIN words one ON one.word = word1 JOIN words other ON other.word = word2
+),
+cells AS (
+    SELECT *, unnest([n, a - n, b - n, total - a - b + n]) AS cell,
+        unnest([a * b, a * (total - b), (total - a) * b, (total - a) * (total - b)]) AS margins
+    FROM pairs
+),
+phrases AS MATERIALIZED (
+    SELECT word1, word2, n,
+        2 * sum(CASE WHEN cell > 0 AND total NOT IN (a, b) THEN cell * ln(cell * total / margins) ELSE 0 END) AS score
+    FROM cells GROUP BY word1, word2, n HAVING score > 30
+),
+terms AS (
+    SELECT word1 || ' ' || word2 AS term, n FROM phrases
+    UNION ALL
+    SELECT word, (n - coalesce(lost, 0))::BIGINT FROM words LEFT JOIN (
+        SELECT word, sum(n) AS lost FROM (SELECT unnest([word1, word2]) AS word, n FROM phrases) GROUP BY word
+    ) USING (word)
+),
+cloud AS ({top("SELECT *, n / max(n) OVER () AS weight FROM terms WHERE n > 0", "n DESC, term", 200)})"""
+
+WORD_CLOUD = f"{_WITH_PHRASES} SELECT * FROM cloud"
+
+PHRASES = f"""{_WITH_PHRASES}
+SELECT phrases.*, rank AS cloud_rank FROM phrases LEFT JOIN cloud ON term = word1 || ' ' || word2
+"""
+
 DOUBLED_WORD_REVIEWS = rf"""
 SELECT review_id, user_id, item_id, first(word1 ORDER BY n DESC, word1) AS word, sum(n)::INT AS n_doublings, n_tokens
 FROM (SELECT *, count(*) AS n FROM ({_ADJACENT_WORDS}) WHERE word1 = word2 GROUP BY ALL)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import adjacent_pairs
 from playlens.functions.text import has_letter, tokens, tokens_as_typed
 from playlens.operators.joins import lookup_join
-from playlens.operators.ranking import largest_groups
+from playlens.operators.ranking import largest_groups, top_n
 from playlens.operators.sizing import spread
+from playlens.sources.scratch import materialize
 
 CLOUD_WORDS = 200
 
+# A pair of words whose log-likelihood ratio is above this counts as a phrase.
+PHRASE_SCORE = 30.0
+
 
 def without_stop_words(df: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``column`` is not a stop word."""
@@ -24,8 +28,7 @@ def word_frequencies(reviews: DataFrame, stop_words: DataFrame, n: int = CLOUD_W
     typed = spread(reviews.select("review")).select(F.explode(tokens_as_typed(F.col("review"))).alias("typed"))
     # Mentioning the count keeps the optimizer from moving the work on each spelling down to each occurrence.
     word = F.when(F.col("count") > 0, F.lower("typed")).alias("word")
-    ranked = _most_frequent(typed.groupBy("typed").count().select(word, "count"), ["word"], stop_words, n)
-    return ranked.withColumn("weight", F.col("n") / F.first("n").over(Window.orderBy("rank")))
+    return _weighed(_most_frequent(typed.groupBy("typed").count().select(word, "count"), ["word"], stop_words, n))
 
 
 def bigram_frequencies(reviews: DataFrame, stop_words: DataFrame, n: int = CLOUD_WORDS) -> DataFrame:
@@ -36,6 +39,52 @@ def bigram_frequencies(reviews: DataFrame, stop_words: DataFrame, n: int = CLOUD
     return ranked.withColumn("doubled", F.col("word1") == F.col("word2"))
 
 
+def count_words_and_pairs(reviews: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(word, n)`` and ``(word1, word2, n)`` for all words that carry a topic, from one pass over the texts."""
+    tokenized = spread(reviews.select("review")).select(tokens(F.col("review")).alias("word1"))
+    # Every token is counted with the one after it, the last with null. A word's own count is the sum over those.
+    with_next = F.arrays_zip("word1", F.slice("word1", 2, F.size("word1")).alias("word2"))
+    steps = tokenized.select(F.inline(with_next)).groupBy("word1", "word2").agg(F.count("*").alias("n"))
+    steps = _topical(materialize(steps), "word1", stop_words)
+    counts = materialize(steps.groupBy(F.col("word1").alias("word")).agg(F.sum("n").alias("n")))
+    return counts, _topical(steps, "word2", stop_words)
+
+
+def phrases(word_counts: DataFrame, pair_counts: DataFrame, min_score: float = PHRASE_SCORE) -> DataFrame:
+    """``(word1, word2, n, score)`` for the pairs that occur far more, or far less, often than chance would have it."""
+    pairs = pair_counts.withColumn("total", word_counts.agg(F.sum("n")).scalar())
+    for place in ("1", "2"):
+        pairs = lookup_join(pairs, word_counts.toDF(f"word{place}", f"n{place}"), f"word{place}")
+    score = log_likelihood_ratio(*[F.col(name).cast("double") for name in ("n", "n1", "n2", "total")])
+    return pairs.select("word1", "word2", "n", score.alias("score")).where(F.col("score") > min_score)
+
+
+def log_likelihood_ratio(together: Column, first: Column, second: Column, total: Column) -> Column:
+    """How unlikely it is that two words are independent, from the counts of the pair, of each word and of all words.
+
+    This is the G-test of their two-by-two table (Dunning, "Accurate Methods for the Statistics of Surprise and
+    Coincidence", 1993). Every cell is off its expected value by the same amount, which keeps the logarithms precise
+    among trillions of words.
+    """
+    excess = together * total - first * second
+    cells = (
+        (together, excess, first * second),
+        (first - together, -excess, first * (total - second)),
+        (second - together, -excess, (total - first) * second),
+        (total - first - second + together, excess, (total - first) * (total - second)),
+    )
+    terms = [F.when(count > 0, count * F.log1p(off / margins)).otherwise(0.0) for count, off, margins in cells]
+    return F.when((first == total) | (second == total), 0.0).otherwise(2 * sum(terms))
+
+
+def word_cloud(word_counts: DataFrame, found: DataFrame, n: int = CLOUD_WORDS) -> DataFrame:
+    """``(rank, term, n, weight)`` for the most frequent phrases and words. A word does not count inside a phrase."""
+    terms = F.array(F.concat_ws(" ", "word1", "word2"), "word1", "word2")
+    changes = found.select(F.inline(F.arrays_zip(terms, F.array("n", -F.col("n"), -F.col("n")))))
+    counts = word_counts.toDF("term", "n").union(changes).groupBy("term").agg(F.sum("n").alias("n"))
+    return _weighed(top_n(counts.where(F.col("n") > 0), [F.desc("n"), "term"], n))
+
+
 def doubled_word_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews in which a word directly follows itself, each with its most doubled word."""
     about = ["review_id", "user_id", "item_id"]
@@ -56,5 +105,13 @@ def doubled_word_reviews(reviews: DataFrame) -> DataFrame:
 def _most_frequent(counted: DataFrame, columns: list[str], stop_words: DataFrame, n: int) -> DataFrame:
     """Rank the values of ``columns`` by their summed ``count``, where each is a word that carries a topic."""
     for column in columns:
-        counted = without_stop_words(counted, column, stop_words).where(has_letter(F.col(column)))
+        counted = _topical(counted, column, stop_words)
     return largest_groups(counted, columns, F.sum("count").alias("n"), n)
+
+
+def _topical(df: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+    return without_stop_words(df, column, stop_words).where(has_letter(F.col(column)))
+
+
+def _weighed(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("weight", F.col("n") / F.first("n").over(Window.orderBy("rank")))
