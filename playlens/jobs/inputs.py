@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlens.functions.numbers import PAGE_PRICE_DIVISOR
 from playlens.functions.urls import PAGE_PREFIX
@@ -19,6 +20,40 @@ from playlens.plans.sentiment import SentimentModel, lexicon_model
 from playlens.sources import files
 from playlens.sources.tables import Tables
 
+# The default cut-off of the jobs that first build from earlier reviews and then take in the later ones.
+LAST_TRAINING = "2016-10-01 00:00:00"
+
+
+class EarlierTables(Tables):
+    """A folder of tables without the reviews that arrived from a ``cutoff`` on."""
+
+    def __init__(self, data: Tables, cutoff: str):
+        super().__init__(data.spark, data.root, data.release.number)
+        self.cutoff = cutoff
+
+    def read(self, name: str) -> DataFrame:
+        rows = super().read(name)
+        if name == "interactions":
+            return rows.join(self.read("reviews"), "review_id", "left_semi")
+        return rows.where(~arrived_since(self.cutoff)) if name == "reviews" else rows
+
+    def fingerprint(self, *names: str) -> str:
+        return f"{super().fingerprint(*names)} before {self.cutoff}"
+
+
+def arrived_since(moment: str) -> Column:
+    """Whether a review arrived at that moment or later."""
+    return F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(moment))
+
+
+def end_of_arrivals(data: Tables) -> str | None:
+    """The moment from which a review would be later than all of the folder's, if their arrivals are recorded."""
+    if isinstance(data, EarlierTables):
+        return data.cutoff
+    if not data.has("reviews") or "loaded_at" not in (reviews := data.read("reviews")).columns:
+        return None
+    return reviews.selectExpr("CAST(max(loaded_at) + INTERVAL 1 MICROSECOND AS STRING)").first()[0]
+
 
 def described_games(
     data: Tables, page_prefix: str = PAGE_PREFIX, price_divisor: float = PAGE_PRICE_DIVISOR
@@ -32,12 +67,16 @@ def titled_reviews(data: Tables) -> DataFrame:
     return interactions.reviews_with_titles(data.read("reviews"), described_games(data))
 
 
+def liked_interactions(data: Tables) -> DataFrame:
+    """The interactions in which a known user liked a game."""
+    if data.has("interactions"):
+        return data.read("interactions").where(interactions.is_liked())
+    return interactions.interactions(data.read("reviews").where(interactions.is_liked()), described_games(data))
+
+
 def positive_pairs(data: Tables) -> DataFrame:
     """The positive reviews that the recommenders learn from."""
-    if data.has("interactions"):
-        return interactions.positive_pairs(data.read("interactions"))
-    liked = data.read("reviews").where(interactions.is_liked())
-    return interactions.positive_pairs(interactions.interactions(liked, described_games(data)))
+    return interactions.positive_pairs(liked_interactions(data))
 
 
 def first_interactions(data: Tables) -> DataFrame:
@@ -54,9 +93,10 @@ def stop_words(data: Tables) -> DataFrame:
     return data.spark.createDataFrame(pa.table({"token": StopWordsRemover.loadDefaultStopWords("english")}))
 
 
-def interactions_fingerprint(data: Tables) -> str:
+def interactions_fingerprint(data: Tables, *more_tables: str) -> str:
     """A digest of the files that the recommenders' input comes from."""
-    return data.fingerprint(*(["interactions"] if data.has("interactions") else ["reviews", "games", "store_pages"]))
+    sources = ["interactions"] if data.has("interactions") else ["reviews", "games", "store_pages"]
+    return data.fingerprint(*dict.fromkeys([*sources, *more_tables]))
 
 
 def glossary(data: Tables) -> Glossary:

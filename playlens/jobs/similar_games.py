@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from playlens.concurrency import map_together
 from playlens.jobs import inputs
+from playlens.jobs.inputs import LAST_TRAINING, EarlierTables
 from playlens.operators.joins import union_all
 from playlens.operators.tiles import Limits
 from playlens.plans import answers, content, exploration, neighbors
 from playlens.plans.content import NEAR_DUPLICATE, ContentIndex
+from playlens.sources.releases import Draft
 from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
+# What a release holds of this recommender, so that games can be added without fitting it again.
+RELEASED_TABLES = ("item_corpus", "term_statistics", "term_weights", "similar_items")
+
 
 def item_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one text document per reviewed title, made of its labels and developer."""
@@ -35,6 +40,31 @@ def recommend_similar_items(
     return _store(Tables(spark, data_dir), out_dir, limits)[1]
 
 
+@short_lived()
+def update_similar_items(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = LAST_TRAINING,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Add the newly reviewed games to the stored recommender, and correct the lists that they now belong in.
+
+    The term weights stay as they were fitted, and no two old games are compared again. Unless ``out_dir`` has a
+    released recommender, one is first fitted on the reviews that arrived before the ``cutoff``. ``is_new`` marks the
+    rows that it did not have then. A stopped update leaves the stored recommender as it was.
+    """
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    if not out.release.versions.keys() >= set(RELEASED_TABLES):
+        with out.publishing() as draft:
+            stage_fitted(EarlierTables(data, cutoff), draft, limits)
+    if not out.release.is_built_from(sources := inputs.interactions_fingerprint(data), "similar_items"):
+        with out.publishing(sources) as draft:
+            stage_added(data, draft, limits)
+    return out.read("similar_items")
+
+
 def approx_similar_items(spark: SparkSession, data_dir: str, *, recall: float = 0.95) -> DataFrame:
     """Nearly the five most similar games for every reviewed game, for catalogs too large for an exact search."""
     with short_lived() as keep:
@@ -111,6 +141,25 @@ def evaluate_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
         return keep(union_all(rate.select(F.lit(method).alias("method"), "*") for method, rate in rates.items()))
 
 
+def stage_fitted(data: Tables, draft: Draft, limits: Limits = Limits()) -> None:
+    """Fit the recommender on all reviewed games, and put its tables in a draft."""
+    stop_words = inputs.stop_words(data)
+    corpus = draft.replace("item_corpus", lambda: content.listed_corpus(inputs.first_interactions(data)))
+    statistics = draft.replace("term_statistics", lambda: content.term_statistics(corpus, stop_words))
+    vectors = draft.replace("term_weights", lambda: content.search_vectors(corpus, statistics))
+    index = ContentIndex(corpus, stop_words, limits, vectors)
+    draft.replace("similar_items", lambda: index.neighbors().withColumn("is_new", F.lit(False)))
+
+
+def stage_added(data: Tables, draft: Draft, limits: Limits = Limits()) -> None:
+    """Add the reviewed games that the draft's recommender lacks. Their documents and weights are only appended."""
+    documents = materialize(content.newly_reviewed(inputs.first_interactions(data), draft.read("item_corpus")))
+    added = materialize(content.search_vectors(documents, draft.read("term_statistics")))
+    corpus, vectors = draft.append("item_corpus", lambda: documents), draft.append("term_weights", lambda: added)
+    index, earlier = ContentIndex(corpus, inputs.stop_words(data), limits, vectors), draft.read("similar_items")
+    draft.replace("similar_items", lambda: index.updated_neighbors(earlier, added))
+
+
 def _corpus(data: Tables) -> DataFrame:
     return materialize(content.item_corpus(inputs.first_interactions(data)))
 

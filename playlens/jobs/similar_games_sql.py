@@ -19,12 +19,12 @@ def _weights(documents: str) -> str:
     FROM ({_term_counts(documents)}) JOIN vocabulary USING (term)"""
 
 
-def _weighed(corpus: str) -> str:
+def _weighed(corpus: str, fitted: str = "corpus") -> str:
     return f"""
     corpus AS MATERIALIZED ({corpus}),
     vocabulary AS (
-        SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM corpus)) / (1 + count(*))) + 1 AS idf
-        FROM ({_term_counts("corpus")}) GROUP BY term
+        SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM {fitted})) / (1 + count(*))) + 1 AS idf
+        FROM ({_term_counts(fitted)}) GROUP BY term
     ),
     weights AS MATERIALIZED ({_weights("corpus")})"""
 
@@ -43,16 +43,20 @@ def _best_five(weights: str) -> str:
     FROM ({_scores(weights)}) s JOIN corpus ON neighbor_id = corpus.item_id QUALIFY rank <= 5"""
 
 
-ITEM_CORPUS = rf"""
+def _corpus(interactions: str) -> str:
+    return rf"""
 SELECT item_id, review_id AS first_review_id,
     coalesce(array_to_string([
         upper(run[1]) || lower(run[2:])
         FOR run IN regexp_extract_all(i.title, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')
     ], ''), '') AS title,
     array_to_string(list_append(labels, developer), ' ') AS items_data
-FROM ({INTERACTIONS}) i QUALIFY row_number() OVER (PARTITION BY i.title ORDER BY review_id) = 1
+FROM ({interactions}) i QUALIFY row_number() OVER (PARTITION BY i.title ORDER BY review_id) = 1
 """
 
+
+ITEM_CORPUS = _corpus(INTERACTIONS)
+
 _WEIGHED_CORPUS = _weighed(ITEM_CORPUS)
 
 _WITH_NEIGHBORS = f"{_WEIGHED_CORPUS}, neighbors AS MATERIALIZED ({_best_five('weights')})"
@@ -61,6 +65,22 @@ TFIDF_WEIGHTS = f"WITH {_WEIGHED_CORPUS} SELECT * FROM weights"
 
 SIMILAR_ITEMS = f"WITH {_WITH_NEIGHBORS} SELECT * FROM neighbors"
 
+_ADDED_ITEMS = _corpus("SELECT * FROM described ANTI JOIN earlier USING (title)")
+
+UPDATED_SIMILAR_ITEMS = f"""
+WITH described AS MATERIALIZED (SELECT * FROM ({INTERACTIONS})),
+earlier AS (SELECT described.* FROM described JOIN reviews USING (review_id) WHERE loaded_at < '2016-10-01'),
+base AS MATERIALIZED ({_corpus("SELECT * FROM earlier")}),
+{_weighed(f"SELECT * FROM base UNION ALL ({_ADDED_ITEMS})", fitted="base")},
+base_lists AS (
+    SELECT s.item_id, neighbor_id, true AS is_old
+    FROM ({_scores("weights")}) s JOIN base ON neighbor_id = base.item_id WHERE s.item_id IN (SELECT item_id FROM base)
+    QUALIFY row_number() OVER (PARTITION BY s.item_id ORDER BY round(score, 9) DESC, first_review_id) <= 5
+)
+SELECT * EXCLUDE (is_old), is_old IS NULL AS is_new
+FROM ({_best_five("weights")}) LEFT JOIN base_lists USING (item_id, neighbor_id)
+"""
+
 SIMILAR_ITEMS_FOR_UNREVIEWED = f"""
 WITH {_WEIGHED_CORPUS},
 unreviewed AS (

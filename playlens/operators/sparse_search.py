@@ -70,6 +70,20 @@ def most_similar(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limi
     return _for_every_query(queries, materialize(best))
 
 
+def challengers(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limits = Limits()) -> DataFrame:
+    """Like ``most_similar``, but only with the entries that tie with or beat a query's ``score``, unless that is null.
+
+    With the last score of each stored list, this finds the lists that some new entries belong in.
+    """
+    n_entries, n_elements = tiles.index_size(entries)
+    entries = tiles.first_copies(entries, k).drop("hash")
+    asking = _asking(queries, k, F.greatest(F.col("score") - tie_margin(1, DECIMALS), F.lit(_ANY_SCORE)))
+    if n_elements <= limits.broadcast_elements:
+        return tiles.search_broadcast(asking, entries.toArrow(), _make_block)
+    hits = _search_above_bars(materialize(asking), materialize(entries), n_entries, limits.block_rows)
+    return tiles.best_of(hits, k, DECIMALS)
+
+
 def approximately_most_similar(
     queries: DataFrame, entries: DataFrame, k: int, recall: float, *, limits: Limits = Limits()
 ) -> DataFrame:
@@ -104,7 +118,7 @@ def at_least_as_similar(
     return hits.where(F.round("score", DECIMALS) >= threshold).drop("rank")
 
 
-def _asking(queries: DataFrame, wanted: int, bar: float) -> DataFrame:
+def _asking(queries: DataFrame, wanted: int, bar: float | Column) -> DataFrame:
     return queries.select("query", "vector", F.lit(wanted).alias("wanted"), F.lit(bar).alias("bar"))
 
 

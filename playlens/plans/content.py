@@ -11,7 +11,13 @@ from playlens.operators.components import connected_components
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import keep_first, top_n_per_group
 from playlens.operators.sizing import spread
-from playlens.operators.sparse_search import approximately_most_similar, at_least_as_similar, most_similar
+from playlens.operators.sparse_search import (
+    DECIMALS,
+    approximately_most_similar,
+    at_least_as_similar,
+    challengers,
+    most_similar,
+)
 from playlens.operators.tiles import Limits
 from playlens.plans.words import without_stop_words
 from playlens.sources.scratch import materialize
@@ -24,15 +30,27 @@ NEAR_DUPLICATE = 0.8
 
 def item_corpus(interactions: DataFrame) -> DataFrame:
     """One document per title, from its first review. ``first_review_id`` is the order of the corpus."""
+    return listed_corpus(interactions).drop("listed_title")
+
+
+def listed_corpus(interactions: DataFrame) -> DataFrame:
+    """``item_corpus`` with the ``listed_title`` as it was before recasing, which tells new titles from known ones."""
     described = interactions.select("title", "review_id", "item_id", "labels", "developer")
     return keep_first(described, ["title"], ["review_id"]).select(
         "item_id",
         F.col("review_id").alias("first_review_id"),
         title_case(F.col("title")).alias("title"),
         F.concat_ws(" ", "labels", "developer").alias("items_data"),
+        F.col("title").alias("listed_title"),
     )
 
 
+def newly_reviewed(interactions: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The documents that a stored ``listed_corpus`` lacks. A game that it has under an earlier title is not new."""
+    unknown = listed_corpus(interactions).join(corpus, "listed_title", "left_anti").join(corpus, "item_id", "left_anti")
+    return unknown.select(corpus.columns)
+
+
 def with_only_labels(interactions: DataFrame, allowed: DataFrame) -> DataFrame:
     """The first interaction of every game, with only those of its labels that are a ``label`` of ``allowed``."""
     games = keep_first(interactions, ["item_id"], ["review_id"])
@@ -54,9 +72,26 @@ def term_weights(corpus: DataFrame, stop_words: DataFrame, documents: DataFrame
     Other ``documents`` are weighed with the corpus's statistics, and lose the terms that the corpus lacks.
     """
     counts = _term_counts(corpus, stop_words)
+    return _weighed(counts if documents is None else _term_counts(documents, stop_words), _statistics(corpus, counts))
+
+
+def term_statistics(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(term, df, idf)``: all that is needed to weigh further documents like those of the corpus."""
+    return _statistics(corpus, _term_counts(corpus, stop_words))
+
+
+def search_vectors(documents: DataFrame, statistics: DataFrame) -> DataFrame:
+    """``(item_id, vector, first_review_id)`` under stored statistics, for the documents with any term of theirs."""
+    return _in_corpus_order(_weighed(_term_counts(documents), statistics), documents)
+
+
+def _statistics(corpus: DataFrame, counts: DataFrame) -> DataFrame:
     idf = F.log((1 + corpus.agg(F.count("*")).scalar()) / (1 + F.col("df"))) + 1
-    vocabulary = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn("idf", idf)
-    weighed = lookup_join(counts if documents is None else _term_counts(documents, stop_words), vocabulary, "term")
+    return counts.groupBy("term").agg(F.count("*").alias("df")).withColumn("idf", idf)
+
+
+def _weighed(counts: DataFrame, statistics: DataFrame) -> DataFrame:
+    weighed = lookup_join(counts, statistics, "term")
     element = F.struct("df", "term", (F.col("tf") * F.col("idf")).alias("weight"), "tf")
     raw = weighed.groupBy("item_id").agg(F.sort_array(F.collect_list(element)).alias("raw"))
     # Inside the lambda, the length would be computed anew for every term.
@@ -66,20 +101,42 @@ def term_weights(corpus: DataFrame, stop_words: DataFrame, documents: DataFrame
 
 
 class ContentIndex:
-    """The weighed documents of a stored corpus, ready to be searched."""
+    """The weighed documents of a stored corpus, ready to be searched. They may be stored ``search_vectors``."""
 
-    def __init__(self, corpus: DataFrame, stop_words: DataFrame, limits: Limits = Limits()):
+    def __init__(
+        self, corpus: DataFrame, stop_words: DataFrame, limits: Limits = Limits(), vectors: DataFrame | None = None
+    ):
         self.corpus = corpus
         self.stop_words = stop_words
         self.limits = limits
-        order = corpus.select("item_id", "first_review_id")
-        self.vectors = materialize(_compact(term_weights(corpus, stop_words)).join(order, "item_id"))
-        self._entries = self.vectors.select(F.col("first_review_id").alias("entry"), "vector")
+        if vectors is None:
+            vectors = materialize(_in_corpus_order(term_weights(corpus, stop_words), corpus))
+        self.vectors = vectors
+        self._entries = _entries(vectors)
 
     def neighbors(self, k: int = NEIGHBORS) -> DataFrame:
         """Every item's ``k`` most similar other items. Ties keep corpus order."""
         return self._others(most_similar(_queries(self.vectors), self._entries, k + 1, limits=self.limits), k)
 
+    def updated_neighbors(self, earlier: DataFrame, added: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+        """``neighbors``, given the ``earlier`` lists from before the stored vectors ``added`` joined the index.
+
+        Only pairs with an added item are scored. An old item asks the added ones for those that reach its last place,
+        and the lists without any such challenger pass through unranked. The new rows have ``is_new`` set.
+        """
+        of_added = self._others(most_similar(_queries(added), self._entries, k + 1, limits=self.limits), k)
+        last_places = earlier.where(F.col("rank") == k).select("item_id", "score")
+        old = self.vectors.join(added, "item_id", "left_anti").join(last_places, "item_id", "left")
+        found = challengers(old.withColumnRenamed("item_id", "query"), _entries(added), k, limits=self.limits)
+        found = materialize(self._named(found).union(of_added).withColumn("is_new", F.lit(True)))
+
+        touched = materialize(found.select("item_id").distinct())
+        contenders = lookup_join(earlier, touched, "item_id", "left_semi").unionByName(found)
+        order = self.corpus.select(F.col("item_id").alias("neighbor_id"), "first_review_id")
+        best_first = [F.round("score", DECIMALS).desc(), "first_review_id"]
+        ranked = top_n_per_group(lookup_join(contenders, order, "neighbor_id"), ["item_id"], best_first, k)
+        return lookup_join(earlier, touched, "item_id", "left_anti").unionByName(ranked.drop("first_review_id"))
+
     def approximate_neighbors(self, recall: float, k: int = NEIGHBORS) -> DataFrame:
         """About that share of ``neighbors``, and slightly less similar items for the rest."""
         # Every item finds itself, which must not count towards the recall.
@@ -129,6 +186,14 @@ def _queries(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("item_id").alias("query"), "vector")
 
 
+def _entries(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("first_review_id").alias("entry"), "vector")
+
+
+def _in_corpus_order(vectors: DataFrame, documents: DataFrame) -> DataFrame:
+    return _compact(vectors).join(documents.select("item_id", "first_review_id"), "item_id")
+
+
 def _compact(vectors: DataFrame) -> DataFrame:
     """Only what a search needs of each element, with a 64-bit hash in place of the term."""
 
@@ -139,8 +204,8 @@ def _compact(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("vector", F.transform("vector", compact))
 
 
-def _term_counts(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _term_counts(documents: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     documents = spread(documents.select("item_id", "items_data"), "item_id")
     terms = documents.select("item_id", F.explode(index_terms(F.col("items_data"))).alias("term"))
-    topical = without_stop_words(terms, "term", stop_words)
+    topical = terms if stop_words is None else without_stop_words(terms, "term", stop_words)
     return topical.groupBy("item_id", "term").agg(F.count("*").cast("int").alias("tf"))
