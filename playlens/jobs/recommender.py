@@ -1,7 +1,7 @@
 """The collaborative recommender: its training data, training, retrieval and evaluation.
 
 Jobs that train a model publish all its tables at once in ``out_dir``, from where ``Embeddings.load`` reads it. A
-model that is there already, from the same input files and settings, is not trained again.
+model that is there already, with the same settings, is used if it has taken in the same input files.
 """
 
 from __future__ import annotations
@@ -9,27 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.concurrency import map_together
 from playlens.functions.numbers import is_finite
-from playlens.jobs import inputs
+from playlens.jobs import inputs, stored_model
+from playlens.jobs.inputs import LAST_TRAINING, EarlierTables
+from playlens.jobs.stored_model import ModelCard, stored_pairs
 from playlens.models import embeddings
 from playlens.models.embeddings import Embeddings
 from playlens.operators.cooccurrence import top_partners
 from playlens.operators.dense_search import top_dot_products
 from playlens.operators.factorization import Training
-from playlens.operators.joins import lookup_join, union_all
+from playlens.operators.joins import lookup_join
 from playlens.operators.sampling import sample_exactly
 from playlens.plans import answers, collaborative, libraries
 from playlens.plans.collaborative import RECOMMENDATIONS
-from playlens.sources.releases import Draft
 from playlens.sources.scratch import materialize, short_lived
 from playlens.sources.tables import Tables
 
 SAMPLE_PAIRS = 40_000
 SAMPLE_SEED = 42
 
-LAST_TRAINING = "2016-10-01 00:00:00"
-
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and game pairs to learn from: every positive review of a game that can be described."""
@@ -39,7 +37,7 @@ def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store dense numbers for the recommender's users and games, and encode every review with them."""
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    vocabularies = embeddings.store_vocabularies(_stored_pairs(data), out.write)
+    vocabularies = embeddings.store_vocabularies(stored_pairs(data), out.write)
     encoded = embeddings.encode(data.read("reviews").select("review_id", "user_id", "item_id"), vocabularies)
     return encoded.select("review_id", "user_index", "item_index")
 
@@ -48,7 +46,7 @@ def training_sample(
     spark: SparkSession, data_dir: str, *, size: int = SAMPLE_PAIRS, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable uniform sample of the positive pairs, for experiments."""
-    pairs = _stored_pairs(Tables(spark, data_dir)).select("review_id", "user_id", "item_id")
+    pairs = stored_pairs(Tables(spark, data_dir)).select("review_id", "user_id", "item_id")
     return sample_exactly(pairs, "review_id", size, seed)
 
 
@@ -56,13 +54,8 @@ def train_embeddings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training: Training = Training()
 ) -> DataFrame:
     """Train the recommender on all positive pairs, store it, and return the vector of every user and game."""
-    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training)
-    return union_all(
-        vectors.select(
-            F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id"), "n_pairs", "features"
-        )
-        for kind, vectors in (("user", model.users), ("item", model.items))
-    )
+    model, _ = _train(Tables(spark, data_dir), Tables.for_output(spark, out_dir), training, allow_folded=False)
+    return embeddings.listed_together(model.users, model.items)
 
 
 def fold_in_new_reviews(
@@ -70,30 +63,23 @@ def fold_in_new_reviews(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    since: str = LAST_TRAINING,
+    since: str | None = None,
     training: Training = Training(),
 ) -> DataFrame:
-    """Give the users with positive reviews that arrived ``since`` the last training current vectors.
+    """Give the users with positive reviews that arrived since the last training current vectors.
 
-    The base model is trained on the earlier reviews, unless ``out_dir`` has it already. Each of those users is then
-    solved alone against its games, which stay as they are, and the updated model is published. A user who likes no
-    known game gets no vector.
+    Each of those users is solved alone against the games of the model in ``out_dir``, which stay as they are, and
+    the updated model is published. A user who likes no known game gets no vector. The model knows its own cut-off,
+    and a ``since`` that contradicts it is refused. Only if there is no model is one trained first, with ``training``,
+    on the reviews before ``since`` or else before ``LAST_TRAINING``.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    is_later = (F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(since))).alias("is_later")
+    if ModelCard.of(out.release) is None:
+        _train(EarlierTables(data, since or LAST_TRAINING), out, training)
     with short_lived() as keep:
-        pairs = inputs.positive_pairs(data).drop("candidate")
-        pairs = materialize(pairs.join(data.read("reviews").select("review_id", is_later), "review_id"))
-        old = pairs.where(~F.col("is_later"))
-        content = old.agg(F.count("*"), F.bit_xor(F.xxhash64(*old.columns))).first()
-        if not out.release.is_built_from(base := f"{tuple(content)} {training}", "item_vectors"):
-            with out.publishing(base) as draft:
-                _stage_trained(old, draft, training)
-
-        active = pairs.where("is_later").select("user_id").distinct()
-        theirs = materialize(lookup_join(pairs, active, "user_id", "left_semi"))
+        theirs = stored_model.pairs_of_later_reviewers(data, stored_model.agreed_cutoff(data, out.release, since))
         with out.publishing() as draft:
-            vectors = embeddings.fold_in(theirs, draft, training)
+            vectors = stored_model.stage_folded(theirs, draft, inputs.interactions_fingerprint(data))
         known_games = out.read("item_vocabulary").select("item_id", "item_index")
         liked = theirs.groupBy("user_id", "item_id").agg(F.bool_and("is_later").alias("is_later"))
         counts = lookup_join(liked, known_games, "item_id", "left").groupBy("user_id").agg(
@@ -181,34 +167,19 @@ def dot_product_topk(spark: SparkSession, data_dir: str, *, dimensions: int = 64
     return top_dot_products(queries, entries, RECOMMENDATIONS, decimals=9).toDF("vec_id", "rank", "entry_id", "score")
 
 
-def stage_model(data: Tables, draft: Draft, training: Training = Training()) -> None:
-    """Train the recommender on all positive pairs, and put it in a draft with the titles of its games."""
-    _stage_trained(_stored_pairs(data), draft, training)
-
-
-def _stored_pairs(data: Tables) -> DataFrame:
-    return materialize(inputs.positive_pairs(data).drop("candidate"))
-
-
 def _user_requests(data: Tables) -> DataFrame:
     return answers.requests_for(data.read("api_requests"), ["recommend_for_user"])
 
 
-def _stage_trained(pairs: DataFrame, draft: Draft, training: Training) -> None:
-    parts = [
-        lambda: draft.replace("item_titles", pairs.select("item_id", "title").distinct),
-        lambda: embeddings.train(pairs, draft, training),
-    ]
-    map_together(pairs.sparkSession, lambda stage: stage(), parts)
-
-
 @short_lived()
-def _train(data: Tables, out: Tables, training: Training = Training()) -> tuple[Embeddings, DataFrame]:
+def _train(
+    data: Tables, out: Tables, training: Training = Training(), allow_folded: bool = True
+) -> tuple[Embeddings, DataFrame]:
     """The stored model, and the stored ``item_titles`` that name its games."""
-    fingerprint = f"{inputs.interactions_fingerprint(data)} {training}"
-    if not out.release.is_built_from(fingerprint, "user_vectors", "item_vectors"):
-        with out.publishing(fingerprint) as draft:
-            stage_model(data, draft, training)
+    sources = inputs.interactions_fingerprint(data)
+    if not stored_model.is_current(out.release, sources, training, allow_folded):
+        with out.publishing(f"{sources} {training}") as draft:
+            stored_model.stage_trained(data, draft, sources, training)
     return Embeddings.read(out), out.read("item_titles")
 
 

@@ -1,30 +1,32 @@
-"""Publishing everything that the seven questions need as one release, and answering request logs from it."""
+"""Publishing everything that the seven questions need as one release, keeping it current, and answering from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import questions
-from playlens.concurrency import map_together
-from playlens.jobs import inputs
+from playlens.concurrency import map_together, run_together
+from playlens.jobs import inputs, similar_games, stored_model
 from playlens.jobs.answers import stage_answers
-from playlens.jobs.recommender import stage_model
+from playlens.jobs.inputs import LAST_TRAINING, EarlierTables
 from playlens.operators.factorization import Training
-from playlens.plans import content
-from playlens.sources.releases import Draft
+from playlens.plans.answers import ANSWERS
 from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
 
 _SOURCES = ("user_items", "games", "reviews", "store_pages", "stop_words", "interactions")
 
+# The note with the number of the last release that was built whole, and not refreshed.
+_LAST_BUILT = "last_built"
+
 
 def serve_request_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training: Training = Training()
 ) -> DataFrame:
     """Publish the answers and both recommenders as one release, and answer every logged request from it.
 
-    A release that was made from the same inputs and settings is not built again, and a stopped publication leaves
-    the earlier release as it was.
+    A release that was made from the same inputs and settings is not built again, a model that has taken in all
+    reviews is not trained again, and a stopped publication leaves the earlier release as it was.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     publish_release(data, out, training)
@@ -36,21 +38,74 @@ def answer_request_log(spark: SparkSession, data_dir: str, *, release_dir: str)
     return questions.answer_log(release_dir, Tables(spark, data_dir).read("api_requests"))
 
 
+def refresh_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = LAST_TRAINING,
+    training: Training = Training(),
+) -> DataFrame:
+    """Bring a release up to date with later reviews, and answer the request log from it before and after.
+
+    Unless ``out_dir`` has a release, one is first published from the reviews that arrived before the ``cutoff``.
+    The responses are those of the refreshed release, and ``found_before`` tells which the earlier one could give.
+    """
+    data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    if _LAST_BUILT not in out.release.notes:
+        publish_release(EarlierTables(data, cutoff), out, training)
+    _refresh(data, out, cutoff)
+    numbers, log = [out.release.notes[_LAST_BUILT], out.release.number], data.read("api_requests")
+    before, after = map_together(spark, lambda number: questions.answer_log(out.root, log, number), numbers)
+    compared = after.join(before.select("request_id", "found").toDF("request_id", "found_before"), "request_id")
+    return compared.select("request_id", "endpoint", "found_before", "found", "subject", "entries", "user_titles")
+
+
+def refresh_stored_release(
+    spark: SparkSession, data_dir: str, *, release_dir: str, cutoff: str | None = None
+) -> DataFrame:
+    """Take the reviews that arrived since its training into a published release, and list its tables' versions.
+
+    The answers are computed anew, newly reviewed games join the similar games under the stored term weights, and
+    later reviewers are folded into the stored model. Nothing is trained or fitted. Readers see the whole earlier
+    release or the whole refreshed one. A ``cutoff``, if given, must agree with that of the release's model.
+    """
+    out = Tables(spark, release_dir)
+    _refresh(Tables(spark, data_dir), out, cutoff)
+    return spark.createDataFrame(sorted(out.release.versions.items()), "name string, version int")
+
+
 @short_lived()
 def publish_release(data: Tables, out: Tables, training: Training = Training()) -> None:
     """Make the release in ``out`` that of the tables in ``data``."""
-    fingerprint = f"{data.fingerprint(*filter(data.has, _SOURCES))} {training}"
-    if out.release.is_built_from(fingerprint, *questions.RELEASED_TABLES):
+    fingerprint, sources = f"{_fingerprint(data)} {training}", inputs.interactions_fingerprint(data)
+    has_model = stored_model.is_current(out.release, sources, training)
+    if has_model and out.release.is_built_from(fingerprint, *ANSWERS, *similar_games.RELEASED_TABLES):
         return
     with out.publishing(fingerprint) as draft:
-        parts = [
-            lambda: stage_model(data, draft, training),
-            lambda: _stage_similar_items(data, draft),
-            lambda: stage_answers(draft, data.read),
-        ]
-        map_together(data.spark, lambda stage: stage(), parts)
+        parts = [lambda: similar_games.stage_fitted(data, draft), lambda: stage_answers(draft, data.read)]
+        if not has_model:
+            parts.append(lambda: stored_model.stage_trained(data, draft, sources, training))
+        run_together(data.spark, *parts)
+        draft.notes[_LAST_BUILT] = out.release.number + 1
+
+
+@short_lived()
+def _refresh(data: Tables, out: Tables, cutoff: str | None) -> None:
+    out.release.require(*questions.RELEASED_TABLES, *similar_games.RELEASED_TABLES)
+    cutoff = stored_model.agreed_cutoff(data, out.release, cutoff)
+    fingerprint = f"{_fingerprint(data)} since {cutoff}"
+    if out.release.is_built_from(fingerprint, *ANSWERS, "similar_items", "user_vectors"):
+        return
+
+    def fold_in() -> None:
+        pairs = stored_model.pairs_of_later_reviewers(data, cutoff)
+        stored_model.stage_folded(pairs, draft, inputs.interactions_fingerprint(data))
+
+    with out.publishing(fingerprint) as draft:
+        parts = [fold_in, lambda: similar_games.stage_added(data, draft), lambda: stage_answers(draft, data.read)]
+        run_together(data.spark, *parts)
 
 
-def _stage_similar_items(data: Tables, draft: Draft) -> None:
-    corpus = draft.replace("item_corpus", lambda: content.item_corpus(inputs.first_interactions(data)))
-    draft.replace("similar_items", lambda: content.ContentIndex(corpus, inputs.stop_words(data)).neighbors())
+def _fingerprint(data: Tables) -> str:
+    return data.fingerprint(*filter(data.has, _SOURCES))

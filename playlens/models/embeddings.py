@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playlens.concurrency import map_together, run_together
 from playlens.functions.arrays import euclidean_length
 from playlens.operators.factorization import Training, factorize, solve_users
-from playlens.operators.joins import lookup_join
+from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.numbering import number_rows
 from playlens.sources.releases import Draft
 from playlens.sources.scratch import materialize
@@ -51,6 +51,16 @@ class Embeddings(NamedTuple):
         return cls(folder.read("user_vectors"), folder.read("item_vectors"), index)
 
 
+def listed_together(users: DataFrame, items: DataFrame) -> DataFrame:
+    """``(kind, entity_id, n_pairs, features)`` for all users and games of a model."""
+    return union_all(
+        vectors.select(F.lit(kind), F.col(f"{kind}_id").cast("string"), "n_pairs", "features").toDF(
+            "kind", "entity_id", "n_pairs", "features"
+        )
+        for kind, vectors in zip(KINDS, (users, items))
+    )
+
+
 def store_vocabularies(pairs: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """Store the distinct users and the distinct items of ``pairs``, each sorted and numbered from 1."""
 

@@ -34,15 +34,14 @@ def ask_many(tables_dir: str, question: str, requests: DataFrame) -> DataFrame:
     return _respond(Tables(requests.sparkSession, tables_dir), question, requests)
 
 
-def answer_log(release_dir: str, log: DataFrame) -> DataFrame:
+def answer_log(release_dir: str, log: DataFrame, release_number: int | None = None) -> DataFrame:
     """``(request_id, endpoint, found, subject, entries, user_titles)`` for every distinct request of a mixed log.
 
-    All responses come from the one release that is current in ``release_dir``. Similar games are entries with their
-    position, and a request to an unknown endpoint is not found.
+    All responses come from one release in ``release_dir``, by default the current one. Similar games are entries
+    with their position, and a request to an unknown endpoint is not found.
     """
-    stored = Tables(log.sparkSession, release_dir)
-    if missing := [name for name in RELEASED_TABLES if name not in stored.release.versions]:
-        raise FileNotFoundError(f"{stored.root} holds no complete release: it lacks {', '.join(missing)}")
+    stored = Tables(log.sparkSession, release_dir, release_number)
+    stored.release.require(*RELEASED_TABLES)
     log = log.select("request_id", "endpoint", "argument")
 
     def respond(question: str) -> DataFrame:

@@ -135,7 +135,8 @@ def test_later_reviews_are_folded_in_and_nothing_else_changes(spark, medium_dir,
     assert_same_rows(found, map(expected, active))
     assert all((updated.items[item] == vector).all() for item, vector in base.items.items())
     assert all((updated.users[user] == base.users[user]).all() for user in base.users.keys() - active)
-    assert Counter(tuples(Embeddings.load(spark, out_dir).index.select("user_id", "item_id"))) == usable
+    indexed = {pair: count for pair, count in (old + later).items() if pair[0] in updated.users}
+    assert Counter(tuples(Embeddings.load(spark, out_dir).index.select("user_id", "item_id"))) == indexed
     assert_fits(updated, usable.keys() - old.keys())
 
 
