@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from typing import TYPE_CHECKING
 
-from tokenizers.pre_tokenizers import PreTokenizer
+if TYPE_CHECKING:
+    from tokenizers.pre_tokenizers import PreTokenizer
 
 # Up to the end of Cyrillic, all current versions of Unicode agree on what is a letter, a number or white space.
 SETTLED_CHARACTERS = 0x530

@@ -3,6 +3,8 @@
 Most of a text consists of pre-tokens that are in the vocabulary. Being there does not make a string one token,
 though: the merges may cut it up. So every vocabulary string is encoded once beforehand, the strings proven to come
 out whole are counted directly, and only the other pre-tokens go through the merges.
+
+Only the library of the given tokenizer has to be installed.
 """
 
 from __future__ import annotations
@@ -19,9 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tiktoken import Encoding
-from tokenizers import Tokenizer
 
 from playlens.llm.byte_level import pre_tokens
 from playlens.llm.rows import or_empty
@@ -84,7 +83,7 @@ class ByteBpeCounter(TokenCounter):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
-        tokenizer = Tokenizer.from_buffer(vocabulary.definition)
+        tokenizer = _json_tokenizer(vocabulary.definition)
         self._pre_tokenizer, self._merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added_token = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
@@ -92,7 +91,7 @@ class ByteBpeCounter(TokenCounter):
     @staticmethod
     def prove(definition: bytes) -> Vocabulary:
         _check_is_plain_byte_bpe(json.loads(definition))
-        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer = _json_tokenizer(definition)
         merge, strings = tokenizer.model.tokenize, tokenizer.get_vocab(with_added_tokens=False)
         return Vocabulary(definition, frozenset(string for string in strings if len(merge(string)) == 1))
 
@@ -110,12 +109,12 @@ class SentencePieceCounter(TokenCounter):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
-        self._normalize = SentencePieceProcessor(model_proto=vocabulary.definition).normalize
-        self._merge = SentencePieceProcessor(model_proto=vocabulary.definition + _NO_NORMALIZING).encode
+        self._normalize = _piece_model(vocabulary.definition).normalize
+        self._merge = _piece_model(vocabulary.definition + _NO_NORMALIZING).encode
 
     @staticmethod
     def prove(definition: bytes) -> Vocabulary:
-        model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZING)
+        model = _piece_model(definition + _NO_NORMALIZING)
         strings = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(len(model))]
         if " " not in strings or any(" " in string.lstrip(" ") for string in strings):
             raise ValueError("Counting needs a model that knows the space, and has it only at the start of tokens")
@@ -198,7 +197,21 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, offsets)
 
 
-def _ranked_encoding(definition: bytes) -> Encoding:
+def _json_tokenizer(definition: bytes):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_buffer(definition)
+
+
+def _piece_model(definition: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=definition)
+
+
+def _ranked_encoding(definition: bytes):
+    from tiktoken import Encoding
+
     listing, _, pattern = definition.partition(b"\0")
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, listing.strip().splitlines())}
     return Encoding("ranks", pat_str=pattern.decode(), mergeable_ranks=ranks, special_tokens={})
