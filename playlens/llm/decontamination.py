@@ -4,11 +4,18 @@ A mask such as ``1111011`` hashes the words under its ones and ignores those und
 at every position, equal hashes are joined, and the words around each hit are compared. The masks are checked to
 leave a hit wherever the substitutions fall (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005), so
 no overlap is missed. Training seeds pass a Bloom filter of the benchmark's first, and hardly any is shuffled.
+
+A seed in the stem of many questions would meet all of them. Around such a seed, whole windows are hashed instead, under
+every mask that ignores just the allowed substitutions. Equal hashes are then overlaps, whatever item they come from.
 """
 
 from __future__ import annotations
 
+import json
+import warnings
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +28,17 @@ from playlens.operators import prefilter
 from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+
 # Case and punctuation are the first things to change when a question is quoted, so they are ignored.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[\x00-\u0DFF[^{_UNSPACED}]]]++|[\p{{L}}\p{{N}}]\p{{M}}*+"
+
+# For items that are too short for the masks of an overlap: the first of these that misses nothing.
+_SHORT_MASKS = ("1110111", "11011", "1111", "111", "11", "1")
+
+# A hit is compared with at most this many different surroundings. A seed that has more is crowded.
+MAX_SURROUNDINGS = 32
 
 # The filter is asked about every word of the corpus. At this size it still stops 99% of the seeds when the benchmark
 # has ten million words.
@@ -35,34 +51,50 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Overlap:
-    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ."""
+    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
+
+    A shorter item overlaps as a whole, with the same share of substitutions, rounded down. One with fewer than
+    ``shortest`` words, such as "Paris", is no evidence of a leak.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
+    shortest: int = 4
 
     def __post_init__(self) -> None:
-        placements = [
-            {shift + place for place in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for swapped in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(swapped) for placement in placements):
-                raise ValueError(f"The masks {self.masks} miss an overlap with substitutions at {swapped}")
+        if not 1 <= self.shortest <= self.window:
+            raise ValueError("The shortest item must have between one word and a whole window")
+        if not self._miss_nothing(self.masks, self.window):
+            raise ValueError(f"The masks {self.masks} miss an overlap with {self.substitutions} substitutions")
+
+    def swaps(self, width: int) -> list[tuple[int, ...]]:
+        """All ways to place the substitutions that are allowed among that many words."""
+        return list(combinations(range(width), width * self.substitutions // self.window))
+
+    @cached_property
+    def masks_by_width(self) -> dict[int, tuple[str, ...]]:
+        """The masks that find every overlap of each width."""
+        choices = [self.masks, *[(mask,) for mask in _SHORT_MASKS]]
+        widths = range(self.shortest, self.window + 1)
+        return {width: next(masks for masks in choices if self._miss_nothing(masks, width)) for width in widths}
 
     @property
     def margin(self) -> int:
         """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return max(width - len(mask) for width, masks in self.masks_by_width.items() for mask in masks)
+
+    def _miss_nothing(self, masks: tuple[str, ...], width: int) -> bool:
+        placed = [{shift + place for place in _ones(mask)} for mask in masks for shift in range(width - len(mask) + 1)]
+        return all(any(placement.isdisjoint(swapped) for placement in placed) for swapped in self.swaps(width))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Add ``contaminated``, ``item_id``, ``n_leaked`` and ``leaks`` by the rows ``(item_id, text)`` of ``benchmark``.
 
-    Words are runs of letters and digits, in lower case. ``leaks`` are the spans of words that overlaps cover,
-    ``n_leaked`` is their size, and ``item_id`` the smallest item found. An item shorter than a window has to occur
-    whole and unchanged; one shorter than every mask is no evidence and matches nothing, like a null or empty text.
+    Words are runs of letters and digits in lower case, or single characters of a script without spaces. ``leaks`` are
+    the spans of words that overlaps cover, ``n_leaked`` is their size, and ``item_id`` the smallest item found. A null
+    or empty text matches nothing. Items that are too short to check raise a warning; ``unchecked_items`` lists them.
     Every row is judged on its own text, whether its id is null or repeated.
     """
     packed, leaks = _find_leaks(docs, benchmark, overlap)
@@ -81,30 +113,63 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return unpack(prefilter.anti_join(*_find_leaks(docs, benchmark, overlap), DOCUMENT_KEY))
 
 
+def unchecked_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """``(item_id, text, n_words)`` for the items that are too short for any document to be held against them."""
+    n_words = F.size(_words(or_empty("text"))).alias("n_words")
+    return benchmark.select("item_id", "text", n_words).where(F.col("n_words") < overlap.shortest)
+
+
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """The packed documents, and ``(doc_id, variant, item_id, leaks)`` for the contaminated ones."""
     packed = pack_documents(docs).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    items = benchmark.select("item_id", or_empty("text").alias("text"))
+    masks = _masks_in_use(items, overlap)
     with short_lived() as keep:
-        test_seeds = _seeds(benchmark.select("item_id", or_empty("text").alias("text")), overlap)
+        suits_item = F.array_contains(_literal(masks.values(), "array<int>")[F.col("mask")], F.col("width"))
+        test_seeds = _seeds(items, list(masks), overlap).where(suits_item)
         # Items that share a template have the same seeds in the same surroundings, and are verified once.
         test_seeds = test_seeds.groupBy("seed", F.col("around").alias("expected"), "width")
         test_seeds = materialize(test_seeds.agg(F.min("item_id").alias("item_id")))
-        seeds = _seeds(packed.drop("row"), overlap).drop("width")
+        seeds = _seeds(packed.drop("row"), list(masks), overlap).drop("mask", "width")
         seeds = materialize(prefilter.possible_matches(seeds, test_seeds, ["seed"], _FILTER_SLOT_BITS))
-        hits = lookup_join(seeds, test_seeds, "seed")
-        overlaps = hits.select(*DOCUMENT_KEY, "item_id", F.explode(_overlap_around_hit(overlap)).alias("leak"))
+
+        crowded = materialize(test_seeds.groupBy("seed").count().where(F.col("count") > MAX_SURROUNDINGS))
+        overlaps = _verified_hits(seeds, lookup_join(test_seeds, crowded, "seed", "left_anti"), overlap)
+        if not crowded.isEmpty():
+            stems = materialize(lookup_join(test_seeds, crowded, "seed", "left_semi"))
+            overlaps = overlaps.unionByName(_equal_windows(seeds, stems, overlap))
         findings = [F.min("item_id").alias("item_id"), spans.merged(F.collect_set("leak")).alias("leaks")]
         return packed, keep(overlaps.groupBy(*DOCUMENT_KEY).agg(*findings))
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """A row per ``position`` and mask that fits: its ``seed``, and the hashed words ``around`` it.
+def _masks_in_use(items: DataFrame, overlap: Overlap) -> dict[str, list[int]]:
+    """Each mask that these items need, with the widths that it serves. The corpus is hashed under no others."""
+    n_items = dict(items.groupBy(F.least(F.size(_words(F.col("text"))), F.lit(overlap.window))).count().collect())
+    if n_unchecked := sum(count for width, count in n_items.items() if 0 < width < overlap.shortest):
+        warnings.warn(f"{n_unchecked} benchmark items have under {overlap.shortest} words; see unchecked_items")
+    masks = {}
+    for width in sorted(n_items.keys() & overlap.masks_by_width.keys() | {overlap.window}):
+        for mask in overlap.masks_by_width[width]:
+            masks.setdefault(mask, []).append(width)
+    return masks
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+
+
+def _literal(values: Iterable, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def _seeds(texts: DataFrame, masks: list[str], overlap: Overlap) -> DataFrame:
+    """A row per ``position`` and ``mask`` that fits: its ``seed``, and the hashed words ``around`` it.
 
     These begin ``margin`` places before the seed and are null outside the text. ``width`` is the length of a
     window, or of the whole text if that is shorter.
     """
     ids, margin = [name for name in texts.columns if name != "text"], overlap.margin
-    tokens = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0), lambda token: F.xxhash64(token))
+    tokens = F.transform(_words(F.col("text")), lambda token: F.xxhash64(token))
     padded = texts.select(*ids, F.concat(F.array_repeat(F.lit(None).cast("bigint"), margin), tokens).alias("words"))
     words, position = F.col("words"), F.col("position")
     length = F.size(words) - margin
@@ -117,16 +182,45 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return positions.select(
         *ids,
         position,
-        F.explode(F.array(*[seed(*numbered) for numbered in enumerate(overlap.masks)])).alias("seed"),
+        F.posexplode(F.array(*[seed(*numbered) for numbered in enumerate(masks)])).alias("mask", "seed"),
         F.slice(words, position + 1, margin + overlap.window).alias("around"),
         F.least(length, F.lit(overlap.window)).alias("width"),
     ).where(F.col("seed").isNotNull())
 
 
+def _verified_hits(seeds: DataFrame, test_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """``(doc_id, variant, item_id, leak)``, by comparing the surroundings of equal seeds."""
+    hits = lookup_join(seeds, test_seeds, "seed")
+    return hits.select(*DOCUMENT_KEY, "item_id", F.explode(_overlap_around_hit(overlap)).alias("leak"))
+
+
+def _equal_windows(seeds: DataFrame, test_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The same for crowded seeds. A masked window meets one row, however many items have it."""
+    width, shift, start = F.col("width"), F.col("shift"), F.col("start")
+    swaps = _literal(map(overlap.swaps, range(overlap.window + 1)), "array<array<int>>")[width]
+
+    def windows(rows: DataFrame, around: str) -> DataFrame:
+        shifted = rows.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(overlap.margin))))
+        cut = shifted.withColumn("window", F.slice(around, shift + 1, width))
+        return cut.where(F.size(F.array_compact("window")) == width)
+
+    def masked(ignored: Column) -> Column:
+        return F.xxhash64(width, ignored, F.filter("window", lambda _, place: ~F.array_contains(ignored, place)))
+
+    key = F.explode(F.transform(swaps, masked)).alias("key")
+    theirs = windows(test_seeds, "expected").groupBy("width", "window").agg(F.min("item_id").alias("item_id"))
+    theirs = materialize(theirs.select(key, "item_id").groupBy("key").agg(F.min("item_id").alias("item_id")))
+    ours = windows(lookup_join(seeds, test_seeds.select("seed", "width").distinct(), "seed"), "around")
+    ours = ours.withColumn("start", F.col("position") - overlap.margin + shift)
+    ours = materialize(ours.select(*DOCUMENT_KEY, "start", "width", "window").distinct())
+    keyed = ours.select(*DOCUMENT_KEY, spans.span(start, start + width).alias("leak"), key)
+    return lookup_join(prefilter.possible_matches(keyed, theirs, ["key"]), theirs, "key").drop("key")
+
+
 def _overlap_around_hit(overlap: Overlap) -> Column:
     """The span of the document that the good windows around a hit cover, as a list of one span or none."""
     width = F.col("width")
-    allowed = F.when(width == overlap.window, overlap.substitutions).otherwise(0)
+    allowed = F.floor(width * overlap.substitutions / overlap.window)
 
     def good_shifts(differs: Column) -> Column:
         # A window that reaches outside either text meets a null, or the end of the list.

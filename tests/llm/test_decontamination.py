@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from playlens.llm.decontamination import Overlap, drop_contaminated, flag_contamination
+from playlens.llm import decontamination
+from playlens.llm.decontamination import Overlap, drop_contaminated, flag_contamination, unchecked_items
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, as_spans, documents, edited, prose
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, tuples
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -24,9 +25,9 @@ def by_all_windows(rows, items, overlap):
         words, leaked, found = tokens(text), set(), []
         for item_id, item in ((item_id, tokens(text)) for item_id, text in items):
             width = min(len(item), overlap.window)
-            if min(map(len, overlap.masks)) <= width <= len(words):
+            if overlap.shortest <= width <= len(words):
                 differing = (sliding_window_view(words, width)[:, None] != sliding_window_view(item, width)).sum(axis=2)
-                allowed = overlap.substitutions if width == overlap.window else 0
+                allowed = width * overlap.substitutions // overlap.window
                 for start in np.flatnonzero((differing <= allowed).any(axis=1)).tolist():
                     leaked.update(range(start, start + width))
                     found.append(item_id)
@@ -34,13 +35,21 @@ def by_all_windows(rows, items, overlap):
         yield dict(doc_id=doc_id, contaminated=bool(found), item_id=first, n_leaked=len(leaked), leaks=as_spans(leaked))
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(8, 0, ("11111111",))], ids=["tolerant", "exact"])
-def test_leaks_equal_those_of_all_windows(spark, overlap):
+@pytest.mark.parametrize(
+    "overlap, max_surroundings",
+    [(Overlap(), 32), (Overlap(), 1), (Overlap(), 0), (Overlap(8, 0, ("11111111",)), 2)],
+    ids=["tolerant", "some_seeds_crowded", "all_seeds_crowded", "exact"],
+)
+def test_leaks_equal_those_of_all_windows(spark, monkeypatch, overlap, max_surroundings):
+    monkeypatch.setattr(decontamination, "MAX_SURROUNDINGS", max_surroundings)
     rng = random.Random(1)
     template = prose(rng, 25)
     items = [prose(rng, length) for length in (13, 60, 14, 9, 7, 3)] + [prose(rng, 30, vocabulary=2)]
     items += [template + prose(rng, 10) for _ in range(3)]
     texts = [["x" if at in pair else word for at, word in enumerate(items[0])] for pair in combinations(range(13), 2)]
+    for length in range(4, 13):
+        items.append(prose(rng, length))
+        texts += [["x" if at == place else word for at, word in enumerate(items[-1])] for place in range(length)]
     for item in items:
         quoted = [item, item[1:], item[:12], *(edited(rng, item, edits) for edits in (1, 2, 3, len(item) // 4))]
         texts += [prose(rng, rng.choice([0, 1, 30])) + quote + prose(rng, rng.choice([0, 1, 30])) for quote in quoted]
@@ -49,10 +58,52 @@ def test_leaks_equal_those_of_all_windows(spark, overlap):
     rows = [*enumerate(texts), (0, texts[0]), (0, "clean"), (None, texts[0]), (None, "clean")]
     benchmark = [*enumerate(map(" ".join, items)), (1, " ".join(items[1])), (50, None), (51, "")]
     benchmark[2] = (None, benchmark[2][1])
-    found = flag_contamination(documents(spark, rows), spark.createDataFrame(benchmark, BENCHMARK), overlap)
+    with pytest.warns(UserWarning, match="1 benchmark items have under 4 words"):
+        found = flag_contamination(documents(spark, rows), spark.createDataFrame(benchmark, BENCHMARK), overlap)
     assert_same_rows(found.drop("text", "source"), by_all_windows(rows, benchmark, overlap))
 
 
+def test_short_and_unspaced_items_are_found_and_those_too_short_are_listed(spark):
+    items = [
+        "What is the capital of France?",
+        "小明有五个苹果，他吃了两个，还剩几个苹果？",
+        "How many legs does a spider have in total, roughly?",
+        "แมวกินปลาสามตัวทุกวันที่บ้าน",
+        "Paris",
+        None,
+    ]
+    texts = [
+        "Quiz: what is the capital of France",
+        "今天的作业是小明有五个苹果他吃了三个还剩几个苹果请回答",
+        "So how many legs does a beetle have in total, roughly",
+        "วันนี้แมวกินปลาสามตัวทุกวันที่บ้านนะ",
+        "What is the capital of Spain? Not Paris. 小明喜欢苹果。",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    docs = corpus.with_clashing_columns(documents(spark, enumerate(texts)), "item_id", "leaks", "seed", "mask")
+    with pytest.warns(UserWarning, match="unchecked_items"):
+        found = records(flag_contamination(docs, benchmark))
+    assert {row["doc_id"]: row["item_id"] for row in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: None}
+    corpus.assert_clashing_columns_pass(found)
+    assert tuples(unchecked_items(benchmark)) == [(4, "Paris", 1), (5, None, 0)]
+
+
+def test_a_shared_stem_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    rng, stem = random.Random(3), "which of the following is the best".split()
+    items, texts = ([" ".join(stem + prose(rng, 12)) for _ in range(400)] for _ in range(2))
+    joined, join = [], decontamination.lookup_join
+
+    def counting(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counting)
+    docs = documents(spark, enumerate([*texts, " ".join(items[7].split()[:11] + ["other", "words"])]))
+    found = flag_contamination(docs, spark.createDataFrame(list(enumerate(items)), BENCHMARK))
+    assert tuples(found.where("contaminated").select("doc_id", "item_id")) == [(400, 7)]
+    assert max(joined) < 400 * 400 / 10
+
+
 def test_clean_documents_stay_as_they_are(spark, as_if_large):
     question = " ".join(prose(random.Random(2), 20))
     docs = documents(spark, [(1, f"Quiz: {question}"), (2, "clean"), (3, None)])
