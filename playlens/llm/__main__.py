@@ -16,10 +16,14 @@ REPORTS = {
         jobs.shingle_links,
         jobs.embedding_duplicates,
         jobs.benchmark_leaks,
+        jobs.unchecked_benchmark_items,
         jobs.url_verdicts,
         jobs.token_counts,
         jobs.source_mix,
         jobs.formatted_chats,
+        jobs.spelling_variants,
+        jobs.embedding_clusters,
+        jobs.stored_token_ids,
     )
 }
 
@@ -30,9 +34,10 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("report", choices=REPORTS)
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--out", help="the folder in which to store the report as a table of its name")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a path that a report takes")
     given = parser.parse_args(arguments)
     spark = build_session()
-    result = REPORTS[given.report](spark, given.data)
+    result = REPORTS[given.report](spark, given.data, **dict(option.split("=", 1) for option in given.set))
     if given.out:
         result = Tables(spark, given.out).write(given.report, result)
     result.show(truncate=60)

@@ -7,11 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import chat, decontamination, embeddings, jaccard, lines, mixing, quality, substrings, tokens, urls
+from playlens.llm import (
+    chat,
+    clustering,
+    decontamination,
+    embeddings,
+    jaccard,
+    lines,
+    mixing,
+    quality,
+    spelling,
+    substrings,
+    token_store,
+    tokens,
+    urls,
+)
 from playlens.llm.reply_trees import as_reply_chains
 from playlens.llm.rows import or_empty
 from playlens.llm.words import BLANKS
-from playlens.sources import files
+from playlens.sources import files, scratch
 from playlens.sources.tables import Tables
 
 URL_RULES = (
@@ -25,6 +39,11 @@ URL_RULES = (
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
+STORE_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+MIN_VARIANT_LENGTH = 6
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
@@ -60,7 +79,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Count every document's bytes and tokens. The tokenizer is by default that of the folder ``$TOKENIZER_DIR``."""
-    path = tokenizer_path or files.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = tokenizer_path or _default_tokenizer(TOKENIZER_FILE)
     return tokens.count_tokens(_texts(spark, data_dir), path).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
@@ -83,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that have a cosine of at least 0.95, and keep the first of each group."""
-    return embeddings.near_duplicate_vectors(spark.read.parquet(Tables(spark, data_dir).locate("embeddings")), 0.95)
+    return embeddings.near_duplicate_vectors(_vectors(spark, data_dir), 0.95)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +119,45 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
 
 
+def unchecked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that are too short to show that a document quotes them."""
+    return decontamination.unchecked_items(Tables(spark, data_dir).read("benchmark"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every word of six letters or more that occurs five times to a far commoner one that is one edit away."""
+    words = spelling.word_occurrences(_texts(spark, data_dir), MIN_VARIANT_LENGTH)
+    return spelling.group_variants(words, MIN_VARIANT_LENGTH)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding one of 40 clusters, with the spread of that cluster and of all, and a centroid's digest."""
+    found = clustering.cluster_vectors(_vectors(spark, data_dir), dimensions=64, k=40, rounds=5, seed=2)
+    clusters = scratch.materialize(found.clusters())
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(clustering.exact_sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    joined = found.assignments.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Write all documents as a token store, and give the place, length and checksum of each as read back from it.
+
+    The store is by default a new folder on shared storage, and the tokenizer one of the folder ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or _default_tokenizer(STORE_TOKENIZER_FILE)
+    folder = store_dir or scratch.new_folder(spark, "tokens")
+    store = token_store.write_token_store(_texts(spark, data_dir), path, folder, END_ID)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
+    return store.read(as_bytes=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier trained on the folder's ``labels`` accepts."""
     return _quality_model(spark, docs, data_dir).accepted(docs)
@@ -129,6 +187,16 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("documents").select("doc_id", "text")
 
 
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(Tables(spark, data_dir).locate("embeddings"))
+
+
+def _default_tokenizer(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Give a tokenizer_path, or set TOKENIZER_DIR to the folder that holds {name}")
+    return files.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
