@@ -16,9 +16,11 @@ from playlens.jobs import (
     answers,
     deliveries,
     exploration,
+    facts,
     handover,
     ingest,
     loads,
+    new_games,
     pages,
     pricing,
     rebuild,
@@ -39,12 +41,14 @@ _MODULES = (
     pages,
     loads,
     deliveries,
+    facts,
     answers,
     exploration,
     pricing,
     sentiment,
     similar_games,
     recommender,
+    new_games,
     serving,
     streams,
 )

@@ -17,6 +17,10 @@ EXPECTED = {
     "recommend_for_user": [],
     "topk_accuracy": [(k, 0, None, None) for k in (1, 5, 10, 50, 100)],
     "evaluate_recommender_holdout": [],
+    "train_label_recommender": [],
+    "refresh_release": [],
+    "restate_genre_playtime": [],
+    "review_collocations": [],
     "coplayed_games": [],
     "train_sentiment_classifier": [],
     "predict_price": [],

@@ -7,6 +7,8 @@ from playlens.jobs import (
     answers_sql,
     exploration,
     exploration_sql,
+    facts,
+    facts_sql,
     handover,
     handover_sql,
     ingest,
@@ -42,6 +44,7 @@ STATEMENTS = {
     pages.page_fetch_worklist: pages_sql.PAGE_FETCH_WORKLIST,
     loads.upsert_catalog: loads_sql.MERGED_CATALOG,
     loads.refresh_sentiment_counts: loads_sql.SENTIMENT_COUNT_CHANGES,
+    facts.restate_genre_playtime: facts_sql.SLICE_CHANGES,
     answers.genre_playtime: answers_sql.GENRE_PLAYTIME,
     answers.playtime_by_genre_year: answers_sql.PLAYTIME_BY_GENRE_YEAR,
     answers.playtime_by_user_genre: answers_sql.PLAYTIME_BY_USER_GENRE,
@@ -70,6 +73,7 @@ STATEMENTS = {
     exploration.top_titles_by_sentiment: exploration_sql.TOP_TITLES_BY_SENTIMENT,
     exploration.word_frequencies: exploration_sql.WORD_FREQUENCIES,
     exploration.bigram_frequencies: exploration_sql.BIGRAM_FREQUENCIES,
+    exploration.review_collocations: exploration_sql.PHRASES,
     exploration.doubled_word_reviews: exploration_sql.DOUBLED_WORD_REVIEWS,
     exploration.preview_user_items: exploration_sql.FIRST_USER_ITEMS,
     exploration.engaged_plays: exploration_sql.ENGAGED_PLAYS,
@@ -88,6 +92,7 @@ STATEMENTS = {
     similar_games.item_corpus: similar_games_sql.ITEM_CORPUS,
     similar_games.tfidf_weights: similar_games_sql.TFIDF_WEIGHTS,
     similar_games.recommend_similar_items: similar_games_sql.SIMILAR_ITEMS,
+    similar_games.update_similar_items: similar_games_sql.UPDATED_SIMILAR_ITEMS,
     similar_games.similar_items_for_unreviewed: similar_games_sql.SIMILAR_ITEMS_FOR_UNREVIEWED,
     similar_games.cosine_pairs: similar_games_sql.COSINE_PAIRS,
     similar_games.similar_item_groups: similar_games_sql.SIMILAR_ITEM_GROUPS,
