@@ -34,4 +34,9 @@ def pre_tokens(text: str, library: PreTokenizer) -> list[str]:
     """What the byte-level pre-tokenizer ``library`` makes of ``text``. It is asked only about unsettled characters."""
     if _UNSETTLED.search(text):
         return [pre_token for pre_token, _ in library.pre_tokenize_str(text)]
-    return [found.encode().decode("latin-1").translate(_SPELLING) for found in _PRE_TOKEN.findall(text)]
+    return list(map(spelled_in_bytes, _PRE_TOKEN.findall(text)))
+
+
+def spelled_in_bytes(text: str) -> str:
+    """``text`` as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(_SPELLING)

@@ -9,19 +9,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from playlens.llm.byte_level import spelled_in_bytes
+
 # A worker remembers the ids of words until these take this much memory. The common ones come first.
 REMEMBERED_BYTES = 24 * 2**20
 
 _WORDS_PER_CALL = 512
 
-# Steps of a tokenizer that treat a word alike wherever it stands, and the splitters that also drop all white space.
+# A plain word is a run of Latin letters, with any punctuation after it.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = f"^(?P<letters>{_LETTERS})(?P<stops>[.,;:!?]*)$"
+
+# Normalizers that treat a word alike wherever it stands, and leave letters letters.
 _WORDWISE_NORMALIZERS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    *({"type": name} for name in ("NFC", "NFKC", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_WORDWISE_SPLITTERS = ("ByteLevel", "Digits", "Punctuation")
-_SPACE_DROPPING_SPLITTERS = (
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+
+# Splitters that drop all white space, keep a run of letters whole, and part it from punctuation.
+_WORDWISE_SPLITTERS = (
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -35,7 +42,7 @@ class Encoder:
     """Gives the ids that the library gives for whole texts, with no special token added and nothing cut or padded.
 
     If the tokenizer is known to drop white space and never to look across it, the library encodes each different word
-    only once. Any other tokenizer is given the whole texts.
+    only once, apart from the punctuation after it. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -44,8 +51,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.is_wordwise = _is_wordwise(parsed := json.loads(definition))
+        self._ignores_case = {"type": "Lowercase"} in _steps(parsed, "normalizer", "normalizers")
+        self._reads_bytes = len(_steps(parsed, "pre_tokenizer", "pretokenizers")) > 1
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def largest_id(self) -> int:
         """The largest id that a text can give."""
@@ -58,25 +67,39 @@ class Encoder:
             return np.concatenate([np.array(one.ids, np.uint32) for one in encoded]), np.cumsum(list(map(len, encoded)))
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        per_word = self._ids_of(words.dictionary).take(words.indices)
+        per_word = self._ids_of_words(words.dictionary).take(words.indices)
         return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, words)
-        known = places.drop_null().to_numpy()
-        is_new = np.ones(len(words), bool)
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        letters, stops = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        letters = pc.utf8_lower(letters) if self._ignores_case else letters
+        pieces = pa.concat_arrays([pc.coalesce(letters, words), stops.fill_null("")]).dictionary_encode()
+        in_pairs = self._ids_of_pieces(pieces.dictionary).take(pieces.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_pairs.offsets.to_numpy()[::2], in_pairs.values)
+
+    def _ids_of_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._pieces, pieces)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
         is_new[known] = False
-        new_words = words.filter(is_new)
-        new_ids = self._encode_words(new_words.to_pylist())
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
-        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        is_bare = pc.match_substring_regex(pieces, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        bare, others = np.flatnonzero(is_new & is_bare), np.flatnonzero(is_new & ~is_bare)
+        new_pieces = [pieces.take(bare), pieces.take(others)]
+        new_ids = [self._by_the_model(new_pieces[0].to_pylist()), self._by_all_steps(new_pieces[1].to_pylist())]
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        if self._pieces.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._pieces = pa.concat_arrays([self._pieces, *new_pieces])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([known, bare, others])))
+
+    def _by_the_model(self, pieces: list[str]) -> pa.ListArray:
+        """For runs of Latin letters, which the steps before the model would at most spell in bytes."""
+        tokenized = map(self._tokenizer.model.tokenize, map(spelled_in_bytes, pieces) if self._reads_bytes else pieces)
+        return pa.array([[token.id for token in tokens] for tokens in tokenized], self._ids.type)
+
+    def _by_all_steps(self, pieces: list[str]) -> pa.ListArray:
         ids, counts = [], [[0]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words[start : start + _WORDS_PER_CALL]
+        for start in range(0, len(pieces), _WORDS_PER_CALL):
+            part = pieces[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
@@ -84,14 +107,17 @@ class Encoder:
 
 
 def _is_wordwise(definition: dict) -> bool:
-    def steps(stage: str, listed_as: str) -> list[dict]:
-        return definition[stage].get(listed_as, [definition[stage]]) if definition.get(stage) else []
-
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    first, *later = _steps(definition, "pre_tokenizer", "pretokenizers") or [None]
+    # An added token must lie within one word, and have a character that no plain word has.
+    added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and first in _SPACE_DROPPING_SPLITTERS
-        and all(step["type"] in _WORDWISE_SPLITTERS for step in later)
+        all(step in _WORDWISE_NORMALIZERS for step in _steps(definition, "normalizer", "normalizers"))
+        and first in _WORDWISE_SPLITTERS
+        and [(step["type"], step.get("add_prefix_space")) for step in later] in ([], [("ByteLevel", False)])
         and not definition["model"].get("dropout")
-        and not any(re.search(r"\s", token["content"]) for token in definition.get("added_tokens", []))
+        and all(re.fullmatch(r"\S*[<\[]\S*", content) for content in added)
     )
+
+
+def _steps(definition: dict, stage: str, listed_as: str) -> list[dict]:
+    return definition[stage].get(listed_as, [definition[stage]]) if definition.get(stage) else []

@@ -27,7 +27,8 @@ from tests.support import assert_same_rows, read_table, records, tuples
 WORDWISE, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Pieces that normalizers, splitters and added tokens treat specially.
-TRICKY = [*" \t\n\r\v\f\x1c\x85\xa0\u2003\0'sSaeΣİß9.<|>\u0301\u0308\u1100\u1161😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+TRICKY = [*" \t\n\r\v\f\x1c\x85\xa0\u2003\0'sSaeΣİß9.<|>\u0301\u0308\u1100\u1161😀"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "'ll", " Word", " ÉCOLE", " ×", "?! ", ", ", ")", "J\u030c"]
 
 
 def path_of(name):
