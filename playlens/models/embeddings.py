@@ -27,6 +27,9 @@ KINDS = ("user", "item")
 # A user's last number is kept this small, so that it hardly affects how alike two users are.
 _POPULARITY_SCALE = 0.25
 
+# What a game that everybody likes adds to the score of a user whose vector has length 1.
+_POPULARITY_WEIGHT = 2
+
 
 class Embeddings(NamedTuple):
     """A stored model.
@@ -137,7 +140,7 @@ def as_users(learned: DataFrame) -> DataFrame:
 
 def as_items(learned: DataFrame, share_of_users: Column) -> DataFrame:
     """Complete the learned ``features`` of games, given the share of all users who like each."""
-    return _extended(learned, share_of_users / _POPULARITY_SCALE)
+    return _extended(learned, share_of_users * _POPULARITY_WEIGHT / _POPULARITY_SCALE)
 
 
 def _pair_counts(pairs: DataFrame, kind: str) -> DataFrame:

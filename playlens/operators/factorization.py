@@ -41,7 +41,7 @@ class Training(NamedTuple):
 
     dimensions: int = 16
     iterations: int = 12
-    confidence: float = 20.0
+    confidence: float = 10.0
     regularization: float = 0.3
     seed: int = 42
     pairs_per_task: int = 2_000_000
@@ -136,7 +136,9 @@ class _Side(NamedTuple):
     ) -> DataFrame:
         # The aliases let Spark tell this use of the blocks from the earlier ones. All of them share one shuffle.
         blocks = self.blocks.selectExpr(*[f"{name} AS {name}" for name in ["number", *columns]])
-        return rows.groupBy("block").cogroup(blocks.groupBy("number")).applyInArrow(work, schema)
+        by_block = rows.repartitionById(self.n_blocks, "block").groupBy("block")
+        by_number = blocks.repartitionById(self.n_blocks, "number").groupBy("number")
+        return by_block.cogroup(by_number).applyInArrow(work, schema)
 
 
 def _routed_sides(pairs: DataFrame, n_rows: int, training: Training) -> list[_Side]:
@@ -153,7 +155,7 @@ def _routed_sides(pairs: DataFrame, n_rows: int, training: Training) -> list[_Si
 
     def routed(name: str) -> _Side:
         schema = f"number int, keys array<{pairs.schema[name].dataType.simpleString()}>, routes binary"
-        by_block = _seen_from(name, pairs, n_blocks).repartition(n_blocks, "number").groupBy("number")
+        by_block = _seen_from(name, pairs, n_blocks).repartitionById(n_blocks, "number").groupBy("number")
         return _Side(name, materialize(by_block.applyInArrow(plan, schema)), n_blocks, training)
 
     return map_together(pairs.sparkSession, routed, _OTHER_SIDE)

@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import re
 
 import numpy as np
 import pytest
@@ -93,7 +94,7 @@ def test_steps_never_read_the_pairs_and_only_the_last_parcels_stay_stored(spark,
     monkeypatch.setattr(factorization, "ITERATIONS_PER_STORE", 2)
     vectors = factorize(pairs, Training(iterations=5))
     assert all("Join" not in plan and read.isdisjoint(pairs.inputFiles()) for plan, read, _ in steps)
-    assert steps[-1][0].count("hashpartitioning(block") == 2 * 2
+    assert len(re.findall(r"Exchange .*\(block", steps[-1][0])) == 2 * 2
     assert [files.exists(spark, path) for _, _, path in steps] == [False, True]
     assert (vectors["user"].count(), vectors["item"].count()) == (50, 7)
 
