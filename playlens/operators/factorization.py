@@ -27,7 +27,7 @@ from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
 # The parcels are stored this often, which bounds both the plan and the work that a lost executor can undo.
-ITERATIONS_PER_STORE = 4
+ITERATIONS_PER_STORE = 6
 
 # Few pairs are dealt out to idle cores only while there are this many between any two blocks.
 _MIN_PAIRS_PER_PARCEL = 1024

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Over TCP, each short task with a Python worker waits noticeably longer. A cluster's socket paths can be too long.
+ON_ONE_MACHINE = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("playlens").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (ON_ONE_MACHINE if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName("playlens").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
