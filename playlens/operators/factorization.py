@@ -144,7 +144,8 @@ class _Side(NamedTuple):
 def _routed_sides(pairs: DataFrame, n_rows: int, training: Training) -> list[_Side]:
     """The users and the items, in enough blocks for that many rows."""
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, -(-n_rows // training.pairs_per_task), min(cores, math.isqrt(n_rows // _MIN_PAIRS_PER_PARCEL)))
+    # Spark would shuffle a single partition once more before every step.
+    n_blocks = max(2, -(-n_rows // training.pairs_per_task), min(cores, math.isqrt(n_rows // _MIN_PAIRS_PER_PARCEL)))
     for name in _OTHER_SIDE:
         pairs = _with_hot_flag(pairs, name, training.pairs_per_task if n_rows > training.pairs_per_task else None)
 

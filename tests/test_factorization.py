@@ -38,7 +38,7 @@ def solved_densely(likes, fixed, training):
     return np.array([solve(liked) for liked in likes])
 
 
-@pytest.mark.parametrize("pairs_per_task", [10**6, 25], ids=["one_block", "hot_keys_on_both_sides"])
+@pytest.mark.parametrize("pairs_per_task", [10**6, 25], ids=["no_hot_key", "hot_keys_on_both_sides"])
 def test_vectors_equal_dense_least_squares_however_the_pairs_are_divided(spark, pairs_per_task):
     pairs, training = skewed_pairs(), Training(iterations=2, pairs_per_task=pairs_per_task)
     table = stored(spark, pairs + pairs[::3])
