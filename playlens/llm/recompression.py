@@ -12,7 +12,7 @@ those words occur again, the same symbol arises.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -59,36 +59,48 @@ def window_anchors(words: np.ndarray, firsts: np.ndarray, window: int) -> np.nda
     return anchors
 
 
-def symbol_places(words: np.ndarray, rounds: int) -> np.ndarray:
-    """Where the symbols begin after that many rounds. Each round makes them a third longer on average."""
-    places = np.arange(len(words))
-    for symbols in islice(recompress(words), 2 * rounds):
-        places = symbols.place
-    return places
+def long_symbols(words: np.ndarray, passages: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The name, the first word and the end of every symbol of at least ``shortest`` words, at all levels, each once."""
+    single = np.arange(len(words) if shortest == 1 else 0)
+    found = [(words[single], single, single + 1)]
+    for symbols in recompress(words, passages):
+        ends = np.append(symbols.place[1:], len(words))
+        long = np.flatnonzero(ends - symbols.place >= shortest)
+        found.append((symbols.name[long], symbols.place[long], ends[long]))
+    names, firsts, ends = map(np.concatenate, zip(*found))
+    _, distinct = np.unique(firsts * (len(words) + 1) + ends, return_index=True)
+    return names[distinct], firsts[distinct], ends[distinct]
+
 
+def recompress(words: np.ndarray, passages: np.ndarray | None = None) -> Iterator[Symbols]:
+    """The sequence after every step, until one symbol is left, or one for each of the ``passages``.
 
-def recompress(words: np.ndarray) -> Iterator[Symbols]:
-    """The sequence after every step, until one symbol is left."""
+    These number the passage of every word from 0. No symbol reaches from one into the next.
+    """
     places = np.arange(len(words))
     symbols = Symbols(words, places, words, places, places + 1)
+
+    def at_borders() -> np.ndarray | bool:
+        return False if passages is None else run_starts(passages[symbols.place])
+
     for round_number in count(1):
-        if len(symbols.name) <= 1:
+        if len(symbols.name) <= (1 if passages is None else passages[-1] + 1):
             return
-        yield (symbols := _name_runs(symbols))
-        yield (symbols := _name_pairs(symbols, round_number))
+        yield (symbols := _name_runs(symbols, at_borders()))
+        yield (symbols := _name_pairs(symbols, round_number, at_borders()))
 
 
-def _name_runs(symbols: Symbols) -> Symbols:
-    first = np.flatnonzero(run_starts(symbols.name))
+def _name_runs(symbols: Symbols, at_borders: np.ndarray | bool) -> Symbols:
+    first = np.flatnonzero(run_starts(symbols.name) | at_borders)
     length = np.diff(first, append=len(symbols.name))
     name, runs = symbols.name[first], np.flatnonzero(length > 1)
     name[runs] = _combine(name[runs], length[runs].view(np.uint64))
     return _derive(symbols, name, first, first - 1, first + length)
 
 
-def _name_pairs(symbols: Symbols, round_number: int) -> Symbols:
+def _name_pairs(symbols: Symbols, round_number: int, at_borders: np.ndarray | bool) -> Symbols:
     is_left = mix(symbols.name + np.uint64(round_number)).view(np.int64) < 0
-    opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
+    opens_pair = np.append(is_left[:-1] & ~(is_left | at_borders)[1:], False)
     first = np.flatnonzero(~np.roll(opens_pair, 1))
     name, pairs = symbols.name[first], np.flatnonzero(opens_pair[first])
     name[pairs] = _combine(name[pairs], symbols.name[first[pairs] + 1])

@@ -2,10 +2,11 @@
 
 1. The first rounds give every window of words an anchor: a symbol that its words alone bring about. A few windows in
    a row share one anchor, and anchors that occur twice in the corpus reveal the stretches that may be repeated.
-2. Further rounds turn those stretches into high symbols of some dozens of words. Equal passages get equal symbols
-   inside, so a long repeat is verified by a few of them: a symbol that an earlier document has goes as a whole.
-3. The other symbols, which are first occurrences, short repeats and the ends of long ones, are verified window by
-   window.
+2. Further rounds turn those stretches into ever higher symbols, until each is a single one. Equal passages get equal
+   names inside, so the names of all levels are matched across the corpus, and a symbol of a window's length or more
+   that an earlier document has goes as a whole.
+3. Only the windows that lie in no such symbol are fingerprinted. They settle the ends of long repeats, and the
+   repeats too short to hold a symbol.
 
 Documents are never paired, so a passage in a third of the corpus costs no more than its occurrences.
 """
@@ -17,22 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.functions.arrays import once
 from playlens.llm import spans
-from playlens.llm.recompression import symbol_places, window_anchors
+from playlens.llm.recompression import long_symbols, window_anchors
 from playlens.llm.repeats import Records, bucket_count, later_records, repeated_records
 from playlens.llm.rows import DOCUMENT_KEY, identified, or_empty, pack_documents, unpack
 from playlens.llm.words import Words, as_texts, owners, ranges, run_starts, sequence_hashes, sliced, slices, text_bytes
 from playlens.operators import prefilter
-from playlens.operators.joins import lookup_join
 from playlens.sources.scratch import materialize, short_lived
 
-# After this many rounds a symbol has about 40 words.
-ROUNDS = 13
-
-_SYMBOLS = "doc_id bigint, variant int, start int, stop int, text binary"
+# A passage is a suspect stretch of a document, from its word ``first`` on. Its text is the hashes of its words.
+_PASSAGE_KEY = [*DOCUMENT_KEY, "first"]
+_PASSAGES = "doc_id bigint, variant int, first int, text binary"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -62,28 +62,46 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """``(doc_id, variant, removed)`` for the documents that lose words."""
+    by_symbols, by_windows = later_spans(texts, window)
+    removed = spans.merged(F.collect_set("span")).alias("removed")
+    return by_symbols.union(by_windows).groupBy(*DOCUMENT_KEY).agg(removed)
+
+
+def later_spans(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, variant, span)`` twice: what shared symbols show to be repeated, and what the other windows do."""
     buckets, start = bucket_count(texts), F.col("start")
     shared = repeated_records(texts, partial(_anchors, window), {"start": "int", "windows": "int"}, buckets)
     stretches = F.collect_list(spans.span(start, start + F.col("windows")))
     suspects = materialize(shared.groupBy("doc_id").agg(F.sort_array(stretches).alias("stretches")))
     suspect_texts = prefilter.inner_join(texts, suspects, ["doc_id"])
-    symbols = suspect_texts.mapInArrow(partial(_high_symbols, window), _SYMBOLS)
-    symbols = materialize(symbols.withColumns({"key": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}))
-    whole = materialize(_later_symbols(symbols.drop("text")))
+    passages = materialize(suspect_texts.mapInArrow(partial(_passages, window), _PASSAGES))
+
+    fields = {"variant": "int", "first": "int", "start": "int", "stop": "int"}
+    symbols = later_records(passages, partial(_named_symbols, window), fields, buckets)
+    highest = _outermost(F.collect_set(spans.span(start, F.col("stop")))).alias("symbols")
+    settled = materialize(symbols.groupBy(*_PASSAGE_KEY).agg(highest))
+    by_symbols = settled.select(*_PASSAGE_KEY, F.inline("symbols"))
+    in_document = spans.span(F.col("first") + start, F.col("first") + F.col("stop"))
+
+    marked = prefilter.left_join(passages, settled, _PASSAGE_KEY).withColumn("symbols", spans.or_no_spans("symbols"))
+    windows = later_records(marked, partial(_fingerprints, window), {"variant": "int", "start": "int"}, buckets)
+    return (
+        by_symbols.select(*DOCUMENT_KEY, in_document.alias("span")),
+        windows.select(*DOCUMENT_KEY, spans.span(start, start + window).alias("span")),
+    )
+
 
-    unsettled = prefilter.anti_join(symbols, whole, [*DOCUMENT_KEY, "start"])
-    windows = later_records(unsettled, partial(_fingerprints, window), {"variant": "int", "start": "int"}, buckets)
-    later = whole.unionByName(windows.withColumn("stop", start + window))
-    removed = spans.merged(F.collect_set(spans.span(start, F.col("stop"))))
-    return later.groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
+def _outermost(symbols: Column) -> Column:
+    """Of spans that are nested or apart, those that lie in no other."""
 
+    def at_the_top(starts_and_stops: Column) -> Column:
+        # Where as many spans have ended as have begun, one of the outermost ends and the next begins.
+        starts, stops = starts_and_stops[0], starts_and_stops[1]
+        firsts = F.filter(starts, lambda start, place: F.coalesce(F.get(stops, place - 1) <= start, F.lit(True)))
+        lasts = F.filter(stops, lambda stop, place: F.coalesce(stop <= F.get(starts, place + 1), F.lit(True)))
+        return F.zip_with(firsts, lasts, spans.span)
 
-def _later_symbols(symbols: DataFrame) -> DataFrame:
-    """``(doc_id, variant, start, stop)`` of the symbols that a smaller id has too."""
-    name = ["key", "check"]
-    holders = symbols.groupBy(*name).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = lookup_join(symbols, holders.where(F.col("first") < F.col("last")), name)
-    return shared.where(F.col("first") < F.col("doc_id")).select(*DOCUMENT_KEY, "start", "stop")
+    return once(F.array(F.sort_array(symbols["start"]), F.sort_array(symbols["stop"])), at_the_top)
 
 
 def _anchors(window: int, batch: pa.RecordBatch) -> Records:
@@ -100,37 +118,60 @@ def _anchors(window: int, batch: pa.RecordBatch) -> Records:
     }
 
 
-def _high_symbols(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per symbol of the suspect stretches. Its ``text`` is the hashed words of the windows that begin in it."""
+def _passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each unbroken run of suspect windows."""
     for batch in sliced(batches):
         words = Words(batch["text"])
         text, first = words.windows(window)
         suspect = _words_in(words, batch["stretches"])[first]
-        text, first, hashes = text[suspect], first[suspect], words.hashes()
-        begins = run_starts(text, first - np.arange(len(first)))
-        begins[symbol_places(hashes[first], ROUNDS)] = True
-        lengths = np.diff(np.flatnonzero(begins), append=len(first)) + window - 1
+        text, first = text[suspect], first[suspect]
+        begins = np.flatnonzero(run_starts(text, first - np.arange(len(first))))
+        lengths = np.diff(begins, append=len(first)) + window - 1
         text, first = text[begins], first[begins]
-        content = as_texts(hashes[ranges(first, lengths)], 8 * np.cumulative_sum(lengths, include_initial=True))
-        start = (first - words.bounds[text]).astype(np.int32)
-        places = {"start": start, "stop": start + lengths.astype(np.int32)}
-        yield pa.record_batch({name: batch[name].take(text) for name in DOCUMENT_KEY} | places | {"text": content})
+        content = as_texts(words.hashes()[ranges(first, lengths)], 8 * np.cumulative_sum(lengths, include_initial=True))
+        passage = {"first": (first - words.bounds[text]).astype(np.int32), "text": content}
+        yield pa.record_batch({name: batch[name].take(text) for name in DOCUMENT_KEY} | passage)
+
 
+def _named_symbols(window: int, passages: pa.RecordBatch) -> Records:
+    """One record for each symbol that holds a window. The sum of its words is a second check on its name."""
+    hashes, bounds = _hashed_words(passages)
+    names, starts, stops = long_symbols(hashes, owners(np.diff(bounds)), window)
+    passage, sums = np.searchsorted(bounds, starts, side="right") - 1, np.cumulative_sum(hashes, include_initial=True)
+    records = {name: passages[name].to_numpy()[passage] for name in _PASSAGE_KEY}
+    records |= {"key": names, "check": sums[stops] - sums[starts]}
+    return records | {"start": starts - bounds[passage], "stop": stops - bounds[passage]}
 
-def _fingerprints(window: int, symbols: pa.RecordBatch) -> Records:
-    """One record for each window that begins in a symbol."""
-    data, offsets = text_bytes(symbols["text"])
-    hashes, counts = data.copy().view(np.uint64), np.diff(offsets) // 8 - window + 1
-    first = ranges(offsets[:-1] // 8, counts)
+
+def _fingerprints(window: int, passages: pa.RecordBatch) -> Records:
+    """One record for each window that lies in none of its passage's settled ``symbols``.
+
+    The others are not needed as witnesses either, since the earlier document with that symbol has them too.
+    """
+    hashes, bounds = _hashed_words(passages)
+    symbols = passages["symbols"].flatten()
+    starts, stops = (symbols.field(end).to_numpy() for end in ("start", "stop"))
+    bases = np.repeat(bounds[:-1], passages["symbols"].value_lengths().to_numpy())
+    is_open = np.ones(len(hashes), bool)
+    is_open[ranges(bases + starts, stops - starts - window + 1)] = False
+
+    counts = np.diff(bounds) - window + 1
+    passage, first = owners(counts), ranges(bounds[:-1], counts)
+    passage, first = passage[is_open[first]], first[is_open[first]]
     return {
         "key": sequence_hashes(hashes, first, window),
         "check": sequence_hashes(hashes, first, window, which=1),
-        "doc_id": np.repeat(symbols["doc_id"].to_numpy(), counts),
-        "variant": np.repeat(symbols["variant"].to_numpy(), counts),
-        "start": ranges(symbols["start"].to_numpy(), counts),
+        "doc_id": passages["doc_id"].to_numpy()[passage],
+        "variant": passages["variant"].to_numpy()[passage],
+        "start": (passages["first"].to_numpy() - bounds[:-1])[passage] + first,
     }
 
 
+def _hashed_words(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(passages["text"])
+    return data.copy().view(np.uint64), offsets // 8
+
+
 def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
     left, counts = [], []
     for rows in slices(texts):

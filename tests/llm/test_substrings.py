@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlens.llm.recompression import recompress, window_anchors
-from playlens.llm.substrings import remove_repeated_passages
+from playlens.llm.rows import identified, pack_documents
+from playlens.llm.substrings import later_spans, remove_repeated_passages
 from playlens.llm.words import mix
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, as_spans, documents, edited, only, prose, words_of
@@ -53,6 +54,17 @@ def test_removal_equals_that_by_all_windows(spark, rows, window):
     assert_same_rows(as_words, by_all_windows(rows, window))
 
 
+def test_symbols_settle_a_long_repeat_and_leave_only_its_ends_to_windows(spark):
+    rng = random.Random(2)
+    repeat = prose(rng, 5000)
+    rows = [(doc_id, " ".join(prose(rng, 100) + repeat + prose(rng, 100))) for doc_id in (1, 2)]
+    by_symbols, by_windows = map(records, later_spans(identified(pack_documents(documents(spark, rows))), 13))
+    settled = {place for row in by_symbols for place in range(row["span"]["start"], row["span"]["stop"])}
+    assert set(range(150, 5050)) <= settled <= set(range(100, 5100))
+    assert {row["doc_id"] for row in by_symbols} == {2}
+    assert len(by_symbols) < 40 and len(by_windows) < 500
+
+
 def test_what_stays_keeps_its_layout_and_its_other_columns(spark):
     docs = documents(spark, [(1, "a b c"), (2, "  Title\n\né a  b\nc\tend\n"), (3, "a b c\n")])
     found = records(remove_repeated_passages(corpus.with_clashing_columns(docs, "N_WORDS"), window=3))
