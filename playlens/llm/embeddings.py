@@ -3,7 +3,7 @@
 1. Equal vectors are compared once and counted as often as they occur.
 2. The second moments of all unit vectors give a basis whose leading dimensions carry the most.
 3. Vectors are ordered by their leading coordinates and cut into tiles of equal size, whatever their density. Two
-   tiles meet only if their bounding boxes come close enough for a link.
+   tiles meet only if their bounding boxes come close enough for a link, which a tree of the boxes finds out.
 4. Tiles are compared leading dimensions first (``cosine_tiles``). They report a count and at most one link per
    vector, never the pairs themselves.
 
@@ -27,6 +27,7 @@ from playlens.llm.cosine_tiles import SLACK, Tile, as_matrix, as_unit_matrix, si
 from playlens.operators.components import connected_components, merge_roots
 from playlens.operators.joins import lookup_join, union_all
 from playlens.operators.numbering import number_rows
+from playlens.operators.sizing import shuffle_tasks
 from playlens.sources.scratch import materialize, short_lived
 
 TILE_VECTORS = 4096
@@ -36,6 +37,7 @@ TILE_NUMBERS = 2**21
 MAX_ROTATED = 1024
 
 BOX_DIMENSIONS = 4
+BOXES_PER_NODE = 32
 
 _FINDINGS = "vector bigint, partners bigint, vec_id bigint, root bigint"
 
@@ -148,24 +150,41 @@ def _leading_coordinates(basis: Broadcast) -> Column:
 
 def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
     """``(tile, one, other)`` for both tiles of every pair ``one <= other`` whose boxes are within ``reach``."""
+    points = tiled.select(F.col("tile").alias("box"), F.col("leading").alias("low"), F.col("leading").alias("high"))
+    boxes = _enclosing(points, F.col("box"))
+    close = _close_boxes(boxes, boxes.count(), reach)
+    return close.select(F.explode(F.array_distinct(F.array("one", "other"))).alias("tile"), "one", "other")
 
-    def corner(extreme) -> Column:
-        return F.array_compact(F.array(*[extreme(F.get("leading", axis)) for axis in range(BOX_DIMENSIONS)]))
 
-    boxes = materialize(tiled.groupBy("tile").agg(corner(F.min).alias("low"), corner(F.max).alias("high")))
+def _enclosing(boxes: DataFrame, number: Column) -> DataFrame:
+    """The stored ``(box, low, high)`` around the boxes of each number."""
 
-    def on_slabs(name: str, margin: int) -> DataFrame:
-        first, last = F.floor(F.col("low")[0] / reach) - margin, F.floor(F.col("high")[0] / reach) + margin
-        box = F.struct("tile", "low", "high", first.alias("first_slab"))
-        return boxes.select(box.alias(name), F.explode(F.sequence(first, last)).alias("slab"))
+    def corner(name: str, extreme) -> Column:
+        return F.array_compact(F.array(*[extreme(F.get(name, axis)) for axis in range(BOX_DIMENSIONS)])).alias(name)
+
+    return materialize(boxes.groupBy(number.alias("box")).agg(corner("low", F.min), corner("high", F.max)))
+
+
+def _close_boxes(boxes: DataFrame, n_boxes: int, reach: float) -> DataFrame:
+    """The numbers ``one <= other`` of the boxes within reach of each other.
+
+    Consecutive boxes make a node, and only the children of close nodes are tested. Every box is a join key of its own,
+    so the tests spread evenly even if all vectors lie in one corner of the space.
+    """
+    nodes = boxes.sparkSession.range(1).select(F.col("id").alias("one"), F.col("id").alias("other"))
+    if n_boxes > BOXES_PER_NODE:
+        parents = _enclosing(boxes, F.floor(F.col("box") / BOXES_PER_NODE))
+        nodes = _close_boxes(parents, math.ceil(n_boxes / BOXES_PER_NODE), reach)
+        nodes = nodes.repartition(shuffle_tasks(nodes), "one", "other")
+    for side in ("one", "other"):
+        first = F.col(side) * BOXES_PER_NODE
+        nodes = nodes.withColumn(side, F.explode(F.sequence(first, first + BOXES_PER_NODE - 1)))
+    pairs = nodes.where(F.col("one") <= F.col("other"))
+    for side in ("one", "other"):
+        pairs = pairs.join(boxes.toDF(side, f"{side}_low", f"{side}_high"), side)
 
     def squared_gap(lower: str, upper: str) -> Column:
-        gaps = F.zip_with(f"{lower}.high", f"{upper}.low", lambda high, low: F.greatest(low - high, F.lit(0.0)))
+        gaps = F.zip_with(f"{lower}_high", f"{upper}_low", lambda high, low: F.greatest(low - high, F.lit(0.0)))
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    one, other = F.col("one.tile"), F.col("other.tile")
-    neighbours = on_slabs("one", 0).join(on_slabs("other", 1), "slab")
-    neighbours = neighbours.where((one <= other) & (F.col("slab") == F.greatest("one.first_slab", "other.first_slab")))
-    close = neighbours.where(squared_gap("one", "other") + squared_gap("other", "one") <= reach**2)
-    both = F.explode(F.array_distinct(F.array(one, other)))
-    return close.select(both.alias("tile"), one.alias("one"), other.alias("other"))
+    return pairs.where(squared_gap("one", "other") + squared_gap("other", "one") <= reach**2).select("one", "other")
