@@ -107,8 +107,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels the model has not seen."""
-    docs = _texts(spark, data_dir)
-    scored = _quality_model(spark, docs, data_dir).score(docs)
+    scored = _quality_model(spark, _texts(spark, data_dir), data_dir).corpus_scores()
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -159,27 +158,48 @@ def stored_token_ids(
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that a classifier trained on the folder's ``labels`` accepts."""
-    return _quality_model(spark, docs, data_dir).accepted(docs)
+    """The documents that a classifier trained on the folder's ``labels`` accepts, with all their columns unchanged.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together, and so do texts that tie. A null
+    text counts as an empty one. With no documents or no usable labels, nothing is rejected.
+    """
+    return _quality_model(spark, docs, data_dir).accepted_of_corpus(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without repeated runs of lines, and with their new ``n_chars``. One that loses all text goes."""
+    """The documents without repeated runs of lines, and with their new ``n_chars``. One that loses all text goes.
+
+    Null and empty texts stay, and so does all text of a row without an id. Repeated rows are cut alike and all stay.
+    Texts of any length are read whole, all other columns pass unchanged, and no rows give no rows.
+    """
     return lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group whose five-word shingles have a Jaccard similarity of at least 0.8."""
+    """The first document of each group whose five-word shingles have a Jaccard similarity of at least 0.8.
+
+    First means the smallest id, so repeated rows stay or go together. Null and blank texts stay, as do rows without an
+    id. Texts of any length are compared whole, all columns pass unchanged, and no rows give no rows.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no passage of the folder's ``benchmark``."""
+    """The documents that hold no passage of the folder's ``benchmark``, with all their columns unchanged.
+
+    Each row is judged by its whole text alone, whether its id is null or repeated. Null and empty texts stay, and an
+    empty benchmark removes nothing.
+    """
     return decontamination.drop_contaminated(docs, Tables(spark, data_dir).read("benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix, with one row for each time that it takes a document."""
+    """The training mix, with one row for each time that it takes a document.
+
+    Adds ``size``, ``source_size``, ``target``, ``copies`` and ``copy``, in place of any columns of those names; all
+    others pass. A text without words is never taken, a long one is taken whole or not at all, and repeated rows are
+    taken together. A null source is a source of its own. No rows give no rows.
+    """
     return mixing.repeat_copies(_plan_mix(docs))
 
 

@@ -1,25 +1,32 @@
 """A quality classifier that ranks documents by the Bradley-Terry model and cuts the ranking at a quantile.
 
-A document's *merit* is a weighted sum of its features, and the model holds that it is preferred to another with
-probability ``sigmoid(merit - other merit)``. The weights minimise the logistic loss of that over preference pairs,
-which depends only on the differences of their features. Ranking says nothing of where to cut, so the threshold is
-a quantile of the merits of the whole corpus.
+A document's merit weighs the form of its text, its words and its letter sequences (see ``text_features``). The sampled
+preference pairs are cut into blocks, a task fits each, and their weights are averaged. Ranking says nothing of where to
+cut, so the threshold is a quantile of the merits of the whole corpus.
+
+Raters hardly ever see gibberish that is laid out like prose. So some preferred texts are copied with random letters,
+and the copies lose even against the other texts. That teaches the model what words look like, and it means that the
+preferred examples have to include every language that is to be kept.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.rows import or_empty
-from playlens.llm.text_features import FEATURES, text_features
-from playlens.llm.words import slices
+from playlens.llm.bradley_terry import SparseRows, fit_bradley_terry
+from playlens.llm.rows import DOCUMENT_KEY, or_empty, pack_documents, unpack
+from playlens.llm.text_features import N_FEATURES, TRIPLE_BUCKETS, feature_rows, merits
+from playlens.llm.words import as_texts, slices, text_bytes
 from playlens.operators import prefilter
 from playlens.operators.joins import lookup_join
+from playlens.operators.numbering import number_rows
 from playlens.operators.sampling import sample_exactly
 from playlens.sources.scratch import materialize, short_lived
 
@@ -27,31 +34,56 @@ MAX_EXAMPLES_PER_LABEL = 20_000
 PAIRS_PER_EXAMPLE = 8
 MAX_PAIRS = MAX_EXAMPLES_PER_LABEL * PAIRS_PER_EXAMPLE
 
-# The ridge penalty. It also bounds the weights, and with them the range of merits, to some thousands.
-PENALTY = 1e-4
+# A task learns from about this many preferred texts and as many others. One in so many of the former gets a copy.
+BLOCK_EXAMPLES = 400
+_SCRAMBLED_EVERY = 4
+
+# A triple of bytes is familiar if this many preferred texts of a block have it. The weight that all others have in
+# common is penalised less, by scaling up their share.
+_FAMILIAR_IN = 2
+_RARE_SCALE = 4
 
 # Merits are whole multiples of this step, so their histogram is small and gives exact quantiles.
 MERIT_STEP = 1 / 64
 
+# From the rows of a block's preferred texts and of its others, the rows on the two sides of each pair.
+_Pairing = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 class QualityModel(NamedTuple):
-    """One weight per feature; the merit that scores 0.5; and the share of the corpus that lay below it."""
+    """One weight per feature; the merit that scores 0.5; and the share of the corpus that lay below it.
 
-    weights: tuple[float, ...]
+    ``corpus`` is the stored ``(doc_id, variant, merit)`` of the documents on which the threshold was set.
+    """
+
+    weights: np.ndarray
     threshold: float
     quantile: float
+    corpus: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``: the probability that the text is preferred to one at the threshold. Nothing is shuffled.
 
         Only ``text`` is read. A null text scores like an empty one, and equal texts get equal scores.
         """
-        margin = _merit(_features(), self.weights) - self.threshold
-        return docs.withColumn("score", 1 / (1 + F.exp(-margin)))
+        return docs.withColumn("score", self._score(_merit(docs.sparkSession, self.weights)))
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows that score at least 0.5, as they are."""
-        return docs.where(_merit(_features(), self.weights) >= self.threshold)
+        return docs.where(_merit(docs.sparkSession, self.weights) >= self.threshold)
+
+    def corpus_scores(self) -> DataFrame:
+        """``(doc_id, score)`` for every row of the corpus, without reading its texts again."""
+        return self.corpus.select("doc_id", self._score(F.col("merit")).alias("score"))
+
+    def accepted_of_corpus(self, docs: DataFrame) -> DataFrame:
+        """``accepted`` for the rows of the corpus itself. Only those without an id are measured again."""
+        rejected = self.corpus.where(F.col("merit") < self.threshold).select(*DOCUMENT_KEY)
+        known, nameless = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
+        return unpack(prefilter.anti_join(pack_documents(known), rejected, DOCUMENT_KEY)).union(self.accepted(nameless))
+
+    def _score(self, merit: Column) -> Column:
+        return 1 / (1 + F.exp(self.threshold - merit))
 
 
 def fit_quality_model(
@@ -63,16 +95,24 @@ def fit_quality_model(
     set on all documents: it rejects as many as it can without exceeding the share ``quantile``, and never parts
     equal merits. Without a quantile, the one that contradicts the fewest labels is used.
 
-    Labels that are null or name no document are ignored, and repeated ones count once. Without examples of both
-    labels there is nothing to learn: every text then gets the same score, and is accepted.
+    Labels that are null or name no document are ignored, as is a document labelled both 0 and 1, and repeated ones
+    count once. Without examples of both labels there is nothing to learn: every text then gets the same score, and is
+    accepted.
     """
     _check_quantile(quantile)
-    doc_id, quality = F.col("doc_id").cast("bigint"), F.col("quality").cast("int")
-    known = labels.select(doc_id, quality).where(quality.isin(0, 1)).distinct()
-    with short_lived():
-        described = materialize(_described(docs).join(known, "doc_id", "left"))
-        good, bad = (_sampled_features(described.where(quality == label), "doc_id", max_examples) for label in (1, 0))
-        return _model(described, _pair_differences(good, bad), quantile, 2 * quality - 1)
+    quality = F.col("quality").cast("int")
+    voted = labels.where(quality.isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+    agreed = voted.agg(F.when(F.min(quality) == F.max(quality), F.max(quality) == 1).alias("is_preferred")).dropna()
+    with short_lived() as keep:
+        known = materialize(agreed.join(_ids(docs), "doc_id", "left_semi"))
+        by_label = known.where("is_preferred"), known.where("NOT is_preferred")
+        sides = [sample_exactly(side, "doc_id", max_examples, seed=0) for side in by_label]
+        n_parts = [math.ceil(side.count() / BLOCK_EXAMPLES) for side in sides]
+        weights = np.zeros(N_FEATURES)
+        if min(n_parts):
+            good, bad = (_in_blocks(side, parts, max(n_parts)) for side, parts in zip(sides, n_parts))
+            weights = _averaged_weights(docs, good.union(bad), max(n_parts), _taking_turns)
+        return _with_threshold(weights, keep(_corpus_merits(docs, weights)), quantile, known)
 
 
 def fit_to_preferences(
@@ -85,35 +125,21 @@ def fit_to_preferences(
     not name two different documents are ignored; without any others, every text is accepted.
     """
     _check_quantile(quantile)
-    sides = {"preferred_id": "preferred", "other_id": "other"}
-    judged = preferences.select([F.col(side).cast("bigint") for side in sides]).where("preferred_id != other_id")
-    with short_lived():
-        described, pairs = materialize(_described(docs)), judged
-        for side, features in sides.items():
-            pairs = lookup_join(pairs, prefilter.possible_matches(described.toDF(side, features), judged, [side]), side)
-        difference = F.zip_with("preferred", "other", lambda preferred, other: preferred - other)
-        examples = materialize(pairs.select(F.xxhash64(*sides).alias("pair"), difference.alias("features")))
-        return _model(described, _sampled_features(examples, "pair", max_pairs), quantile, F.lit(0))
-
-
-def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
-    """The weights for rows of ``preferred features - other features``, by Newton's method with step halving."""
-    count, width = max(len(differences), 1), differences.shape[1]
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).sum() / count + PENALTY * weights @ weights / 2
-
-    weights = np.zeros(width)
-    while True:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = PENALTY * weights - upset @ differences / count
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / count + PENALTY * np.eye(width)
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
-        if gradient @ step < 1e-12:
-            return weights
-        while loss(weights - step) > before:
-            step /= 2
-        weights = weights - step
+    sides = ["preferred_id", "other_id"]
+    pairs = preferences.select([F.col(side).cast("bigint") for side in sides]).where("preferred_id != other_id")
+    with short_lived() as keep:
+        ids = materialize(_ids(docs).distinct())
+        for side in sides:
+            pairs = lookup_join(pairs, ids.toDF(side), side, "left_semi")
+        drawn = sample_exactly(materialize(pairs.withColumn("pair", F.xxhash64(*sides))), "pair", max_pairs, seed=0)
+        numbered = number_rows(drawn, ["pair"], "place")
+        n_blocks, weights = math.ceil(numbered.count() / BLOCK_EXAMPLES), np.zeros(N_FEATURES)
+        if n_blocks:
+            by_side = F.explode(F.create_map(F.lit(True), "preferred_id", F.lit(False), "other_id"))
+            block = (F.col("place") % n_blocks).cast("int").alias("block")
+            examples = numbered.select(by_side.alias("is_preferred", "doc_id"), "place", block)
+            weights = _averaged_weights(docs, examples, n_blocks, lambda preferred, others: (preferred, others))
+        return _with_threshold(weights, keep(_corpus_merits(docs, weights)), quantile, None)
 
 
 def _check_quantile(quantile: float | None) -> None:
@@ -121,31 +147,75 @@ def _check_quantile(quantile: float | None) -> None:
         raise ValueError("The quantile must be at least 0 and below 1")
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), _features().alias("features"))
+def _ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"))
+
 
+def _in_blocks(side: DataFrame, n_parts: int, n_blocks: int) -> DataFrame:
+    """Cut the examples of one label into parts. Those of the rarer label serve several blocks."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int")
+    blocks = F.explode(F.sequence(part, F.lit(n_blocks - 1), F.lit(n_parts)))
+    return side.withColumn("place", F.col("doc_id")).withColumn("block", blocks)
 
-def _model(described: DataFrame, differences: np.ndarray, quantile: float | None, sign: Column) -> QualityModel:
-    """Fit the weights, and cut the merits of all documents. ``sign`` is 1 for one known to be good, -1 if bad."""
-    weights = tuple(fit_bradley_terry(differences.astype(np.float64)).tolist())
-    histogram = described.groupBy(_merit(F.col("features"), weights).alias("merit")).agg(
-        F.count("*").alias("documents"), F.coalesce(F.sum(sign), F.lit(0)).alias("good_minus_bad")
-    )
-    return QualityModel(weights, *_cut(histogram.toArrow().sort_by("merit"), quantile))
 
+def _taking_turns(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every example of the commoner label meets a few of the other."""
+    pairs = PAIRS_PER_EXAMPLE * max(len(good), len(bad)) if len(good) and len(bad) else 0
+    return good.take(np.arange(pairs), mode="wrap"), bad.take(np.random.default_rng(0).permutation(pairs), mode="wrap")
 
-def _sampled_features(examples: DataFrame, key: str, size: int) -> np.ndarray:
-    """At most ``size`` rows, in an order that does not depend on how the table is partitioned."""
-    sample = sample_exactly(examples, key, size, seed=0).select("features").toArrow()
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return features[np.lexsort(features.T)]
 
+def _averaged_weights(docs: DataFrame, examples: DataFrame, n_blocks: int, pairing: _Pairing) -> np.ndarray:
+    """Fit each block of the examples ``(doc_id, is_preferred, place, block)``. An id stands for its smallest text."""
 
-def _pair_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Every example of the commoner label meets a few of the other, which take turns."""
-    pairs = PAIRS_PER_EXAMPLE * max(len(good), len(bad)) if len(good) and len(bad) else 0
-    opponents = np.random.default_rng(0).permutation(pairs)
-    return good.take(np.arange(pairs), 0, mode="wrap") - bad.take(opponents, 0, mode="wrap")
+    def fit_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        texts, is_preferred = block["text"].cast(pa.binary()).combine_chunks(), block["is_preferred"].to_numpy()
+        weights = _block_weights(texts, np.flatnonzero(is_preferred), np.flatnonzero(~is_preferred), pairing)
+        return pa.table({"block": block["block"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = prefilter.possible_matches(texts, examples, ["doc_id"]).groupBy("doc_id").agg(F.min("text").alias("text"))
+    blocks = examples.join(texts, "doc_id").repartitionById(n_blocks, "block").groupBy("block")
+    fitted = blocks.applyInArrow(fit_block, "block int, weights binary").toArrow().sort_by("block")
+    return sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in fitted["weights"]) / len(fitted)
+
+
+def _block_weights(texts: pa.Array, good: np.ndarray, bad: np.ndarray, pairing: _Pairing) -> np.ndarray:
+    gibberish = _with_random_letters(texts.take(good[::_SCRAMBLED_EVERY] if len(bad) else bad))
+    rows, columns, values, (n_rows, _) = feature_rows(pa.concat_arrays([texts, gibberish]))
+    preferred, others = pairing(good, bad)
+    preferred = np.append(preferred, np.resize(bad, len(gibberish)))
+    others = np.append(others, np.arange(len(texts), n_rows))
+
+    # The triples that hardly any good text has also get one weight in common, which reaches those never seen.
+    is_rare = np.bincount(columns[np.isin(rows, good)], minlength=N_FEATURES) < _FAMILIAR_IN
+    is_rare[TRIPLE_BUCKETS:] = False
+    rare_shares = _RARE_SCALE * np.bincount(rows, values * is_rare[columns], n_rows)
+    of_rare = np.arange(n_rows), np.full(n_rows, N_FEATURES), rare_shares
+    examples = SparseRows(*map(np.append, (rows, columns, values), of_rare), shape=(n_rows, N_FEATURES + 1))
+    weights = fit_bradley_terry(examples, preferred, others)
+    return weights[:-1] + _RARE_SCALE * weights[-1] * is_rare
+
+
+def _with_random_letters(texts: pa.Array) -> pa.Array:
+    data, offsets = text_bytes(texts)
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    # The three high bits of an ASCII letter hold its case, and the others its place in the alphabet.
+    drawn = (data & np.uint8(0xE0)) + np.random.default_rng(0).integers(1, 27, len(data), np.uint8)
+    return as_texts(np.where(is_letter, drawn, data), offsets)
+
+
+def _corpus_merits(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    return pack_documents(docs).select(*DOCUMENT_KEY, _merit(docs.sparkSession, weights).alias("merit"))
+
+
+def _with_threshold(
+    weights: np.ndarray, corpus: DataFrame, quantile: float | None, known: DataFrame | None
+) -> QualityModel:
+    labelled = corpus.withColumn("is_preferred", F.lit(None)) if known is None else corpus.join(known, "doc_id", "left")
+    balance = F.coalesce(F.sum(2 * F.col("is_preferred").cast("int") - 1), F.lit(0)).alias("good_minus_bad")
+    histogram = labelled.groupBy("merit").agg(F.count("*").alias("documents"), balance)
+    return QualityModel(weights, *_cut(histogram.toArrow().sort_by("merit"), quantile), corpus)
 
 
 def _cut(histogram: pa.Table, quantile: float | None) -> tuple[float, float]:
@@ -164,15 +234,12 @@ def _cut(histogram: pa.Table, quantile: float | None) -> tuple[float, float]:
     return float(thresholds[place]), float(shares_below[place])
 
 
-def _features() -> Column:
-    @F.arrow_udf("array<float>")
-    def features(texts: pa.Array) -> pa.Array:
-        values = np.concatenate([text_features(texts[rows]) for rows in slices(texts)], dtype=np.float32)
-        return pa.FixedSizeListArray.from_arrays(values.ravel(), len(FEATURES)).cast(pa.list_(pa.float32()))
-
-    return features(or_empty("text"))
+def _merit(spark: SparkSession, weights: np.ndarray) -> Column:
+    shared = spark.sparkContext.broadcast(weights)
 
+    @F.arrow_udf("double")
+    def merit(texts: pa.Array) -> pa.Array:
+        exact = np.concatenate([merits(texts[rows], shared.value) for rows in slices(texts)])
+        return pa.array(np.rint(exact / MERIT_STEP) * MERIT_STEP)
 
-def _merit(features: Column, weights: tuple[float, ...]) -> Column:
-    products = F.zip_with(features, F.lit(list(weights)), lambda feature, weight: feature * weight)
-    return F.rint(F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / MERIT_STEP) * MERIT_STEP
+    return merit(or_empty("text"))

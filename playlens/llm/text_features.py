@@ -1,4 +1,8 @@
-"""Measurements of the form of a text that hold in any language written with spaces, computed inside tasks."""
+"""What a text's quality is judged by, computed inside tasks.
+
+Its *form* is a few measurements that hold in any language written with spaces. Its *content* is the shares of its
+words and of its sequences of three bytes, hashed into a fixed number of buckets.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from playlens.llm.words import Words, distinct_per_owner, owners, sequence_hashes
+from playlens.llm.bradley_terry import SparseRows
+from playlens.llm.words import Words, distinct_per_owner, owners, sequence_hashes, slices
 
 # Classes of ASCII characters. All other bytes are letters of other alphabets, or control characters.
 CHARACTER_CLASSES = {
@@ -37,15 +42,71 @@ FEATURES = (
     "brevity",
 )
 
+BUCKET_BITS = 15
+
+# The buckets of byte triples come first, then those of words, and then the measurements of the form.
+TRIPLE_BUCKETS = 2**BUCKET_BITS
+N_BUCKETS = 2 * TRIPLE_BUCKETS
+N_FEATURES = N_BUCKETS + len(FEATURES)
+
+# Shares of n-grams are small, so they are scaled up to be penalised less. They are taken as
+# if a text had some more, which keeps a very short one from being judged by a single word.
+NGRAM_SCALE = 2
+NGRAM_PRIOR = 30
+
+
+def merits(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each text's features. It does not depend on the other texts, not even in its last bit."""
+    words = Words(texts)
+    hashes = words.hashes(fold_case=True)
+    total = (_form(words, hashes) * weights[N_BUCKETS:]).sum(axis=1)
+    for buckets, counts in _ngrams(words, hashes):
+        filled = np.flatnonzero(counts)
+        sums = np.add.reduceat(weights.take(buckets), (np.cumsum(counts) - counts)[filled])
+        total[filled] += sums * _ngram_value(counts[filled])
+    return total
+
+
+def feature_rows(texts: pa.Array) -> SparseRows:
+    """The features that ``merits`` weighs, one row per text. However long a text is, it fills each bucket once."""
+    cells = []
+    for rows in slices(texts):
+        words = Words(texts[rows])
+        hashes = words.hashes(fold_case=True)
+        form = _form(words, hashes)
+        text, feature = form.nonzero()
+        cells.append((rows.start + text, N_BUCKETS + feature, form[text, feature]))
+        for buckets, counts in _ngrams(words, hashes):
+            distinct, repeats = np.unique(owners(counts) * N_BUCKETS + buckets, return_counts=True)
+            text, bucket = np.divmod(distinct, N_BUCKETS)
+            cells.append((rows.start + text, bucket, repeats * _ngram_value(counts)[text]))
+    return SparseRows(*map(np.concatenate, zip(*cells)), shape=(len(texts), N_FEATURES))
 
-def text_features(texts: pa.Array) -> np.ndarray:
+
+def _ngrams(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For words and for byte triples: the buckets of all texts, one text after the other, and how many each has."""
+    padded = np.concatenate([words.data, np.zeros(4, np.uint8)])
+    triples = np.ndarray(len(words.data), "<u4", padded, strides=(1,)) & np.uint32(0xFFFFFF)
+    of_triples = ((triples * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.uint16)
+    is_within_text = np.ones(len(padded), bool)
+    is_within_text[words.offsets - 1] = is_within_text[words.offsets - 2] = False
+    return [
+        (TRIPLE_BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16), words.counts),
+        (of_triples[is_within_text[: len(triples)]], np.maximum(np.diff(words.offsets) - 2, 0)),
+    ]
+
+
+def _ngram_value(counts: np.ndarray) -> np.ndarray:
+    return NGRAM_SCALE / (counts + NGRAM_PRIOR)
+
+
+def _form(words: Words, hashes: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` per text, each from 0 to 1.
 
     They are square roots of shares, which gives weight to what is rare in prose. An empty text has only brevity.
     """
-    words = Words(texts)
     n_texts, n_classes = len(words.counts), len(CHARACTER_CLASSES)
-    text, hashes, lengths = owners(words.counts), words.hashes(fold_case=True), words.stops - words.starts
+    text, lengths = owners(words.counts), words.stops - words.starts
     class_of = np.full(256, n_classes, np.uint8)
     for number, characters in enumerate(CHARACTER_CLASSES.values()):
         class_of[list(characters.encode())] = number

@@ -1,16 +1,29 @@
 """The Bradley-Terry fit, held-out accuracy, and the quantile threshold."""
 
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlens.llm.quality import fit_bradley_terry, fit_quality_model, fit_to_preferences
-from playlens.llm.text_features import FEATURES, text_features
+from playlens.llm import quality
+from playlens.llm.bradley_terry import SparseRows, fit_bradley_terry
+from playlens.llm.quality import MERIT_STEP, fit_quality_model, fit_to_preferences
+from playlens.llm.text_features import (
+    CHARACTER_CLASSES,
+    N_BUCKETS,
+    N_FEATURES,
+    NGRAM_PRIOR,
+    NGRAM_SCALE,
+    feature_rows,
+    merits,
+)
+from playlens.llm.words import Words
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 LABELS = "doc_id bigint, quality int"
 PREFERENCES = "preferred_id bigint, other_id bigint"
@@ -83,13 +96,74 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     rng = np.random.default_rng(2)
     weights, differences = np.array([2.0, -1.0, 0.0]), rng.normal(size=(40_000, 3))
     first_wins = rng.random(40_000) < 1 / (1 + np.exp(-differences @ weights))
-    fitted = fit_bradley_terry(np.where(first_wins[:, None], differences, -differences))
+    # Each example meets the last, which has no features.
+    examples, ours = SparseRows(*differences.nonzero(), differences.ravel(), (40_001, 3)), np.arange(40_000)
+    fitted = fit_bradley_terry(examples, np.where(first_wins, ours, 40_000), np.where(first_wins, 40_000, ours))
     assert fitted == pytest.approx(weights, abs=0.06)
 
 
+def features_by_hand(text):
+    data = (text or "").encode()
+    typed, words, classes = data.split(), data.lower().split(), [chars.encode() for chars in CHARACTER_CLASSES.values()]
+
+    def share(flags, total=len(words)):
+        return sum(flags) / max(total, 1)
+
+    def repeated(size):
+        runs = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+        return share([len(runs) - len(set(runs))], len(runs))
+
+    form = [share((byte in chars for byte in data), len(data)) for chars in classes]
+    form += [share(word[-1] in chars for word in typed) for chars in classes[:-1]]
+    form += [share(word[:1].isupper() for word in typed), share(len(word) <= 3 for word in words)]
+    form += [share(len(word) > 20 for word in words), share(one == other for one, other in zip(words, words[1:]))]
+    form += [repeated(1), repeated(2), repeated(5), 1 / (len(words) + 1)]
+    of_words = [2**15 + (hashed >> 49) for hashed in Words(pa.array([data])).hashes(fold_case=True).tolist()]
+    of_triples = [int.from_bytes(data[at : at + 3], "little") * 0x9E3779B1 % 2**32 >> 17 for at in range(len(data) - 2)]
+    content = np.zeros(N_BUCKETS)
+    for buckets in (of_words, of_triples):
+        np.add.at(content, buckets, NGRAM_SCALE / (len(buckets) + NGRAM_PRIOR))
+    return np.append(content, np.sqrt(form))
+
+
 def test_features_cover_the_whole_text_and_ignore_its_neighbours():
-    texts = ["a a", "a b c", "", "word " * 50_000 + "!" * 1000]
-    together = text_features(pa.array(texts))
-    assert together.shape == (4, len(FEATURES))
-    assert (together == np.vstack([text_features(pa.array([text])) for text in texts])).all()
-    assert together[3, FEATURES.index("exclamation_bytes")] > 0
+    texts = ["a", "", "a A", "a b c", *ODD_TEXTS[1:], "word " * 50_000 + "!" * 1000, "ab"]
+    expected, weights = np.array(list(map(features_by_hand, texts))), np.random.default_rng(4).normal(size=N_FEATURES)
+    sparse, dense = feature_rows(pa.array(texts)), np.zeros_like(expected)
+    np.add.at(dense, (sparse.rows, sparse.columns), sparse.values)
+    assert np.allclose(dense, expected)
+    together = merits(pa.array(texts), weights)
+    assert together == pytest.approx(expected @ weights)
+    assert together.tolist() == [merits(pa.array([text]), weights)[0] for text in texts]
+
+
+def test_scores_and_threshold_follow_from_the_weights(spark, rows, labels, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_EXAMPLES", 60)
+    given = [*rows, *rows[:8], (1000, None), (None, rows[0][1]), (None, rows[1][1]), (1, rows[4][1])]
+    docs = documents(spark, given)
+    model = fit_quality_model(docs, labels, quantile=0.3)
+    merit = np.array([round(features_by_hand(text) @ model.weights / MERIT_STEP) * MERIT_STEP for _, text in given])
+    first_accepted = max(value for value in merit if np.mean(merit < value) <= 0.3)
+    assert model.threshold == (first_accepted + merit[merit < first_accepted].max()) / 2
+    scores = (1 / (1 + np.exp(model.threshold - merit))).tolist()
+    assert_same_rows(model.corpus_scores(), [dict(doc_id=row[0], score=score) for row, score in zip(given, scores)])
+    kept = [dict(doc_id=doc_id, text=text, source=None) for (doc_id, text), score in zip(given, scores) if score >= 0.5]
+    assert_same_rows(model.accepted_of_corpus(docs), kept)
+
+
+def test_a_document_with_both_labels_teaches_nothing(spark, rows):
+    model = fit_quality_model(documents(spark, rows[:3]), spark.createDataFrame([(0, 0), (0, 1), (1, 1)], LABELS))
+    assert not model.weights.any()
+
+
+def test_prose_with_random_letters_is_rejected(spark, medium_dir):
+    docs, rng = spark.read.parquet(f"{medium_dir}/documents.parquet"), random.Random(5)
+    model = fit_quality_model(docs, spark.read.parquet(f"{medium_dir}/labels.parquet"))
+
+    # Accepted documents are corrupted on purpose, in a way that leaves their form as it is.
+    def random_letter(found):
+        return rng.choice(string.ascii_lowercase if found[0].islower() else string.ascii_uppercase)
+
+    accepted = records(model.accepted_of_corpus(docs))
+    gibberish = documents(spark, [(row["doc_id"], re.sub("[A-Za-z]", random_letter, row["text"])) for row in accepted])
+    assert model.accepted(gibberish).count() < 0.05 * len(accepted)
