@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from playlens.llm import jobs, jobs_sql
 from playlens.llm.__main__ import main
-from tests.llm.corpus import words_of
+from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_pass, documents, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, read_table, records
 
 STATEMENTS = {
@@ -96,6 +97,25 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, monkeypatch
     assert sum(row["size"] for row in mix) == pytest.approx(1.5 * words, rel=0.02)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_has_a_defined_result_for_odd_rows(spark, small_dir, name, stage):
+    sample = [(row["doc_id"], row["text"], row["source"]) for row in read_table(small_dir, "documents")]
+    very_long = " ".join(f"word{number}" for number in range(100_000))
+    odd = [(-1 - number, text, None) for number, text in enumerate([*ODD_TEXTS, very_long])]
+    rows = [*sample, *odd, (None, sample[0][1], None)]
+    found = records(stage(spark, with_clashing_columns(documents(spark, rows * 2), "copy", "score"), small_dir))
+    assert_clashing_columns_pass(found)
+    times, texts = Counter(row["doc_id"] for row in found), {row["doc_id"]: row["text"] for row in found}
+    assert all(texts.get(doc_id, text) == text for doc_id, text, _ in [*odd, rows[-1]])
+    if name == "source_mixing":
+        assert set(times.values()) <= {2, 4} and times.keys().isdisjoint({-1, -2, -3})
+        assert {row["copy"] for row in found} == {1, 2}
+    else:
+        assert set(times.values()) == {2} and {(row["copy"], row["score"]) for row in found} == {("mine", "mine")}
+        assert times[-1] == times[-2] and times[None] >= times[sample[0][0]]
+        assert name == "quality_classifier" or times.keys() >= {None, *(doc_id for doc_id, _, _ in odd)}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(Path(small_dir, f"{name}.parquet"))

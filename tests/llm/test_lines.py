@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from playlens.llm import jobs
 from playlens.llm.lines import drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, as_spans, documents, only
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, read_table, records
 
 
 def in_one_pass(rows, window):
@@ -54,3 +55,8 @@ def test_only_a_document_that_loses_all_its_words_goes(spark, as_if_large):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_report_equals_one_pass_over_the_sample_documents(spark, medium_dir):
+    rows = [(row["doc_id"], row["text"]) for row in read_table(medium_dir, "documents")]
+    assert_same_rows(jobs.repeated_lines(spark, medium_dir), in_one_pass(rows, 3))

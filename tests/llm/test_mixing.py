@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from playlens.llm import jobs
 from playlens.llm.mixing import plan_mix, repeat_copies
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, only, words_of
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, evaluate, read_table, records, tuples
 
 
 def by_resharing(sizes, weights, budget, max_copies):
@@ -76,6 +78,39 @@ def test_a_sample_of_fixed_count_includes_documents_in_proportion_to_their_size(
     assert drawn == {1: pytest.approx(200, abs=40), 3: pytest.approx(600, abs=40), 100: 5}
 
 
+def pareto_sample(sizes, uniforms, words):
+    """The ids at the front of the Pareto order that come nearest to that many words."""
+    low, high = 0.0, 1.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        is_short = sum(min(1, middle * size) * size for size in sizes.values()) < words
+        low, high = (middle, high) if is_short else (low, middle)
+
+    def rank(doc_id):
+        chance, uniform = min(1, high * sizes[doc_id]), uniforms[doc_id]
+        return uniform * (1 - chance) / ((1 - uniform) * chance)
+
+    order = sorted((doc_id for doc_id, size in sizes.items() if size), key=rank)
+    fronts = (order[:count] for count in range(len(order), -1, -1))
+    return min(fronts, key=lambda front: round(abs(sum(map(sizes.get, front)) - words), 6))
+
+
+def test_the_report_takes_the_documents_of_a_plain_pareto_sample(spark, medium_dir):
+    docs, by_source = read_table(medium_dir, "documents"), defaultdict(dict)
+    for row in docs:
+        by_source[row["source"]][row["doc_id"]] = len(words_of(row["text"]))
+    ids = [row["doc_id"] for row in docs]
+    draws = evaluate(spark, lambda doc_id: F.xxhash64(F.lit(0), doc_id), ids, "bigint")
+    uniforms = {doc_id: draw % 2**64 / 2**64 for doc_id, draw in zip(ids, draws)}
+    totals = {source: sum(sizes.values()) for source, sizes in by_source.items()}
+    expected = {}
+    for source, target in by_resharing(totals, dict(zip(sorted(totals), cycle((5, 2, 1)))), 1.5, 2).items():
+        whole, rest = divmod(target, totals[source])
+        drawn = set(pareto_sample(by_source[source], uniforms, rest))
+        expected |= {doc_id: size * (int(whole) + (doc_id in drawn)) for doc_id, size in by_source[source].items()}
+    assert dict(tuples(jobs.source_mix(spark, medium_dir).select("doc_id", "taken"))) == expected
+
+
 def test_the_mix_has_a_row_per_copy(spark):
     planned = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "doc_id int, copies int")
     assert tuples(repeat_copies(planned)) == [(2, 1, 1), (3, 2, 1), (3, 2, 2)]
