@@ -9,6 +9,7 @@ from playlens.concurrency import map_together, run_together
 from playlens.jobs import inputs, similar_games, stored_model
 from playlens.jobs.answers import stage_answers
 from playlens.jobs.inputs import LAST_TRAINING, EarlierTables
+from playlens.jobs.stored_model import ModelCard
 from playlens.operators.factorization import Training
 from playlens.plans.answers import ANSWERS
 from playlens.sources.scratch import short_lived
@@ -48,12 +49,15 @@ def refresh_release(
 ) -> DataFrame:
     """Bring a release up to date with later reviews, and answer the request log from it before and after.
 
-    Unless ``out_dir`` has a release, one is first published from the reviews that arrived before the ``cutoff``.
-    The responses are those of the refreshed release, and ``found_before`` tells which the earlier one could give.
+    Unless ``out_dir`` has a release, one is first published from the reviews that arrived before the ``cutoff``,
+    with the model that is there or else a new one. The responses are those of the refreshed release, and
+    ``found_before`` tells which the earlier one could give.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     if _LAST_BUILT not in out.release.notes:
-        publish_release(EarlierTables(data, cutoff), out, training)
+        if has_model := ModelCard.of(out.release) is not None:
+            cutoff = stored_model.agreed_cutoff(data, out.release, cutoff)
+        publish_release(EarlierTables(data, cutoff), out, training, keep_model=has_model)
     _refresh(data, out, cutoff)
     numbers, log = [out.release.notes[_LAST_BUILT], out.release.number], data.read("api_requests")
     before, after = map_together(spark, lambda number: questions.answer_log(out.root, log, number), numbers)
@@ -76,10 +80,10 @@ def refresh_stored_release(
 
 
 @short_lived()
-def publish_release(data: Tables, out: Tables, training: Training = Training()) -> None:
-    """Make the release in ``out`` that of the tables in ``data``."""
+def publish_release(data: Tables, out: Tables, training: Training = Training(), keep_model: bool = False) -> None:
+    """Make the release in ``out`` that of the tables in ``data``, with its own model if current or to be kept."""
     fingerprint, sources = f"{_fingerprint(data)} {training}", inputs.interactions_fingerprint(data)
-    has_model = stored_model.is_current(out.release, sources, training)
+    has_model = keep_model or stored_model.is_current(out.release, sources, training)
     if has_model and out.release.is_built_from(fingerprint, *ANSWERS, *similar_games.RELEASED_TABLES):
         return
     with out.publishing(fingerprint) as draft:

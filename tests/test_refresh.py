@@ -129,6 +129,8 @@ def test_training_publishing_fold_in_and_serving_share_one_model(spark, small_di
     trained = StoredVectors(spark, out_dir)
 
     monkeypatch.delattr(embeddings, "train")
+    with pytest.raises(ValueError, match="contradicts"):
+        serving.refresh_release(spark, folder, out_dir, cutoff="2014-01-01")
     serving.publish_release(Tables(spark, folder), Tables(spark, out_dir), BRIEFLY)
     write_table(folder, "reviews", reviews)
     with pytest.raises(ValueError, match="contradicts"):
