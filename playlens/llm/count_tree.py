@@ -68,6 +68,21 @@ class Verifier:
         return overlap, overlap + differing
 
 
+def with_candidates(
+    points: np.ndarray, similarity: Similarity, labels: np.ndarray, asks: np.ndarray, indexed: np.ndarray
+) -> np.ndarray:
+    """The points in any pair of an asking and an indexed one, with different labels, that the tree cannot rule out."""
+    entries = np.flatnonzero(indexed)
+    found = np.zeros(len(points), bool)
+    tree, entry_labels = CountTree(points[entries]), labels[entries]
+    for one in np.flatnonzero(asks):
+        # A pair of two points that are found already tells nothing new.
+        telling = (entry_labels != labels[one]) & ~(found[entries] & found[one])
+        if telling.any() and len(survivors := entries[tree.search(points[one], similarity, telling)]):
+            found[survivors] = found[one] = True
+    return np.flatnonzero(found)
+
+
 def link_similar(
     sets: ShingleSets, level: int, similarity: Similarity, labels: np.ndarray, asks: np.ndarray, indexed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

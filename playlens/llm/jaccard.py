@@ -8,12 +8,13 @@ prune in so many dimensions, so the groups also decide which documents share a t
 2. Similar sets differ in at most ``d`` shingles, so among any ``d + 1`` groups of one of them, the other has one
    with the same content. For each of its ``d + 1`` rarest group contents, a document joins the *cell* of the first
    document that has it. Two similar documents are sure to meet in one, boilerplate is passed over, and most
-   documents join no cell at all.
-3. Each document is searched for in the first of its cells, which is one tile with one tree, or if crowded several
-   that overlap at random and all hold its most typical document. This connects a family of near copies at linear
+   documents join no cell at all. Cells with much the same members, as the pages of one template have, become one.
+3. Each document is searched for in the first of its cells, which is one tile with one tree, or if crowded many small
+   ones that overlap at random and all hold its most typical document. This connects a family of near copies at linear
    cost, even if they resemble only their original.
 4. In every cell that is not settled by then, whatever lies outside the largest family is searched against the whole
-   cell, tile by tile, so no link is lost.
+   cell, tile by tile, so no link is lost. These tiles get only count vectors. A text follows only to a tile whose
+   tree leaves it a partner to be verified.
 
 The number of groups follows the size of the sets, in levels. A pair is found at the level of its larger set.
 
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.count_tree import count_similar, link_similar
+from playlens.llm.count_tree import count_similar, link_similar, with_candidates
 from playlens.llm.repeats import Records, bucket_count, repeated_records
 from playlens.llm.rows import DOCUMENT_KEY, identified, pack_documents, unpack
 from playlens.llm.shingles import LEVEL_0_SIZE, ShingleSets, Similarity, levels
@@ -45,6 +46,9 @@ from playlens.sources.scratch import materialize, short_lived
 TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 2**20
 
+# The side of a tile wherever small tiles take hardly more copies than large ones. They even out the tasks.
+SMALL_TILE_DOCUMENTS = 64
+
 _CELL = ["level", "cell"]
 _DIGEST = ["key", "check"]
 
@@ -108,7 +112,7 @@ def _labelled_sets(packed: DataFrame, similarity: Similarity, tile_documents: in
     sets = materialize(packed.drop("row").mapInArrow(partial(_describe_sets, similarity.shingle_words), described))
     copies = materialize(_copies(sets))
     originals = prefilter.anti_join(identified(packed), copies, DOCUMENT_KEY)
-    members = materialize(_cell_members(originals, similarity, bucket_count(packed)))
+    members = materialize(_merged_cells(materialize(_cell_members(originals, similarity, bucket_count(packed)))))
     links = _CellSearch(identified(packed), similarity, tile_documents).links(members)
     roots = connected_components(links.union(copies.select("doc_id", "original")))
     labelled = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -132,7 +136,7 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _cell_members(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """``(doc_id, level, cell, typicality, is_home)``. A document is at home in the first of its cells of a level."""
+    """``(doc_id, level, cell, typicality, home)``. A document's home is the first of its cells of a level."""
     fields = {"level": "tinyint", "spare": "int"}
     shared = materialize(repeated_records(texts, partial(_group_contents, similarity), fields, buckets))
     cell = F.when(F.min("doc_id") < F.max("doc_id"), F.min("doc_id"))
@@ -141,8 +145,28 @@ def _cell_members(texts: DataFrame, similarity: Similarity, buckets: int) -> Dat
     commonest_first = F.row_number().over(of_document.orderBy(F.desc("holders"), F.desc("cell")))
     typicality = F.sum("holders").over(of_document)
     ranked = lookup_join(shared, contents, "key").withColumns({"place": commonest_first, "typicality": typicality})
-    members = ranked.where(F.col("place") > F.col("spare")).select("doc_id", *_CELL, "typicality").distinct()
-    return members.withColumn("is_home", F.col("cell") == F.min("cell").over(of_document))
+    return _with_homes(ranked.where(F.col("place") > F.col("spare")))
+
+
+def _with_homes(members: DataFrame) -> DataFrame:
+    """Every membership once, with its document's ``home``. A document has no more cells than groups."""
+    cells = members.groupBy("doc_id", "level", "typicality").agg(F.collect_set("cell").alias("cells"))
+    return cells.withColumn("home", F.array_min("cells")).withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _merged_cells(members: DataFrame) -> DataFrame:
+    """Move each cell into the commonest home of its members, if the newcomers there add fewer pairs than it has.
+
+    All members of a cell move together, so any two documents that met still meet.
+    """
+    cells = members.groupBy(*_CELL, "home").count().groupBy(*_CELL)
+    cells = cells.agg(F.sum("count").alias("size"), F.max(F.struct("count", "home")).alias("most"))
+    hosts = cells.select("level", F.col("cell").alias("host"), F.col("size").alias("host_size"))
+    guests = cells.withColumn("host", F.col("most.home")).where(F.col("host") != F.col("cell"))
+    size = F.col("size").cast("double")
+    is_worthwhile = (size - F.col("most.count")) * F.col("host_size") < size * (size - 1) / 2
+    moves = lookup_join(guests, hosts, ["level", "host"]).where(is_worthwhile).select(*_CELL, "host")
+    return _with_homes(lookup_join(members, moves, _CELL, "left").withColumn("cell", F.coalesce("host", "cell")))
 
 
 def _group_contents(similarity: Similarity, batch: pa.RecordBatch) -> Records:
@@ -152,10 +176,8 @@ def _group_contents(similarity: Similarity, batch: pa.RecordBatch) -> Records:
     """
     sets = ShingleSets(batch["text"], similarity.shingle_words)
     largest = similarity.largest_partner(sets.sizes)
-    lowest, highest = levels(sets.sizes), levels(largest)
     parts = []
-    for level in range(lowest.min(), highest.max() + 1):
-        chosen = np.flatnonzero((lowest <= level) & (level <= highest) & (sets.sizes > 0))
+    for level, chosen in _by_level(sets, similarity):
         groups = similarity.groups(level)
         counts, contents = sets.grouped(chosen, groups)
         spare = groups - 1 - np.minimum((largest - sets.sizes)[chosen], similarity.differences(level))
@@ -173,14 +195,35 @@ def _group_contents(similarity: Similarity, batch: pa.RecordBatch) -> Records:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def _by_level(sets: ShingleSets, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Each level with the sets that are of it, or that can be similar to a larger one that is."""
+    lowest, highest = levels(sets.sizes), levels(similarity.largest_partner(sets.sizes))
+    for level in range(lowest.min(), highest.max() + 1):
+        yield level, np.flatnonzero((lowest <= level) & (level <= highest) & (sets.sizes > 0))
+
+
+def _count_vectors(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, level, point)``. A point is its counts as little-endian integers, of one byte each if they fit."""
+    for batch in sliced(batches):
+        sets = ShingleSets(batch["text"], similarity.shingle_words)
+        for level, chosen in _by_level(sets, similarity):
+            counts, _ = sets.grouped(chosen, similarity.groups(level))
+            narrowed = counts.astype(np.min_scalar_type(counts.max(initial=0)).newbyteorder("<"))
+            points = pa.array([point.tobytes() for point in narrowed], pa.binary())
+            columns = [batch["doc_id"].take(chosen), np.full(len(chosen), level, np.int8), points]
+            yield pa.record_batch(columns, ["doc_id", "level", "point"])
+
+
 class _CellSearch:
     """Deals the members of cells out to tiles. In a tile a document asks for partners, is indexed, or both."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity, tile_documents: int):
         self.texts, self.similarity, self.capacity = texts, similarity, _capacity(tile_documents)
+        self.small_capacity = F.least(self.capacity, F.lit(SMALL_TILE_DOCUMENTS))
 
     def links(self, members: DataFrame) -> DataFrame:
         """Pairs of ids that connect whatever the similar pairs within cells connect."""
+        members = members.withColumn("is_home", F.col("cell") == F.col("home")).drop("home")
         cells = members.groupBy(*_CELL).agg(
             F.count("*").alias("size"),
             F.count_if("is_home").alias("at_home"),
@@ -191,12 +234,12 @@ class _CellSearch:
         unsettled = members.where(F.col("size") > F.least("at_home", self.capacity))
         labelled = unsettled.join(families, F.col("doc_id") == F.col("node"), "left")
         labelled = materialize(labelled.select("doc_id", *_CELL, F.coalesce("root", "doc_id").alias("label")))
-        return families.union(self._search(self._outsiders_against_all(labelled)))
+        return families.union(self._search(self._promising(materialize(self._outsiders_against_all(labelled)))))
 
     def _home_tiles(self, members: DataFrame) -> DataFrame:
         """A seat in the one tile of each document's home. In a crowded one, two random seats, or all for its centre."""
         at_home = F.col("at_home")
-        tiles = F.when(at_home <= self.capacity, 1).otherwise(F.ceil(2 * at_home / self.capacity))
+        tiles = F.when(at_home <= self.capacity, 1).otherwise(F.ceil(2 * at_home / self.small_capacity))
         drawn = F.array_distinct(F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(draw)), tiles) for draw in range(2)]))
         chosen = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), tiles - 1)).otherwise(drawn)
         seats = F.transform(chosen, lambda tile: _seat(tile, True, True))
@@ -204,21 +247,48 @@ class _CellSearch:
         return with_company.select("doc_id", *_CELL, seats.alias("seats"), F.col("doc_id").alias("label"))
 
     def _outsiders_against_all(self, labelled: DataFrame) -> DataFrame:
-        """Seats in a grid of tiles, with the members outside the largest family as rows and all as columns."""
+        """Seats in which every member outside its cell's largest family meets every other member once.
+
+        Each block of outsiders has a row of tiles: one with itself and the first block of the family, one with each
+        later block of outsiders, and one with each further block of the family.
+        """
+        insiders, outsiders = F.max("count"), F.sum("count") - F.max("count")
+        per_column = F.least(F.greatest(outsiders, self.small_capacity), self.capacity)
         families = labelled.groupBy(*_CELL, "label").count()
         grids = families.groupBy(*_CELL).agg(
             F.max(F.struct("count", "label"))["label"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / self.capacity).alias("rows"),
-            F.ceil(F.sum("count") / self.capacity).alias("columns"),
+            F.ceil(outsiders / self.capacity).alias("rows"),
+            F.ceil(insiders / per_column).alias("columns"),
         )
         rows, columns = F.col("rows"), F.col("columns")
-        row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
-        indexed = F.transform(F.sequence(F.lit(0), rows - 1), lambda i: _seat(i * columns + column, False, True))
-        asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda i: _seat(row * columns + i, True, False))
-        seats = F.when(F.col("label") == F.col("largest"), indexed).otherwise(F.concat(indexed, asking))
+        column, width = F.pmod(F.xxhash64("doc_id"), columns), rows + columns - 1
+        inside = F.transform(
+            F.sequence(F.lit(0), rows - 1),
+            lambda row: _seat(row * width + F.when(column == 0, row).otherwise(rows + column - 1), False, True),
+        )
+        outside = _seats_with_each_block(F.pmod(F.xxhash64("doc_id"), rows), width)
+        seats = F.when(F.col("label") == F.col("largest"), inside).otherwise(outside)
         placed = lookup_join(labelled, grids.where(rows > 0), _CELL)
         return placed.select("doc_id", *_CELL, seats.alias("seats"), "label")
 
+    def _promising(self, seated: DataFrame) -> DataFrame:
+        """The seats whose count vectors allow them a partner of another family in their tile. No text is shuffled."""
+        similarity = self.similarity
+        concerned = prefilter.possible_matches(self.texts.select("doc_id", "text"), seated, ["doc_id"])
+        points = concerned.mapInArrow(partial(_count_vectors, similarity), "doc_id bigint, level tinyint, point binary")
+        seats = seated.join(points, ["doc_id", "level"]).select("doc_id", *_CELL, F.inline("seats"), "label", "point")
+
+        def screen(tile: pa.Table) -> pa.Table:
+            groups = similarity.groups(tile["level"][0].as_py())
+            counts = [np.frombuffer(point, f"<u{len(point) // groups}") for point in tile["point"].to_pylist()]
+            columns = (tile[name].to_numpy() for name in ("label", "asks", "indexed"))
+            kept = with_candidates(np.array(counts, np.int32), similarity, *columns)
+            _, firsts = np.unique(tile["doc_id"].to_numpy()[kept], return_index=True)
+            return tile.drop_columns("point").take(kept[firsts])
+
+        left = seats.groupBy(*_CELL, "tile").applyInArrow(screen, seats.drop("point").schema.toNullable())
+        return left.select("doc_id", *_CELL, F.array(F.struct("tile", "asks", "indexed")).alias("seats"), "label")
+
     def _search(self, seated: DataFrame) -> DataFrame:
         with_texts = prefilter.inner_join(self.texts, materialize(seated), ["doc_id"])
         tiles = with_texts.select(*_CELL, F.inline("seats"), "label", "text").groupBy(*_CELL, "tile")
@@ -245,11 +315,7 @@ def _count_partners(texts: DataFrame, similarity: Similarity, tile_documents: in
     members = materialize(_cell_members(texts, similarity, bucket_count(texts)).select("doc_id", *_CELL))
     sizes = members.groupBy(*_CELL).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / _capacity(tile_documents))
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    seats = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda other: _seat(F.least(own, other) * blocks + F.greatest(own, other), own <= other, own >= other),
-    )
+    seats = _seats_with_each_block(F.pmod(F.xxhash64("doc_id"), blocks), blocks)
     before = Window.partitionBy("doc_id", "level").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     seated = lookup_join(members, sizes, _CELL).select(
         "doc_id", *_CELL, seats.alias("seats"), F.collect_list("cell").over(before).alias("earlier")
@@ -272,5 +338,13 @@ def _capacity(tile_documents: int) -> Column:
     return F.least(F.greatest(fitting, F.lit(2)), F.lit(tile_documents))
 
 
+def _seats_with_each_block(own: Column, blocks: Column) -> Column:
+    """A seat in the tile that block ``own`` shares with each block. The earlier one asks, and the later is indexed."""
+    return F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda other: _seat(F.least(own, other) * blocks + F.greatest(own, other), own <= other, own >= other),
+    )
+
+
 def _seat(tile: Column, asks: Column | bool, indexed: Column | bool) -> Column:
     return F.struct(tile.cast("bigint").alias("tile"), F.lit(asks).alias("asks"), F.lit(indexed).alias("indexed"))

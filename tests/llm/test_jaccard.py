@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from playlens.llm import jaccard
-from playlens.llm.count_tree import CountTree
+from playlens.llm.count_tree import CountTree, with_candidates
 from playlens.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from playlens.llm.shingles import ShingleSets, Similarity
 from tests.llm import corpus
@@ -87,14 +87,21 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     corpus.assert_clashing_columns_pass(found)
 
 
-def test_copies_that_resemble_only_their_original_are_linked_at_linear_cost(spark, monkeypatch):
-    rng, seats, search = random.Random(4), [], jaccard._CellSearch._search
+@pytest.fixture
+def seats(monkeypatch):
+    """How many copies of texts each search sends to its tiles."""
+    counts, search = [], jaccard._CellSearch._search
 
     def counting_seats(self, seated):
-        seats.append(seated.selectExpr("explode(seats)").count())
+        counts.append(seated.selectExpr("explode(seats)").count())
         return search(self, seated)
 
     monkeypatch.setattr(jaccard._CellSearch, "_search", counting_seats)
+    return counts
+
+
+def test_copies_that_resemble_only_their_original_are_linked_at_linear_cost(spark, seats):
+    rng = random.Random(4)
     original = prose(rng, 140)
     texts = [" ".join(edited(rng, original, 0 if number == 300 else 2)) for number in range(600)]
     found = records(jaccard_components(documents(spark, enumerate(texts)), 3, 0.9, tile_documents=20))
@@ -102,6 +109,39 @@ def test_copies_that_resemble_only_their_original_are_linked_at_linear_cost(spar
     assert sum(seats) < 6 * len(texts)
 
 
+def test_pages_of_one_template_that_just_miss_the_threshold_are_not_copied_to_many_cells(spark, seats):
+    rng = random.Random(5)
+    template = prose(rng, 300)
+    pages = [(number, " ".join(edited(rng, template, 4))) for number in range(400)]
+    assert_same_rows(jaccard_components(documents(spark, pages), 3, 0.9), by_all_pairs(pages, 3, 0.9))
+    assert sum(seats) < 2 * len(pages)
+
+
+@pytest.mark.parametrize(("insiders", "outsiders"), [(2, 1), (2, 40), (40, 3), (30, 25)])
+def test_an_outsider_meets_every_other_member_of_its_cell_in_just_one_tile(spark, insiders, outsiders):
+    members = [(number, 0, 0, number if number >= insiders else 0) for number in range(insiders + outsiders)]
+    labelled = spark.createDataFrame(members, "doc_id bigint, level tinyint, cell bigint, label bigint").coalesce(1)
+    seated = jaccard._CellSearch(None, Similarity(3, Fraction(9, 10)), 6)._outsiders_against_all(labelled)
+    placed = records(seated.selectExpr("doc_id", "inline(seats)"))
+    met = [
+        tuple(sorted((one["doc_id"], other["doc_id"])))
+        for one, other in combinations(placed, 2)
+        if one["tile"] == other["tile"] and (one["asks"] and other["indexed"] or other["asks"] and one["indexed"])
+    ]
+    assert sorted(met) == [pair for pair in combinations(range(len(members)), 2) if pair[1] >= insiders]
+
+
+def test_only_points_with_a_partner_within_the_bound_are_kept_for_verification():
+    rng = np.random.default_rng(6)
+    points = rng.integers(0, 14, (60, 24))[rng.integers(0, 60, 200)] + (rng.random((200, 24)) < 0.5) * 2
+    labels, asks, indexed = rng.integers(0, 20, 200), rng.random(200) < 0.6, rng.random(200) < 0.6
+    overlap, union = (extreme(points[:, None], points).sum(axis=2) for extreme in (np.minimum, np.maximum))
+    pairs = (10 * overlap >= 9 * union) & (labels[:, None] != labels) & asks[:, None] & indexed
+    kept = with_candidates(points, Similarity(3, Fraction(9, 10)), labels, asks, indexed)
+    assert kept.tolist() == np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1)).tolist()
+    assert 0 < len(kept) < 100
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
     assert jaccard_join(documents(spark, [])).isEmpty()
