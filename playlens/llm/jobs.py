@@ -95,7 +95,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the training mix takes from every document."""
-    planned = _plan_mix(Tables(spark, data_dir).read("documents").select("doc_id", "text", "source"))
+    planned = _plan_mix(Tables(spark, data_dir).read("documents").select("doc_id", "text", "source"), with_text=False)
     taken = F.col("copies") * F.col("size")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
@@ -225,5 +225,5 @@ def _quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quali
     return quality.fit_quality_model(docs, Tables(spark, data_dir).read("labels").where(~_is_held_out()))
 
 
-def _plan_mix(docs: DataFrame) -> DataFrame:
-    return mixing.plan_mix(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES)
+def _plan_mix(docs: DataFrame, with_text: bool = True) -> DataFrame:
+    return mixing.plan_mix(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES, with_text=with_text)

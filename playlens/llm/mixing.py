@@ -34,6 +34,7 @@ def plan_mix(
     max_copies: int = 2,
     fixed: Literal["words", "documents"] = "words",
     seed: int = 0,
+    with_text: bool = True,
 ) -> DataFrame:
     """Add ``size`` (words), ``source_size``, the source's ``target``, and how many ``copies`` the mix takes.
 
@@ -46,6 +47,9 @@ def plan_mix(
 
     A null or blank text has size 0 and is not taken. Draws depend only on ``seed`` and ``doc_id``, or without an id
     on the text, so reruns agree, and repeated rows all count and are taken together.
+
+    With ``with_text`` off, the result lacks ``text``. The other columns are then stored beside the sizes, and the texts
+    are read only once.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget < 0 or max_copies < 1:
@@ -57,8 +61,10 @@ def plan_mix(
         size=F.regexp_count(text, F.lit(f"[^{BLANKS}]+")).cast("bigint"),
         draw=F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))),
     )
+    if not with_text:
+        sized = materialize(sized.withColumn("row", F.col("row").dropFields("text")))
     with short_lived() as keep:
-        draws = materialize(sized.drop("row"))
+        draws = materialize(sized.drop("row")) if with_text else sized.drop("row")
         histogram = materialize(draws.groupBy("source", "size").count())
         sources = materialize(histogram.groupBy("source").agg(_words().alias("source_size")))
         targets = materialize(_targets(_weighted(sources, weights), budget, max_copies))

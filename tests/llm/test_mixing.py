@@ -62,6 +62,14 @@ def test_a_weight_pattern_meets_its_targets_and_reruns_agree(spark, rows):
     assert_same_rows(again.select("doc_id", "copies"), only(found, "doc_id", "copies"))
 
 
+def test_a_plan_without_texts_is_the_same_and_does_not_read_them_again(spark, rows, tmp_path):
+    corpus.with_clashing_columns(documents(spark, rows), "size", "draw").write.parquet(str(tmp_path / "texts"))
+    docs = spark.read.parquet(str(tmp_path / "texts"))
+    narrow = plan_mix(docs, (5, 2, 1), budget=1.5, with_text=False)
+    assert not set(narrow.inputFiles()) & set(docs.inputFiles())
+    assert_same_rows(narrow, records(plan_mix(docs, (5, 2, 1), budget=1.5).drop("text")))
+
+
 def test_named_weights_leave_other_sources_out(spark, rows, as_if_large):
     weights = {"hot": 1.0, "B": 3.0, None: 0.5, "absent": 9.0}
     found = records(plan_mix(documents(spark, rows), weights, budget=0.4, max_copies=3))
