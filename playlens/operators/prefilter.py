@@ -2,8 +2,8 @@
 
 When a narrow table concerns a small part of a wide one, an ordinary join shuffles every wide row to find them. Here
 a Bloom filter of the narrow keys first sets aside the rows that cannot match. The filter has at most
-``2 ** SLOT_BITS`` words of 64 bits, so it can always be broadcast. With some tens of millions of keys it fills up
-and lets more rows through to the join; results never depend on it.
+``2 ** SLOT_BITS`` words of 64 bits, so it can always be broadcast. With some tens of millions of keys it fills up,
+and the joins that would read the wide table twice do without it; results never depend on it.
 
 The narrow side is read more than once, so store one that is costly to compute.
 """
@@ -16,9 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.operators.sizing import estimated_bytes
+
 SLOT_BITS = 20
 _BITS_PER_KEY = 3
 
+# With this many keys, the filter lets half of all other rows through.
+MAX_KEYS = 2**25
+
 
 def possible_matches(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int = SLOT_BITS) -> DataFrame:
     """Every row of ``wide`` whose key is in ``narrow``, and a few others.
@@ -44,11 +49,20 @@ def anti_join(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _keeping_unmatched(wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if _would_fill_filter(narrow, on):
+        return wide.join(narrow, list(on), how)
     marked = _marked(wide, narrow, on, SLOT_BITS)
     joined = marked.where("_possible").join(narrow, list(on), how)
     return joined.unionByName(marked.where(~F.col("_possible")), allowMissingColumns=True).drop("_possible")
 
 
+def _would_fill_filter(narrow: DataFrame, on: Sequence[str]) -> bool:
+    """Whether there are more than ``MAX_KEYS`` keys. Only a table with four bytes for each of them is scanned."""
+    if estimated_bytes(narrow) <= 4 * MAX_KEYS:
+        return False
+    return narrow.agg(F.approx_count_distinct(F.xxhash64(*on))).first()[0] > MAX_KEYS
+
+
 def _marked(wide: DataFrame, narrow: DataFrame, on: Sequence[str], slot_bits: int) -> DataFrame:
     digest = F.xxhash64(*[_comparable(name, wide, narrow) for name in on])
     slot = F.shiftrightunsigned(digest, 64 - slot_bits)

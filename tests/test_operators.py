@@ -89,6 +89,17 @@ def test_prefiltered_joins_match_keys_of_different_types(spark, types):
         assert tuples(join(wide, narrow, ["key"])) == tuples(wide.join(narrow, "key", how))
 
 
+def test_keys_that_would_fill_the_filter_are_joined_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(prefilter, "MAX_KEYS", 50)
+    wide = spark.range(900, numPartitions=2).selectExpr("id AS payload", "nullif(id % 700, 5) AS key")
+    for n_keys, is_filtered in ((20, True), (200, False)):
+        narrow = spark.range(200, numPartitions=1).selectExpr(f"id % {n_keys} AS key", "-id AS finding")
+        for join, how in ((prefilter.left_join, "left"), (prefilter.anti_join, "anti")):
+            joined = join(wide, narrow, ["key"])
+            assert ("Union" in physical_plan(joined)) == is_filtered
+            assert tuples(joined) == tuples(wide.join(narrow, "key", how))
+
+
 def test_a_filter_with_five_keys_to_a_word_stops_nearly_all_other_rows(spark):
     strangers, members = spark.range(10**6, 10**6 + 50_000), spark.range(5 * 2**10)
     assert prefilter.possible_matches(strangers, members, ["id"], slot_bits=10).count() < 0.02 * 50_000
