@@ -5,7 +5,7 @@ Answers are versioned tables, so readers keep the earlier answer until a new one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,11 +118,11 @@ def store_answers(data: Tables, out: Tables) -> DataFrame:
     return answers.in_one_shape(dict(zip(ANSWERS, tables)))
 
 
-def stage_answers(draft: Draft, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Put all five answers in a draft, and return them as read back, in one shape."""
+def stage_answers(draft: Draft, read: Callable[[str], DataFrame], stale: Container[str] = ANSWERS) -> DataFrame:
+    """Put the ``stale`` answers in a draft, and return all five as read back, in one shape."""
 
     def stage(name: str) -> DataFrame:
-        return draft.replace(name, lambda: ANSWERS[name].build(read))
+        return draft.replace(name, lambda: ANSWERS[name].build(read)) if name in stale else draft.read(name)
 
     return answers.in_one_shape(dict(zip(ANSWERS, map_together(draft.release.spark, stage, ANSWERS))))
 

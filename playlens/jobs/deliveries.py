@@ -18,6 +18,12 @@ from playlens.sources.releases import Draft
 from playlens.sources.scratch import short_lived
 from playlens.sources.tables import Tables
 
+# Released with the interactions: the descriptions of games that they hold.
+_DESCRIPTIONS = "interaction_games"
+
+# The release's note of the inputs that each table took in last.
+_APPLIED = "applied_inputs"
+
 
 @short_lived()
 def apply_delivery(
@@ -29,15 +35,21 @@ def apply_delivery(
     page_prefix: str = PAGE_PREFIX,
     price_divisor: float = PAGE_PRICE_DIVISOR,
 ) -> DataFrame:
-    """Merge all three dumps into the stored tables, refresh the answers, and report how each answer changed.
+    """Merge the delivered dumps into the stored tables, refresh the answers, and report how each answer changed.
 
     The tables and answers in ``out_dir`` are one release, which starts from the tables in ``data_dir``. Readers see
     all of a delivery or none of it. A stopped run goes on with the tables that it had finished, and a delivery that
     is applied already only gives its report again. Only the new reviews are translated and labelled.
+
+    A delivery has ``store_pages`` and any of the three dumps. A table whose dump is absent, or is the one that was
+    merged last, keeps its files, and so does every answer that depends on such tables alone.
     """
     data, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    labelling = inputs.labelling_fingerprint(data, model_path)
-    delivery = f"{data.fingerprint(*DUMPS, 'store_pages')} {labelling} {page_prefix} {price_divisor}"
+    dumps = {name: kind.fingerprint(data, price_divisor) for name, kind in DATASETS.items() if data.has(kind.dump)}
+    if not dumps:
+        raise FileNotFoundError(f"{data.root} holds none of {', '.join(DUMPS)}")
+    describing = f"{data.fingerprint('store_pages')} {page_prefix} {price_divisor}"
+    delivery = f"{dumps} {describing} {inputs.labelling_fingerprint(data, model_path) if 'reviews' in dumps else ''}"
     if out.release.is_built_from(delivery, "answer_changes"):
         return out.read("answer_changes")
     if not DATASETS.keys() <= out.release.versions.keys():
@@ -52,25 +64,41 @@ def apply_delivery(
     def user_items() -> DataFrame:
         return libraries.replace_libraries(out.read("user_items"), load_dump(data, out, "library_dump"))
 
-    def described_reviews(draft: Draft) -> DataFrame:
+    def descriptions() -> DataFrame:
         merged, pages = draft.read("reviews"), data.read("store_pages")
-        described = interactions.describe_games(merged, draft.read("games"), pages, page_prefix, price_divisor)
-        return interactions.interactions(merged, described)
+        return interactions.describe_games(merged, draft.read("games"), pages, page_prefix, price_divisor)
 
     old_answers = answers.in_one_shape({name: out.read(name) for name in ANSWERS})
     with out.publishing(delivery) as draft:
-        merges = [
-            lambda: draft.replace("games", games),
-            lambda: draft.replace("user_items", user_items),
-            lambda: draft.append("reviews", lambda: _labelled_new_reviews(data, out, model_path)),
-        ]
-        map_together(spark, lambda merge: merge(), merges)
-        new_answers = stage_answers(draft, draft.read)
-        draft.replace("interactions", lambda: described_reviews(draft))
+        merges = {
+            "games": lambda: draft.replace("games", games),
+            "user_items": lambda: draft.replace("user_items", user_items),
+            "reviews": lambda: draft.append("reviews", lambda: _labelled_new_reviews(data, out, model_path)),
+        }
+        applied = draft.notes.get(_APPLIED, {})
+        map_together(spark, lambda name: merges[name](), [name for name in dumps if dumps[name] != applied.get(name)])
+        stale = [name for name, answer in ANSWERS.items() if draft.changes(*answer.sources)]
+        new_answers = stage_answers(draft, draft.read, stale)
+        if draft.changes("games", "reviews") or describing != applied.get(_DESCRIPTIONS):
+            _stage_interactions(draft, draft.replace(_DESCRIPTIONS, descriptions))
         draft.replace("answer_changes", lambda: answers.changes(old_answers, new_answers))
+        draft.notes[_APPLIED] = applied | dumps | {_DESCRIPTIONS: describing}
     return out.read("answer_changes")
 
 
+def _stage_interactions(draft: Draft, described: DataFrame) -> None:
+    """Append the rows of the new reviews, or write all anew if a game with earlier reviews has another description."""
+
+    def published(name: str) -> DataFrame:
+        return draft.release.table(name).read()
+
+    is_first = _DESCRIPTIONS not in draft.release.versions
+    if is_first or not interactions.redescribed(published("reviews"), published(_DESCRIPTIONS), described).isEmpty():
+        draft.replace("interactions", lambda: interactions.interactions(draft.read("reviews"), described))
+    elif draft.changes("reviews"):
+        draft.append("interactions", lambda: interactions.interactions(draft.read_appended("reviews"), described))
+
+
 def _labelled_new_reviews(data: Tables, out: Tables, model_path: str | None) -> DataFrame:
     """The delivered reviews that are not stored yet, with their text as typed and the label of its cleaned form."""
     stored = out.read("reviews")

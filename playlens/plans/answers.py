@@ -17,9 +17,10 @@ from playlens.plans import playtime, yearly
 
 
 class Answer(NamedTuple):
-    """How an answer is computed from a function that reads tables, and which of its columns play which part."""
+    """How an answer is computed from a function that reads its ``sources``, and what part each column plays."""
 
     build: Callable[[Callable[[str], DataFrame]], DataFrame]
+    sources: tuple[str, ...]
     subject: str
     entry: str
     name: str | None
@@ -29,6 +30,7 @@ class Answer(NamedTuple):
 ANSWERS = {
     "peak_year_by_genre": Answer(
         lambda read: playtime.peak_year_by_genre(read("user_items"), read("games")),
+        sources=("user_items", "games"),
         subject="genre",
         entry="year",
         name=None,
@@ -36,6 +38,7 @@ ANSWERS = {
     ),
     "top_user_by_genre": Answer(
         lambda read: playtime.top_user_by_genre(read("user_items"), read("games")),
+        sources=("user_items", "games"),
         subject="genre",
         entry="year",
         name="user_id",
@@ -43,6 +46,7 @@ ANSWERS = {
     ),
     "most_recommended_by_year": Answer(
         lambda read: yearly.top_games_by_year(read("reviews"), read("games"), True),
+        sources=("reviews", "games"),
         subject="year",
         entry="position",
         name="title",
@@ -50,6 +54,7 @@ ANSWERS = {
     ),
     "least_recommended_by_year": Answer(
         lambda read: yearly.top_games_by_year(read("reviews"), read("games"), False, read("user_items")),
+        sources=("reviews", "games", "user_items"),
         subject="year",
         entry="position",
         name="title",
@@ -57,6 +62,7 @@ ANSWERS = {
     ),
     "sentiment_by_year": Answer(
         lambda read: yearly.sentiment_by_year(read("reviews")),
+        sources=("reviews",),
         subject="year",
         entry="sentiment_analysis",
         name="sentiment",

@@ -49,6 +49,13 @@ def interactions(reviews: DataFrame, described: DataFrame) -> DataFrame:
     )
 
 
+def redescribed(reviews: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``item_id`` of every reviewed game that has gained, lost or changed its description."""
+    before, after = (side.select("item_id", F.struct("*").alias(name)) for name, side in dict(old=old, new=new).items())
+    differing = before.join(after, "item_id", "full").where("old IS DISTINCT FROM new")
+    return reviews.select("item_id").distinct().join(differing, "item_id", "left_semi")
+
+
 def first_interactions(reviews: DataFrame, described: DataFrame) -> DataFrame:
     """The description and first ``review_id`` of every reviewed game, found without widening each review."""
     return reviews.groupBy("item_id").agg(F.min("review_id").alias("review_id")).join(described, "item_id")

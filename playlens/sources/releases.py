@@ -72,7 +72,15 @@ class Draft:
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be published."""
-        return VersionedTable(self.release.spark, self.release.table_path(name), version=self._versions[name]).read()
+        return self._table(name).read()
+
+    def read_appended(self, name: str) -> DataFrame:
+        """Only the rows that ``append`` has added to a table."""
+        return self._table(name).read_last_write()
+
+    def changes(self, *names: str) -> bool:
+        """Whether any of these tables has been written in this draft."""
+        return any(self._versions.get(name) != self.release.versions.get(name) for name in names)
 
     def publish(self) -> None:
         """Make all staged tables visible at once. Fails if another draft has been published meanwhile."""
@@ -80,6 +88,9 @@ class Draft:
         manifest = json.dumps({"number": number, "versions": self._versions, "notes": self.notes})
         files.create(self.release.spark, self.release.manifest_path(f"{number:08d}"), manifest.encode())
 
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.release.spark, self.release.table_path(name), version=self._versions[name])
+
     def _stage(self, name: str, write: Callable[[VersionedTable], DataFrame]) -> DataFrame:
         table = VersionedTable(self.release.spark, self.release.table_path(name))
         if table.notes() != self._origin:

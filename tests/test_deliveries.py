@@ -7,6 +7,8 @@ import pytest
 from playlens.jobs import answers_sql, loads_sql, sentiment_sql, serving, similar_games_sql
 from playlens.jobs.deliveries import apply_delivery
 from playlens.operators.factorization import Training
+from playlens.plans.answers import ANSWERS, in_one_shape
+from playlens.plans.interactions import redescribed
 from playlens.questions import ask_many
 from playlens.sources.tables import Tables
 from tests import by_hand
@@ -64,6 +66,46 @@ def test_a_delivery_shows_all_at_once_after_a_stop_and_is_applied_once(spark, od
     assert (versions(out_dir, "release"), versions(out_dir, "release/tables/reviews")) == (2, 2)
 
 
+def test_a_later_delivery_writes_only_what_depends_on_its_dumps(spark, odd_dir, tmp_path, out_dir):
+    folder = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("library_dump*", "game_dump*"))
+
+    def stored_folders():
+        release = Tables(spark, out_dir).release
+        return {name: set(release.table(name).folders()) for name in release.versions}
+
+    def deliver(dump):
+        """The tables that the delivery added to, and those that it wrote anew."""
+        before = stored_folders()
+        apply_delivery(spark, write_table(folder, dump, read_table(odd_dir, dump)), out_dir)
+        changed = {name: folders for name, folders in stored_folders().items() if folders != before[name]}
+        extended = {name for name, folders in changed.items() if folders > before[name]}
+        return extended, changed.keys() - extended - {"answer_changes", "interaction_games"}
+
+    lines = sorted(read_table(odd_dir, "review_dump"), key=lambda row: row["line_no"])
+    apply_delivery(spark, write_table(folder, "review_dump", lines[: len(lines) // 2]), out_dir)
+    by_genre = {"peak_year_by_genre", "top_user_by_genre"}
+    assert deliver("game_dump") == (set(), {"games", "interactions", *ANSWERS} - {"sentiment_by_year"})
+    assert deliver("review_dump") == ({"reviews", "interactions"}, ANSWERS.keys() - by_genre)
+    assert deliver("library_dump") == (set(), {"user_items", "least_recommended_by_year", *by_genre})
+
+    merged, out = merged_by_hand(odd_dir, tmp_path / "merged"), Tables(spark, out_dir)
+    assert_matches_sql(out.read("interactions"), merged, answers_sql.INTERACTIONS)
+    assert_matches_sql(in_one_shape({name: out.read(name) for name in ANSWERS}), merged, answers_sql.ALL_ANSWERS)
+
+
+def test_only_reviewed_games_count_as_described_anew(spark):
+    schema = "item_id bigint, price double, labels array<string>"
+    old = spark.createDataFrame([(1, None, ["a"]), (2, 1.0, ["a"]), (3, 1.0, []), (5, 1.0, [])], schema)
+    new = spark.createDataFrame([(1, None, ["a"]), (2, 1.0, ["b"]), (4, 1.0, []), (5, 2.0, [])], schema)
+    reviews = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "item_id bigint")
+    assert_same_rows(redescribed(reviews, old, new), [{"item_id": item_id} for item_id in (2, 3, 4)])
+
+
+def test_a_delivery_without_any_dump_is_refused(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError, match="none of review_dump"):
+        apply_delivery(spark, str(tmp_path), out_dir)
+
+
 def test_a_release_answers_all_seven_questions_after_its_sources_have_gone(spark, odd_dir, tmp_path, out_dir):
     training = Training(iterations=1)
     found = records(serving.serve_request_log(spark, odd_dir, out_dir, training=training))
