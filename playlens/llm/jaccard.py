@@ -41,6 +41,7 @@ from playlens.llm.words import mix, sliced
 from playlens.operators import prefilter
 from playlens.operators.components import connected_components
 from playlens.operators.joins import lookup_join
+from playlens.operators.sizing import shuffle_tasks
 from playlens.sources.scratch import materialize, short_lived
 
 TILE_DOCUMENTS = 1024
@@ -286,7 +287,9 @@ class _CellSearch:
             _, firsts = np.unique(tile["doc_id"].to_numpy()[kept], return_index=True)
             return tile.drop_columns("point").take(kept[firsts])
 
-        left = seats.groupBy(*_CELL, "tile").applyInArrow(screen, seats.drop("point").schema.toNullable())
+        # Spark would size these tasks by their bytes, which are few for the work that they take.
+        tiles = seats.repartition(shuffle_tasks(seats), *_CELL, "tile").groupBy(*_CELL, "tile")
+        left = tiles.applyInArrow(screen, seats.drop("point").schema.toNullable())
         return left.select("doc_id", *_CELL, F.array(F.struct("tile", "asks", "indexed")).alias("seats"), "label")
 
     def _search(self, seated: DataFrame) -> DataFrame:
