@@ -26,17 +26,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV files whose header matches ``schema``. Text may span lines; an unreadable list is null.
 
-    Spark gives such a file to one task, so a plain file that is larger than a split is cut into records first.
+    Spark gives such a file to one task, so a file that is larger than a split is cut into records first.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     lists = {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
     stored = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
     rows = spark.read.schema(stored).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
     if estimated_bytes(rows) > split_bytes(spark):
-        is_plain = ~F.col("_metadata.file_name").rlike(UNSPLITTABLE)
-        is_large = is_plain & (F.col("_metadata.file_size") > split_bytes(spark))
-        text = spark.read.schema("line string").option("lineSep", "\n").text(path)
-        rows = rows.where(~is_large).union(_parsed(csv_records(text.where(is_large)), stored))
+        is_large = F.col("_metadata.file_size") > split_bytes(spark)
+        is_compressed = F.col("_metadata.file_name").rlike(UNSPLITTABLE)
+        text = spark.read.schema("line string").option("lineSep", "\n").text(path).where(is_large)
+        records = csv_records(text.where(~is_compressed), text.where(is_compressed))
+        rows = rows.where(~is_large).union(_parsed(records, stored))
     return rows.select(
         [from_python_literal(F.col(name), lists[name]).alias(name) if name in lists else name for name in schema.names]
     )

@@ -1,14 +1,16 @@
 """Cutting large CSV files into records in many tasks, although a quoted field may span lines.
 
-A line break ends a record just if an even number of quotes stands before it in its file. So one scan counts the quotes
-of every split, a running sum over the splits tells which of them begin inside a field, and each task can then put its
-own lines together. Only the few records that reach across a border are shuffled.
+A line break ends a record just if it lies outside a quoted field. So one scan finds where every split would end if it
+began outside such a field, and where if it began inside. A prefix scan over the splits tells which of the two holds,
+and each task can then put its own lines together. Only the few records that reach across a border are shuffled.
+
+As for Spark's reader, a quote opens a field only as its first character, so the one in ``5" disk`` is plain text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +18,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.numbering import count_steps
+
+# A compressed file has no splits of its own, and is cut after this many lines as it is unpacked.
+LINES_PER_SPLIT = 2**14
+
+_ENDS = "file bigint, split bigint, from_outside boolean, from_inside boolean"
 _PIECES = "file bigint, split bigint, line bigint, text string, opens boolean, closes boolean"
 
-# A field is quoted whole, with its own quotes doubled, or has none.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+# A line that begins outside a quoted field ends inside one if it is some whole fields and then one that stays open.
+_QUOTED = r'(?:[^"]|"")*'
+_PLAIN = r'(?:[^",][^,]*)?'
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED}")?{_PLAIN},)*"{_QUOTED}'
+_ENDS_INSIDE = (rf"\A{_LEFT_OPEN}\z", rf'\A{_QUOTED}(?:"{_PLAIN},{_LEFT_OPEN})?\z')
 
 
-def csv_records(text: DataFrame) -> DataFrame:
-    """``(record, is_header)`` from a scan of text files into the column ``line``. Empty lines are no records.
+def csv_records(plain: DataFrame, compressed: DataFrame) -> DataFrame:
+    """``(record, is_header)`` from two scans of text files into the column ``line``. Empty lines are no records.
 
-    A stray quote would shift every later border, so it fails the job instead.
+    The task that reads a compressed file only unpacks it, once, and deals its lines out to the others.
     """
-    located = text.select(F.xxhash64("_metadata.file_path"), "_metadata.file_block_start", "line")
-    lines = _with_fixed_splits(located.toDF("file", "split", "line"))
-    pieces = lines.join(F.broadcast(_split_states(lines)), ["file", "split"]).mapInArrow(_join_lines, _PIECES)
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    located = plain.select(file, F.col("_metadata.file_block_start").alias("split"), "line")
+    lines = _with_fixed_splits(located.union(_dealt_out(compressed.select(file, "line"))))
+    informed = lines.join(F.broadcast(_split_states(lines)), ["file", "split"])
+    pieces = informed.select("file", F.col("number").alias("split"), "line", "begins_inside")
+    pieces = pieces.mapInArrow(_join_lines, _PIECES)
 
     is_whole, place = F.col("opens") & F.col("closes"), ["split", "line"]
     number = F.count_if("opens").over(Window.partitionBy("file").orderBy(*place))
@@ -38,8 +51,14 @@ def csv_records(text: DataFrame) -> DataFrame:
     mended = pieces.where(~is_whole).withColumn("number", number).groupBy("file", "number")
     mended = mended.agg(F.array_join(parts["text"], "\n").alias("text"), F.bool_or(_is_header()).alias("is_header"))
     whole = pieces.where(is_whole).select("text", _is_header().alias("is_header"))
-    records = whole.union(mended.select(whole.columns))
-    return records.where(~F.col("text").isin("", "\r")).select(_checked(F.col("text")).alias("record"), "is_header")
+    records = whole.union(mended.select(whole.columns)).where(~F.col("text").isin("", "\r"))
+    return records.select(_with_line_feeds(F.col("text")).alias("record"), "is_header")
+
+
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """``(file, split, line)``, in runs of consecutive lines that are spread over the tasks."""
+    cut = count_steps(lines).withColumn("split", F.expr(f"_step DIV {LINES_PER_SPLIT}"))
+    return cut.repartition("file", "split").sortWithinPartitions("_step").select("file", "split", "line")
 
 
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
@@ -49,46 +68,83 @@ def _with_fixed_splits(scan: DataFrame) -> DataFrame:
 
 
 def _split_states(lines: DataFrame) -> DataFrame:
-    """``(file, split, quotes_before)``. One row per split is no more than Spark itself tracks for the scan."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    counted = lines.groupBy("file", "split").agg(F.sum(quotes).alias("quotes"))
-    before = F.sum("quotes").over(Window.partitionBy("file").orderBy("split")) - F.col("quotes")
-    return counted.select("file", "split", before.alias("quotes_before"))
+    """``(file, split, number, begins_inside)``. One row per split is no more than Spark itself tracks for the scan.
+
+    A split either settles where it ends, or turns over or keeps the state in which it began. So a state is that after
+    the last split that settles it, turned over once for each turning split since.
+    """
+    in_order = Window.partitionBy("file").orderBy("split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    turns, settles = F.expr("from_outside AND NOT from_inside"), F.expr("from_outside = from_inside")
+    ends = lines.mapInArrow(_split_ends, _ENDS).withColumn("n_turns", F.count_if(turns).over(earlier))
+    settled = F.last(F.when(settles, F.col("from_outside").cast("int") - F.col("n_turns")), ignorenulls=True)
+    begins_inside = (F.coalesce(settled.over(earlier), F.lit(0)) + F.col("n_turns")) % 2 == 1
+    number = F.count("*").over(earlier)
+    return ends.select("file", "split", number.alias("number"), begins_inside.alias("begins_inside"))
+
+
+def _split_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each split ends inside a quoted field, for both states in which it can begin."""
+    for (file, split), stretches in _by_split(batches):
+        ends = [False, True]
+        for stretch in stretches:
+            outcomes = _line_ends(stretch["line"])
+            ends = [_states(*outcomes, is_inside)[-1] for is_inside in ends]
+        yield pa.record_batch({"file": [file], "split": [split], "from_outside": ends[:1], "from_inside": ends[1:]})
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records in each batch's stretch of each split. The first may not open there, and the last not close."""
-    current, n_lines, n_quotes = None, 0, 0
-    for batch in batches:
-        files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
-        changes = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
-        for start, stop in pairwise([0, *changes, batch.num_rows]):
-            if current != (files[start], splits[start]):
-                current, n_lines, n_quotes = (files[start], splits[start]), 0, batch["quotes_before"][start].as_py()
-            lines = batch["line"][start:stop]
-            quotes = n_quotes + np.cumulative_sum(pc.count_substring(lines, '"').to_numpy(), include_initial=True)
-            is_border = quotes % 2 == 0
-            cuts = np.union1d(np.flatnonzero(is_border), [0, len(lines)])
+    for (file, split), stretches in _by_split(batches):
+        n_lines, is_inside = 0, None
+        for stretch in stretches:
+            lines = stretch["line"]
+            states = _states(*_line_ends(lines), is_inside if n_lines else stretch["begins_inside"][0].as_py())
+            cuts = np.union1d(np.flatnonzero(~states), [0, len(lines)])
             yield pa.record_batch(
                 {
-                    "file": files[start + cuts[:-1]],
-                    "split": splits[start + cuts[:-1]],
+                    "file": np.full(len(cuts) - 1, file),
+                    "split": np.full(len(cuts) - 1, split),
                     "line": n_lines + cuts[:-1],
                     "text": pc.binary_join(pa.ListArray.from_arrays(cuts, lines), pa.scalar("\n", lines.type)),
-                    "opens": is_border[cuts[:-1]],
-                    "closes": is_border[cuts[1:]],
+                    "opens": ~states[cuts[:-1]],
+                    "closes": ~states[cuts[1:]],
                 }
             )
-            n_lines, n_quotes = n_lines + len(lines), quotes[-1]
+            n_lines, is_inside = n_lines + len(lines), states[-1]
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
+    """Each ``(file, split)`` of a task, with its stretch of every batch that it reaches into."""
+
+    def stretches(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
+        changes = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
+        return [batch[start:stop] for start, stop in pairwise([0, *changes, batch.num_rows]) if start < stop]
+
+    in_order = (stretch for batch in batches for stretch in stretches(batch))
+    return groupby(in_order, lambda stretch: (stretch["file"][0].as_py(), stretch["split"][0].as_py()))
+
+
+def _line_ends(lines: pa.Array) -> list[np.ndarray]:
+    """Whether each line ends inside a quoted field if it begins outside one, and if it begins inside."""
+    content = lines.cast(pa.large_binary())
+    return [pc.match_substring_regex(content, pattern).to_numpy(zero_copy_only=False) for pattern in _ENDS_INSIDE]
+
+
+def _states(from_outside: np.ndarray, from_inside: np.ndarray, begins_inside: bool) -> np.ndarray:
+    """Whether the start of consecutive lines, and the end of each, lies inside a quoted field; as for the splits."""
+    from_outside, from_inside = np.r_[begins_inside, from_outside], np.r_[begins_inside, from_inside]
+    n_turns = np.cumsum(from_outside & ~from_inside)
+    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(n_turns)), 0))
+    return (from_outside[settled_at] + n_turns - n_turns[settled_at]) % 2 == 1
 
 
 def _is_header() -> Column:
     return (F.col("split") == 0) & (F.col("line") == 0)
 
 
-def _checked(text: Column) -> Column:
+def _with_line_feeds(text: Column) -> Column:
     """A record without its carriage return, and then with plain line feeds inside, as Spark's reader gives it."""
-    is_suspect = text.contains("\n") & ~text.rlike(_WELL_QUOTED)
-    complaint = F.concat(F.lit("A CSV file has a quote outside a quoted field, at: "), F.left(text, F.lit(200)))
     plain = F.replace(F.left(text, F.length(text) - 1), F.lit("\r\n"), F.lit("\n"))
-    return F.when(is_suspect, F.raise_error(complaint)).when(text.endswith("\r"), plain).otherwise(text)
+    return F.when(text.endswith("\r"), plain).otherwise(text)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playlens.jobs import handover, handover_sql
 from playlens.operators.sizing import spread
 from playlens.plans import dumps
+from playlens.sources import csv_records
 from playlens.sources.csv_files import read_csv
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import Tables
@@ -107,17 +108,37 @@ def test_csv_records_stay_whole_if_the_split_size_changes_after_planning(spark,
     assert tuples(found) == rows
 
 
-@pytest.mark.parametrize(
-    "content, complaint",
-    [("id,words,day\n" + "1,a,\n" * 300, "header does not conform"), ("id,text,day\n" + '1,5" disk,\n' * 300, "quote")],
-    ids=["other_header", "stray_quote"],
-)
-def test_a_csv_file_that_cannot_be_cut_safely_fails(spark, tmp_path, content, complaint):
-    (tmp_path / "notes.csv").write_text(content)
-    with settings(spark, splits_of(1000)), pytest.raises(PySparkException, match=complaint):
+def test_a_large_csv_file_with_another_header_fails(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,words,day\n" + "1,a,\n" * 300)
+    with settings(spark, splits_of(1000)), pytest.raises(PySparkException, match="header does not conform"):
         read_csv(spark, str(tmp_path), NOTES).collect()
 
 
+def test_stray_quotes_give_the_same_rows_whether_or_not_a_file_is_cut(spark, tmp_path):
+    # The badly quoted fields are made up for the test.
+    rng = random.Random(4)
+    fields = ['5" disk', 'a""b', 'end"', '"early" close', '"a"b"c', '"two\nlines"', '"x\n5"" disk\n"', ' "padded', "a"]
+    noise = ["".join(rng.choices('"",,\n ab', k=rng.randrange(9))) for _ in range(1500)]
+    lines = [f"{number},{field}," for number, field in enumerate(rng.choices(fields, k=1500) + noise)]
+    (tmp_path / "notes.csv").write_text("\n".join(["id,text,day", *lines, '9999,closed",', ""]))
+    in_one_task = tuples(read_csv(spark, str(tmp_path), NOTES))
+    with settings(spark, splits_of(2500) | {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        assert tuples(read_csv(spark, str(tmp_path), NOTES)) == in_one_task
+    assert {'5" disk', "two\nlines"} <= {text for _, text, _ in in_one_task}
+
+
+def test_one_large_gzipped_csv_file_is_parsed_by_many_tasks(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_SPLIT", 40)
+    texts = [*random.Random(5).choices(AWKWARD, k=2000), "long\n" * 300]
+    rows = [(number, text, None) for number, text in enumerate(texts)]
+    write_notes(tmp_path / "notes.csv", rows)
+    (packed := tmp_path / "notes.csv.gz").write_bytes(gzip.compress((tmp_path / "notes.csv").read_bytes()))
+    with settings(spark, splits_of(3000)):
+        found = read_csv(spark, str(packed), NOTES)
+        assert tuples(found) == rows
+        assert largest_share(found) < 0.25
+
+
 def test_reviews_come_back_whole_from_csv_files_that_are_cut(spark, odd_dir):
     with settings(spark, splits_of(30_000)):
         assert_matches_sql(handover.reviews_csv_round_trip(spark, odd_dir), odd_dir, handover_sql.REVIEWS_AFTER_CSV)
