@@ -44,6 +44,9 @@ _DISTANCES_PER_BLOCK = 2**20
 # A task that adds partial distances holds about this many.
 _DISTANCES_PER_TASK = 2**24
 
+# A task adds the cluster sums of at most this many others.
+SUMS_PER_TASK = 1024
+
 # A prime, so that the blocks of one task get numbers of their own and spread over any number of partitions.
 _BLOCK_NUMBERS_PER_TASK = 1_000_000_007
 
@@ -86,6 +89,7 @@ def cluster_vectors(
     The centroids start as the ``k`` vectors with the smallest SHA-256 of ``<seed>:<vec_id>``. Each round gives every
     vector to the nearest centroid, on a tie to the one with the smaller number, and moves each centroid to the mean of
     its vectors, rounded down. A centroid without vectors stays. After the last round, vectors are assigned once more.
+    A round that moves no centroid is the last, since all later ones would repeat it.
 
     A vector that is null, has another size, or holds a null or non-finite component is left out. Every other row gets
     one result, also if it is repeated or has no id; rows without an id are the last to start a cluster. Fewer than
@@ -112,7 +116,9 @@ def cluster_vectors(
         sharded = _ShardedVectors(blocks, len(shards), tasks_per_shard)
         try:
             for _ in range(rounds):
-                slices = sharded.next_centroids(slices)
+                before, slices = slices, sharded.next_centroids(slices)
+                if all(map(np.array_equal, before, slices)):
+                    break
             assigned = blocks.select("block", "vec_id").join(sharded.assignments(slices), "block")
             assignments = keep(assigned.select(F.inline(F.arrays_zip("vec_id", "cluster", "distance"))))
         finally:
@@ -143,11 +149,12 @@ class _ShardedVectors:
 
         clusters = self._nearest(shared).flatMap(to_shards).partitionBy(self._n_tasks)
         labelled = self._blocks.join(clusters, self._n_tasks)
-        sums = labelled.map(lambda item: (item[0] % n_shards, cluster_sums(*item[1], n_clusters)))
-        totals = sums.reduceByKey(operator.add, n_shards)
+        totals = self._added_per_shard(labelled.mapValues(lambda pair: cluster_sums(*pair, n_clusters)))
         updated = totals.map(lambda item: (item[0], moved(shared[item[0]].value, item[1])))
         by_shard = updated.collectAsMap()
         updated.cleanShuffleDependencies()
+        for part in shared:
+            part.destroy()
         return [by_shard[shard] for shard in range(n_shards)]
 
     def assignments(self, slices: list[np.ndarray]) -> DataFrame:
@@ -164,6 +171,16 @@ class _ShardedVectors:
         """Drop the cached blocks."""
         self._blocks.unpersist()
 
+    def _added_per_shard(self, sums: RDD) -> RDD:
+        """``(shard, total)``, added in a tree. Every level keeps the remainder of a key that names its shard."""
+        groups = self._n_tasks // self._n_shards
+        while True:
+            groups = math.ceil(groups / SUMS_PER_TASK)
+            n_keys = groups * self._n_shards
+            sums = sums.map(lambda item, n_keys=n_keys: (item[0] % n_keys, item[1])).reduceByKey(operator.add, n_keys)
+            if groups == 1:
+                return sums
+
     def _nearest(self, shared: list[Broadcast]) -> RDD:
         def partial(item: tuple) -> tuple:
             block, shard = divmod(item[0], len(shared))
