@@ -72,11 +72,13 @@ class TokenStore:
         """``(doc_id, start, ids)`` for all documents, or for each ``doc_id`` of ``wanted`` that the store has.
 
         ``start`` counts the ids of all earlier documents. The ids are a list, or ``as_bytes`` little-endian unsigned
-        32-bit integers. Only the frames of the wanted documents are read.
+        32-bit integers. Only the frames of the wanted documents are read, by as many tasks as they need.
         """
         places, folder, dictionary, id_bytes = self.index, self.folder, self.dictionary, self.manifest.id_bytes
+        n_tokens = self.manifest.n_tokens
         if wanted is not None:
-            places = lookup_join(places, wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+            places = materialize(lookup_join(places, wanted.select("doc_id").distinct(), "doc_id", "left_semi"))
+            n_tokens = places.agg(F.sum("n_tokens")).first()[0] or 0
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec = FrameCodec(dictionary)
@@ -89,7 +91,7 @@ class TokenStore:
                 yield rows.select(["doc_id", "start"]).append_column("ids", pa.array(column))
 
         # The index is far smaller than the shards, so it is dealt out by their bytes and not by its own.
-        n_tasks = _tasks_for(self.index.sparkSession, self.manifest.n_tokens * id_bytes)
+        n_tasks = _tasks_for(self.index.sparkSession, n_tokens * id_bytes)
         dealt = places.repartition(n_tasks, "shard", F.floor(F.col("offset") / _READ_BYTES))
         schema = f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<bigint>'}"
         return dealt.sortWithinPartitions("shard", "offset").mapInArrow(unpack, schema)
@@ -118,7 +120,9 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     files.create(spark, files.join(folder, "dictionary"), dictionary)
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    ranges = texts.repartitionByRange(_tasks_for(spark, n_bytes or 0), *order).sortWithinPartitions(*order)
+    # Identical rows may lie in any order. The task that read them parts them, so that very many fill several shards.
+    parted = texts.withColumn("read_by", F.spark_partition_id())
+    ranges = parted.repartitionByRange(_tasks_for(spark, n_bytes or 0), *order, "read_by").sortWithinPartitions(*order)
     written = ranges.mapInArrow(partial(_write_shard, folder, serializer, dictionary), _PLACES)
     n_tokens = _write_index(materialize(written), folder)
     manifest = Manifest(id_bytes, end_id, n_documents, n_tokens, _sha256(dictionary), _sha256(definition))

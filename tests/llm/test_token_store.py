@@ -88,6 +88,18 @@ def test_too_few_documents_to_train_on_still_make_a_store(spark, out_dir, rows):
         write_token_store(documents(spark, rows), path_of(WORDWISE), out_dir)
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_shards_and_one_document_is_read_by_one_task(spark, out_dir):
+    ids = [7 if number % 2 else number for number in range(2400)]
+    docs = documents(spark, [(doc_id, f"text {doc_id:04d}") for doc_id in ids]).repartition(12)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2700"}):
+        store = write_token_store(docs, path_of(WORDWISE), out_dir, end_id=2)
+        one = store.read(spark.range(8, 9).toDF("doc_id"))
+        assert (one.rdd.getNumPartitions(), one.count()) == (1, 1)
+    assert max(n_rows for _, n_rows in tuples(store.index.groupBy("shard").count())) < len(ids) / 4
+    encoded = by_the_library(WORDWISE, [f"text {doc_id:04d}" for doc_id in sorted(ids)], 2)
+    assert tuples(store.read()) == list(zip(sorted(ids), accumulate(map(len, encoded), initial=0), encoded))
+
+
 def test_the_report_describes_the_ids_of_the_library(sample_store, medium_dir):
     docs = sorted(read_table(medium_dir, "documents"), key=lambda row: row["doc_id"])
     ids = [np.array(own, "<u4") for own in by_the_library(WORDWISE, [row["text"] for row in docs], jobs.END_ID)]
