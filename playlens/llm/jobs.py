@@ -24,7 +24,6 @@ from playlens.llm import (
 )
 from playlens.llm.reply_trees import as_reply_chains
 from playlens.llm.rows import or_empty
-from playlens.llm.words import BLANKS
 from playlens.sources import files, scratch
 from playlens.sources.tables import Tables
 
@@ -72,9 +71,8 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that lie in 13 words of an earlier document, and give a digest of those that stay."""
-    cut = substrings.remove_repeated_passages(_texts(spark, data_dir), window=13)
-    kept_words = F.trim(F.regexp_replace(or_empty("text"), f"[{BLANKS}]+", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    cut = substrings.remove_repeated_passages(_texts(spark, data_dir), window=13, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -13,11 +13,12 @@ Documents are never paired, so a passage in a third of the corpus costs no more
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,12 @@ _PASSAGE_KEY = [*DOCUMENT_KEY, "first"]
 _PASSAGES = "doc_id bigint, variant int, first int, text binary"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, keep_layout: bool = True) -> DataFrame:
     """Cut out every word that lies in ``window`` consecutive words which a smaller ``doc_id`` also has.
 
     Words are compared unchanged, and windows are judged on the input. ``text`` becomes what is left; a removed word
-    takes the blanks after it along. Adds ``n_words``, ``n_removed`` and ``removed``, the spans of words that went.
+    takes the blanks after it along. Without ``keep_layout``, it is the remaining words joined by single spaces. Adds
+    ``n_words``, ``n_removed`` and ``removed``, the spans of words that went.
 
     A null text stays null, and one shorter than a window stays whole. Repeats within a document stay, and rows
     that share an id take nothing from each other. A row without an id neither loses words nor costs others any.
@@ -50,7 +52,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     with short_lived() as keep:
         repeats = keep(_repeated_spans(identified(packed), window))
     removed = spans.or_no_spans("removed")
-    cut = F.arrow_udf(_cut, "text string, n_words bigint")(or_empty("row.text"), removed)
+
+    @F.arrow_udf("text string, n_words bigint")
+    def what_is_left(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        return _cut(texts, gone, _without_words if keep_layout else _other_words)
+
+    cut = what_is_left(or_empty("row.text"), removed)
     return unpack(
         prefilter.left_join(packed, repeats, DOCUMENT_KEY).withColumn("cut", cut),
         text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
@@ -172,20 +179,32 @@ def _hashed_words(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.copy().view(np.uint64), offsets // 8
 
 
-def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, removed: pa.Array, rest: Callable[[Words, np.ndarray], pa.Array]) -> pa.Array:
     left, counts = [], []
     for rows in slices(texts):
         words = Words(texts[rows])
-        gone = np.flatnonzero(_words_in(words, removed[rows]))
-        text_ends = words.offsets[owners(words.counts)[gone] + 1]
-        stops = np.minimum(np.append(words.starts, len(words.data))[gone + 1], text_ends)
-        gone_bytes = ranges(words.starts[gone], stops - words.starts[gone])
-        offsets = words.offsets - np.searchsorted(gone_bytes, words.offsets)
-        left.append(as_texts(np.delete(words.data, gone_bytes), offsets).view(pa.string()))
+        left.append(rest(words, _words_in(words, removed[rows])).view(pa.string()))
         counts.append(words.counts)
     return pa.StructArray.from_arrays([pa.concat_arrays(left), np.concatenate(counts)], ["text", "n_words"])
 
 
+def _without_words(words: Words, is_gone: np.ndarray) -> pa.Array:
+    """The texts without some words and the blanks after them."""
+    gone = np.flatnonzero(is_gone)
+    text_ends = words.offsets[owners(words.counts)[gone] + 1]
+    stops = np.minimum(np.append(words.starts, len(words.data))[gone + 1], text_ends)
+    gone_bytes = ranges(words.starts[gone], stops - words.starts[gone])
+    return as_texts(np.delete(words.data, gone_bytes), words.offsets - np.searchsorted(gone_bytes, words.offsets))
+
+
+def _other_words(words: Words, is_gone: np.ndarray) -> pa.Array:
+    """The words of each text that stay, joined by single spaces."""
+    kept = np.flatnonzero(~is_gone)
+    borders = np.append(np.column_stack([words.starts[kept], words.stops[kept]]), len(words.data))
+    listed = as_texts(words.data, borders).take(2 * np.arange(len(kept)))
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(kept, words.bounds), listed), b" ")
+
+
 def _words_in(words: Words, spans_per_text: pa.Array) -> np.ndarray:
     """Which words lie in a span of their text. Spans may overlap, and reach beyond the text."""
     text, listed = owners(spans_per_text.value_lengths().to_numpy()), spans_per_text.flatten()

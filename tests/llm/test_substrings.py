@@ -73,6 +73,12 @@ def test_what_stays_keeps_its_layout_and_its_other_columns(spark):
     corpus.assert_clashing_columns_pass(found)
 
 
+def test_without_layout_the_remaining_words_are_joined_by_single_spaces(spark, rows):
+    found = remove_repeated_passages(documents(spark, rows).drop("source"), keep_layout=False)
+    expected = list(by_all_windows(rows, 13))
+    assert_same_rows(found, [row if row["text"] is None else row | {"text": " ".join(row["text"])} for row in expected])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
