@@ -12,6 +12,7 @@ from playlens.models.embeddings import Embeddings
 from playlens.operators.dense_search import approximate_top_dot_products, top_dot_products
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
+from playlens.operators.prefilter import possible_matches
 from playlens.operators.ranking import top_n
 from playlens.sources.scratch import materialize
 
@@ -62,7 +63,10 @@ def topk_accuracy(model: Embeddings, pairs: DataFrame, depths: Sequence[int] = A
     """Per depth, the share of ``pairs`` whose game the model, or plain popularity, ranks that high."""
     ranked = best_scoring_items(model, max(depths)).select("user_id", "item_id", "rank")
     popular = top_n(model.items.select("item_id", "n_pairs"), [F.desc("n_pairs"), "item_id"], max(depths))
-    placed = pairs.groupBy("user_id", "item_id").count().join(ranked, ["user_id", "item_id"], "left")
+    pair = ["user_id", "item_id"]
+    liked = materialize(pairs.groupBy(*pair).count())
+    # The planner takes all users' rankings to be no larger than their vectors, and would broadcast them.
+    placed = liked.join(possible_matches(ranked, liked, pair).hint("merge"), pair, "left")
     placed = lookup_join(placed, popular.select("item_id", F.col("rank").alias("popular_rank")), "item_id", "left")
     by_depth = [
         F.struct(
