@@ -31,6 +31,9 @@ _DRAWS = 3
 # Entries whose angles to the axis differ by more lie in different cells, so a stray one widens only its own.
 _RING_RADIANS = math.radians(15)
 
+# A query is copied to every tile of its buckets. If those are more than this, it gets null instead of buckets.
+_MAX_TILES = 16
+
 # Far more than rounding can take from a cosine.
 _SLACK = 1e-6
 
@@ -50,14 +53,15 @@ class _Cells(NamedTuple):
     cosine: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
+    size: np.ndarray
     bucket: np.ndarray
 
 
 class Cones:
     """A stored, non-empty table of ``(entry, vector, length, band)``, whose ``entries`` get a ``bucket`` each.
 
-    A band is a range of lengths. Neighbouring cells share a bucket until it has ``limits.block_rows`` entries, so a
-    query that can rule out nothing makes about as many visits as it would without cells.
+    A band is a range of lengths. Neighbouring cells share a bucket until it has ``limits.block_rows`` entries.
+    A query that can rule out too few buckets gets null for them, and has to be searched in another way.
     """
 
     def __init__(self, entries: DataFrame, limits: Limits):
@@ -70,7 +74,7 @@ class Cones:
         cells = cells.sort_by([(name, "ascending") for name in cell])
         cells = cells.append_column("bucket", pa.array(_packed(cells["size"].to_pylist(), limits.block_rows)))
 
-        spark = entries.sparkSession
+        spark, self._block_rows = entries.sparkSession, limits.block_rows
         buckets = spark.createDataFrame(cells.select([*cell, "bucket"]))
         self.entries = placed.join(F.broadcast(buckets), cell).select("entry", "vector", "bucket")
         self._shared = spark.sparkContext.broadcast((tuple(axes), [cells[name].to_numpy() for name in _Cells._fields]))
@@ -95,20 +99,24 @@ class Cones:
         return self._buckets_with(may_reach)
 
     def _buckets_with(self, is_wanted: Callable[..., np.ndarray]) -> Column:
-        shared = self._shared
+        shared, block_rows = self._shared, self._block_rows
 
         @F.arrow_udf("array<bigint>")
         def buckets(vectors: pa.Array, bars: pa.Array) -> pa.Array:
             axes, cells = _Axes(*shared.value[0]), _Cells(*shared.value[1])
             (directions, lengths), bars = _normalized(as_matrix(vectors)), bars.to_numpy()[:, None]
             firsts, counts, wanted = np.unique(cells.bucket, return_index=True)[1], [[0]], []
+            n_tiles, too_many = np.ceil(np.add.reduceat(cells.size, firsts) / block_rows), np.zeros(len(vectors), bool)
             for strip in _strips(len(vectors), max(len(cells.axis), len(axes.bands))):
                 cosines = np.clip(directions[strip] @ axes.directions.T, -1, 1)
                 by_cell = is_wanted(axes, cells, cosines, lengths[strip], bars[strip])
                 by_bucket = np.logical_or.reduceat(by_cell, firsts, axis=1)
+                too_many[strip] = by_bucket @ n_tiles > _MAX_TILES
+                by_bucket[too_many[strip]] = False
                 counts.append(by_bucket.sum(axis=1))
                 wanted.append(by_bucket.nonzero()[1])
-            return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(wanted))
+            offsets = np.concatenate(counts).cumsum()
+            return pa.ListArray.from_arrays(offsets, np.concatenate(wanted), mask=pa.array(too_many))
 
         return buckets("vector", "bar")
 

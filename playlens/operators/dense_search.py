@@ -3,8 +3,9 @@
 A score is at most the product of the two lengths. So every query first meets a bounded number of the longest
 entries, which sets a bar, and then only the entries that are long enough to reach it (after Teflioudi, Gemulla
 and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Learned vectors differ widely in
-length, and most queries end early. The others raise their bars among the entries that point their own way, and then
-visit only the ``cones`` that can still reach them. That also prunes vectors of one length.
+length, and most queries end early. The others go through the shorter entries on ``shelves``. With very many of those,
+they raise their bars among the entries that point their own way instead, and then visit only the ``cones`` that can
+still reach them. Each visit copies the query, so one that can rule out too few goes to the shelves after all.
 
 The approximate search uses that queries which point the same way want the same entries. A sample of the queries is
 searched exactly, for a shortlist each, and every query is compared only with the shortlists of the nearest ones.
@@ -21,14 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length
-from playlens.operators import tiles
-from playlens.operators.blocks import DenseBlock, as_matrix
+from playlens.operators import prefilter, tiles
+from playlens.operators.blocks import as_matrix
 from playlens.operators.cones import Cones
+from playlens.operators.dense_blocks import DenseBlock
 from playlens.operators.sampling import sample_exactly
+from playlens.operators.shelves import Shelves, block_count
 from playlens.operators.sizing import spread
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
+# Up to this many blocks, a query goes through all of them faster than it could be compared with all cones.
+MAX_BLOCKS_WITHOUT_CONES = 32
+
 # The shorter entries are grouped in bands, each this much shorter than the one before; the last holds the rest.
 _BAND_RATIO = 1.15
 _LAST_BAND = 40
@@ -78,18 +84,32 @@ def top_dot_products(
     if shortest_needed is None:
         return so_far
     shorter = entries.where(F.col("length").between(shortest_needed, searched_down_to))
+
+    def on_shelves(visitors: DataFrame) -> DataFrame:
+        shelves = Shelves(shorter, block_count(*tiles.index_size(shorter), limits), limits)
+        if exclude is not None:
+            theirs = prefilter.possible_matches(exclude, visitors, ["query"])
+            visitors = tiles.with_exclusions(visitors, shorter, theirs)
+        return shelves.search(visitors, make_block)
+
+    if block_count(n_entries, n_elements, limits) <= MAX_BLOCKS_WITHOUT_CONES:
+        return _improved(so_far, on_shelves(unsettled), k, decimals)
+
     cones = Cones(materialize(shorter.withColumn("band", _band("length", searched_down_to))), limits)
 
-    def improved(best: DataFrame, visitors: DataFrame) -> DataFrame:
+    def in_cones(visitors: DataFrame) -> DataFrame:
         visits = visitors.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        hits = tiles.search_buckets(visits, cones.entries, make_block, limits.block_rows, exclude)
-        return tiles.best_of(best.unionByName(hits), k, decimals)
+        return tiles.search_buckets(visits, cones.entries, make_block, limits.block_rows, exclude)
 
     at_home = materialize(unsettled.withColumn("buckets", cones.home_buckets()))
-    so_far = materialize(improved(so_far, at_home))
+    so_far = materialize(_improved(so_far, in_cones(at_home), k, decimals))
     elsewhere = F.array_except(cones.promising_buckets(), "buckets")
     barred = spread(materialize(tiles.with_raised_bars(at_home, so_far, k, decimals)))
-    return improved(so_far, materialize(barred.withColumn("buckets", elsewhere)))
+    visitors, is_roaming = materialize(barred.withColumn("buckets", elsewhere)), F.col("buckets").isNull()
+    hits = in_cones(visitors)
+    if not visitors.where(is_roaming).isEmpty():
+        hits = hits.unionByName(on_shelves(visitors.where(is_roaming)))
+    return _improved(so_far, hits, k, decimals)
 
 
 def approximate_top_dot_products(
@@ -136,6 +156,14 @@ def _asking(queries: DataFrame, k: int) -> DataFrame:
     return queries.select("query", "vector", F.lit(k).alias("wanted"), F.lit(-math.inf).alias("bar"))
 
 
+def _improved(best: DataFrame, hits: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """The stored ``best`` lists with further hits merged in. Lists without any stay where they are."""
+    hits = materialize(hits)
+    challenged = materialize(hits.select("query").distinct())
+    merged = tiles.best_of(prefilter.inner_join(best, challenged, ["query"]).unionByName(hits), k, decimals)
+    return prefilter.anti_join(best, challenged, ["query"]).unionByName(merged)
+
+
 def _longest(entries: DataFrame, n_entries: int, share: float) -> pa.Table:
     """At most that share of the entries, longest first. A sketch keeps the short ones out of the final sort."""
     (shortest,) = entries.approxQuantile("length", [1 - share], share / 4)

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from playlens.functions.arrays import euclidean_length
 from playlens.functions.text import digest
 from playlens.operators import tiles
-from playlens.operators.blocks import SparseBlock, tie_margin
+from playlens.operators.blocks import tie_margin
 from playlens.operators.joins import lookup_join
 from playlens.operators.numbering import number_rows
+from playlens.operators.sparse_blocks import SparseBlock
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 

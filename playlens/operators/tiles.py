@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from playlens.operators.blocks import DenseBlock, SparseBlock, tie_margin
+from playlens.operators.blocks import tie_margin
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import top_n_per_group
 from playlens.operators.sampling import sample_exactly
 from playlens.operators.sizing import spread
+from playlens.operators.standings import Block
 from playlens.sources.scratch import materialize
 
-BlockMaker = Callable[[pa.Table], DenseBlock | SparseBlock]
+BlockMaker = Callable[[pa.Table], Block]
 
 # An approximate search is checked against the exact result of this many queries.
 RECALL_SAMPLE = 1000
@@ -51,7 +52,7 @@ def first_copies(entries: DataFrame, k: int) -> DataFrame:
 
 def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMaker) -> DataFrame:
     """Search one block, whose size the caller has bounded, wherever the queries lie."""
-    spark, schema = queries.sparkSession, _hit_schema(queries)
+    spark, schema = queries.sparkSession, hit_schema(queries)
     if not entries.num_rows:
         return spark.createDataFrame([], schema)
     shared = spark.sparkContext.broadcast(entries)
@@ -61,12 +62,12 @@ def search_broadcast(queries: DataFrame, entries: pa.Table, make_block: BlockMak
         for batch in batches:
             yield from block.search(batch)
 
-    return spread(queries.select(_query_columns(queries))).mapInArrow(search, schema)
+    return spread(queries.select(query_columns(queries))).mapInArrow(search, schema)
 
 
 def search_tiles(queries: DataFrame, entries: DataFrame, tile: Sequence[str], make_block: BlockMaker) -> DataFrame:
     """Search the entries of each tile with the queries of that tile. Ranks count within the tile."""
-    schema = _hit_schema(queries)
+    schema = hit_schema(queries)
     arrow_schema = to_arrow_schema(schema)
 
     def search(asking: pa.Table, indexed: pa.Table) -> pa.Table:
@@ -76,7 +77,7 @@ def search_tiles(queries: DataFrame, entries: DataFrame, tile: Sequence[str], ma
         return pa.Table.from_batches([hits for batch in asking.to_batches() for hits in block.search(batch)])
 
     # Under new names, because Spark cannot tell apart the keys of two sides that come from one table.
-    asking = queries.select(F.struct(*tile).alias("query_tile"), *_query_columns(queries))
+    asking = queries.select(F.struct(*tile).alias("query_tile"), *query_columns(queries))
     indexed = entries.select(F.struct(*tile).alias("entry_tile"), "entry", F.col("vector").alias("vector"))
     return asking.groupBy("query_tile").cogroup(indexed.groupBy("entry_tile")).applyInArrow(search, schema)
 
@@ -111,7 +112,7 @@ def search_buckets(
 
 
 def with_exclusions(queries: DataFrame, entries: DataFrame, exclude: DataFrame, block: Sequence[str] = ()) -> DataFrame:
-    """Give dense queries the list of their ``(query, entry)`` in ``exclude``. It is never longer than their block."""
+    """Give dense queries the list of their ``(query, entry)`` in ``exclude``. It names only the given entries."""
     present = entries.select(*block, F.explode("entry").alias("entry")).distinct()
     per_block = lookup_join(exclude, present, "entry").groupBy("query", *block)
     lists = per_block.agg(F.collect_set("entry").alias("excluded"))
@@ -120,7 +121,7 @@ def with_exclusions(queries: DataFrame, entries: DataFrame, exclude: DataFrame,
 
 def best_of(hits: DataFrame, k: int, decimals: int | None) -> DataFrame:
     """Each query's ``k`` best entries among hits from several tiles, in which an entry may come again."""
-    scores = hits.groupBy("query", "entry").agg(F.max("score").alias("score"))
+    scores = hits.repartition("query").groupBy("query", "entry").agg(F.max("score").alias("score"))
     score = F.col("score") if decimals is None else F.round("score", decimals)
     return top_n_per_group(scores, ["query"], [score.desc(), "entry"], k).select("query", "rank", "entry", "score")
 
@@ -145,10 +146,12 @@ def measured_recall(best: DataFrame, exact: DataFrame, decimals: int | None = No
     return best.join(last_places, "query").where(F.col("score") >= F.col("last")).count() / n_places if n_places else 1
 
 
-def _query_columns(queries: DataFrame) -> list[str]:
+def query_columns(queries: DataFrame) -> list[str]:
+    """The columns of the queries that a block reads."""
     return [name for name in _QUERY_COLUMNS if name in queries.columns]
 
 
-def _hit_schema(queries: DataFrame) -> StructType:
+def hit_schema(queries: DataFrame) -> StructType:
+    """The columns of these queries' hits."""
     found = StructType.fromDDL("rank int, entry bigint, score double")
     return StructType([StructField("query", queries.schema["query"].dataType), *found])
