@@ -1,74 +1,43 @@
 """Cosine search over sparse vectors of length 1.
 
-A vector is a sorted array of ``(df, term, weight)``, so its rarest term comes first. Joining on terms would
-emit every pair that shares a common one. Instead, an index of checked size is broadcast, and a larger one is
-searched in tiles under a bound that loses no pair:
-
-Take the rarest term that two vectors share. Their score is at most the product of their lengths from that term
-on. So a query visits only its rarer terms, and under each only the entries whose remaining length can still
-reach its bar (after Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds",
-2014). For a top-k search, the bar comes from a cheap first pass: the vectors are sorted in a few random orders
-that keep similar ones close, and each is compared with its stretch of every order. The approximate search consists
-of such passes alone.
+A vector is an array of structs with a ``term`` and a ``weight``. Joining on terms would emit every pair that shares
+a common one. Instead, an index of checked size is broadcast, and a larger one is put on ``shelves``. Either way a task
+searches it block by block, under the bound of ``sparse_blocks``, and only hits leave the task.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 import sys
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.arrays import euclidean_length
-from playlens.functions.text import digest
 from playlens.operators import tiles
 from playlens.operators.blocks import tie_margin
-from playlens.operators.joins import lookup_join
-from playlens.operators.numbering import number_rows
+from playlens.operators.shelves import Shelves, block_count
 from playlens.operators.sparse_blocks import SparseBlock
+from playlens.operators.standings import ALL_ENTRIES
 from playlens.operators.tiles import Limits
 from playlens.sources.scratch import materialize
 
 # Scores are compared at this many decimals, so that the order of summing breaks no tie.
 DECIMALS = 9
 
-# The bar and the number of wanted entries of a query that sets none.
+# The bar of a query that sets none.
 _ANY_SCORE = sys.float_info.min
-_ALL_ENTRIES = 2**31 - 1
 
-# A term is rare if its entries fill at most this share of a block. A common term has up to this many bands.
-_RARE_SHARE = 1 / 8
-_MAX_BANDS = 16
-
-# A cheap pass sorts the vectors in this many orders, each by this many terms.
-_ORDERS_PER_PASS = 6
-_SORT_DEPTH = 6
-
-# The approximate search starts with stretches of this many rows, and each further pass multiplies them by this.
+# The approximate search first follows each term for this many entries of a block, and then for this many times more.
 FIRST_STRETCH = 256
 _STRETCH_GROWTH = 4
 
-_make_block = partial(SparseBlock, decimals=DECIMALS)
-
 
 def most_similar(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limits = Limits()) -> DataFrame:
     """``(query, rank, entry, score)``: for each ``(query, vector)``, the ``k`` best of the ``(entry, vector)``.
 
     Only scores above 0 count, and ties go to the smaller entry, which is a number.
     """
-    n_entries, n_elements = tiles.index_size(entries)
-    entries = tiles.first_copies(entries, k).drop("hash")
-    if n_elements <= limits.broadcast_elements:
-        return tiles.search_broadcast(_asking(queries, k, _ANY_SCORE), entries.toArrow(), _make_block)
-    asking, entries = _asking_by_content(queries, k), materialize(entries)
-    so_far = tiles.best_of(_search_sorted_neighbors(asking, entries, 0, limits.block_rows, limits), k, DECIMALS)
-    barred = materialize(tiles.with_raised_bars(asking, so_far, k, DECIMALS))
-    best = tiles.best_of(_search_above_bars(barred, entries, n_entries, limits.block_rows), k, DECIMALS)
-    return _for_every_query(queries, materialize(best))
+    return _Index(entries, limits, k).best(_asking(queries, k, _ANY_SCORE))
 
 
 def challengers(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limits = Limits()) -> DataFrame:
@@ -76,31 +45,25 @@ def challengers(queries: DataFrame, entries: DataFrame, k: int, *, limits: Limit
 
     With the last score of each stored list, this finds the lists that some new entries belong in.
     """
-    n_entries, n_elements = tiles.index_size(entries)
-    entries = tiles.first_copies(entries, k).drop("hash")
-    asking = _asking(queries, k, F.greatest(F.col("score") - tie_margin(1, DECIMALS), F.lit(_ANY_SCORE)))
-    if n_elements <= limits.broadcast_elements:
-        return tiles.search_broadcast(asking, entries.toArrow(), _make_block)
-    hits = _search_above_bars(materialize(asking), materialize(entries), n_entries, limits.block_rows)
-    return tiles.best_of(hits, k, DECIMALS)
+    bar = F.greatest(F.col("score") - tie_margin(1, DECIMALS), F.lit(_ANY_SCORE))
+    return _Index(entries, limits, k).best(_asking(queries, k, bar))
 
 
 def approximately_most_similar(
     queries: DataFrame, entries: DataFrame, k: int, recall: float, *, limits: Limits = Limits()
 ) -> DataFrame:
-    """Like ``most_similar``, by passes over ever longer stretches until a sample of the queries reaches ``recall``.
+    """Like ``most_similar``, but under each term only among a stretch of every block's most promising entries.
 
-    A pass is linear in the size of the index, and scores are always true ones.
+    The stretch grows until a sample of the queries reaches ``recall``, and only then do the others ask. Scores are
+    always true ones.
     """
-    asking, entries = _asking_by_content(queries, k), materialize(tiles.first_copies(entries, k).drop("hash"))
-    exact_sample = materialize(most_similar(tiles.recall_sample(asking), entries, k, limits=limits))
-    best = exact_sample.limit(0)
+    index, asking = _Index(entries, limits, k), _asking(queries, k, _ANY_SCORE)
+    sample = tiles.recall_sample(asking)
+    exact, stretch = index.best(sample), FIRST_STRETCH
     # At the latest, a stretch that holds everything finds everything.
-    for number in itertools.count():
-        found = _search_sorted_neighbors(asking, entries, number, FIRST_STRETCH * _STRETCH_GROWTH**number, limits)
-        best = materialize(tiles.best_of(found.unionByName(best), k, DECIMALS))
-        if tiles.measured_recall(best, exact_sample, DECIMALS) >= min(recall, 1):
-            return _for_every_query(queries, best)
+    while stretch < index.n_entries and tiles.measured_recall(index.best(sample, stretch), exact, DECIMALS) < recall:
+        stretch *= _STRETCH_GROWTH
+    return index.best(asking, stretch)
 
 
 def at_least_as_similar(
@@ -109,82 +72,39 @@ def at_least_as_similar(
     """Every ``(query, entry, score)`` with ``entry < query`` that reaches a threshold above 0, at least once."""
     if threshold <= 0:
         raise ValueError("The threshold must be above 0, or every pair would reach it")
-    n_entries, n_elements = tiles.index_size(entries)
     bar = max(threshold - tie_margin(1, DECIMALS), _ANY_SCORE)
-    asking = _asking(queries, _ALL_ENTRIES, bar).withColumn("below", F.col("query"))
-    if n_elements <= limits.broadcast_elements:
-        hits = tiles.search_broadcast(asking, entries.select("entry", "vector").toArrow(), _make_block)
-    else:
-        hits = _search_above_bars(asking, entries.select("entry", "vector"), n_entries, limits.block_rows)
+    hits = _Index(entries, limits).hits(_asking(queries, ALL_ENTRIES, bar).withColumn("below", F.col("query")))
     return hits.where(F.round("score", DECIMALS) >= threshold).drop("rank")
 
 
-def _asking(queries: DataFrame, wanted: int, bar: float | Column) -> DataFrame:
-    return queries.select("query", "vector", F.lit(wanted).alias("wanted"), F.lit(bar).alias("bar"))
-
-
-def _asking_by_content(queries: DataFrame, k: int) -> DataFrame:
-    """Queries with one vector ask once, under its digest."""
-    return materialize(_asking(queries, k, _ANY_SCORE).withColumn("query", digest("vector")).dropDuplicates(["query"]))
-
-
-def _for_every_query(queries: DataFrame, by_content: DataFrame) -> DataFrame:
-    contents = queries.select("query", digest("vector").alias("content"))
-    return lookup_join(contents, by_content.withColumnRenamed("query", "content"), "content").drop("content")
-
-
-def _search_sorted_neighbors(
-    asking: DataFrame, entries: DataFrame, number: int, stretch_rows: int, limits: Limits
-) -> DataFrame:
-    """One cheap pass: sort the vectors by weighted min-hashes of their common terms, and search in stretches.
-
-    In each order every term draws a number, the same for all vectors, and a vector's key lists its terms by that
-    number over their squared weight. Each vector is also filed under each of its rare terms.
-    """
-
-    def sort_key(order: Column) -> Column:
-        def turn(element: Column) -> Column:
-            draw = -F.log(F.xxhash64(order, element["term"]) / 2.0**64 + 0.5)
-            return F.struct(draw / element["weight"] ** 2, element["term"].alias("term"))
-
-        terms = F.sort_array(F.transform(F.filter("vector", lambda element: ~_is_rare(element, stretch_rows)), turn))
-        return F.concat_ws(" ", order, F.slice(terms["term"], 1, _SORT_DEPTH).cast("array<string>"))
+class _Index:
+    """Entries that are ready to be searched, for the ``k`` best or without ``k`` for all above a bar."""
 
-    keys = F.transform(F.lit([number * _ORDERS_PER_PASS + order for order in range(_ORDERS_PER_PASS)]), sort_key)
-    rare_terms = F.filter("vector", lambda element: _is_rare(element, stretch_rows))["term"].cast("array<string>")
-    both = asking.unionByName(entries, allowMissingColumns=True)
-    filed = both.withColumn("key", F.explode(F.concat(keys, rare_terms)))
-    placed = number_rows(filed, ["key", F.xxhash64("vector"), "entry"], "place")
-    placed = placed.withColumn("bucket", F.floor((F.col("place") - 1) / stretch_rows))
-    sides = placed.dropna(subset="query"), placed.dropna(subset="entry")
-    return tiles.search_buckets(*sides, _make_block, limits.block_rows)
+    def __init__(self, entries: DataFrame, limits: Limits, k: int | None = None):
+        self.k, (self.n_entries, n_elements) = k, tiles.index_size(entries)
+        entries = entries.select("entry", _lean_vector())
+        if k is not None:
+            entries = tiles.first_copies(entries, k).drop("hash")
+        if n_elements <= limits.broadcast_elements:
+            self.entries = entries.toArrow()
+        else:
+            self.entries = Shelves(entries, block_count(self.n_entries, n_elements, limits), limits)
 
+    def hits(self, asking: DataFrame, stretch: int | None = None) -> DataFrame:
+        make_block = partial(SparseBlock, decimals=DECIMALS, stretch=stretch)
+        if isinstance(self.entries, Shelves):
+            return self.entries.search(asking, make_block)
+        return tiles.search_broadcast(asking, self.entries, make_block)
 
-def _search_above_bars(asking: DataFrame, entries: DataFrame, n_entries: int, block_rows: int) -> DataFrame:
-    """Hits that include, for every query, its best entries among all that reach its bar.
+    def best(self, asking: DataFrame, stretch: int | None = None) -> DataFrame:
+        """The ranked hits, stored so that no later step searches again or misjudges their size."""
+        hits = self.hits(asking, stretch)
+        return materialize(tiles.best_of(hits, self.k, DECIMALS) if isinstance(self.entries, Shelves) else hits)
 
-    A common term's entries are split into bands by their remaining length. Rare terms share their buckets,
-    because a tile for a handful of rows would cost more than it saves.
-    """
-    shared_buckets = math.ceil(4 * n_entries / block_rows)
-
-    def in_buckets(side: DataFrame, lengths: Callable[[Column], tuple[Column, Column]]) -> DataFrame:
-        """One row per vector and bucket. A term's remaining length gives the range of lengths that it goes to."""
-
-        def buckets_of(element: Column, index: Column) -> Column:
-            least, most = lengths(euclidean_length(F.slice("vector.weight", index + 1, F.size("vector"))))
-            bands = F.least(F.ceil(element["df"] / block_rows), F.lit(_MAX_BANDS))
-            first, last = (F.least(F.floor(length * bands), bands - 1) for length in (least, most))
-            banded = F.transform(F.sequence(first, last), lambda band: F.xxhash64(element["term"], band))
-            shared = F.array(F.pmod(F.xxhash64(element["term"]), F.lit(shared_buckets)))
-            return F.when(least > most, F.array()).when(_is_rare(element, block_rows), shared).otherwise(banded)
 
-        return side.withColumn("bucket", F.explode(F.array_distinct(F.flatten(F.transform("vector", buckets_of)))))
-
-    postings = in_buckets(entries, lambda remaining: (remaining, remaining))
-    visits = in_buckets(asking, lambda remaining: (F.col("bar") / remaining, F.lit(1.0)))
-    return tiles.search_buckets(visits, postings, _make_block, block_rows)
+def _asking(queries: DataFrame, wanted: int, bar: float | Column) -> DataFrame:
+    return queries.select("query", _lean_vector(), F.lit(wanted).alias("wanted"), F.lit(bar).alias("bar"))
 
 
-def _is_rare(element: Column, block_rows: int) -> Column:
-    return element["df"] <= _RARE_SHARE * block_rows
+def _lean_vector() -> Column:
+    return F.arrays_zip(F.col("vector.term").alias("term"), F.col("vector.weight").alias("weight")).alias("vector")
