@@ -11,7 +11,8 @@ partners, so no task ever sees all its pairs.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -58,15 +59,16 @@ def plan_routes(pairs: pa.Table, n_blocks: int) -> tuple[pa.Array, Routes]:
     A hot key has a null in place of all its ordinary partners of one block. Repeated rows count once.
     """
     keys, partners = (pc.unique(pairs[name]).drop_null().sort() for name in ("key", "partner"))
-    block = pairs["partner_block"].to_numpy().astype(np.int64)
-    key = pc.index_in(pairs["key"], keys).to_numpy().astype(np.int64)
+    block, key = pairs["partner_block"].to_numpy(), pc.index_in(pairs["key"], keys).to_numpy()
     partner = pc.coalesce(pc.index_in(pairs["partner"], partners), len(partners) + block).to_numpy()
-    n_keys, n_partners = len(keys), len(partners) + n_blocks
+    n_keys, n_partners = np.int64(len(keys)), np.int64(len(partners) + n_blocks)
+    pa.default_memory_pool().release_unused()
 
-    _, distinct = np.unique(key * n_partners + partner, return_index=True)
+    distinct = np.unique(key * n_partners + partner, return_index=True)[1]
     key, partner, block = key[distinct], partner[distinct], block[distinct]
     is_hot, partner_is_hot = (pairs[name].to_numpy()[distinct] for name in ("is_hot", "partner_is_hot"))
     key_by_block, partner_by_block = block * n_keys + key, block * n_partners + partner
+    del distinct, partners, partner, block
 
     sent_to, sent_keys = np.divmod(np.unique(key_by_block[~partner_is_hot]), n_keys)
     hot_partners, sum_degrees = np.unique(partner_by_block[partner_is_hot], return_counts=True)
@@ -91,21 +93,25 @@ def pack_parcels(sender: int, routes: Routes, vectors: np.ndarray, gram: np.ndar
     sums = np.zeros((len(routes.sum_degrees), len(gram) + 1, len(gram) + 1))
     for chosen, moments in _moments(vectors, routes.summed_keys, routes.sum_degrees):
         sums[chosen] = moments
-    contents = zip(dealt(vectors[routes.sent_keys], routes.sent_counts), dealt(sums, routes.sum_counts))
-    parcels = [pickle.dumps((sender, gram, *content)) for content in contents]
+    contents = zip(dealt(routes.sent_keys, routes.sent_counts), dealt(sums, routes.sum_counts))
+    packed, ends = bytearray(), [0]
+    for keys, moments in contents:
+        packed += pickle.dumps((sender, gram, vectors[keys], moments))
+        ends.append(len(packed))
+    buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(packed)]
+    parcels = pa.Array.from_buffers(pa.binary(), n_blocks, buffers)
     return pa.table({"block": np.arange(n_blocks, dtype=np.int32), "parcel": parcels})
 
 
 def solve_block(
-    routes: Routes, parcels: Iterable[bytes], confidence: float, regularization: float
+    routes: Routes, parcels: pa.ChunkedArray, confidence: float, regularization: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The least-squares vector of each key of a block, and its number of partners."""
-    _, grams, received, sums = zip(*sorted(map(pickle.loads, parcels), key=lambda parcel: parcel[0]))
-    gram, sums = sum(grams), np.concatenate(sums)
+    gram, received, sums = _unpacked(parcels)
     hot_keys, owners = np.unique(routes.moment_owners, return_inverse=True)
     of_hot_keys = np.zeros((len(hot_keys), *sums.shape[1:]))
     np.add.at(of_hot_keys, owners, sums)
-    of_others = _moments(np.concatenate(received), routes.received_rows, routes.degrees)
+    of_others = _moments(received, routes.received_rows, routes.degrees)
 
     vectors, n_partners = np.zeros((len(routes.degrees), len(gram)), np.float32), routes.degrees.astype(np.int64)
     for chosen, moments in chain(of_others, [(hot_keys, of_hot_keys)]):
@@ -121,21 +127,44 @@ def gram_matrix(vectors: np.ndarray) -> np.ndarray:
     return precise.T @ precise
 
 
+def _unpacked(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Gram matrix, and all vectors and moments in the order of their senders.
+
+    Parcels are opened one at a time, first to be counted, so that their vectors are copied only into the result.
+    """
+
+    def without_vectors(parcel: pa.BinaryScalar) -> tuple:
+        sender, gram, vectors, sums = pickle.loads(parcel.as_buffer())
+        return sender, gram, len(vectors), sums
+
+    senders, grams, counts, sums = zip(*map(without_vectors, parcels))
+    order, received, end = np.argsort(senders).tolist(), np.empty((sum(counts), len(grams[0])), np.float32), 0
+    for place in order:
+        received[end : end + counts[place]] = pickle.loads(parcels[place].as_buffer())[2]
+        end += counts[place]
+    return sum(grams[place] for place in order), received, np.concatenate([sums[place] for place in order])
+
+
 def _moments(vectors: np.ndarray, rows: np.ndarray, degrees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Of consecutive lists of ``degrees`` rows, some lists at a time: their numbers, and the moments of their vectors.
 
     Lists of about one length are padded with zeros to the same length, and multiplied as one stack of matrices.
+    A very long list is taken stretch by stretch.
     """
     if not len(rows):
         return
-    extended = np.zeros((len(vectors) + 1, vectors.shape[1] + 1), vectors.dtype)
-    extended[:-1, :-1], extended[:-1, -1] = vectors, 1
     starts, lists = np.cumsum(degrees) - degrees, np.flatnonzero(degrees)
     widths = 2 ** np.ceil(np.log2(degrees[lists])).astype(np.int64)
+
+    def of_stretch(chosen: np.ndarray, places: np.ndarray) -> np.ndarray:
+        stack = np.ones((len(chosen), len(places), vectors.shape[1] + 1))
+        stack[:, :, :-1] = vectors[rows.take(starts[chosen, None] + places, mode="clip")]
+        stack[places >= degrees[chosen, None]] = 0
+        return np.ascontiguousarray(stack.mT) @ stack
+
     for width in np.unique(widths):
-        alike, places = lists[widths == width], np.arange(width)
-        at_a_time = max(1, _VECTORS_AT_A_TIME // max(width, extended.shape[1]))
+        alike = lists[widths == width]
+        at_a_time = max(1, _VECTORS_AT_A_TIME // max(width, vectors.shape[1] + 1))
         for chosen in np.split(alike, range(at_a_time, len(alike), at_a_time)):
-            picked = rows.take(starts[chosen, None] + places, mode="clip")
-            stack = extended[np.where(places < degrees[chosen, None], picked, -1)].astype(np.float64)
-            yield chosen, np.ascontiguousarray(stack.mT) @ stack
+            stretches = np.split(np.arange(width), range(_VECTORS_AT_A_TIME, width, _VECTORS_AT_A_TIME))
+            yield chosen, reduce(np.add, (of_stretch(chosen, places) for places in stretches))

@@ -110,7 +110,7 @@ class _Side(NamedTuple):
             if not block.num_rows:
                 return received.schema.empty_table()
             routes = _routes_of(block)
-            vectors, _ = solve_block(routes, received["parcel"].to_pylist(), *weights)
+            vectors, _ = solve_block(routes, received["parcel"], *weights)
             return pack_parcels(block["number"][0].as_py(), routes, vectors, gram_matrix(vectors), n_blocks)
 
         return self._per_block(parcels, ["routes"], answer, _PARCELS)
@@ -123,7 +123,7 @@ class _Side(NamedTuple):
         def listed(received: pa.Table, block: pa.Table) -> pa.Table:
             vectors, n_partners = np.empty((0, size), np.float32), np.empty(0, np.int64)
             if block.num_rows:
-                vectors, n_partners = solve_block(_routes_of(block), received["parcel"].to_pylist(), *weights)
+                vectors, n_partners = solve_block(_routes_of(block), received["parcel"], *weights)
             features = pa.FixedSizeListArray.from_arrays(vectors.ravel(), size).cast(pa.list_(pa.float32()))
             return pa.table([block["keys"].combine_chunks().flatten(), n_partners, features], names)
 
