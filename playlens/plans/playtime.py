@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from playlens.functions.text import strip
 from playlens.operators.joins import lookup_join
 from playlens.operators.ranking import keep_first
+from playlens.operators.sizing import in_bounded_tasks
 from playlens.plans.libraries import is_engaged
 from playlens.sources.scratch import materialize
 
 # The facts are stored in slices that agree in these columns.
 SLICE = ("genre", "year")
 
+# A task that sums playtime per user takes about this many library rows.
+LIBRARY_ROWS_PER_TASK = 250_000
+
 # Sketches with 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -23,8 +27,7 @@ _QUANTILE_ACCURACY = 1000
 
 def genre_playtime(user_items: DataFrame, games: DataFrame) -> DataFrame:
     """``(user_id, id, genre, year, playtime)`` per complete library row and genre of its game."""
-    owned = lookup_join(_complete(user_items), _dated_genres(games), "id")
-    return owned.select("user_id", "id", F.explode("genres").alias("genre"), "year", "playtime")
+    return _per_genre(_owned(user_items, games))
 
 
 def changed_slices(user_items: DataFrame, old_games: DataFrame, new_games: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def playtime_by_genre_year(by_game: DataFrame, games: DataFrame) -> DataFrame:
 
 def playtime_by_user_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
     """Every user's playtime per genre and release year."""
-    return genre_playtime(user_items, games).groupBy("genre", "user_id", "year").agg(_total("playtime"))
+    return _yearly_totals(_facts_by_user(user_items, games))
 
 
 def peak_year_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
@@ -84,13 +87,13 @@ def peak_year_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
 def top_user_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
     """Per genre, the user with the most playtime, and that user's playtime per release year.
 
-    Ties go to the smaller user id. The winners are found without the years, which would multiply the shuffled rows.
+    Ties go to the smaller user id. The winners are found without the years, which would multiply the totals.
     Another scan then reads the years of the winners only.
     """
-    totals = genre_playtime(user_items, games).groupBy("genre", "user_id").agg(_total("playtime"))
+    totals = _facts_by_user(user_items, games).groupBy("genre", "user_id").agg(_total("playtime"))
     winners = materialize(keep_first(totals, ["genre"], [-F.col("playtime"), "user_id"]))
     their_items = lookup_join(user_items, winners.select("user_id"), "user_id", "left_semi")
-    return playtime_by_user_genre(their_items, games).join(winners, ["genre", "user_id"], "left_semi")
+    return _yearly_totals(genre_playtime(their_items, games)).join(winners, ["genre", "user_id"], "left_semi")
 
 
 def approx_players_by_genre(user_items: DataFrame, games: DataFrame) -> DataFrame:
@@ -119,6 +122,26 @@ def approx_playtime_quantiles(user_items: DataFrame) -> DataFrame:
     return played.groupBy("id").agg(F.count("*").alias("n"), *named)
 
 
+def _facts_by_user(user_items: DataFrame, games: DataFrame) -> DataFrame:
+    """``genre_playtime`` with each user's rows in one task, so that sums per user need no further shuffle.
+
+    There are nearly as many such sums as facts. Taken where the libraries meet the catalog, they would fill the memory.
+    """
+    return _per_genre(in_bounded_tasks(_owned(user_items, games), user_items.count(), LIBRARY_ROWS_PER_TASK, "user_id"))
+
+
+def _owned(user_items: DataFrame, games: DataFrame) -> DataFrame:
+    return lookup_join(_complete(user_items), _dated_genres(games), "id")
+
+
+def _per_genre(owned: DataFrame) -> DataFrame:
+    return owned.select("user_id", "id", F.explode("genres").alias("genre"), "year", "playtime")
+
+
+def _yearly_totals(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("genre", "user_id", "year").agg(_total("playtime"))
+
+
 def _complete(user_items: DataFrame) -> DataFrame:
     rows = user_items.dropna(subset=["id", "item_name", "playtime_forever", "user_id"])
     return rows.select("user_id", "id", F.col("playtime_forever").alias("playtime"))
