@@ -26,6 +26,9 @@ PRIOR_GAMES = 2
 # In the factorization, these keep users and labels of the same name apart.
 _USER, _LABEL = "u", "l"
 
+# Means are taken at 12 decimals, in two groups of six digits, whose sums stay far below the largest integer.
+_DIGIT_GROUP = 10**6
+
 
 class LabelEmbeddings(NamedTuple):
     """A stored model.
@@ -73,7 +76,8 @@ def train(pairs: DataFrame, games: DataFrame, draft: Draft, training: Training =
         counted = likes.join(learned["item"].withColumnRenamed("item", "item_id"), "item_id").drop("n_partners")
         warm = materialize(as_items(counted, F.col("n_pairs") / users.count()))
         centre = _mean(training.dimensions, F.count("*") + PRIOR_GAMES)
-        by_label = carried.join(warm, "item_id").groupBy("label").agg(F.count("*").alias("n_games"), centre)
+        members = carried.join(warm.select("item_id", _digits()), "item_id")
+        by_label = members.groupBy("label").agg(F.count("*").alias("n_games"), centre)
         labels = draft.replace("label_vectors", lambda: by_label)
         cold = _from_labels(games.join(likes, "item_id", "left_anti"), labels, training.dimensions)
         draft.replace("item_vectors", lambda: warm.unionByName(cold.withColumn("n_pairs", F.lit(0).cast("bigint"))))
@@ -83,8 +87,8 @@ def train(pairs: DataFrame, games: DataFrame, draft: Draft, training: Training =
 
 
 def _from_labels(games: DataFrame, labels: DataFrame, dimensions: int) -> DataFrame:
-    known = lookup_join(_carried(games), labels.select("label", "features"), "label", "left")
-    return known.groupBy("item_id").agg(_mean(dimensions, F.greatest(F.count("features"), F.lit(1))))
+    known = lookup_join(_carried(games), labels.select("label", _digits()), "label", "left")
+    return known.groupBy("item_id").agg(_mean(dimensions, F.greatest(F.count("digits"), F.lit(1))))
 
 
 def _carried(games: DataFrame) -> DataFrame:
@@ -95,7 +99,15 @@ def _fan(kind: str, name: str) -> Column:
     return F.concat(F.lit(kind), name)
 
 
+def _digits() -> Column:
+    """Each of the ``features`` as two integers. Rounding is costly, so it is done before a join repeats the vector."""
+    units = F.transform("features", lambda value: (value.cast("decimal(18, 12)") * _DIGIT_GROUP**2).cast("bigint"))
+    groups = F.transform(units, lambda n: F.array(F.call_function("div", n, F.lit(_DIGIT_GROUP)), n % _DIGIT_GROUP))
+    return F.flatten(groups).alias("digits")
+
+
 def _mean(dimensions: int, count: Column) -> Column:
-    """Aggregate: the summed ``features`` over a count. Decimals add up alike in any order, so equal sets tie."""
-    sums = [F.sum(F.col("features")[place].cast("decimal(18, 12)")).cast("double") for place in range(dimensions)]
+    """Aggregate: the summed ``digits`` over a count. Integers add up alike in any order, so equal sets tie."""
+    groups = [F.sum(F.col("digits")[place]).cast("double") for place in range(2 * dimensions)]
+    sums = [(high * _DIGIT_GROUP + low) / _DIGIT_GROUP**2 for high, low in zip(groups[::2], groups[1::2])]
     return F.array(*[F.coalesce(total, F.lit(0.0)) / count for total in sums]).cast("array<float>").alias("features")
