@@ -20,6 +20,9 @@ from playlens.sources.scratch import materialize
 
 BLOCKS_PER_SHELF = 8
 
+# Every shelf gives every query a list. Beyond this many, shelves grow longer; a task still opens one block at a time.
+MAX_SHELVES = 4
+
 # Blocks of queries are this many times smaller than those of the index.
 _QUERY_BLOCK_DIVISOR = 4
 
@@ -35,7 +38,7 @@ class Shelves:
     def __init__(self, entries: DataFrame, n_blocks: int, limits: Limits):
         self.limits = limits
         blocks = _packed(entries.select("entry", "vector"), "entry", n_blocks)
-        self.blocks = blocks.coalesce(math.ceil(n_blocks / BLOCKS_PER_SHELF))
+        self.blocks = blocks.coalesce(min(math.ceil(n_blocks / BLOCKS_PER_SHELF), MAX_SHELVES))
 
     def search(self, queries: DataFrame, make_block: BlockMaker) -> DataFrame:
         """Search all entries with the queries, which are read twice. Ranks count within a shelf or a block."""
