@@ -1,7 +1,8 @@
 """Meeting every query with every block of an index that is too large to broadcast, without copying either side.
 
-Both sides are shuffled once, into packed blocks on shared storage. A task reads some blocks of queries and one *shelf*
-of index blocks from there, and carries each query's bar from block to block. Only a list per query and shelf leaves it.
+Both sides are shuffled once into packed blocks, and those of the index go to shared storage. A task takes one block of
+queries along one *shelf* of index blocks, and carries each query's bar from block to block. Only a list per query and
+shelf leaves it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators import tiles
-from playlens.operators.standings import Block, search_in_turn
+from playlens.operators.standings import ALL_ENTRIES, PLACES_BETWEEN_BLOCKS, Block, search_in_turn
 from playlens.operators.tiles import BlockMaker, Limits
 from playlens.sources.scratch import materialize
 
@@ -23,8 +24,8 @@ BLOCKS_PER_SHELF = 8
 # Every shelf gives every query a list. Beyond this many, shelves grow longer; a task still opens one block at a time.
 MAX_SHELVES = 4
 
-# Blocks of queries are this many times smaller than those of the index.
-_QUERY_BLOCK_DIVISOR = 4
+# Hashing fills blocks of queries unevenly, so each is planned for only this share of the places that a task can hold.
+_PLANNED_FILL = 0.5
 
 
 def block_count(n_rows: int, n_elements: int, limits: Limits) -> int:
@@ -37,15 +38,12 @@ class Shelves:
 
     def __init__(self, entries: DataFrame, n_blocks: int, limits: Limits):
         self.limits = limits
-        blocks = _packed(entries.select("entry", "vector"), "entry", n_blocks)
+        blocks = materialize(_packed(entries.select("entry", "vector"), "entry", n_blocks))
         self.blocks = blocks.coalesce(min(math.ceil(n_blocks / BLOCKS_PER_SHELF), MAX_SHELVES))
 
     def search(self, queries: DataFrame, make_block: BlockMaker) -> DataFrame:
         """Search all entries with the queries, which are read twice. Ranks count within a shelf or a block."""
-        (n_queries, n_elements), cores = tiles.index_size(queries), queries.sparkSession.sparkContext.defaultParallelism
-        n_blocks = block_count(n_queries, n_elements * _QUERY_BLOCK_DIVISOR, self.limits)
-        n_blocks = min(cores * math.ceil(n_blocks / cores), 1 + n_queries // self.limits.block_rows)
-        asking = _packed(queries.select(tiles.query_columns(queries)), "query", n_blocks)
+        asking = _packed(queries.select(tiles.query_columns(queries)), "query", self._query_block_count(queries))
 
         def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Hashable, pa.RecordBatch]]:
             current = None
@@ -60,9 +58,18 @@ class Shelves:
         pairs = self.blocks.crossJoin(asking.hint("shuffle_replicate_nl"))
         return pairs.mapInArrow(lambda batches: search_in_turn(meetings(batches)), tiles.hit_schema(queries))
 
+    def _query_block_count(self, queries: DataFrame) -> int:
+        """Enough to keep the cores busy, and for a task to hold the lists of all its queries along the whole shelf."""
+        places = F.nullif("wanted", F.lit(ALL_ENTRIES))
+        n_queries, n_elements, n_places = queries.agg(F.count("*"), F.sum(F.size("vector")), F.sum(places)).first()
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_blocks = block_count(n_queries, n_elements or 0, self.limits)
+        n_blocks = min(cores * math.ceil(n_blocks / cores), 1 + n_queries // self.limits.block_rows)
+        return max(n_blocks, math.ceil((n_places or 0) / (_PLANNED_FILL * PLACES_BETWEEN_BLOCKS)))
+
 
 def _packed(rows: DataFrame, side: str, n_blocks: int) -> DataFrame:
-    """One stored row for each block, with its number and its compressed rows."""
+    """One row and partition for each block, with its number and its compressed rows."""
 
     def pack(block: pa.Table) -> pa.Table:
         content, sink = block.drop_columns("block").combine_chunks(), pa.BufferOutputStream()
@@ -72,7 +79,7 @@ def _packed(rows: DataFrame, side: str, n_blocks: int) -> DataFrame:
 
     placed = rows.withColumn("block", F.pmod(F.xxhash64(side, "vector"), F.lit(n_blocks)).cast("int"))
     by_block = placed.repartitionById(n_blocks, "block").groupBy("block")
-    return materialize(by_block.applyInArrow(pack, f"{side}_block int, {side}_rows binary"))
+    return by_block.applyInArrow(pack, f"{side}_block int, {side}_rows binary")
 
 
 def _unpacked(content: pa.BinaryScalar) -> pa.RecordBatchReader:

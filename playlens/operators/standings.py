@@ -19,7 +19,7 @@ ALL_ENTRIES = 2**31 - 1
 # These bound what a task holds: queries, the places of their lists, and rough scores.
 _QUERIES_AT_A_TIME = 2**15
 _PLACES_AT_A_TIME = 2**18
-_PLACES_BETWEEN_BLOCKS = 2**22
+PLACES_BETWEEN_BLOCKS = 2**22
 _SCORES_AT_A_TIME = 2**19
 
 
@@ -38,7 +38,7 @@ class Block(ABC):
 
 
 def search_in_turn(
-    meetings: Iterable[tuple[Block, Hashable, pa.RecordBatch]], most_places: int = _PLACES_BETWEEN_BLOCKS
+    meetings: Iterable[tuple[Block, Hashable, pa.RecordBatch]], most_places: int = PLACES_BETWEEN_BLOCKS
 ) -> Iterator[pa.RecordBatch]:
     """Search each block with the named batch of queries that comes with it.
 
