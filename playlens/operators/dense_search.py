@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.arrays import euclidean_length
@@ -149,7 +149,11 @@ def approximate_top_dot_products(
 def _by_vector(entries: DataFrame, k: int) -> DataFrame:
     """Each distinct vector once, with the list of its first ``k`` entries."""
     first = tiles.first_copies(entries.select("entry", "vector").distinct(), k)
-    return materialize(first.groupBy("hash", "vector").agg(F.collect_list("entry").alias("entry")).drop("hash"))
+    # The copies lie together already, but Spark would shuffle them again to group by floating-point numbers.
+    copies = Window.partitionBy("hash", "vector").orderBy("entry")
+    listed = F.collect_list("entry").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lists = first.select("vector", listed.alias("entry"), F.row_number().over(copies).alias("place"))
+    return materialize(lists.where(F.col("place") == 1).drop("place"))
 
 
 def _asking(queries: DataFrame, k: int) -> DataFrame:
